@@ -23,10 +23,13 @@ def by_address(item_vectors: DataFrame) -> DataFrame:
     return item_vectors.withColumnsRenamed({"namespace": "category_type", "id": "point_id"})
 
 
+def one_per_point(item_vectors: DataFrame) -> DataFrame:
+    """One vector per ``point_id``: of several namespaces that hold an id, the least counts."""
+    return first_per_key(item_vectors, ["id"], ["namespace"]).withColumnRenamed("id", "point_id")
+
+
 def point_embeddings(item_vectors: DataFrame) -> DataFrame:
-    """``(point_id, embedding)``; of several namespaces that hold an id, the least counts."""
-    least = first_per_key(item_vectors, ["id"], ["namespace"])
-    return least.select(F.col("id").alias("point_id"), "embedding")
+    return one_per_point(item_vectors).select("point_id", "embedding")
 
 
 def with_stored_vector(pairs: DataFrame, item_vectors: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from tastesync.operators.joins import keys_of
 from tastesync.operators.ranking import page
 from tastesync.plans import batches, datasets, interactions, reports, searches
 from tastesync.plans.interactions import read_log, with_ids
-from tastesync.scratch import work_folder
+from tastesync.scratch import keep
 from tastesync.sources.images import Fetcher, table_fetcher
 from tastesync.sources.inputs import Inputs
 from tastesync.sources.schemas import PAIR, VECTOR_KEY
@@ -63,10 +63,8 @@ def pending_query_pages(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, page_size: int = 50
 ) -> DataFrame:
     """Write the pending searches as numbered pages, which later ledger writes cannot shift."""
-    path = f"{out_dir or work_folder(spark, 'query-pages')}/pages"
     pages = searches.paged_queries(pending_search_queries(spark, data_dir), page_size)
-    pages.write.parquet(path)
-    return spark.read.schema(pages.schema).parquet(path)
+    return keep(pages, out_dir, "query_pages")
 
 
 def query_backlog_drain(spark: SparkSession, data_dir: str) -> DataFrame:

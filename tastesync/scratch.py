@@ -3,6 +3,7 @@
 Intermediate tables are written under ``spark.checkpoint.dir``, so they outlive any executor.
 """
 
+import logging
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -13,12 +14,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tastesync.files import Folder
 
+logger = logging.getLogger(__name__)
+
 
 def work_folder(spark: SparkSession, name: str) -> str:
     """A path under the shared checkpoint folder that nothing has used yet."""
     return f"{_shared_root(spark)}/{name}-{uuid4().hex}"
 
 
+def keep(rows: DataFrame, out_dir: str | None, name: str) -> DataFrame:
+    """Write a job's lasting output as ``<out_dir>/<name>``, which must be new, and read it back.
+
+    Without ``out_dir`` it goes to a new folder on shared storage, which is logged.
+    """
+    spark = rows.sparkSession
+    path = f"{out_dir}/{name}" if out_dir else work_folder(spark, name)
+    rows.write.parquet(path)
+    logger.info("wrote %s", path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once, as a Parquet table on shared storage, and read that table.
 

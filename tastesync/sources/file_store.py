@@ -1,0 +1,70 @@
+"""A vector store client over a shared folder, for rehearsing jobs without the hosted store."""
+
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from functools import cached_property
+from uuid import uuid4
+
+import pyarrow as pa
+import pyarrow.dataset as ds
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from tastesync.files import Folder
+from tastesync.sources.schemas import VECTOR_KEY
+from tastesync.sources.vector_store import Vector, Writer
+
+_ROWS_PER_GROUP = 512
+_ROWS_PER_FILE = 20_000
+
+
+class FileVectorStore:
+    """Offers ``lookup`` for ``fetch_vectors`` and ``connect`` for ``upload_vectors``."""
+
+    def __init__(self, folder: Folder, schema: StructType):
+        folder.make()
+        self._location = folder.arrow_location()
+        self._schema = to_arrow_schema(schema)
+
+    @classmethod
+    def holding(cls, vectors: DataFrame, folder: Folder) -> "FileVectorStore":
+        """A new store, sorted by key in small row groups so that a lookup reads little."""
+        in_order = vectors.orderBy(*VECTOR_KEY)
+        in_order.write.option("parquet.block.row.count.limit", _ROWS_PER_GROUP).parquet(folder.path)
+        return cls(folder, vectors.schema)
+
+    def lookup(self, namespace: str, ids: Sequence[str]) -> list[Vector]:
+        point = ds.field("id")
+        span = (ds.field("namespace") == namespace) & (point >= min(ids)) & (point <= max(ids))
+        return self._files.to_table(filter=span & point.isin(ids), use_threads=False).to_pylist()
+
+    @contextmanager
+    def connect(self) -> Iterator[Writer]:
+        """A writer that, like a hosted store, refuses a whole call over one invalid vector.
+
+        Accepted vectors are added as new files, so a repeated task leaves equal rows twice.
+        """
+        accepted: list[dict] = []
+
+        def flush() -> None:
+            table = pa.Table.from_pylist(accepted, self._schema)
+            pq.write_table(table, f"{self._location}/{uuid4().hex}.parquet")
+            accepted.clear()
+
+        def write(namespace: str, vectors: list[Vector]) -> None:
+            for vector in vectors:
+                if vector["metadata"] is None or not any(vector["embedding"]):
+                    raise ValueError(f"vector {vector['id']} lacks metadata or is all zeros")
+            accepted.extend({**vector, "namespace": namespace} for vector in vectors)
+            if len(accepted) >= _ROWS_PER_FILE:
+                flush()
+
+        yield write
+        if accepted:
+            flush()
+
+    @cached_property
+    def _files(self) -> ds.Dataset:
+        return ds.dataset(self._location, format="parquet")
