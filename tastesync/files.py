@@ -36,7 +36,3 @@ class Folder:
     def touch(self) -> None:
         """Create an empty marker file at this path."""
         self._file_system.createNewFile(self._hadoop_path)
-
-    def move_to(self, target: "Folder") -> None:
-        if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
-            raise OSError(f"could not move {self.path} to {target.path}")

@@ -131,8 +131,9 @@ class FolderTable:
             current.append(self._not_replaced(_stack(older), _stack(changes)))
         return union_all(current) if current else empty_table(self.spark, self.schema)
 
-    def append(self, rows: DataFrame, label: str | None = None) -> None:
-        self._writes.add(rows.to(self.schema), "append", label)
+    def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
+        """Returns the rows as they were first written under this label."""
+        return self._scan(self._writes.add(rows.to(self.schema), "append", label).path)
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
         if not self.key:

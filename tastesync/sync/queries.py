@@ -18,9 +18,10 @@ from tastesync.plans.interactions import read_log
 from tastesync.scratch import work_folder
 from tastesync.sources.images import Fetcher, table_fetcher
 from tastesync.sources.inputs import Inputs
-from tastesync.sources.schemas import PAIR, USER_POINT, USER_QUERY
+from tastesync.sources.schemas import PAIR, USER_QUERY
 from tastesync.sync.jobs import ItemRun, sync_item_photos, sync_items, sync_query_texts
 from tastesync.sync.publisher import Publisher, PublishingStopped
+from tastesync.sync.readback import published_items, published_queries
 from tastesync.sync.sinks import Sinks, rows_per_user
 
 RUN_TIME = datetime(2025, 3, 1)
@@ -34,7 +35,7 @@ def sync_item_vectors(
     inputs = Inputs(spark, data_dir)
     sinks = Sinks.copied(inputs, out_dir, *ALL_SINKS)
     run = _sync_items(inputs, Publisher(sinks, run_time))
-    return _published_items(sinks, run.batch).select(
+    return published_items(sinks, run.batch).select(
         *PAIR, "point_id", "listing_id", "embedding", "created_at"
     )
 
@@ -46,7 +47,7 @@ def sync_first_run(
     inputs = Inputs(spark, data_dir)
     sinks = Sinks.at(spark, out_dir or work_folder(spark, "sinks"))
     run = _sync_items(inputs, Publisher(sinks, run_time))
-    return _published_items(sinks, run.batch).select(*PAIR, "point_id", "listing_id", "embedding")
+    return published_items(sinks, run.batch).select(*PAIR, "point_id", "listing_id", "embedding")
 
 
 def sync_resume_after_stop(
@@ -135,17 +136,11 @@ def sync_image_vectors(
         encoder or TokenTableEncoder(inputs["encoder_weights"]),
         Publisher(sinks, RUN_TIME),
     )
-    return _published_items(sinks, batch).select(
+    return published_items(sinks, batch).select(
         *PAIR, "point_id", "listing_id", "metadata.image_location", "embedding"
     )
 
 
-def published_queries(sinks: Sinks, keys: DataFrame) -> DataFrame:
-    """The ledger row and the vector of each given ``(user_id, query_id)``, from the sinks."""
-    recorded = sinks.ledger.read().join(keys.select(*USER_QUERY), list(USER_QUERY), "left_semi")
-    return _with_user_vector(recorded.withColumnRenamed("id", "point_id"), sinks)
-
-
 def _sync_items(inputs: Inputs, publisher: Publisher) -> ItemRun:
     return sync_items(read_log(inputs), inputs["item_catalog"], inputs["item_vectors"], publisher)
 
@@ -165,16 +160,3 @@ def _sync_texts(
     return published_queries(sinks, batch).select(
         *USER_QUERY, "point_id", "metadata.text", "embedding"
     )
-
-
-def _published_items(sinks: Sinks, batch: DataFrame) -> DataFrame:
-    """The batch's pairs as all three sinks hold them. A pair that any sink lacks is missing."""
-    key = [*PAIR, "point_id"]
-    served = sinks.serving.read().join(batch.select(*key), key, "left_semi")
-    recorded = served.join(sinks.ledger.read().withColumnRenamed("id", "point_id"), key)
-    return _with_user_vector(recorded, sinks)
-
-
-def _with_user_vector(rows: DataFrame, sinks: Sinks) -> DataFrame:
-    vectors = sinks.user_vectors.read().toDF(*USER_POINT, "embedding", "metadata")
-    return rows.join(vectors, list(USER_POINT))
