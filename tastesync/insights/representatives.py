@@ -72,7 +72,7 @@ def _traverse_in_passes(vectors: DataFrame, picks: int) -> DataFrame:
         chosen.append(pick.select("user_id", F.lit(pick_no).alias("pick_no"), "point_id", "distance"))
 
         centre = pick.select("user_id", F.struct("point_id", "embedding").alias("pick"))
-        measured = lookup(state, centre, ["user_id"]).withColumn(
+        measured = lookup(state, centre, ["user_id"], "left").withColumn(
             "to_pick", distance("embedding", "pick.embedding")
         )
         closer = F.col("to_pick") < F.col("distance")

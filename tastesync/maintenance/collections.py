@@ -16,6 +16,9 @@ from tastesync.scratch import materialize
 from tastesync.sources.schemas import ITEM_METADATA, USER_LISTING, USER_POINT, VECTOR_KEY
 from tastesync.sync.sinks import Sinks, rows_per_user
 
+# A row in any of these logs makes its user active.
+ACTIVITY_LOGS = ("click_out", "saved", "search_queries", "pin_queries")
+
 
 def refresh_stale_copies(sinks: Sinks, item_vectors: DataFrame) -> DataFrame:
     """Carry edits of item vectors into the copies that predate them; the refreshed vectors."""

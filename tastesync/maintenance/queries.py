@@ -17,14 +17,12 @@ from tastesync.sources.images import Fetcher, table_fetcher
 from tastesync.sources.inputs import Inputs
 from tastesync.sources.schemas import PAIR, VECTOR_KEY
 from tastesync.sources.tables import FolderTable
-from tastesync.sync.sinks import Sinks
-
-ACTIVITY_LOGS = ("click_out", "saved", "search_queries", "pin_queries")
+from tastesync.sync.sinks import SINK_NAMES, Sinks
 
 
 def serving_repair(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add the serving rows lost by runs that failed after their ledger write; the added rows."""
-    sinks = Sinks.copied(Inputs(spark, data_dir), out_dir, "user_vectors", "ledger", "serving")
+    sinks = Sinks.copied(Inputs(spark, data_dir), out_dir, *SINK_NAMES)
     added = ledger.repair_serving(sinks)
     return sinks.serving.read().join(added, list(PAIR), "left_semi")
 
@@ -52,7 +50,7 @@ def duplicate_listing_cleanup(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Restore the rule of one vector per user and listing; the deleted vectors."""
-    sinks = Sinks.copied(Inputs(spark, data_dir), out_dir, "user_vectors", "ledger", "serving")
+    sinks = Sinks.copied(Inputs(spark, data_dir), out_dir, *SINK_NAMES)
     return collections.remove_duplicate_listings(sinks)
 
 
@@ -83,8 +81,8 @@ def inactive_user_purge(
 ) -> DataFrame:
     """Delete the users who have gone quiet from all three sinks; the rows each one lost."""
     inputs = Inputs(spark, data_dir)
-    sinks = Sinks.copied(inputs, out_dir, "user_vectors", "ledger", "serving")
-    logs = [inputs[name] for name in ACTIVITY_LOGS]
+    sinks = Sinks.copied(inputs, out_dir, *SINK_NAMES)
+    logs = [inputs[name] for name in collections.ACTIVITY_LOGS]
     return collections.purge_inactive_users(sinks, logs, active_since)
 
 

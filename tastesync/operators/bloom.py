@@ -15,6 +15,9 @@ from tastesync.operators.joins import lookup
 WORDS = 8
 KEYS_PER_BLOCK = 32
 
+# About 32 MB, so that file overhead adds little to a written filter.
+_BLOCKS_PER_PARTITION = 500_000
+
 
 def build_filter(keys: DataFrame) -> DataFrame:
     """The filter, ``(block, words)``, of a table whose columns form the key. Keys may repeat."""
@@ -24,7 +27,8 @@ def build_filter(keys: DataFrame) -> DataFrame:
     # Every block gets a row, so that the table's length tells a reader how keys were spread.
     blank = keys.sparkSession.range(n_blocks).select("id", F.array_repeat(F.lit(0), WORDS))
     words = F.array(*(F.bit_or(F.col("bits")[word]) for word in range(WORDS)))
-    return marks.union(blank).groupBy("block").agg(words.alias("words"))
+    blocks = marks.union(blank).groupBy("block").agg(words.alias("words"))
+    return blocks.repartition(n_blocks // _BLOCKS_PER_PARTITION + 1)
 
 
 def flag_maybe_present(rows: DataFrame, key: Sequence[str], bloom: DataFrame, flag: str) -> DataFrame:

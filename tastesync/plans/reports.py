@@ -6,8 +6,14 @@ from pyspark.sql import functions as F
 from tastesync.operators.ordered import running_totals
 
 
-def user_report(choices: DataFrame) -> DataFrame:
-    """Per user, from ``listing_choices``: the pairs pending, fetched and inserted."""
+def user_report(choices: DataFrame, published: DataFrame | None = None) -> DataFrame:
+    """Per user, from ``listing_choices``: the pairs pending, fetched and inserted.
+
+    Inserted are the rows of the ``published`` batch or, before a run, all that are to be published.
+    """
+    if published is not None:
+        inserted = published.select("user_id", F.lit(True).alias("publish"))
+        choices = choices.drop("publish").unionByName(inserted, allowMissingColumns=True)
     return choices.groupBy("user_id").agg(
         F.sum("n_pending").alias("n_pending"),
         F.sum("n_fetched").alias("n_fetched"),

@@ -100,30 +100,35 @@ def _skipping_too(queries: DataFrame, items: DataFrame, excluded: DataFrame) ->
 
 
 def _score_tile(queries: pa.Table, items: pa.Table, select: Selector) -> pa.Table:
-    items = _in_key_order(items)
-    left, right = to_unit_matrix(queries["vector"]), to_unit_matrix(items["vector"])
-    scores = left @ right.T
-
-    skip = queries["skip"].combine_chunks()
-    if len(skipped_tags := skip.flatten()):
-        skipping = pa.table({"row": pc.list_parent_indices(skip), "tag": skipped_tags})
-        tagged = pa.table({"column": np.arange(len(items)), "tag": items["tag"]})
-        skipped = skipping.join(tagged, "tag", join_type="inner", use_threads=False)
-        scores[skipped["row"].to_numpy(), skipped["column"].to_numpy()] = -np.inf
-
-    rows, columns = select(scores)
-    allowed = np.isfinite(scores[rows, columns])
-    rows, columns = rows[allowed], columns[allowed]
+    rows = columns = np.empty(0, dtype=int)
+    cosines = np.empty(0)
+    if len(queries) and len(items):
+        items = _in_key_order(items)
+        left, right = to_unit_matrix(queries["vector"]), to_unit_matrix(items["vector"])
+        scores = left @ right.T
+        scores[_skipped(queries["skip"].combine_chunks(), items["tag"])] = -np.inf
+        rows, columns = select(scores)
+        allowed = np.isfinite(scores[rows, columns])
+        rows, columns = rows[allowed], columns[allowed]
+        cosines = _pairwise_dots(left, right, rows, columns)
     return pa.table(
         {
             "scope": queries["scope"].take(rows),
             "query": queries["query"].take(rows),
             "item": items["item"].take(columns),
-            "cosine": _pairwise_dots(left, right, rows, columns),
+            "cosine": cosines,
         }
     )
 
 
+def _skipped(skip: pa.ListArray, tags: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The row and column numbers at which a query skips an item."""
+    skipping = pa.table({"row": pc.list_parent_indices(skip), "tag": skip.flatten()})
+    tagged = pa.table({"column": np.arange(len(tags)), "tag": tags})
+    pairs = skipping.join(tagged, "tag", join_type="inner", use_threads=False)
+    return pairs["row"].to_numpy(), pairs["column"].to_numpy()
+
+
 def _in_key_order(items: pa.Table) -> pa.Table:
     keys = items.select(["item"])
     while any(pa.types.is_struct(kind) for kind in keys.schema.types):

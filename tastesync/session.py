@@ -9,6 +9,10 @@ SETTINGS = {
     # Joins on keys that can be hot are shaped so that adaptive execution splits them.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Recording the Python line of every column expression makes building a plan much slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One sync compiles more classes than the default cache holds, and streams repeat their plans.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -67,11 +67,11 @@ class Inputs:
             self._opened[name] = self.read(name)
         return self._opened[name]
 
-    def read(self, name: str, *columns: str, keep_extra: bool = False) -> DataFrame:
+    def read(self, name: str, *columns: str) -> DataFrame:
         """The table; if ``columns`` are named, no others are required."""
         declared = schemas.INPUTS[name]
         required = StructType([declared[column] for column in columns]) if columns else declared
-        return self.source(name).read(self.spark, required, keep_extra)
+        return self.source(name).read(self.spark, required)
 
     def source(self, name: str) -> Source:
         if name in self._sources:

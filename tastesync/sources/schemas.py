@@ -26,6 +26,13 @@ def struct_of(base: StructType | None = None, /, **fields: DataType) -> StructTy
     return StructType([StructField(name, kind) for name, kind in (inherited | fields).items()])
 
 
+def query_log(pin_column: str) -> StructType:
+    """A query log in which ``pin_column`` names the picture that a search started from."""
+    return struct_of(
+        id=TEXT, user_id=TEXT, **{pin_column: TEXT}, text=TEXT, created_at=TIME, received_at=TIME
+    )
+
+
 PAIR = ("user_id", "item_id")
 USER_LISTING = ("user_id", "listing_id")
 USER_POINT = ("user_id", "point_id")
@@ -35,12 +42,6 @@ VECTOR_KEY = ("namespace", "id")
 INTERACTIONS = struct_of(
     user_id=TEXT, item_id=TEXT, point_id=TEXT, created_at=TIME, received_at=TIME
 )
-SEARCH_QUERIES = struct_of(
-    id=TEXT, user_id=TEXT, image_url=TEXT, text=TEXT, created_at=TIME, received_at=TIME
-)
-PIN_QUERIES = struct_of(
-    id=TEXT, user_id=TEXT, pin_id=TEXT, text=TEXT, created_at=TIME, received_at=TIME
-)
 ITEM_CATALOG = struct_of(
     id=TEXT,
     category_type=TEXT,
@@ -68,8 +69,8 @@ ENCODER_WEIGHTS = struct_of(token=TEXT, weights=EMBEDDING)
 INPUTS = {
     "click_out": INTERACTIONS,
     "saved": INTERACTIONS,
-    "search_queries": SEARCH_QUERIES,
-    "pin_queries": PIN_QUERIES,
+    "search_queries": query_log("image_url"),
+    "pin_queries": query_log("pin_id"),
     "item_catalog": ITEM_CATALOG,
     "item_vectors": ITEM_VECTORS,
     "user_vectors": USER_VECTORS,

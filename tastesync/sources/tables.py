@@ -142,8 +142,9 @@ class FolderTable:
         if sum(write.kind == "upsert" for write in self._live_writes()) >= self._max_upserts:
             self.replace(self.read())
 
-    def replace(self, rows: DataFrame) -> None:
-        self._writes.add(rows.to(self.schema), "full")
+    def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
+        """Returns the rows as they were first written under this label."""
+        return self._scan(self._writes.add(rows.to(self.schema), "full", label).path)
 
     def superseded_paths(self) -> list[str]:
         """The folders that new readers no longer need, for a retention policy to expire."""

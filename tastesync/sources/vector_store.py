@@ -58,6 +58,11 @@ def fetch_vectors(
     return materialize(in_order.sortWithinPartitions(*VECTOR_KEY).mapInArrow(ask, answer_schema))
 
 
+def found_by(lookup: Lookup, **arguments: Any) -> Callable[[DataFrame], DataFrame]:
+    """A function from a table of keys to the vectors that ``lookup`` finds for them."""
+    return lambda keys: fetch_vectors(keys, lookup, arguments).where("found").drop("found")
+
+
 def upload_vectors(vectors: DataFrame, connect: Connect, call_size: int = CALL_SIZE) -> DataFrame:
     """Send each namespace's vectors, in id order, in consecutive calls of ``call_size``.
 

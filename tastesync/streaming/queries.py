@@ -16,7 +16,7 @@ from tastesync.streaming.replay import replay
 from tastesync.streaming.sync import ItemSync, PhotoSearchSync
 from tastesync.streaming.visits import ClickThenSave, UserSessions
 from tastesync.sync.publisher import Publisher
-from tastesync.sync.sinks import Sinks
+from tastesync.sync.sinks import SINK_NAMES, Sinks
 
 
 def stream_sync_item_vectors(
@@ -24,7 +24,7 @@ def stream_sync_item_vectors(
 ) -> DataFrame:
     """Run the item sync on the click and save streams; one row per published pair."""
     inputs, folder = _places(spark, data_dir, out_dir)
-    sinks = Sinks.copied(inputs, f"{folder}/sinks", "user_vectors", "ledger", "serving")
+    sinks = Sinks.copied(inputs, f"{folder}/sinks", *SINK_NAMES)
     return replay(ItemSync(inputs, folder, Publisher(sinks)), deliveries)
 
 

@@ -23,25 +23,26 @@ from tastesync.sync.readback import published_queries
 from tastesync.sync.sinks import missing_id, reject
 
 _INTERACTION = (*PAIR, "point_id", "interaction_type")
-_WAITING = struct_of(**dict.fromkeys(_INTERACTION, TEXT), received_at=TIME)
-_DECIDED = struct_of(_WAITING, category_type=TEXT, listing_id=TEXT, published=BooleanType())
+_OFFERED = struct_of(**dict.fromkeys(_INTERACTION, TEXT), received_at=TIME)
+_TRIED = struct_of(_OFFERED, category_type=TEXT, listing_id=TEXT, has_vector=BooleanType())
+_DECIDED = struct_of(_OFFERED, category_type=TEXT, listing_id=TEXT, published=BooleanType())
 
 
 class ItemSync(StreamJob):
     """Publishes each user and listing once, for the first interaction received that has a vector.
 
-    A stream never sees a row again, so the job keeps two tables. ``waiting`` holds interactions
-    whose catalog row or vector is missing, and every micro-batch tries them again. ``decided``
-    holds each pair's first usable interaction, also if another pair had won its listing; without
-    those the outcome would depend on where the stream is cut.
+    A stream never sees a row again, so the job keeps two tables. ``tried`` holds the last
+    micro-batch's lookups, and the next one tries again those that found no catalog row or vector.
+    ``decided`` holds each pair's first usable interaction, also if another pair had won its
+    listing; without those the outcome would depend on where the stream is cut.
     """
 
     streamed = (CLICK, SAVE)
 
     def __init__(self, inputs: Inputs, folder: str, publisher: Publisher):
         super().__init__(inputs, folder)
-        self.waiting = self.table("waiting", _WAITING)
-        self.decided = self.table("decided", _DECIDED)
+        self._tried = self.table("tried", _TRIED)
+        self._decided = self.table("decided", _DECIDED)
         self._publisher = publisher
 
     def changes(self, streams: Streams) -> DataFrame:
@@ -53,29 +54,33 @@ class ItemSync(StreamJob):
         reject(sinks.rejects, "interactions", changes.withColumn("reason", missing_id(*PAIR)))
 
         vectors = self.inputs.read("item_vectors")
-        ledger, earlier = sinks.ledger.read(), self.decided.read()
+        ledger, earlier = sinks.ledger.read(), self._decided.read()
         done = ledger.select(*PAIR).union(sinks.serving.read().select(*PAIR))
         offered = (
             with_point(with_ids(changes))
-            .select(*_WAITING.names)
-            .union(self.waiting.read())
+            .select(*_OFFERED.names)
+            .union(self.waiting())
             .groupBy(*_INTERACTION)
             .agg(F.min("received_at").alias("received_at"))
         )
         undecided = without(offered, done.union(earlier.select(*PAIR)), PAIR, hot=True)
-        tried = materialize(self._try_categories(undecided, vectors))
-
-        found = tried.where("has_vector")
-        decided = self.decided.append(_decide(found, ledger, earlier), label)
-        self.waiting.replace(without(tried.select(*_WAITING.names).distinct(), found, _INTERACTION))
+        # Each step is written under the label, so a rerun carries on from what it first saw.
+        tried = self._tried.replace(self._try_categories(undecided, vectors), label)
+        decided = self._decided.append(_decide(tried.where("has_vector"), ledger, earlier), label)
         self._publisher.publish(item_batch(decided.where("published"), vectors), label)
 
     def result(self) -> DataFrame:
-        published = self.decided.read().where("published")
+        published = self._decided.read().where("published")
         return with_stored_vector(published, self.inputs.read("item_vectors")).select(
             *PAIR, "point_id", "listing_id", "received_at", "embedding"
         )
 
+    def waiting(self) -> DataFrame:
+        """The interactions whose catalog row or vector has not arrived yet."""
+        tried = self._tried.read()
+        missed = tried.where(F.col("has_vector").isNull()).select(*_OFFERED.names).distinct()
+        return without(missed, tried.where("has_vector"), _INTERACTION)
+
     def _try_categories(self, rows: DataFrame, vectors: DataFrame) -> DataFrame:
         """One row per interaction and category of its item, with ``has_vector`` and the listing."""
         catalog = self.inputs.read("item_catalog", "id", "category_type")

@@ -65,14 +65,15 @@ def sync_items(
 
     facts = batches.pair_facts(log, catalog, item_vectors, ledger, serving)
     choices = materialize(batches.listing_choices(facts, ledger))
-    users = reports.user_report(choices)
-    summary = RunSummary(**reports.run_summary(users).first().asDict())
-
+    winners = choices.where("publish")
     reject(sinks.rejects, "interactions", log.withColumn("reason", missing_id(*PAIR)))
-    if summary.rows_inserted:
-        batch = publisher.publish(batches.item_batch(choices.where("publish"), item_vectors))
-    else:
+    if winners.isEmpty():
         batch = empty_table(sinks.spark, schemas.BATCH)
+    else:
+        batch = publisher.publish(batches.item_batch(winners, item_vectors))
+
+    users = reports.user_report(choices, batch)
+    summary = RunSummary(**reports.run_summary(users).first().asDict())
     logger.info("item sync finished: %s", summary)
     return ItemRun(batch, users, summary)
 

@@ -12,10 +12,13 @@ from pyspark.sql import DataFrame
 
 from tastesync.files import Folder
 from tastesync.functions.time import moment, utc_now
+from tastesync.operators.joins import without
 from tastesync.plans.batches import ledger_records, serving_records, vector_records
+from tastesync.scratch import materialize
 from tastesync.sources import schemas
 from tastesync.sources.tables import Write
-from tastesync.sync.sinks import Sinks
+from tastesync.sources.vector_store import Connect, upload_vectors
+from tastesync.sync.sinks import Sinks, reject
 
 logger = logging.getLogger(__name__)
 
@@ -30,14 +33,22 @@ class Publisher:
     Any error stops the run before the next write. ``run_time`` is the time that the ledger
     records, by default the time of staging. ``stop_after`` names a sink after which to stop, for
     example to look at new vectors before the shop serves them.
+
+    With a ``store``, the vectors are first uploaded to it. A user for whom it refuses any call is
+    left out of the batch and so stays pending, while all other users are published.
     """
 
     def __init__(
-        self, sinks: Sinks, run_time: datetime | None = None, stop_after: str | None = None
+        self,
+        sinks: Sinks,
+        run_time: datetime | None = None,
+        stop_after: str | None = None,
+        store: Connect | None = None,
     ):
         self.sinks = sinks
         self._run_time = run_time
         self._stop_after = stop_after
+        self._store = store
 
     def finish_pending(self) -> None:
         """Complete the batch that an earlier run left. Call this before reading the sinks."""
@@ -46,8 +57,19 @@ class Publisher:
 
     def publish(self, batch: DataFrame, label: str | None = None) -> DataFrame:
         """Publish a batch and return it as staged. A ``label`` is published only once."""
-        stamped = batch.withColumn("created_at", moment(self._run_time or utc_now()))
-        return self._deliver(self.sinks.batches.add(stamped.to(schemas.BATCH), "batch", label))
+        run_time = moment(self._run_time or utc_now())
+        batch = batch.withColumn("created_at", run_time).to(schemas.BATCH)
+        if self._store:
+            batch = self._accepted_by_store(materialize(batch))
+        return self._deliver(self.sinks.batches.add(batch, "batch", label))
+
+    def _accepted_by_store(self, batch: DataFrame) -> DataFrame:
+        calls = upload_vectors(vector_records(batch), self._store)
+        refused = calls.dropna(subset="error").withColumnsRenamed(
+            {"namespace": "user_id", "error": "reason"}
+        )
+        reject(self.sinks.rejects, "vector_store", refused)
+        return without(batch, refused, ["user_id"], hot=True)
 
     def _deliver(self, staged: Write) -> DataFrame:
         spark = self.sinks.spark

@@ -12,20 +12,22 @@ from pyspark.sql import functions as F
 
 from tastesync.encoders.base import Encoder
 from tastesync.encoders.token_table import TokenTableEncoder
+from tastesync.files import Folder
 from tastesync.functions.time import moment
 from tastesync.operators.counts import union_all
 from tastesync.plans.interactions import read_log
 from tastesync.scratch import work_folder
+from tastesync.sources.file_store import FileVectorStore
 from tastesync.sources.images import Fetcher, table_fetcher
 from tastesync.sources.inputs import Inputs
-from tastesync.sources.schemas import PAIR, USER_QUERY
+from tastesync.sources.schemas import PAIR, USER_QUERY, USER_VECTORS_SINK
+from tastesync.sources.vector_store import Connect, Lookup, found_by
 from tastesync.sync.jobs import ItemRun, sync_item_photos, sync_items, sync_query_texts
 from tastesync.sync.publisher import Publisher, PublishingStopped
 from tastesync.sync.readback import published_items, published_queries
-from tastesync.sync.sinks import Sinks, rows_per_user
+from tastesync.sync.sinks import SINK_NAMES, Sinks, rows_per_user
 
 RUN_TIME = datetime(2025, 3, 1)
-ALL_SINKS = ("user_vectors", "ledger", "serving")
 
 
 def sync_item_vectors(
@@ -33,7 +35,7 @@ def sync_item_vectors(
 ) -> DataFrame:
     """Publish the vector of every newly clicked or saved item; one row per published pair."""
     inputs = Inputs(spark, data_dir)
-    sinks = Sinks.copied(inputs, out_dir, *ALL_SINKS)
+    sinks = Sinks.copied(inputs, out_dir, *SINK_NAMES)
     run = _sync_items(inputs, Publisher(sinks, run_time))
     return published_items(sinks, run.batch).select(
         *PAIR, "point_id", "listing_id", "embedding", "created_at"
@@ -60,7 +62,7 @@ def sync_resume_after_stop(
     inputs = Inputs(spark, data_dir)
     folder = out_dir or work_folder(spark, "sinks")
     for stop_after in ("user_vectors", "ledger", None):
-        sinks = Sinks.copied(inputs, folder, *ALL_SINKS)
+        sinks = Sinks.copied(inputs, folder, *SINK_NAMES)
         with suppress(PublishingStopped):
             _sync_items(inputs, Publisher(sinks, run_time, stop_after))
     return rows_per_user(sinks.user_vectors.read(), sinks.ledger.read(), sinks.serving.read())
@@ -78,7 +80,7 @@ def sync_late_arrivals(
     Returns each published pair with the ``run_no`` that published it.
     """
     inputs = Inputs(spark, data_dir)
-    sinks = Sinks.copied(inputs, out_dir, *ALL_SINKS)
+    sinks = Sinks.copied(inputs, out_dir, *SINK_NAMES)
     cutoff = moment(first_run_time)
     runs = [
         sync_items(
@@ -96,6 +98,29 @@ def sync_late_arrivals(
     )
 
 
+def sync_hosted_store(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    store_lookup: Lookup | None = None,
+    connect: Connect | None = None,
+) -> DataFrame:
+    """Run the item sync against a hosted vector store; each user's counts, 0 inserted if refused.
+
+    Item vectors come from ``store_lookup`` and user vectors go to ``connect``. File stores stand
+    in for either. A refused user gets no ledger or serving row, and is tried again next time.
+    """
+    inputs = Inputs(spark, data_dir)
+    folder = Folder(spark, out_dir or work_folder(spark, "sinks"))
+    if store_lookup is None:
+        store_lookup = FileVectorStore.holding(inputs["item_vectors"], folder / "item_store").lookup
+    if connect is None:
+        connect = FileVectorStore(folder / "user_store", USER_VECTORS_SINK).connect
+    publisher = Publisher(Sinks.copied(inputs, folder.path, *SINK_NAMES), RUN_TIME, store=connect)
+    run = sync_items(read_log(inputs), inputs["item_catalog"], found_by(store_lookup), publisher)
+    return run.users
+
+
 def sync_search_text_vectors(
     spark: SparkSession,
     data_dir: str,
@@ -129,7 +154,7 @@ def sync_image_vectors(
 ) -> DataFrame:
     """Download and embed the photos of unserved items; one vector per user and listing."""
     inputs = Inputs(spark, data_dir)
-    sinks = Sinks.copied(inputs, out_dir, *ALL_SINKS)
+    sinks = Sinks.copied(inputs, out_dir, *SINK_NAMES)
     batch = sync_item_photos(
         inputs["image_rows"],
         fetcher or table_fetcher(inputs["image_files"]),

@@ -14,7 +14,9 @@ from tastesync.sources import schemas
 from tastesync.sources.inputs import Inputs
 from tastesync.sources.tables import FolderTable, Table, WriteSeries
 
-# The schema and the key of each sink.
+SINK_NAMES = ("user_vectors", "ledger", "serving")
+
+# The schema and the key of each table.
 LAYOUTS = {
     "user_vectors": (schemas.USER_VECTORS_SINK, schemas.VECTOR_KEY),
     "ledger": (schemas.LEDGER_SINK, ()),

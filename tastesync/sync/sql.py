@@ -7,6 +7,8 @@ from tastesync.plans.sql import (
     PENDING_PIN_QUERIES,
     PENDING_SEARCH_QUERIES,
     PUBLISHED_PAIRS,
+    USER_REPORT,
+    VECTOR_RECORDS,
     derived_id,
 )
 
@@ -74,6 +76,14 @@ SELECT * EXCLUDE embedding, 1 AS run_no FROM first_run
 UNION ALL SELECT * EXCLUDE embedding, 2 FROM second_run
 """
 
+USER_REPORT_AFTER_REFUSALS = f"""
+WITH refused AS (
+    SELECT namespace FROM ({VECTOR_RECORDS})
+    WHERE list_min(embedding) = 0 AND list_max(embedding) = 0
+)
+SELECT * REPLACE (if(user_id IN (FROM refused), 0, n_inserted) AS n_inserted) FROM ({USER_REPORT})
+"""
+
 _PUBLISHED_TEXTS = """
 SELECT user_id, query_id, {point_id} AS point_id, text, embedding
 FROM ({pending}) JOIN ({embeddings}) USING (text)

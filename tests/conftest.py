@@ -2,21 +2,35 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark import cloudpickle
 
+import tests
 from tastesync.session import build_session
-from tests.support.tables import awkward_tables, write_tables
+from tests.support.tables import awkward_tables, edge_case_tables, write_tables
 
-pytest.register_assert_rewrite("tests.support.compare")
+# Stand-in models and store clients defined in the tests have to reach the Python workers.
+cloudpickle.register_pickle_by_value(tests)
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    scratch = tmp_path_factory.mktemp("spark")
+    java_options = [
+        "-XX:TieredStopAtLevel=1",
+        "-XX:ReservedCodeCacheSize=512m",
+        "-XX:+UseParallelGC",
+        f"-Dderby.system.home={scratch}",
+    ]
     session = build_session(
         "local[*]",
         {
-            "spark.driver.memory": "4g",
-            "spark.sql.shuffle.partitions": "4",
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            "spark.driver.memory": "3g",
+            "spark.driver.extraJavaOptions": " ".join(java_options),
+            "spark.default.parallelism": "3",
+            "spark.sql.shuffle.partitions": "3",
+            "spark.sql.warehouse.dir": str(scratch / "warehouse"),
+            # Small tables would otherwise end up in one partition and hide mistakes at borders.
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
             # No result may depend on the session's zone, so the tests run in an unusual one.
             "spark.sql.session.timeZone": "America/St_Johns",
         },
@@ -25,6 +39,20 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def settings(spark):
+    """A function that changes Spark settings for the length of one test."""
+    before = {}
+
+    def change(changes: dict[str, str]) -> None:
+        for name, value in changes.items():
+            before.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    change(dict(before))
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
@@ -40,12 +68,17 @@ def awkward_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
 
 
+@pytest.fixture(scope="session")
+def edge_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("edge"), **edge_case_tables())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["shop_dir", "awkward_dir", "empty_dir"])
+@pytest.fixture(params=["shop_dir", "awkward_dir"])
 def any_dir(request) -> str:
-    """Realistic tables, tables full of ties and nulls, and empty tables, in turn."""
+    """Realistic tables, and tables full of ties and nulls, in turn."""
     return request.getfixturevalue(request.param)

@@ -1,10 +1,11 @@
 """Comparing Spark results with DuckDB and with expected rows."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -41,6 +42,17 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
     assert_rows(result, rows_of(expected))
 
 
+def executed_plan(result: DataFrame) -> str:
+    """Run the query and return its plan as adaptive execution left it."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def by_job(*cases: tuple[Callable, str]) -> pytest.MarkDecorator:
+    """Parametrize a test over ``(job, sql)`` cases."""
+    return pytest.mark.parametrize(("job", "sql"), cases, ids=[job.__name__ for job, _ in cases])
+
+
 def _in_order(rows: Iterable[tuple]) -> list[tuple]:
     return sorted(rows, key=lambda row: (repr(_without_floats(row)), repr(row)))
 

@@ -45,6 +45,63 @@ def ppm(width: int, height: int, pixels: bytes) -> bytes:
     return b"P6\n%d %d\n255\n" % (width, height) + pixels
 
 
+def edge_case_tables() -> dict[str, list[dict]]:
+    """One row for each rule of the item sync and of the query feed."""
+
+    def search(number: int, user: str, image_url: str | None, text: str | None) -> dict:
+        times = dict.fromkeys(("created_at", "received_at"), datetime(2025, 1, number))
+        return dict(id=f"q{number}", user_id=user, image_url=image_url, text=text, **times)
+
+    points = [("top", "pa", "LA"), ("shoe", "pb", "LB"), ("top", "pc", "LC"), ("top", "pd", "LD")]
+    points += [("shoe", "pe", "LE"), ("top", "pf", ""), ("top", "pg", "LA")]
+    points += [("top", "p23", "L23"), ("top", "p3", "L3")]
+    return dict(
+        click_out=[
+            interaction("u1", "a", "pa"),
+            interaction("u1", "a", "pa"),  # a repeat
+            interaction("u1", "b", None),  # no point
+            interaction("u1", "x", "px"),  # not in the catalog
+            interaction("u1", "c", "pc"),  # in the ledger
+            interaction("u1", "d", "pd"),  # only in the serving table
+            interaction("u2", "e", "pe"),  # its vector lies in another namespace
+            interaction("u3", "f", "pf"),  # its vector has an empty listing id
+            interaction("1", "23", "p23"),  # these two read alike when their ids are joined
+            interaction("12", "3", "p3"),
+            interaction(None, "a", "pa"),
+        ],
+        saved=[
+            interaction("u1", "a", "pa"),  # loses to the click
+            interaction("u1", "b", "pb"),  # a second category for the same user
+            interaction("u1", "g", "pg"),  # the same listing as item a
+            interaction("u1", "", "pa"),
+        ],
+        item_catalog=[
+            dict(id=item, category_type="shoe" if item == "b" else "top")
+            for item in (*"abcdefg", "23", "3")
+        ],
+        item_vectors=[
+            vector(namespace, point, embedding(number, 1), listing_id=listing)
+            for number, (namespace, point, listing) in enumerate(points, 1)
+        ],
+        user_vectors=[vector("u1", "pc", embedding(3, 1), listing_id="LC", item_id="c")],
+        ledger=[
+            dict(id="pc", user_id="u1", item_id="c", listing_id="LC"),
+            dict(id="v3", user_id="u1", query_id="q3"),
+        ],
+        serving=[dict(user_id="u1", item_id="d", point_id="pd")],
+        search_queries=[
+            search(1, "u1", "i1", "red wool winter coat"),
+            search(2, "u1", "i1", "red wool winter coat"),  # surfaces, as q3 is in the ledger
+            search(3, "u1", "i1", "red wool winter coat"),
+            search(4, "u1", None, " blue  denim jacket "),  # exactly three words
+            search(5, "u2", None, "thin white linen top"),
+            search(6, "u2", "i2", None),
+            search(7, None, None, "thin white linen top"),
+        ],
+        encoder_weights=[dict(token="red", weights=embedding(4))],
+    )
+
+
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
     """Tables drawn from so few values that ties, repeats, nulls and shared keys are everywhere."""
     rng = random.Random(seed)
