@@ -8,7 +8,6 @@ from pyspark.sql import SparkSession
 from tastesync.cli import options
 from tastesync.cli.sync import add_publisher_options, publisher_from
 from tastesync.streaming.activity import CategoryActivity, TrendingItems
-from tastesync.streaming.job import read_stream
 from tastesync.streaming.latest import DistinctInteractions, LatestQueries, UserTastes, VectorWaits
 from tastesync.streaming.sync import ItemSync, PhotoSearchSync
 from tastesync.streaming.visits import ClickThenSave, UserSessions
@@ -52,6 +51,5 @@ def run_stream(spark: SparkSession, arguments: Namespace) -> None:
         needs += [options.fetcher_from(inputs, arguments), options.encoder_from(inputs, arguments)]
     job = job_class(inputs, arguments.state, *needs)
 
-    sources = {name: inputs.source(name) for name in job.streamed}
-    streams = {name: read_stream(spark, name, s.location, **s.options) for name, s in sources.items()}
+    streams = {name: inputs.stream(name) for name in job.streamed}
     job.start(streams, arguments.every).awaitTermination()

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastesync.functions.images import is_web_image
-from tastesync.sources import schemas
+from tastesync.sources.schemas import EMBEDDING
 
 
 class Encoder(Protocol):
@@ -64,7 +64,7 @@ def infer(
         encode = load()
         return lambda inputs: np.asarray(encode(inputs.tolist()), dtype=np.float32)
 
-    predict = predict_batch_udf(load_predictor, return_type=schemas.EMBEDDING, batch_size=batch_size)
+    predict = predict_batch_udf(load_predictor, return_type=EMBEDDING, batch_size=batch_size)
     # Marked nondeterministic so that the optimizer never copies the call into a filter.
     predicted = rows.withColumn("embedding", predict.asNondeterministic()(column))
     embedding = F.col("embedding")

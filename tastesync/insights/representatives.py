@@ -16,7 +16,7 @@ _PICKS = "user_id string, pick_no int, point_id string, distance double, n_membe
 
 
 def representative_vectors(
-    user_vectors: DataFrame, picks: int, max_in_task: int = 100_000
+    user_vectors: DataFrame, picks: int, max_in_task: int = 20_000
 ) -> DataFrame:
     """Up to ``picks`` vectors per user: the least id, then each time the farthest from all picks.
 
@@ -29,12 +29,15 @@ def representative_vectors(
     vectors = user_vectors.select("namespace", "id", "embedding")
     vectors = vectors.toDF("user_id", "point_id", "embedding")
     large = materialize(vectors.groupBy("user_id").count().where(F.col("count") > max_in_task))
-    small = lookup(vectors, large, ["user_id"], "left_anti")
-    chosen = small.groupBy("user_id").applyInArrow(lambda rows: _traverse(rows, picks), _PICKS)
     if large.isEmpty():
-        return chosen
-    spread = lookup(vectors, large, ["user_id"], "left_semi")
-    return chosen.unionByName(_traverse_in_passes(spread, picks))
+        return _traverse_in_tasks(vectors, picks)
+    of_small = _traverse_in_tasks(lookup(vectors, large, ["user_id"], "left_anti"), picks)
+    of_large = _traverse_in_passes(lookup(vectors, large, ["user_id"], "left_semi"), picks)
+    return of_small.unionByName(of_large)
+
+
+def _traverse_in_tasks(vectors: DataFrame, picks: int) -> DataFrame:
+    return vectors.groupBy("user_id").applyInArrow(lambda rows: _traverse(rows, picks), _PICKS)
 
 
 def _traverse(collection: pa.Table, picks: int) -> pa.Table:
@@ -69,7 +72,8 @@ def _traverse_in_passes(vectors: DataFrame, picks: int) -> DataFrame:
     for pick_no in range(1, picks + 1):
         unpicked = state.where(~F.col("picked"))
         pick = materialize(first_per_key(unpicked, ["user_id"], [F.desc("distance"), "point_id"]))
-        chosen.append(pick.select("user_id", F.lit(pick_no).alias("pick_no"), "point_id", "distance"))
+        numbered = pick.withColumn("pick_no", F.lit(pick_no))
+        chosen.append(numbered.select("user_id", "pick_no", "point_id", "distance"))
 
         centre = pick.select("user_id", F.struct("point_id", "embedding").alias("pick"))
         measured = lookup(state, centre, ["user_id"], "left").withColumn(

@@ -38,9 +38,12 @@ def save_probabilities(
     described = materialize(_with_features(pairs, base_rate, usual_price or 0.0)).withColumns(
         {"features": array_to_vector("features"), "label": F.col("saved").cast("double")}
     )
-    model = LogisticRegression(regParam=0.001, maxIter=20, tol=1e-4).fit(described.where("is_example"))
+    regression = LogisticRegression(regParam=0.001, maxIter=20, tol=1e-4)
+    model = regression.fit(described.where("is_example"))
+    scored = model.transform(described.where(~F.col("is_example")))
+    # A pair can have been saved before its first click, which leaves nothing to predict.
     score = F.when(F.col("saved"), 1.0).otherwise(vector_to_array("probability")[1])
-    return model.transform(described.where(~F.col("is_example"))).select(*PAIR, score.alias("score"))
+    return scored.select(*PAIR, score.alias("score"))
 
 
 def _clicked_pairs(

@@ -17,9 +17,10 @@ FACTORS = 16
 RECALL = 0.9
 
 # The weight of an item's popularity in its score. It decides only where the factors say nothing.
-POPULARITY_WEIGHT = 1e-4
+POPULARITY_WEIGHT = 1e-8
 
 _PAIRS_PER_BLOCK = 20_000_000
+_RANKING = ("user_id", "item_rank", "item_id", "score")
 
 
 def rank_unseen_items(
@@ -33,7 +34,7 @@ def rank_unseen_items(
     pairs = materialize(pairs)
     n_pairs = pairs.count()
     if not n_pairs:
-        return pairs.select("user_id", F.lit(1).alias("item_rank"), "item_id", F.lit(0.0).alias("score"))
+        return pairs.select("user_id", F.lit(1), "item_id", F.lit(0.0)).toDF(*_RANKING)
     users, items = _factorize(pairs, n_pairs, max_pairs_per_part, seed)
 
     # One more coordinate gives all items the same length, and then cosines rank as products do.
@@ -48,9 +49,7 @@ def rank_unseen_items(
         RECALL,
         excluded=pairs.select("user_id", "item_id").toDF("query", "tag"),
     )
-    return found.select("query", "match_rank", "item", "cosine").toDF(
-        "user_id", "item_rank", "item_id", "score"
-    )
+    return found.select("query", "match_rank", "item", "cosine").toDF(*_RANKING)
 
 
 def _factorize(
@@ -66,7 +65,8 @@ def _factorize(
     ratings = pairs
     for side, other in sides.items():
         part = F.col("last_part") - F.pmod(F.xxhash64(other), F.col("n_parts"))
-        ratings = lookup(ratings, parts[side], [side]).select(*ratings.columns, part.alias(f"{side}_part"))
+        placed = lookup(ratings, parts[side], [side])
+        ratings = placed.select(*ratings.columns, part.alias(f"{side}_part"))
 
     blocks = max(pairs.sparkSession.sparkContext.defaultParallelism, n_pairs // _PAIRS_PER_BLOCK)
     model = ALS(
@@ -89,7 +89,7 @@ def _factorize(
             vector_sum("features", FACTORS).alias("total")
         )
 
-    # A user's parts sample one taste, so they average. An item's parts split its appeal, so they add.
+    # A user's parts sample one taste and are averaged; an item's split its appeal and are added.
     prior = math.sqrt(POPULARITY_WEIGHT)
     users = summed("user_id", model.userFactors).select(
         "user_id", F.array_append(divided("total", "n_parts"), prior).alias("factors")

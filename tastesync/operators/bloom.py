@@ -31,7 +31,9 @@ def build_filter(keys: DataFrame) -> DataFrame:
     return blocks.repartition(n_blocks // _BLOCKS_PER_PARTITION + 1)
 
 
-def flag_maybe_present(rows: DataFrame, key: Sequence[str], bloom: DataFrame, flag: str) -> DataFrame:
+def flag_maybe_present(
+    rows: DataFrame, key: Sequence[str], bloom: DataFrame, flag: str
+) -> DataFrame:
     """Add ``flag``, which is false only if the row's key is certainly not in the filter."""
     placed = rows.select("*", _block(key, bloom.count()))
     hits = (F.col("words")[word].bitwiseAND(bit) != 0 for word, bit in enumerate(_bits(key)))

@@ -11,7 +11,7 @@ from tastesync.functions.metadata import metadata_field
 from tastesync.operators.joins import flag_members, lookup
 from tastesync.plans.datasets import VECTOR_ADDRESS, by_address, with_stored_vector
 from tastesync.plans.interactions import item_categories, one_per_pair, with_ids
-from tastesync.sources.schemas import PAIR, USER_LISTING, USER_POINT
+from tastesync.sources.schemas import LEDGER, PAIR, SERVING, USER_LISTING, USER_POINT
 
 
 def vector_listings(item_vectors: DataFrame) -> DataFrame:
@@ -102,9 +102,9 @@ def vector_records(batch: DataFrame) -> DataFrame:
 
 def ledger_records(batch: DataFrame) -> DataFrame:
     """The batch's rows for the ledger, which keep later runs from publishing them again."""
-    return batch.select(F.col("point_id").alias("id"), "created_at", *PAIR, "query_id", "listing_id")
+    return batch.withColumnRenamed("point_id", "id").select(*LEDGER.names)
 
 
 def serving_records(batch: DataFrame) -> DataFrame:
     """The batch's rows for the serving table, which holds items but not queries."""
-    return with_ids(batch).select(*PAIR, "point_id")
+    return with_ids(batch).select(*SERVING.names)

@@ -43,7 +43,8 @@ def items_for_users(
     """For every user, about the item vectors closest to their taste that they do not hold."""
     queries = global_queries(tastes(user_vectors), "user_id", "taste")
     items = _whole_index(item_vectors)
-    return _matches(approximate_matches(queries, items, count, recall, _held(user_vectors)), "user_id")
+    found = approximate_matches(queries, items, count, recall, _held(user_vectors))
+    return _matches(found, "user_id")
 
 
 def new_items_for_users(
@@ -58,7 +59,9 @@ def new_items_for_users(
     return _matches(exact_matches(queries, items, count, _held(user_vectors)), "user_id")
 
 
-def items_for_texts(texts: DataFrame, item_vectors: DataFrame, count: int, recall: float) -> DataFrame:
+def items_for_texts(
+    texts: DataFrame, item_vectors: DataFrame, count: int, recall: float
+) -> DataFrame:
     """For every ``(text, embedding)`` row, about the closest item vectors."""
     queries = global_queries(texts, "text", "embedding")
     items = without_spare_copies(_whole_index(item_vectors), count)

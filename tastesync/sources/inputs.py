@@ -44,7 +44,8 @@ class Source:
         if missing := list(_missing_fields(schema, stored.schema)):
             raise MissingColumnError(f"{self.location} lacks {', '.join(missing)}")
         if keep_extra:
-            schema = StructType([*schema, *(f for f in stored.schema if f.name not in schema.names)])
+            extra = [f for f in stored.schema if f.name.lower() not in schema.names]
+            schema = StructType([*schema, *extra])
         if self.format in _SCHEMA_ON_READ:
             return reader.schema(schema).load(self.location, self.format)
         return stored.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in schema))
@@ -73,6 +74,12 @@ class Inputs:
         required = StructType([declared[column] for column in columns]) if columns else declared
         return self.source(name).read(self.spark, required)
 
+    def stream(self, name: str) -> DataFrame:
+        """The files that arrive in the table's folder, as a stream with the declared schema."""
+        source = self.source(name)
+        reader = self.spark.readStream.options(**source.options)
+        return reader.load(source.location, source.format, schemas.INPUTS[name])
+
     def source(self, name: str) -> Source:
         if name in self._sources:
             return self._sources[name]

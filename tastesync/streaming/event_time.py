@@ -16,7 +16,7 @@ from tastesync.plans.interactions import CLICK, SAVE, interaction_log, with_ids
 from tastesync.sources import schemas
 from tastesync.sources.schemas import PAIR, TEXT, TIME, struct_of
 from tastesync.sources.tables import FolderTable
-from tastesync.streaming.job import StreamJob, Streams
+from tastesync.streaming.job import StreamJob, Streams, first_sightings
 
 MAX_DELAY = timedelta(hours=24)
 
@@ -64,8 +64,9 @@ class EventJob(StreamJob):
 
     def changes(self, streams: Streams) -> DataFrame:
         log = interaction_log(streams[CLICK], streams[SAVE])
-        events = watermarked(log).dropDuplicates([*EVENT, "event_time"]).drop("event_time")
-        return events.unionByName(log.where(~is_timely()))
+        received_at = F.min("received_at").alias("received_at")
+        events = first_sightings(watermarked(log), [*EVENT, "event_time"], received_at)
+        return events.drop("event_time").unionByName(log.where(~is_timely()))
 
     def apply(self, changes: DataFrame, label: str) -> None:
         self.set_aside().append(changes.where(~is_timely()), label)

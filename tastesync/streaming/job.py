@@ -3,21 +3,27 @@
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tastesync.scratch import materialize, temporary_tables
-from tastesync.sources import schemas
 from tastesync.sources.inputs import Inputs
 from tastesync.sources.tables import FolderTable
 
 Streams = Mapping[str, DataFrame]
 
 
-def read_stream(spark: SparkSession, name: str, path: str, **options: str) -> DataFrame:
-    """The Parquet files that arrive in ``path``, with the declared schema of input ``name``."""
-    return spark.readStream.schema(schemas.INPUTS[name]).options(**options).parquet(path)
+def first_sightings(stream: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Each distinct key once, in the micro-batch that first holds it. For update mode.
+
+    ``dropDuplicates`` would send every copy of a row to one task. An aggregation merges the
+    copies before the shuffle; a key is new while all its rows carry the same batch time.
+    """
+    stamped = stream.withColumn("batch_time", F.current_timestamp())
+    is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
+    return stamped.groupBy(*key).agg(is_new, *aggregates).where("is_new").drop("is_new")
 
 
 class StreamJob(ABC):

@@ -11,7 +11,7 @@ from tastesync.plans.datasets import point_embeddings
 from tastesync.plans.interactions import CLICK, SAVE, interaction_log, with_point
 from tastesync.sources.schemas import COUNT, PAIR, TEXT, TIME, USER_POINT, struct_of
 from tastesync.sources.tables import FolderTable
-from tastesync.streaming.job import StreamJob, Streams
+from tastesync.streaming.job import StreamJob, Streams, first_sightings
 
 
 class DistinctInteractions(StreamJob):
@@ -76,7 +76,7 @@ class UserTastes(StreamJob):
 
     def changes(self, streams: Streams) -> DataFrame:
         saves = with_point(streams[SAVE]).where(present("user_id"))
-        return saves.select(*USER_POINT).dropDuplicates()
+        return first_sightings(saves, USER_POINT)
 
     def apply(self, changes: DataFrame, label: str) -> None:
         vectors = self.inputs.read("item_vectors")

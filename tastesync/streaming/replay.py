@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tastesync.functions.time import moment
 from tastesync.operators.counts import union_all
-from tastesync.streaming.job import StreamJob, read_stream
+from tastesync.sources.inputs import Inputs
+from tastesync.streaming.job import StreamJob
 
 
 def replay(job: StreamJob, deliveries: int) -> DataFrame:
@@ -19,14 +20,14 @@ def replay(job: StreamJob, deliveries: int) -> DataFrame:
     if deliveries < 1:
         raise ValueError("a replay needs at least one delivery")
     tables = {name: job.inputs[name] for name in job.streamed}
-    landing = {name: f"{job.folder}/landing/{name}" for name in tables}
+    landing = Inputs(job.spark, f"{job.folder}/landing")
     borders = _borders(tables, deliveries)
     for delivery in range(len(borders) + 1):
         for name, rows in tables.items():
             passed = (F.when(_arrival(name) > border, 1).otherwise(0) for border in borders)
-            rows.where(sum(passed, F.lit(0)) == delivery).write.parquet(landing[name], "append")
-        streams = {name: read_stream(job.spark, name, path) for name, path in landing.items()}
-        job.start(streams).awaitTermination()
+            due = rows.where(sum(passed, F.lit(0)) == delivery)
+            due.write.parquet(landing.source(name).location, mode="append")
+        job.start({name: landing.stream(name) for name in tables}).awaitTermination()
     return job.result()
 
 

@@ -86,7 +86,8 @@ class ItemSync(StreamJob):
         catalog = self.inputs.read("item_catalog", "id", "category_type")
         categories = catalog.toDF("item_id", "category_type").distinct()
         listings = vector_listings(vectors).withColumn("has_vector", F.lit(True))
-        return lookup(lookup(rows, categories, ["item_id"], "left"), listings, VECTOR_ADDRESS, "left")
+        categorized = lookup(rows, categories, ["item_id"], "left")
+        return lookup(categorized, listings, VECTOR_ADDRESS, "left")
 
 
 def _decide(found: DataFrame, ledger: DataFrame, earlier: DataFrame) -> DataFrame:

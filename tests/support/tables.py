@@ -33,8 +33,8 @@ def embedding(*leading: float) -> list[float]:
 
 
 def interaction(user, item, point=None, created=datetime(2025, 2, 1), received=None) -> dict:
-    received = received or created or datetime(2025, 2, 1)
-    return dict(user_id=user, item_id=item, point_id=point, created_at=created, received_at=received)
+    times = dict(created_at=created, received_at=received or created)
+    return dict(user_id=user, item_id=item, point_id=point, **times)
 
 
 def vector(namespace: str, point: str, values: Sequence[float], **metadata) -> dict:
@@ -115,8 +115,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "red wool winter coat",
         "RED wool\twinter\nCOAT",
         " blue  denim jacket ",
-        "BÉRET wool　red\x1fcoat\x85unknown",
-        "red​wool winter coat",
+        "BÉRET\xa0wool\u3000red\x1fcoat\x85unknown",
+        "red\u200bwool winter coat",
         'a "quoted" \\ coat, red',
         " \t ",
         "wool " * 76 + "red coat coat",

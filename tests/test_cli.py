@@ -75,7 +75,7 @@ def test_photo_sync_then_export(run, awkward_dir, tmp_path):
     assert 0 < inserted == len(lines.splitlines())
 
 
-def test_a_stream_catches_up_with_its_landing_folders(spark, run, places, edge_dir, sinks, tmp_path):
+def test_a_stream_reads_its_landing_folders(spark, run, places, edge_dir, sinks, tmp_path):
     command = f"stream sync-items {places} --state {tmp_path}/state"
     for log in ("click_out", "saved"):
         Inputs(spark, edge_dir)[log].write.parquet(f"{tmp_path}/{log}")

@@ -94,7 +94,7 @@ def test_save_propensity_ranks_later_saves_without_seeing_them(spark, shop_dir,
 
 
 @pytest.mark.parametrize("split_heavy_keys", [False, True])
-def test_item_ranking_is_complete_and_holds_up_against_popularity(spark, shop_dir, split_heavy_keys):
+def test_item_ranking_is_complete_and_beats_popularity(spark, shop_dir, split_heavy_keys):
     log = timed_pairs(shop_dir, "click_out", "saved")
     known = {(user, item) for user, item, time in log if time < LOG_CUTOFF}
     later = {(user, item) for user, item, time in log if time >= LOG_CUTOFF}
@@ -116,9 +116,9 @@ def test_item_ranking_is_complete_and_holds_up_against_popularity(spark, shop_di
 
     users_per_item = Counter(item for _, item in known)
     popular = sorted(users_per_item, key=lambda item: (-users_per_item[item], item))
-    baseline = {
-        pair for user in lists for pair in [(user, i) for i in popular if (user, i) not in known][:10]
-    }
+    baseline = set()
+    for user in lists:
+        baseline.update([(user, item) for item in popular if (user, item) not in known][:10])
     assert len(ranked & later) >= len(baseline & later)
     assert len({item for _, item in ranked}) >= 2 * len({item for _, item in baseline})
 

@@ -34,15 +34,15 @@ def sinks(spark, tmp_path):
 
 
 def test_a_sound_batch_is_upserted_and_again_changes_nothing(spark, sinks):
-    batch = [("u", "a", "new"), ("u", "b", "new")]
+    batch = spark.createDataFrame([("u", "a", "new"), ("u", "b", "new")], SERVING)
     for _ in range(2):
-        assert load_serving(sinks.serving, spark.createDataFrame(batch, SERVING), sinks.rejects) == 2
-        assert_rows(sinks.serving.read(), batch)
+        assert load_serving(sinks.serving, batch, sinks.rejects) == 2
+        assert_rows(sinks.serving.read(), rows_of(batch))
 
 
 def test_a_refused_batch_is_salvaged_row_by_row(spark, sinks):
-    offers = [("u", "a", "new"), ("u", "b", "1"), ("u", "b", "1"), ("u", "b", "2"), (None, "c", "3")]
-    batch = spark.createDataFrame(offers, SERVING)
+    offers = [("u", "a", "new"), ("u", "b", "1"), ("u", "b", "1"), ("u", "b", "2")]
+    batch = spark.createDataFrame([*offers, (None, "c", "3")], SERVING)
     with pytest.raises(BatchRefused):
         bulk_upsert(sinks.serving, batch)
 
@@ -87,9 +87,10 @@ def test_exported_lines_hold_every_value_unchanged(spark, any_dir):
             assert row[name] == wanted["metadata"][name]
 
 
-def test_ledger_lines_round_trip_and_broken_ones_are_quarantined(spark, awkward_dir, sinks, tmp_path):
+def test_good_ledger_lines_load_and_broken_ones_are_kept(spark, awkward_dir, sinks, tmp_path):
     # These damaged lines are made up for the test.
-    broken = ['{"id": "cut"', '{"id": "a"} {"id": "b"}', '{"created_at": "noon"}', "[1]", "null", ""]
+    broken = ['{"id": "cut"', '{"id": "a"} {"id": "b"}', '{"created_at": "noon"}']
+    broken += ["[1]", "null", ""]
     ledger, delivery = Inputs(spark, awkward_dir)["ledger"], tmp_path / "delivery"
     write_json_lines(ledger, str(delivery))
     (delivery / "damaged.txt").write_text("\n".join(broken) + "\n")

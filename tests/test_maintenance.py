@@ -64,7 +64,8 @@ def test_ledger_listing_backfill(trial):
 
 def test_duplicate_listing_cleanup(trial):
     gone = {row[:2] for row in trial.run(queries.duplicate_listing_cleanup, sql.DUPLICATE_LISTINGS)}
-    assert trial.now("user_vectors") == [v for v in trial.before("user_vectors") if v[:2] not in gone]
+    kept = [row for row in trial.before("user_vectors") if row[:2] not in gone]
+    assert trial.now("user_vectors") == kept
     assert trial.now("serving") == [s for s in trial.before("serving") if (s[0], s[2]) not in gone]
     assert trial.now("ledger") == trial.before("ledger")
     assert not trial.run(queries.duplicate_listing_cleanup)
@@ -89,7 +90,7 @@ def test_retired_item_purge(trial):
 
 
 def test_inactive_user_purge(trial):
-    quiet = {row.user_id for row in trial.run(queries.inactive_user_purge, sql.INACTIVE_USER_COUNTS)}
+    quiet = {row[0] for row in trial.run(queries.inactive_user_purge, sql.INACTIVE_USER_COUNTS)}
     for table, user in (("user_vectors", 0), ("ledger", 2), ("serving", 0)):
         assert trial.now(table) == [row for row in trial.before(table) if row[user] not in quiet]
     assert not trial.run(queries.inactive_user_purge)

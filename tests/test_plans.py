@@ -1,6 +1,5 @@
 from datetime import datetime
 
-import pytest
 from pyspark.sql import functions as F
 
 from tastesync.plans import queries, sql
@@ -82,7 +81,7 @@ def test_no_image_is_fetched_for_a_served_pair_and_none_twice(spark, tmp_path):
     folder = write_tables(
         tmp_path,
         image_rows=[dict(user_id=user, item_id="a", image_location=url) for user, url in rows],
-        image_files=[dict(url=u, status=200, content=ppm(1, 1, b"abc")) for u in ("served", "shared")],
+        image_files=[dict(url=url, status=200, content=ppm(1, 1, b"abc")) for _, url in rows[:2]],
         serving=[dict(user_id="u1", item_id="a")],
     )
     asked = []

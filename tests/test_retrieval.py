@@ -1,7 +1,6 @@
 from collections import defaultdict
 
 import numpy as np
-import pytest
 
 from tastesync.encoders.sql import QUERY_TEXT_EMBEDDINGS
 from tastesync.retrieval import queries, sql, tiles
@@ -86,9 +85,8 @@ def test_similar_items_recall(spark, any_dir):
 
 def test_similar_items_when_a_third_are_copies_under_one_listing(spark, tmp_path):
     values = np.random.default_rng(0).integers(-512, 512, (900, DIMENSION)) / 1024
-    rows = [
-        vector("top", f"p{n}", values[n % 3 and n], listing_id=f"L{n % 3 and n}") for n in range(900)
-    ]
+    sources = [n if n % 3 else 0 for n in range(900)]
+    rows = [vector("top", f"p{n}", values[s], listing_id=f"L{s}") for n, s in enumerate(sources)]
     assert similar_items_recall(spark, write_tables(tmp_path, item_vectors=rows)) >= 0.9
 
 
@@ -109,14 +107,16 @@ def test_user_matches_recall(spark, any_dir):
         collections[row["namespace"]][row["id"]] = row["embedding"]
     for user, held in collections.items():
         if (taste := np.mean(list(held.values()), axis=0)).any():
-            truth.check(found.pop(user, []), taste, [item["id"] not in held for item in truth.items])
+            allowed = [item["id"] not in held for item in truth.items]
+            truth.check(found.pop(user, []), taste, allowed)
     assert not found
     assert truth.recall() >= 0.8
 
 
 def test_search_matches_recall(spark, any_dir):
     found = by_query(queries.search_item_matches_approx(spark, any_dir))
-    truth, texts = BruteForce(any_dir), {row["text"] for row in read_rows(any_dir, "search_queries")}
+    truth = BruteForce(any_dir)
+    texts = {row["text"] for row in read_rows(any_dir, "search_queries")}
     for text, n_words, values in rows_of(run_sql(QUERY_TEXT_EMBEDDINGS, any_dir)):
         if text in texts and n_words > 3 and any(values):
             truth.check(found.pop(text), values, [True] * len(truth.items))

@@ -1,5 +1,6 @@
 from dataclasses import replace
 from datetime import datetime, timedelta
+from pathlib import Path
 from uuid import uuid4
 
 import pyarrow as pa
@@ -12,7 +13,6 @@ from tastesync.sources import schemas
 from tastesync.sources.inputs import Inputs
 from tastesync.streaming import queries, sql
 from tastesync.streaming.activity import TrendingItems
-from tastesync.streaming.job import read_stream
 from tastesync.streaming.latest import UserTastes, VectorWaits
 from tastesync.streaming.sync import ItemSync
 from tastesync.streaming.visits import ClickThenSave, UserSessions
@@ -34,15 +34,14 @@ def deliver(spark, tmp_path):
     """Land rows as new files, then start the job from its checkpoint and let it catch up."""
 
     def run(job, **rows):
-        streams = {}
+        landing = Inputs(spark, str(tmp_path / "landing"))
         for name in job.streamed:
-            folder = tmp_path / "landing" / name
+            folder = Path(landing.source(name).location)
             folder.mkdir(parents=True, exist_ok=True)
             if name in rows:
                 table = pa.Table.from_pylist(rows[name], to_arrow_schema(schemas.INPUTS[name]))
                 pq.write_table(table, folder / f"{uuid4().hex}.parquet")
-            streams[name] = read_stream(spark, name, str(folder))
-        query = job.start(streams)
+        query = job.start({name: landing.stream(name) for name in job.streamed})
         query.awaitTermination()
         return query
 
@@ -96,7 +95,7 @@ def test_a_click_that_arrives_after_its_save_still_counts(spark, deliver, state)
 def test_a_clock_that_runs_ahead_does_not_move_the_watermark(spark, deliver, state):
     job = TrendingItems(Inputs(spark, None), state)
     ahead = interaction("u", "a", created=NOON + timedelta(days=300), received=NOON)
-    query = deliver(job, click_out=[ahead, interaction("u", "b", created=NOON)])
+    deliver(job, click_out=[ahead, interaction("u", "b", created=NOON)])
     for user in ("v", "w"):
         query = deliver(job, click_out=[interaction(user, "b", created=NOON, received=at(24 * 60))])
     assert_rows(job.result().select("item_id", "n_users"), [("a", 1), ("b", 3)] * 4)
@@ -105,7 +104,7 @@ def test_a_clock_that_runs_ahead_does_not_move_the_watermark(spark, deliver, sta
 
 def test_clicks_wait_across_restarts_and_in_any_order(spark, deliver, state):
     job = VectorWaits(Inputs(spark, None), state)
-    deliver(job, click_out=[interaction("u", "a", "p", at(5)), interaction("u", "b", "never", NOON)])
+    deliver(job, click_out=[interaction("u", "a", "p", at(5)), interaction("u", "b", "never")])
     assert job.result().isEmpty()
 
     deliver(job, item_vectors=[vector("top", "p", embedding(1), created_at=at(90))])
@@ -141,9 +140,9 @@ def test_item_sync_survives_a_failed_sink_and_retries_missing_vectors(
     sinks = Sinks.at(spark, str(tmp_path / "sinks"))
 
     failing = replace(sinks, ledger=FailingTable(sinks.ledger, after_writing=True))
-    clicks = [interaction("u", item, f"p{item}", NOON) for item in "abc"]
+    clicks = [interaction("u", item, f"p{item}", NOON) for item in "abc"] + [interaction("", "a")]
     with pytest.raises(StreamingQueryException, match="SinkDown"):
-        deliver(ItemSync(inputs, state, Publisher(failing)), click_out=[*clicks, interaction("", "a")])
+        deliver(ItemSync(inputs, state, Publisher(failing)), click_out=clicks)
 
     # Item b lost its listing to item a, and gets no second chance under another point.
     write_tables(folder, item_catalog=catalog, item_vectors=vectors)
