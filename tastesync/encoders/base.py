@@ -44,10 +44,7 @@ class ModelEncoder:
         return is_web_image(content)
 
     def embed_texts(self, texts: DataFrame) -> DataFrame:
-        # Texts are tiny next to the work they cause, so Spark must not size tasks by their bytes.
-        tasks = texts.sparkSession.sparkContext.defaultParallelism
-        spread = texts.select("text").repartition(tasks, "text")
-        return infer(spread, "text", lambda: self._load_model().encode_texts, self._batch_size)
+        return infer(texts, "text", lambda: self._load_model().encode_texts, self._batch_size)
 
     def embed_images(self, images: DataFrame) -> DataFrame:
         return infer(

@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 
 from tastesync.encoders.base import Encoder
 from tastesync.operators.joins import lookup
-from tastesync.scratch import materialize
+from tastesync.operators.spread import task_count
+from tastesync.scratch import checkpoint, materialize
 from tastesync.sources.images import Fetcher, fetch_images, fetch_outcome
 
 
 def embed_distinct_texts(rows: DataFrame, encoder: Encoder) -> DataFrame:
     """``(text, embedding)`` for every distinct non-null text."""
-    return encoder.embed_texts(rows.select("text").where(F.col("text").isNotNull()).distinct())
+    texts = rows.select("text").where(F.col("text").isNotNull()).distinct()
+    return encoder.embed_texts(texts.repartition(task_count(texts)))
 
 
 def embed_stored_images(responses: DataFrame, encoder: Encoder) -> DataFrame:
@@ -22,8 +24,8 @@ def embed_stored_images(responses: DataFrame, encoder: Encoder) -> DataFrame:
 
 def with_text_embedding(rows: DataFrame, encoder: Encoder) -> DataFrame:
     """Add the ``embedding`` of each row's text; rows with a null text go."""
-    rows = materialize(rows)
-    return lookup(rows, embed_distinct_texts(rows, encoder), ["text"])
+    rows = checkpoint(rows)
+    return lookup(rows, materialize(embed_distinct_texts(rows, encoder)), ["text"])
 
 
 def with_image_embedding(

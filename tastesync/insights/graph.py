@@ -10,7 +10,7 @@ from tastesync.operators.counts import union_all
 from tastesync.operators.joins import keys_of, lookup, without
 from tastesync.plans.datasets import point_embeddings
 from tastesync.plans.interactions import with_ids
-from tastesync.scratch import materialize
+from tastesync.scratch import checkpoint, materialize
 from tastesync.sources.schemas import PAIR, USER_POINT
 
 
@@ -27,7 +27,7 @@ def identity_groups(log: DataFrame, catalog: DataFrame, item_vectors: DataFrame)
         ]
     )
     items = log.select("item_id").union(catalog.select("id")).where(present("item_id")).distinct()
-    members = materialize(
+    members = checkpoint(
         items.withColumn("node", _node("item", "item_id"))
         .join(connected_components(links), "node", "left")
         .select("item_id", F.coalesce("component", "node").alias("component"))

@@ -10,7 +10,7 @@ from tastesync.operators.counts import union_all
 from tastesync.operators.joins import lookup
 from tastesync.operators.matrices import to_matrix
 from tastesync.operators.ranking import first_per_key
-from tastesync.scratch import materialize
+from tastesync.scratch import checkpoint, materialize
 
 _PICKS = "user_id string, pick_no int, point_id string, distance double, n_members long"
 
@@ -87,7 +87,7 @@ def _traverse_in_passes(vectors: DataFrame, picks: int) -> DataFrame:
                 "picked": F.col("picked") | (F.col("point_id") == F.col("pick.point_id")),
             }
         )
-        state = materialize(updated.drop("pick", "to_pick"))
+        state = checkpoint(updated.drop("pick", "to_pick"))
 
     members = state.groupBy("user_id", F.col("nearest").alias("pick_no")).agg(
         F.count("*").alias("n_members")

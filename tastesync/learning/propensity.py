@@ -11,7 +11,7 @@ from tastesync.functions.keys import non_empty
 from tastesync.functions.time import moment
 from tastesync.operators.joins import flag_members, lookup
 from tastesync.plans.interactions import with_ids
-from tastesync.scratch import materialize
+from tastesync.scratch import checkpoint, materialize
 from tastesync.sources.schemas import PAIR
 
 # The groups whose past save rates are features, each with the number of average pairs mixed into
@@ -35,7 +35,7 @@ def save_probabilities(
     if n_saved in (0, n_examples):
         return pairs.where(~F.col("is_example")).select(*PAIR, F.lit(base_rate).alias("score"))
 
-    described = materialize(_with_features(pairs, base_rate, usual_price or 0.0)).withColumns(
+    described = checkpoint(_with_features(pairs, base_rate, usual_price or 0.0)).withColumns(
         {"features": array_to_vector("features"), "label": F.col("saved").cast("double")}
     )
     regression = LogisticRegression(regParam=0.001, maxIter=20, tol=1e-4)

@@ -11,7 +11,7 @@ from tastesync.operators.joins import lookup
 from tastesync.operators.ordered import running_totals
 from tastesync.retrieval.matches import global_items, global_queries
 from tastesync.retrieval.search import approximate_matches
-from tastesync.scratch import materialize
+from tastesync.scratch import checkpoint, materialize
 
 FACTORS = 16
 RECALL = 0.9
@@ -19,7 +19,8 @@ RECALL = 0.9
 # The weight of an item's popularity in its score. It decides only where the factors say nothing.
 POPULARITY_WEIGHT = 1e-8
 
-_PAIRS_PER_BLOCK = 20_000_000
+_MIN_BLOCKS = 8
+_PAIRS_PER_BLOCK = 5_000_000
 _RANKING = ("user_id", "item_rank", "item_id", "score")
 
 
@@ -68,7 +69,7 @@ def _factorize(
         placed = lookup(ratings, parts[side], [side])
         ratings = placed.select(*ratings.columns, part.alias(f"{side}_part"))
 
-    blocks = max(pairs.sparkSession.sparkContext.defaultParallelism, n_pairs // _PAIRS_PER_BLOCK)
+    blocks = max(_MIN_BLOCKS, n_pairs // _PAIRS_PER_BLOCK)
     model = ALS(
         userCol="user_id_part",
         itemCol="item_id_part",
@@ -80,7 +81,7 @@ def _factorize(
         numUserBlocks=blocks,
         numItemBlocks=blocks,
         seed=seed,
-    ).fit(materialize(ratings.select("user_id_part", "item_id_part", F.lit(1).alias("rating"))))
+    ).fit(checkpoint(ratings.select("user_id_part", "item_id_part", F.lit(1).alias("rating"))))
 
     def summed(side: str, learned: DataFrame) -> DataFrame:
         ids = F.sequence(F.col("last_part") - F.col("n_parts") + 1, F.col("last_part"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tastesync.functions.vectors import dimension_of, distance, divided, is_nonzero, vector_sum
 from tastesync.operators.joins import lookup
-from tastesync.scratch import materialize
+from tastesync.scratch import checkpoint
 from tastesync.sources.schemas import VECTOR_KEY
 
 
@@ -25,7 +25,7 @@ def assign_styles(item_vectors: DataFrame, n_styles: int, seed: int = 0) -> Data
         model = KMeans(k=n_styles, seed=seed, maxIter=20, predictionCol="cluster_id").fit(points)
         assigned = model.transform(points)
     direction = vector_to_array("features").alias("direction")
-    return materialize(assigned.select(*VECTOR_KEY, "cluster_id", direction))
+    return checkpoint(assigned.select(*VECTOR_KEY, "cluster_id", direction))
 
 
 def style_means(assigned: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastesync.operators.joins import lookup
-from tastesync.scratch import materialize
+from tastesync.scratch import checkpoint
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -15,14 +15,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     constant factor per pass however long its chains are, and a hub is only ever aggregated over
     or looked up, never gathered.
     """
-    edges = materialize(_normalized(links.toDF("left", "right")))
+    edges = checkpoint(_normalized(links.toDF("left", "right")))
     passes: list[DataFrame] = []
     while not (passes and edges.isEmpty()):
-        merges = materialize(_merge_targets(edges, seed=len(passes)))
+        merges = checkpoint(_merge_targets(edges, seed=len(passes)))
         for end in ("left", "right"):
             edges = lookup(edges, merges.toDF(end, "merged"), [end])
             edges = edges.drop(end).withColumnRenamed("merged", end)
-        edges = materialize(_normalized(edges.where(F.col("left") != F.col("right"))))
+        edges = checkpoint(_normalized(edges.where(F.col("left") != F.col("right"))))
         passes.append(merges)
 
     components = passes.pop()

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tastesync.functions import ColumnOrName, as_column
 from tastesync.operators.joins import same_key
-from tastesync.scratch import materialize
+from tastesync.scratch import checkpoint
 
 _RANGE = "_range"
 _PLACE = "_place"
@@ -95,7 +95,7 @@ def _scan(
     fold: _Fold,
 ) -> DataFrame:
     # Range bounds come from a sample, so the cut is written down once for both uses below.
-    ranged = materialize(
+    ranged = checkpoint(
         rows.repartitionByRange(*group, *order)
         .sortWithinPartitions(*group, *order)
         .withColumns(

@@ -15,7 +15,7 @@ from tastesync.retrieval.search import (
     similar_pairs,
     without_spare_copies,
 )
-from tastesync.scratch import materialize
+from tastesync.scratch import checkpoint
 
 
 def similar_items(item_vectors: DataFrame, count: int, recall: float) -> DataFrame:
@@ -54,8 +54,8 @@ def new_items_for_users(
     indexed_at = F.col("metadata.created_at")
     newest = item_vectors.agg(F.max(indexed_at)).first()[0]
     new = item_vectors.where(indexed_at >= moment(newest - max_age) if newest else F.lit(False))
-    queries = materialize(global_queries(tastes(user_vectors), "user_id", "taste"))
-    items = materialize(_whole_index(new))
+    queries = checkpoint(global_queries(tastes(user_vectors), "user_id", "taste"))
+    items = checkpoint(_whole_index(new))
     return _matches(exact_matches(queries, items, count, _held(user_vectors)), "user_id")
 
 

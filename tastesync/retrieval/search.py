@@ -11,7 +11,7 @@ from tastesync.operators.joins import without
 from tastesync.operators.ranking import top_per_key
 from tastesync.retrieval.cells import Cells, border_within, nearest
 from tastesync.retrieval.tiles import at_least, best, score_cells
-from tastesync.scratch import materialize
+from tastesync.scratch import checkpoint, materialize
 
 logger = logging.getLogger(__name__)
 
@@ -45,15 +45,15 @@ def approximate_matches(
     A query searches its nearest cells. How many is measured on the data, from the exact answers
     to a sample of the queries. A query left with too few matches is then answered exactly.
     """
-    queries, items = materialize(queries), materialize(items)
+    queries, items = checkpoint(queries), checkpoint(items)
     cells = Cells.train(items)
     if not cells.centroids.value:
         return exact_matches(queries, items, count, excluded)
-    items = materialize(cells.route(items, cell=nearest(1)).withColumn("cell", F.col("cell")[0]))
+    items = checkpoint(cells.route(items, cell=nearest(1)).withColumn("cell", F.col("cell")[0]))
 
     probes = _probes_for(recall, cells, queries, items, count, excluded)
     logger.info("searching %d cells per query for a recall of %.2f", probes, recall)
-    routed = materialize(cells.route(queries, cell=nearest(probes)))
+    routed = checkpoint(cells.route(queries, cell=nearest(probes)))
     visits = routed.withColumn("cell", F.explode("cell"))
     found = materialize(_best_in_cells(visits, items, count, excluded))
 
@@ -73,7 +73,7 @@ def similar_pairs(items: DataFrame, min_cosine: float) -> DataFrame:
     """
     cells = Cells.train(items)
     reach = math.sqrt(2 - 2 * min_cosine) / 2
-    routed = materialize(cells.route(items, home=nearest(1), visited=border_within(reach)))
+    routed = checkpoint(cells.route(items, home=nearest(1), visited=border_within(reach)))
     visitors = routed.select(
         "scope",
         F.explode("visited").alias("cell"),

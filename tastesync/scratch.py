@@ -34,6 +34,16 @@ def keep(rows: DataFrame, out_dir: str | None, name: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, as a reliable checkpoint.
+
+    It is quicker than ``materialize``, above all for vectors, but the planner goes on guessing
+    the size. Do not use it for rows that outgrow their sources and might then be broadcast.
+    """
+    _shared_root(rows.sparkSession)
+    return rows.checkpoint()
+
+
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once, as a Parquet table on shared storage, and read that table.
 
@@ -43,7 +53,8 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """
     spark = spark or rows.sparkSession
     folder = _IntermediateFolder(spark)
-    rows.write.parquet(folder.path)
+    # Without dictionaries the write is faster, and its size says more about the size in memory.
+    rows.write.option("parquet.enable.dictionary", "false").parquet(folder.path)
     folder.schedule_removal()
     return spark.read.schema(rows.schema).parquet(folder.path)
 
@@ -82,6 +93,7 @@ _made_in_block: ContextVar[list[_IntermediateFolder] | None] = ContextVar("made"
 
 
 def _shared_root(spark: SparkSession) -> str:
+    """The checkpoint folder. A session on one machine that has none is given a temporary one."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:

@@ -1,6 +1,7 @@
 """The Spark session that the command line and the tests use."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -9,6 +10,8 @@ SETTINGS = {
     # Joins on keys that can be hot are shaped so that adaptive execution splits them.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Long-running streams would otherwise pile up checkpoints.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python line of every column expression makes building a plan much slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One sync compiles more classes than the default cache holds, and streams repeat their plans.
@@ -26,3 +29,14 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting of the session for the length of a block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tastesync.functions.images import is_ppm
 from tastesync.functions.keys import present
+from tastesync.operators.spread import task_count
 from tastesync.scratch import materialize
 from tastesync.sources import schemas
 
@@ -101,8 +102,7 @@ def web_fetcher(
                     yield pa.record_batch(columns, names=schemas.IMAGE_FILES.names)
 
     def fetch(urls: DataFrame) -> DataFrame:
-        # URLs are tiny next to the work they cause, so Spark must not size tasks by their bytes.
-        count = tasks or urls.sparkSession.sparkContext.defaultParallelism
-        return urls.repartition(count, "url").mapInArrow(download, schemas.IMAGE_FILES)
+        spread = urls.repartition(tasks or task_count(urls))
+        return spread.mapInArrow(download, schemas.IMAGE_FILES)
 
     return fetch

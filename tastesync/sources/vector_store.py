@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BooleanType, StructType
 
 from tastesync.operators.ordered import number_rows
+from tastesync.operators.spread import task_count
 from tastesync.scratch import materialize
 from tastesync.sources.schemas import COUNT, ITEM_VECTORS, TEXT, VECTOR_KEY, struct_of
 
@@ -53,8 +54,7 @@ def fetch_vectors(
                 answers = [found.get(key["id"], {"found": False}) | key for key in call]
                 yield pa.RecordBatch.from_pylist(answers, arrow_schema)
 
-    tasks = keys.sparkSession.sparkContext.defaultParallelism
-    in_order = keys.select(*VECTOR_KEY).repartitionByRange(tasks, *VECTOR_KEY)
+    in_order = keys.select(*VECTOR_KEY).repartitionByRange(task_count(keys), *VECTOR_KEY)
     return materialize(in_order.sortWithinPartitions(*VECTOR_KEY).mapInArrow(ask, answer_schema))
 
 
@@ -93,8 +93,7 @@ def upload_vectors(vectors: DataFrame, connect: Connect, call_size: int = CALL_S
         F.floor(F.col("position") / call_size).alias("call_no"),
         F.struct("id", "embedding", "metadata").alias("vector"),
     )
-    tasks = vectors.sparkSession.sparkContext.defaultParallelism
-    in_order = routed.repartition(tasks, "namespace", "call_no").sortWithinPartitions(
+    in_order = routed.repartition(task_count(routed), "namespace", "call_no").sortWithinPartitions(
         "namespace", "call_no", "vector.id"
     )
     return materialize(in_order.mapInArrow(send, _CALL_LOG))

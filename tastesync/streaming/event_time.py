@@ -66,7 +66,8 @@ class EventJob(StreamJob):
         log = interaction_log(streams[CLICK], streams[SAVE])
         received_at = F.min("received_at").alias("received_at")
         events = first_sightings(watermarked(log), [*EVENT, "event_time"], received_at)
-        return events.drop("event_time").unionByName(log.where(~is_timely()))
+        too_late = log.where(~is_timely())
+        return too_late.unionByName(events.drop("event_time"), allowMissingColumns=True)
 
     def apply(self, changes: DataFrame, label: str) -> None:
         self.set_aside().append(changes.where(~is_timely()), label)

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tastesync.scratch import materialize, temporary_tables
+from tastesync.session import setting
 from tastesync.sources.inputs import Inputs
 from tastesync.sources.tables import FolderTable
 
@@ -57,14 +58,16 @@ class StreamJob(ABC):
     def start(self, streams: Streams, every: str | None = None) -> StreamingQuery:
         """Process what has arrived and stop, or go on with a micro-batch ``every`` interval."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.changes(streams)
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self._run_batch)
             .trigger(**trigger)
-            .start()
         )
+        # In update mode a batch without data only evicts state, which the next real one does too.
+        with setting(self.spark, "spark.sql.streaming.noDataMicroBatches.enabled", "false"):
+            return writer.start()
 
     def table(self, name: str, schema: StructType, key: Sequence[str] = ()) -> FolderTable:
         return FolderTable(self.spark, f"{self.folder}/{name}", schema, key)

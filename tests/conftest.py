@@ -1,11 +1,12 @@
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 from pyspark import cloudpickle
 
 import tests
-from tastesync.session import build_session
+from tastesync.session import build_session, setting
 from tests.support.tables import awkward_tables, edge_case_tables, write_tables
 
 # Stand-in models and store clients defined in the tests have to reach the Python workers.
@@ -42,15 +43,13 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def settings(spark):
     """A function that changes Spark settings for the length of one test."""
-    before = {}
+    with ExitStack() as stack:
 
-    def change(changes: dict[str, str]) -> None:
-        for name, value in changes.items():
-            before.setdefault(name, spark.conf.get(name))
-            spark.conf.set(name, value)
+        def change(changes: dict[str, str]) -> None:
+            for name, value in changes.items():
+                stack.enter_context(setting(spark, name, value))
 
-    yield change
-    change(dict(before))
+        yield change
 
 
 @pytest.fixture(scope="session")
