@@ -45,8 +45,10 @@ def sync_items(spark: SparkSession, arguments: Namespace) -> None:
     inputs = options.inputs_from(spark, arguments)
     log = interaction_log(*(inputs.read(name, *schemas.PAIR, "point_id") for name in (CLICK, SAVE)))
     catalog = inputs.read("item_catalog", "id", "category_type")
-    lookup = arguments.vector_lookup
-    vectors = found_by(lookup) if lookup else inputs["item_vectors"]
+    if arguments.vector_lookup:
+        vectors = found_by(arguments.vector_lookup)
+    else:
+        vectors = inputs.source("item_vectors").read(spark, schemas.LISTED_VECTORS, keep_extra=True)
     run = jobs.sync_items(log, catalog, vectors, publisher_from(spark, arguments))
     print(json.dumps(asdict(run.summary)))
 

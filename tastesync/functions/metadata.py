@@ -7,14 +7,29 @@ from pyspark.sql.types import DataType, MapType, StructType, TimestampNTZType, T
 from tastesync.functions.time import from_instant, iso_8601
 
 
-def metadata_field(vectors: DataFrame, name: str) -> Column:
-    """One metadata entry as text; null if the metadata has no such entry."""
-    kind = vectors.schema["metadata"].dataType
+def metadata_field(vectors: DataFrame, name: str, as_type: DataType | str = "string") -> Column:
+    """One metadata entry; null if the metadata has no such entry."""
+    kind, value = vectors.schema["metadata"].dataType, F.col("metadata")[name]
+    if isinstance(kind, StructType):
+        if name not in kind.names:
+            value = F.lit(None)
+        elif isinstance(kind[name].dataType, TimestampType):
+            value = from_instant(value)
+    return value.cast(as_type)
+
+
+def fitted_metadata(vectors: DataFrame, schema: StructType) -> Column:
+    """The metadata as ``schema``, whose field ``extra`` takes all other entries as JSON."""
+    kind, metadata = vectors.schema["metadata"].dataType, F.col("metadata")
+    declared = [name for name in schema.names if name != "extra"]
     if isinstance(kind, MapType):
-        value = F.try_element_at("metadata", F.lit(name))
+        extra = F.to_json(F.map_filter(metadata, lambda key, _: ~key.isin(declared)))
+    elif others := [field for field in kind if field.name not in declared]:
+        extra = F.to_json(_with_text_times(metadata, StructType(others)))
     else:
-        value = F.col("metadata")[name] if name in kind.names else F.lit(None)
-    return value.cast("string")
+        extra = F.lit(None).cast("string")
+    fields = (metadata_field(vectors, n, schema[n].dataType).alias(n) for n in declared)
+    return F.struct(*fields, extra.alias("extra"))
 
 
 def stamped_metadata(vectors: DataFrame, **entries: Column) -> Column:

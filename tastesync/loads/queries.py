@@ -37,25 +37,28 @@ from tastesync.sync.sinks import Sinks
 
 
 def user_vector_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Upsert the vector of every saved point into its user's namespace; the final table."""
+    """Upsert the vector of every saved point into its user's namespace; write the merged table."""
     inputs = Inputs(spark, data_dir)
     table = Sinks.copied(inputs, out_dir, "user_vectors").user_vectors
     saves = with_ids(inputs["saved"]).groupBy(*USER_POINT).agg(F.min("item_id").alias("item_id"))
     found = lookup(saves, one_per_point(inputs["item_vectors"]), ["point_id"])
     metadata = stamped_metadata(found, user_id=F.col("user_id"), item_id=F.col("item_id"))
     load = bulk_upsert(table, vector_records(found.withColumn("metadata", metadata)))
+    table.replace(table.read())
     return with_actions(table, load).select(
         *VECTOR_KEY, "embedding", "metadata.item_id", "metadata.listing_id", "action"
     )
 
 
 def serving_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Upsert each user's latest save of an item into the serving table; the final table."""
+    """Upsert each user's latest save of an item into serving, and write the merged table."""
     inputs = Inputs(spark, data_dir)
     table = Sinks.copied(inputs, out_dir, "serving").serving
     complete = inputs["saved"].where(present(*SERVING.names))
     latest = first_per_key(complete, PAIR, [F.desc("received_at"), F.desc("point_id")])
-    return with_actions(table, bulk_upsert(table, latest.select(*SERVING.names), SERVING.names))
+    load = bulk_upsert(table, latest.select(*SERVING.names), SERVING.names)
+    table.replace(table.read())
+    return with_actions(table, load)
 
 
 def serving_salvage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastesync.functions.keys import present
-from tastesync.operators.joins import flag_members, lookup, without
+from tastesync.operators.joins import flag_members, lookup
 from tastesync.operators.ranking import first_per_key
 from tastesync.scratch import materialize
 from tastesync.sources.schemas import PAIR, SERVING
@@ -31,27 +31,22 @@ class Load:
 
 
 def bulk_upsert(table: Table, batch: DataFrame, required: Sequence[str] = ()) -> Load:
-    """Write the table merged with ``batch``, whose rows replace all old rows of their keys.
+    """Upsert ``batch``, whose rows replace all old rows of their keys.
 
     Refuses a batch with a null or repeated key, or a null or empty ``required`` column. The
     decisions are the batch's rows with an ``action``: ``inserted`` or ``replaced``.
     """
-    key, old = list(table.key), table.read()
     action = F.when(F.col("existed"), "replaced").otherwise("inserted")
-    decisions = materialize(
-        flag_members(batch, old, key, "existed", hot=True).select(
-            *batch.columns, action.alias("action")
-        )
-    )
+    checked = flag_members(batch, table.read(), table.key, "existed", hot=True)
+    decisions = materialize(checked.select(*batch.columns, action.alias("action")))
     complete = present(*required) if required else F.lit(True)
     n_rows, n_keys, n_complete = decisions.agg(
-        F.count("*"), F.count_distinct(*key), F.count_if(complete)
+        F.count("*"), F.count_distinct(*table.key), F.count_if(complete)
     ).first()
     if not n_rows == n_keys == n_complete:
         raise BatchRefused(f"{n_rows} rows have {n_keys} keys, and {n_complete} are complete")
 
-    kept = without(old, decisions, key, hot=True)
-    table.replace(kept.unionByName(decisions.to(old.schema)))
+    table.upsert(decisions)
     logger.info("upserted %d rows", n_rows)
     return Load(n_rows, decisions)
 

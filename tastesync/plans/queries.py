@@ -47,16 +47,24 @@ def namespace_requests(spark: SparkSession, data_dir: str, size: int = 100) -> D
     return interactions.lookup_requests(unserved, size)
 
 
-def pending_search_queries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest unprocessed search per user, uploaded photo and text."""
+def pending_search_queries(
+    spark: SparkSession, data_dir: str, page_size: int | None = None, page_no: int = 0
+) -> DataFrame:
+    """The latest unprocessed search per user, uploaded photo and text: all, or one page."""
     inputs = Inputs(spark, data_dir)
-    return searches.pending_queries(inputs["search_queries"], inputs["ledger"], "image_url")
+    log = inputs.read("search_queries", keep_extra=True)
+    pending = searches.pending_queries(log, inputs["ledger"], "image_url")
+    return page(pending, searches.page_order(), page_size, page_no)
 
 
-def pending_pin_queries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest unprocessed pin query per user, pin and text."""
+def pending_pin_queries(
+    spark: SparkSession, data_dir: str, page_size: int | None = None, page_no: int = 0
+) -> DataFrame:
+    """The latest unprocessed pin query per user, pin and text: all, or one page."""
     inputs = Inputs(spark, data_dir)
-    return searches.pending_queries(inputs["pin_queries"], inputs["ledger"], "pin_id")
+    log = inputs.read("pin_queries", keep_extra=True)
+    pending = searches.pending_queries(log, inputs["ledger"], "pin_id")
+    return page(pending, searches.page_order(), page_size, page_no)
 
 
 def pending_query_pages(

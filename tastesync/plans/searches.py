@@ -29,10 +29,14 @@ def pending_queries(log: DataFrame, ledger: DataFrame, pin_column: str) -> DataF
     return latest.withColumn("item_id", F.lit(None).cast("string"))
 
 
+def page_order() -> list[Column]:
+    """The unique order in which pending queries are cut into pages."""
+    return [F.asc_nulls_last("user_id"), F.asc("query_id")]
+
+
 def paged_queries(pending: DataFrame, page_size: int) -> DataFrame:
-    """Give every pending query its ``page_no`` and ``slot``, in order of user and query id."""
-    order = [F.col("user_id").asc_nulls_last(), "query_id"]
-    numbered = number_rows(pending.select(*USER_QUERY, "text"), [], order, "position")
+    """Give every pending query its ``page_no`` and ``slot``."""
+    numbered = number_rows(pending.select(*USER_QUERY, "text"), [], page_order(), "position")
     return numbered.select(
         F.floor(F.col("position") / page_size).alias("page_no"),
         (F.col("position") % page_size).cast("int").alias("slot"),

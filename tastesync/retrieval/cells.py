@@ -64,8 +64,10 @@ class Cells:
             .agg(F.floor(F.count("*") / cell_rows).alias("n_cells"))
             .where(F.col("n_cells") > 1)
         )
-        drawn = items.select("scope", "vector", F.xxhash64(F.lit("sample"), "item").alias("lot"))
-        sample = drawn.where(F.pmod("lot", F.lit(math.ceil(cell_rows))) < _SAMPLE_ROWS_PER_CELL)
+        # Drawn by hash, so that the cells do not depend on how the rows are partitioned.
+        lot = F.abs(F.xxhash64(F.lit("sample"), "item") / 2.0**63)
+        drawn = items.select("scope", "vector", lot.alias("lot"))
+        sample = drawn.where(F.col("lot") < _SAMPLE_ROWS_PER_CELL / cell_rows)
         # Neither the broadcast table nor the collected one can exceed MAX_CELLS rows.
         trained = (
             sample.join(F.broadcast(divided), "scope")

@@ -5,7 +5,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, MapType, StructType
 
 from tastesync.sources import schemas
 
@@ -30,7 +30,7 @@ class Source:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def read(self, spark: SparkSession, schema: StructType, keep_extra: bool = False) -> DataFrame:
-        """The declared columns, followed by the undeclared ones if ``keep_extra``."""
+        """The declared columns, and the undeclared columns and fields too if ``keep_extra``."""
         reader = spark.read.options(**self.options)
         if self.format == "table":
             stored = reader.table(self.location)
@@ -44,8 +44,7 @@ class Source:
         if missing := list(_missing_fields(schema, stored.schema)):
             raise MissingColumnError(f"{self.location} lacks {', '.join(missing)}")
         if keep_extra:
-            extra = [f for f in stored.schema if f.name.lower() not in schema.names]
-            schema = StructType([*schema, *extra])
+            schema = _widened(schema, stored.schema)
         if self.format in _SCHEMA_ON_READ:
             return reader.schema(schema).load(self.location, self.format)
         return stored.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in schema))
@@ -68,11 +67,11 @@ class Inputs:
             self._opened[name] = self.read(name)
         return self._opened[name]
 
-    def read(self, name: str, *columns: str) -> DataFrame:
+    def read(self, name: str, *columns: str, keep_extra: bool = False) -> DataFrame:
         """The table; if ``columns`` are named, no others are required."""
         declared = schemas.INPUTS[name]
         required = StructType([declared[column] for column in columns]) if columns else declared
-        return self.source(name).read(self.spark, required)
+        return self.source(name).read(self.spark, required, keep_extra)
 
     def stream(self, name: str) -> DataFrame:
         """The files that arrive in the table's folder, as a stream with the declared schema."""
@@ -88,8 +87,20 @@ class Inputs:
         return Source(f"{self._folder}/{name}.parquet")
 
 
+def _widened(declared: DataType, stored: DataType) -> DataType:
+    """The declared type, extended by what else is stored. Metadata stored as a map stays one."""
+    if isinstance(stored, MapType):
+        return stored
+    if not (isinstance(declared, StructType) and isinstance(stored, StructType)):
+        return declared
+    found = {f.name.lower(): f.dataType for f in stored}
+    known = {f.name: _widened(f.dataType, found[f.name]) for f in declared}
+    extra = {f.name: f.dataType for f in stored if f.name.lower() not in known}
+    return schemas.struct_of(**known, **extra)
+
+
 def _missing_fields(declared: StructType, stored: StructType, parent: str = "") -> Iterator[str]:
-    found = {field.name.lower(): field.dataType for field in stored}
+    found = {f.name.lower(): f.dataType for f in stored}
     for wanted in declared:
         kind = found.get(wanted.name)
         if kind is None:

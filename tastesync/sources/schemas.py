@@ -81,9 +81,13 @@ INPUTS = {
     "encoder_weights": ENCODER_WEIGHTS,
 }
 
-# As a sink, the vector table has room for every column of a query row or an image row.
+# All that the item sync needs of the item vectors.
+LISTED_VECTORS = struct_of(ITEM_VECTORS, metadata=struct_of(listing_id=TEXT))
+
+# As a sink, the vector table has room for every column of a query row or an image row. Metadata
+# for which it has no field is kept in extra, as a JSON object.
 SINK_METADATA = struct_of(
-    USER_METADATA, image_url=TEXT, pin_id=TEXT, image_location=TEXT, received_at=TIME
+    USER_METADATA, image_url=TEXT, pin_id=TEXT, image_location=TEXT, received_at=TIME, extra=TEXT
 )
 USER_VECTORS_SINK = struct_of(USER_VECTORS, metadata=SINK_METADATA)
 

@@ -86,10 +86,9 @@ class WriteSeries:
 class FolderTable:
     """A ``Table`` in plain Parquet: the latest full write, plus the changes written after it.
 
-    Appends and upserts write only their own rows, so their cost does not grow with the table.
-    After ``max_upserts`` upserts the table is written in full again, which keeps reads cheap.
-    Old folders are never touched: a failed write leaves the table as it was, and a DataFrame
-    from ``read()`` keeps showing the rows of that moment.
+    Appends and upserts write only their own rows. Once a read would need ``max_folders`` folders,
+    the table is written in full again. Old folders are never touched: a failed write leaves the
+    table as it was, and a DataFrame from ``read()`` keeps showing the rows of that moment.
 
     ``initial`` is the content before the first write. It makes the table a copy of a read-only
     table without moving any data.
@@ -102,14 +101,14 @@ class FolderTable:
         schema: StructType,
         key: Sequence[str] = (),
         initial: DataFrame | None = None,
-        max_upserts: int = 16,
+        max_folders: int = 32,
     ):
         self.spark = spark
         self.schema = schema
         self.key = tuple(key)
         self._writes = WriteSeries(spark, path)
         self._initial = initial
-        self._max_upserts = max_upserts
+        self._max_folders = max_folders
 
     def read(self) -> DataFrame:
         writes = self._live_writes()
@@ -133,24 +132,32 @@ class FolderTable:
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Returns the rows as they were first written under this label."""
-        return self._scan(self._writes.add(rows.to(self.schema), "append", label).path)
+        return self._scan(self._change(rows, "append", label).path)
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
         if not self.key:
             raise ValueError("a table without a key cannot be upserted")
-        self._writes.add(rows.to(self.schema), "upsert", label)
-        if sum(write.kind == "upsert" for write in self._live_writes()) >= self._max_upserts:
-            self.replace(self.read())
+        self._change(rows, "upsert", label)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Returns the rows as they were first written under this label."""
         return self._scan(self._writes.add(rows.to(self.schema), "full", label).path)
 
+    def folder_count(self) -> int:
+        """How many folders a read needs."""
+        return len(self._live_writes())
+
     def superseded_paths(self) -> list[str]:
         """The folders that new readers no longer need, for a retention policy to expire."""
         live = self._live_writes()
         return sorted(write.path for write in self._writes.newest_first() if write not in live)
 
+    def _change(self, rows: DataFrame, kind: str, label: str | None) -> Write:
+        write = self._writes.add(rows.to(self.schema), kind, label)
+        if self.folder_count() >= self._max_folders:
+            self.replace(self.read())
+        return write
+
     def _live_writes(self) -> list[Write]:
         live = []
         for write in self._writes.newest_first():

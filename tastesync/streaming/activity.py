@@ -1,5 +1,7 @@
 """Live counts of what is going on in the shop."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
@@ -34,6 +36,9 @@ class CategoryActivity(EventJob):
         )
         self._activity().upsert(counts, label)
 
+    def still_needed(self, history: DataFrame, settled: Column) -> DataFrame:
+        return history.where(F.col("created_at") >= settled - F.lit(timedelta(hours=1)))
+
     def result(self) -> DataFrame:
         return self._activity().read()
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
-from tastesync.functions.time import to_instant
+from tastesync.functions.time import moment, to_instant
 from tastesync.plans.interactions import CLICK, SAVE, interaction_log, with_ids
 from tastesync.sources import schemas
 from tastesync.sources.schemas import PAIR, TEXT, TIME, struct_of
@@ -53,15 +53,21 @@ class EventJob(StreamJob):
     """A job over the distinct clicks and saves, whose results a late event can revise.
 
     The state store drops repeated events and forgets them once no repeat can be timely. New
-    events join a history table, and ``revise`` recomputes the few results that they touch.
+    events join a history table, and ``revise`` recomputes the few results that they touch. Every
+    ``batches_per_trim`` micro-batches the history is cut down to what is ``still_needed``.
     """
 
     streamed = (CLICK, SAVE)
+    batches_per_trim = 24
 
     @abstractmethod
     def revise(self, events: DataFrame, label: str) -> None:
         """Bring the results up to date with new ``events``, which the history already holds."""
 
+    @abstractmethod
+    def still_needed(self, history: DataFrame, settled: Column) -> DataFrame:
+        """The events that ``revise`` may yet read, if none before ``settled`` is still to come."""
+
     def changes(self, streams: Streams) -> DataFrame:
         log = interaction_log(streams[CLICK], streams[SAVE])
         received_at = F.min("received_at").alias("received_at")
@@ -71,9 +77,12 @@ class EventJob(StreamJob):
 
     def apply(self, changes: DataFrame, label: str) -> None:
         self.set_aside().append(changes.where(~is_timely()), label)
-        events = changes.where(is_timely()).select(*EVENT)
-        self._history().append(events.withColumn("day", F.col("created_at").cast("date")), label)
+        events, history = changes.where(is_timely()).select(*EVENT), self.history()
+        history.append(events.withColumn("day", F.col("created_at").cast("date")), label)
         self.revise(events, label)
+        if history.folder_count() >= self.batches_per_trim:
+            settled = changes.agg(F.max("received_at")).first()[0] - MAX_DELAY - ARRIVAL_SLACK
+            history.replace(self.still_needed(history.read(), moment(settled)))
 
     def set_aside(self) -> FolderTable:
         return self.table("set_aside", struct_of(schemas.INTERACTIONS, interaction_type=TEXT))
@@ -81,10 +90,8 @@ class EventJob(StreamJob):
     def history_since(self, rows: DataFrame, time: Column) -> DataFrame:
         """The events from the day of the earliest ``time`` on. Older files are skipped unread."""
         first_day = rows.agg(F.min(time).cast("date")).first()[0]
-        return self._history().read().where(F.col("day") >= first_day).select(*EVENT)
+        return self.history().read().where(F.col("day") >= first_day).select(*EVENT)
 
-    def _history(self) -> FolderTable:
-        schema = struct_of(
-            interaction_type=TEXT, user_id=TEXT, item_id=TEXT, created_at=TIME, day=DateType()
-        )
-        return self.table("events", schema)
+    def history(self) -> FolderTable:
+        ids = dict.fromkeys(("interaction_type", *PAIR), TEXT)
+        return self.table("events", struct_of(**ids, created_at=TIME, day=DateType()))

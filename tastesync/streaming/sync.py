@@ -20,7 +20,7 @@ from tastesync.sources.schemas import PAIR, TEXT, TIME, USER_LISTING, USER_QUERY
 from tastesync.streaming.job import StreamJob, Streams
 from tastesync.sync.publisher import Publisher
 from tastesync.sync.readback import published_queries
-from tastesync.sync.sinks import missing_id, reject
+from tastesync.sync.sinks import lacking, reject
 
 _INTERACTION = (*PAIR, "point_id", "interaction_type")
 _OFFERED = struct_of(**dict.fromkeys(_INTERACTION, TEXT), received_at=TIME)
@@ -51,9 +51,9 @@ class ItemSync(StreamJob):
     def apply(self, changes: DataFrame, label: str) -> None:
         self._publisher.finish_pending()
         sinks = self._publisher.sinks
-        reject(sinks.rejects, "interactions", changes.withColumn("reason", missing_id(*PAIR)))
+        reject(sinks.rejects, "interactions", lacking(changes, *PAIR))
 
-        vectors = self.inputs.read("item_vectors")
+        vectors = self.inputs.read("item_vectors", keep_extra=True)
         ledger, earlier = sinks.ledger.read(), self._decided.read()
         done = ledger.select(*PAIR).union(sinks.serving.read().select(*PAIR))
         offered = (

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
@@ -74,6 +74,11 @@ class UserSessions(EventJob):
         )
         self._sessions().upsert(first_per_key(both, self._KEY, ["superseded"]), label)
 
+    def still_needed(self, history: DataFrame, settled: Column) -> DataFrame:
+        unsettled = self.result().where(settled - F.col("ended_at") <= F.lit(SESSION_GAP))
+        starts = unsettled.groupBy("user_id").agg(F.min("started_at").alias("since"))
+        return lookup(history, starts, ["user_id"]).where(F.col("created_at") >= F.col("since"))
+
     def result(self) -> DataFrame:
         return self._sessions().read().where(~F.col("superseded")).drop("superseded")
 
@@ -106,6 +111,9 @@ class ClickThenSave(EventJob):
         saves = traced.where((kind == SAVE) & (time >= F.col("since")))
         self._saves().upsert(saves.select(*PAIR, time.alias("saved_at"), clicked_at), label)
 
+    def still_needed(self, history: DataFrame, settled: Column) -> DataFrame:
+        return history.where(F.col("created_at") >= settled - F.lit(CLICK_TO_SAVE))
+
     def result(self) -> DataFrame:
         return self._saves().read()
 

@@ -23,7 +23,7 @@ from tastesync.sources.images import Fetcher
 from tastesync.sources.schemas import PAIR, USER_LISTING
 from tastesync.sources.tables import empty_table
 from tastesync.sync.publisher import Publisher
-from tastesync.sync.sinks import missing_id, reject
+from tastesync.sync.sinks import lacking, reject
 
 logger = logging.getLogger(__name__)
 
@@ -66,7 +66,7 @@ def sync_items(
     facts = batches.pair_facts(log, catalog, item_vectors, ledger, serving)
     choices = materialize(batches.listing_choices(facts, ledger))
     winners = choices.where("publish")
-    reject(sinks.rejects, "interactions", log.withColumn("reason", missing_id(*PAIR)))
+    reject(sinks.rejects, "interactions", lacking(log, *PAIR))
     if winners.isEmpty():
         batch = empty_table(sinks.spark, schemas.BATCH)
     else:
@@ -87,7 +87,7 @@ def sync_query_texts(
     """
     publisher.finish_pending()
     sinks = publisher.sinks
-    reject(sinks.rejects, "queries", log.withColumn("reason", missing_id("user_id")))
+    reject(sinks.rejects, "queries", lacking(log, "user_id"))
     owned = log.where(present("user_id"))
     pending = searches.pending_queries(owned, sinks.ledger.read(), pin_column)
     points = datasets.text_points(pending, word_threshold)
@@ -112,7 +112,7 @@ def sync_item_photos(
 
     ok = F.col("outcome") == "ok"
     failed = tried.where(~ok).select(*rows.columns, F.col("outcome").alias("reason"))
-    reject(sinks.rejects, "images", rows.withColumn("reason", missing_id(*ids)).unionByName(failed))
+    reject(sinks.rejects, "images", lacking(rows, *ids).unionByName(failed))
 
     per_item = first_per_key(tried.where(ok), PAIR, ["listing_id", "image_location"])
     return publisher.publish(first_per_key(per_item, USER_LISTING, ["item_id"]))

@@ -11,6 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from tastesync.files import Folder
+from tastesync.functions.metadata import fitted_metadata
 from tastesync.functions.time import moment, utc_now
 from tastesync.operators.joins import without
 from tastesync.plans.batches import ledger_records, serving_records, vector_records
@@ -58,7 +59,8 @@ class Publisher:
     def publish(self, batch: DataFrame, label: str | None = None) -> DataFrame:
         """Publish a batch and return it as staged. A ``label`` is published only once."""
         run_time = moment(self._run_time or utc_now())
-        batch = batch.withColumn("created_at", run_time).to(schemas.BATCH)
+        metadata = fitted_metadata(batch, schemas.SINK_METADATA)
+        batch = batch.withColumns({"created_at": run_time, "metadata": metadata}).to(schemas.BATCH)
         if self._store:
             batch = self._accepted_by_store(materialize(batch))
         return self._deliver(self.sinks.batches.add(batch, "batch", label))

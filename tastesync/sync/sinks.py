@@ -2,14 +2,14 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastesync.functions.keys import present
 from tastesync.functions.metadata import json_record
 from tastesync.operators.counts import count_each
 from tastesync.operators.joins import without
-from tastesync.scratch import work_folder
+from tastesync.scratch import checkpoint, work_folder
 from tastesync.sources import schemas
 from tastesync.sources.inputs import Inputs
 from tastesync.sources.tables import FolderTable, Table, WriteSeries
@@ -59,23 +59,24 @@ class Sinks:
 
 
 def reject(rejects: Table, source: str, rows: DataFrame) -> None:
-    """Record the rows whose ``reason`` is not null.
+    """Record rows that have a ``reason`` column.
 
     Syncs rescan their logs and meet the same bad rows again, so what is on record is skipped.
     """
-    refused = rows.where(F.col("reason").isNotNull()).select(
+    refused = rows.select(
         F.lit(source).alias("source"),
         "reason",
         json_record(rows.drop("reason").schema).alias("record"),
     )
-    new = without(refused, rejects.read(), schemas.REJECTS.names, hot=True)
+    new = checkpoint(without(refused, rejects.read(), schemas.REJECTS.names, hot=True))
     if not new.isEmpty():
         rejects.append(new)
 
 
-def missing_id(*columns: str) -> Column:
-    """A reason that names the first null or empty column; null if all are present."""
-    return F.coalesce(*(F.when(~present(name), f"missing_{name}") for name in columns))
+def lacking(rows: DataFrame, *ids: str) -> DataFrame:
+    """The rows in which an id is null or empty, with a ``reason`` that names the first such id."""
+    reason = F.coalesce(*(F.when(~present(name), f"missing_{name}") for name in ids))
+    return rows.where(~present(*ids)).withColumn("reason", reason)
 
 
 def rows_per_user(user_vectors: DataFrame, ledger: DataFrame, serving: DataFrame) -> DataFrame:

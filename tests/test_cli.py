@@ -58,6 +58,21 @@ def test_item_sync_with_a_csv_log_store_clients_and_a_database(spark, run, place
     assert_rows(spark.read.jdbc(in_process, "serving"), [("u9", "a", "pz")])
 
 
+@pytest.mark.parametrize("container", ["named_struct", "map"])
+def test_metadata_without_a_declared_field_is_kept(spark, run, places, sinks, tmp_path, container):
+    spark.sql(
+        f"""SELECT 'top' AS namespace, 'pa' AS id, array(1F) AS embedding,
+                   {container}('listing_id', 'L', 'created_at', '2025-01-02T03:04:05', 'size', 'M')
+                       AS metadata"""
+    ).write.parquet(f"{tmp_path}/vectors")
+    run(f"sync-items {places} --source item_vectors={tmp_path}/vectors")
+    metadata = sinks.user_vectors.read().select("metadata.*")
+    assert_rows(
+        metadata.select("item_id", "created_at", "extra"),
+        [("a", datetime(2025, 1, 2, 3, 4, 5), '{"size":"M"}')],
+    )
+
+
 def test_query_sync_with_a_callers_model(run, places, sinks):
     command = f"sync-queries {places} --log search_queries --word-threshold 2"
     model = "--model-factory tests.support.doubles:LengthModel"

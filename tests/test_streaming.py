@@ -12,8 +12,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from tastesync.sources import schemas
 from tastesync.sources.inputs import Inputs
 from tastesync.streaming import queries, sql
-from tastesync.streaming.activity import TrendingItems
+from tastesync.streaming.activity import CategoryActivity, TrendingItems
 from tastesync.streaming.latest import UserTastes, VectorWaits
+from tastesync.streaming.replay import replay
 from tastesync.streaming.sync import ItemSync
 from tastesync.streaming.visits import ClickThenSave, UserSessions
 from tastesync.sync.publisher import Publisher
@@ -69,6 +70,22 @@ def test_a_replay_with_restarts_matches_sql(spark, awkward_dir, state, job, sql)
     assert_matches_sql(job(spark, awkward_dir, state, deliveries=3), sql, awkward_dir)
 
 
+@pytest.mark.parametrize(
+    ("job_class", "sql"),
+    [
+        (CategoryActivity, sql.HOURLY_CATEGORY_ACTIVITY),
+        (UserSessions, sql.SESSIONS),
+        (ClickThenSave, sql.SAVES_WITH_CLICKS),
+    ],
+    ids=["activity", "sessions", "saves"],
+)
+def test_trimming_the_history_changes_no_result(spark, shop_dir, state, job_class, sql):
+    job = job_class(Inputs(spark, shop_dir), state)
+    job.batches_per_trim = 1
+    assert_matches_sql(replay(job, deliveries=2), sql, shop_dir)
+    assert job.history().read().count() < job.inputs["click_out"].count() / 10
+
+
 def test_a_late_event_merges_sessions_and_a_too_late_one_is_set_aside(spark, deliver, state):
     job = UserSessions(Inputs(spark, None), state)
     first = interaction("u", "a", created=at(0))

@@ -73,12 +73,13 @@ def test_a_copy_starts_as_its_initial_rows_and_reads_are_snapshots(folder_table,
     assert_rows(before, [("u", "a", "1"), (None, "a", "1")])
 
 
-def test_many_upserts_are_merged_into_one_folder(folder_table, rows):
-    table = folder_table(max_upserts=2)
+def test_many_writes_are_merged_into_one_folder(folder_table, rows):
+    table = folder_table(max_folders=3)
+    table.append(rows("xa0"))
     for entry in ("ua1", "ub2", "ua3"):
         table.upsert(rows(entry))
-    assert_holds(table, "ua3", "ub2")
-    assert len(table.superseded_paths()) == 2
+    assert_holds(table, "ua3", "ub2", "xa0")
+    assert len(table.superseded_paths()) == 3
 
 
 def test_a_folder_of_other_files_is_not_taken_for_an_empty_table(folder_table, rows, tmp_path):
