@@ -28,3 +28,8 @@ def derived_id(kind: str, *columns: ColumnOrName) -> Column:
     texts = (as_column(column).cast("string") for column in columns)
     parts = (F.coalesce(F.concat(F.length(t), F.lit(":"), t), F.lit("-")) for t in texts)
     return F.left(F.sha2(F.concat_ws("|", F.lit(kind), *parts), 256), F.lit(32))
+
+
+def lot(*columns: ColumnOrName) -> Column:
+    """A number from 0 to 1 drawn from the values, for samples that ignore the partitioning."""
+    return F.abs(F.xxhash64(F.lit("lot"), *columns) / 2.0**63)

@@ -10,6 +10,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastesync.functions.keys import lot
 from tastesync.operators.matrices import to_lists, to_unit_matrix
 
 MIN_CELL_ROWS = 128
@@ -64,9 +65,7 @@ class Cells:
             .agg(F.floor(F.count("*") / cell_rows).alias("n_cells"))
             .where(F.col("n_cells") > 1)
         )
-        # Drawn by hash, so that the cells do not depend on how the rows are partitioned.
-        lot = F.abs(F.xxhash64(F.lit("sample"), "item") / 2.0**63)
-        drawn = items.select("scope", "vector", lot.alias("lot"))
+        drawn = items.select("scope", "vector", lot("item").alias("lot"))
         sample = drawn.where(F.col("lot") < _SAMPLE_ROWS_PER_CELL / cell_rows)
         # Neither the broadcast table nor the collected one can exceed MAX_CELLS rows.
         trained = (

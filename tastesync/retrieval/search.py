@@ -7,14 +7,16 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastesync.operators.joins import without
-from tastesync.operators.ranking import top_per_key
+from tastesync.functions.keys import lot
+from tastesync.operators.joins import lookup, without
+from tastesync.operators.ranking import first_per_key, top_per_key
 from tastesync.retrieval.cells import Cells, border_within, nearest
 from tastesync.retrieval.tiles import at_least, best, score_cells
 from tastesync.scratch import checkpoint, materialize
 
 logger = logging.getLogger(__name__)
 
+# The expected size of the sample that is answered exactly and then collected.
 CALIBRATION_QUERIES = 400
 
 _QUERY = ["scope", "query"]
@@ -68,6 +70,37 @@ def approximate_matches(
 def similar_pairs(items: DataFrame, min_cosine: float) -> DataFrame:
     """All ``(scope, lesser, greater, cosine)`` pairs of items with different tags this similar.
 
+    Items equal in vector and tag are searched as one, so the work grows with the pairs returned
+    and not with the square of the copies.
+    """
+    kind = F.struct(F.xxhash64("vector", "tag").alias("a"), F.xxhash64("tag", "vector").alias("b"))
+    members = checkpoint(items.withColumn("kind", kind))
+    kinds = first_per_key(members, ["scope", "kind"], ["item"]).withColumn("item", F.col("kind"))
+    pairs = _pairs_across_borders(checkpoint(kinds), min_cosine)
+    for end in ("left", "right"):
+        named = members.select("scope", "kind", "item").toDF("scope", end, f"{end}_item")
+        pairs = lookup(named, pairs, ["scope", end])
+    ends = ("left_item", "right_item")
+    return pairs.select(
+        "scope", F.least(*ends).alias("lesser"), F.greatest(*ends).alias("greater"), "cosine"
+    )
+
+
+def without_spare_copies(items: DataFrame, count: int) -> DataFrame:
+    """Thin out groups of equal vectors, which would otherwise cost the square of their size.
+
+    For queries that skip at most one tag this changes no result: of the ``2 * count`` copies that
+    stay, at most ``count`` share a tag, and they are the ones that would win the ties.
+    """
+    copies = ["vector_hash", "scope", "vector"]
+    hashed = items.withColumn("vector_hash", F.xxhash64("vector"))
+    per_tag = top_per_key(hashed, [*copies, "tag"], ["item"], count, "copy_no")
+    return top_per_key(per_tag, copies, ["item"], 2 * count, "copy_no").select(*items.columns)
+
+
+def _pairs_across_borders(items: DataFrame, min_cosine: float) -> DataFrame:
+    """Each similar pair once, as ``(scope, left, right, cosine)``.
+
     Two such unit vectors lie within some distance of each other. If they fall into different
     cells, one is within half that distance of the border and visits the other: none is missed.
     """
@@ -82,21 +115,9 @@ def similar_pairs(items: DataFrame, min_cosine: float) -> DataFrame:
         F.array("tag").alias("skip"),
     )
     residents = routed.withColumn("cell", F.col("home")[0])
-    ends = F.least("query", "item").alias("lesser"), F.greatest("query", "item").alias("greater")
     found = score_cells(visitors, residents, at_least(min_cosine))
-    return found.groupBy("scope", *ends).agg(F.max("cosine").alias("cosine"))
-
-
-def without_spare_copies(items: DataFrame, count: int) -> DataFrame:
-    """Thin out groups of equal vectors, which would otherwise cost the square of their size.
-
-    For queries that skip at most one tag this changes no result: of the ``2 * count`` copies that
-    stay, at most ``count`` share a tag, and they are the ones that would win the ties.
-    """
-    copies = ["vector_hash", "scope", "vector"]
-    hashed = items.withColumn("vector_hash", F.xxhash64("vector"))
-    per_tag = top_per_key(hashed, [*copies, "tag"], ["item"], count, "copy_no")
-    return top_per_key(per_tag, copies, ["item"], 2 * count, "copy_no").select(*items.columns)
+    ends = F.least("query", "item").alias("left"), F.greatest("query", "item").alias("right")
+    return materialize(found.groupBy("scope", *ends).agg(F.max("cosine").alias("cosine")))
 
 
 def _best_in_cells(
@@ -115,7 +136,7 @@ def _probes_for(
     excluded: DataFrame | None,
 ) -> int:
     """The fewest nearest cells that hold the share ``recall`` of sample queries' true matches."""
-    sample = materialize(queries.orderBy(F.xxhash64(*_QUERY)).limit(CALIBRATION_QUERIES))
+    sample = materialize(queries.where(lot(*_QUERY) * queries.count() <= CALIBRATION_QUERIES))
     located = items.withColumn("item", F.struct("cell", "item"))
     answers = (
         exact_matches(sample, located, count, excluded)

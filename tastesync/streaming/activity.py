@@ -13,6 +13,7 @@ from tastesync.operators.ranking import top_per_key
 from tastesync.plans.interactions import CLICK, item_categories
 from tastesync.sources.schemas import COUNT, PAIR, TEXT, TIME, struct_of
 from tastesync.sources.tables import FolderTable
+from tastesync.streaming.distinct import without_repeats
 from tastesync.streaming.event_time import EventJob, event_counts, watermarked
 from tastesync.streaming.job import StreamJob, Streams
 
@@ -57,10 +58,9 @@ class TrendingItems(StreamJob):
 
     def changes(self, streams: Streams) -> DataFrame:
         day = F.window("event_time", "24 hours", "6 hours").alias("day")
+        clicks = watermarked(streams[CLICK]).select(day, *PAIR)
         return (
-            watermarked(streams[CLICK])
-            .select(day, *PAIR)
-            .dropDuplicates()
+            without_repeats(clicks, clicks.columns)
             .groupBy("day", "item_id")
             .agg(F.count("*").alias("n_users"))
             .select(from_instant("day.start").alias("window_start"), "item_id", "n_users")

@@ -16,7 +16,8 @@ from tastesync.plans.interactions import CLICK, SAVE, interaction_log, with_ids
 from tastesync.sources import schemas
 from tastesync.sources.schemas import PAIR, TEXT, TIME, struct_of
 from tastesync.sources.tables import FolderTable
-from tastesync.streaming.job import StreamJob, Streams, first_sightings
+from tastesync.streaming.distinct import first_sightings
+from tastesync.streaming.job import StreamJob, Streams
 
 MAX_DELAY = timedelta(hours=24)
 

@@ -11,7 +11,8 @@ from tastesync.plans.datasets import point_embeddings
 from tastesync.plans.interactions import CLICK, SAVE, interaction_log, with_point
 from tastesync.sources.schemas import COUNT, PAIR, TEXT, TIME, USER_POINT, struct_of
 from tastesync.sources.tables import FolderTable
-from tastesync.streaming.job import StreamJob, Streams, first_sightings
+from tastesync.streaming.distinct import first_sightings, without_repeats
+from tastesync.streaming.job import StreamJob, Streams
 
 
 class DistinctInteractions(StreamJob):
@@ -51,7 +52,7 @@ class LatestQueries(StreamJob):
         # In a struct null is the least value, so a search without a time loses to any other.
         latest = F.max(F.struct("created_at", F.col("id").alias("query_id")))
         return (
-            searches.dropDuplicates(["user_id", "id"])
+            without_repeats(searches, ["user_id", "id"])
             .groupBy(*self._KEY)
             .agg(latest.alias("latest"), F.count("*").alias("n_asked"))
             .select(*self._KEY, "latest.*", "n_asked")

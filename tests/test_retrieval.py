@@ -5,7 +5,7 @@ import numpy as np
 from tastesync.encoders.sql import QUERY_TEXT_EMBEDDINGS
 from tastesync.retrieval import queries, sql, tiles
 from tests.support.compare import assert_matches_sql, by_job, rows_of, run_sql
-from tests.support.tables import DIMENSION, read_rows, vector, write_tables
+from tests.support.tables import DIMENSION, embedding, read_rows, vector, write_tables
 
 
 class BruteForce:
@@ -79,6 +79,16 @@ def test_splitting_cells_into_many_tiles_changes_nothing(spark, awkward_dir, mon
     assert_matches_sql(job(spark, awkward_dir), sql, awkward_dir)
 
 
+def test_copies_under_one_listing_pair_only_with_other_listings(spark, tmp_path):
+    listings = ["L1"] * 40 + ["L2"] * 2
+    rows = [vector("top", f"p{n}", embedding(1), listing_id=id) for n, id in enumerate(listings)]
+    rows += [vector("top", "near", embedding(1, 0.125), listing_id="L2")]
+    folder = write_tables(tmp_path, item_vectors=rows)
+    pairs = queries.relisted_item_pairs_approx(spark, folder)
+    assert_matches_sql(pairs, sql.RELISTED_PAIRS, folder)
+    assert pairs.count() == 40 * 3
+
+
 def test_similar_items_recall(spark, any_dir):
     assert similar_items_recall(spark, any_dir) >= 0.9
 
