@@ -31,12 +31,14 @@ def add_commands(commands: Any) -> None:
         backfill_listings,
         remove_duplicates,
         refresh_copies,
+        restore_vectors,
         purge_retired,
     ):
         _add_task(tasks, task)
     _add_task(tasks, purge_inactive).add_argument(
         "--active-since", type=datetime.fromisoformat, required=True
     )
+    options.add_model_options(_add_task(tasks, reencode_queries))
     _add_task(tasks, export_vectors).add_argument("--to", metavar="DIR", required=True)
     load = _add_task(tasks, load_ledger)
     load.add_argument("--lines", metavar="DIR", required=True)
@@ -100,6 +102,18 @@ def refresh_copies(sinks: Sinks, inputs: Inputs, _: Namespace) -> dict:
     return {"vectors_refreshed": refreshed.count()}
 
 
+def reencode_queries(sinks: Sinks, inputs: Inputs, arguments: Namespace) -> dict:
+    """Embed users' query texts again after a change of model."""
+    changed = collections.reencode_query_texts(sinks, options.encoder_from(inputs, arguments))
+    return {"vectors_changed": changed.count()}
+
+
+def restore_vectors(sinks: Sinks, inputs: Inputs, _: Namespace) -> dict:
+    """Copy again the item vectors that the ledger records but the collections lack."""
+    restored = collections.restore_lost_vectors(sinks, inputs["item_vectors"])
+    return {"vectors_restored": restored.count()}
+
+
 def purge_retired(sinks: Sinks, inputs: Inputs, _: Namespace) -> dict:
     """Delete the vectors and serving rows of items that have left the catalog."""
     report = collections.purge_retired_items(sinks, inputs.read("item_catalog", "id"))

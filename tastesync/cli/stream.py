@@ -6,7 +6,6 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from tastesync.cli import options
-from tastesync.cli.sync import add_publisher_options, publisher_from
 from tastesync.streaming.activity import CategoryActivity, TrendingItems
 from tastesync.streaming.latest import DistinctInteractions, LatestQueries, UserTastes, VectorWaits
 from tastesync.streaming.sync import ItemSync, PhotoSearchSync
@@ -36,7 +35,7 @@ def add_commands(commands: Any) -> None:
         job.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '1 minute'")
         options.add_input_options(job)
         if job_class in (ItemSync, PhotoSearchSync):
-            add_publisher_options(job)
+            options.add_sink_options(job)
         if job_class is PhotoSearchSync:
             options.add_fetcher_option(job)
             options.add_model_options(job)
@@ -46,7 +45,7 @@ def run_stream(spark: SparkSession, arguments: Namespace) -> None:
     inputs, job_class = options.inputs_from(spark, arguments), arguments.job_class
     needs = []
     if job_class in (ItemSync, PhotoSearchSync):
-        needs.append(publisher_from(spark, arguments))
+        needs.append(options.sinks_from(spark, arguments))
     if job_class is PhotoSearchSync:
         needs += [options.fetcher_from(inputs, arguments), options.encoder_from(inputs, arguments)]
     job = job_class(inputs, arguments.state, *needs)

@@ -49,7 +49,7 @@ def sync_items(spark: SparkSession, arguments: Namespace) -> None:
         vectors = found_by(arguments.vector_lookup)
     else:
         vectors = inputs.source("item_vectors").read(spark, schemas.LISTED_VECTORS, keep_extra=True)
-    run = jobs.sync_items(log, catalog, vectors, publisher_from(spark, arguments))
+    run = jobs.sync_items(log, catalog, vectors, _publisher_from(spark, arguments))
     print(json.dumps(asdict(run.summary)))
 
 
@@ -62,7 +62,7 @@ def sync_queries(spark: SparkSession, arguments: Namespace) -> None:
         arguments.pin_column,
         arguments.word_threshold,
         options.encoder_from(inputs, arguments),
-        publisher_from(spark, arguments),
+        _publisher_from(spark, arguments),
     )
     print(json.dumps({"rows_inserted": batch.count()}))
 
@@ -74,12 +74,14 @@ def sync_photos(spark: SparkSession, arguments: Namespace) -> None:
         inputs["image_rows"],
         options.fetcher_from(inputs, arguments),
         options.encoder_from(inputs, arguments),
-        publisher_from(spark, arguments),
+        _publisher_from(spark, arguments),
     )
     print(json.dumps({"rows_inserted": batch.count()}))
 
 
-def add_publisher_options(parser: ArgumentParser) -> None:
+def _add_sync(commands: Any, name: str, command: options.Command) -> ArgumentParser:
+    parser = options.add_command(commands, name, command)
+    options.add_input_options(parser)
     options.add_sink_options(parser)
     parser.add_argument(
         "--run-time", type=datetime.fromisoformat, help="the time for the ledger; by default now"
@@ -93,15 +95,9 @@ def add_publisher_options(parser: ArgumentParser) -> None:
         type=resolve_name,
         help="first upload the vectors through the writer that `with FUNCTION()` gives",
     )
+    return parser
 
 
-def publisher_from(spark: SparkSession, arguments: Namespace) -> Publisher:
+def _publisher_from(spark: SparkSession, arguments: Namespace) -> Publisher:
     sinks = options.sinks_from(spark, arguments)
     return Publisher(sinks, arguments.run_time, arguments.stop_after, arguments.vector_store)
-
-
-def _add_sync(commands: Any, name: str, command: options.Command) -> ArgumentParser:
-    parser = options.add_command(commands, name, command)
-    options.add_input_options(parser)
-    add_publisher_options(parser)
-    return parser

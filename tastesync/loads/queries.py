@@ -12,13 +12,11 @@ from pyspark.sql import functions as F
 from tastesync.files import Folder
 from tastesync.functions.images import ppm_height, ppm_width
 from tastesync.functions.keys import present
-from tastesync.functions.metadata import stamped_metadata
 from tastesync.loads.exchange import EXPORTED_VECTOR, export_item_vectors
 from tastesync.loads.upserts import bulk_upsert, salvage, with_actions
-from tastesync.operators.joins import lookup
 from tastesync.operators.ranking import first_per_key
 from tastesync.plans.batches import vector_records
-from tastesync.plans.datasets import one_per_point
+from tastesync.plans.datasets import with_point_vector
 from tastesync.plans.interactions import read_log, wanted_vector_keys, with_ids
 from tastesync.scratch import work_folder
 from tastesync.sources.file_store import FileVectorStore
@@ -41,9 +39,7 @@ def user_vector_upsert(spark: SparkSession, data_dir: str, out_dir: str | None =
     inputs = Inputs(spark, data_dir)
     table = Sinks.copied(inputs, out_dir, "user_vectors").user_vectors
     saves = with_ids(inputs["saved"]).groupBy(*USER_POINT).agg(F.min("item_id").alias("item_id"))
-    found = lookup(saves, one_per_point(inputs["item_vectors"]), ["point_id"])
-    metadata = stamped_metadata(found, user_id=F.col("user_id"), item_id=F.col("item_id"))
-    load = bulk_upsert(table, vector_records(found.withColumn("metadata", metadata)))
+    load = bulk_upsert(table, vector_records(with_point_vector(saves, inputs["item_vectors"])))
     table.replace(table.read())
     return with_actions(table, load).select(
         *VECTOR_KEY, "embedding", "metadata.item_id", "metadata.listing_id", "action"

@@ -6,12 +6,18 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastesync.encoders.base import Encoder
+from tastesync.encoders.embedding import with_text_embedding
 from tastesync.functions.keys import present
 from tastesync.functions.metadata import stamped_metadata
 from tastesync.functions.time import moment
+from tastesync.functions.vectors import distance
 from tastesync.operators.counts import count_each, union_all
 from tastesync.operators.joins import lookup, without
 from tastesync.operators.ranking import first_per_key
+from tastesync.plans.batches import vector_records
+from tastesync.plans.datasets import with_point_vector
+from tastesync.plans.interactions import with_ids
 from tastesync.scratch import materialize
 from tastesync.sources.schemas import ITEM_METADATA, USER_LISTING, USER_POINT, VECTOR_KEY
 from tastesync.sync.sinks import Sinks, rows_per_user
@@ -19,6 +25,9 @@ from tastesync.sync.sinks import Sinks, rows_per_user
 # A row in any of these logs makes its user active.
 ACTIVITY_LOGS = ("click_out", "saved", "search_queries", "pin_queries")
 
+# Two runs of one model may differ by this much.
+SAME_VECTOR_DISTANCE = 1e-5
+
 
 def refresh_stale_copies(sinks: Sinks, item_vectors: DataFrame) -> DataFrame:
     """Carry edits of item vectors into the copies that predate them; the refreshed vectors."""
@@ -37,6 +46,46 @@ def refresh_stale_copies(sinks: Sinks, item_vectors: DataFrame) -> DataFrame:
     return refreshed
 
 
+def reencode_query_texts(sinks: Sinks, encoder: Encoder) -> DataFrame:
+    """Embed the text queries again after a change of model; the vectors that changed.
+
+    Vectors of two models cannot be compared, so old ones would spoil their user's taste. Those
+    made from a search's photo have no text and are left alone.
+    """
+    queries = (
+        sinks.user_vectors.read()
+        .where(F.col("metadata.query_id").isNotNull())
+        .select(*VECTOR_KEY, "metadata", "metadata.text", F.col("embedding").alias("stored"))
+    )
+    embedded = with_text_embedding(queries, encoder)
+    unchanged = F.coalesce(distance("stored", "embedding") <= SAME_VECTOR_DISTANCE, F.lit(False))
+    changed = materialize(embedded.where(~unchanged).select(*VECTOR_KEY, "embedding", "metadata"))
+    sinks.user_vectors.upsert(changed)
+    return changed
+
+
+def restore_lost_vectors(sinks: Sinks, item_vectors: DataFrame) -> DataFrame:
+    """Copy again the item vectors that the ledger records but the collections lack; the copies.
+
+    No sync retries them, because the ledger marks them as done. A vector is not restored if it
+    has no listing, or if that would give its user a listing twice. Run this before, not after,
+    ``purge_retired_items``, which also leaves ledger rows without a vector.
+    """
+    held = sinks.user_vectors.read().select(*VECTOR_KEY, "metadata.listing_id")
+    held = held.toDF(*USER_POINT, "listing_id")
+    recorded = (
+        with_ids(sinks.ledger.read())
+        .groupBy("user_id", F.col("id").alias("point_id"))
+        .agg(F.min("item_id").alias("item_id"))
+    )
+    lost = with_point_vector(without(recorded, held, USER_POINT), item_vectors)
+    listed = lost.select("*", "metadata.listing_id").where(present("listing_id"))
+    new_listings = without(listed, held, USER_LISTING, hot=True)
+    restored = materialize(vector_records(first_per_key(new_listings, USER_LISTING, ["point_id"])))
+    sinks.user_vectors.upsert(restored)
+    return restored
+
+
 def remove_duplicate_listings(sinks: Sinks) -> DataFrame:
     """Keep only the first-published vector of each user and listing; the deleted ones."""
     vectors = sinks.user_vectors.read()
@@ -95,7 +144,10 @@ def purge_retired_items(sinks: Sinks, catalog: DataFrame) -> DataFrame:
 def purge_inactive_users(
     sinks: Sinks, logs: Iterable[DataFrame], active_since: datetime
 ) -> DataFrame:
-    """Delete every user of whom no log received a row since ``active_since``; counts per user."""
+    """Delete every user of whom no log received a row since ``active_since``; counts per user.
+
+    Expire their log rows too: a sync that still finds them would publish them again.
+    """
     activity = union_all(log.select("user_id", "received_at") for log in logs)
     active = activity.where(F.col("received_at") >= moment(active_since))
     vectors, ledger, serving = sinks.user_vectors.read(), sinks.ledger.read(), sinks.serving.read()

@@ -66,6 +66,27 @@ def stale_vector_refresh(
     return stored.select(*VECTOR_KEY, "embedding", *fields)
 
 
+def query_vector_reencode(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, encoder: Encoder | None = None
+) -> DataFrame:
+    """Embed users' query texts again with the current model; the vectors that changed."""
+    inputs = Inputs(spark, data_dir)
+    sinks = Sinks.copied(inputs, out_dir, "user_vectors")
+    encoder = encoder or TokenTableEncoder(inputs["encoder_weights"])
+    changed = collections.reencode_query_texts(sinks, encoder)
+    return changed.select(*VECTOR_KEY, "metadata.query_id", "embedding")
+
+
+def lost_vector_restore(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Copy again the item vectors that the ledger records but the collections lack."""
+    inputs = Inputs(spark, data_dir)
+    sinks = Sinks.copied(inputs, out_dir, "user_vectors", "ledger")
+    restored = collections.restore_lost_vectors(sinks, inputs["item_vectors"])
+    return restored.select(*VECTOR_KEY, "metadata.item_id", "metadata.listing_id", "embedding")
+
+
 def retired_item_purge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Remove items that left the catalog from collections and serving; counts per user."""
     inputs = Inputs(spark, data_dir)

@@ -1,6 +1,7 @@
 """What the maintenance jobs return, stated in DuckDB SQL. The tests compare the jobs with it."""
 
 from tastesync.encoders.sql import IMAGE_EMBEDDINGS, TEXT_EMBEDDINGS, WORDS_OF_TEXT
+from tastesync.plans.sql import POINT_EMBEDDINGS
 
 RESTORED_SERVING_ROWS = """
 SELECT user_id, item_id, id AS point_id
@@ -63,6 +64,31 @@ FROM user_vectors AS v JOIN sources AS s USING (id)
 WHERE (v.metadata.updated_at >= s.metadata.updated_at) IS NOT TRUE
 """
 
+REENCODED_QUERY_VECTORS = f"""
+WITH queries AS (
+    SELECT namespace, id, metadata.query_id AS query_id, metadata.text AS text, embedding AS stored
+    FROM user_vectors WHERE query_id IS NOT NULL AND text IS NOT NULL
+),
+texts AS (SELECT DISTINCT text FROM queries)
+SELECT namespace, id, query_id, embedding FROM queries JOIN ({TEXT_EMBEDDINGS}) USING (text)
+WHERE list_distance(stored, embedding) > 1e-5
+"""
+
+RESTORED_VECTORS = f"""
+WITH held AS (SELECT namespace, id, metadata.listing_id AS listing_id FROM user_vectors),
+recorded AS (
+    SELECT user_id AS namespace, id, min(item_id) AS item_id FROM ledger
+    WHERE user_id <> '' AND item_id <> '' GROUP BY ALL
+)
+SELECT namespace, id, item_id, listing_id, embedding
+FROM recorded
+JOIN (SELECT *, metadata.listing_id AS listing_id FROM ({POINT_EMBEDDINGS})) ON point_id = id
+ANTI JOIN held AS points USING (namespace, id)
+ANTI JOIN held AS listings USING (namespace, listing_id)
+WHERE listing_id <> ''
+QUALIFY row_number() OVER (PARTITION BY namespace, listing_id ORDER BY id) = 1
+"""
+
 RETIRED_ITEM_COUNTS = """
 SELECT user_id, count(*) FILTER (is_vector AND retired) AS n_vectors_deleted,
        count(*) FILTER (NOT is_vector AND retired) AS n_serving_deleted,

@@ -37,9 +37,12 @@ def with_stored_vector(pairs: DataFrame, item_vectors: DataFrame) -> DataFrame:
 
     A pair whose category does not hold its point is dropped.
     """
-    found = lookup(pairs, by_address(item_vectors), VECTOR_ADDRESS)
-    owner = {name: F.col(name) for name in PAIR}
-    return found.withColumn("metadata", stamped_metadata(found, **owner))
+    return _stamped(lookup(pairs, by_address(item_vectors), VECTOR_ADDRESS))
+
+
+def with_point_vector(pairs: DataFrame, item_vectors: DataFrame) -> DataFrame:
+    """As ``with_stored_vector``, for pairs that know their point but not its category."""
+    return _stamped(lookup(pairs, one_per_point(item_vectors), ["point_id"]))
 
 
 def as_points(rows: DataFrame, kind: str, point_id: Column | None = None) -> DataFrame:
@@ -68,3 +71,8 @@ def image_points(rows: DataFrame, serving: DataFrame, fetcher: Fetcher) -> DataF
     images = fetch_images(unserved.select("image_location"), fetcher)
     good = images.where(F.col("outcome") == "ok").select("url", "content")
     return lookup(unserved, good.withColumnRenamed("url", "image_location"), ["image_location"])
+
+
+def _stamped(rows: DataFrame) -> DataFrame:
+    owner = {name: F.col(name) for name in PAIR}
+    return rows.withColumn("metadata", stamped_metadata(rows, **owner))

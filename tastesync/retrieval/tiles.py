@@ -139,7 +139,7 @@ def _in_key_order(items: pa.Table) -> pa.Table:
 def _pairwise_dots(
     left: np.ndarray, right: np.ndarray, rows: np.ndarray, columns: np.ndarray
 ) -> np.ndarray:
-    """Unlike a matrix product, this rounds equal vectors alike wherever in a tile they stand."""
+    """Unlike a matrix product, this gives equal vectors equal scores to the last bit."""
     dots = np.empty(len(rows))
     for start in range(0, len(rows), BLOCK_ROWS):
         part = slice(start, start + BLOCK_ROWS)

@@ -6,7 +6,9 @@ are safe. So every write goes to a new numbered folder, and counts once Spark ha
 """
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import accumulate, groupby
+from operator import itemgetter
 from typing import NamedTuple, Protocol
 from uuid import uuid4
 
@@ -112,23 +114,19 @@ class FolderTable:
 
     def read(self) -> DataFrame:
         writes = self._live_writes()
-        upserts = [write for write in writes if write.kind == "upsert"]
-
-        # Layer n holds what was written from the nth upsert on, and yields to later upserts.
-        paths: list[list[str]] = [[]]
-        for write in writes:
-            if write.kind == "upsert":
-                paths.append([])
-            paths[-1].append(write.path)
-        layers = [(number, self._scan(*layer)) for number, layer in enumerate(paths) if layer]
-        if self._initial is not None and not (writes and writes[0].kind == "full"):
-            layers.insert(0, (0, self._initial.to(self.schema)))
-
-        current = [rows for number, rows in layers if number == len(upserts)]
-        if older := [(number, rows) for number, rows in layers if number < len(upserts)]:
-            changes = [(n, self._scan(w.path).select(*self.key)) for n, w in enumerate(upserts, 1)]
-            current.append(self._not_replaced(_stack(older), _stack(changes)))
-        return union_all(current) if current else empty_table(self.spark, self.schema)
+        upserts = [self._scan(write.path) for write in writes if write.kind == "upsert"]
+        layers = self._layers(writes)
+        if not layers:
+            return empty_table(self.spark, self.schema)
+        newest = layers.pop(len(upserts))
+        if not layers:
+            return newest
+
+        changed = _stack(dict(enumerate(upserts, 1)))
+        latest = changed.groupBy(*self.key).agg(F.max("_layer").alias("_latest")).alias("new")
+        joined = _stack(layers).alias("old").join(latest, same_key("old", "new", self.key), "left")
+        current = joined.where(F.col("_layer") >= F.zeroifnull("_latest")).select("old.*")
+        return newest.unionByName(current.drop("_layer"))
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Returns the rows as they were first written under this label."""
@@ -166,13 +164,21 @@ class FolderTable:
                 break
         return live[::-1]
 
+    def _layers(self, writes: Sequence[Write]) -> dict[int, DataFrame]:
+        """Layer n holds the nth upsert and the appends after it. It yields to later upserts."""
+        numbers = accumulate(int(write.kind == "upsert") for write in writes)
+        layers = {
+            number: self._scan(*(write.path for _, write in members))
+            for number, members in groupby(zip(numbers, writes), itemgetter(0))
+        }
+        if self._initial is not None and not (writes and writes[0].kind == "full"):
+            initial = self._initial.to(self.schema)
+            layers[0] = initial.unionByName(layers[0]) if 0 in layers else initial
+        return layers
+
     def _scan(self, *paths: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def _not_replaced(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        replaced = same_key("old", "new", self.key) & (F.col("new._layer") > F.col("old._layer"))
-        return rows.alias("old").join(changes.alias("new"), replaced, "left_anti").drop("_layer")
-
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A typed table that the optimizer knows to be empty."""
@@ -180,5 +186,5 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*nulls).where(F.lit(False))
 
 
-def _stack(layers: Sequence[tuple[int, DataFrame]]) -> DataFrame:
-    return union_all(rows.withColumn("_layer", F.lit(number)) for number, rows in layers)
+def _stack(layers: Mapping[int, DataFrame]) -> DataFrame:
+    return union_all(rows.withColumn("_layer", F.lit(number)) for number, rows in layers.items())

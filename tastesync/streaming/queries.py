@@ -15,7 +15,6 @@ from tastesync.streaming.latest import DistinctInteractions, LatestQueries, User
 from tastesync.streaming.replay import replay
 from tastesync.streaming.sync import ItemSync, PhotoSearchSync
 from tastesync.streaming.visits import ClickThenSave, UserSessions
-from tastesync.sync.publisher import Publisher
 from tastesync.sync.sinks import SINK_NAMES, Sinks
 
 
@@ -25,7 +24,7 @@ def stream_sync_item_vectors(
     """Run the item sync on the click and save streams; one row per published pair."""
     inputs, folder = _places(spark, data_dir, out_dir)
     sinks = Sinks.copied(inputs, f"{folder}/sinks", *SINK_NAMES)
-    return replay(ItemSync(inputs, folder, Publisher(sinks)), deliveries)
+    return replay(ItemSync(inputs, folder, sinks), deliveries)
 
 
 def stream_photo_search_vectors(
@@ -33,10 +32,10 @@ def stream_photo_search_vectors(
 ) -> DataFrame:
     """Embed photo searches as they arrive, and add the vectors to their users' collections."""
     inputs, folder = _places(spark, data_dir, out_dir)
-    publisher = Publisher(Sinks.copied(inputs, f"{folder}/sinks", "user_vectors", "ledger"))
+    sinks = Sinks.copied(inputs, f"{folder}/sinks", "user_vectors", "ledger")
     fetcher = table_fetcher(inputs["image_files"])
     encoder = TokenTableEncoder(inputs["encoder_weights"])
-    return replay(PhotoSearchSync(inputs, folder, publisher, fetcher, encoder), deliveries)
+    return replay(PhotoSearchSync(inputs, folder, sinks, fetcher, encoder), deliveries)
 
 
 def stream_vector_wait(

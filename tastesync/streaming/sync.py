@@ -20,7 +20,7 @@ from tastesync.sources.schemas import PAIR, TEXT, TIME, USER_LISTING, USER_QUERY
 from tastesync.streaming.job import StreamJob, Streams
 from tastesync.sync.publisher import Publisher
 from tastesync.sync.readback import published_queries
-from tastesync.sync.sinks import lacking, reject
+from tastesync.sync.sinks import Sinks, lacking, reject
 
 _INTERACTION = (*PAIR, "point_id", "interaction_type")
 _OFFERED = struct_of(**dict.fromkeys(_INTERACTION, TEXT), received_at=TIME)
@@ -39,11 +39,11 @@ class ItemSync(StreamJob):
 
     streamed = (CLICK, SAVE)
 
-    def __init__(self, inputs: Inputs, folder: str, publisher: Publisher):
+    def __init__(self, inputs: Inputs, folder: str, sinks: Sinks):
         super().__init__(inputs, folder)
         self._tried = self.table("tried", _TRIED)
         self._decided = self.table("decided", _DECIDED)
-        self._publisher = publisher
+        self._publisher = Publisher(sinks)
 
     def changes(self, streams: Streams) -> DataFrame:
         return interaction_log(streams[CLICK], streams[SAVE])
@@ -108,11 +108,11 @@ class PhotoSearchSync(StreamJob):
     streamed = ("search_queries",)
 
     def __init__(
-        self, inputs: Inputs, folder: str, publisher: Publisher, fetcher: Fetcher, encoder: Encoder
+        self, inputs: Inputs, folder: str, sinks: Sinks, fetcher: Fetcher, encoder: Encoder
     ):
         super().__init__(inputs, folder)
         self._published = self.table("published", struct_of(user_id=TEXT, query_id=TEXT))
-        self._publisher = publisher
+        self._publisher = Publisher(sinks)
         self._fetcher = fetcher
         self._encoder = encoder
 
@@ -123,11 +123,12 @@ class PhotoSearchSync(StreamJob):
         self._publisher.finish_pending()
         sinks = self._publisher.sinks
         searches = unprocessed_queries(changes.distinct(), sinks.ledger.read())
-        points = as_points(searches, "photo")
+        # A query vector's metadata has a text only if the vector was made from that text.
+        points = as_points(searches.drop("text"), "photo")
         tried = with_image_embedding(points, "image_url", self._fetcher, self._encoder)
 
         ok = F.col("outcome") == "ok"
-        failed = tried.where(~ok).select(*searches.columns, F.col("outcome").alias("reason"))
+        failed = tried.where(~ok).select("metadata.*", F.col("outcome").alias("reason"))
         reject(sinks.rejects, "photo_searches", failed)
         self._published.append(self._publisher.publish(tried.where(ok), label), label)
 

@@ -10,13 +10,13 @@ from tastesync.sync.sinks import Sinks
 def published_items(sinks: Sinks, batch: DataFrame) -> DataFrame:
     """The ledger row and the vector of each of the batch's pairs that is being served."""
     key = [*PAIR, "point_id"]
-    served = lookup(sinks.serving.read(), batch.select(*key), key, "left_semi")
-    return _with_vector(lookup(_ledger(sinks), served, key, "left_semi"), sinks)
+    served = lookup(sinks.serving.read(), batch.select(*key), key)
+    return _with_vector(lookup(_ledger(sinks), served, key), sinks)
 
 
 def published_queries(sinks: Sinks, batch: DataFrame) -> DataFrame:
     """The ledger row and the vector of each of the batch's queries."""
-    recorded = lookup(_ledger(sinks), batch.select(*USER_QUERY), USER_QUERY, "left_semi")
+    recorded = lookup(_ledger(sinks), batch.select(*USER_QUERY), USER_QUERY)
     return _with_vector(recorded, sinks)
 
 

@@ -20,6 +20,7 @@ def spark(tmp_path_factory):
         "-XX:TieredStopAtLevel=1",
         "-XX:ReservedCodeCacheSize=512m",
         "-XX:+UseParallelGC",
+        "-Xmn512m",
         f"-Dderby.system.home={scratch}",
     ]
     session = build_session(
@@ -27,6 +28,7 @@ def spark(tmp_path_factory):
         {
             "spark.driver.memory": "3g",
             "spark.driver.extraJavaOptions": " ".join(java_options),
+            "spark.buffer.pageSize": "1m",
             "spark.default.parallelism": "3",
             "spark.sql.shuffle.partitions": "3",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),

@@ -197,7 +197,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             ]
         ),
         item_vectors=vectors([*categories, ""], 0.6),
-        user_vectors=vectors(owners, 0.4, item_id=items, query_id=[None, None, "q1"]),
+        user_vectors=vectors(owners, 0.4, item_id=items, query_id=[None, None, "q1"], text=texts),
         ledger=repeated(
             [
                 dict(id=pick(points), created_at=time(), user_id=pick(owners))

@@ -80,6 +80,22 @@ def test_stale_vector_refresh(trial):
     assert not trial.run(queries.stale_vector_refresh)
 
 
+def test_query_vector_reencode(trial):
+    changed = trial.run(queries.query_vector_reencode, sql.REENCODED_QUERY_VECTORS)
+    new = {row[:2]: row.embedding for row in changed}
+    expected = [(*v[:2], new.get(v[:2], v[2]), v[3]) for v in trial.before("user_vectors")]
+    assert trial.now("user_vectors") == expected
+    assert not trial.run(queries.query_vector_reencode)
+
+
+def test_lost_vector_restore(trial):
+    restored = {row[:2] for row in trial.run(queries.lost_vector_restore, sql.RESTORED_VECTORS)}
+    after = trial.now("user_vectors")
+    assert [row for row in after if row[:2] not in restored] == trial.before("user_vectors")
+    assert {row[:2] for row in after} >= restored
+    assert not trial.run(queries.lost_vector_restore)
+
+
 def test_retired_item_purge(trial):
     users = trial.run(queries.retired_item_purge, sql.RETIRED_ITEM_COUNTS)
     for table, count in (("user_vectors", "n_vectors_deleted"), ("serving", "n_serving_deleted")):

@@ -1,12 +1,16 @@
 from datetime import datetime
 
+import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tastesync.plans import queries, sql
+from tastesync.plans import batches, queries, sql
+from tastesync.plans.interactions import read_log
 from tastesync.sources.images import table_fetcher
 from tastesync.sources.inputs import Inputs
 from tests.support.compare import assert_matches_sql, assert_rows, by_job, executed_plan
-from tests.support.tables import ppm, read_rows, write_tables
+from tests.support.tables import awkward_tables, ppm, read_rows, write_tables
 
 
 @by_job(
@@ -94,10 +98,39 @@ def test_no_image_is_fetched_for_a_served_pair_and_none_twice(spark, tmp_path):
     assert sorted(asked) == ["gone", "shared"]
 
 
+@settings(max_examples=4, deadline=None, database=None, derandomize=True)
+@given(seed=st.integers(0, 10_000), partitions=st.integers(1, 5))
+def test_the_batch_does_not_depend_on_row_order(spark, tmp_path_factory, seed, partitions):
+    folder = write_tables(tmp_path_factory.mktemp("shuffled"), **awkward_tables(seed))
+    inputs = Inputs(spark, folder)
+    tables = [inputs[name] for name in ("item_catalog", "item_vectors", "ledger", "serving")]
+    log, catalog, vectors, ledger, serving = (
+        table.repartition(partitions) for table in (read_log(inputs), *tables)
+    )
+    facts = batches.pair_facts(log, catalog, vectors, ledger, serving)
+    batch = batches.item_batch(batches.listing_choices(facts, ledger).where("publish"), vectors)
+    assert_matches_sql(batches.vector_records(batch), sql.VECTOR_RECORDS, folder)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        queries.pending_interactions,
+        queries.pending_search_queries,
+        queries.vector_dataset,
+        queries.text_dataset,
+        queries.user_vector_batch,
+        queries.sync_run_progress,
+    ],
+)
+def test_plans_stay_in_the_jvm_and_spread_over_the_cluster(spark, edge_dir, job):
+    plan = executed_plan(job(spark, edge_dir))
+    for slow in ("Python", "CartesianProduct", "NestedLoop", "SinglePartition"):
+        assert slow not in plan
+
+
 def test_the_batch_is_planned_on_ids_and_reads_embeddings_once(spark, edge_dir):
     plan = executed_plan(queries.user_vector_batch(spark, edge_dir))
     scans = [line for line in plan.splitlines() if "FileScan" in line]
     assert sum("embedding" in scan for scan in scans) == 1
     assert not any("received_at" in scan for scan in scans)
-    for slow in ("Python", "CartesianProduct", "NestedLoop", "SinglePartition"):
-        assert slow not in plan

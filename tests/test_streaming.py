@@ -17,7 +17,6 @@ from tastesync.streaming.latest import UserTastes, VectorWaits
 from tastesync.streaming.replay import replay
 from tastesync.streaming.sync import ItemSync
 from tastesync.streaming.visits import ClickThenSave, UserSessions
-from tastesync.sync.publisher import Publisher
 from tastesync.sync.sinks import Sinks
 from tests.support.compare import assert_matches_sql, assert_rows, by_job
 from tests.support.doubles import FailingTable, SinkDown
@@ -159,11 +158,11 @@ def test_item_sync_survives_a_failed_sink_and_retries_missing_vectors(
     failing = replace(sinks, ledger=FailingTable(sinks.ledger, after_writing=True))
     clicks = [interaction("u", item, f"p{item}", NOON) for item in "abc"] + [interaction("", "a")]
     with pytest.raises(StreamingQueryException, match="SinkDown"):
-        deliver(ItemSync(inputs, state, Publisher(failing)), click_out=clicks)
+        deliver(ItemSync(inputs, state, failing), click_out=clicks)
 
     # Item b lost its listing to item a, and gets no second chance under another point.
     write_tables(folder, item_catalog=catalog, item_vectors=vectors)
-    job = ItemSync(inputs, state, Publisher(sinks))
+    job = ItemSync(inputs, state, sinks)
     deliver(job, saved=[interaction("u", "b", "pb2", at(9))])
     published = [("u", "a", "pa"), ("u", "c", "pc")]
     assert_rows(sinks.serving.read(), published)
