@@ -4,7 +4,7 @@ import json
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable
 from datetime import datetime
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -16,7 +16,16 @@ from tastesync.sources.inputs import Inputs
 from tastesync.sync.publisher import Publisher
 from tastesync.sync.sinks import SINK_NAMES, Sinks
 
-Task = Callable[[Sinks, Inputs, Namespace], dict | None]
+
+class Run(NamedTuple):
+    """What a task works with."""
+
+    sinks: Sinks
+    inputs: Inputs
+    arguments: Namespace
+
+
+Task = Callable[[Run], dict | None]
 
 
 def add_commands(commands: Any) -> None:
@@ -45,85 +54,86 @@ def add_commands(commands: Any) -> None:
     load.add_argument("--label", help="a name for the delivery; it is loaded only once")
 
 
-def import_sinks(sinks: Sinks, inputs: Inputs, _: Namespace) -> dict:
+def import_sinks(run: Run) -> dict:
     """Fill the sinks that are still empty from the input tables of the same names."""
-    empty = [name for name in SINK_NAMES if getattr(sinks, name).read().isEmpty()]
+    empty = [name for name in SINK_NAMES if getattr(run.sinks, name).read().isEmpty()]
     for name in empty:
-        getattr(sinks, name).replace(inputs[name])
+        getattr(run.sinks, name).replace(run.inputs[name])
     return {"imported": empty}
 
 
-def merge_changes(sinks: Sinks, _: Inputs, __: Namespace) -> None:
+def merge_changes(run: Run) -> None:
     """Rewrite each sink in full, so that its newest folder is a plain Parquet table."""
-    for table in (getattr(sinks, name) for name in SINK_NAMES):
+    for table in (getattr(run.sinks, name) for name in SINK_NAMES):
         table.replace(table.read())
 
 
-def upsert_serving(sinks: Sinks, inputs: Inputs, _: Namespace) -> dict:
+def upsert_serving(run: Run) -> dict:
     """Upsert the input table serving into the sink, row by row if the bulk load is refused."""
-    return {"rows_written": load_serving(sinks.serving, inputs["serving"], sinks.rejects)}
+    written = load_serving(run.sinks.serving, run.inputs["serving"], run.sinks.rejects)
+    return {"rows_written": written}
 
 
-def load_ledger(sinks: Sinks, _: Inputs, arguments: Namespace) -> None:
+def load_ledger(run: Run) -> None:
     """Append ledger records delivered as JSON lines, setting broken lines aside."""
-    load_ledger_lines(arguments.lines, sinks, arguments.label)
+    load_ledger_lines(run.arguments.lines, run.sinks, run.arguments.label)
 
 
-def export_vectors(sinks: Sinks, _: Inputs, arguments: Namespace) -> None:
+def export_vectors(run: Run) -> None:
     """Write users' item vectors as JSON lines."""
-    export_item_vectors(sinks.user_vectors.read(), arguments.to)
+    export_item_vectors(run.sinks.user_vectors.read(), run.arguments.to)
 
 
-def repair_serving(sinks: Sinks, _: Inputs, __: Namespace) -> dict:
+def repair_serving(run: Run) -> dict:
     """Serve the pairs that have a ledger row and a vector but no serving row."""
-    return {"rows_added": ledger.repair_serving(sinks).count()}
+    return {"rows_added": ledger.repair_serving(run.sinks).count()}
 
 
-def compact_ledger(sinks: Sinks, _: Inputs, __: Namespace) -> dict:
+def compact_ledger(run: Run) -> dict:
     """Fold retried ledger appends together."""
-    ledger.compact_ledger(sinks)
-    return {"rows_left": sinks.ledger.read().count()}
+    ledger.compact_ledger(run.sinks)
+    return {"rows_left": run.sinks.ledger.read().count()}
 
 
-def backfill_listings(sinks: Sinks, inputs: Inputs, _: Namespace) -> dict:
+def backfill_listings(run: Run) -> dict:
     """Fill in the listing id on old ledger rows."""
-    filled = ledger.backfill_listings(sinks, inputs["item_vectors"])
+    filled = ledger.backfill_listings(run.sinks, run.inputs["item_vectors"])
     return {"rows_filled": filled.dropna(subset="filled_from").count()}
 
 
-def remove_duplicates(sinks: Sinks, _: Inputs, __: Namespace) -> dict:
+def remove_duplicates(run: Run) -> dict:
     """Keep one vector per user and listing."""
-    return {"vectors_deleted": collections.remove_duplicate_listings(sinks).count()}
+    return {"vectors_deleted": collections.remove_duplicate_listings(run.sinks).count()}
 
 
-def refresh_copies(sinks: Sinks, inputs: Inputs, _: Namespace) -> dict:
+def refresh_copies(run: Run) -> dict:
     """Carry edits of item vectors into users' copies."""
-    refreshed = collections.refresh_stale_copies(sinks, inputs["item_vectors"])
+    refreshed = collections.refresh_stale_copies(run.sinks, run.inputs["item_vectors"])
     return {"vectors_refreshed": refreshed.count()}
 
 
-def reencode_queries(sinks: Sinks, inputs: Inputs, arguments: Namespace) -> dict:
+def reencode_queries(run: Run) -> dict:
     """Embed users' query texts again after a change of model."""
-    changed = collections.reencode_query_texts(sinks, options.encoder_from(inputs, arguments))
+    changed = collections.reencode_query_texts(run.sinks, options.encoder_from(run.inputs, run.arguments))
     return {"vectors_changed": changed.count()}
 
 
-def restore_vectors(sinks: Sinks, inputs: Inputs, _: Namespace) -> dict:
+def restore_vectors(run: Run) -> dict:
     """Copy again the item vectors that the ledger records but the collections lack."""
-    restored = collections.restore_lost_vectors(sinks, inputs["item_vectors"])
+    restored = collections.restore_lost_vectors(run.sinks, run.inputs["item_vectors"])
     return {"vectors_restored": restored.count()}
 
 
-def purge_retired(sinks: Sinks, inputs: Inputs, _: Namespace) -> dict:
+def purge_retired(run: Run) -> dict:
     """Delete the vectors and serving rows of items that have left the catalog."""
-    report = collections.purge_retired_items(sinks, inputs.read("item_catalog", "id"))
+    report = collections.purge_retired_items(run.sinks, run.inputs.read("item_catalog", "id"))
     return {"users_affected": report.count()}
 
 
-def purge_inactive(sinks: Sinks, inputs: Inputs, arguments: Namespace) -> dict:
+def purge_inactive(run: Run) -> dict:
     """Delete the users who have gone quiet from all sinks."""
-    logs = [inputs.read(name, "user_id", "received_at") for name in collections.ACTIVITY_LOGS]
-    report = collections.purge_inactive_users(sinks, logs, arguments.active_since)
+    logs = [run.inputs.read(name, "user_id", "received_at") for name in collections.ACTIVITY_LOGS]
+    report = collections.purge_inactive_users(run.sinks, logs, run.arguments.active_since)
     return {"users_deleted": report.count()}
 
 
@@ -131,7 +141,8 @@ def _add_task(tasks: Any, task: Task) -> ArgumentParser:
     def command(spark: SparkSession, arguments: Namespace) -> None:
         sinks = options.sinks_from(spark, arguments)
         Publisher(sinks).finish_pending()
-        print(json.dumps(task(sinks, options.inputs_from(spark, arguments), arguments) or {}))
+        run = Run(sinks, options.inputs_from(spark, arguments), arguments)
+        print(json.dumps(task(run) or {}))
 
     parser = options.add_command(tasks, task.__name__.replace("_", "-"), command, task.__doc__)
     options.add_input_options(parser)

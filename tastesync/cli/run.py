@@ -8,7 +8,7 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from tastesync.cli import options
-from tastesync.jobs import folder_jobs
+from tastesync.registry import folder_jobs
 
 # A job's parameters of these types become options of its command.
 _PARSERS = {

@@ -30,6 +30,11 @@ def derived_id(kind: str, *columns: ColumnOrName) -> Column:
     return F.left(F.sha2(F.concat_ws("|", F.lit(kind), *parts), 256), F.lit(32))
 
 
+def fingerprint(*columns: ColumnOrName) -> Column:
+    """A 128-bit hash that stands in for wide values, such as vectors, when they are grouped."""
+    return F.struct(*(F.xxhash64(F.lit(half), *columns).alias(half) for half in ("high", "low")))
+
+
 def lot(*columns: ColumnOrName) -> Column:
     """A number from 0 to 1 drawn from the values, for samples that ignore the partitioning."""
     return F.abs(F.xxhash64(F.lit("lot"), *columns) / 2.0**63)

@@ -9,12 +9,8 @@ from tastesync.functions.keys import non_empty, present
 from tastesync.functions.time import moment
 from tastesync.functions.vectors import is_nonzero
 from tastesync.insights.profiles import tastes
-from tastesync.retrieval.search import (
-    approximate_matches,
-    exact_matches,
-    similar_pairs,
-    without_spare_copies,
-)
+from tastesync.retrieval.copies import thinned_for_exclusions, thinned_for_one_skip
+from tastesync.retrieval.search import approximate_matches, exact_matches, similar_pairs
 from tastesync.scratch import checkpoint
 
 
@@ -24,7 +20,7 @@ def similar_items(item_vectors: DataFrame, count: int, recall: float) -> DataFra
     items = _by_namespace(item_vectors, F.coalesce(listing, F.concat(F.lit("point:"), "id")))
     queries = items.select("scope", "item", "vector", F.array("tag"))
     queries = queries.toDF("scope", "query", "vector", "skip")
-    found = approximate_matches(queries, without_spare_copies(items, count), count, recall)
+    found = approximate_matches(queries, thinned_for_one_skip(items, count), count, recall)
     return found.select("scope", "query", "match_rank", "item", "cosine").toDF(
         "namespace", "id", "match_rank", "match_id", "cosine"
     )
@@ -42,9 +38,9 @@ def items_for_users(
 ) -> DataFrame:
     """For every user, about the item vectors closest to their taste that they do not hold."""
     queries = global_queries(tastes(user_vectors), "user_id", "taste")
-    items = _whole_index(item_vectors)
-    found = approximate_matches(queries, items, count, recall, _held(user_vectors))
-    return _matches(found, "user_id")
+    held = _held(user_vectors)
+    items = thinned_for_exclusions(_whole_index(item_vectors), count, held)
+    return _matches(approximate_matches(queries, items, count, recall, held), "user_id")
 
 
 def new_items_for_users(
@@ -64,7 +60,7 @@ def items_for_texts(
 ) -> DataFrame:
     """For every ``(text, embedding)`` row, about the closest item vectors."""
     queries = global_queries(texts, "text", "embedding")
-    items = without_spare_copies(_whole_index(item_vectors), count)
+    items = thinned_for_one_skip(_whole_index(item_vectors), count)
     return _matches(approximate_matches(queries, items, count, recall), "text")
 
 

@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastesync.functions.keys import lot
+from tastesync.functions.keys import fingerprint, lot
 from tastesync.operators.joins import lookup, without
 from tastesync.operators.ranking import first_per_key, top_per_key
 from tastesync.retrieval.cells import Cells, border_within, nearest
@@ -73,8 +73,7 @@ def similar_pairs(items: DataFrame, min_cosine: float) -> DataFrame:
     Items equal in vector and tag are searched as one, so the work grows with the pairs returned
     and not with the square of the copies.
     """
-    kind = F.struct(F.xxhash64("vector", "tag").alias("a"), F.xxhash64("tag", "vector").alias("b"))
-    members = checkpoint(items.withColumn("kind", kind))
+    members = checkpoint(items.withColumn("kind", fingerprint("vector", "tag")))
     kinds = first_per_key(members, ["scope", "kind"], ["item"]).withColumn("item", F.col("kind"))
     pairs = _pairs_across_borders(checkpoint(kinds), min_cosine)
     for end in ("left", "right"):
@@ -86,18 +85,6 @@ def similar_pairs(items: DataFrame, min_cosine: float) -> DataFrame:
     )
 
 
-def without_spare_copies(items: DataFrame, count: int) -> DataFrame:
-    """Thin out groups of equal vectors, which would otherwise cost the square of their size.
-
-    For queries that skip at most one tag this changes no result: of the ``2 * count`` copies that
-    stay, at most ``count`` share a tag, and they are the ones that would win the ties.
-    """
-    copies = ["vector_hash", "scope", "vector"]
-    hashed = items.withColumn("vector_hash", F.xxhash64("vector"))
-    per_tag = top_per_key(hashed, [*copies, "tag"], ["item"], count, "copy_no")
-    return top_per_key(per_tag, copies, ["item"], 2 * count, "copy_no").select(*items.columns)
-
-
 def _pairs_across_borders(items: DataFrame, min_cosine: float) -> DataFrame:
     """Each similar pair once, as ``(scope, left, right, cosine)``.
 

@@ -40,7 +40,9 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     It is quicker than ``materialize``, above all for vectors, but the planner goes on guessing
     the size. Do not use it for rows that outgrow their sources and might then be broadcast.
     """
-    _shared_root(rows.sparkSession)
+    root, context = _shared_root(rows.sparkSession), rows.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return rows.checkpoint()
 
 

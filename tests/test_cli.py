@@ -90,6 +90,27 @@ def test_photo_sync_then_export(run, awkward_dir, tmp_path):
     assert 0 < inserted == len(lines.splitlines())
 
 
+def test_every_maintenance_task_runs_on_live_sinks(run, places, sinks, tmp_path):
+    (tmp_path / "delivery.json").write_text('{"id": "pb", "user_id": "u1", "item_id": "b"}\n')
+    for task, report in (
+        ("import-sinks", {"imported": ["user_vectors", "ledger", "serving"]}),
+        (f"load-ledger --lines {tmp_path}/delivery.json", {}),
+        ("backfill-listings", {"rows_filled": 1}),
+        ("compact-ledger", {"rows_left": 3}),
+        ("restore-vectors", {"vectors_restored": 1}),
+        ("repair-serving", {"rows_added": 2}),
+        ("upsert-serving", {"rows_written": 1}),
+        ("remove-duplicates", {"vectors_deleted": 0}),
+        ("refresh-copies", {"vectors_refreshed": 0}),
+        ("reencode-queries", {"vectors_changed": 0}),
+        ("purge-retired", {"users_affected": 0}),
+        ("merge-changes", {}),
+        ("purge-inactive --active-since 2025-02-15", {"users_deleted": 1}),
+    ):
+        assert run(f"maintain {task} {places}") == report
+    assert sinks.user_vectors.read().isEmpty()
+
+
 def test_a_stream_reads_its_landing_folders(spark, run, places, edge_dir, sinks, tmp_path):
     command = f"stream sync-items {places} --state {tmp_path}/state"
     for log in ("click_out", "saved"):

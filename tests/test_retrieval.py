@@ -4,7 +4,7 @@ import numpy as np
 
 from tastesync.encoders.sql import QUERY_TEXT_EMBEDDINGS
 from tastesync.retrieval import queries, sql, tiles
-from tests.support.compare import assert_matches_sql, by_job, rows_of, run_sql
+from tests.support.compare import assert_matches_sql, assert_rows, by_job, rows_of, run_sql
 from tests.support.tables import DIMENSION, embedding, read_rows, vector, write_tables
 
 
@@ -123,6 +123,20 @@ def test_user_matches_recall(spark, any_dir):
     assert truth.recall() >= 0.8
 
 
+def test_users_who_hold_many_copies_of_a_vector_get_the_next_ones(spark, tmp_path):
+    points = [f"p{n:02d}" for n in range(60)]
+    held = {"few": points[:2], "many": points[:35]}
+    folder = write_tables(
+        tmp_path,
+        item_vectors=[vector("top", point, embedding(1)) for point in points],
+        user_vectors=[vector(user, point, embedding(1)) for user in held for point in held[user]],
+    )
+    assert_rows(
+        queries.user_item_matches_approx(spark, folder).select("user_id", "point_id"),
+        [(user, point) for user, own in held.items() for point in points[len(own) :][:10]],
+    )
+
+
 def test_search_matches_recall(spark, any_dir):
     found = by_query(queries.search_item_matches_approx(spark, any_dir))
     truth = BruteForce(any_dir)
