@@ -114,8 +114,8 @@ def refresh_copies(run: Run) -> dict:
 
 def reencode_queries(run: Run) -> dict:
     """Embed users' query texts again after a change of model."""
-    changed = collections.reencode_query_texts(run.sinks, options.encoder_from(run.inputs, run.arguments))
-    return {"vectors_changed": changed.count()}
+    encoder = options.encoder_from(run.inputs, run.arguments)
+    return {"vectors_changed": collections.reencode_query_texts(run.sinks, encoder).count()}
 
 
 def restore_vectors(run: Run) -> dict:

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tastesync.scratch import materialize, temporary_tables
-from tastesync.session import setting
+from tastesync.session import overridden
 from tastesync.sources.inputs import Inputs
 from tastesync.sources.tables import FolderTable
 
@@ -43,8 +43,14 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's answer over everything that it has processed so far."""
 
-    def start(self, streams: Streams, every: str | None = None) -> StreamingQuery:
-        """Process what has arrived and stop, or go on with a micro-batch ``every`` interval."""
+    def start(
+        self, streams: Streams, every: str | None = None, state_partitions: int | None = None
+    ) -> StreamingQuery:
+        """Process what has arrived and stop, or go on with a micro-batch ``every`` interval.
+
+        ``state_partitions``, by default the session's shuffle partitions, is fixed for good by
+        the first start.
+        """
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
             self.changes(streams)
@@ -54,7 +60,10 @@ class StreamJob(ABC):
             .trigger(**trigger)
         )
         # In update mode a batch without data only evicts state, which the next real one does too.
-        with setting(self.spark, "spark.sql.streaming.noDataMicroBatches.enabled", "false"):
+        overrides = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+        if state_partitions:
+            overrides["spark.sql.shuffle.partitions"] = str(state_partitions)
+        with overridden(self.spark, overrides):
             return writer.start()
 
     def table(self, name: str, schema: StructType, key: Sequence[str] = ()) -> FolderTable:

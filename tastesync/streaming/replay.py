@@ -1,6 +1,6 @@
 """Replaying stored tables through a streaming job, to backfill it or to rehearse it."""
 
-from collections.abc import Mapping
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +10,11 @@ from tastesync.operators.counts import union_all
 from tastesync.sources.inputs import Inputs
 from tastesync.streaming.job import StreamJob
 
+_ROWS_PER_STATE_PARTITION = 1_000_000
+
 
 def replay(job: StreamJob, deliveries: int) -> DataFrame:
-    """Feed the job its stored inputs in order of arrival, and return its result.
+    """Feed a new job its stored inputs in order of arrival, and return its result.
 
     The time span is cut into ``deliveries`` equal parts. Each part lands as new files, and the
     job is then started from its checkpoint, as a scheduler would start it.
@@ -20,14 +22,18 @@ def replay(job: StreamJob, deliveries: int) -> DataFrame:
     if deliveries < 1:
         raise ValueError("a replay needs at least one delivery")
     tables = {name: job.inputs[name] for name in job.streamed}
+    times = union_all(rows.select(_arrival(name).alias("time")) for name, rows in tables.items())
+    n_rows, first, last = times.agg(F.count("*"), F.min("time"), F.max("time")).first()
+    partitions = max(job.spark.sparkContext.defaultParallelism, n_rows // _ROWS_PER_STATE_PARTITION)
+
     landing = Inputs(job.spark, f"{job.folder}/landing")
-    borders = _borders(tables, deliveries)
-    for delivery in range(len(borders) + 1):
+    for delivery in range(deliveries):
         for name, rows in tables.items():
-            passed = (F.when(_arrival(name) > border, 1).otherwise(0) for border in borders)
-            due = rows.where(sum(passed, F.lit(0)) == delivery)
-            due.write.parquet(landing.source(name).location, mode="append")
-        job.start({name: landing.stream(name) for name in tables}).awaitTermination()
+            due = rows.where(_part_of_span(_arrival(name), first, last, deliveries) == delivery)
+            # The first write fails on a folder that has been replayed into before.
+            due.write.parquet(landing.source(name).location, "append" if delivery else "error")
+        streams = {name: landing.stream(name) for name in tables}
+        job.start(streams, state_partitions=partitions).awaitTermination()
     return job.result()
 
 
@@ -36,9 +42,9 @@ def _arrival(name: str) -> Column:
     return F.col("metadata.created_at" if name == "item_vectors" else "received_at")
 
 
-def _borders(tables: Mapping[str, DataFrame], deliveries: int) -> list[Column]:
-    times = union_all(rows.select(_arrival(name).alias("time")) for name, rows in tables.items())
-    first, last = times.agg(F.min("time"), F.max("time")).first()
-    if first is None:
-        return []
-    return [moment(first + (last - first) * part / deliveries) for part in range(1, deliveries)]
+def _part_of_span(
+    time: Column, first: datetime | None, last: datetime | None, parts: int
+) -> Column:
+    """Which of the span's equal parts holds the time, from 0. A null time is in the first."""
+    borders = [first + (last - first) * n / parts for n in range(1, parts)] if first else []
+    return sum((F.when(time > moment(border), 1).otherwise(0) for border in borders), F.lit(0))

@@ -6,7 +6,7 @@ import pytest
 from pyspark import cloudpickle
 
 import tests
-from tastesync.session import build_session, setting
+from tastesync.session import build_session, overridden
 from tests.support.tables import awkward_tables, edge_case_tables, write_tables
 
 # Stand-in models and store clients defined in the tests have to reach the Python workers.
@@ -46,12 +46,7 @@ def spark(tmp_path_factory):
 def settings(spark):
     """A function that changes Spark settings for the length of one test."""
     with ExitStack() as stack:
-
-        def change(changes: dict[str, str]) -> None:
-            for name, value in changes.items():
-                stack.enter_context(setting(spark, name, value))
-
-        yield change
+        yield lambda changes: stack.enter_context(overridden(spark, changes))
 
 
 @pytest.fixture(scope="session")
