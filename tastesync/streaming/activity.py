@@ -85,7 +85,7 @@ class TrendingItems(StreamJob):
 
     def _trends(self) -> FolderTable:
         schema = struct_of(window_start=TIME, trend_rank=IntegerType(), item_id=TEXT, n_users=COUNT)
-        return self.table("trends", schema, ["window_start", "trend_rank"])
+        return self.working_table("trends", schema, ["window_start", "trend_rank"])
 
 
 def _hour_start() -> Column:

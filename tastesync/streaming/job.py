@@ -69,6 +69,10 @@ class StreamJob(ABC):
     def table(self, name: str, schema: StructType, key: Sequence[str] = ()) -> FolderTable:
         return FolderTable(self.spark, f"{self.folder}/{name}", schema, key)
 
+    def working_table(self, name: str, schema: StructType, key: Sequence[str]) -> FolderTable:
+        """A table that every micro-batch also reads, and that is therefore merged more often."""
+        return FolderTable(self.spark, f"{self.folder}/{name}", schema, key, max_folders=8)
+
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
         query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         with temporary_tables():

@@ -99,7 +99,7 @@ class UserTastes(StreamJob):
     def _tastes(self) -> FolderTable:
         vector = ArrayType(DoubleType())
         schema = struct_of(user_id=TEXT, n_points=COUNT, taste=vector, total=vector)
-        return self.table("tastes", schema, ["user_id"])
+        return self.working_table("tastes", schema, ["user_id"])
 
 
 class VectorWaits(StreamJob):
@@ -121,7 +121,7 @@ class VectorWaits(StreamJob):
 
     def apply(self, changes: DataFrame, label: str) -> None:
         schema = struct_of(user_id=TEXT, point_id=TEXT, seen_at=TIME)
-        first_seen = self.table("first_seen", schema, USER_POINT)
+        first_seen = self.working_table("first_seen", schema, USER_POINT)
         first_seen.upsert(changes, label)
 
         known, is_click = first_seen.read(), F.col("user_id").isNotNull()

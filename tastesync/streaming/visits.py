@@ -87,7 +87,7 @@ class UserSessions(EventJob):
         schema = struct_of(
             user_id=TEXT, started_at=TIME, ended_at=TIME, **counts, superseded=BooleanType()
         )
-        return self.table("sessions", schema, self._KEY)
+        return self.working_table("sessions", schema, self._KEY)
 
 
 class ClickThenSave(EventJob):
