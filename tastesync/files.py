@@ -33,6 +33,10 @@ class Folder:
     def make(self) -> None:
         self._file_system.mkdirs(self._hadoop_path)
 
+    def rename(self, target: "Folder") -> None:
+        if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
+            raise OSError(f"cannot rename {self.path} to {target.path}")
+
     def touch(self) -> None:
         """Create an empty marker file at this path."""
         self._file_system.createNewFile(self._hadoop_path)

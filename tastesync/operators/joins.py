@@ -26,6 +26,15 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     )
 
 
+def broadcast_if_within(table: DataFrame, row_bytes: Column, max_bytes: int) -> DataFrame:
+    """Mark a table for broadcast if its ``row_bytes`` add up to ``max_bytes`` at most.
+
+    This reads the table once. A larger one is returned as it is and joined by shuffle.
+    """
+    size = table.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(table) if size <= max_bytes else table
+
+
 def keys_of(table: DataFrame, on: Sequence[str]) -> DataFrame:
     """The table's distinct keys. Joining to these keeps its repeats out of the shuffle."""
     return table.select(*on).distinct()

@@ -62,8 +62,21 @@ def number_rows(
     rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName], name: str
 ) -> DataFrame:
     """Add the row's position in its group, counted from 0."""
-    counted = running_totals(rows, group, order, **{name: F.lit(1)})
-    return counted.withColumn(name, F.col(name) - 1)
+    ranged = _cut_into_ranges(rows, group, order, {})
+    group = list(group) or [_WHOLE_TABLE]
+    piece = [_RANGE, *group]
+    # Places are consecutive within a range, so one offset per piece turns them into positions.
+    so_far = F.sum("_size").over(Window.partitionBy(*group).orderBy(_RANGE))
+    offsets = (
+        ranged.groupBy(*piece)
+        .agg(F.count("*").alias("_size"), F.min(_PLACE).alias("_first"))
+        .select(*piece, (so_far - F.col("_size") - F.col("_first")).alias("_offset"))
+    )
+    joined = ranged.alias("own").join(offsets.alias("piece"), same_key("own", "piece", piece))
+    return joined.select(
+        *(F.col(f"own.{column}") for column in rows.columns if column != name),
+        (F.col(_PLACE) + F.col("_offset")).alias(name),
+    )
 
 
 def chunks(
@@ -87,15 +100,14 @@ def chunks(
     )
 
 
-def _scan(
+def _cut_into_ranges(
     rows: DataFrame,
     group: Sequence[str],
     order: Sequence[ColumnOrName],
     values: Mapping[str, Column],
-    fold: _Fold,
 ) -> DataFrame:
-    # Range bounds come from a sample, so the cut is written down once for both uses below.
-    ranged = checkpoint(
+    """Range bounds come from a sample, so the cut is written down once for all of its uses."""
+    return checkpoint(
         rows.repartitionByRange(*group, *order)
         .sortWithinPartitions(*group, *order)
         .withColumns(
@@ -107,6 +119,16 @@ def _scan(
             }
         )
     )
+
+
+def _scan(
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[ColumnOrName],
+    values: Mapping[str, Column],
+    fold: _Fold,
+) -> DataFrame:
+    ranged = _cut_into_ranges(rows, group, order, values)
     group = list(group) or [_WHOLE_TABLE]
     piece = [_RANGE, *group]
 
