@@ -143,7 +143,8 @@ def _mark(docs: DataFrame, windows: DataFrame, matching: Matching, name: str) ->
     candidates = _candidates(postings, _prefixes(tokens, postings, matching))
     suspected = spare_name(docs, f"suspected_{name}")
     rows = with_findings(docs, document_key(), candidates, suspected)
-    return with_computed(rows, name, _verified(F.col(suspected)["places"], matching)).drop(suspected)
+    confirmed = _verified(F.col(suspected)["places"], matching)
+    return with_computed(rows, name, confirmed).drop(suspected)
 
 
 def _postings(docs: DataFrame, tokens: DataFrame, matching: Matching) -> DataFrame:

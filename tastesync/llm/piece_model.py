@@ -1,4 +1,4 @@
-"""The vocabulary of a SentencePiece model, and the search for the best way to spell a text in it."""
+"""The vocabulary of a SentencePiece model, and the best way to spell a text in it."""
 
 import math
 from collections.abc import Iterator
@@ -69,8 +69,10 @@ class PieceModel:
             run = "".join(characters)
             if known:
                 ids += self._best_path(run)
+            elif self._byte_ids:
+                ids += map(self._byte_ids.get, run.encode())
             else:
-                ids += map(self._byte_ids.get, run.encode()) if self._byte_ids else [self.unknown_id]
+                ids.append(self.unknown_id)
         return ids
 
     def _best_path(self, text: str) -> list[int]:
@@ -106,7 +108,8 @@ def _surface(piece: str, kind: int) -> bytes:
     """What an id stands for in decoded text."""
     if kind == _BYTE:
         return bytes([int(piece.strip("<>"), 16)])
-    return {_CONTROL: "", _UNKNOWN: _UNKNOWN_TEXT}.get(kind, piece.replace(SPACE_MARK, " ")).encode()
+    text = {_CONTROL: "", _UNKNOWN: _UNKNOWN_TEXT}.get(kind, piece)
+    return text.replace(SPACE_MARK, " ").encode()
 
 
 def _inseparable_bytes(pieces: dict[str, int]) -> np.ndarray:

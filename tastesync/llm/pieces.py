@@ -88,10 +88,12 @@ class _Codec:
         surfaces = self._surfaces.take(pc.if_else(in_range, ids, None))
         sizes = pc.list_value_length(lists).fill_null(0).to_numpy()
         offsets = np.append(0, sizes.cumsum()).astype(np.int32)
-        texts = pc.binary_join(pa.ListArray.from_arrays(offsets, surfaces, mask=lists.is_null()), b"")
+        pieces = pa.ListArray.from_arrays(offsets, surfaces, mask=lists.is_null())
+        texts = pc.binary_join(pieces, b"")
         if not self._model.adds_leading_space:
             return texts
-        return pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, ""), texts)
+        without_first = pc.binary_replace_slice(texts, 0, 1, "")
+        return pc.if_else(pc.starts_with(texts, " "), without_first, texts)
 
     def _spell(self, word: bytes) -> bytes:
         packed = array("i", self._model.spell(word.decode())).tobytes()

@@ -90,7 +90,7 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's license labels, its best match's score, and where base notices stand."""
     found = F.col("licenses.found")
     base = F.filter(found, lambda one: one["notice"].isin(*BASE_NOTICES) & (one["edits"] == 0))
-    spans = F.transform(found, lambda one: F.concat_ws(":", one["label"], one["start"], one["stop"]))
+    spans = F.transform(found, lambda at: F.concat_ws(":", at["label"], at["start"], at["stop"]))
     return scan_licenses(read_table(spark, data_dir, "documents")).select(
         "doc_id",
         "licenses.n_words",

@@ -3,7 +3,8 @@
 ARCHIVED_RECORDS = """
 WITH payloads AS (SELECT page_id, coalesce(html, '') AS payload FROM pages),
 placed AS (
-    SELECT *, if(strlen(payload) >= 1000, max(page_id) OVER (PARTITION BY payload), page_id) AS held_by
+    SELECT *,
+           if(strlen(payload) >= 1000, max(page_id) OVER (PARTITION BY payload), page_id) AS held_by
     FROM payloads
 )
 SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,
@@ -56,8 +57,8 @@ lines AS (
 ),
 judged AS (
     SELECT *, letters <> '' AND count(DISTINCT content) OVER (PARTITION BY source, letters)
-              > least(greatest(0.01 * count(DISTINCT content) OVER (PARTITION BY source), 10), 10000)
-              AS removed
+              > least(greatest(0.01 * count(DISTINCT content) OVER (PARTITION BY source), 10),
+                      10000) AS removed
     FROM lines
 ),
 by_lines AS (

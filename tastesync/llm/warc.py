@@ -24,7 +24,9 @@ from tastesync.operators.joins import lookup
 from tastesync.operators.ranking import first_per_key
 from tastesync.scratch import materialize
 
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _COMPRESSION_LEVEL = 3
 
 _HEADERS = pa.schema(
@@ -42,7 +44,7 @@ _RECORDS = pa.schema([*_HEADERS, ("http_head", pa.binary()), ("payload", pa.bina
 
 
 def captures_of(pages: DataFrame, captured_at: datetime) -> DataFrame:
-    """Rows of ``page_id``, ``url`` and ``html`` as captures. A null ``html`` is an empty payload."""
+    """Rows of ``page_id``, ``url`` and ``html`` as captures. A null ``html`` counts as empty."""
     payload = or_empty("html").cast("binary")
     return pages.select(
         F.col("page_id").cast("long"),

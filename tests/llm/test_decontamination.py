@@ -51,7 +51,8 @@ def test_the_report_equals_brute_force(spark, matching):
         return "".join(draw.choice("aAbB") + draw.choice([" ", ", ", "_\n"]) for _ in range(size))
 
     items = [(n, babble(size)) for n, size in enumerate([25, 14, 11, 10, 9, 7], start=7)]
-    items += [items[0], (20, items[1][1]), (21, "É"), (22, "x y"), (None, "z z z"), (23, "?"), (24, None)]
+    items += [items[0], (20, items[1][1]), (21, "É"), (22, "x y")]
+    items += [(None, "z z z"), (23, "?"), (24, None)]
     rows = [(n, babble(draw.randrange(70))) for n in range(40)]
     rows += [(50, "É é X-y z z z"), (50, "x"), (51, None), (52, ""), *[(None, items[1][1])] * 2]
     docs, benchmark = with_clashes(documents(spark, rows)), with_clashes(table(spark, ITEMS, items))

@@ -20,7 +20,7 @@ def test_notices_are_reported_with_their_spans_and_edits(spark):
         "Apache Licence, Verson 2.0": [("apache-2", "Apache Licence, Verson 2", 2)],
         "cc by nc cc by nc": [("cc-by-nc", "cc by nc", 0)] * 2,
         "GNU Lesser General Public License": [("lgpl", "GNU Lesser General Public License", 0)],
-        f"{prose(1, 50_000)} Al rights reserved": [("all-rights-reserved", "Al rights reserved", 1)],
+        f"{prose(1, 50_000)} Mozila Public License": [("mpl", "Mozila Public License", 1)],
         "Apache License, Version 1.1; acc by nc; under the bsd license": [],
         "": [],
         None: [],

@@ -51,6 +51,10 @@ def new(rewritten):
     return {old: text[1:-5] for old, text in zip(VALID, rewritten["text"].to_pylist())}
 
 
+def shape(value):
+    return [(c.isdigit(), c.isupper()) if c.isalnum() else c for c in value]
+
+
 def digits(value):
     return re.sub(r"\D", "", value)
 
@@ -60,8 +64,7 @@ def test_every_kind_is_replaced_within_its_format(rewritten, new):
     for old, pseudonym in new.items():
         assert pseudonym != old
         if "March" not in old:
-            shapes = ([c.isalnum() and (c.isdigit(), c.isupper()) or c for c in v] for v in (old, pseudonym))
-            assert next(shapes) == next(shapes)
+            assert shape(pseudonym) == shape(old)
 
 
 def test_pseudonyms_are_valid_values(new):

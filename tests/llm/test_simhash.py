@@ -1,5 +1,6 @@
 import random
 import re
+from itertools import product
 
 import numpy as np
 import pytest
@@ -74,7 +75,8 @@ def test_gray_rank_inverts_the_gray_code(spark):
 def test_a_block_tree_finds_exactly_the_close_values(size, distance):
     probes = clustered_values(400)
     block = probes[:size]
-    close = [(p, v) for p in probes.tolist() for v in block.tolist() if (p ^ v).bit_count() <= distance]
+    pairs = product(probes.tolist(), block.tolist())
+    close = [(p, v) for p, v in pairs if (p ^ v).bit_count() <= distance]
     assert sorted(zip(*BlockTree(block).search(probes, distance).tolist())) == close
 
 

@@ -32,7 +32,8 @@ def test_removal_equals_brute_force_whatever_the_batches(spark, settings, batch_
     draw = random.Random(9)
     stock = ["No.", "Yés, sir!", "Is it so?", "It is.", "This one is long enough by itself."]
     corpus = [draw.choices(stock, [9, 9, 9, 9, 1], k=draw.randrange(14)) for _ in range(40)]
-    rows = [(n, "".join(s + draw.choice([" ", "\n", " \n\n"]) for s in d)) for n, d in enumerate(corpus)]
+    gaps = [" ", "\n", " \n\n"]
+    rows = [(n, "".join(s + draw.choice(gaps) for s in d)) for n, d in enumerate(corpus)]
     docs = documents(spark, draw.sample(rows, len(rows)))
     rule = SpanRule(sentences=3, min_bytes=25, ample_bytes=35)
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": batch_size})

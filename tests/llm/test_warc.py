@@ -40,7 +40,8 @@ PAGES = [
 def foreign_record(kind, page_id, payload, digest=""):
     block = b"HTTP/1.1 404 Not Found\r\n\r\n" + payload
     header = (
-        f"WARC/1.0\r\nwarc-type: {kind}\r\nPage-ID: {page_id}\r\nWARC-Date: 2020-01-01T00:00:00Z\r\n"
+        f"WARC/1.0\r\nwarc-type: {kind}\r\nPage-ID: {page_id}\r\n"
+        "WARC-Date: 2020-01-01T00:00:00Z\r\n"
         f"WARC-Payload-Digest:\r\n sha1:{digest}\r\nContent-Type: application/http\r\n"
         f"Content-Length: {len(block)}\r\n\r\n"
     )
@@ -57,11 +58,11 @@ def archives(spark, tmp_path_factory):
 
 def test_pages_come_back_whole_through_their_revisits(spark, archives):
     records = resolve_revisits(read_archives(spark, str(archives)))
-    revisiting = (1, None)
+    refers_to = {1: 7, None: 7}
     assert_rows(
         records.selectExpr("page_id", "sha1(payload)", "payload_bytes", "refers_to"),
         (
-            (page_id, hashlib.sha1(body).hexdigest(), len(body), 7 if page_id in revisiting else None)
+            (page_id, hashlib.sha1(body).hexdigest(), len(body), refers_to.get(page_id))
             for page_id, _, html in PAGES
             for body in [(html or "").encode()]
         ),
@@ -88,7 +89,8 @@ def test_every_record_is_a_gzip_member_and_a_shared_payload_is_stored_once(archi
 def test_foreign_archives_are_deduplicated(spark, tmp_path):
     body = bytes(range(256)) * 4
     (source := tmp_path / "source").mkdir()
-    (source / "a.warc").write_bytes(foreign_record("request", 1, b"") + foreign_record("response", 1, body))
+    request = foreign_record("request", 1, b"")
+    (source / "a.warc").write_bytes(request + foreign_record("response", 1, body))
     revisit = foreign_record("revisit", 3, b"", hashlib.sha1(body).hexdigest())
     (source / "b.warc.gz").write_bytes(gzip.compress(foreign_record("response", 2, body) + revisit))
     deduplicate_archives(spark, str(source), target := str(tmp_path / "target"))
