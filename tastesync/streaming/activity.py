@@ -1,21 +1,18 @@
 """Live counts of what is going on in the shop."""
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from tastesync.functions.keys import present
-from tastesync.functions.time import from_instant
+from tastesync.functions.time import from_instant, to_instant
 from tastesync.operators.joins import keys_of, lookup
 from tastesync.operators.ranking import top_per_key
 from tastesync.plans.interactions import CLICK, item_categories
+from tastesync.scratch import materialize
 from tastesync.sources.schemas import COUNT, PAIR, TEXT, TIME, struct_of
 from tastesync.sources.tables import FolderTable
-from tastesync.streaming.distinct import without_repeats
-from tastesync.streaming.event_time import EventJob, event_counts, watermarked
-from tastesync.streaming.job import StreamJob, Streams
+from tastesync.streaming.event_time import EventJob, event_counts
 
 
 class CategoryActivity(EventJob):
@@ -25,10 +22,10 @@ class CategoryActivity(EventJob):
 
     def revise(self, events: DataFrame, label: str) -> None:
         hours = events.select(_hour_start()).distinct()
-        history = self.history_since(events, F.col("created_at")).select("*", _hour_start())
+        history = self.history_around(events).select("*", _hour_start())
         catalog = self.inputs.read("item_catalog", "id", "category_type")
         categories = item_categories(catalog.where(present("category_type")))
-        touched = lookup(history, hours, ["hour_start"], "left_semi")
+        touched = lookup(history, hours, ["hour_start"], "left_semi").distinct()
         counts = (
             lookup(touched, categories, ["item_id"], "left")
             .fillna({"category_type": "unknown"})
@@ -37,9 +34,6 @@ class CategoryActivity(EventJob):
         )
         self._activity().upsert(counts, label)
 
-    def still_needed(self, history: DataFrame, settled: Column) -> DataFrame:
-        return history.where(F.col("created_at") >= settled - F.lit(timedelta(hours=1)))
-
     def result(self) -> DataFrame:
         return self._activity().read()
 
@@ -50,23 +44,19 @@ class CategoryActivity(EventJob):
         return self.table("activity", schema, self._KEY)
 
 
-class TrendingItems(StreamJob):
+class TrendingItems(EventJob):
     """Ranks the ten items clicked by the most users, in days that start every six hours."""
 
     streamed = (CLICK,)
     _PLACES = 10
 
-    def changes(self, streams: Streams) -> DataFrame:
-        day = F.window("event_time", "24 hours", "6 hours").alias("day")
-        clicks = watermarked(streams[CLICK]).select(day, *PAIR)
-        return (
-            without_repeats(clicks, clicks.columns)
-            .groupBy("day", "item_id")
-            .agg(F.count("*").alias("n_users"))
-            .select(from_instant("day.start").alias("window_start"), "item_id", "n_users")
-        )
+    def revise(self, events: DataFrame, label: str) -> None:
+        key = ["window_start", "item_id"]
+        history = _in_sliding_days(self.history_around(events, margin=1))
+        touched = lookup(history, keys_of(_in_sliding_days(events), key), key, "left_semi")
+        n_users = F.count_distinct("user_id").alias("n_users")
+        changes = materialize(touched.groupBy(*key).agg(n_users))
 
-    def apply(self, changes: DataFrame, label: str) -> None:
         # Counts only grow, so a window's new leaders are among its old leaders and the changes.
         windows = keys_of(changes, ["window_start"])
         leaders = self.result().join(windows, "window_start", "left_semi").drop("trend_rank")
@@ -88,6 +78,11 @@ class TrendingItems(StreamJob):
         return self.working_table("trends", schema, ["window_start", "trend_rank"])
 
 
+def _in_sliding_days(events: DataFrame) -> DataFrame:
+    day = F.window(to_instant("created_at"), "24 hours", "6 hours").alias("day")
+    return events.select(day, *PAIR).select(from_instant("day.start").alias("window_start"), *PAIR)
+
+
 def _hour_start() -> Column:
     midnight = F.col("created_at").cast("date").cast("timestamp_ntz")
     return F.timestamp_add("HOUR", F.hour("created_at"), midnight).alias("hour_start")

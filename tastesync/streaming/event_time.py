@@ -1,30 +1,28 @@
 """Streams that go by when things happened on the device, not by when they were received.
 
 A row without ``created_at``, or received more than ``MAX_DELAY`` after it, is set aside. The rule
-looks only at the row, so the same rows are set aside however the stream is cut into batches.
+looks only at the row, so the result is the same whenever and in whatever order the files land.
 """
 
 from abc import abstractmethod
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType
 
-from tastesync.functions.time import moment, to_instant
-from tastesync.plans.interactions import CLICK, SAVE, interaction_log, with_ids
+from tastesync.files import Folder
+from tastesync.operators.counts import union_all
+from tastesync.operators.joins import without
+from tastesync.plans.interactions import CLICK, SAVE, with_ids
 from tastesync.sources import schemas
-from tastesync.sources.schemas import PAIR, TEXT, TIME, struct_of
-from tastesync.sources.tables import FolderTable
-from tastesync.streaming.distinct import first_sightings
+from tastesync.sources.schemas import TEXT, TIME, struct_of
+from tastesync.sources.tables import FolderTable, WriteSeries, empty_table
 from tastesync.streaming.job import StreamJob, Streams
 
 MAX_DELAY = timedelta(hours=24)
 
-# How far files may land out of received_at order, within a log or between the two logs.
-ARRIVAL_SLACK = timedelta(hours=6)
-
-EVENT = ("interaction_type", *PAIR, "created_at")
+EVENTS = struct_of(interaction_type=TEXT, user_id=TEXT, item_id=TEXT, created_at=TIME)
 
 
 def is_timely() -> Column:
@@ -32,18 +30,6 @@ def is_timely() -> Column:
     return F.coalesce(delay <= F.lit(MAX_DELAY), F.lit(False))
 
 
-def watermarked(stream: DataFrame) -> DataFrame:
-    """The timely rows that have both ids, with an ``event_time`` whose watermark drops none.
-
-    A device whose clock runs ahead would push the watermark past rows that are still to come.
-    Its rows are kept, but have no say in the watermark.
-    """
-    timely = with_ids(stream).where(is_timely()).withColumn("event_time", to_instant("created_at"))
-    ahead = F.col("created_at") > F.col("received_at")
-    delay = f"{(MAX_DELAY + ARRIVAL_SLACK).total_seconds():.0f} seconds"
-    return timely.where(~ahead).withWatermark("event_time", delay).unionByName(timely.where(ahead))
-
-
 def event_counts() -> list[Column]:
     """Aggregates: the ``n_clicks`` and ``n_saves`` among a group's events."""
     kind = F.col("interaction_type")
@@ -53,46 +39,55 @@ def event_counts() -> list[Column]:
 class EventJob(StreamJob):
     """A job over the distinct clicks and saves, whose results a late event can revise.
 
-    The state store drops repeated events and forgets them once no repeat can be timely. New
-    events join a history table, and ``revise`` recomputes the few results that they touch. Every
-    ``batches_per_trim`` micro-batches the history is cut down to what is ``still_needed``.
+    A watermark would drop the rows of a log that stalls, so there is none, and no state store.
+    All events are kept in a history partitioned by day. A micro-batch reads only the days that it
+    touches, to drop its repeats and to let ``revise`` recompute the results that change.
     """
 
     streamed = (CLICK, SAVE)
-    batches_per_trim = 24
 
     @abstractmethod
     def revise(self, events: DataFrame, label: str) -> None:
         """Bring the results up to date with new ``events``, which the history already holds."""
 
-    @abstractmethod
-    def still_needed(self, history: DataFrame, settled: Column) -> DataFrame:
-        """The events that ``revise`` may yet read, if none before ``settled`` is still to come."""
-
     def changes(self, streams: Streams) -> DataFrame:
-        log = interaction_log(streams[CLICK], streams[SAVE])
-        received_at = F.min("received_at").alias("received_at")
-        events = first_sightings(watermarked(log), [*EVENT, "event_time"], received_at)
-        too_late = log.where(~is_timely())
-        return too_late.unionByName(events.drop("event_time"), allowMissingColumns=True)
+        return union_all(
+            streams[name].withColumn("interaction_type", F.lit(name)) for name in self.streamed
+        )
 
     def apply(self, changes: DataFrame, label: str) -> None:
         self.set_aside().append(changes.where(~is_timely()), label)
-        events, history = changes.where(is_timely()).select(*EVENT), self.history()
-        history.append(events.withColumn("day", F.col("created_at").cast("date")), label)
+        offered = with_ids(changes).where(is_timely()).select(*EVENTS.names).distinct()
+        unseen = without(offered, self.history_around(offered), EVENTS.names)
+        # Staged under the label, so that a rerun does not take its own events for repeats.
+        staged = WriteSeries(self.spark, f"{self.folder}/new_events").add(unseen, "batch", label)
+        events = self.spark.read.schema(EVENTS).parquet(staged.path)
+        by_day = events.withColumn("day", _day(F.col("created_at"))).hint("rebalance", "day")
+        by_day.write.partitionBy("day").parquet(f"{self.folder}/history", mode="append")
         self.revise(events, label)
-        if history.folder_count() >= self.batches_per_trim:
-            settled = changes.agg(F.max("received_at")).first()[0] - MAX_DELAY - ARRIVAL_SLACK
-            history.replace(self.still_needed(history.read(), moment(settled)))
 
     def set_aside(self) -> FolderTable:
         return self.table("set_aside", struct_of(schemas.INTERACTIONS, interaction_type=TEXT))
 
+    def history_around(self, events: DataFrame, margin: int = 0) -> DataFrame:
+        """The history of the days within ``margin`` days of the events. Rows may repeat."""
+        days = events.agg(F.collect_set(_day(F.col("created_at")))).first()[0]
+        wanted = {day + shift for day in days for shift in range(-margin, margin + 1)}
+        return self._history(wanted.__contains__)
+
     def history_since(self, rows: DataFrame, time: Column) -> DataFrame:
-        """The events from the day of the earliest ``time`` on. Older files are skipped unread."""
-        first_day = rows.agg(F.min(time).cast("date")).first()[0]
-        return self.history().read().where(F.col("day") >= first_day).select(*EVENT)
+        """The history from the day of the earliest ``time`` on. Rows may repeat."""
+        first = rows.agg(F.min(_day(time))).first()[0]
+        return self._history(lambda day: first is not None and day >= first)
+
+    def _history(self, wanted: Callable[[int], bool]) -> DataFrame:
+        folder = Folder(self.spark, f"{self.folder}/history")
+        days = (name.removeprefix("day=") for name in folder.names() if name.startswith("day="))
+        paths = [f"{folder.path}/day={day}" for day in days if wanted(int(day))]
+        if not paths:
+            return empty_table(self.spark, EVENTS)
+        return self.spark.read.schema(EVENTS).parquet(*paths)
+
 
-    def history(self) -> FolderTable:
-        ids = dict.fromkeys(("interaction_type", *PAIR), TEXT)
-        return self.table("events", struct_of(**ids, created_at=TIME, day=DateType()))
+def _day(time: Column) -> Column:
+    return F.unix_date(time.cast("date"))

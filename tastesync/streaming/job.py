@@ -14,6 +14,14 @@ from tastesync.sources.tables import FolderTable
 
 Streams = Mapping[str, DataFrame]
 
+_SETTINGS = {
+    # State is kept for every key that was ever seen, so it belongs on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamJob(ABC):
     """A streaming query whose checkpoint and tables lie under ``folder``.
@@ -59,8 +67,7 @@ class StreamJob(ABC):
             .foreachBatch(self._run_batch)
             .trigger(**trigger)
         )
-        # In update mode a batch without data only evicts state, which the next real one does too.
-        overrides = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+        overrides = dict(_SETTINGS)
         if state_partitions:
             overrides["spark.sql.shuffle.partitions"] = str(state_partitions)
         with overridden(self.spark, overrides):

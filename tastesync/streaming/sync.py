@@ -7,7 +7,7 @@ from pyspark.sql.types import BooleanType
 from tastesync.encoders.base import Encoder
 from tastesync.encoders.embedding import with_image_embedding
 from tastesync.functions.keys import present
-from tastesync.operators.joins import flag_members, lookup, without
+from tastesync.operators.joins import flag_members, keys_of, lookup, without
 from tastesync.operators.ranking import first_per_key
 from tastesync.plans.batches import item_batch, vector_listings
 from tastesync.plans.datasets import VECTOR_ADDRESS, as_points, with_stored_vector
@@ -16,7 +16,15 @@ from tastesync.plans.searches import unprocessed_queries
 from tastesync.scratch import materialize
 from tastesync.sources.images import Fetcher
 from tastesync.sources.inputs import Inputs
-from tastesync.sources.schemas import PAIR, TEXT, TIME, USER_LISTING, USER_QUERY, struct_of
+from tastesync.sources.schemas import (
+    PAIR,
+    TEXT,
+    TIME,
+    USER_LISTING,
+    USER_POINT,
+    USER_QUERY,
+    struct_of,
+)
 from tastesync.streaming.job import StreamJob, Streams
 from tastesync.sync.publisher import Publisher
 from tastesync.sync.readback import published_queries
@@ -24,15 +32,15 @@ from tastesync.sync.sinks import Sinks, lacking, reject
 
 _INTERACTION = (*PAIR, "point_id", "interaction_type")
 _OFFERED = struct_of(**dict.fromkeys(_INTERACTION, TEXT), received_at=TIME)
-_TRIED = struct_of(_OFFERED, category_type=TEXT, listing_id=TEXT, has_vector=BooleanType())
-_DECIDED = struct_of(_OFFERED, category_type=TEXT, listing_id=TEXT, published=BooleanType())
+_FOUND = struct_of(_OFFERED, category_type=TEXT, listing_id=TEXT)
+_DECIDED = struct_of(_FOUND, published=BooleanType())
 
 
 class ItemSync(StreamJob):
     """Publishes each user and listing once, for the first interaction received that has a vector.
 
-    A stream never sees a row again, so the job keeps two tables. ``tried`` holds the last
-    micro-batch's lookups, and the next one tries again those that found no catalog row or vector.
+    A stream never sees a row again, so the job keeps three tables, to which it only ever appends.
+    An interaction that ``missed`` its catalog row or vector is tried again until it is ``found``.
     ``decided`` holds each pair's first usable interaction, also if another pair had won its
     listing; without those the outcome would depend on where the stream is cut.
     """
@@ -41,7 +49,8 @@ class ItemSync(StreamJob):
 
     def __init__(self, inputs: Inputs, folder: str, sinks: Sinks):
         super().__init__(inputs, folder)
-        self._tried = self.table("tried", _TRIED)
+        self._missed = self.table("missed", _OFFERED)
+        self._found = self.table("found", _FOUND)
         self._decided = self.table("decided", _DECIDED)
         self._publisher = Publisher(sinks)
 
@@ -64,10 +73,14 @@ class ItemSync(StreamJob):
             .agg(F.min("received_at").alias("received_at"))
         )
         undecided = without(offered, done.union(earlier.select(*PAIR)), PAIR, hot=True)
+        tried = materialize(self._try_categories(undecided, vectors))
+        missed = without(keys_of(tried, _OFFERED.names), tried.where("has_vector"), _INTERACTION)
         # Each step is written under the label, so a rerun carries on from what it first saw.
-        tried = self._tried.replace(self._try_categories(undecided, vectors), label)
-        decided = self._decided.append(_decide(tried.where("has_vector"), ledger, earlier), label)
-        self._publisher.publish(item_batch(decided.where("published"), vectors), label)
+        self._missed.append(without(missed, self._missed.read(), _OFFERED.names), label)
+        found = self._found.append(tried.where("has_vector"), label)
+        decided = self._decided.append(_decide(found, ledger, earlier), label)
+        batch = item_batch(decided.where("published"), vectors)
+        self._publisher.publish(_yielding_shared_points(batch, earlier.where("published")), label)
 
     def result(self) -> DataFrame:
         published = self._decided.read().where("published")
@@ -77,9 +90,8 @@ class ItemSync(StreamJob):
 
     def waiting(self) -> DataFrame:
         """The interactions whose catalog row or vector has not arrived yet."""
-        tried = self._tried.read()
-        missed = tried.where(F.col("has_vector").isNull()).select(*_OFFERED.names).distinct()
-        return without(missed, tried.where("has_vector"), _INTERACTION)
+        unfound = without(self._missed.read(), self._found.read(), _INTERACTION)
+        return without(unfound, self._decided.read(), PAIR)
 
     def _try_categories(self, rows: DataFrame, vectors: DataFrame) -> DataFrame:
         """One row per interaction and category of its item, with ``has_vector`` and the listing."""
@@ -102,6 +114,14 @@ def _decide(found: DataFrame, ledger: DataFrame, earlier: DataFrame) -> DataFram
     return flag_members(firsts, winners, PAIR, "published")
 
 
+def _yielding_shared_points(batch: DataFrame, published: DataFrame) -> DataFrame:
+    """Of a user's pairs that share a point, the least item id stores it, across batches too."""
+    holders = published.groupBy(*USER_POINT).agg(F.min("item_id").alias("holder"))
+    stores = F.col("item_id") <= F.coalesce("holder", "item_id")
+    compared = lookup(batch, holders, USER_POINT, "left")
+    return compared.withColumn("embedding", F.when(stores, F.col("embedding")))
+
+
 class PhotoSearchSync(StreamJob):
     """Embeds the photo of every search that the ledger lacks, and publishes the vector."""
 
@@ -133,5 +153,5 @@ class PhotoSearchSync(StreamJob):
         self._published.append(self._publisher.publish(tried.where(ok), label), label)
 
     def result(self) -> DataFrame:
-        stored = published_queries(self._publisher.sinks, self._published.read())
+        stored = published_queries(self._publisher.sinks, self._published.labels())
         return stored.select(*USER_QUERY, "metadata.image_url", "embedding")

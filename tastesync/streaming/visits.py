@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
@@ -67,18 +67,14 @@ class UserSessions(EventJob):
         starts = first_new.union(reopened.select(*self._KEY))
         redo = materialize(starts.groupBy("user_id").agg(F.min("since").alias("since")))
         history = lookup(self.history_since(redo, F.col("since")), redo, ["user_id"])
-        sessions = sessions_of(history.where(F.col("created_at") >= F.col("since")), SESSION_GAP)
+        affected = history.where(F.col("created_at") >= F.col("since")).distinct()
+        sessions = sessions_of(affected, SESSION_GAP)
 
         both = sessions.withColumn("superseded", F.lit(False)).unionByName(
             reopened.withColumn("superseded", F.lit(True))
         )
         self._sessions().upsert(first_per_key(both, self._KEY, ["superseded"]), label)
 
-    def still_needed(self, history: DataFrame, settled: Column) -> DataFrame:
-        unsettled = self.result().where(settled - F.col("ended_at") <= F.lit(SESSION_GAP))
-        starts = unsettled.groupBy("user_id").agg(F.min("started_at").alias("since"))
-        return lookup(history, starts, ["user_id"]).where(F.col("created_at") >= F.col("since"))
-
     def result(self) -> DataFrame:
         return self._sessions().read().where(~F.col("superseded")).drop("superseded")
 
@@ -105,15 +101,13 @@ class ClickThenSave(EventJob):
             .join(keys_of(history.where(kind == SAVE), PAIR), list(PAIR))
         )
         timeline = lookup(history, touched, PAIR).where(time >= F.col("since") - lookback)
+        click = F.when(kind == CLICK, time)
         # A click sorts before a save, so one at the very moment of the save counts.
-        traced = previous_values(timeline, PAIR, [time, kind], click=F.when(kind == CLICK, time))
+        traced = previous_values(timeline.distinct(), PAIR, [time, kind], click=click)
         clicked_at = F.when(time - F.col("click") <= lookback, F.col("click")).alias("clicked_at")
         saves = traced.where((kind == SAVE) & (time >= F.col("since")))
         self._saves().upsert(saves.select(*PAIR, time.alias("saved_at"), clicked_at), label)
 
-    def still_needed(self, history: DataFrame, settled: Column) -> DataFrame:
-        return history.where(F.col("created_at") >= settled - F.lit(CLICK_TO_SAVE))
-
     def result(self) -> DataFrame:
         return self._saves().read()
 

@@ -9,18 +9,19 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tastesync.encoders.base import ModelEncoder
 from tastesync.sources import schemas
+from tastesync.sources.images import table_fetcher
 from tastesync.sources.inputs import Inputs
 from tastesync.streaming import queries, sql
 from tastesync.streaming.activity import CategoryActivity, TrendingItems
 from tastesync.streaming.latest import UserTastes, VectorWaits
-from tastesync.streaming.replay import replay
-from tastesync.streaming.sync import ItemSync
+from tastesync.streaming.sync import ItemSync, PhotoSearchSync
 from tastesync.streaming.visits import ClickThenSave, UserSessions
 from tastesync.sync.sinks import Sinks
 from tests.support.compare import assert_matches_sql, assert_rows, by_job
-from tests.support.doubles import FailingTable, SinkDown
-from tests.support.tables import embedding, interaction, vector, write_tables
+from tests.support.doubles import FailingTable, LengthModel, SinkDown
+from tests.support.tables import embedding, interaction, ppm, read_rows, vector, write_tables
 
 NOON = datetime(2025, 2, 3, 12)
 
@@ -41,9 +42,7 @@ def deliver(spark, tmp_path):
             if name in rows:
                 table = pa.Table.from_pylist(rows[name], to_arrow_schema(schemas.INPUTS[name]))
                 pq.write_table(table, folder / f"{uuid4().hex}.parquet")
-        query = job.start({name: landing.stream(name) for name in job.streamed})
-        query.awaitTermination()
-        return query
+        job.start({name: landing.stream(name) for name in job.streamed}).awaitTermination()
 
     return run
 
@@ -75,14 +74,34 @@ def test_a_replay_with_restarts_matches_sql(spark, awkward_dir, state, job, sql)
         (CategoryActivity, sql.HOURLY_CATEGORY_ACTIVITY),
         (UserSessions, sql.SESSIONS),
         (ClickThenSave, sql.SAVES_WITH_CLICKS),
+        (TrendingItems, sql.TRENDING_ITEMS),
     ],
-    ids=["activity", "sessions", "saves"],
+    ids=["activity", "sessions", "saves", "trends"],
 )
-def test_trimming_the_history_changes_no_result(spark, shop_dir, state, job_class, sql):
-    job = job_class(Inputs(spark, shop_dir), state)
-    job.batches_per_trim = 1
-    assert_matches_sql(replay(job, deliveries=2), sql, shop_dir)
-    assert job.history().read().count() < job.inputs["click_out"].count() / 10
+def test_files_that_land_in_reverse_and_a_stalled_log_change_no_result(
+    spark, awkward_dir, deliver, state, job_class, sql
+):
+    job = job_class(Inputs(spark, awkward_dir), state)
+    clicks, saves = (
+        sorted(read_rows(awkward_dir, log), key=lambda row: row["received_at"], reverse=True)
+        for log in ("click_out", "saved")
+    )
+    deliver(job, click_out=clicks[:150])
+    deliver(job, click_out=clicks[140:300], saved=saves[:20])
+    deliver(job, click_out=clicks[300:], saved=saves[20:])
+    assert_matches_sql(job.result(), sql, awkward_dir)
+
+
+def test_events_of_a_batch_that_is_run_again_count_once(spark, deliver, state):
+    class DiesBeforeRevising(UserSessions):
+        def revise(self, events, label):
+            raise SinkDown
+
+    inputs, click = Inputs(spark, None), interaction("u", "a", created=NOON)
+    with pytest.raises(StreamingQueryException, match="SinkDown"):
+        deliver(DiesBeforeRevising(inputs, state), click_out=[click])
+    deliver(job := UserSessions(inputs, state), click_out=[click])
+    assert_rows(job.result(), [("u", NOON, NOON, 1, 0, 1)])
 
 
 def test_a_late_event_merges_sessions_and_a_too_late_one_is_set_aside(spark, deliver, state):
@@ -108,14 +127,13 @@ def test_a_click_that_arrives_after_its_save_still_counts(spark, deliver, state)
     assert_rows(job.result(), [("u", "a", at(0), at(-2)), ("u", "a", at(1 + 24 * 60), at(1))])
 
 
-def test_a_clock_that_runs_ahead_does_not_move_the_watermark(spark, deliver, state):
+def test_a_clock_that_runs_ahead_shuts_out_no_later_row(spark, deliver, state):
     job = TrendingItems(Inputs(spark, None), state)
     ahead = interaction("u", "a", created=NOON + timedelta(days=300), received=NOON)
     deliver(job, click_out=[ahead, interaction("u", "b", created=NOON)])
     for user in ("v", "w"):
-        query = deliver(job, click_out=[interaction(user, "b", created=NOON, received=at(24 * 60))])
+        deliver(job, click_out=[interaction(user, "b", created=NOON, received=at(24 * 60))])
     assert_rows(job.result().select("item_id", "n_users"), [("a", 1), ("b", 3)] * 4)
-    assert query.lastProgress["eventTime"]["watermark"].startswith("2025-02-02T06:00")
 
 
 def test_clicks_wait_across_restarts_and_in_any_order(spark, deliver, state):
@@ -170,3 +188,36 @@ def test_item_sync_survives_a_failed_sink_and_retries_missing_vectors(
     assert_rows(sinks.user_vectors.read().select("namespace", "metadata.item_id", "id"), published)
     assert_rows(sinks.rejects.read().select("reason"), [("missing_user_id",)])
     assert job.waiting().isEmpty()
+
+
+def test_the_least_item_stores_a_shared_point_across_batches(spark, deliver, state, tmp_path):
+    folder = write_tables(
+        tmp_path / "inputs",
+        item_catalog=[dict(id=item, category_type=item) for item in "abc"],
+        item_vectors=[vector(c, "p", embedding(n), listing_id=c) for n, c in enumerate("abc", 1)],
+    )
+    sinks = Sinks.at(spark, str(tmp_path / "sinks"))
+    for minute, item in enumerate("bac"):
+        click = interaction("u", item, "p", at(minute))
+        deliver(ItemSync(Inputs(spark, folder), state, sinks), click_out=[click])
+    stored = sinks.user_vectors.read().select("metadata.item_id", "embedding")
+    assert_rows(stored, [("a", embedding(1))])
+    assert sinks.serving.read().count() == 3
+
+
+def test_photo_searches_reject_failures_and_reach_the_ledger_last(spark, deliver, state, tmp_path):
+    photos = [dict(url="good", status=200, content=ppm(1, 1, b"abc"))]
+    photos += [dict(url="denied", status=403)]
+    inputs = Inputs(spark, write_tables(tmp_path / "inputs", image_files=photos))
+    clients = table_fetcher(inputs["image_files"]), ModelEncoder(LengthModel)
+    searches = [dict(id=url, user_id="u", image_url=url) for url in ("good", "denied", "gone")]
+    sinks = Sinks.at(spark, str(tmp_path / "sinks"))
+
+    failing = replace(sinks, user_vectors=FailingTable(sinks.user_vectors, after_writing=False))
+    with pytest.raises(StreamingQueryException, match="SinkDown"):
+        deliver(PhotoSearchSync(inputs, state, failing, *clients), search_queries=searches)
+    assert sinks.ledger.read().isEmpty()
+
+    deliver(job := PhotoSearchSync(inputs, state, sinks, *clients))
+    assert_rows(job.result(), [("u", "good", "good", embedding(14))])
+    assert_rows(sinks.rejects.read().select("reason"), [("http_error",), ("unreachable",)])
