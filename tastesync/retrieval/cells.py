@@ -1,137 +1,146 @@
-"""Dividing each scope's vectors into cells of similar ones, so that a query can skip most."""
+"""A tree of cells of similar vectors, which lets a query skip most of its scope.
+
+The tree gains a level whenever the largest scope grows by the factor ``FANOUT``, so its leaves keep
+their size. Every level is a table. It is trained on all rows, and nothing of it is broadcast or
+collected.
+"""
 
 import math
-from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastesync.functions.keys import lot
+from tastesync.operators.joins import lookup
 from tastesync.operators.matrices import to_lists, to_unit_matrix
+from tastesync.operators.ranking import top_per_key
+from tastesync.retrieval import tiles
+from tastesync.scratch import checkpoint, materialize
 
-MIN_CELL_ROWS = 128
-
-# The limit over all scopes. It bounds the broadcast centroids and the training sample.
-MAX_CELLS = 8192
+CELL_ROWS = 128
+FANOUT = 128
 
-_SAMPLE_ROWS_PER_CELL = 48
+# A cell's number is its parent's times this, plus its place among its siblings.
+_MAX_CHILDREN = 256
+_TRAINING_BLOCK_ROWS = 8192
 _TRAINING_STEPS = 10
-_ROWS_AT_ONCE = 1024
-
-# Takes the cosines of some vectors to the centroids, and the centroids; marks the cells to visit.
-Rule = Callable[[np.ndarray, np.ndarray], np.ndarray]
-
-
-def nearest(count: int) -> Rule:
-    """Visit the ``count`` cells with the closest centroids."""
-
-    def rule(cosines: np.ndarray, _: np.ndarray) -> np.ndarray:
-        kept = min(count, cosines.shape[1])
-        marks = np.zeros(cosines.shape, dtype=bool)
-        np.put_along_axis(marks, np.argpartition(cosines, -kept, axis=1)[:, -kept:], True, axis=1)
-        return marks
-
-    return rule
-
 
-def border_within(reach: float) -> Rule:
-    """Visit the vector's own cell, and every cell whose border with it is within ``reach``."""
-
-    def rule(cosines: np.ndarray, centroids: np.ndarray) -> np.ndarray:
-        own = centroids[cosines.argmax(axis=1)]
-        apart = np.sqrt(np.maximum(2 - 2 * own @ centroids.T, 0))
-        return cosines.max(axis=1, keepdims=True) - cosines <= reach * apart + 1e-9
-
-    return rule
+_CELL = ["scope", "cell"]
+_QUERY = ["scope", "query"]
+_CENTROIDS = (
+    "scope string, cell long, block long, n_children long, lot long, vector array<double>,"
+    " weight double"
+)
 
 
 @dataclass(frozen=True)
-class Cells:
-    """The unit-length centroids of each large scope. Any other scope is one cell, number 0."""
+class CellTree:
+    """The ``items``, each with its leaf as ``cell``, and the ``levels`` from the top down.
 
-    centroids: Broadcast[Mapping[str, np.ndarray]]
+    A level lists its cells as the items of their parents: ``cell`` is the parent, ``item`` the
+    cell itself, ``vector`` its centroid and ``angle`` the largest one between that and a member.
+    """
+
+    items: DataFrame
+    levels: list[DataFrame]
 
     @classmethod
-    def train(cls, items: DataFrame) -> "Cells":
-        """Run k-means on a sample of each scope; about the square root of the rows in cells."""
-        n_items = items.count()
-        cell_rows = max(MIN_CELL_ROWS, 2 * math.sqrt(n_items), n_items / MAX_CELLS)
-        divided = (
-            items.groupBy("scope")
-            .agg(F.floor(F.count("*") / cell_rows).alias("n_cells"))
-            .where(F.col("n_cells") > 1)
-        )
-        drawn = items.select("scope", "vector", lot("item").alias("lot"))
-        sample = drawn.where(F.col("lot") < _SAMPLE_ROWS_PER_CELL / cell_rows)
-        # Neither the broadcast table nor the collected one can exceed MAX_CELLS rows.
-        trained = (
-            sample.join(F.broadcast(divided), "scope")
-            .groupBy("scope")
-            .applyInArrow(_spherical_k_means, "scope string, centroids array<array<double>>")
-            .collect()
-        )
-        centroids = {scope: np.array(rows) for scope, rows in trained}
-        return cls(items.sparkSession.sparkContext.broadcast(centroids))
-
-    def count_in(self, scope: str) -> int:
-        return len(self.centroids.value.get(scope, [0]))
-
-    def visiting_order(self, scope: str, vector: list[float]) -> list[int]:
-        """The scope's cells, from the nearest to the farthest."""
-        centroids = self.centroids.value.get(scope)
-        return [0] if centroids is None else np.argsort(-(centroids @ vector)).tolist()
-
-    def route(self, rows: DataFrame, **rules: Rule) -> DataFrame:
-        """Add, under each keyword, the array of the cells that its rule marks for the row."""
-        for name, rule in rules.items():
-            router = F.arrow_udf(_router(self.centroids, rule), "array<int>").asNondeterministic()
-            rows = rows.withColumn(name, router("scope", "vector"))
-        return rows
-
-
-def _router(shared: Broadcast, rule: Rule) -> Callable[[pa.Array, pa.Array], pa.Array]:
-    def route(scopes: pa.Array, vectors: pa.Array) -> pa.Array:
-        points, scopes = to_unit_matrix(vectors), scopes.dictionary_encode()
-        codes = scopes.indices.to_numpy()
-        routed, rows, cells = np.zeros(len(points), dtype=bool), [], []
-        for code, scope in enumerate(scopes.dictionary.to_pylist()):
-            if (centroids := shared.value.get(scope)) is None:
-                continue
-            for members in _in_parts(np.flatnonzero(codes == code)):
-                member, cell = np.nonzero(rule(points[members] @ centroids.T, centroids))
-                routed[members] = True
-                rows.append(members[member])
-                cells.append(cell)
-        undivided = np.flatnonzero(~routed)
-        rows = np.concatenate([*rows, undivided])
-        cells = np.concatenate([*cells, np.zeros_like(undivided)])
-        offsets = np.concatenate([[0], np.bincount(rows).cumsum()]).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, cells[rows.argsort(stable=True)].astype(np.int32))
-
-    return route
-
-
-def _spherical_k_means(sample: pa.Table) -> pa.Table:
-    points = to_unit_matrix(sample.sort_by("lot")["vector"])
+    def build(cls, items: DataFrame) -> "CellTree":
+        placed = _at_root(items)
+        largest = items.groupBy("scope").count().agg(F.max("count")).first()[0] or 0
+        n_leaves = max(largest / CELL_ROWS, 1)
+        depth = max(math.ceil(math.log(n_leaves, FANOUT)), 1)
+        levels = []
+        for below in reversed(range(depth)):
+            cell_rows = CELL_ROWS * n_leaves ** (below / depth)
+            centroids = materialize(_centroids(placed, cell_rows, largest))
+            members = placed.withColumnRenamed("item", "query")
+            homes = materialize(tiles.score_cells(members, centroids, tiles.best(1)))
+            spans = homes.groupBy("scope", "item").agg(F.acos(F.min("cosine")).alias("angle"))
+            levels.append(materialize(centroids.join(spans, ["scope", "item"])))
+            cells = homes.drop("cosine").toDF("scope", "item", "cell")
+            placed = checkpoint(items.join(cells, ["scope", "item"]))
+        return cls(placed, levels)
+
+    def descend(
+        self, queries: DataFrame, select: tiles.Selector, width: int | None = None
+    ) -> DataFrame:
+        """One row per query and leaf ``cell`` that ``select`` leads it to.
+
+        With a ``width``, a query follows only that many of the closest cells on each level, and
+        ``needed_width`` is the least that would still have led to the leaf.
+        """
+        visits = _at_root(queries).withColumn("needed_width", F.lit(1))
+        for depth, level in enumerate(self.levels):
+            steps = tiles.score_cells(visits, level, select)
+            if width:
+                order = [F.desc("cosine"), "item"]
+                steps = top_per_key(steps, _QUERY, order, width, "needed_width")
+            if width and depth:
+                above = visits.select(*_QUERY, "cell", F.col("needed_width").alias("above"))
+                steps = steps.withColumn("cell", F.expr(f"item div {_MAX_CHILDREN}"))
+                steps = steps.join(above, [*_QUERY, "cell"])
+                steps = steps.withColumn("needed_width", F.greatest("needed_width", "above"))
+            steps = steps.drop("cell", "cosine", "above").withColumnRenamed("item", "cell")
+            visits = queries.join(materialize(steps), _QUERY)
+        return visits
+
+    def nearest_cells(self, queries: DataFrame, width: int) -> DataFrame:
+        return self.descend(queries, tiles.best(width), width)
+
+
+def _at_root(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("cell", F.lit(0).cast("long"))
+
+
+def _centroids(placed: DataFrame, cell_rows: float, largest: int) -> DataFrame:
+    """Divide every cell into children of about ``cell_rows`` members.
+
+    Each block of a cell's rows is clustered on its own. The weighted centroids of several blocks
+    then form the next block, until one is left (Guha et al., 2003).
+    """
+    sizes = placed.groupBy(*_CELL).agg(
+        F.least(F.ceil(F.count("*") / cell_rows), F.lit(_MAX_CHILDREN)).alias("n_children"),
+        F.ceil(F.count("*") / _TRAINING_BLOCK_ROWS).alias("n_blocks"),
+    )
+    points = lookup(placed, sizes, _CELL).select(
+        *_CELL,
+        F.pmod(F.hash("item"), "n_blocks").alias("block"),
+        "n_children",
+        F.xxhash64("item").alias("lot"),
+        "vector",
+        F.lit(1.0).alias("weight"),
+    )
+    n_blocks = math.ceil(largest / _TRAINING_BLOCK_ROWS)
+    merged = _TRAINING_BLOCK_ROWS // _MAX_CHILDREN
+    while True:
+        points = points.groupBy(*_CELL, "block").applyInArrow(_spherical_k_means, _CENTROIDS)
+        if n_blocks <= 1:
+            child = F.col("cell") * _MAX_CHILDREN + F.col("lot")
+            return points.select(*_CELL, child.alias("item"), "vector")
+        points = points.withColumn("block", F.floor(F.col("block") / merged))
+        n_blocks = math.ceil(n_blocks / merged)
+
+
+def _spherical_k_means(block: pa.Table) -> pa.Table:
+    block = block.sort_by([("lot", "ascending"), ("weight", "descending")])
+    points, weights = to_unit_matrix(block["vector"]), block["weight"].to_numpy()
     _, first_copies = np.unique(points, axis=0, return_index=True)
-    centroids = points[np.sort(first_copies)[: sample["n_cells"][0].as_py()]]
+    centroids = points[np.sort(first_copies)[: block["n_children"][0].as_py()]]
     for _ in range(_TRAINING_STEPS):
+        nearest = (points @ centroids.T).argmax(axis=1)
         sums = np.zeros_like(centroids)
-        for part in _in_parts(points):
-            np.add.at(sums, (part @ centroids.T).argmax(axis=1), part)
+        np.add.at(sums, nearest, points * weights[:, None])
         lengths = np.linalg.norm(sums, axis=1, keepdims=True)
         np.divide(sums, lengths, out=centroids, where=lengths > 0)
+    shared = {name: block[name][: len(centroids)] for name in (*_CELL, "block", "n_children")}
     return pa.table(
         {
-            "scope": sample["scope"][:1],
-            "centroids": pa.ListArray.from_arrays([0, len(centroids)], to_lists(centroids)),
+            **shared,
+            "lot": np.arange(len(centroids)),
+            "vector": to_lists(centroids),
+            "weight": np.bincount(nearest, weights, len(centroids)),
         }
     )
-
-
-def _in_parts(rows: np.ndarray) -> list[np.ndarray]:
-    return np.split(rows, range(_ROWS_AT_ONCE, len(rows), _ROWS_AT_ONCE))

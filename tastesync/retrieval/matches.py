@@ -11,7 +11,6 @@ from tastesync.functions.vectors import is_nonzero
 from tastesync.insights.profiles import tastes
 from tastesync.retrieval.copies import thinned_for_exclusions, thinned_for_one_skip
 from tastesync.retrieval.search import approximate_matches, exact_matches, similar_pairs
-from tastesync.scratch import checkpoint
 
 
 def similar_items(item_vectors: DataFrame, count: int, recall: float) -> DataFrame:
@@ -50,8 +49,8 @@ def new_items_for_users(
     indexed_at = F.col("metadata.created_at")
     newest = item_vectors.agg(F.max(indexed_at)).first()[0]
     new = item_vectors.where(indexed_at >= moment(newest - max_age) if newest else F.lit(False))
-    queries = checkpoint(global_queries(tastes(user_vectors), "user_id", "taste"))
-    items = checkpoint(_whole_index(new))
+    queries = global_queries(tastes(user_vectors), "user_id", "taste")
+    items = _whole_index(new)
     return _matches(exact_matches(queries, items, count, _held(user_vectors)), "user_id")
 
 

@@ -3,22 +3,24 @@
 import logging
 import math
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastesync.functions.keys import fingerprint, lot
+from tastesync.operators.counts import union_all
 from tastesync.operators.joins import lookup, without
 from tastesync.operators.ranking import first_per_key, top_per_key
-from tastesync.retrieval.cells import Cells, border_within, nearest
-from tastesync.retrieval.tiles import at_least, best, score_cells
+from tastesync.retrieval import tiles
+from tastesync.retrieval.cells import CellTree
 from tastesync.scratch import checkpoint, materialize
 
 logger = logging.getLogger(__name__)
 
-# The expected size of the sample that is answered exactly and then collected.
+# With this many queries, a recall is measured to about one point, whatever the size of the index.
 CALIBRATION_QUERIES = 400
 
+_FIRST_CALIBRATION_WIDTH = 64
+_WIDENING = 4
 _QUERY = ["scope", "query"]
 
 
@@ -28,11 +30,15 @@ def exact_matches(
     """Each query's ``count`` most similar items; ties go to the least item key.
 
     Returns ``scope``, ``query``, ``item``, ``cosine`` and ``match_rank``. ``excluded`` lists
-    further ``(query, tag)`` pairs to skip. Every query is scored against its whole scope, so the
-    arithmetic grows with the product of the two sides; keep one of them small.
+    further ``(query, tag)`` pairs to skip. A query's nearest cells give a first answer. After that
+    it visits only the cells that, by their centroid and radius, could hold an item as good.
     """
-    queries, items = (rows.withColumn("cell", F.lit(0)) for rows in (queries, items))
-    return _best_in_cells(queries, items, count, excluded)
+    queries, tree = checkpoint(queries), CellTree.build(checkpoint(items))
+    first = _best_in_cells(tree.nearest_cells(queries, 2), tree.items, count, excluded)
+    last = first.where(F.col("match_rank") == count).select(*_QUERY, "cosine")
+    bounded = queries.join(materialize(last), _QUERY, "left")
+    bounded = bounded.withColumn("angle", F.acos(F.coalesce("cosine", F.lit(-1)))).drop("cosine")
+    return _best_in_cells(tree.descend(bounded, tiles.overlapping), tree.items, count, excluded)
 
 
 def approximate_matches(
@@ -41,30 +47,29 @@ def approximate_matches(
     count: int,
     recall: float,
     excluded: DataFrame | None = None,
+    calibration_queries: int = CALIBRATION_QUERIES,
 ) -> DataFrame:
     """As ``exact_matches``, but finding only about the share ``recall`` of the true matches.
 
-    A query searches its nearest cells. How many is measured on the data, from the exact answers
-    to a sample of the queries. A query left with too few matches is then answered exactly.
+    A query searches its nearest cells. How many is measured on the data, against brute force for
+    about ``calibration_queries`` of the queries. A query left with too few matches searches more
+    and more cells, until it has enough or there are no more.
     """
-    queries, items = checkpoint(queries), checkpoint(items)
-    cells = Cells.train(items)
-    if not cells.centroids.value:
-        return exact_matches(queries, items, count, excluded)
-    items = checkpoint(cells.route(items, cell=nearest(1)).withColumn("cell", F.col("cell")[0]))
-
-    probes = _probes_for(recall, cells, queries, items, count, excluded)
-    logger.info("searching %d cells per query for a recall of %.2f", probes, recall)
-    routed = checkpoint(cells.route(queries, cell=nearest(probes)))
-    visits = routed.withColumn("cell", F.explode("cell"))
-    found = materialize(_best_in_cells(visits, items, count, excluded))
-
-    partly_searched = [scope for scope in cells.centroids.value if cells.count_in(scope) > probes]
-    filled = found.where(F.col("match_rank") == count)
-    short = without(queries.where(F.col("scope").isin(partly_searched)), filled, _QUERY)
-    if short.isEmpty():
-        return found
-    return without(found, short, _QUERY).unionByName(exact_matches(short, items, count, excluded))
+    queries, tree = checkpoint(queries), CellTree.build(checkpoint(items))
+    sample = materialize(queries.where(lot(*_QUERY) * queries.count() <= calibration_queries))
+    width = _width_for(recall, tree, sample, count, excluded)
+    logger.info("searching %d cells per query for a recall of %.2f", width, recall)
+
+    answers = []
+    while True:
+        visits = tree.nearest_cells(queries, width)
+        found = materialize(_best_in_cells(visits, tree.items, count, excluded))
+        cut_short = visits.where(F.col("needed_width") == width).select(*_QUERY).distinct()
+        short = materialize(without(cut_short, found.where(F.col("match_rank") == count), _QUERY))
+        if short.isEmpty():
+            return union_all([*answers, found])
+        answers.append(without(found, short, _QUERY))
+        queries, width = checkpoint(queries.join(short, _QUERY, "left_semi")), width * _WIDENING
 
 
 def similar_pairs(items: DataFrame, min_cosine: float) -> DataFrame:
@@ -88,21 +93,15 @@ def similar_pairs(items: DataFrame, min_cosine: float) -> DataFrame:
 def _pairs_across_borders(items: DataFrame, min_cosine: float) -> DataFrame:
     """Each similar pair once, as ``(scope, left, right, cosine)``.
 
-    Two such unit vectors lie within some distance of each other. If they fall into different
-    cells, one is within half that distance of the border and visits the other: none is missed.
+    Two such unit vectors lie within some distance of each other. If a border runs between them,
+    one is within half that distance of it and visits the other side. A pair can be missed only if
+    it is parted in this way on more than one level of the tree.
     """
-    cells = Cells.train(items)
+    tree = CellTree.build(items)
     reach = math.sqrt(2 - 2 * min_cosine) / 2
-    routed = checkpoint(cells.route(items, home=nearest(1), visited=border_within(reach)))
-    visitors = routed.select(
-        "scope",
-        F.explode("visited").alias("cell"),
-        F.col("item").alias("query"),
-        "vector",
-        F.array("tag").alias("skip"),
-    )
-    residents = routed.withColumn("cell", F.col("home")[0])
-    found = score_cells(visitors, residents, at_least(min_cosine))
+    queries = items.select("scope", "item", "vector", F.array("tag"))
+    visits = tree.descend(queries.toDF(*_QUERY, "vector", "skip"), tiles.border_within(reach))
+    found = tiles.score_cells(visits, tree.items, tiles.at_least(min_cosine))
     ends = F.least("query", "item").alias("left"), F.greatest("query", "item").alias("right")
     return materialize(found.groupBy("scope", *ends).agg(F.max("cosine").alias("cosine")))
 
@@ -110,29 +109,22 @@ def _pairs_across_borders(items: DataFrame, min_cosine: float) -> DataFrame:
 def _best_in_cells(
     queries: DataFrame, items: DataFrame, count: int, excluded: DataFrame | None
 ) -> DataFrame:
-    candidates = score_cells(queries, items, best(count), excluded)
+    candidates = tiles.score_cells(queries, items, tiles.best(count), excluded)
     return top_per_key(candidates, _QUERY[::-1], [F.desc("cosine"), "item"], count, "match_rank")
 
 
-def _probes_for(
-    recall: float,
-    cells: Cells,
-    queries: DataFrame,
-    items: DataFrame,
-    count: int,
-    excluded: DataFrame | None,
+def _width_for(
+    recall: float, tree: CellTree, sample: DataFrame, count: int, excluded: DataFrame | None
 ) -> int:
-    """The fewest nearest cells that hold the share ``recall`` of sample queries' true matches."""
-    sample = materialize(queries.where(lot(*_QUERY) * queries.count() <= CALIBRATION_QUERIES))
-    located = items.withColumn("item", F.struct("cell", "item"))
-    answers = (
-        exact_matches(sample, located, count, excluded)
-        .groupBy(*_QUERY)
-        .agg(F.collect_list("item.cell").alias("true_cells"))
-        .join(sample, _QUERY)
-    )
-    needed = []
-    for answer in answers.select("scope", "vector", "true_cells").collect():
-        order = cells.visiting_order(answer.scope, answer.vector)
-        needed += [order.index(cell) + 1 for cell in answer.true_cells]
-    return int(np.quantile(needed or [1], recall, method="higher"))
+    """The fewest nearest cells that hold the share ``recall`` of the sample's true matches."""
+    located = tree.items.withColumn("item", F.struct("cell", "item"))
+    undivided = (rows.withColumn("cell", F.lit(0)) for rows in (sample, located))
+    truth = materialize(_best_in_cells(*undivided, count, excluded).select(*_QUERY, "item.cell"))
+    width = _FIRST_CALIBRATION_WIDTH
+    while True:
+        reached = truth.join(tree.nearest_cells(sample, width), [*_QUERY, "cell"], "left")
+        widths = F.coalesce("needed_width", F.lit(width + 1))
+        needed = math.ceil(reached.agg(F.percentile(widths, recall)).first()[0] or 1)
+        if needed <= width:
+            return needed
+        width *= _WIDENING

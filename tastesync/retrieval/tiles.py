@@ -5,11 +5,12 @@ one block of each. However full a cell is, a task holds one tile and emits only
 """
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
@@ -20,17 +21,31 @@ from tastesync.scratch import materialize
 
 BLOCK_ROWS = 2048
 
-# Takes a tile's scores and gives the row and column numbers of the pairs to keep.
-Selector = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
-
 _CELL = ["scope", "cell"]
 _TILE = [*_CELL, "query_block", "item_block"]
 
+# Angles near zero are known only to about the square root of the rounding error.
+_ANGLE_TOLERANCE = 1e-6
+
+
+class Tile(NamedTuple):
+    """The rows of a tile, the items' unit vectors, and the cosine of every query and item."""
+
+    queries: pa.Table
+    items: pa.Table
+    directions: np.ndarray
+    scores: np.ndarray
+
+
+# Gives the row and column numbers of the pairs to keep.
+Selector = Callable[[Tile], tuple[np.ndarray, np.ndarray]]
+
 
 def best(count: int) -> Selector:
     """Keep each query's ``count`` best items; of equal ones, those with the least keys."""
 
-    def select(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def select(tile: Tile) -> tuple[np.ndarray, np.ndarray]:
+        scores = tile.scores
         n_queries, n_items = scores.shape
         kept = min(count, n_items)
         # Items are in key order. This slope outweighs rounding noise and nothing else.
@@ -42,7 +57,25 @@ def best(count: int) -> Selector:
 
 
 def at_least(cosine: float) -> Selector:
-    return lambda scores: np.nonzero(scores >= cosine)
+    return lambda tile: np.nonzero(tile.scores >= cosine)
+
+
+def border_within(reach: float) -> Selector:
+    """Keep each query's nearest centroid, and all whose border with that is within ``reach``."""
+
+    def select(tile: Tile) -> tuple[np.ndarray, np.ndarray]:
+        own = tile.directions[tile.scores.argmax(axis=1)]
+        apart = np.sqrt(np.maximum(2 - 2 * own @ tile.directions.T, 0))
+        behind = tile.scores.max(axis=1, keepdims=True) - tile.scores
+        return np.nonzero(behind <= reach * apart + 1e-9)
+
+    return select
+
+
+def overlapping(tile: Tile) -> tuple[np.ndarray, np.ndarray]:
+    """Keep the pairs whose cones meet. Each row's ``angle`` is how far its cone opens."""
+    reach = np.add.outer(tile.queries["angle"].to_numpy(), tile.items["angle"].to_numpy())
+    return np.nonzero(np.arccos(tile.scores.clip(-1, 1)) <= reach + _ANGLE_TOLERANCE)
 
 
 def score_cells(
@@ -52,6 +85,7 @@ def score_cells(
 
     Both tables have a ``cell`` column; a query has one row for each cell that it searches.
     ``excluded`` holds ``(query, tag)`` rows, for queries that skip too many tags for one array.
+    The columns ``skip`` and ``tag`` may be absent, and an ``angle`` is passed on to ``select``.
     """
     grid = materialize(
         count_each(_CELL, n_queries=queries, n_items=items)
@@ -67,14 +101,17 @@ def score_cells(
     items = items.withColumn("query_block", _every_block("query"))
 
     pairs = StructType([queries.schema["scope"], queries.schema["query"], items.schema["item"]])
-    query_tiles = queries.select(*_TILE, "query", "vector", "skip").groupBy(*_TILE)
-    item_tiles = items.select(*_TILE, "item", "vector", "tag")
-    item_tiles = item_tiles.toDF(*item_tiles.columns).groupBy(*_TILE)
+    query_tiles, item_tiles = _tiled(queries, "query", "skip"), _tiled(items, "item", "tag")
     return query_tiles.cogroup(item_tiles).applyInArrow(
         lambda left, right: _score_tile(left, right, select), pairs.add("cosine", DoubleType())
     )
 
 
+def _tiled(rows: DataFrame, *own: str) -> GroupedData:
+    needed = [name for name in (*_TILE, "vector", "angle", *own) if name in rows.columns]
+    return rows.select(*needed).toDF(*needed).groupBy(*_TILE)
+
+
 def _blocks(rows: str) -> Column:
     return F.ceil(F.col(rows) / BLOCK_ROWS)
 
@@ -106,8 +143,9 @@ def _score_tile(queries: pa.Table, items: pa.Table, select: Selector) -> pa.Tabl
         items = _in_key_order(items)
         left, right = to_unit_matrix(queries["vector"]), to_unit_matrix(items["vector"])
         scores = left @ right.T
-        scores[_skipped(queries["skip"].combine_chunks(), items["tag"])] = -np.inf
-        rows, columns = select(scores)
+        if "skip" in queries.column_names and "tag" in items.column_names:
+            scores[_skipped(queries["skip"].combine_chunks(), items["tag"])] = -np.inf
+        rows, columns = select(Tile(queries, items, right, scores))
         allowed = np.isfinite(scores[rows, columns])
         rows, columns = rows[allowed], columns[allowed]
         cosines = _pairwise_dots(left, right, rows, columns)

@@ -1,9 +1,12 @@
 from collections import defaultdict
+from functools import partial
 
 import numpy as np
+import pandas as pd
+import pytest
 
 from tastesync.encoders.sql import QUERY_TEXT_EMBEDDINGS
-from tastesync.retrieval import queries, sql, tiles
+from tastesync.retrieval import cells, queries, search, sql, tiles
 from tests.support.compare import assert_matches_sql, assert_rows, by_job, rows_of, run_sql
 from tests.support.tables import DIMENSION, embedding, read_rows, vector, write_tables
 
@@ -100,7 +103,7 @@ def test_similar_items_when_a_third_are_copies_under_one_listing(spark, tmp_path
     assert similar_items_recall(spark, write_tables(tmp_path, item_vectors=rows)) >= 0.9
 
 
-def test_a_query_whose_cells_offer_too_few_matches_is_answered_exactly(spark, tmp_path):
+def test_a_query_whose_cells_offer_too_few_matches_searches_more_of_them(spark, tmp_path):
     # Two tight clusters, one per listing: nothing in a vector's own cell is a candidate.
     noise = np.random.default_rng(0).integers(-9, 9, (300, DIMENSION)) / 1024
     rows = [
@@ -110,6 +113,39 @@ def test_a_query_whose_cells_offer_too_few_matches_is_answered_exactly(spark, tm
     similar_items_recall(spark, write_tables(tmp_path, item_vectors=rows), recall=0.0)
 
 
+def test_a_tree_of_several_levels_keeps_recall_and_exactness(spark, shop_dir, monkeypatch):
+    monkeypatch.setattr(cells, "CELL_ROWS", 4)
+    monkeypatch.setattr(cells, "FANOUT", 8)
+    assert similar_items_recall(spark, shop_dir) >= 0.9
+    monkeypatch.setattr(cells, "CELL_ROWS", 1)
+    monkeypatch.setattr(cells, "FANOUT", 3)
+    exact = queries.new_listing_matches(spark, shop_dir)
+    assert_matches_sql(exact, sql.NEW_LISTING_MATCHES, shop_dir)
+
+
+@pytest.mark.parametrize(
+    "find", [search.exact_matches, partial(search.approximate_matches, recall=0.9)]
+)
+def test_scored_pairs_grow_far_slower_than_queries_times_items(spark, monkeypatch, find):
+    score_cells, scored = tiles.score_cells, []
+
+    def counting(left, right, *more):
+        asking, held = (dict(rows.groupBy("cell").count().collect()) for rows in (left, right))
+        scored[-1] += sum(count * held.get(cell, 0) for cell, count in asking.items())
+        return score_cells(left, right, *more)
+
+    monkeypatch.setattr(tiles, "score_cells", counting)
+    rng = np.random.default_rng(0)
+    for size in (2_000, 10_000):
+        points = rng.normal(size=(size // 200, 16)).repeat(200, axis=0)
+        points += rng.normal(0, 0.05, points.shape)
+        rows = pd.DataFrame(dict(scope="", item=range(size), vector=points.tolist()))
+        items = spark.createDataFrame(rows)
+        scored.append(0)
+        assert find(items.withColumnRenamed("item", "query"), items, 3).count() == 3 * size
+    assert scored[1] < 12 * scored[0] and scored[1] < 0.2 * size**2
+
+
 def test_user_matches_recall(spark, any_dir):
     found = by_query(queries.user_item_matches_approx(spark, any_dir))
     truth, collections = BruteForce(any_dir), defaultdict(dict)
