@@ -2,41 +2,33 @@
 
 import math
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastesync.functions.vectors import divided, length, vector_sum
-from tastesync.operators.joins import lookup
-from tastesync.operators.ordered import running_totals
+from tastesync.functions.vectors import length
+from tastesync.learning.factors import factorize
 from tastesync.retrieval.matches import global_items, global_queries
 from tastesync.retrieval.search import approximate_matches
-from tastesync.scratch import checkpoint, materialize
+from tastesync.scratch import materialize
 
-FACTORS = 16
 RECALL = 0.9
 
 # The weight of an item's popularity in its score. It decides only where the factors say nothing.
 POPULARITY_WEIGHT = 1e-8
 
-_MIN_BLOCKS = 8
-_PAIRS_PER_BLOCK = 5_000_000
 _RANKING = ("user_id", "item_rank", "item_id", "score")
 
 
-def rank_unseen_items(
-    pairs: DataFrame, count: int, max_pairs_per_part: int = 100_000, seed: int = 0
-) -> DataFrame:
+def rank_unseen_items(pairs: DataFrame, count: int, seed: int = 0) -> DataFrame:
     """For each user of the distinct ``(user_id, item_id)`` pairs, ``count`` items they lack.
 
     Scores come from implicit-feedback ALS, and the best are found by similarity search rather
     than by scoring every user against every item.
     """
     pairs = materialize(pairs)
-    n_pairs = pairs.count()
-    if not n_pairs:
+    if pairs.isEmpty():
         return pairs.select("user_id", F.lit(1), "item_id", F.lit(0.0)).toDF(*_RANKING)
-    users, items = _factorize(pairs, n_pairs, max_pairs_per_part, seed)
+    users, items = _with_popularity(*factorize(pairs, seed=seed))
 
     # One more coordinate gives all items the same length, and then cosines rank as products do.
     longest = items.agg(F.max(length("factors"))).first()[0]
@@ -53,56 +45,10 @@ def rank_unseen_items(
     return found.select("query", "match_rank", "item", "cosine").toDF(*_RANKING)
 
 
-def _factorize(
-    pairs: DataFrame, n_pairs: int, max_pairs_per_part: int, seed: int
-) -> tuple[DataFrame, DataFrame]:
-    """The ``factors`` of each user and each item.
-
-    ALS solves a user or an item inside one task. One with very many pairs is therefore trained
-    as several parts, each with a share of its pairs, and put together again afterwards.
-    """
-    sides = {"user_id": "item_id", "item_id": "user_id"}
-    parts = {side: _numbered_parts(pairs, side, max_pairs_per_part) for side in sides}
-    ratings = pairs
-    for side, other in sides.items():
-        part = F.col("last_part") - F.pmod(F.xxhash64(other), F.col("n_parts"))
-        placed = lookup(ratings, parts[side], [side])
-        ratings = placed.select(*ratings.columns, part.alias(f"{side}_part"))
-
-    blocks = max(_MIN_BLOCKS, n_pairs // _PAIRS_PER_BLOCK)
-    model = ALS(
-        userCol="user_id_part",
-        itemCol="item_id_part",
-        implicitPrefs=True,
-        rank=FACTORS,
-        alpha=5.0,
-        regParam=0.5,
-        maxIter=6,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
-        seed=seed,
-    ).fit(checkpoint(ratings.select("user_id_part", "item_id_part", F.lit(1).alias("rating"))))
-
-    def summed(side: str, learned: DataFrame) -> DataFrame:
-        ids = F.sequence(F.col("last_part") - F.col("n_parts") + 1, F.col("last_part"))
-        trained = parts[side].withColumn("id", F.explode(ids)).join(learned, "id")
-        return trained.groupBy(side, "n_pairs", "n_parts").agg(
-            vector_sum("features", FACTORS).alias("total")
-        )
-
-    # A user's parts sample one taste and are averaged; an item's split its appeal and are added.
+def _with_popularity(users: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Add one factor, whose product is the item's weighted popularity."""
     prior = math.sqrt(POPULARITY_WEIGHT)
-    users = summed("user_id", model.userFactors).select(
-        "user_id", F.array_append(divided("total", "n_parts"), prior).alias("factors")
-    )
-    items = summed("item_id", model.itemFactors).select(
-        "item_id", F.array_append("total", prior * F.log1p("n_pairs")).alias("factors")
+    return (
+        users.withColumn("factors", F.array_append("factors", prior)),
+        items.withColumn("factors", F.array_append("factors", prior * F.log1p("n_pairs"))),
     )
-    return users, materialize(items)
-
-
-def _numbered_parts(pairs: DataFrame, side: str, max_pairs_per_part: int) -> DataFrame:
-    """Give each user or item ``n_parts`` consecutive numbers that end at ``last_part``."""
-    sizes = pairs.groupBy(side).agg(F.count("*").alias("n_pairs"))
-    sizes = sizes.withColumn("n_parts", F.ceil(F.col("n_pairs") / max_pairs_per_part))
-    return materialize(running_totals(sizes, [], [side], last_part=F.col("n_parts")))

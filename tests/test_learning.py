@@ -5,7 +5,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tastesync.learning import queries
+from tastesync.learning import factors, queries
 from tastesync.learning.queries import LOG_CUTOFF
 from tastesync.learning.ranking import rank_unseen_items
 from tests.support.compare import assert_rows, rows_of
@@ -93,16 +93,20 @@ def test_save_propensity_ranks_later_saves_without_seeing_them(spark, shop_dir,
     assert_rows(queries.save_propensity(spark, write_tables(tmp_path, **tables)), rows_of(result))
 
 
-@pytest.mark.parametrize("split_heavy_keys", [False, True])
-def test_item_ranking_is_complete_and_beats_popularity(spark, shop_dir, split_heavy_keys):
+def test_factors_do_not_depend_on_how_a_heavy_user_is_divided(spark, monkeypatch):
+    pairs = {(f"u{n % 3 and n % 50}", f"i{n * 7 % 101}") for n in range(300)}
+    pairs = spark.createDataFrame(sorted(pairs), "user_id string, item_id string")
+    whole = [rows_of(side) for side in factors.factorize(pairs, iterations=1)]
+    monkeypatch.setattr(factors, "PAIRS_PER_PART", 2)
+    for side, expected in zip(factors.factorize(pairs, iterations=1), whole):
+        assert_rows(side, expected)
+
+
+def test_item_ranking_is_complete_and_beats_popularity(spark, shop_dir):
     log = timed_pairs(shop_dir, "click_out", "saved")
     known = {(user, item) for user, item, time in log if time < LOG_CUTOFF}
     later = {(user, item) for user, item, time in log if time >= LOG_CUTOFF}
-    if split_heavy_keys:
-        pairs = spark.createDataFrame(sorted(known), "user_id string, item_id string")
-        ranking = rank_unseen_items(pairs, 10, max_pairs_per_part=30)
-    else:
-        ranking = queries.collaborative_item_ranking(spark, shop_dir)
+    ranking = queries.collaborative_item_ranking(spark, shop_dir)
 
     lists = defaultdict(list)
     for row in sorted(ranking.collect()):
