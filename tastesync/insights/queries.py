@@ -3,8 +3,11 @@
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tastesync.functions.time import moment
 from tastesync.insights import graph, journeys, profiles, sketches
+from tastesync.insights.backtest import backtest_collections
 from tastesync.insights.representatives import representative_vectors
 from tastesync.operators.bloom import build_filter, flag_maybe_present
 from tastesync.operators.joins import keys_of
@@ -21,6 +24,15 @@ def user_taste_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.tastes(Inputs(spark, data_dir)["user_vectors"])
 
 
+def collection_backtest(
+    spark: SparkSession, data_dir: str, since: datetime = datetime(2025, 1, 21)
+) -> DataFrame:
+    """Whether each collection predicts its user's clicks and saves ``since`` better than chance."""
+    inputs = Inputs(spark, data_dir)
+    later = read_log(inputs).where(F.col("received_at") >= moment(since))
+    return backtest_collections(inputs["user_vectors"], inputs["item_vectors"], later)
+
+
 def user_category_affinity(
     spark: SparkSession,
     data_dir: str,

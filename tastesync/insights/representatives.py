@@ -1,70 +1,25 @@
 """A few well-spread vectors per user, chosen by farthest-first traversal."""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastesync.functions.vectors import distance
 from tastesync.operators.counts import union_all
 from tastesync.operators.joins import lookup
-from tastesync.operators.matrices import to_matrix
 from tastesync.operators.ranking import first_per_key
 from tastesync.scratch import checkpoint, materialize
 
-_PICKS = "user_id string, pick_no int, point_id string, distance double, n_members long"
 
-
-def representative_vectors(
-    user_vectors: DataFrame, picks: int, max_in_task: int = 20_000
-) -> DataFrame:
+def representative_vectors(user_vectors: DataFrame, picks: int) -> DataFrame:
     """Up to ``picks`` vectors per user: the least id, then each time the farthest from all picks.
 
     Ties go to the least id. ``distance`` is how far a pick lay from the earlier ones, and
     ``n_members`` counts the vectors nearest to it, ties going to the earlier pick.
 
-    A collection of at most ``max_in_task`` vectors is traversed inside one task. Larger ones
-    stay spread over the cluster and take one pass per pick.
+    Collections stay spread over the cluster, and all of them take one pass per pick together.
     """
     vectors = user_vectors.select("namespace", "id", "embedding")
     vectors = vectors.toDF("user_id", "point_id", "embedding")
-    large = materialize(vectors.groupBy("user_id").count().where(F.col("count") > max_in_task))
-    if large.isEmpty():
-        return _traverse_in_tasks(vectors, picks)
-    of_small = _traverse_in_tasks(lookup(vectors, large, ["user_id"], "left_anti"), picks)
-    of_large = _traverse_in_passes(lookup(vectors, large, ["user_id"], "left_semi"), picks)
-    return of_small.unionByName(of_large)
-
-
-def _traverse_in_tasks(vectors: DataFrame, picks: int) -> DataFrame:
-    return vectors.groupBy("user_id").applyInArrow(lambda rows: _traverse(rows, picks), _PICKS)
-
-
-def _traverse(collection: pa.Table, picks: int) -> pa.Table:
-    collection = collection.sort_by("point_id")
-    points = to_matrix(collection["embedding"])
-    gaps, nearest = np.full(len(points), np.inf), np.zeros(len(points), dtype=int)
-    unpicked, rows, distances = np.ones(len(points), dtype=bool), [], []
-    for pick in range(min(picks, len(points))):
-        row = np.where(unpicked, gaps, -1).argmax()
-        rows.append(row)
-        distances.append(gaps[row] if pick else None)
-        unpicked[row] = False
-        to_pick = np.linalg.norm(points - points[row], axis=1)
-        nearest[to_pick < gaps] = pick
-        gaps = np.minimum(gaps, to_pick)
-    return pa.table(
-        {
-            "user_id": collection["user_id"][: len(rows)],
-            "pick_no": np.arange(1, len(rows) + 1, dtype=np.int32),
-            "point_id": collection["point_id"].take(np.array(rows)),
-            "distance": pa.array(distances, pa.float64()),
-            "n_members": np.bincount(nearest, minlength=len(rows)),
-        }
-    )
-
-
-def _traverse_in_passes(vectors: DataFrame, picks: int) -> DataFrame:
     state = vectors.withColumns(
         {"distance": F.lit(None).cast("double"), "nearest": F.lit(1), "picked": F.lit(False)}
     )

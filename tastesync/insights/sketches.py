@@ -13,8 +13,9 @@ from tastesync.operators.joins import lookup
 # 2^14 registers: a sketch takes at most about 8 KB and its standard error is 0.8%.
 HLL_LOG_REGISTERS = 14
 
-# A frequent-items sketch of this size is off by less than 0.025% of the rows it has seen.
-TRACKED_VALUES = 10_000
+# A frequent-items sketch that tracks this many values for each one that can be heavy is off by
+# less than a twentieth of a heavy value's rows.
+TRACKED_PER_HEAVY_VALUE = 50
 
 # The sketches of all input tasks are merged in this many tasks before they meet in one.
 MERGE_TASKS = 64
@@ -47,10 +48,12 @@ def weekly_reach(daily_sketches: DataFrame) -> DataFrame:
 def heavy_values(rows: DataFrame, columns: Sequence[str], min_share: float) -> DataFrame:
     """The values estimated to fill at least ``min_share`` of a column's non-empty rows.
 
-    It reads the rows once and shuffles only sketches.
+    It reads the rows once and shuffles only sketches, whose size follows from ``min_share``.
+    Spark refuses one of over a million values, so the share cannot be below 0.005%.
     """
     values = rows.unpivot([], list(columns), "key_column", "key_value").where(present("key_value"))
-    sketch = F.call_function("approx_top_k_accumulate", F.col("key_value"), F.lit(TRACKED_VALUES))
+    tracked = math.ceil(TRACKED_PER_HEAVY_VALUE / min_share)
+    sketch = F.call_function("approx_top_k_accumulate", F.col("key_value"), F.lit(tracked))
     partial = (
         values.withColumn("merge_task", F.spark_partition_id() % MERGE_TASKS)
         .groupBy("key_column", "merge_task")
@@ -61,7 +64,7 @@ def heavy_values(rows: DataFrame, columns: Sequence[str], min_share: float) -> D
         F.sum("n").alias("n_total"),
     )
     # No more than 1 / min_share values can be heavy; twice that leaves room for the error.
-    at_most = F.lit(min(math.ceil(2 / min_share), TRACKED_VALUES))
+    at_most = F.lit(math.ceil(2 / min_share))
     top = F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), at_most))
     estimates = merged.select("key_column", top.alias("key_value", "n_rows"), "n_total")
     return estimates.where(F.col("n_rows") >= F.col("n_total") * min_share)

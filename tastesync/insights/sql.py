@@ -15,6 +15,29 @@ FROM (
 )
 """
 
+BACKTESTED_TASTES = f"""
+WITH items AS (
+    SELECT namespace, id, embedding::DOUBLE[] AS vector FROM item_vectors
+    WHERE list_dot_product(vector, vector) > 0
+),
+users AS (FROM ({TASTES}) WHERE list_dot_product(taste, taste) > 0),
+later AS (
+    SELECT DISTINCT user_id, point_id AS id FROM ({INTERACTION_LOG}) AS l
+    WHERE received_at >= '2025-01-21'
+      AND NOT EXISTS (FROM user_vectors AS u WHERE u.namespace = l.user_id AND u.id = l.point_id)
+),
+chance AS (
+    SELECT user_id, namespace, avg(list_cosine_similarity(taste, vector)) AS level
+    FROM users, items GROUP BY ALL
+)
+SELECT user_id, count(*) AS n_points, avg(list_cosine_similarity(taste, vector)) AS cosine,
+       avg(level) AS baseline
+FROM later
+JOIN (FROM items QUALIFY row_number() OVER (PARTITION BY id ORDER BY namespace) = 1) USING (id)
+JOIN users USING (user_id) JOIN chance USING (user_id, namespace)
+GROUP BY user_id
+"""
+
 CATEGORY_AFFINITY = f"""
 WITH categories AS (
     SELECT id AS item_id, category_type FROM item_catalog WHERE category_type <> ''

@@ -5,15 +5,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tastesync.insights import queries, sql
-from tastesync.insights.representatives import representative_vectors
 from tastesync.insights.sketches import heavy_values
-from tastesync.sources.inputs import Inputs
 from tests.support.compare import assert_matches_sql, assert_rows, by_job, rows_of, run_sql
-from tests.support.tables import read_rows
+from tests.support.tables import embedding, interaction, read_rows, vector, write_tables
 
 
 @by_job(
     (queries.user_taste_vectors, sql.TASTES),
+    (queries.collection_backtest, sql.BACKTESTED_TASTES),
     (queries.user_category_affinity, sql.CATEGORY_AFFINITY),
     (queries.user_taste_drift, sql.WEEKLY_DRIFT),
     (queries.search_click_attribution, sql.ATTRIBUTED_CLICKS),
@@ -51,9 +50,27 @@ def test_representatives_match_brute_force(spark, any_dir):
     assert_rows(queries.user_representative_vectors(spark, any_dir), farthest_first(any_dir))
 
 
-def test_collections_too_large_for_a_task_get_the_same_representatives(spark, any_dir):
-    vectors = Inputs(spark, any_dir)["user_vectors"]
-    assert_rows(representative_vectors(vectors, 5, max_in_task=2), farthest_first(any_dir))
+def test_representatives_when_one_user_holds_a_third_of_the_vectors(spark, tmp_path):
+    rows = [vector(f"u{n % 3 and n % 40}", f"p{n}", embedding(n % 7, n % 11)) for n in range(600)]
+    folder = write_tables(tmp_path, user_vectors=rows)
+    assert_rows(queries.user_representative_vectors(spark, folder), farthest_first(folder))
+
+
+def test_a_backtest_by_hand(spark, tmp_path):
+    directions = {"held": embedding(1), "like": embedding(3, 4), "unlike": embedding(-1)}
+    folder = write_tables(
+        tmp_path,
+        item_vectors=[vector("top", point, values) for point, values in directions.items()],
+        user_vectors=[vector("u", "held", embedding(2))],
+        saved=[interaction("u", "i", point) for point in ("held", "like", "like", "unknown")],
+    )
+    assert_rows(queries.collection_backtest(spark, folder), [("u", 1, 0.6, 0.2)])
+
+
+def test_vectors_of_different_lengths_are_not_averaged(spark, tmp_path):
+    folder = write_tables(tmp_path, user_vectors=[vector("u", "a", [1]), vector("v", "b", [1, 2])])
+    with pytest.raises(Exception, match="not every vector"):
+        queries.user_taste_vectors(spark, folder).collect()
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
