@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tastesync.encoders.base import Encoder
 from tastesync.encoders.embedding import with_text_embedding
-from tastesync.functions.keys import present
+from tastesync.functions.keys import non_empty, present
 from tastesync.functions.metadata import stamped_metadata
 from tastesync.functions.time import moment
 from tastesync.functions.vectors import distance
@@ -16,10 +16,10 @@ from tastesync.operators.counts import count_each, union_all
 from tastesync.operators.joins import lookup, without
 from tastesync.operators.ranking import first_per_key
 from tastesync.plans.batches import vector_records
-from tastesync.plans.datasets import with_point_vector
+from tastesync.plans.datasets import with_stored_vector
 from tastesync.plans.interactions import with_ids
 from tastesync.scratch import materialize
-from tastesync.sources.schemas import ITEM_METADATA, USER_LISTING, USER_POINT, VECTOR_KEY
+from tastesync.sources.schemas import ITEM_METADATA, PAIR, USER_LISTING, USER_POINT, VECTOR_KEY
 from tastesync.sync.sinks import Sinks, rows_per_user
 
 # A row in any of these logs makes its user active.
@@ -64,22 +64,25 @@ def reencode_query_texts(sinks: Sinks, encoder: Encoder) -> DataFrame:
     return changed
 
 
-def restore_lost_vectors(sinks: Sinks, item_vectors: DataFrame) -> DataFrame:
+def restore_lost_vectors(sinks: Sinks, catalog: DataFrame, item_vectors: DataFrame) -> DataFrame:
     """Copy again the item vectors that the ledger records but the collections lack; the copies.
 
-    No sync retries them, because the ledger marks them as done. A vector is not restored if it
-    has no listing, or if that would give its user a listing twice. Run this before, not after,
-    ``purge_retired_items``, which also leaves ledger rows without a vector.
+    No sync retries them, because the ledger marks them as done. As in a sync, a vector is looked
+    up in its item's categories, so an item that has left the catalog stays away. It must have the
+    ledger's listing, if the ledger names one, and must not give its user a listing twice.
     """
     held = sinks.user_vectors.read().select(*VECTOR_KEY, "metadata.listing_id")
     held = held.toDF(*USER_POINT, "listing_id")
     recorded = (
         with_ids(sinks.ledger.read())
-        .groupBy("user_id", F.col("id").alias("point_id"))
-        .agg(F.min("item_id").alias("item_id"))
+        .groupBy(*PAIR, F.col("id").alias("point_id"))
+        .agg(F.min(non_empty("listing_id")).alias("recorded_listing"))
     )
-    lost = with_point_vector(without(recorded, held, USER_POINT), item_vectors)
-    listed = lost.select("*", "metadata.listing_id").where(present("listing_id"))
+    categories = catalog.select(F.col("id").alias("item_id"), "category_type").distinct()
+    lost = lookup(without(recorded, held, USER_POINT), categories, ["item_id"])
+    found = with_stored_vector(lost, item_vectors).select("*", "metadata.listing_id")
+    fits = non_empty("listing_id") == F.coalesce("recorded_listing", "listing_id")
+    listed = first_per_key(found.where(fits), USER_POINT, ["item_id", "category_type"])
     new_listings = without(listed, held, USER_LISTING, hot=True)
     restored = materialize(vector_records(first_per_key(new_listings, USER_LISTING, ["point_id"])))
     sinks.user_vectors.upsert(restored)

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tastesync.encoders.base import Encoder
 from tastesync.encoders.token_table import TokenTableEncoder
 from tastesync.functions.time import utc_now
-from tastesync.maintenance import collections, item_index, ledger
+from tastesync.maintenance import collections, faulty_runs, item_index, ledger
+from tastesync.plans.interactions import read_log
 from tastesync.scratch import work_folder
 from tastesync.sources import schemas
 from tastesync.sources.images import Fetcher, table_fetcher
@@ -24,7 +25,7 @@ def serving_repair(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Add the serving rows lost by runs that failed after their ledger write; the added rows."""
     sinks = Sinks.copied(Inputs(spark, data_dir), out_dir, *SINK_NAMES)
     added = ledger.repair_serving(sinks)
-    return sinks.serving.read().join(added, list(PAIR), "left_semi")
+    return sinks.serving.replace(sinks.serving.read()).join(added, list(PAIR), "left_semi")
 
 
 def ledger_compaction(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -62,7 +63,8 @@ def stale_vector_refresh(
     sinks = Sinks.copied(inputs, out_dir, "user_vectors")
     refreshed = collections.refresh_stale_copies(sinks, inputs["item_vectors"])
     fields = (f"metadata.{name}" for name in ("item_id", "price", "updated_at"))
-    stored = sinks.user_vectors.read().join(refreshed, list(VECTOR_KEY), "left_semi")
+    whole = sinks.user_vectors.replace(sinks.user_vectors.read())
+    stored = whole.join(refreshed, list(VECTOR_KEY), "left_semi")
     return stored.select(*VECTOR_KEY, "embedding", *fields)
 
 
@@ -83,10 +85,30 @@ def lost_vector_restore(
     """Copy again the item vectors that the ledger records but the collections lack."""
     inputs = Inputs(spark, data_dir)
     sinks = Sinks.copied(inputs, out_dir, "user_vectors", "ledger")
-    restored = collections.restore_lost_vectors(sinks, inputs["item_vectors"])
+    sources = inputs["item_catalog"], inputs["item_vectors"]
+    restored = collections.restore_lost_vectors(sinks, *sources)
     return restored.select(*VECTOR_KEY, "metadata.item_id", "metadata.listing_id", "embedding")
 
 
+def mixed_up_vector_repair(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Correct the sink rows that carry another row's item id or vector; the changed rows."""
+    inputs = Inputs(spark, data_dir)
+    sinks = Sinks.copied(inputs, out_dir, *SINK_NAMES)
+    return faulty_runs.repair_mix_ups(sinks, read_log(inputs), inputs["item_vectors"])
+
+
+def sync_run_rollback(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    since: datetime = datetime(2025, 1, 15),
+) -> DataFrame:
+    """Undo in all sinks what was published from ``since`` on; the rows that each user lost."""
+    return faulty_runs.roll_back(Sinks.copied(Inputs(spark, data_dir), out_dir, *SINK_NAMES), since)
+
+
 def retired_item_purge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Remove items that left the catalog from collections and serving; counts per user."""
     inputs = Inputs(spark, data_dir)

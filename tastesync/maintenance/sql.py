@@ -74,21 +74,87 @@ SELECT namespace, id, query_id, embedding FROM queries JOIN ({TEXT_EMBEDDINGS})
 WHERE list_distance(stored, embedding) > 1e-5
 """
 
-RESTORED_VECTORS = f"""
+RESTORED_VECTORS = """
 WITH held AS (SELECT namespace, id, metadata.listing_id AS listing_id FROM user_vectors),
 recorded AS (
-    SELECT user_id AS namespace, id, min(item_id) AS item_id FROM ledger
+    SELECT user_id, id, item_id, min(nullif(listing_id, '')) AS named FROM ledger
     WHERE user_id <> '' AND item_id <> '' GROUP BY ALL
+),
+found AS (
+    SELECT user_id AS namespace, v.id, item_id, v.metadata.listing_id AS listing_id, embedding
+    FROM recorded AS r
+    JOIN item_catalog AS c ON c.id = item_id
+    JOIN item_vectors AS v ON v.namespace = category_type AND v.id = r.id
+    WHERE v.metadata.listing_id <> '' AND (named IS NULL OR named = v.metadata.listing_id)
+    QUALIFY row_number() OVER (PARTITION BY user_id, v.id ORDER BY item_id, category_type) = 1
 )
-SELECT namespace, id, item_id, listing_id, embedding
-FROM recorded
-JOIN (SELECT *, metadata.listing_id AS listing_id FROM ({POINT_EMBEDDINGS})) ON point_id = id
+FROM found
 ANTI JOIN held AS points USING (namespace, id)
 ANTI JOIN held AS listings USING (namespace, listing_id)
-WHERE listing_id <> ''
 QUALIFY row_number() OVER (PARTITION BY namespace, listing_id ORDER BY id) = 1
 """
 
+REPAIRED_MIX_UPS = f"""
+WITH logged AS (
+    SELECT user_id, point_id, list(item_id) AS items FROM (FROM click_out UNION ALL FROM saved)
+    WHERE item_id <> '' GROUP BY ALL
+),
+recopied AS (
+    SELECT u.namespace AS user_id, point_id, s.embedding AS new_embedding,
+           s.metadata.listing_id AS new_listing
+    FROM user_vectors AS u JOIN ({POINT_EMBEDDINGS}) AS s ON point_id = u.id
+    WHERE u.metadata.item_id <> '' AND NOT EXISTS (
+        FROM item_vectors AS v WHERE v.id = u.id AND (v.embedding = u.embedding
+            OR nullif(v.metadata.listing_id, '') = u.metadata.listing_id)
+    )
+),
+stored AS (
+    SELECT 'user_vectors' AS sink, namespace AS user_id, id AS point_id,
+           metadata.item_id AS old_item_id, metadata.listing_id AS old_listing,
+           embedding AS old_embedding
+    FROM user_vectors
+    UNION ALL SELECT 'ledger', user_id, id, item_id, listing_id, NULL FROM ledger
+    UNION ALL SELECT 'serving', user_id, point_id, item_id, NULL, NULL FROM serving
+)
+SELECT sink, user_id, point_id, old_item_id,
+       if(NOT list_contains(items, old_item_id), list_min(items), old_item_id) AS item_id,
+       if(sink <> 'serving' AND new_embedding IS NOT NULL, new_listing, old_listing) AS listing_id,
+       if(sink = 'user_vectors', coalesce(new_embedding, old_embedding), NULL) AS embedding
+FROM stored LEFT JOIN logged USING (user_id, point_id) LEFT JOIN recopied USING (user_id, point_id)
+WHERE user_id <> '' AND point_id <> '' AND old_item_id <> '' AND (
+    item_id <> old_item_id OR listing_id IS DISTINCT FROM old_listing OR embedding <> old_embedding
+)
+"""
+
+ROLLED_BACK_COUNTS = """
+WITH undone AS (FROM ledger WHERE created_at >= '2025-01-15'),
+remaining AS (FROM ledger WHERE created_at < '2025-01-15' OR created_at IS NULL),
+judged AS (
+    SELECT *,
+           EXISTS (FROM undone AS l
+                   WHERE l.user_id = s.user_id AND l.item_id = s.item_id AND l.id = s.point_id)
+           AND NOT EXISTS (FROM remaining AS l
+                   WHERE l.user_id = s.user_id AND l.item_id = s.item_id AND l.id = s.point_id)
+           AS deleted
+    FROM serving AS s
+),
+effects AS (
+    SELECT user_id, 'ledger' AS kind FROM undone
+    UNION ALL SELECT user_id, 'serving' FROM judged WHERE deleted
+    UNION ALL SELECT user_id, 'vector' FROM (SELECT namespace AS user_id, id FROM user_vectors)
+        SEMI JOIN undone USING (user_id, id) ANTI JOIN remaining USING (user_id, id)
+    UNION ALL SELECT user_id, 'reopened'
+        FROM (SELECT DISTINCT user_id, item_id FROM undone WHERE user_id <> '' AND item_id <> '')
+        ANTI JOIN remaining USING (user_id, item_id)
+        ANTI JOIN (FROM judged WHERE NOT deleted) USING (user_id, item_id)
+)
+SELECT user_id, count(*) FILTER (kind = 'ledger') AS n_ledger,
+       count(*) FILTER (kind = 'vector') AS n_vectors,
+       count(*) FILTER (kind = 'serving') AS n_serving,
+       count(*) FILTER (kind = 'reopened') AS n_reopened
+FROM effects GROUP BY user_id
+"""
+
 RETIRED_ITEM_COUNTS = """
 SELECT user_id, count(*) FILTER (is_vector AND retired) AS n_vectors_deleted,
        count(*) FILTER (NOT is_vector AND retired) AS n_serving_deleted,

@@ -1,15 +1,20 @@
 """Each job's report is compared with SQL, and then the tables that it left with that report."""
 
 from collections import Counter
+from dataclasses import replace
+from datetime import datetime
 
 import pytest
 
 from tastesync.maintenance import queries, sql
+from tastesync.maintenance.faulty_runs import roll_back
 from tastesync.sources.inputs import Inputs
 from tastesync.sources.schemas import ITEM_VECTORS, VECTOR_KEY
 from tastesync.sources.tables import FolderTable
 from tastesync.sync.sinks import SINK_NAMES, Sinks
-from tests.support.compare import assert_matches_sql, rows_of
+from tests.support.compare import assert_matches_sql, assert_rows, rows_of
+from tests.support.doubles import FailingTable, SinkDown
+from tests.support.tables import embedding, interaction, vector, write_tables
 
 
 class Trial:
@@ -38,6 +43,11 @@ class Trial:
     def now(self, name):
         return rows_of(self._tables[name].read())
 
+    def alone(self, name):
+        """The sink as it is seen by a reader who knows nothing of the input tables."""
+        spark, _, out_dir = self._arguments
+        return rows_of(getattr(Sinks.at(spark, out_dir), name).read())
+
 
 @pytest.fixture
 def trial(spark, awkward_dir, tmp_path):
@@ -47,6 +57,7 @@ def trial(spark, awkward_dir, tmp_path):
 def test_serving_repair(trial):
     added = trial.run(queries.serving_repair, sql.RESTORED_SERVING_ROWS)
     assert Counter(trial.now("serving")) == Counter([*trial.before("serving"), *map(tuple, added)])
+    assert trial.alone("serving") == trial.now("serving")
     assert not trial.run(queries.serving_repair)
 
 
@@ -77,6 +88,7 @@ def test_stale_vector_refresh(trial):
         assert (old != new) == (new[:2] in refreshed)
         for own in ("user_id", "item_id", "query_id", "text"):
             assert (old[3] or {}).get(own) == (new[3] or {}).get(own)
+    assert trial.alone("user_vectors") == trial.now("user_vectors")
     assert not trial.run(queries.stale_vector_refresh)
 
 
@@ -96,6 +108,63 @@ def test_lost_vector_restore(trial):
     assert not trial.run(queries.lost_vector_restore)
 
 
+def test_a_lost_vector_comes_from_its_category_and_listing_and_not_if_retired(spark, tmp_path):
+    categories = [("a", "bag"), ("a", "top"), ("b", "top"), ("c", "top")]
+    recorded = {"a": "top-a", "b": None, "c": "another listing", "retired": "top-retired"}
+    folder = write_tables(
+        tmp_path,
+        item_catalog=[dict(id=item, category_type=category) for item, category in categories],
+        item_vectors=[
+            vector(category, item, embedding(1), listing_id=f"{category}-{item}")
+            for category in ("bag", "top")
+            for item in recorded
+        ],
+        ledger=[dict(user_id="u", id=i, item_id=i, listing_id=id) for i, id in recorded.items()],
+    )
+    restored = queries.lost_vector_restore(spark, folder).select("id", "listing_id")
+    assert_rows(restored, [("a", "top-a"), ("b", "top-b")])
+
+
+def test_mixed_up_vector_repair(trial):
+    changed = trial.run(queries.mixed_up_vector_repair, sql.REPAIRED_MIX_UPS)
+    for name in SINK_NAMES:
+        before, after = (Counter(map(repr, rows(name))) for rows in (trial.before, trial.alone))
+        n_changed = sum(row.sink == name for row in changed)
+        assert (before - after).total() == (after - before).total() == n_changed
+    assert not trial.run(queries.mixed_up_vector_repair)
+
+
+def test_a_mix_up_is_corrected_in_every_sink(spark, tmp_path):
+    folder = write_tables(
+        tmp_path,
+        saved=[interaction("u", "b", "p"), interaction("u", "a", "p")],
+        item_vectors=[vector("top", "p", embedding(1), listing_id="right")],
+        user_vectors=[vector("u", "p", embedding(2), listing_id="wrong", item_id="z")],
+        ledger=[dict(user_id="u", id="p", item_id=item, listing_id="wrong") for item in ("b", "")],
+        serving=[dict(user_id="u", point_id="p", item_id=item) for item in "zb"],
+    )
+    assert_rows(
+        queries.mixed_up_vector_repair(spark, folder).drop("user_id", "point_id"),
+        [
+            ("user_vectors", "z", "a", "right", embedding(1)),
+            ("ledger", "b", "b", "right", None),
+            ("serving", "z", "a", None, None),
+        ],
+    )
+
+
+def test_a_rollback_that_stopped_ends_like_an_unbroken_one(spark, awkward_dir, trial, tmp_path):
+    users = trial.run(queries.sync_run_rollback, sql.ROLLED_BACK_COUNTS)
+    sinks = Sinks.copied(Inputs(spark, awkward_dir), str(tmp_path / "stopped"), *SINK_NAMES)
+    with pytest.raises(SinkDown):
+        roll_back(replace(sinks, ledger=FailingTable(sinks.ledger, False)), datetime(2025, 1, 15))
+    roll_back(sinks, datetime(2025, 1, 15))
+    for name, count in zip(SINK_NAMES, ("n_vectors", "n_ledger", "n_serving")):
+        assert rows_of(getattr(sinks, name).read()) == (left := trial.alone(name))
+        assert len(trial.before(name)) - len(left) == sum(user[count] for user in users)
+    assert not trial.run(queries.sync_run_rollback)
+
+
 def test_retired_item_purge(trial):
     users = trial.run(queries.retired_item_purge, sql.RETIRED_ITEM_COUNTS)
     for table, count in (("user_vectors", "n_vectors_deleted"), ("serving", "n_serving_deleted")):
