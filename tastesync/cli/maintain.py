@@ -11,7 +11,8 @@ from pyspark.sql import SparkSession
 from tastesync.cli import options
 from tastesync.loads.exchange import export_item_vectors, load_ledger_lines
 from tastesync.loads.upserts import load_serving
-from tastesync.maintenance import collections, ledger
+from tastesync.maintenance import collections, faulty_runs, ledger
+from tastesync.plans.interactions import read_log
 from tastesync.sources.inputs import Inputs
 from tastesync.sync.publisher import Publisher
 from tastesync.sync.sinks import SINK_NAMES, Sinks
@@ -41,12 +42,14 @@ def add_commands(commands: Any) -> None:
         remove_duplicates,
         refresh_copies,
         restore_vectors,
+        repair_mix_ups,
         purge_retired,
     ):
         _add_task(tasks, task)
     _add_task(tasks, purge_inactive).add_argument(
         "--active-since", type=datetime.fromisoformat, required=True
     )
+    _add_task(tasks, roll_back).add_argument("--since", type=datetime.fromisoformat, required=True)
     options.add_model_options(_add_task(tasks, reencode_queries))
     _add_task(tasks, export_vectors).add_argument("--to", metavar="DIR", required=True)
     load = _add_task(tasks, load_ledger)
@@ -120,10 +123,23 @@ def reencode_queries(run: Run) -> dict:
 
 def restore_vectors(run: Run) -> dict:
     """Copy again the item vectors that the ledger records but the collections lack."""
-    restored = collections.restore_lost_vectors(run.sinks, run.inputs["item_vectors"])
+    catalog = run.inputs.read("item_catalog", "id", "category_type")
+    restored = collections.restore_lost_vectors(run.sinks, catalog, run.inputs["item_vectors"])
     return {"vectors_restored": restored.count()}
 
 
+def repair_mix_ups(run: Run) -> dict:
+    """Correct the rows that carry another row's item id or vector."""
+    log = read_log(run.inputs)
+    changed = faulty_runs.repair_mix_ups(run.sinks, log, run.inputs["item_vectors"])
+    return {"rows_changed": changed.count()}
+
+
+def roll_back(run: Run) -> dict:
+    """Undo what was published from a given time on, so that the next sync publishes it afresh."""
+    return {"users_affected": faulty_runs.roll_back(run.sinks, run.arguments.since).count()}
+
+
 def purge_retired(run: Run) -> dict:
     """Delete the vectors and serving rows of items that have left the catalog."""
     report = collections.purge_retired_items(run.sinks, run.inputs.read("item_catalog", "id"))

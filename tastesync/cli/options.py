@@ -4,6 +4,7 @@ import os
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable
 from dataclasses import replace
+from functools import partial
 from pkgutil import resolve_name
 from typing import Any
 
@@ -13,9 +14,9 @@ from tastesync.encoders.base import Encoder, ModelEncoder
 from tastesync.encoders.pretrained import pretrained_encoder
 from tastesync.encoders.token_table import TokenTableEncoder
 from tastesync.sources import schemas
-from tastesync.sources.images import Fetcher, table_fetcher, web_fetcher
+from tastesync.sources.images import Fetcher, http_get, table_fetcher, web_fetcher
 from tastesync.sources.inputs import Inputs, Source
-from tastesync.sources.jdbc import JdbcTable
+from tastesync.sources.jdbc import HEX_BORDERS, JdbcTable
 from tastesync.sync.sinks import LAYOUTS, Sinks
 
 Command = Callable[[SparkSession, Namespace], None]
@@ -77,6 +78,13 @@ def add_sink_options(parser: ArgumentParser) -> None:
         default=[],
         help="an option for Spark's JDBC source",
     )
+    group.add_argument(
+        "--serving-split-at",
+        nargs="*",
+        metavar="USER_ID",
+        default=HEX_BORDERS,
+        help="the ascending ids at which reading the database is divided between tasks",
+    )
 
 
 def sinks_from(spark: SparkSession, arguments: Namespace) -> Sinks:
@@ -86,7 +94,9 @@ def sinks_from(spark: SparkSession, arguments: Namespace) -> Sinks:
     options = dict(arguments.serving_option)
     if password := os.environ.get(PASSWORD_VARIABLE):
         options["password"] = password
-    serving = JdbcTable(spark, *arguments.serving_jdbc, *LAYOUTS["serving"], options)
+    serving = JdbcTable(
+        spark, *arguments.serving_jdbc, *LAYOUTS["serving"], options, arguments.serving_split_at
+    )
     return replace(sinks, serving=serving)
 
 
@@ -120,13 +130,16 @@ def add_fetcher_option(parser: ArgumentParser) -> None:
         metavar="web|table|MODULE:FUNCTION",
         help="download images (default), read them from image_files, or call FUNCTION(url)",
     )
+    parser.add_argument(
+        "--max-image-bytes", type=int, help="reject larger downloads as too_large; default: none"
+    )
 
 
 def fetcher_from(inputs: Inputs, arguments: Namespace) -> Fetcher:
     if arguments.fetcher == "table":
         return table_fetcher(inputs["image_files"])
     if arguments.fetcher == "web":
-        return web_fetcher()
+        return web_fetcher(partial(http_get, max_bytes=arguments.max_image_bytes))
     return web_fetcher(resolve_name(arguments.fetcher))
 
 

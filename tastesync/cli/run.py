@@ -3,20 +3,26 @@
 import inspect
 from argparse import Namespace
 from datetime import datetime
+from pkgutil import resolve_name
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 from tastesync.cli import options
 from tastesync.registry import folder_jobs
+from tastesync.sources.images import ImageTest
+from tastesync.sources.vector_store import Connect, Lookup
 
-# A job's parameters of these types become options of its command.
+# A job's parameters of these types become options of its command. A function is given as
+# MODULE:FUNCTION.
 _PARSERS = {
     int: int,
     int | None: int,
     float: float,
     datetime: datetime.fromisoformat,
+    str: str,
     str | None: str,
+    **dict.fromkeys((Lookup, Connect, ImageTest), resolve_name),
 }
 
 
@@ -34,7 +40,8 @@ def add_commands(commands: Any) -> None:
                 f"--{parameter.name.replace('_', '-')}",
                 type=_PARSERS[parameter.annotation],
                 default=parameter.default,
-                help="default: %(default)s",
+                required=parameter.default is parameter.empty,
+                help=None if parameter.default is parameter.empty else "default: %(default)s",
             )
         job.set_defaults(job=function, settable=[parameter.name for parameter in settable])
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from typing import Protocol
+from uuid import uuid4
 
 import numpy as np
 from pyspark.ml.functions import predict_batch_udf
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tastesync.functions.images import is_web_image
 from tastesync.sources.schemas import EMBEDDING
+from tastesync.workers import once_per_worker
 
 
 class Encoder(Protocol):
@@ -39,17 +41,20 @@ class ModelEncoder:
     def __init__(self, load_model: Callable[[], Model], batch_size: int = 64):
         self._load_model = load_model
         self._batch_size = batch_size
+        self._name = uuid4().hex
 
     def reads_image(self, content: Column) -> Column:
         return is_web_image(content)
 
     def embed_texts(self, texts: DataFrame) -> DataFrame:
-        return infer(texts, "text", lambda: self._load_model().encode_texts, self._batch_size)
+        return infer(texts, "text", lambda: self._model().encode_texts, self._batch_size)
 
     def embed_images(self, images: DataFrame) -> DataFrame:
-        return infer(
-            images, "content", lambda: self._load_model().encode_images, self._batch_size
-        ).drop("content")
+        embedded = infer(images, "content", lambda: self._model().encode_images, self._batch_size)
+        return embedded.drop("content")
+
+    def _model(self) -> Model:
+        return once_per_worker(self._name, self._load_model)
 
 
 def infer(

@@ -13,13 +13,14 @@ from tastesync.sources.images import Fetcher, fetch_images, fetch_outcome
 def embed_distinct_texts(rows: DataFrame, encoder: Encoder) -> DataFrame:
     """``(text, embedding)`` for every distinct non-null text."""
     texts = rows.select("text").where(F.col("text").isNotNull()).distinct()
-    return encoder.embed_texts(texts.repartition(task_count(texts)))
+    return encoder.embed_texts(texts.repartition(task_count(texts), "text"))
 
 
 def embed_stored_images(responses: DataFrame, encoder: Encoder) -> DataFrame:
     """Embed the good images among ``(url, status, content)`` rows and skip the others."""
     good = responses.where(fetch_outcome(encoder.reads_image) == "ok")
-    return encoder.embed_images(good).where(F.col("embedding").isNotNull())
+    embedded = encoder.embed_images(good.repartition(task_count(good)))
+    return embedded.where(F.col("embedding").isNotNull())
 
 
 def with_text_embedding(rows: DataFrame, encoder: Encoder) -> DataFrame:
@@ -28,20 +29,29 @@ def with_text_embedding(rows: DataFrame, encoder: Encoder) -> DataFrame:
     return lookup(rows, materialize(embed_distinct_texts(rows, encoder)), ["text"])
 
 
-def with_image_embedding(
-    rows: DataFrame, url_column: str, fetcher: Fetcher, encoder: Encoder
-) -> DataFrame:
-    """Download and embed each row's image. Every row stays.
+def embed_urls(urls: DataFrame, fetcher: Fetcher, encoder: Encoder) -> DataFrame:
+    """Download and embed each distinct value of the one-column table ``urls``.
 
     Adds the download's ``outcome`` and the ``embedding``, which is null unless the outcome is
     ``ok``. The result is written down, so the model runs once however often it is used.
     """
-    rows = materialize(rows)
-    images = fetch_images(rows.select(url_column), fetcher, encoder.reads_image)
+    images = fetch_images(urls, fetcher, encoder.reads_image)
     ok = F.col("outcome") == "ok"
     embedded = encoder.embed_images(images.where(ok)).withColumn(
         "outcome", F.when(F.col("embedding").isNull(), "bad_image").otherwise("ok")
     )
     per_url = embedded.unionByName(images.where(~ok).drop("content"), allowMissingColumns=True)
-    joined = lookup(rows, per_url.withColumnRenamed("url", url_column), [url_column], "left")
-    return materialize(joined.fillna({"outcome": "no_url"}))
+    return materialize(per_url.withColumnRenamed("url", urls.columns[0]))
+
+
+def with_outcome(rows: DataFrame, per_url: DataFrame) -> DataFrame:
+    """Add the result of ``embed_urls`` to every row. Without a URL, the outcome is ``no_url``."""
+    return lookup(rows, per_url, per_url.columns[:1], "left").fillna({"outcome": "no_url"})
+
+
+def with_image_embedding(
+    rows: DataFrame, url_column: str, fetcher: Fetcher, encoder: Encoder
+) -> DataFrame:
+    """Add the ``outcome`` and ``embedding`` of each row's image. Every row stays."""
+    rows = materialize(rows)
+    return with_outcome(rows, embed_urls(rows.select(url_column), fetcher, encoder))

@@ -11,8 +11,6 @@ from tastesync.functions.images import ppm_height, ppm_width
 from tastesync.functions.text import word_count
 from tastesync.sources.inputs import Inputs
 
-MODEL_SETTING = "spark.tastesync.model"
-
 
 def embed_text(spark: SparkSession, data_dir: str, encoder: Encoder | None = None) -> DataFrame:
     """Embed every distinct text of both query logs, by default with the token table."""
@@ -32,24 +30,16 @@ def embed_images(spark: SparkSession, data_dir: str, encoder: Encoder | None = N
     return embed_stored_images(measured, encoder).select("url", "width", "height", "embedding")
 
 
-def embed_with_pretrained_model(
-    spark: SparkSession, data_dir: str, model: str | None = None
-) -> DataFrame:
-    """Embed query texts and stored photos into one space, so that either can find the other.
-
-    The pretrained model is ``model``, or else the setting ``spark.tastesync.model``. With
-    neither, the token table stands in for it. The ``model`` column says which one was used.
-    """
-    inputs = Inputs(spark, data_dir)
-    model = model or spark.conf.get(MODEL_SETTING, None)
-    encoder = pretrained_encoder(model) if model else TokenTableEncoder(inputs["encoder_weights"])
+def embed_with_pretrained_model(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
+    """Embed query texts and stored photos with a pretrained model, so either can find the other."""
+    inputs, encoder = Inputs(spark, data_dir), pretrained_encoder(model)
     texts = embed_distinct_texts(_query_texts(inputs), encoder).select(
         F.lit("text").alias("kind"), F.col("text").alias("source"), "embedding"
     )
     images = embed_stored_images(inputs["image_files"], encoder).select(
         F.lit("image").alias("kind"), F.col("url").alias("source"), "embedding"
     )
-    return texts.unionByName(images).withColumn("model", F.lit(model or "encoder_weights"))
+    return texts.unionByName(images)
 
 
 def _query_texts(inputs: Inputs) -> DataFrame:

@@ -60,10 +60,3 @@ tokens AS (
 )
 SELECT url, width, height, embedding FROM images JOIN ({MEAN_TOKEN_WEIGHTS}) ON source = url
 """
-
-SHARED_SPACE_EMBEDDINGS = f"""
-SELECT 'text' AS kind, text AS source, embedding, 'encoder_weights' AS model
-FROM ({QUERY_TEXT_EMBEDDINGS})
-UNION ALL
-SELECT 'image', url, embedding, 'encoder_weights' FROM ({IMAGE_EMBEDDINGS})
-"""

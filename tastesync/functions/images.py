@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tastesync.functions import ColumnOrName
+from tastesync.functions import ColumnOrName, as_column
 
 # The header of a binary PPM with 8-bit channels. The groups are the width and the height.
 PPM_HEADER = r"\AP6\n0*([1-9][0-9]{0,8}) 0*([1-9][0-9]{0,8})\n255\n"
@@ -11,7 +11,7 @@ PPM_HEADER = r"\AP6\n0*([1-9][0-9]{0,8}) 0*([1-9][0-9]{0,8})\n255\n"
 # The signatures that JPEG, PNG, GIF and WebP files start with.
 WEB_SIGNATURES = r"(?s)\A(\xff\xd8\xff|\x89PNG\r\n\x1a\n|GIF8[79]a|RIFF.{4}WEBP)"
 
-_HEADER_BYTES = 64
+_SIGNATURE_BYTES = 12
 
 
 def ppm_width(content: ColumnOrName) -> Column:
@@ -31,8 +31,10 @@ def is_ppm(content: ColumnOrName) -> Column:
 
 def is_web_image(content: ColumnOrName) -> Column:
     """True for a PPM, and for anything that starts like a JPEG, PNG, GIF or WebP. Never null."""
-    return is_ppm(content) | F.coalesce(_header(content).rlike(WEB_SIGNATURES), F.lit(False))
+    signature = F.decode(F.substring(content, 1, _SIGNATURE_BYTES), "ISO-8859-1")
+    return is_ppm(content) | F.coalesce(signature.rlike(WEB_SIGNATURES), F.lit(False))
 
 
 def _header(content: ColumnOrName) -> Column:
-    return F.decode(F.substring(content, 1, _HEADER_BYTES), "ISO-8859-1")
+    """The first three lines."""
+    return F.concat(F.substring_index(as_column(content).cast("string"), "\n", 3), F.lit("\n"))

@@ -1,37 +1,95 @@
-"""Reading, stamping and serializing a vector's ``metadata``, which is a struct or a map."""
+"""Reading, stamping and serializing a vector's ``metadata``.
+
+It is a struct, or a map whose values may be variants, as when it was parsed from JSON.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, MapType, StructType, TimestampNTZType, TimestampType
+from pyspark.sql.types import (
+    DataType,
+    MapType,
+    StringType,
+    StructType,
+    TimestampNTZType,
+    TimestampType,
+    VariantType,
+)
+
+from tastesync.functions.time import from_instant, iso_8601, parse_iso_8601
+
+OPEN_METADATA = MapType(StringType(), VariantType())
 
-from tastesync.functions.time import from_instant, iso_8601
+
+def metadata_field(vectors: DataFrame, name: str, as_type: DataType = StringType()) -> Column:
+    """One metadata entry; null if there is no such entry or it does not fit the type.
+
+    A ``listing_id`` may be a number, of which 0 stands for none.
+    """
+    value, kind = _entry(vectors, name)
+    if isinstance(kind, TimestampType):
+        value = from_instant(value)
+    elif isinstance(as_type, TimestampNTZType) and kind != as_type:
+        return parse_iso_8601(value.cast("string"))
+    elif name == "listing_id" and kind != StringType():
+        variant = value.cast("variant")
+        is_id = (json_type(variant) == "text") | (json_number(variant) != 0)
+        value = F.when(is_id, value)
+    return value.try_cast(as_type)
 
 
-def metadata_field(vectors: DataFrame, name: str, as_type: DataType | str = "string") -> Column:
-    """One metadata entry; null if the metadata has no such entry."""
-    kind, value = vectors.schema["metadata"].dataType, F.col("metadata")[name]
+def undeclared_entries(vectors: DataFrame, declared: StructType) -> Column:
+    """A map of variants: the entries for which ``declared`` has no field, or that do not fit it."""
+    kind, metadata = vectors.schema["metadata"].dataType, F.col("metadata")
     if isinstance(kind, StructType):
-        if name not in kind.names:
-            value = F.lit(None)
-        elif isinstance(kind[name].dataType, TimestampType):
-            value = from_instant(value)
-    return value.cast(as_type)
+        types = {field.name: field.dataType for field in declared}
+        doubtful = [field for field in kind if field.dataType != types.get(field.name)]
+        if not doubtful:
+            return F.lit(None).cast(OPEN_METADATA)
+        metadata = _with_text_times(metadata, StructType(doubtful))
+    if kind != OPEN_METADATA:
+        metadata = F.from_json(F.to_json(metadata), OPEN_METADATA)
+
+    def is_left_over(key: Column, value: Column) -> Column:
+        left_over = F.lit(True)
+        for field in declared:
+            taken = metadata_field(vectors, field.name, field.dataType).isNotNull()
+            if field.name == "listing_id":
+                taken |= json_number(value).isNotNull()
+            left_over &= (key != field.name) | ~(taken | value.cast("string").isNull())
+        return left_over
+
+    return F.map_filter(metadata, is_left_over)
 
 
 def fitted_metadata(vectors: DataFrame, schema: StructType) -> Column:
-    """The metadata as ``schema``, whose field ``extra`` takes all other entries as JSON."""
-    kind, metadata = vectors.schema["metadata"].dataType, F.col("metadata")
-    declared = [name for name in schema.names if name != "extra"]
-    if isinstance(kind, MapType):
-        extra = F.to_json(F.map_filter(metadata, lambda key, _: ~key.isin(declared)))
-    elif others := [field for field in kind if field.name not in declared]:
-        extra = F.to_json(_with_text_times(metadata, StructType(others)))
-    else:
-        extra = F.lit(None).cast("string")
-    fields = (metadata_field(vectors, n, schema[n].dataType).alias(n) for n in declared)
+    """The metadata as ``schema``, whose field ``extra`` takes all that is left over, as JSON."""
+    declared = StructType([field for field in schema if field.name != "extra"])
+    fields = (metadata_field(vectors, f.name, f.dataType).alias(f.name) for f in declared)
+    extra = F.nullif(F.to_json(undeclared_entries(vectors, declared)), F.lit("{}"))
     return F.struct(*fields, extra.alias("extra"))
 
 
+def json_type(value: Column) -> Column:
+    """Whether a variant is ``text``, a ``number``, a ``flag`` or something ``other``."""
+    kind = F.schema_of_variant(value)
+    return (
+        F.when(kind == "STRING", "text")
+        .when(kind == "BOOLEAN", "flag")
+        .when(kind.rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)"), "number")
+        .otherwise("other")
+    )
+
+
+def json_number(value: Column) -> Column:
+    """A variant's value if it is a number, else null."""
+    return F.when(json_type(value) == "number", value.try_cast("double"))
+
+
+def metadata_json(vectors: DataFrame) -> Column:
+    """The metadata as a JSON object without nulls, and with ISO-8601 times."""
+    return F.to_json(_with_text_times(F.col("metadata"), vectors.schema["metadata"].dataType))
+
+
 def stamped_metadata(vectors: DataFrame, **entries: Column) -> Column:
     """The metadata with ``entries`` added or overwritten. Null metadata counts as empty."""
     kind = vectors.schema["metadata"].dataType
@@ -50,6 +108,15 @@ def json_record(schema: StructType) -> Column:
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
 
 
+def _entry(vectors: DataFrame, name: str) -> tuple[Column, DataType]:
+    kind = vectors.schema["metadata"].dataType
+    if isinstance(kind, MapType):
+        return F.col("metadata")[name], kind.valueType
+    if name in kind.names:
+        return F.col("metadata")[name], kind[name].dataType
+    return F.lit(None).cast("string"), StringType()
+
+
 def _with_text_times(value: Column, kind: DataType) -> Column:
     if isinstance(kind, TimestampNTZType):
         return iso_8601(value)

@@ -32,7 +32,7 @@ def week_start(time: ColumnOrName) -> Column:
 
 
 def to_instant(time: ColumnOrName) -> Column:
-    """The zoned timestamp for a zone-less UTC one; watermarks accept no other type."""
+    """The zoned timestamp for a zone-less UTC one."""
     return F.timestamp_seconds(seconds_between(moment(EPOCH), time))
 
 
@@ -41,6 +41,13 @@ def from_instant(instant: ColumnOrName) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), moment(EPOCH))
 
 
+def parse_iso_8601(text: Column) -> Column:
+    """The zone-less UTC time of a text with or without a zone; null if it is no such time."""
+    zoned = text.rlike(r"\d:\d\d(\.\d+)? ?(Z|[+-]\d\d(:?\d\d)?)$")
+    time = F.when(zoned, from_instant(text.try_cast("timestamp")))
+    return F.when(text.rlike(r"^\d{4}-\d\d-\d\d"), time.otherwise(text.try_cast("timestamp_ntz")))
+
+
 def iso_8601(time: ColumnOrName) -> Column:
     """``2025-01-02T03:04:05``, followed by six fraction digits unless they are all zero."""
     text = F.replace(as_column(time).cast("string"), F.lit(" "), F.lit("T"))

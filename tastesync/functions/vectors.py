@@ -18,9 +18,12 @@ def vector_sum(column: str, dimension: int) -> Column:
     """Aggregate: the element-wise sum of a group's vectors.
 
     It is one plain ``sum`` per element, so it is combined before the shuffle and a large group
-    is never gathered in one task.
+    is never gathered in one task. A vector of another length, as from another model, is an error.
     """
-    return F.expr(f"array({', '.join(f'sum(`{column}`[{i}])' for i in range(dimension))})")
+    sums = F.expr(f"array({', '.join(f'sum(get(`{column}`, {i}))' for i in range(dimension))})")
+    mixed = F.bool_or(F.array_size(column) != dimension)
+    error = F.raise_error(f"not every vector in {column} has {dimension} values")
+    return F.when(mixed, error).otherwise(sums)
 
 
 def divided(vector: ColumnOrName, divisor: ColumnOrName) -> Column:

@@ -1,13 +1,20 @@
 """Exchanging sink rows with other systems as JSON lines."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastesync.functions.keys import present
-from tastesync.functions.metadata import metadata_field
+from tastesync.functions.metadata import (
+    OPEN_METADATA,
+    json_number,
+    json_type,
+    metadata_field,
+    undeclared_entries,
+)
+from tastesync.scratch import keep
 from tastesync.sources import schemas
 from tastesync.sources.json_lines import read_json_lines, write_json_lines
-from tastesync.sources.schemas import EMBEDDING, TEXT, VECTOR_KEY, struct_of
+from tastesync.sources.schemas import EMBEDDING, TEXT, TIME, VECTOR_KEY, struct_of
 from tastesync.sync.sinks import Sinks
 
 EXPORTED_VECTOR = struct_of(
@@ -17,6 +24,40 @@ EXPORTED_VECTOR = struct_of(
     metadata=struct_of(schemas.USER_METADATA, created_at=TEXT, updated_at=TEXT),
 )
 
+# The metadata that gets columns of its own when a dump is imported.
+IMPORTED_METADATA = struct_of(listing_id=TEXT, created_at=TIME, updated_at=TIME)
+
+
+def import_item_vectors(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
+    """Load a vector store's dump of JSON lines as the new table ``item_vectors``, and return it.
+
+    Metadata without a column, or that does not fit its column, is listed in ``extra`` by name, as
+    ``text``, ``number`` or ``flag``; a nested value becomes its JSON text. Lines that are no
+    vector records are written whole to ``rejects``.
+    """
+    lines = read_json_lines(spark, path, struct_of(EXPORTED_VECTOR, metadata=OPEN_METADATA))
+    complete = F.least(*(F.isnotnull(f"record.{name}") for name in (*VECTOR_KEY, "values")))
+    keep(lines.where(~complete).select("line"), out_dir, "rejects")
+
+    def typed(name: Column, value: Column) -> Column:
+        kind = json_type(value)
+        return F.struct(
+            name.alias("name"),
+            F.when(kind.isin("text", "other"), value.cast("string")).alias("text"),
+            json_number(value).alias("number"),
+            F.when(kind == "flag", value.try_cast("boolean")).alias("flag"),
+        )
+
+    records = lines.where(complete).select("record.*")
+    extra = F.map_values(F.transform_values(undeclared_entries(records, IMPORTED_METADATA), typed))
+    vectors = records.select(
+        *VECTOR_KEY,
+        F.col("values").alias("embedding"),
+        *(metadata_field(records, f.name, f.dataType).alias(f.name) for f in IMPORTED_METADATA),
+        F.coalesce(F.sort_array(extra), F.array()).alias("extra"),
+    )
+    return keep(vectors, out_dir, "item_vectors")
+
 
 def export_item_vectors(user_vectors: DataFrame, path: str) -> None:
     """Write the vectors that stand for an item as records that a vector store can import."""

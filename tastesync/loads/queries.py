@@ -9,21 +9,29 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastesync.files import Folder
-from tastesync.functions.images import ppm_height, ppm_width
+from tastesync.functions.images import is_ppm, ppm_height, ppm_width
 from tastesync.functions.keys import present
+from tastesync.functions.metadata import metadata_field
 from tastesync.loads.exchange import EXPORTED_VECTOR, export_item_vectors
-from tastesync.loads.upserts import bulk_upsert, salvage, with_actions
+from tastesync.loads.upserts import bulk_upsert, merged, salvage, with_actions
 from tastesync.operators.ranking import first_per_key
 from tastesync.plans.batches import vector_records
 from tastesync.plans.datasets import with_point_vector
 from tastesync.plans.interactions import read_log, wanted_vector_keys, with_ids
 from tastesync.scratch import work_folder
-from tastesync.sources.file_store import FileVectorStore
-from tastesync.sources.images import Fetcher, fetch_images, table_fetcher
+from tastesync.sources.images import Fetcher, ImageTest, fetch_images, table_fetcher
 from tastesync.sources.inputs import Inputs
 from tastesync.sources.json_lines import read_json_lines
-from tastesync.sources.schemas import PAIR, SERVING, USER_POINT, VECTOR_KEY
+from tastesync.sources.schemas import (
+    PAIR,
+    SERVING,
+    TEXT,
+    USER_POINT,
+    USER_VECTORS_SINK,
+    VECTOR_KEY,
+    struct_of,
+)
+from tastesync.sources.tables import FolderTable
 from tastesync.sources.vector_store import (
     Connect,
     Lookup,
@@ -37,11 +45,14 @@ from tastesync.sync.sinks import Sinks
 def user_vector_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert the vector of every saved point into its user's namespace; write the merged table."""
     inputs = Inputs(spark, data_dir)
-    table = Sinks.copied(inputs, out_dir, "user_vectors").user_vectors
     saves = with_ids(inputs["saved"]).groupBy(*USER_POINT).agg(F.min("item_id").alias("item_id"))
-    load = bulk_upsert(table, vector_records(with_point_vector(saves, inputs["item_vectors"])))
-    table.replace(table.read())
-    return with_actions(table, load).select(
+    batch = vector_records(with_point_vector(saves, inputs["item_vectors"]))
+    # Readers of the sink ignore the extra column, which saves joining the actions back.
+    schema = struct_of(USER_VECTORS_SINK, action=TEXT)
+    path = f"{out_dir or work_folder(spark, 'sinks')}/user_vectors"
+    table = FolderTable(spark, path, schema, VECTOR_KEY, inputs["user_vectors"])
+    rows = merged(table.read().drop("action"), batch.to(USER_VECTORS_SINK), VECTOR_KEY)
+    return table.replace(rows).select(
         *VECTOR_KEY, "embedding", "metadata.item_id", "metadata.listing_id", "action"
     )
 
@@ -79,9 +90,17 @@ def vector_json_export(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def image_fetch(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, fetcher: Fetcher | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    fetcher: Fetcher | None = None,
+    is_image: ImageTest = is_ppm,
 ) -> DataFrame:
-    """Download every image that any table refers to; store the good ones and list the failures."""
+    """Download every image that any table refers to; store the good ones and list the failures.
+
+    Pass ``tastesync.functions.images:is_web_image`` to accept JPEG, PNG, GIF and WebP as well.
+    Only PPM images are measured here; ``take_in_photos`` measures the others.
+    """
     inputs = Inputs(spark, data_dir)
     urls = (
         inputs["image_rows"]
@@ -89,7 +108,7 @@ def image_fetch(
         .union(inputs["item_catalog"].select("image_location"))
         .union(inputs["search_queries"].select("image_url"))
     )
-    images = fetch_images(urls, fetcher or table_fetcher(inputs["image_files"]))
+    images = fetch_images(urls, fetcher or table_fetcher(inputs["image_files"]), is_image)
 
     folder, ok = out_dir or work_folder(spark, "images"), F.col("outcome") == "ok"
     images.where(ok).select("url", "content").write.parquet(f"{folder}/images")
@@ -107,31 +126,17 @@ def image_fetch(
 def vector_fetch_custom(
     spark: SparkSession,
     data_dir: str,
-    store_lookup: Lookup | None = None,
+    store_lookup: Lookup,
     arguments: Mapping[str, Any] | None = None,
 ) -> DataFrame:
-    """Fetch the vectors that interactions need through a store's client, 100 ids at a time.
-
-    Without ``store_lookup``, a file store that holds the item vectors answers.
-    """
+    """Fetch the vectors that interactions need through a store's client, 100 ids at a time."""
     inputs = Inputs(spark, data_dir)
-    if store_lookup is None:
-        folder = Folder(spark, work_folder(spark, "item-store"))
-        store_lookup = FileVectorStore.holding(inputs["item_vectors"], folder).lookup
     wanted = wanted_vector_keys(read_log(inputs), inputs["item_catalog"])
     answers = fetch_vectors(wanted, store_lookup, arguments)
-    return answers.select(*VECTOR_KEY, "found", "embedding", "metadata.listing_id")
+    listing_id = metadata_field(answers, "listing_id").alias("listing_id")
+    return answers.select(*VECTOR_KEY, "found", "embedding", listing_id)
 
 
-def vector_upload_custom(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, connect: Connect | None = None
-) -> DataFrame:
-    """Upload every collection through a store's client; per user, what was stored and refused.
-
-    Without ``connect``, a file store takes the vectors.
-    """
-    vectors = Inputs(spark, data_dir)["user_vectors"]
-    if connect is None:
-        folder = Folder(spark, out_dir or work_folder(spark, "upload")) / "store"
-        connect = FileVectorStore(folder, vectors.schema).connect
-    return upload_report(upload_vectors(vectors, connect))
+def vector_upload_custom(spark: SparkSession, data_dir: str, connect: Connect) -> DataFrame:
+    """Upload every collection through a store's client; per user, what was stored and refused."""
+    return upload_report(upload_vectors(Inputs(spark, data_dir)["user_vectors"], connect))

@@ -8,20 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastesync.functions.keys import present
-from tastesync.operators.joins import flag_members, lookup
+from tastesync.operators.joins import flag_members, lookup, without
+from tastesync.operators.ordered import number_rows
 from tastesync.operators.ranking import first_per_key
 from tastesync.scratch import materialize
 from tastesync.sources.schemas import PAIR, SERVING
-from tastesync.sources.tables import Table
+from tastesync.sources.tables import BatchRefused, Table
 from tastesync.sync.sinks import reject
 
 logger = logging.getLogger(__name__)
 
 
-class BatchRefused(ValueError):
-    """A batch breaks the table's constraints, so none of it was written."""
-
-
 @dataclass(frozen=True)
 class Load:
     """The number of rows that a load wrote, and what it decided row by row."""
@@ -57,6 +54,36 @@ def with_actions(table: Table, load: Load) -> DataFrame:
     return lookup(table.read(), actions, table.key, "left").fillna({"action": "kept"})
 
 
+def merged(old: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The table after an upsert of a batch with distinct keys, with each row's ``action``."""
+    action = F.when(F.col("existed"), "replaced").otherwise("inserted")
+    loaded = flag_members(batch, old, key, "existed").select(*old.columns, action.alias("action"))
+    return without(old, batch, key).withColumn("action", F.lit("kept")).unionByName(loaded)
+
+
+def upsert_what_fits(table: Table, rows: DataFrame, label: str) -> DataFrame:
+    """Upsert a batch that the table has refused, halving it until the rows at fault stand alone.
+
+    Returns those rows, with the table's ``reason``. Each of them costs about twice the logarithm
+    of the batch's size in writes. The halves are always the same, so a rerun repeats no write.
+    """
+    numbered = materialize(number_rows(rows, [], rows.columns, "position"))
+    pending, refusals = [(0, numbered.count())], []
+    while pending:
+        start, stop = pending.pop()
+        part = numbered.where(F.col("position").between(start, stop - 1)).drop("position")
+        try:
+            table.upsert(part, f"{label}-{start}-{stop}")
+        except BatchRefused as refusal:
+            if stop - start > 1:
+                middle = (start + stop) // 2
+                pending += [(middle, stop), (start, middle)]
+            else:
+                refusals.append((start, str(refusal)))
+    reasons = rows.sparkSession.createDataFrame(refusals, "position long, reason string")
+    return numbered.join(reasons, "position").drop("position")
+
+
 def salvage(serving: Table, offers: DataFrame, order: Sequence[str], rejects: Table) -> Load:
     """Insert the offers that fit the serving table, as if one by one in ``order``.
 

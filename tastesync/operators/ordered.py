@@ -79,6 +79,26 @@ def number_rows(
     )
 
 
+def rows_between(
+    rows: DataFrame, order: Sequence[ColumnOrName], start: int, stop: int
+) -> DataFrame:
+    """The rows at the positions from ``start`` to before ``stop``, in order.
+
+    Only one count per range is gathered, so a late stretch costs no more than an early one.
+    """
+    ranged = _cut_into_ranges(rows, [], order, {})
+    ranges = sorted(ranged.groupBy(_RANGE).agg(F.min(_PLACE), F.count("*")).collect())
+
+    def from_position(position: int) -> Column:
+        for _, first_place, size in ranges:
+            if position < size:
+                return F.col(_PLACE) >= first_place + position
+            position -= size
+        return F.lit(False)
+
+    return ranged.where(from_position(start) & ~from_position(stop)).select(*rows.columns)
+
+
 def chunks(
     rows: DataFrame,
     group: Sequence[str],

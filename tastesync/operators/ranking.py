@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastesync.functions import ColumnOrName
+from tastesync.operators.ordered import rows_between
 
 
 def top_per_key(
@@ -33,4 +34,4 @@ def page(
         return rows
     if size < 0 or number < 0:
         raise ValueError("the page size and the page number cannot be negative")
-    return rows.orderBy(*order).offset(number * size).limit(size)
+    return rows_between(rows, order, number * size, (number + 1) * size)

@@ -6,12 +6,13 @@ The payload is a stored embedding, a text or an image.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tastesync.functions.images import is_ppm
 from tastesync.functions.keys import derived_id
 from tastesync.functions.metadata import stamped_metadata
 from tastesync.functions.text import word_count
 from tastesync.operators.joins import lookup, without
 from tastesync.operators.ranking import first_per_key
-from tastesync.sources.images import Fetcher, fetch_images
+from tastesync.sources.images import Fetcher, ImageTest, fetch_images
 from tastesync.sources.schemas import PAIR
 
 # Where a categorized interaction expects its vector: the category is the namespace.
@@ -62,13 +63,15 @@ def text_points(rows: DataFrame, word_threshold: int) -> DataFrame:
     return counted.where(F.col("n_words") > word_threshold)
 
 
-def image_points(rows: DataFrame, serving: DataFrame, fetcher: Fetcher) -> DataFrame:
+def image_points(
+    rows: DataFrame, serving: DataFrame, fetcher: Fetcher, is_image: ImageTest = is_ppm
+) -> DataFrame:
     """The unserved rows whose photo could be fetched, as points, with the photo as ``content``.
 
     Served pairs go before anything is downloaded.
     """
     unserved = as_points(without(rows, serving, PAIR, hot=True), "image")
-    images = fetch_images(unserved.select("image_location"), fetcher)
+    images = fetch_images(unserved.select("image_location"), fetcher, is_image)
     good = images.where(F.col("outcome") == "ok").select("url", "content")
     return lookup(unserved, good.withColumnRenamed("url", "image_location"), ["image_location"])
 

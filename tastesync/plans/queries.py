@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tastesync.functions.images import is_ppm
 from tastesync.functions.keys import present
 from tastesync.operators.joins import keys_of
 from tastesync.operators.ranking import page
 from tastesync.plans import batches, datasets, interactions, reports, searches
 from tastesync.plans.interactions import read_log, with_ids
 from tastesync.scratch import keep
-from tastesync.sources.images import Fetcher, table_fetcher
+from tastesync.sources.images import Fetcher, ImageTest, table_fetcher
 from tastesync.sources.inputs import Inputs
 from tastesync.sources.schemas import PAIR, VECTOR_KEY
 
@@ -103,11 +104,16 @@ def text_dataset(spark: SparkSession, data_dir: str, word_threshold: int = 3) ->
     return points.select("user_id", "point_id", "text", "n_words", "metadata")
 
 
-def image_dataset(spark: SparkSession, data_dir: str, fetcher: Fetcher | None = None) -> DataFrame:
-    """Every unserved user-item row whose photo can be downloaded, with that photo."""
+def image_dataset(
+    spark: SparkSession, data_dir: str, fetcher: Fetcher | None = None, is_image: ImageTest = is_ppm
+) -> DataFrame:
+    """Every unserved user-item row whose photo can be downloaded, with that photo.
+
+    Pass ``tastesync.functions.images:is_web_image`` to accept JPEG, PNG, GIF and WebP as well.
+    """
     inputs = Inputs(spark, data_dir)
     fetcher = fetcher or table_fetcher(inputs["image_files"])
-    points = datasets.image_points(inputs["image_rows"], inputs["serving"], fetcher)
+    points = datasets.image_points(inputs["image_rows"], inputs["serving"], fetcher, is_image)
     return points.select(*PAIR, "image_location", "listing_id", "point_id", "content")
 
 

@@ -21,14 +21,16 @@ from tastesync.scratch import materialize
 from tastesync.sources import schemas
 
 Fetcher = Callable[[DataFrame], DataFrame]
+ImageTest = Callable[[Column], Column]
 Response = tuple[int | None, bytes | None]
 
 HTTP_OK = 200
 
+# Stands in for the status of a download that was given up at the caller's size limit.
+TOO_LARGE = -413
 
-def fetch_images(
-    urls: DataFrame, fetcher: Fetcher, is_image: Callable[[Column], Column] = is_ppm
-) -> DataFrame:
+
+def fetch_images(urls: DataFrame, fetcher: Fetcher, is_image: ImageTest = is_ppm) -> DataFrame:
     """Fetch each distinct non-empty value of the one-column table ``urls`` once.
 
     Returns ``url``, ``outcome`` and ``content``, which is null unless the outcome is ``ok``. The
@@ -40,10 +42,11 @@ def fetch_images(
     return materialize(answers.select("url", "outcome", content.alias("content")))
 
 
-def fetch_outcome(is_image: Callable[[Column], Column] = is_ppm) -> Column:
-    """``ok``, ``unreachable``, ``http_error`` or ``bad_image``, from a status and a content."""
+def fetch_outcome(is_image: ImageTest = is_ppm) -> Column:
+    """``ok``, ``unreachable``, ``too_large``, ``http_error`` or ``bad_image``, for an answer."""
     return (
         F.when(F.col("status").isNull(), "unreachable")
+        .when(F.col("status") == TOO_LARGE, "too_large")
         .when(F.col("status") != HTTP_OK, "http_error")
         .when(is_image(F.col("content")), "ok")
         .otherwise("bad_image")
@@ -64,15 +67,17 @@ def folder_fetcher(spark: SparkSession, folder: str) -> Fetcher:
 
 
 def http_get(
-    url: str, timeout: float = 20.0, max_bytes: int = 32 << 20, user_agent: str = "tastesync"
+    url: str, timeout: float = 20.0, max_bytes: int | None = None, user_agent: str = "tastesync"
 ) -> Response:
-    """Download one URL. A body over ``max_bytes`` is dropped, which makes it a bad image."""
+    """Download one URL. A body over ``max_bytes``, if that is given, is ``TOO_LARGE``."""
     if urlsplit(url).scheme not in ("http", "https"):
         raise ValueError(f"not a web address: {url}")
     try:
         with urlopen(Request(url, headers={"User-Agent": user_agent}), timeout=timeout) as answer:
+            if max_bytes is None:
+                return answer.status, answer.read()
             body = answer.read(max_bytes + 1)
-            return answer.status, body if len(body) <= max_bytes else None
+            return (answer.status, body) if len(body) <= max_bytes else (TOO_LARGE, None)
     except HTTPError as error:
         return error.code, None
 

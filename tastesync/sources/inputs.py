@@ -5,7 +5,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, MapType, StructType
+from pyspark.sql.types import StructType
 
 from tastesync.sources import schemas
 
@@ -87,14 +87,10 @@ class Inputs:
         return Source(f"{self._folder}/{name}.parquet")
 
 
-def _widened(declared: DataType, stored: DataType) -> DataType:
-    """The declared type, extended by what else is stored. Metadata stored as a map stays one."""
-    if isinstance(stored, MapType):
-        return stored
-    if not (isinstance(declared, StructType) and isinstance(stored, StructType)):
-        return declared
+def _widened(declared: StructType, stored: StructType) -> StructType:
+    """The declared type, extended by what else is stored. Metadata keeps its stored types."""
     found = {f.name.lower(): f.dataType for f in stored}
-    known = {f.name: _widened(f.dataType, found[f.name]) for f in declared}
+    known = {f.name: found[f.name] if f.name == "metadata" else f.dataType for f in declared}
     extra = {f.name: f.dataType for f in stored if f.name.lower() not in known}
     return schemas.struct_of(**known, **extra)
 

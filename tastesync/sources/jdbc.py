@@ -2,17 +2,26 @@
 
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from itertools import pairwise
 from typing import Any
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tastesync.scratch import materialize, temporary_tables
-from tastesync.sources.inputs import Source
 from tastesync.sources.schemas import TEXT
-from tastesync.sources.tables import empty_table
+from tastesync.sources.tables import BatchRefused, empty_table
+
+HEX_BORDERS = tuple("123456789abcdef")
+
+# The widest text type that can be compared, for databases where Spark's own choice is not that.
+_TEXT_TYPES = {"derby": "VARCHAR(32672)", "db2": "VARCHAR(32672)", "oracle": "VARCHAR(4000)"}
+
+# The standard SQLSTATE classes for data exceptions and for violated constraints.
+_REFUSAL_STATES = ("22", "23")
 
 
 class JdbcTable:
@@ -20,8 +29,10 @@ class JdbcTable:
 
     The executors load each write into a staging table of its own. One transaction in the
     database then applies it and records its label in ``<name>_writes``, so that readers see all
-    of a write or none. ``options`` go to Spark's JDBC source; give it ``partitionColumn`` and its
-    bounds to read a large table in parallel.
+    of a write or none. ``options`` go to Spark's JDBC source.
+
+    The table is read by one task per range of its first column. The ranges meet at the ascending
+    values ``split_at``; the default suits UUIDs and other ids made of hexadecimal digits.
     """
 
     def __init__(
@@ -32,11 +43,13 @@ class JdbcTable:
         schema: StructType,
         key: Sequence[str] = (),
         options: Mapping[str, str] | None = None,
+        split_at: Sequence[str] = HEX_BORDERS,
     ):
         self.spark = spark
         self.name = name
         self.schema = schema
         self.key = tuple(key)
+        self._split_at = split_at
         self._options = {**(options or {}), "url": url}
         self._quote = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url).quoteIdentifier
 
@@ -44,7 +57,12 @@ class JdbcTable:
         with self._connection() as connection:
             if not _table_exists(connection, self.name):
                 return empty_table(self.spark, self.schema)
-        return Source(self.name, "jdbc", self._options).read(self.spark, self.schema)
+        ranges = _ranges(self._quote(self.schema.names[0]), self._split_at)
+        properties = {"preferTimestampNTZ": "true", **self._options}
+        stored = self.spark.read.jdbc(
+            properties.pop("url"), self.name, predicates=ranges, properties=properties
+        )
+        return stored.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema))
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         self._write(rows, label)
@@ -61,9 +79,9 @@ class JdbcTable:
     def _write(self, rows: DataFrame, label: str | None, replaced: str | None = None) -> None:
         """Insert ``rows`` in place of those that meet the SQL condition ``replaced``."""
         staging, journal = f"{self.name}_{uuid4().hex[:16]}", f"{self.name}_writes"
-        label_text = "'{}'".format((label or uuid4().hex).replace("'", "''"))
+        label_text = _literal(label or uuid4().hex)
         columns = ", ".join(map(self._quote, self.schema.names))
-        with self._connection() as connection, temporary_tables():
+        with self._connection() as connection, temporary_tables(), _refusals():
             sql = connection.createStatement()
             if not _table_exists(connection, journal):
                 sql.execute(f"CREATE TABLE {journal} (write_label VARCHAR(200) PRIMARY KEY)")
@@ -73,8 +91,10 @@ class JdbcTable:
             self._load(empty_table(self.spark, self.schema), self.name, "ignore")
             # A retried task may stage its rows twice; their numbers let DISTINCT undo just that.
             numbered = rows.to(self.schema).withColumn("row_no", F.monotonically_increasing_id())
-            self._load(materialize(numbered), staging, "errorifexists")
+            numbered = materialize(numbered)
+            self._load(numbered.limit(0), staging, "errorifexists")
             try:
+                self._load(numbered, staging, "append")
                 with _transaction(connection):
                     if replaced:
                         condition = replaced.format(staging=staging)
@@ -86,9 +106,10 @@ class JdbcTable:
                 sql.execute(f"DROP TABLE {staging}")
 
     def _load(self, rows: DataFrame, table: str, mode: str) -> None:
-        # Some databases cannot compare their default text type, so keys need a VARCHAR.
-        texts = ", ".join(f"{f.name} VARCHAR(1024)" for f in self.schema if f.dataType == TEXT)
-        options = {"createTableColumnTypes": texts, **self._options, "dbtable": table}
+        options = {**self._options, "dbtable": table}
+        if text_type := _TEXT_TYPES.get(options["url"].split(":")[1]):
+            texts = (f"{field.name} {text_type}" for field in self.schema if field.dataType == TEXT)
+            options.setdefault("createTableColumnTypes", ", ".join(texts))
         rows.write.save(format="jdbc", mode=mode, **options)
 
     @contextmanager
@@ -104,6 +125,34 @@ class JdbcTable:
             connection.close()
 
 
+def _literal(text: str) -> str:
+    return "'{}'".format(text.replace("'", "''"))
+
+
+def _ranges(column: str, borders: Sequence[str]) -> list[str]:
+    """Conditions of which every row meets exactly one."""
+    bounds = [None, *map(_literal, borders), None]
+    conditions = [
+        " AND ".join(f"{column} {sign} {bound}" for sign, bound in zip((">=", "<"), ends) if bound)
+        for ends in pairwise(bounds)
+    ]
+    return [f"{conditions[0] or '1 = 1'} OR {column} IS NULL", *conditions[1:]]
+
+
+@contextmanager
+def _refusals() -> Iterator[None]:
+    """Turn the database's objections to the rows into ``BatchRefused``."""
+    try:
+        yield
+    except Py4JJavaError as error:
+        cause = error.java_exception
+        while cause is not None:
+            if "getSQLState" in dir(cause) and str(cause.getSQLState()).startswith(_REFUSAL_STATES):
+                raise BatchRefused(cause.getMessage()) from error
+            cause = cause.getCause()
+        raise
+
+
 @contextmanager
 def _transaction(connection: Any) -> Iterator[None]:
     connection.setAutoCommit(False)

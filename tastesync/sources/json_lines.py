@@ -15,7 +15,8 @@ def write_json_lines(rows: DataFrame, path: str) -> None:
 
 def read_json_lines(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Every ``line`` with its parsed ``record``, which is null unless the whole line fits."""
-    # Spark's parser stops after one value. Inside an envelope, text after it is an error too.
+    # Spark's parser stops after one value. Text after it may suit an enclosing object or an
+    # enclosing array, but never both.
     envelope = F.concat(F.lit('{"record":'), "value", F.lit("}"))
     parsed = F.from_json(
         envelope,
@@ -23,4 +24,6 @@ def read_json_lines(spark: SparkSession, path: str, schema: StructType) -> DataF
         {"columnNameOfCorruptRecord": "damaged", "allowSingleQuotes": "false"},
     )
     lines = spark.read.text(path).select(F.col("value").alias("line"), F.inline(F.array(parsed)))
-    return lines.select("line", F.when(F.col("damaged").isNull(), F.col("record")).alias("record"))
+    is_one_value = F.json_array_length(F.concat(F.lit("["), "line", F.lit("]"))) == 1
+    sound = F.col("damaged").isNull() & is_one_value
+    return lines.select("line", F.when(sound, F.col("record")).alias("record"))

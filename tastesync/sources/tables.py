@@ -6,7 +6,7 @@ are safe. So every write goes to a new numbered folder, and counts once Spark ha
 """
 
 import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from itertools import accumulate, groupby
 from operator import itemgetter
 from typing import NamedTuple, Protocol
@@ -21,8 +21,16 @@ from tastesync.operators.counts import union_all
 from tastesync.operators.joins import same_key
 
 
+class BatchRefused(ValueError):
+    """A batch breaks the table's constraints, so none of it was written."""
+
+
 class Table(Protocol):
-    """What the jobs need from a table. A write repeated under one ``label`` takes effect once."""
+    """What the jobs need from a table.
+
+    A write repeated under one ``label`` takes effect once. A write that fails because of its rows,
+    and not because the table is out of reach, raises ``BatchRefused``.
+    """
 
     key: Sequence[str]
 
@@ -93,7 +101,8 @@ class FolderTable:
     table as it was, and a DataFrame from ``read()`` keeps showing the rows of that moment.
 
     ``initial`` is the content before the first write. It makes the table a copy of a read-only
-    table without moving any data.
+    table without moving any data. Until such a copy is written in full, reading its folder without
+    ``initial`` is an error.
     """
 
     def __init__(
@@ -110,6 +119,7 @@ class FolderTable:
         self.key = tuple(key)
         self._writes = WriteSeries(spark, path)
         self._initial = initial
+        self._copy_marker = Folder(spark, f"{path}/_changes_to_a_copy")
         self._max_folders = max_folders
 
     def read(self) -> DataFrame:
@@ -141,9 +151,13 @@ class FolderTable:
         """Returns the rows as they were first written under this label."""
         return self._scan(self._writes.add(rows.to(self.schema), "full", label).path)
 
-    def folder_count(self) -> int:
-        """How many folders a read needs."""
-        return len(self._live_writes())
+    def labels(self) -> set[str]:
+        return {write.label for write in self._writes.newest_first()}
+
+    def written(self, labels: Collection[str]) -> DataFrame:
+        """The rows of the writes with these labels. No other file of the table is read."""
+        paths = [write.path for write in self._writes.newest_first() if write.label in labels]
+        return self._scan(*paths) if paths else empty_table(self.spark, self.schema)
 
     def superseded_paths(self) -> list[str]:
         """The folders that new readers no longer need, for a retention policy to expire."""
@@ -151,8 +165,10 @@ class FolderTable:
         return sorted(write.path for write in self._writes.newest_first() if write not in live)
 
     def _change(self, rows: DataFrame, kind: str, label: str | None) -> Write:
+        if self._initial is not None:
+            self._copy_marker.touch()
         write = self._writes.add(rows.to(self.schema), kind, label)
-        if self.folder_count() >= self._max_folders:
+        if len(self._live_writes()) >= self._max_folders:
             self.replace(self.read())
         return write
 
@@ -171,9 +187,13 @@ class FolderTable:
             number: self._scan(*(write.path for _, write in members))
             for number, members in groupby(zip(numbers, writes), itemgetter(0))
         }
-        if self._initial is not None and not (writes and writes[0].kind == "full"):
+        if writes and writes[0].kind == "full":
+            return layers
+        if self._initial is not None:
             initial = self._initial.to(self.schema)
             layers[0] = initial.unionByName(layers[0]) if 0 in layers else initial
+        elif self._copy_marker.exists():
+            raise ValueError(f"{self._copy_marker.path}: open it with the table that it copies")
         return layers
 
     def _scan(self, *paths: str) -> DataFrame:

@@ -1,11 +1,14 @@
 """Reading from and writing to a vector store that Spark can reach only through its client.
 
 The executors make the calls, each for one namespace and a bounded number of vectors. A vector is
-a mapping with ``id``, ``embedding`` and ``metadata``.
+a mapping with ``id``, ``embedding`` and ``metadata``. Metadata is open: it may have any keys, and
+it travels as JSON values, with times as ISO-8601 text.
 """
 
+import json
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import AbstractContextManager
+from datetime import date
 from itertools import batched, groupby
 from operator import itemgetter
 from typing import Any
@@ -14,8 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import ArrayType, BooleanType
 
+from tastesync.functions.metadata import OPEN_METADATA, metadata_json
 from tastesync.operators.ordered import number_rows
 from tastesync.operators.spread import task_count
 from tastesync.scratch import materialize
@@ -28,34 +32,36 @@ Connect = Callable[[], AbstractContextManager[Writer]]
 
 CALL_SIZE = 100
 
-_CALL_LOG = struct_of(namespace=TEXT, call_no=COUNT, n_vectors=COUNT, error=TEXT)
+_ANSWERS = struct_of(ITEM_VECTORS, metadata=TEXT, found=BooleanType())
+_CALL_LOG = struct_of(
+    namespace=TEXT, call_no=COUNT, n_vectors=COUNT, error=TEXT, refused_ids=ArrayType(TEXT)
+)
 
 
 def fetch_vectors(
     keys: DataFrame,
     lookup: Lookup,
     arguments: Mapping[str, Any] | None = None,
-    schema: StructType = ITEM_VECTORS,
     call_size: int = CALL_SIZE,
 ) -> DataFrame:
     """Ask ``lookup(namespace, ids, **arguments)`` for distinct ``(namespace, id)`` keys.
 
-    It may answer in any order and leave ids out; if it raises, the job fails. Returns one row of
-    ``schema`` per key, plus ``found``. The answers are written down, so the store is asked once.
+    It may answer in any order and leave ids out; if it raises, the job fails. Returns each key with
+    its vector and ``found``. The answers are written down, so the store is asked once.
     """
-    answer_schema = struct_of(schema, found=BooleanType())
-    arrow_schema = to_arrow_schema(answer_schema)
+    arrow_schema = to_arrow_schema(_ANSWERS)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for namespace, wanted in groupby(_rows(batches), itemgetter("namespace")):
             for call in batched(wanted, call_size):
                 vectors = lookup(namespace, [key["id"] for key in call], **(arguments or {}))
-                found = {vector["id"]: {**vector, "found": True} for vector in vectors}
+                found = {vector["id"]: _answer(vector) for vector in vectors}
                 answers = [found.get(key["id"], {"found": False}) | key for key in call]
                 yield pa.RecordBatch.from_pylist(answers, arrow_schema)
 
     in_order = keys.select(*VECTOR_KEY).repartitionByRange(task_count(keys), *VECTOR_KEY)
-    return materialize(in_order.sortWithinPartitions(*VECTOR_KEY).mapInArrow(ask, answer_schema))
+    answers = materialize(in_order.sortWithinPartitions(*VECTOR_KEY).mapInArrow(ask, _ANSWERS))
+    return answers.withColumn("metadata", F.from_json("metadata", OPEN_METADATA))
 
 
 def found_by(lookup: Lookup, **arguments: Any) -> Callable[[DataFrame], DataFrame]:
@@ -63,23 +69,35 @@ def found_by(lookup: Lookup, **arguments: Any) -> Callable[[DataFrame], DataFram
     return lambda keys: fetch_vectors(keys, lookup, arguments).where("found").drop("found")
 
 
-def upload_vectors(vectors: DataFrame, connect: Connect, call_size: int = CALL_SIZE) -> DataFrame:
+def upload_vectors(
+    vectors: DataFrame, connect: Connect, call_size: int = CALL_SIZE, isolate_refusals: bool = False
+) -> DataFrame:
     """Send each namespace's vectors, in id order, in consecutive calls of ``call_size``.
 
     Every task enters ``connect()`` once to get a ``write(namespace, vectors)`` function. A call
     that raises is recorded and stops nothing else. Spark may repeat a task, so writes must be
-    upserts. Returns one row per call: ``namespace``, ``call_no``, ``n_vectors`` and ``error``.
+    upserts. With ``isolate_refusals``, a refused call is halved until only the vectors at fault
+    are left out. Returns one row per call or last half: ``namespace``, ``call_no``, ``n_vectors``
+    and, if it was refused, its ``error`` and ``refused_ids``.
     """
     arrow_schema = to_arrow_schema(_CALL_LOG)
 
+    def attempt(write: Writer, namespace: str, payload: list[Vector]) -> list[dict]:
+        try:
+            write(namespace, payload)
+        except Exception as refusal:
+            if isolate_refusals and (middle := len(payload) // 2):
+                halves = payload[:middle], payload[middle:]
+                return [outcome for half in halves for outcome in attempt(write, namespace, half)]
+            ids = [vector["id"] for vector in payload]
+            return [dict(n_vectors=len(payload), error=repr(refusal), refused_ids=ids)]
+        return [dict(n_vectors=len(payload))]
+
     def calls(write: Writer, rows: Iterator[dict]) -> Iterator[dict]:
         for (namespace, call_no), members in groupby(rows, itemgetter("namespace", "call_no")):
-            payload, error = [member["vector"] for member in members], None
-            try:
-                write(namespace, payload)
-            except Exception as refusal:
-                error = repr(refusal)
-            yield dict(namespace=namespace, call_no=call_no, n_vectors=len(payload), error=error)
+            payload = [_outgoing(member["vector"]) for member in members]
+            for outcome in attempt(write, namespace, payload):
+                yield dict(namespace=namespace, call_no=call_no, **outcome)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with connect() as write:
@@ -91,7 +109,7 @@ def upload_vectors(vectors: DataFrame, connect: Connect, call_size: int = CALL_S
     routed = vectors.join(numbered, list(VECTOR_KEY)).select(
         "namespace",
         F.floor(F.col("position") / call_size).alias("call_no"),
-        F.struct("id", "embedding", "metadata").alias("vector"),
+        F.struct("id", "embedding", metadata_json(vectors).alias("metadata")).alias("vector"),
     )
     in_order = routed.repartition(task_count(routed), "namespace", "call_no").sortWithinPartitions(
         "namespace", "call_no", "vector.id"
@@ -110,6 +128,24 @@ def upload_report(calls: DataFrame) -> DataFrame:
     )
 
 
+def _answer(vector: Vector) -> dict:
+    metadata = vector.get("metadata")
+    as_json = None if metadata is None else json.dumps(dict(metadata), default=_as_text)
+    return dict(embedding=vector["embedding"], metadata=as_json, found=True)
+
+
+def _as_text(value: Any) -> str:
+    return value.isoformat() if isinstance(value, date) else str(value)
+
+
+def _outgoing(vector: dict) -> Vector:
+    """A vector for the writer. What the sink keeps in ``extra`` becomes ordinary keys again."""
+    metadata = json.loads(vector["metadata"] or "null")
+    if metadata and str(metadata.get("extra")).startswith('{"'):
+        metadata |= json.loads(metadata.pop("extra"))
+    return vector | {"metadata": metadata}
+
+
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         yield from batch.to_pylist()

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastesync.encoders.base import Encoder
-from tastesync.encoders.embedding import with_image_embedding, with_text_embedding
+from tastesync.encoders.embedding import embed_urls, with_outcome, with_text_embedding
 from tastesync.functions.keys import present
-from tastesync.operators.joins import without
+from tastesync.operators.joins import lookup, without
 from tastesync.operators.ranking import first_per_key
 from tastesync.plans import batches, datasets, interactions, reports, searches
 from tastesync.scratch import materialize
@@ -55,8 +55,9 @@ def sync_items(
 
     For a store that cannot be scanned, ``item_vectors`` is a function that takes a table of
     ``(namespace, id)`` keys and returns the vectors found. It is asked only for pending pairs.
+    A batch that an earlier run left unfinished counts as this run's.
     """
-    publisher.finish_pending()
+    resumed = publisher.finish_pending()
     sinks = publisher.sinks
     ledger, serving = sinks.ledger.read(), sinks.serving.read()
     if not isinstance(item_vectors, DataFrame):
@@ -72,7 +73,9 @@ def sync_items(
     else:
         batch = publisher.publish(batches.item_batch(winners, item_vectors))
 
-    users = reports.user_report(choices, batch)
+    taken_over = resumed.select("user_id", *(F.lit(1).alias(n) for n in ("n_pending", "n_fetched")))
+    batch = batch.unionByName(resumed)
+    users = reports.user_report(choices.unionByName(taken_over, allowMissingColumns=True), batch)
     summary = RunSummary(**reports.run_summary(users).first().asDict())
     logger.info("item sync finished: %s", summary)
     return ItemRun(batch, users, summary)
@@ -107,12 +110,15 @@ def sync_item_photos(
     ids = (*PAIR, "listing_id")
     wanted = without(rows.where(present(*ids)).distinct(), sinks.serving.read(), PAIR, hot=True)
     wanted = without(wanted, sinks.ledger.read(), USER_LISTING, hot=True)
-    points = datasets.as_points(wanted, "image")
-    tried = with_image_embedding(points, "image_location", fetcher, encoder)
+    wanted = materialize(wanted)
+    photos = embed_urls(wanted.select("image_location"), fetcher, encoder)
+    tried = with_outcome(wanted, photos.drop("embedding"))
 
     ok = F.col("outcome") == "ok"
     failed = tried.where(~ok).select(*rows.columns, F.col("outcome").alias("reason"))
     reject(sinks.rejects, "images", lacking(rows, *ids).unionByName(failed))
 
     per_item = first_per_key(tried.where(ok), PAIR, ["listing_id", "image_location"])
-    return publisher.publish(first_per_key(per_item, USER_LISTING, ["item_id"]))
+    winners = first_per_key(per_item, USER_LISTING, ["item_id"]).select(*rows.columns)
+    points = datasets.as_points(winners, "image")
+    return publisher.publish(lookup(points, photos, ["image_location"]))

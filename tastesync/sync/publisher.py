@@ -9,15 +9,17 @@ import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tastesync.files import Folder
 from tastesync.functions.metadata import fitted_metadata
 from tastesync.functions.time import moment, utc_now
+from tastesync.loads.upserts import upsert_what_fits
 from tastesync.operators.joins import without
 from tastesync.plans.batches import ledger_records, serving_records, vector_records
 from tastesync.scratch import materialize
 from tastesync.sources import schemas
-from tastesync.sources.tables import Write
+from tastesync.sources.tables import BatchRefused, Write, empty_table
 from tastesync.sources.vector_store import Connect, upload_vectors
 from tastesync.sync.sinks import Sinks, reject
 
@@ -35,8 +37,11 @@ class Publisher:
     records, by default the time of staging. ``stop_after`` names a sink after which to stop, for
     example to look at new vectors before the shop serves them.
 
-    With a ``store``, the vectors are first uploaded to it. A user for whom it refuses any call is
-    left out of the batch and so stays pending, while all other users are published.
+    With a ``store``, the vectors are first uploaded to it. A vector that it refuses is rejected and
+    left out of the batch, and so stays pending. A row that the serving table refuses is rejected
+    too. Neither holds back any other row.
+
+    ``delivered`` lists the labels of the batches that this publisher has completed.
     """
 
     def __init__(
@@ -47,17 +52,23 @@ class Publisher:
         store: Connect | None = None,
     ):
         self.sinks = sinks
+        self.delivered: list[str] = []
         self._run_time = run_time
         self._stop_after = stop_after
         self._store = store
 
-    def finish_pending(self) -> None:
-        """Complete the batch that an earlier run left. Call this before reading the sinks."""
-        if latest := next(self.sinks.batches.newest_first(), None):
-            self._deliver(latest)
+    def finish_pending(self) -> DataFrame:
+        """Complete and return the batch that an earlier run left, if any; else return no rows.
+
+        Call this before reading the sinks.
+        """
+        latest = next(self.sinks.batches.newest_first(), None)
+        if latest and not self._marker(latest, "serving").exists():
+            return self._deliver(latest)
+        return empty_table(self.sinks.spark, schemas.BATCH)
 
     def publish(self, batch: DataFrame, label: str | None = None) -> DataFrame:
-        """Publish a batch and return it as staged. A ``label`` is published only once."""
+        """Publish a batch and return what got through. A ``label`` is published only once."""
         run_time = moment(self._run_time or utc_now())
         metadata = fitted_metadata(batch, schemas.SINK_METADATA)
         batch = batch.withColumns({"created_at": run_time, "metadata": metadata}).to(schemas.BATCH)
@@ -66,29 +77,39 @@ class Publisher:
         return self._deliver(self.sinks.batches.add(batch, "batch", label))
 
     def _accepted_by_store(self, batch: DataFrame) -> DataFrame:
-        calls = upload_vectors(vector_records(batch), self._store)
-        refused = calls.dropna(subset="error").withColumnsRenamed(
-            {"namespace": "user_id", "error": "reason"}
-        )
+        calls = upload_vectors(vector_records(batch), self._store, isolate_refusals=True)
+        refused = calls.select("namespace", F.explode("refused_ids"), "error")
+        refused = refused.toDF(*schemas.USER_POINT, "reason")
         reject(self.sinks.rejects, "vector_store", refused)
-        return without(batch, refused, ["user_id"], hot=True)
+        return without(batch, refused, schemas.USER_POINT)
 
     def _deliver(self, staged: Write) -> DataFrame:
-        spark = self.sinks.spark
-        batch = spark.read.schema(schemas.BATCH).parquet(staged.path)
+        batch = self.sinks.spark.read.schema(schemas.BATCH).parquet(staged.path)
         for name, shape, write in (
             ("user_vectors", vector_records, self.sinks.user_vectors.upsert),
             ("ledger", ledger_records, self.sinks.ledger.append),
             ("serving", serving_records, self.sinks.serving.upsert),
         ):
-            done = Folder(spark, f"{staged.path}/_done_{name}")
+            done = self._marker(staged, name)
             if done.exists():
                 continue
             records = shape(batch)
-            if not records.isEmpty():
-                write(records, staged.label)
-                logger.info("batch %d written to %s", staged.number, name)
+            try:
+                if not records.isEmpty():
+                    write(records, staged.label)
+            except BatchRefused as refusal:
+                if name != "serving":
+                    raise
+                logger.warning("batch %d refused, serving it in parts: %s", staged.number, refusal)
+                refused = upsert_what_fits(self.sinks.serving, records, staged.label)
+                reject(self.sinks.rejects, "serving", refused)
+                batch = without(batch, refused, schemas.PAIR)
             done.touch()
+            logger.info("batch %d written to %s", staged.number, name)
             if name == self._stop_after:
                 raise PublishingStopped(f"batch {staged.number} stopped after {name}")
+        self.delivered.append(staged.label)
         return batch
+
+    def _marker(self, staged: Write, sink: str) -> Folder:
+        return Folder(self.sinks.spark, f"{staged.path}/_done_{sink}")

@@ -12,15 +12,13 @@ from pyspark.sql import functions as F
 
 from tastesync.encoders.base import Encoder
 from tastesync.encoders.token_table import TokenTableEncoder
-from tastesync.files import Folder
 from tastesync.functions.time import moment
 from tastesync.operators.counts import union_all
 from tastesync.plans.interactions import read_log
 from tastesync.scratch import work_folder
-from tastesync.sources.file_store import FileVectorStore
 from tastesync.sources.images import Fetcher, table_fetcher
 from tastesync.sources.inputs import Inputs
-from tastesync.sources.schemas import PAIR, USER_QUERY, USER_VECTORS_SINK
+from tastesync.sources.schemas import PAIR, USER_QUERY
 from tastesync.sources.vector_store import Connect, Lookup, found_by
 from tastesync.sync.jobs import ItemRun, sync_item_photos, sync_items, sync_query_texts
 from tastesync.sync.publisher import Publisher, PublishingStopped
@@ -36,8 +34,8 @@ def sync_item_vectors(
     """Publish the vector of every newly clicked or saved item; one row per published pair."""
     inputs = Inputs(spark, data_dir)
     sinks = Sinks.copied(inputs, out_dir, *SINK_NAMES)
-    run = _sync_items(inputs, Publisher(sinks, run_time))
-    return published_items(sinks, run.batch).select(
+    _sync_items(inputs, publisher := Publisher(sinks, run_time))
+    return published_items(sinks, publisher.delivered).select(
         *PAIR, "point_id", "listing_id", "embedding", "created_at"
     )
 
@@ -48,8 +46,9 @@ def sync_first_run(
     """Build all three sinks from the full logs when none exists yet."""
     inputs = Inputs(spark, data_dir)
     sinks = Sinks.at(spark, out_dir or work_folder(spark, "sinks"))
-    run = _sync_items(inputs, Publisher(sinks, run_time))
-    return published_items(sinks, run.batch).select(*PAIR, "point_id", "listing_id", "embedding")
+    _sync_items(inputs, publisher := Publisher(sinks, run_time))
+    published = published_items(sinks, publisher.delivered)
+    return published.select(*PAIR, "point_id", "listing_id", "embedding")
 
 
 def sync_resume_after_stop(
@@ -101,22 +100,17 @@ def sync_late_arrivals(
 def sync_hosted_store(
     spark: SparkSession,
     data_dir: str,
+    store_lookup: Lookup,
+    connect: Connect,
     out_dir: str | None = None,
-    store_lookup: Lookup | None = None,
-    connect: Connect | None = None,
 ) -> DataFrame:
-    """Run the item sync against a hosted vector store; each user's counts, 0 inserted if refused.
+    """Run the item sync against a hosted vector store; each user's counts.
 
-    Item vectors come from ``store_lookup`` and user vectors go to ``connect``. File stores stand
-    in for either. A refused user gets no ledger or serving row, and is tried again next time.
+    Item vectors come from ``store_lookup`` and user vectors go to ``connect``. A vector that the
+    store refuses gets no ledger or serving row, and holds back none of its user's other vectors.
     """
     inputs = Inputs(spark, data_dir)
-    folder = Folder(spark, out_dir or work_folder(spark, "sinks"))
-    if store_lookup is None:
-        store_lookup = FileVectorStore.holding(inputs["item_vectors"], folder / "item_store").lookup
-    if connect is None:
-        connect = FileVectorStore(folder / "user_store", USER_VECTORS_SINK).connect
-    publisher = Publisher(Sinks.copied(inputs, folder.path, *SINK_NAMES), RUN_TIME, store=connect)
+    publisher = Publisher(Sinks.copied(inputs, out_dir, *SINK_NAMES), RUN_TIME, store=connect)
     run = sync_items(read_log(inputs), inputs["item_catalog"], found_by(store_lookup), publisher)
     return run.users
 
@@ -155,13 +149,14 @@ def sync_image_vectors(
     """Download and embed the photos of unserved items; one vector per user and listing."""
     inputs = Inputs(spark, data_dir)
     sinks = Sinks.copied(inputs, out_dir, *SINK_NAMES)
-    batch = sync_item_photos(
+    publisher = Publisher(sinks, RUN_TIME)
+    sync_item_photos(
         inputs["image_rows"],
         fetcher or table_fetcher(inputs["image_files"]),
         encoder or TokenTableEncoder(inputs["encoder_weights"]),
-        Publisher(sinks, RUN_TIME),
+        publisher,
     )
-    return published_items(sinks, batch).select(
+    return published_items(sinks, publisher.delivered).select(
         *PAIR, "point_id", "listing_id", "metadata.image_location", "embedding"
     )
 
@@ -181,7 +176,7 @@ def _sync_texts(
     sinks = Sinks.copied(inputs, out_dir, "user_vectors", "ledger")
     encoder = encoder or TokenTableEncoder(inputs["encoder_weights"])
     publisher = Publisher(sinks, RUN_TIME)
-    batch = sync_query_texts(inputs[log], pin_column, word_threshold, encoder, publisher)
-    return published_queries(sinks, batch).select(
+    sync_query_texts(inputs[log], pin_column, word_threshold, encoder, publisher)
+    return published_queries(sinks, publisher.delivered).select(
         *USER_QUERY, "point_id", "metadata.text", "embedding"
     )

@@ -1,29 +1,23 @@
-"""Reading what was published back from the sinks. A row that any sink lacks is missing."""
+"""Reading published batches back from folder sinks. A row that any sink lacks is missing.
 
-from pyspark.sql import DataFrame
-
-from tastesync.operators.joins import lookup
-from tastesync.sources.schemas import PAIR, USER_POINT, USER_QUERY
-from tastesync.sync.sinks import Sinks
+Only the folders that those batches wrote are read, so the cost does not grow with the sinks.
+"""
 
+from collections.abc import Collection
 
-def published_items(sinks: Sinks, batch: DataFrame) -> DataFrame:
-    """The ledger row and the vector of each of the batch's pairs that is being served."""
-    key = [*PAIR, "point_id"]
-    served = lookup(sinks.serving.read(), batch.select(*key), key)
-    return _with_vector(lookup(_ledger(sinks), served, key), sinks)
-
+from pyspark.sql import DataFrame
 
-def published_queries(sinks: Sinks, batch: DataFrame) -> DataFrame:
-    """The ledger row and the vector of each of the batch's queries."""
-    recorded = lookup(_ledger(sinks), batch.select(*USER_QUERY), USER_QUERY)
-    return _with_vector(recorded, sinks)
+from tastesync.sources.schemas import SERVING, USER_POINT
+from tastesync.sync.sinks import Sinks
 
 
-def _ledger(sinks: Sinks) -> DataFrame:
-    return sinks.ledger.read().withColumnRenamed("id", "point_id")
+def published_queries(sinks: Sinks, labels: Collection[str]) -> DataFrame:
+    """The ledger row and the vector of everything that was published under the labels."""
+    recorded = sinks.ledger.written(labels).withColumnRenamed("id", "point_id")
+    vectors = sinks.user_vectors.written(labels).toDF(*USER_POINT, "embedding", "metadata")
+    return recorded.join(vectors, list(USER_POINT))
 
 
-def _with_vector(rows: DataFrame, sinks: Sinks) -> DataFrame:
-    vectors = sinks.user_vectors.read().toDF(*USER_POINT, "embedding", "metadata")
-    return rows.join(vectors, list(USER_POINT))
+def published_items(sinks: Sinks, labels: Collection[str]) -> DataFrame:
+    """As ``published_queries``, for pairs, which must also be served."""
+    return published_queries(sinks, labels).join(sinks.serving.written(labels), SERVING.names)

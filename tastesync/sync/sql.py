@@ -78,10 +78,13 @@ UNION ALL SELECT * EXCLUDE embedding, 2 FROM second_run
 
 USER_REPORT_AFTER_REFUSALS = f"""
 WITH refused AS (
-    SELECT namespace FROM ({VECTOR_RECORDS})
-    WHERE list_min(embedding) = 0 AND list_max(embedding) = 0
+    SELECT user_id, count(*) AS n_refused
+    FROM ({PUBLISHED_PAIRS})
+    JOIN ({VECTOR_RECORDS}) AS v ON v.namespace = user_id AND v.id = point_id
+    WHERE list_min(v.embedding) = 0 AND list_max(v.embedding) = 0 GROUP BY user_id
 )
-SELECT * REPLACE (if(user_id IN (FROM refused), 0, n_inserted) AS n_inserted) FROM ({USER_REPORT})
+SELECT user_id, n_pending, n_fetched, n_inserted - coalesce(n_refused, 0) AS n_inserted
+FROM ({USER_REPORT}) LEFT JOIN refused USING (user_id)
 """
 
 _PUBLISHED_TEXTS = """

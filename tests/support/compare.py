@@ -2,21 +2,19 @@
 
 import math
 from collections.abc import Callable, Iterable
-
+from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tastesync.sources import schemas
-
 
 def run_sql(sql: str, folder: str) -> pa.Table:
     """Run DuckDB SQL with the folder's tables as views."""
     with duckdb.connect() as connection:
-        for name in schemas.INPUTS:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+        for path in Path(folder).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         return connection.sql(sql).to_arrow_table()
 
 

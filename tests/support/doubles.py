@@ -1,9 +1,13 @@
 """Stand-ins for models, stores and failing sinks."""
 
+import json
 from contextlib import contextmanager
+from datetime import datetime
+from uuid import uuid4
 
 import numpy as np
 
+from tastesync.sources.tables import BatchRefused
 from tests.support.tables import embedding
 
 
@@ -18,6 +22,7 @@ class FailingTable:
         self.read = table.read
         self.append = self._failing(table.append, after_writing)
         self.upsert = self._failing(table.upsert, after_writing)
+        self.replace = self._failing(table.replace, after_writing)
 
     @staticmethod
     def _failing(write, after_writing: bool):
@@ -29,6 +34,46 @@ class FailingTable:
         return fail
 
 
+class PickyTable:
+    """A table that refuses every upsert that holds a certain item."""
+
+    def __init__(self, table, item_id: str):
+        self.read, self._upsert, self._item_id = table.read, table.upsert, item_id
+
+    def upsert(self, rows, label=None):
+        if not rows.where(rows.item_id == self._item_id).isEmpty():
+            raise BatchRefused("unwanted item")
+        self._upsert(rows, label)
+
+
+class JsonStore:
+    """A vector store whose client sends and receives nothing but JSON."""
+
+    def __init__(self, folder, vectors=()):
+        self._folder = folder
+        self._held = {
+            (v["namespace"], v["id"]): json.dumps(v, default=datetime.isoformat) for v in vectors
+        }
+
+    def lookup(self, namespace, ids):
+        return [json.loads(line) for id in ids if (line := self._held.get((namespace, id)))]
+
+    @contextmanager
+    def connect(self):
+        with open(self._folder / f"{uuid4().hex}.jsonl", "w") as file:
+
+            def write(namespace, vectors):
+                if any(v["metadata"] is None or not any(v["embedding"]) for v in vectors):
+                    raise ValueError("invalid vector")
+                file.writelines(f"{json.dumps({'namespace': namespace, **v})}\n" for v in vectors)
+
+            yield write
+
+    def uploaded(self):
+        texts = (path.read_text() for path in self._folder.glob("*.jsonl"))
+        return [json.loads(line) for text in texts for line in text.splitlines()]
+
+
 class LengthModel:
     """Embeds an input as its length, and cannot read an image that ends in a zero byte."""
 

@@ -40,7 +40,8 @@ def test_import_then_stop_then_finish(run, places, sinks):
     assert stopped == {"stopped": "batch 1 stopped after ledger"}
     assert sinks.serving.read().count() == 1
 
-    assert run(f"sync-items {places}")["rows_inserted"] == 0
+    resumed = run(f"sync-items {places}")
+    assert resumed == dict(users_attempted=4, users_succeeded=3, rows_inserted=4, success_rate=0.75)
     assert sinks.serving.read().count() == 5
     assert_rows(sinks.ledger.read().select("created_at").dropna(), [(datetime(2025, 3, 1),)] * 4)
 
@@ -98,6 +99,8 @@ def test_every_maintenance_task_runs_on_live_sinks(run, places, sinks, tmp_path)
         ("backfill-listings", {"rows_filled": 1}),
         ("compact-ledger", {"rows_left": 3}),
         ("restore-vectors", {"vectors_restored": 1}),
+        ("repair-mix-ups", {"rows_changed": 0}),
+        ("roll-back --since 2025-01-15", {"users_affected": 0}),
         ("repair-serving", {"rows_added": 2}),
         ("upsert-serving", {"rows_written": 1}),
         ("remove-duplicates", {"vectors_deleted": 0}),

@@ -53,7 +53,7 @@ def test_http_get_limits_size_and_schemes_and_reports_the_status(monkeypatch):
 
     monkeypatch.setattr(images, "urlopen", urlopen)
     assert images.http_get("https://shop.example/a") == (200, PHOTO)
-    assert images.http_get("https://shop.example/a", max_bytes=5) == (200, None)
+    assert images.http_get("https://shop.example/a", max_bytes=5) == (images.TOO_LARGE, None)
     assert images.http_get("https://shop.example/gone") == (404, None)
     with pytest.raises(ValueError, match="not a web address"):
         images.http_get("file:///some/local/file")

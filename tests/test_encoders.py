@@ -1,3 +1,4 @@
+import os
 import sys
 from contextlib import nullcontext
 from types import SimpleNamespace
@@ -17,7 +18,6 @@ from tests.support.tables import embedding, ppm, write_tables
 @by_job(
     (queries.embed_text, sql.QUERY_TEXT_EMBEDDINGS),
     (queries.embed_images, sql.IMAGE_EMBEDDINGS),
-    (queries.embed_with_pretrained_model, sql.SHARED_SPACE_EMBEDDINGS),
 )
 def test_matches_sql(spark, any_dir, job, sql):
     assert_matches_sql(job(spark, any_dir), sql, any_dir)
@@ -48,6 +48,17 @@ def test_a_callers_model_sees_whole_texts_however_they_are_batched(spark, awkwar
     assert all(row.embedding == embedding(len(row.text)) for row in rows)
 
 
+def test_each_worker_loads_a_model_once_across_calls(spark, tmp_path):
+    def load():
+        (tmp_path / str(os.getpid())).touch(exist_ok=False)
+        return LengthModel()
+
+    encoder = ModelEncoder(load)
+    rows = spark.range(24, numPartitions=24).selectExpr("string(id) text", "binary('x') content")
+    for embed in (encoder.embed_texts, encoder.embed_images) * 2:
+        assert len(embed(rows).collect()) == 24
+
+
 @pytest.fixture
 def mock_transformers(monkeypatch):
     """Mocks for the optional libraries. They check the wiring and say nothing about any model."""

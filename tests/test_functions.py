@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tastesync.functions import images, metadata, time, vectors
+from tastesync.sources.schemas import SINK_METADATA
 from tastesync.functions.keys import derived_id, present
 from tastesync.functions.text import word_count, words
 from tests.support.tables import ppm
@@ -95,3 +96,15 @@ def test_json_records_keep_nulls_and_spell_out_only_real_times(spark):
         "zoned": "2025-01-02T02:04:05+00:00",
         "m": {"at": "2025-01-02T03:04:05.120000", "text": "noon"},
     }
+
+
+@pytest.mark.parametrize("container", ["named_struct", "map"])
+def test_a_value_that_does_not_fit_its_field_is_kept_in_extra(spark, container):
+    row = spark.sql(f"SELECT {container}('price', '12,50', 'title', 'coat') AS metadata")
+    fitted = row.select(metadata.fitted_metadata(row, SINK_METADATA)).first()[0]
+    assert (fitted.price, fitted.title, fitted.extra) == (None, "coat", '{"price":"12,50"}')
+
+
+def test_the_number_zero_is_no_listing_id(spark):
+    rows = spark.range(2).select(F.struct(F.col("id").alias("listing_id")).alias("metadata"))
+    assert rows.select(metadata.metadata_field(rows, "listing_id")).collect() == [(None,), ("1",)]

@@ -1,18 +1,29 @@
 import json
+from collections import Counter
 from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
+from tastesync.functions.images import is_web_image
 from tastesync.loads import queries, sql
-from tastesync.loads.exchange import load_ledger_lines
+from tastesync.loads.exchange import import_item_vectors, load_ledger_lines
+from tastesync.loads.photos import take_in_photos
 from tastesync.loads.upserts import BatchRefused, bulk_upsert, load_serving
 from tastesync.sources.inputs import Inputs
 from tastesync.sources.json_lines import write_json_lines
 from tastesync.sources.schemas import LEDGER, SERVING
 from tastesync.sync.sinks import Sinks
 from tests.support.compare import assert_matches_sql, assert_rows, by_job, rows_of
-from tests.support.tables import read_rows
+from tests.support.doubles import JsonStore
+from tests.support.tables import read_rows, write_tables
+
+# Made-up files: the segments of a JPEG whose comment holds an end marker, and a PNG of one pixel.
+JPEG = bytes.fromhex("ffd8 fffe0004ffd9 ffc0000b080003000201011100 ffda0008010100003f00 ff00 ffd9")
+PNG = bytes.fromhex(
+    "89504e470d0a1a0a 0000000d49484452 00000001000000010802000000907753de"
+    "0000000c49444154 789c63606060000000040001f6173855 0000000049454e44ae426082"
+)
 
 
 @by_job(
@@ -20,8 +31,6 @@ from tests.support.tables import read_rows
     (queries.serving_upsert, sql.UPSERTED_SERVING),
     (queries.serving_salvage, sql.SALVAGE_OUTCOMES),
     (queries.image_fetch, sql.FETCH_OUTCOMES),
-    (queries.vector_fetch_custom, sql.LOOKUP_ANSWERS),
-    (queries.vector_upload_custom, sql.UPLOAD_REPORT),
 )
 def test_matches_sql(spark, any_dir, job, sql):
     assert_matches_sql(job(spark, any_dir), sql, any_dir)
@@ -61,12 +70,76 @@ def test_good_images_and_failures_are_written_apart(spark, awkward_dir, tmp_path
     assert_rows(failures, rows_of(outcomes.where(~ok).select("url", "outcome")))
 
 
-def test_the_store_holds_exactly_the_accepted_vectors(spark, shop_dir, tmp_path):
-    report = queries.vector_upload_custom(spark, shop_dir, str(tmp_path))
-    stored = spark.read.parquet(str(tmp_path / "store"))
+def test_a_lookup_through_a_client_matches_sql(spark, any_dir, tmp_path):
+    store = JsonStore(tmp_path, read_rows(any_dir, "item_vectors"))
+    answers = queries.vector_fetch_custom(spark, any_dir, store.lookup)
+    assert_matches_sql(answers, sql.LOOKUP_ANSWERS, any_dir)
+
+
+def test_the_store_holds_exactly_the_accepted_vectors(spark, any_dir, tmp_path):
+    store = JsonStore(tmp_path)
+    report = queries.vector_upload_custom(spark, any_dir, store.connect)
+    assert_matches_sql(report, sql.UPLOAD_REPORT, any_dir)
     accepted = report.where("n_stored > 0").select("user_id", "n_stored")
-    assert_rows(stored.groupBy("namespace").count(), rows_of(accepted))
-    assert stored.exceptAll(Inputs(spark, shop_dir)["user_vectors"]).isEmpty()
+    assert_rows(accepted, Counter(row["namespace"] for row in store.uploaded()).items())
+
+    sources = JsonStore(tmp_path, read_rows(any_dir, "user_vectors"))
+    for row in store.uploaded():
+        [source] = sources.lookup(row["namespace"], [row["id"]])
+        given = {name: value for name, value in source["metadata"].items() if value is not None}
+        assert row == source | {"metadata": given}
+
+
+def test_image_fetch_can_accept_web_formats(spark, tmp_path):
+    folder = write_tables(
+        tmp_path,
+        image_rows=[dict(image_location="u")],
+        image_files=[dict(url="u", status=200, content=JPEG)],
+    )
+    assert queries.image_fetch(spark, folder).first().outcome == "bad_image"
+    assert queries.image_fetch(spark, folder, is_image=is_web_image).first().outcome == "ok"
+
+
+def test_only_whole_photos_are_taken_in(spark, tmp_path):
+    padded_ppm = b"P6\n" + b"0" * 100 + b"2 1\n255\nabcdef"
+    whole = {"jpeg": (JPEG, 2, 3), "png": (PNG, 1, 1), "ppm": (padded_ppm, 2, 1)}
+    # Every cut-off form of those files, and other damage made up for the test.
+    broken = [content[:size] for content, *_ in whole.values() for size in range(len(content))]
+    broken += [None, b"<html>", PNG.replace(b"IDATx", b"IDATy")]
+    rows = [*((name, photo[0]) for name, photo in whole.items()), *(("bad", b) for b in broken)]
+    downloads = spark.createDataFrame(rows, "url string, content binary")
+    result = take_in_photos(downloads, str(tmp_path))
+    good = [(name, name, width, height) for name, (_, width, height) in whole.items()]
+    assert_rows(result, good + [("bad", "unreadable", None, None)] * len(broken))
+    assert_rows(spark.read.parquet(str(tmp_path / "photos")).select("url", "content"), rows[:3])
+
+
+def test_an_imported_value_that_does_not_fit_its_column_stays_in_extra(spark, tmp_path):
+    # A made-up dump with odd values and broken lines.
+    metadata = {
+        "a": dict(listing_id=12, created_at="2025-01-02T03:00:00Z", size=[1], new=True),
+        "b": dict(listing_id=False, created_at="noon", updated_at=5),
+        "c": dict(listing_id=0, updated_at=None),
+        "d": None,
+    }
+    records = [dict(namespace="n", id=id, values=[1], metadata=m) for id, m in metadata.items()]
+    lines = map(json.dumps, records)
+    (dump := tmp_path / "dump.json").write_text("\n".join([*lines, '{"id": "e"}', "{"]))
+    flag, nested = dict(name="new", flag=True), dict(name="size", text="[1]")
+    misfits = [dict(name="created_at", text="noon"), dict(name="listing_id", flag=False)]
+    expected = {
+        "a": ("12", datetime(2025, 1, 2, 3), [flag, nested]),
+        "b": (None, None, [*misfits, dict(name="updated_at", number=5.0)]),
+        "c": (None, None, []),
+        "d": (None, None, []),
+    }
+    blank = dict.fromkeys(("name", "text", "number", "flag"))
+    imported = import_item_vectors(spark, str(dump), str(tmp_path))
+    assert_rows(
+        imported.select("id", "listing_id", "created_at", "extra"),
+        [(id, *typed, [blank | e for e in extra]) for id, (*typed, extra) in expected.items()],
+    )
+    assert_rows(spark.read.parquet(str(tmp_path / "rejects")), [('{"id": "e"}',), ("{",)])
 
 
 def test_exported_lines_hold_every_value_unchanged(spark, any_dir):
@@ -90,7 +163,8 @@ def test_exported_lines_hold_every_value_unchanged(spark, any_dir):
 def test_good_ledger_lines_load_and_broken_ones_are_kept(spark, awkward_dir, sinks, tmp_path):
     # These damaged lines are made up for the test.
     broken = ['{"id": "cut"', '{"id": "a"} {"id": "b"}', '{"created_at": "noon"}']
-    broken += ["[1]", "null", ""]
+    broken += ["[1]", "null", "", '{"id":"a"}}', '{"id":"b"}} junk', '{"id":"c"},"x":1']
+    broken += ['{"id":"d"}]', '{"id":"e"},{"id":"f"}']
     ledger, delivery = Inputs(spark, awkward_dir)["ledger"], tmp_path / "delivery"
     write_json_lines(ledger, str(delivery))
     (delivery / "damaged.txt").write_text("\n".join(broken) + "\n")

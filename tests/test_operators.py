@@ -88,6 +88,8 @@ def test_pages_are_disjoint_and_complete(spark):
     pages = [[row.id for row in page(rows, ["id"], 4, number).collect()] for number in range(4)]
     assert pages == [[0, 1, 2, 3], [4, 5, 6, 7], [8, 9], []]
     assert page(rows, ["id"], None, 5).count() == page(rows, ["id"], 0, 5).count() == 10
+    deep = page(rows, ["id"], 1000, 2**31)
+    assert deep.isEmpty() and "TakeOrdered" not in executed_plan(page(rows, ["id"], 4, 1))
     with pytest.raises(ValueError, match="negative"):
         page(rows, ["id"], 4, -1)
 

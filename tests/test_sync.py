@@ -13,8 +13,15 @@ from tastesync.sync.jobs import RunSummary, sync_items
 from tastesync.sync.publisher import Publisher
 from tastesync.sync.sinks import SINK_NAMES, Sinks
 from tests.support.compare import assert_matches_sql, assert_rows, by_job, rows_of
-from tests.support.doubles import FailingTable, LengthModel, SinkDown, store_refusing_u1
-from tests.support.tables import embedding, interaction, ppm, vector, write_tables
+from tests.support.doubles import (
+    FailingTable,
+    JsonStore,
+    LengthModel,
+    PickyTable,
+    SinkDown,
+    store_refusing_u1,
+)
+from tests.support.tables import embedding, interaction, ppm, read_rows, vector, write_tables
 
 RUN_TIME = datetime(2025, 3, 1)
 
@@ -50,7 +57,6 @@ def after_clean_run(inputs, tmp_path_factory):
     (queries.sync_first_run, sql.FIRST_RUN_VECTORS),
     (queries.sync_resume_after_stop, sql.SINK_ROWS_AFTER_RUN),
     (queries.sync_late_arrivals, sql.PAIRS_BY_PUBLISHING_RUN),
-    (queries.sync_hosted_store, sql.USER_REPORT_AFTER_REFUSALS),
     (queries.sync_search_text_vectors, sql.PUBLISHED_SEARCH_TEXTS),
     (queries.sync_pin_text_vectors, sql.PUBLISHED_PIN_TEXTS),
     (queries.sync_image_vectors, sql.PUBLISHED_PHOTOS),
@@ -87,7 +93,7 @@ def test_a_failed_sink_stops_the_later_ones_and_the_next_run_catches_up(
     written = SINK_NAMES[: SINK_NAMES.index(broken) + after_writing]
     assert contents(sinks) == before | {name: after_clean_run[name] for name in written}
 
-    run_items(inputs, sinks)
+    assert run_items(inputs, sinks).summary.rows_inserted == 4
     assert contents(sinks) == after_clean_run
 
 
@@ -105,12 +111,65 @@ def test_an_unreadable_sink_stops_the_run(inputs, sinks, tmp_path):
 def test_a_user_whom_the_store_refuses_stays_pending(inputs, sinks, after_clean_run):
     refused = run_items(inputs, sinks, store=store_refusing_u1)
     assert refused.summary == RunSummary(4, 2, 2, 0.5)
-    assert sinks.rejects.read().where(F.col("reason").contains("quota")).count() == 1
+    assert sinks.rejects.read().where(F.col("reason").contains("quota")).count() == 2
 
     assert {row.user_id for row in run_items(inputs, sinks).batch.collect()} == {"u1"}
     assert contents(sinks) == after_clean_run
 
 
+def test_a_row_that_serving_refuses_is_rejected_and_the_run_completes(inputs, sinks):
+    run = run_items(inputs, replace(sinks, serving=PickyTable(sinks.serving, "b")))
+    assert run.summary == RunSummary(4, 3, 3, 0.75)
+    assert_rows(sinks.serving.read().select("item_id"), [("a",), ("d",), ("23",), ("3",)])
+    [refused] = sinks.rejects.read().where("source = 'serving'").collect()
+    assert (refused.reason, json.loads(refused.record)["item_id"]) == ("unwanted item", "b")
+    assert Publisher(sinks).finish_pending().isEmpty()
+
+
+def test_a_hosted_sync_matches_sql(spark, awkward_dir, tmp_path):
+    store = JsonStore(tmp_path, read_rows(awkward_dir, "item_vectors"))
+    report = queries.sync_hosted_store(spark, awkward_dir, store.lookup, store.connect)
+    assert_matches_sql(report, sql.USER_REPORT_AFTER_REFUSALS, awkward_dir)
+
+
+def test_open_metadata_survives_a_json_store_and_bad_values_block_nothing(spark, tmp_path):
+    vectors = [
+        vector("top", "a", embedding(1), listing_id=77, size="M", created_at="2025-01-02T03:04:05"),
+        vector("top", "b", embedding(1), listing_id="LB", price="12,50", tags=["x", 1]),
+        vector("top", "c", embedding(1), listing_id="0", updated_at="2025-01-02T03:00:00+01:00"),
+        vector("top", "d", embedding(1), listing_id=0),
+        vector("top", "e", embedding(), listing_id="LE"),
+    ]
+    folder = write_tables(
+        tmp_path / "inputs",
+        saved=[interaction("u", item, item) for item in "abcde"],
+        item_catalog=[dict(id=item, category_type="top") for item in "abcde"],
+    )
+    store, out_dir = JsonStore(tmp_path, vectors), str(tmp_path / "sinks")
+    for expected in (("u", 5, 5, 3), ("u", 2, 2, 0)):
+        report = queries.sync_hosted_store(spark, folder, store.lookup, store.connect, out_dir)
+        assert_rows(report, [expected])
+    sent = {
+        "a": dict(listing_id="77", size="M", created_at="2025-01-02T03:04:05"),
+        "b": dict(listing_id="LB", price="12,50", tags=["x", 1]),
+        "c": dict(listing_id="0", updated_at="2025-01-02T02:00:00"),
+    }
+    assert {v["id"]: v["metadata"] for v in store.uploaded()} == {
+        item: dict(metadata, user_id="u", item_id=item) for item, metadata in sent.items()
+    }
+
+
+@pytest.mark.parametrize(
+    "job", [queries.sync_item_vectors, queries.sync_search_text_vectors, queries.sync_image_vectors]
+)
+def test_a_read_back_opens_only_the_files_of_its_batch(spark, awkward_dir, tmp_path, job):
+    sinks = Sinks.copied(Inputs(spark, awkward_dir), str(tmp_path), *SINK_NAMES)
+    sinks.user_vectors.replace(sinks.user_vectors.read())
+    files = job(spark, awkward_dir, str(tmp_path)).inputFiles()
+    [batch] = sinks.batches.newest_first()
+    assert files and all(batch.label in file for file in files)
+
+
 def test_of_two_items_that_share_a_point_the_least_is_stored(spark, tmp_path):
     folder = write_tables(
         tmp_path / "inputs",
@@ -132,15 +191,17 @@ def test_queries_get_their_row_as_metadata_and_are_not_served(spark, edge_dir, t
     encoder = ModelEncoder(LengthModel)
     queries.sync_search_text_vectors(spark, edge_dir, str(tmp_path), encoder=encoder)
     added = Sinks.at(spark, str(tmp_path))
+    labels = added.ledger.labels()
     fields = (f"metadata.{name}" for name in ("query_id", "image_url", "received_at"))
     assert_rows(
-        added.user_vectors.read().select("namespace", *fields, "embedding"),
+        added.user_vectors.written(labels).select("namespace", *fields, "embedding"),
         [
             ("u1", "q2", "i1", datetime(2025, 1, 2), embedding(20)),
             ("u2", "q5", None, datetime(2025, 1, 5), embedding(20)),
         ],
     )
-    assert_rows(added.ledger.read().select("query_id", "item_id"), [("q2", None), ("q5", None)])
+    recorded = added.ledger.written(labels).select("query_id", "item_id")
+    assert_rows(recorded, [("q2", None), ("q5", None)])
     assert_rows(added.rejects.read().select("reason"), [("missing_user_id",)])
     assert not (tmp_path / "serving").exists()
 

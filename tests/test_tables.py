@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tastesync.sources.jdbc import JdbcTable
 from tastesync.sources.schemas import PAIR, SERVING
-from tastesync.sources.tables import FolderTable
+from tastesync.sources.tables import BatchRefused, FolderTable
 from tests.support.compare import assert_rows
 
 
@@ -86,3 +86,27 @@ def test_a_folder_of_other_files_is_not_taken_for_an_empty_table(folder_table, r
     rows("ua1").write.parquet(str(tmp_path / "table"))
     with pytest.raises(ValueError, match="not a table folder"):
         folder_table().read()
+
+
+def test_the_changes_to_a_copy_are_not_taken_for_the_whole_table(folder_table, rows):
+    copy = folder_table(initial=rows("ua1"))
+    copy.append(rows("ub2"))
+    with pytest.raises(ValueError, match="the table that it copies"):
+        folder_table().read()
+    copy.replace(copy.read())
+    assert_holds(folder_table(), "ua1", "ub2")
+
+
+def test_a_database_is_read_in_ranges_and_its_objections_are_refusals(spark, rows):
+    in_process = f"jdbc:derby:memory:{uuid4().hex};create=true"
+    narrow = {"createTableColumnTypes": ", ".join(f"{name} VARCHAR(3)" for name in SERVING.names)}
+    table = JdbcTable(spark, in_process, "serving", SERVING, PAIR, narrow, split_at=["'", "m"])
+    entries = [(user, "a", "1") for user in (None, "", "'", "b", "m", "z")]
+    table.append(rows(*entries[1:]))
+    # Spark cannot write a null text to Derby, so this row goes in directly.
+    direct = spark._jvm.java.sql.DriverManager.getConnection(in_process).createStatement()
+    direct.execute("INSERT INTO serving VALUES (NULL, 'a', '1')")
+    with pytest.raises(BatchRefused):
+        table.upsert(rows(("too long", "a", "1")))
+    assert_holds(table, *entries)
+    assert_rows(table.read().groupBy(F.spark_partition_id()).count(), [(0, 2), (1, 2), (2, 2)])
