@@ -11,11 +11,8 @@ from tastesync.scratch import materialize
 
 def document_key(*also: str) -> Column:
     """Tells documents apart even where ids are null or reused. It sorts by id, nulls last."""
-    return F.struct(
-        F.col("doc_id").isNull().alias("unnamed"),
-        F.col("doc_id").cast("long").alias("doc_id"),
-        F.xxhash64("text", *also).alias("content"),
-    )
+    key = F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64("text", *also))
+    return key.cast("struct<unnamed: boolean, doc_id: long, content: long>")
 
 
 def spare_name(docs: DataFrame, name: str) -> str:
@@ -34,10 +31,10 @@ def with_computed(docs: DataFrame, name: str, value: Column) -> DataFrame:
 def with_findings(docs: DataFrame, key: Column, findings: DataFrame, name: str) -> DataFrame:
     """Add the struct ``name``: the one row of ``findings`` with the document's ``key``, or null.
 
-    The findings are written down first, so the texts stay where they are whenever Spark measures
-    the findings to be small enough to broadcast.
+    Findings grow with the corpus, so they are never broadcast. Each task holds its share of them
+    in a hash table, and the texts stream past it without being sorted.
     """
-    table = materialize(findings).select(F.struct("*").alias(name))
+    table = materialize(findings).select(F.struct("*").alias(name)).hint("shuffle_hash")
     own = spare_name(docs, "document_key")
     keyed = docs.drop(name).withColumn(own, key)
     return keyed.join(table, F.col(own) == F.col(name)["key"], "left").drop(own)

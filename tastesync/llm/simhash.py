@@ -57,7 +57,7 @@ def drop_near_duplicates(
     other_columns = F.struct("*").dropFields("text").cast("string")
     keyed = docs.withColumns({key: document_key(), rank: other_columns})
     once = top_per_key(keyed, [key], [rank], 1, rank)
-    return once.join(staying, key, "left_semi").drop(key, rank)
+    return once.join(staying.hint("merge"), key, "left_semi").drop(key, rank)
 
 
 def _members(docs: DataFrame, shingle_words: int, max_distance: int, block_size: int) -> DataFrame:

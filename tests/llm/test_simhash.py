@@ -18,7 +18,7 @@ from tests.llm.support import (
     table,
     with_clashes,
 )
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, executed_plan
 
 
 def plain_fingerprint(text):
@@ -98,7 +98,10 @@ def test_groups_of_odd_rows_equal_brute_force(spark, odd_rows):
 
 
 def test_one_row_of_each_group_stays(spark, odd_rows):
-    kept = drop_near_duplicates(with_clashes(documents(spark, odd_rows))).toArrow()
+    result = drop_near_duplicates(with_clashes(documents(spark, odd_rows)))
+    # One shuffle of the texts, and one of the keys that stay.
+    assert len(re.findall(r"Exchange hashpartitioning\(\S*key_#", executed_plan(result))) == 2
+    kept = result.toArrow()
     assert kept.sort_by("doc_id")["doc_id"].to_pylist() == [4, 6, 6, 7, 10, None]
     assert_clashes_survive(kept)
 
