@@ -11,6 +11,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastesync.llm.chat import format_conversations
 from tastesync.llm.decontamination import contamination_report
 from tastesync.llm.expressions import or_empty
 from tastesync.llm.licenses import scan_licenses
@@ -66,6 +67,11 @@ def pii_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as a training text with its loss mask."""
+    return format_conversations(read_table(spark, data_dir, "conversations"))
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint, in hex, and the least id in its group of near duplicates."""
     groups = near_duplicate_groups(read_table(spark, data_dir, "documents"))

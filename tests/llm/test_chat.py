@@ -4,6 +4,7 @@ from collections import defaultdict
 
 import pytest
 
+from tastesync.llm.__main__ import main
 from tastesync.llm.chat import Template, conversation_digests, format_conversations
 from tests.llm.support import table, with_clashes
 from tests.support.compare import assert_rows
@@ -62,6 +63,13 @@ def test_every_turn_is_read_back_across_batches_and_parts(spark, settings, templ
     assert (formatted.where("conv_id = 0").count() > 1) == (max_bytes == 2000)
 
 
+def test_the_command_line_writes_texts_that_hold_every_turn(spark, corpus_dir, tmp_path):
+    main(["formatted_conversations", "--data", corpus_dir, "--result", out := f"{tmp_path}/out"])
+    digests = conversation_digests(spark.read.parquet(out))
+    turns = spark.read.parquet(f"{corpus_dir}/conversations.parquet").groupBy("conv_id").count()
+    assert_rows(digests.select("conv_id", "n_turns"), map(tuple, turns.collect()))
+
+
 def test_no_turns_give_no_conversations(spark):
     assert conversation_digests(format_conversations(table(spark, SCHEMA, []))).collect() == []
 
