@@ -7,8 +7,6 @@ are safe. So every write goes to a new numbered folder, and counts once Spark ha
 
 import re
 from collections.abc import Collection, Iterator, Mapping, Sequence
-from itertools import accumulate, groupby
-from operator import itemgetter
 from typing import NamedTuple, Protocol
 from uuid import uuid4
 
@@ -124,19 +122,15 @@ class FolderTable:
 
     def read(self) -> DataFrame:
         writes = self._live_writes()
-        upserts = [self._scan(write.path) for write in writes if write.kind == "upsert"]
-        layers = self._layers(writes)
-        if not layers:
-            return empty_table(self.spark, self.schema)
-        newest = layers.pop(len(upserts))
-        if not layers:
-            return newest
-
-        changed = _stack(dict(enumerate(upserts, 1)))
-        latest = changed.groupBy(*self.key).agg(F.max("_layer").alias("_latest")).alias("new")
-        joined = _stack(layers).alias("old").join(latest, same_key("old", "new", self.key), "left")
-        current = joined.where(F.col("_layer") >= F.zeroifnull("_latest")).select("old.*")
-        return newest.unionByName(current.drop("_layer"))
+        parts = {write.number: self._scan(write.path) for write in writes}
+        upserts = {write.number: parts[write.number] for write in writes if write.kind == "upsert"}
+        if not (writes and writes[0].kind == "full"):
+            parts[0] = self._before_first_write()
+        last_upsert = max(upserts, default=0)
+        current = [parts.pop(number) for number in sorted(parts) if number >= last_upsert]
+        if parts:
+            current.append(_not_replaced(parts, upserts, self.key))
+        return union_all(current)
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Returns the rows as they were first written under this label."""
@@ -180,21 +174,12 @@ class FolderTable:
                 break
         return live[::-1]
 
-    def _layers(self, writes: Sequence[Write]) -> dict[int, DataFrame]:
-        """Layer n holds the nth upsert and the appends after it. It yields to later upserts."""
-        numbers = accumulate(int(write.kind == "upsert") for write in writes)
-        layers = {
-            number: self._scan(*(write.path for _, write in members))
-            for number, members in groupby(zip(numbers, writes), itemgetter(0))
-        }
-        if writes and writes[0].kind == "full":
-            return layers
+    def _before_first_write(self) -> DataFrame:
         if self._initial is not None:
-            initial = self._initial.to(self.schema)
-            layers[0] = initial.unionByName(layers[0]) if 0 in layers else initial
-        elif self._copy_marker.exists():
+            return self._initial.to(self.schema)
+        if self._copy_marker.exists():
             raise ValueError(f"{self._copy_marker.path}: open it with the table that it copies")
-        return layers
+        return empty_table(self.spark, self.schema)
 
     def _scan(self, *paths: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*paths)
@@ -206,5 +191,14 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*nulls).where(F.lit(False))
 
 
-def _stack(layers: Mapping[int, DataFrame]) -> DataFrame:
-    return union_all(rows.withColumn("_layer", F.lit(number)) for number, rows in layers.items())
+def _not_replaced(
+    parts: Mapping[int, DataFrame], upserts: Mapping[int, DataFrame], key: Sequence[str]
+) -> DataFrame:
+    """The rows of the numbered parts whose key no upsert with a higher number has."""
+    old, new = (
+        union_all(rows.withColumn("_number", F.lit(number)) for number, rows in side.items())
+        for side in (parts, upserts)
+    )
+    latest = new.groupBy(*key).agg(F.max("_number").alias("_latest")).alias("new")
+    joined = old.alias("old").join(latest, same_key("old", "new", key), "left")
+    return joined.where(F.col("_number") >= F.zeroifnull("_latest")).select("old.*").drop("_number")
