@@ -33,7 +33,7 @@ def add_commands(commands: Any) -> None:
         job = options.add_command(jobs, name, run_job, inspect.getdoc(function))
         job.add_argument("--data", metavar="DIR", required=True, help="holds TABLE.parquet")
         job.add_argument("--result", metavar="DIR", help="write the result there, not show it")
-        parameters = inspect.signature(function).parameters.values()
+        _spark, _data_dir, *parameters = inspect.signature(function).parameters.values()
         settable = [parameter for parameter in parameters if parameter.annotation in _PARSERS]
         for parameter in settable:
             job.add_argument(
