@@ -59,7 +59,8 @@ def apply_quality_rules(
     Lines are compared by their lower-cased letters, so a line without letters always stays.
     Copies of one text count as one document: a mirrored page is for deduplication to thin out,
     not for this rule to wipe out. A null host is a host like any other. A null or empty text has
-    no words and fails.
+    no words and fails, and a long one is measured whole. Every row comes back with its other
+    columns, also if it is repeated or has a null id; an empty table stays empty.
     """
     key = document_key(host)
     measured, boilerplate = spare_name(docs, "measured"), spare_name(docs, "boilerplate")
@@ -125,11 +126,9 @@ def _repeated_words(words: Column) -> Column:
 def _boilerplate_lines(docs: DataFrame, key: Column, host: str, rules: QualityRules) -> DataFrame:
     """``key`` and the ``(number, n_words)`` of its ``lines`` to remove, if it has any."""
     letters = F.regexp_replace(F.lower("line"), r"\P{L}+", "")
-    split = docs.select(
-        key.alias("key"),
-        F.xxhash64(host).alias("host"),
-        F.posexplode(F.split("text", "\n")).alias("number", "line"),
-    )
+    # Beside the explode, the key would hash the whole text once for each of its lines.
+    keyed = docs.select(key.alias("key"), F.xxhash64(host).alias("host"), "text")
+    split = keyed.select("key", "host", F.posexplode(F.split("text", "\n")).alias("number", "line"))
     lines = materialize(
         split.withColumns(
             {

@@ -82,6 +82,12 @@ def test_the_limit_grows_with_the_host_up_to_a_ceiling(spark):
     assert_rows(removed, [("small", 2), ("large", 1), ("vast", 1)])
 
 
+def test_a_text_of_very_many_lines_takes_time_in_proportion(spark):
+    text = prose(1, 300_000).replace(" ", "\n")
+    verdict = apply_quality_rules(documents(spark, [(1, text)])).first()["quality"]
+    assert verdict["kept"] and verdict["n_words"] == 300_000
+
+
 def test_the_sample_corpus_equals_its_sql(spark, corpus_dir):
     assert_equals_sql(quality_verdicts(spark, corpus_dir), sql.QUALITY_VERDICTS, corpus_dir)
 
