@@ -88,6 +88,7 @@ def format_conversations(
 
     Turns are ordered by ``turn``, nulls last, and ties by role and text. Repeated rows are repeated
     turns. A null role or text is empty, and the rows with a null ``conv_id`` are one conversation.
+    A turn of any length stays whole, and no turns give no rows.
     """
     rows = turns.select(
         F.col("conv_id").cast("long"),

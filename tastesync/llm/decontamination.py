@@ -64,7 +64,11 @@ def mark_benchmark_passages(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
-    """The rows in which no window occurs."""
+    """The rows in which no window occurs, however long their texts, with all of their columns.
+
+    Null and empty texts stay. Repeated rows and null ids are judged like any others. An empty
+    benchmark drops nothing, and an empty table stays empty.
+    """
     passages = spare_name(docs, "passages")
     marked = mark_benchmark_passages(docs, benchmark, matching, passages)
     return marked.where(F.size(passages) == 0).drop(passages)
@@ -77,6 +81,7 @@ def contamination_report(
 
     ``n_hit`` counts the words inside any occurrence. ``items`` lists, sorted as strings, the
     distinct ids of the items that occur. An item with a null id hits words but is not listed.
+    A null text has no words. Repeated rows each get their result, and no rows give none.
     """
     windows = _windows(benchmark, matching)
     marked = materialize(

@@ -78,8 +78,9 @@ def scan_licenses(
 
     Texts and notices are compared as whole words, without ASCII case and punctuation. One edit is
     allowed per ``characters_per_edit``, but none in a number, which would name another version.
-    An inexact match gives way to a closer one that it overlaps. Each row is handled on its own,
-    and a null or empty text has no words and no notices.
+    An inexact match gives way to a closer one that it overlaps. A null or empty text has no words
+    and no notices. Each row is scanned on its own and whole, so repeated rows, null ids and other
+    columns pass through, and an empty table stays empty.
     """
     notices = tuple((_plain(notice), label) for notice, label in notices.items())
     if characters_per_edit < 2 or not notices or not all(notice for notice, _ in notices):

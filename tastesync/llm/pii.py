@@ -44,8 +44,9 @@ def pseudonymize(docs: DataFrame, secret: str, name: str = "pii_kinds") -> DataF
     """Replace the personal data in ``text``, and add ``name``: the kind of each replaced value.
 
     The kinds are those of ``KINDS``. A value that fails its validation, such as a wrong check
-    digit or 30 February, is left alone, as is all other text. Each row is handled on its own; a
-    null or empty text stays as it is and has no kinds.
+    digit or 30 February, is left alone, as is all other text. A null or empty text stays as it is
+    and has no kinds. Each row is handled on its own and whole, so repeated rows, null ids and
+    other columns pass through, and an empty table stays empty.
 
     Keys derived from ``secret`` appear in the query plan, so guard event logs like the secret.
     """

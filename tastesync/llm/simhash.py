@@ -40,7 +40,8 @@ def near_duplicate_groups(
 
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits, and
     ``component_id`` is the least id that links lead to; it is null only if all of those are.
-    Texts without words are linked like any others. Other columns are not returned.
+    Null and empty texts have fingerprint 0 and are linked like any others; long ones count whole.
+    Repeated rows stay repeated, other columns are not returned, and an empty table stays empty.
     """
     members = _members(docs, shingle_words, max_distance, block_size)
     least = members.groupBy("group").agg(F.min("key.doc_id").alias("component_id"))
@@ -50,7 +51,11 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
-    """Exactly one row of each of the ``near_duplicate_groups``: one with the least id."""
+    """Exactly one row of each of the ``near_duplicate_groups``, with all of its columns.
+
+    It has the least id, or a null id if the group has no other. Ties go by a hash of the text and
+    then by the other columns, and of repeated rows one stays.
+    """
     members = _members(docs, shingle_words, max_distance, block_size)
     key, rank = spare_name(docs, "key"), spare_name(docs, "rank")
     staying = members.groupBy("group").agg(F.min("key").alias(key)).select(key)

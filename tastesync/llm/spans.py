@@ -49,6 +49,9 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     too. Different texts with one id are ordered by their hashes. The added column ``removed``
     lists the ``(start, stop)`` characters that were cut from the original text. No row is dropped,
     though a later copy of a text is left empty.
+
+    A null id comes last. Rows equal in id and text are one document and do not empty each other.
+    Null and empty texts, and other columns, pass through; an empty table stays empty.
     """
     keyed = docs.select(document_key().alias("key"), readable("text").alias("text"))
     spans = keyed.select("key.doc_id", "key.content", "text").mapInArrow(

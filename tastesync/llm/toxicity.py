@@ -59,7 +59,10 @@ class ToxicityModel:
     weights: np.ndarray
 
     def score(self, text: ColumnOrName) -> Column:
-        """The probability that a whole text is toxic. One without words gets the bias alone."""
+        """The probability that a whole text, of any length, is toxic.
+
+        It depends on no other column or row. A null or empty text gets the bias alone.
+        """
         return map_texts(text, self._score_all, "double")
 
     def save(self, spark: SparkSession, path: str) -> None:

@@ -63,8 +63,10 @@ def write_archives(
     Of captures with equal payloads of at least ``min_revisit_bytes``, the one with the largest
     ``page_id`` is the response and the others revisit it. A null id is the least; ties go to the
     latest date, then the greatest URL. Repeated rows become repeated records. A null URL is
-    written as ``about:blank``, and other columns are ignored. Every record is a gzip member of its
-    own, and files appear only when Spark commits the job, so a lost executor leaves no partial one.
+    written as ``about:blank``, other columns are ignored, and no captures give no records.
+
+    Every record, however large, is a gzip member of its own. Files appear only when Spark commits
+    the job, so a lost executor leaves no partial one.
     """
     digest = F.sha1("payload")
     identity = F.sha1(F.to_json(F.struct("page_id", "url", "date", "payload_digest")))
