@@ -33,7 +33,7 @@ class PublishingStopped(Exception):
 class Publisher:
     """Publishes batches to the vector table, then the ledger, then the serving table.
 
-    Any error stops the run before the next write. ``run_time`` is the time that the ledger
+    A failed write stops the run before the next. ``run_time`` is the time that the ledger
     records, by default the time of staging. ``stop_after`` names a sink after which to stop, for
     example to look at new vectors before the shop serves them.
 
