@@ -36,6 +36,20 @@ class PieceTokenizer:
         """The ids of a whole text, without start and end marks. A null or empty text has none."""
         return map_texts(text, lambda texts: self._codec().encode(texts), "array<int>")
 
+    def encode_checked(self, text: ColumnOrName) -> Column:
+        """A struct of the ``ids``, and ``round_trip``: whether they decode to the text again.
+
+        Doing both in one step takes one Python worker per task instead of two.
+        """
+
+        def checked(texts: pa.Array) -> pa.Array:
+            codec = self._codec()
+            ids = codec.encode(texts)
+            round_trip = pc.equal(codec.decode(ids), texts.cast(pa.binary()))
+            return pa.StructArray.from_arrays([ids, round_trip], ["ids", "round_trip"])
+
+        return map_texts(text, checked, "ids array<int>, round_trip boolean")
+
     def decode(self, ids: ColumnOrName) -> Column:
         """The text of an array of ids; null for a null array, or one with a null or unknown id.
 

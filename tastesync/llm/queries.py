@@ -112,14 +112,10 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_ids(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
     """Every document's SentencePiece ids, and whether decoding them gives the text back."""
-    tokenizer = configured_tokenizer(spark, model)
-    docs = read_table(spark, data_dir, "documents")
-    return docs.select("doc_id", "text", tokenizer.encode("text").alias("ids")).select(
-        "doc_id",
-        "ids",
-        F.size("ids").cast("long").alias("n_tokens"),
-        (tokenizer.decode("ids") == or_empty("text")).alias("round_trip"),
-    )
+    encoded = configured_tokenizer(spark, model).encode_checked("text").alias("encoded")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", encoded)
+    n_tokens = F.size("encoded.ids").cast("long").alias("n_tokens")
+    return docs.select("doc_id", "encoded.ids", n_tokens, "encoded.round_trip")
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
