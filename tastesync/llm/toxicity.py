@@ -105,7 +105,8 @@ def train_toxicity(
         for _ in range(training.epochs):
             shared = docs.sparkSession.sparkContext.broadcast(state)
             learn = partial(_learn_shard, shared=shared, training=training)
-            state = state + _pooled(examples.mapInArrow(learn, "change binary").toArrow()["change"])
+            changes = examples.mapInArrow(learn, "change binary").toArrow()["change"]
+            state = _pooled(state, changes, training)
             shared.destroy()
     finally:
         examples.unpersist()
@@ -151,14 +152,20 @@ def _weights(pull: np.ndarray, spread: np.ndarray, training: Training) -> np.nda
     return -beyond_penalty / ((training.beta + spread) / training.alpha + training.l2)
 
 
-def _pooled(changes: pa.ChunkedArray) -> np.ndarray:
-    """Each slot's mean change over the shards that met it, so rare features are not diluted."""
-    summed, n_shards = np.zeros((2, N_SLOTS), np.float32), np.zeros(N_SLOTS, np.float32)
+def _pooled(state: np.ndarray, changes: pa.ChunkedArray, training: Training) -> np.ndarray:
+    """The state after the shards' changes.
+
+    Shards that know a feature well all make the same correction, which is averaged. Those that
+    have hardly met it hold separate evidence, which is added up. The spread tells which it is.
+    """
+    summed, n_shards = np.zeros_like(state), np.zeros(N_SLOTS, np.float32)
     for packed in changes:
         change = np.frombuffer(packed.as_buffer(), np.float32).reshape(summed.shape)
         summed += change
         n_shards += change.any(axis=0)
-    return summed / np.maximum(n_shards, 1)
+    n_shards = np.maximum(n_shards, 1)
+    spread = state[1] + summed[1] / n_shards
+    return state + summed / (1 + (n_shards - 1) * spread / (training.beta + spread))
 
 
 def _learn_shard(
