@@ -1,5 +1,6 @@
 from tastesync.audits import queries, sql
 from tests.support.compare import assert_matches_sql, assert_rows, by_job, rows_of, run_sql
+from tests.support.tables import embedding, interaction, vector, write_tables
 
 
 @by_job(
@@ -28,6 +29,33 @@ def test_each_pair_gets_the_first_rule_that_stops_it(spark, edge_dir):
     }
 
 
+def test_disagreements_backlog_and_collisions_by_hand(spark, edge_dir):
+    assert_rows(
+        queries.sink_reconciliation(spark, edge_dir).drop("user_id"),
+        [("pc", "item", 1, 1, 0), ("pd", "item", 0, 0, 1), ("v3", "query", 0, 1, 0)],
+    )
+    assert_rows(queries.missing_vector_backlog(spark, edge_dir), [("top", "pe", 1, 1, "shoe")])
+    assert_rows(
+        queries.joined_key_collisions(spark, edge_dir),
+        [("1", "23", "123", 2, False, False), ("12", "3", "123", 2, False, False)],
+    )
+
+
+def test_each_copy_gets_the_first_state_that_applies(spark, tmp_path):
+    copies = {"current": (1, "other"), "stale": (2, "L"), "mismatched": (2, ""), "orphan": (1, "L")}
+    folder = write_tables(
+        tmp_path,
+        saved=[interaction("u", "i", "stale"), interaction("u", "another", "current")],
+        item_vectors=[vector("top", p, embedding(1), listing_id="L") for p in list(copies)[:3]],
+        user_vectors=[
+            vector("u", point, embedding(value), listing_id=listing, item_id="i")
+            for point, (value, listing) in copies.items()
+        ],
+    )
+    expected = [("u", state, "i", state, state == "stale") for state in copies]
+    assert_rows(queries.user_vector_audit(spark, folder), expected)
+
+
 def test_empty_tables_are_reported_with_zeros(spark, empty_dir):
     report = queries.input_quality_report(spark, empty_dir)
     assert_rows(report.drop("table_name"), [(0, 0, 0, 0, 0)] * 6)

@@ -1,6 +1,6 @@
 import math
 from collections import Counter, defaultdict
-
+from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
@@ -56,6 +56,27 @@ def test_representatives_when_one_user_holds_a_third_of_the_vectors(spark, tmp_p
     assert_rows(queries.user_representative_vectors(spark, folder), farthest_first(folder))
 
 
+def test_journeys_and_tastes_by_hand(spark, tmp_path):
+    def at(minutes):
+        return datetime(2025, 2, 1) + timedelta(minutes=minutes)
+
+    clicks = [("a", 0), ("b", 30), ("b", 30), ("c", 61), ("a", 62), ("b", 63)]
+    folder = write_tables(
+        tmp_path,
+        click_out=[interaction("u", item, created=at(minute)) for item, minute in clicks],
+        search_queries=[dict(id=f"q{m}", user_id="u", created_at=at(m)) for m in (0, 63, 99)],
+        user_vectors=[vector("u", "a", embedding(3)), vector("u", "b", embedding(-1), query_id="")],
+    )
+    assert_rows(
+        queries.next_item_transitions(spark, folder), [("a", 1, "b", 1, 2), ("c", 1, "a", 1, 1)]
+    )
+    assert_rows(
+        queries.search_click_attribution(spark, folder),
+        [("u", "q0", 2, 2, "a"), ("u", "q63", 1, 1, "b"), ("u", "q99", 0, 0, None)],
+    )
+    assert_rows(queries.user_taste_vectors(spark, folder), [("u", 2, 1, embedding(1), 0.5)])
+
+
 def test_a_backtest_by_hand(spark, tmp_path):
     directions = {"held": embedding(1), "like": embedding(3, 4), "unlike": embedding(-1)}
     folder = write_tables(
