@@ -1,15 +1,16 @@
 """What the jobs need from a model, and how an in-process model is run on the executors."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import Protocol
 from uuid import uuid4
 
 import numpy as np
-from pyspark.ml.functions import predict_batch_udf
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastesync.functions.images import is_web_image
+from tastesync.operators.matrices import to_lists
 from tastesync.sources.schemas import EMBEDDING
 from tastesync.workers import once_per_worker
 
@@ -62,11 +63,14 @@ def infer(
 ) -> DataFrame:
     """Add the ``embedding`` of ``column``, computed in batches by the function ``load`` gives."""
 
-    def load_predictor() -> Callable[[np.ndarray], np.ndarray]:
-        encode = load()
-        return lambda inputs: np.asarray(encode(inputs.tolist()), dtype=np.float32)
+    @F.arrow_udf(EMBEDDING)
+    def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            encode = load()
+            for start in range(0, len(batch), batch_size):
+                inputs = batch[start : start + batch_size].to_pylist()
+                yield to_lists(np.asarray(encode(inputs), dtype=np.float32))
 
-    predict = predict_batch_udf(load_predictor, return_type=EMBEDDING, batch_size=batch_size)
     # Marked nondeterministic so that the optimizer never copies the call into a filter.
     predicted = rows.withColumn("embedding", predict.asNondeterministic()(column))
     embedding = F.col("embedding")
