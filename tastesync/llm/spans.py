@@ -10,14 +10,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastesync.llm.batches import readable
 from tastesync.llm.documents import document_key, spare_name, with_findings
 
-# A sentence ends at a line break, or at closing punctuation. The white space after it is its own.
-_SENTENCE_END = re.compile(r"""[.!?…]["'”’)\]]*\s+|[。！？\n]\s*""")
+# A sentence ends at a line break, or at closing punctuation. The quotes, markup and white space
+# after that are its own.
+_SENTENCE_END = re.compile(r"[.!?…][^\w\s.!?…。！？]*+\s+|[。！？\n]\s*")
+_WORD = re.compile(r"\S+")
 
 _SPAN_SCHEMA = "doc_id long, content long, start int, stop int, high long, low long, known boolean"
 _RANGES = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))
@@ -30,15 +33,22 @@ class SpanRule:
 
     It needs ``sentences`` sentences and ``min_bytes`` bytes. Fewer sentences will do if they have
     ``ample_bytes``. The defaults are about 20 and 40 words.
+
+    Text that runs on for more than ``max_words`` without ending a sentence, such as a transcript,
+    counts as several sentences of at most ``piece_words`` each.
     """
 
     sentences: int = 3
     min_bytes: int = 120
     ample_bytes: int = 240
+    max_words: int = 40
+    piece_words: int = 12
 
     def __post_init__(self):
         if min(self.sentences, self.min_bytes, self.ample_bytes) < 1:
             raise ValueError("a span cannot be empty")
+        if not 1 <= self.piece_words <= self.max_words:
+            raise ValueError("a piece has from 1 to max_words words")
 
 
 def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
@@ -84,15 +94,37 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     )
 
 
+def _sentences(text: str, rule: SpanRule) -> Iterator[tuple[int, bytes]]:
+    """The first character of each sentence, and its words joined by single spaces."""
+    first = len(text) - len(text.lstrip())
+    ends = (match.end() for match in _SENTENCE_END.finditer(text, first))
+    for start, stop in pairwise(dict.fromkeys([first, *ends, len(text)])):
+        words = text[start:stop].split()
+        if len(words) <= rule.max_words:
+            yield start, " ".join(words).encode()
+            continue
+        starts = [word.start() for word in _WORD.finditer(text, start, stop)]
+        for begin, end in pairwise(_piece_borders(words, rule.piece_words)):
+            yield starts[begin], " ".join(words[begin:end]).encode()
+
+
+def _piece_borders(words: list[str], width: int) -> list[int]:
+    """Break before the word with the least hash in every window (Schleimer et al., 2003).
+
+    A break depends only on the words around it, so a passage is broken alike wherever it stands.
+    """
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, map(str.encode, words)), np.uint64)
+    least = sliding_window_view(hashes, width).argmin(axis=1)
+    return list(dict.fromkeys([0, *(least + np.arange(len(least))).tolist(), len(words)]))
+
+
 def _spans_of(text: str, rule: SpanRule) -> tuple[np.ndarray, bytes]:
     """The character ranges and hashes of the shortest spans that begin or end at each sentence.
 
     Together these cover every sentence of every longer run that is repeated.
     """
-    first = len(text) - len(text.lstrip())
-    ends = (match.end() for match in _SENTENCE_END.finditer(text, first))
-    borders = list(dict.fromkeys([first, *ends, len(text)]))
-    sentences = [" ".join(text[start:stop].split()).encode() for start, stop in pairwise(borders)]
+    by_start = dict(_sentences(text, rule))
+    borders, sentences = [*by_start, len(text)], by_start.values()
     offsets = np.cumsum([0, *(len(sentence) + 1 for sentence in sentences)])
 
     def shortest_from_each(offsets: np.ndarray) -> np.ndarray:
@@ -111,7 +143,10 @@ def _spans_of(text: str, rule: SpanRule) -> tuple[np.ndarray, bytes]:
 
 
 def _hash_spans(batches: Iterator[pa.RecordBatch], rule: SpanRule) -> Iterator[pa.RecordBatch]:
-    """One row per span. It is ``known`` to repeat if its own batch has an earlier one like it."""
+    """One row per span. It is ``known`` to repeat if its own batch has an earlier one like it.
+
+    Known spans that overlap are sent as one, so a later copy of a text costs a single row.
+    """
     for batch in batches:
         keys = batch.select(["doc_id", "content"])
         order = pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names])
@@ -119,16 +154,29 @@ def _hash_spans(batches: Iterator[pa.RecordBatch], rule: SpanRule) -> Iterator[p
         rows = list(dict(zip(in_order, order.to_pylist())).values())
         ranges, hashes = zip(*(_spans_of(batch["text"][row].as_py(), rule) for row in rows))
 
-        owners = keys.take(np.repeat(rows, [len(found) for found in ranges]))
+        document = np.repeat(np.arange(len(rows)), [len(found) for found in ranges])
+        owners = keys.take(np.array(rows)[document])
         hashes = b"".join(hashes)
         known = np.ones(len(owners), bool)
         known[np.unique(np.frombuffer(hashes, "V16"), return_index=True)[1]] = False
         start, stop = np.concatenate(ranges).T
         high, low = np.frombuffer(hashes, np.int64).reshape(-1, 2).T
+        sent = ~known
+        sent[known], stop[known] = _stretches(document[known], start[known], stop[known])
         yield pa.record_batch(
             [*owners.columns, start, stop, high, low, known],
             names=[*owners.column_names, "start", "stop", "high", "low", "known"],
-        )
+        ).filter(pa.array(sent))
+
+
+def _stretches(
+    document: np.ndarray, start: np.ndarray, stop: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """For spans in order: whether each opens a stretch of overlapping ones, and where that ends."""
+    base = document << 32
+    reach = np.maximum.accumulate(base + stop)
+    opens = base + start > np.append(-1, reach)[:-1]
+    return opens, (reach - base)[np.roll(opens, -1)][opens.cumsum() - 1]
 
 
 def _cut_all(texts: pa.Array, spans: pa.Array) -> pa.Array:

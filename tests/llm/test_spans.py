@@ -65,6 +65,32 @@ def test_odd_rows_have_defined_results(spark):
     assert_clashes_survive(result)
 
 
+def test_a_passage_without_punctuation_is_found_wherever_it_stands(spark):
+    passages = [prose(n, 51) for n in range(30)]
+    rows = [
+        (n, f"{prose(100 + n, n % 17)} {passages[n % 30]} {prose(200 + n, n % 13)}")
+        for n in range(60)
+    ]
+    result = sorted(remove_repeated_spans(documents(spark, rows)).collect())
+    assert [row["text"] for row in result[:30]] == [text for _, text in rows[:30]]
+    for row, (_, text), passage in zip(result[30:], rows[30:], passages):
+        ((start, stop),) = row["removed"]
+        assert text[start:stop].strip() in passage
+        assert len(text[start:stop].split()) > 51 - 2 * SpanRule().piece_words
+
+
+def test_markup_after_a_full_stop_ends_the_sentence_too(spark):
+    passage = sentences(1, 3).replace(".", ".**")
+    rows = [(1, f"First.** {passage} Own end"), (2, f"Second.** {passage} Other end")]
+    result = sorted(remove_repeated_spans(documents(spark, rows)).collect())
+    assert [row["text"] for row in result] == [rows[0][1], "Second.** Other end"]
+
+
+def test_one_endlessly_repeated_word_is_cut_in_one_piece(spark):
+    (row,) = remove_repeated_spans(documents(spark, [(1, "again " * 20_000)])).collect()
+    assert row["text"].split() == ["again"] and len(row["removed"]) == 1
+
+
 def test_later_copies_in_the_sample_corpus_are_emptied(spark, corpus_dir, corpus):
     first_with = {text: doc_id for doc_id, text in sorted(corpus.items(), reverse=True)}
     copies = {n for n, text in corpus.items() if first_with[text] != n and len(text) > 240}
