@@ -10,6 +10,8 @@ import zlib
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +30,8 @@ _HTTP_HEAD = (
     "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 )
 _COMPRESSION_LEVEL = 3
+# Where Spark's text reader cuts an archive. A payload may hold this too, so the cuts are undone.
+_CUT_AT = b"WARC/1."
 
 _HEADERS = pa.schema(
     {
@@ -95,13 +99,19 @@ def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> Da
 
     The columns are those of captures, and ``record_type``, ``record_id``, ``payload_digest`` (hex
     SHA-1, computed anew for responses) and ``payload_bytes``. Revisits have no payload or size
-    until they are resolved. Without ``payloads``, only the headers leave the reader. A task holds
-    each file whole, as it is stored, and a damaged file fails the job by name.
+    until they are resolved. Without ``payloads``, only the headers leave the reader.
+
+    A gzipped archive of any size streams through its task in bounded memory. A plain one is held
+    whole, and cannot exceed 2 GB. A damaged file fails the job by name.
     """
     schema = _RECORDS if payloads else _HEADERS
-    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.{warc,warc.gz}")
-    parse = partial(_parse_files, schema=schema)
-    return files.select("path", "content").mapInArrow(parse, from_arrow_schema(schema))
+    plain = spark.read.load(folder, "binaryFile", pathGlobFilter="*.warc")
+    # Spark never splits a gzipped file, so its pieces reach one task together and in order.
+    gzipped = spark.read.text(folder, lineSep=_CUT_AT.decode(), pathGlobFilter="*.warc.gz")
+    pieces = plain.select("path", "content").union(
+        gzipped.select("_metadata.file_path", F.col("value").cast("binary"))
+    )
+    return pieces.mapInArrow(partial(_parse_files, schema=schema), from_arrow_schema(schema))
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
@@ -171,12 +181,13 @@ def _open_member(record: bytes) -> bytes:
 
 
 def _parse_files(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for path, content in zip(batch["path"], batch["content"]):
-            try:
-                yield from _in_batches(parse_records(memoryview(content.as_buffer())), schema)
-            except (ValueError, KeyError, EOFError, OSError, zlib.error) as error:
-                raise ValueError(f"{path} is not a sound archive: {error!r}") from error
+    rows = (row for batch in batches for row in zip(batch["path"].to_pylist(), batch["content"]))
+    for path, pieces in groupby(rows, itemgetter(0)):
+        chunks = ((_CUT_AT if n else b"") + piece.as_py() for n, (_, piece) in enumerate(pieces))
+        try:
+            yield from _in_batches(parse_records(chunks), schema)
+        except (ValueError, KeyError, EOFError, OSError, zlib.error) as error:
+            raise ValueError(f"{path} is not a sound archive: {error!r}") from error
 
 
 def _in_batches(records: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:

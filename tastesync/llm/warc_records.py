@@ -5,7 +5,7 @@ import gzip
 import hashlib
 import io
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from typing import Any, BinaryIO
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -40,10 +40,10 @@ def record_bytes(capture: Mapping[str, Any]) -> bytes:
     return f"WARC/1.1\r\n{header}\r\n".encode() + block + b"\r\n\r\n"
 
 
-def parse_records(content: memoryview) -> Iterator[dict[str, Any]]:
-    """The responses and revisits in the content of a plain or gzipped archive."""
-    stream = io.BytesIO(content)
-    if bytes(content[:2]) == _GZIP_MAGIC:
+def parse_records(chunks: Iterable[bytes]) -> Iterator[dict[str, Any]]:
+    """The responses and revisits of a plain or gzipped archive, read chunk by chunk."""
+    stream = io.BufferedReader(_Chunks(chunks))
+    if stream.peek().startswith(_GZIP_MAGIC):
         stream = gzip.GzipFile(fileobj=stream)
     while line := stream.readline():
         if line.isspace():
@@ -58,6 +58,23 @@ def parse_records(content: memoryview) -> Iterator[dict[str, Any]]:
             yield _described(fields, block)
 
 
+class _Chunks(io.RawIOBase):
+    """Consecutive chunks of bytes as one stream."""
+
+    def __init__(self, chunks: Iterable[bytes]):
+        self._chunks = filter(None, chunks)
+        self._rest = memoryview(b"")
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, target: memoryview) -> int:
+        rest = self._rest or memoryview(next(self._chunks, b""))
+        size = min(len(target), len(rest))
+        target[:size], self._rest = rest[:size], rest[size:]
+        return size
+
+
 def _read_fields(stream: BinaryIO) -> dict[str, str]:
     lines: list[bytes] = []
     while (line := stream.readline()).strip():

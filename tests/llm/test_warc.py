@@ -1,5 +1,6 @@
 import gzip
 import hashlib
+import random
 import zlib
 from datetime import UTC, datetime
 
@@ -81,7 +82,7 @@ def test_every_record_is_a_gzip_member_and_a_shared_payload_is_stored_once(archi
     assert len(records) == len(PAGES)
     assert all(r.startswith(b"WARC/1.1\r\n") and r.endswith(b"\r\n\r\n") for r in records)
     (response,) = (record for record in records if SHARED.encode() in record)
-    (original,) = parse_records(memoryview(response))
+    (original,) = parse_records([response])
     pointer = f"WARC-Refers-To: <{original['record_id']}>".encode()
     assert sum(pointer in record for record in records) == 3
 
@@ -100,6 +101,29 @@ def test_foreign_archives_are_deduplicated(spark, tmp_path):
     )
 
 
+def test_payloads_full_of_record_starts_stream_back_unchanged(spark, settings, tmp_path):
+    draw = random.Random(5)
+    parts = [b"WARC/1.", b"WARC/", b"WA", b"W", b"\r\n", b"\xff\x00"]
+    bodies = [b"".join(draw.choices(parts, [1, *[200] * 5], k=60_000)) for _ in range(6)]
+    records = [foreign_record("response", n, body) for n, body in enumerate(bodies)]
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(map(gzip.compress, records[:3])))
+    (tmp_path / "b.warc.gz").write_bytes(gzip.compress(b"".join(records[3:])))
+    settings(
+        {
+            "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+            "spark.sql.files.minPartitionNum": "1",
+        }
+    )
+    assert_rows(read_archives(spark, str(tmp_path)).select("page_id", "payload"), enumerate(bodies))
+
+
+def test_a_gzipped_archive_that_is_cut_off_fails_by_name(spark, tmp_path):
+    packed = gzip.compress(foreign_record("response", 1, random.Random(5).randbytes(1000)))
+    (tmp_path / "short.warc.gz").write_bytes(packed[:-100])
+    with pytest.raises(Exception, match="short.warc.gz"):
+        read_archives(spark, str(tmp_path)).collect()
+
+
 def test_a_revisit_without_its_response_is_not_lost_silently(spark, tmp_path):
     (tmp_path / "a.warc").write_bytes(foreign_record("revisit", 1, b"", "0" * 40))
     with pytest.raises(ValueError, match="no response"):
@@ -108,7 +132,7 @@ def test_a_revisit_without_its_response_is_not_lost_silently(spark, tmp_path):
 
 def test_a_record_that_is_cut_off_is_an_error():
     with pytest.raises(ValueError, match="cut off"):
-        list(parse_records(memoryview(foreign_record("response", 1, b"abcdefgh")[:-8])))
+        list(parse_records([foreign_record("response", 1, b"abcdefgh")[:-8]]))
 
 
 def test_no_pages_give_no_records(spark, tmp_path):
