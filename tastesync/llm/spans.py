@@ -1,4 +1,4 @@
-"""Removing repeated passages from a corpus, by sliding spans of sentences."""
+"""Removing repeated passages from a corpus, by sliding spans of sentences and of words."""
 
 import re
 from collections.abc import Iterator
@@ -21,6 +21,8 @@ from tastesync.llm.documents import document_key, spare_name, with_findings
 # after that are its own.
 _SENTENCE_END = re.compile(r"[.!?…][^\w\s.!?…。！？]*+\s+|[。！？\n]\s*")
 _WORD = re.compile(r"\S+")
+# By code point. U+3000 is the last white space, so the entry after it stands for all the others.
+_IS_SPACE = np.array([chr(point).isspace() for point in range(0x3002)])
 
 _SPAN_SCHEMA = "doc_id long, content long, start int, stop int, high long, low long, known boolean"
 _RANGES = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))
@@ -36,6 +38,9 @@ class SpanRule:
 
     Text that runs on for more than ``max_words`` without ending a sentence, such as a transcript,
     counts as several sentences of at most ``piece_words`` each.
+
+    A passage of ``passage_words`` or more is found wherever its sentences begin and end: fewer
+    than ``piece_words`` of its words are left at either edge.
     """
 
     sentences: int = 3
@@ -43,16 +48,19 @@ class SpanRule:
     ample_bytes: int = 240
     max_words: int = 40
     piece_words: int = 12
+    passage_words: int = 51
 
     def __post_init__(self):
         if min(self.sentences, self.min_bytes, self.ample_bytes) < 1:
             raise ValueError("a span cannot be empty")
         if not 1 <= self.piece_words <= self.max_words:
             raise ValueError("a piece has from 1 to max_words words")
+        if self.passage_words < 2 * self.piece_words:
+            raise ValueError("a passage has room for two pieces at least")
 
 
 def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
-    """Cut from ``text`` every sentence that lies in a span which the corpus has had before.
+    """Cut from ``text`` every span, of sentences or of words, that the corpus has had before.
 
     Spans are compared by 128-bit hashes, whatever their white space. The first occurrence is the
     one with the least ``doc_id``, then the least position, so a repeat within one document goes
@@ -109,16 +117,49 @@ def _sentences(text: str, rule: SpanRule) -> Iterator[tuple[int, bytes]]:
 
 
 def _piece_borders(words: list[str], width: int) -> list[int]:
+    return list(dict.fromkeys([0, *_breaks(words, width).tolist(), len(words)]))
+
+
+def _breaks(words: list[str], width: int) -> np.ndarray:
     """Break before the word with the least hash in every window (Schleimer et al., 2003).
 
     A break depends only on the words around it, so a passage is broken alike wherever it stands.
     """
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, map(str.encode, words)), np.uint64)
     least = sliding_window_view(hashes, width).argmin(axis=1)
-    return list(dict.fromkeys([0, *(least + np.arange(len(least))).tolist(), len(words)]))
+    return np.bincount(least + np.arange(len(least))).nonzero()[0]
 
 
 def _spans_of(text: str, rule: SpanRule) -> tuple[np.ndarray, bytes]:
+    """The character ranges and hashes of the spans of both kinds, in the order of their starts."""
+    ranges, hashes = zip(_sentence_spans(text, rule), _word_spans(text, rule))
+    ranges, hashes = np.concatenate(ranges), np.frombuffer(b"".join(hashes), "V16")
+    order = ranges[:, 0].argsort(kind="stable")
+    return ranges[order], hashes[order].tobytes()
+
+
+def _word_spans(text: str, rule: SpanRule) -> tuple[np.ndarray, bytes]:
+    """The character ranges and hashes of a run of words from each break, across sentences.
+
+    Every passage has a break among its first ``piece_words`` words. The runs are the longest that
+    are sure to end within the passage.
+    """
+    words = text.split()
+    if len(words) < rule.passage_words:
+        return np.empty((0, 2), np.int32), b""
+    length = rule.passage_words - rule.piece_words + 1
+    runs = _breaks(words[: len(words) - length + 1], rule.piece_words)[:, None] + [0, length]
+
+    is_space = _IS_SPACE.take(np.frombuffer(f" {text}".encode("utf-32-le"), "<u4"), mode="clip")
+    borders = np.append((is_space[:-1] & ~is_space[1:]).nonzero()[0], len(text))
+    # The leading space keeps a run from counting as a repeat of the sentences in the same place.
+    joined = f" {' '.join(words)} ".encode()
+    offsets = (np.frombuffer(joined, np.uint8) == ord(" ")).nonzero()[0]
+    hashes = (xxhash.xxh3_128_digest(joined[start:stop]) for start, stop in offsets[runs].tolist())
+    return borders[runs].astype(np.int32), b"".join(hashes)
+
+
+def _sentence_spans(text: str, rule: SpanRule) -> tuple[np.ndarray, bytes]:
     """The character ranges and hashes of the shortest spans that begin or end at each sentence.
 
     Together these cover every sentence of every longer run that is repeated.

@@ -79,6 +79,31 @@ def test_a_passage_without_punctuation_is_found_wherever_it_stands(spark):
         assert len(text[start:stop].split()) > 51 - 2 * SpanRule().piece_words
 
 
+@pytest.mark.parametrize("batch_size", ["1", "10000"])
+def test_a_passage_that_begins_and_ends_inside_sentences_is_cut(spark, settings, batch_size):
+    draw = random.Random(51)
+    originals = [sentences(n, 20, 7 + n % 34).replace("e", "é😀") for n in range(1, 121)]
+    passages, copies = [], []
+    for n, original in enumerate(originals):
+        passages.append(original.split()[draw.randrange(1, 7) :][: 51 + n % 30])
+        spaced = "".join(word + draw.choice([" ", "  ", "\u3000"]) for word in passages[-1])
+        copies.append(f"{prose(n, n % 17)} {spaced}{prose(200 + n, n % 13)}")
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": batch_size})
+    docs = documents(spark, enumerate(originals + copies))
+    result = sorted(remove_repeated_spans(docs).collect())
+    assert [row["text"] for row in result[:120]] == originals
+    edge = SpanRule().piece_words - 1
+    for row, copy, passage in zip(result[120:], copies, passages):
+        cut = [word for start, stop in row["removed"] for word in copy[start:stop].split()]
+        assert len(cut) >= 40 and set(passage[edge:-edge]) <= set(cut) <= set(passage)
+        assert row["text"].split() == [word for word in copy.split() if word not in cut]
+
+
+def test_a_run_of_words_is_no_repeat_of_the_sentences_that_it_consists_of(spark):
+    text = sentences(1, 200, 20)
+    assert remove_repeated_spans(documents(spark, [(1, text)])).first()["text"] == text
+
+
 def test_markup_after_a_full_stop_ends_the_sentence_too(spark):
     passage = sentences(1, 3).replace(".", ".**")
     rows = [(1, f"First.** {passage} Own end"), (2, f"Second.** {passage} Other end")]
