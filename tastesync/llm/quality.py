@@ -32,6 +32,9 @@ class QualityRules:
 
     A line is boilerplate on a host if more than ``max_line_share`` of the host's documents have
     it. That limit is never below ``min_line_limit`` documents nor above ``max_line_limit``.
+
+    A line of ``long_line_letters`` letters or more, about ten words, is not shared by chance. It
+    is boilerplate in more than ``long_line_limit`` documents, however large the host is.
     """
 
     min_words: int = 20
@@ -40,6 +43,8 @@ class QualityRules:
     min_line_limit: int = 10
     max_line_limit: int = 10_000
     min_left_percent: int = 30
+    long_line_letters: int = 50
+    long_line_limit: int = 10
 
 
 def apply_quality_rules(
@@ -130,12 +135,15 @@ def _boilerplate_lines(docs: DataFrame, key: Column, host: str, rules: QualityRu
     keyed = docs.select(key.alias("key"), F.xxhash64(host).alias("host"), "text")
     split = keyed.select("key", "host", F.posexplode(F.split("text", "\n")).alias("number", "line"))
     lines = materialize(
-        split.withColumns(
+        split.withColumn("letters", letters)
+        .withColumns(
             {
                 "n_words": count_all("line", SPACED_WORD),
-                "line": bind(letters, lambda bound: F.when(bound != "", F.xxhash64(bound))),
+                "line": F.when(F.col("letters") != "", F.xxhash64("letters")),
+                "is_long": F.length("letters") >= rules.long_line_letters,
             }
         )
+        .drop("letters")
     )
 
     documents = F.count_distinct("key.content")
@@ -145,13 +153,15 @@ def _boilerplate_lines(docs: DataFrame, key: Column, host: str, rules: QualityRu
         .groupBy("host")
         .agg(F.least(by_share, F.lit(rules.max_line_limit)).alias("limit"))
     )
+    lowest_limit = min(rules.min_line_limit, rules.max_line_limit, rules.long_line_limit)
     shared = (
         lines.where(F.col("line").isNotNull())
-        .groupBy("host", "line")
+        .groupBy("host", "line", "is_long")
         .agg(documents.alias("n_documents"))
-        .where(F.col("n_documents") > min(rules.min_line_limit, rules.max_line_limit))
+        .where(F.col("n_documents") > lowest_limit)
     )
-    frequent = lookup(shared, limits, ["host"]).where(F.col("n_documents") > F.col("limit"))
+    limit = F.least("limit", F.when(F.col("is_long"), rules.long_line_limit))
+    frequent = lookup(shared, limits, ["host"]).where(F.col("n_documents") > limit)
     return (
         lookup(lines, materialize(frequent.select("host", "line")), ["host", "line"], "left_semi")
         .groupBy("key")

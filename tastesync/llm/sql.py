@@ -58,7 +58,7 @@ lines AS (
 judged AS (
     SELECT *, letters <> '' AND count(DISTINCT content) OVER (PARTITION BY source, letters)
               > least(greatest(0.01 * count(DISTINCT content) OVER (PARTITION BY source), 10),
-                      10000) AS removed
+                      if(length(letters) >= 50, 10, 10000)) AS removed
     FROM lines
 ),
 by_lines AS (

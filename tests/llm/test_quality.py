@@ -2,6 +2,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from tastesync.llm import sql
@@ -82,6 +83,29 @@ def test_the_limit_grows_with_the_host_up_to_a_ceiling(spark):
     assert_rows(removed, [("small", 2), ("large", 1), ("vast", 1)])
 
 
+def test_a_long_template_gets_the_same_verdict_on_a_small_and_on_a_hot_host(spark, tmp_path):
+    template, quotation = prose(5000, 100), prose(5001, 100)
+    endings = [template] * 11 + [quotation] * 10 + ["é" * 50] * 11 + ["é" * 49] * 11
+    rows = [
+        (first + n, "\n".join([prose(n, 25), *endings[n : n + 1]]), host)
+        for first, size, host in [(0, 50, "small"), (1000, 3000, "hot")]
+        for n in range(size)
+    ]
+    docs = documents(spark, rows).toArrow()
+    for name in ("documents", "pages", "benchmark", "conversations"):
+        pq.write_table(docs, tmp_path / f"{name}.parquet")
+    result = quality_verdicts(spark, str(tmp_path))
+    assert_rows(
+        result.where("n_removed_lines > 0 OR NOT kept").select("doc_id", "kept", "n_removed_words"),
+        [
+            *((first + n, False, 100) for first in (0, 1000) for n in range(11)),
+            *((first + n, True, 1) for first in (0, 1000) for n in range(21, 32)),
+            *((n, True, 1) for n in range(32, 43)),
+        ],
+    )
+    assert_equals_sql(result, sql.QUALITY_VERDICTS, str(tmp_path))
+
+
 def test_a_text_of_very_many_lines_takes_time_in_proportion(spark):
     text = prose(1, 300_000).replace(" ", "\n")
     verdict = apply_quality_rules(documents(spark, [(1, text)])).first()["quality"]
