@@ -46,9 +46,14 @@ def protect_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id``, ``ids`` and ``n_tokens`` of every row. A null or empty text has no ids."""
-    encoded = docs.select("doc_id", configured_tokenizer(spark).encode("text").alias("ids"))
-    return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
+    """``doc_id``, ``ids``, ``n_tokens`` and ``round_trip`` of every row.
+
+    ``round_trip`` says whether the ids decode to the text again. A null or empty text has no ids.
+    """
+    encoded = configured_tokenizer(spark).encode_checked("text").alias("encoded")
+    rows = docs.select("doc_id", encoded)
+    n_tokens = F.size("encoded.ids").cast("long").alias("n_tokens")
+    return rows.select("doc_id", "encoded.ids", n_tokens, "encoded.round_trip")
 
 
 STAGES = [

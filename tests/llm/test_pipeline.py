@@ -54,7 +54,19 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, folder, model_path):
     assert sentencepiece.SentencePieceProcessor(model_file=model_path).decode(ids) == texts
 
 
+def test_a_text_that_does_not_decode_back_is_marked_and_kept(spark, folder, model_path):
+    # Made up for the test: the second text holds the model's own space mark.
+    texts = ["plain words", "marked\u2581words", "", None]
+    result = sorted(
+        corpus_pipeline.tokenize(spark, documents(spark, enumerate(texts)), folder).collect()
+    )
+    assert [row["round_trip"] for row in result] == [True, False, True, True]
+    library = sentencepiece.SentencePieceProcessor(model_file=model_path)
+    assert [row["ids"] for row in result] == library.encode([text or "" for text in texts])
+    assert all(row["n_tokens"] == len(row["ids"]) for row in result)
+
+
 def test_an_empty_corpus_runs_through(spark, folder):
     documents(spark, []).write.parquet(f"{folder}/documents.parquet")
     result = corpus_pipeline.run(spark, folder)
-    assert result.columns == ["doc_id", "ids", "n_tokens"] and result.collect() == []
+    assert result.columns == ["doc_id", "ids", "n_tokens", "round_trip"] and result.collect() == []
