@@ -30,6 +30,14 @@ class Folder:
         entries = self._file_system.listStatus(self._hadoop_path)
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def read_bytes(self) -> bytes:
+        """The content of a small file at this path, such as a model. No executor is involved."""
+        stream = self._file_system.open(self._hadoop_path)
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
     def make(self) -> None:
         self._file_system.mkdirs(self._hadoop_path)
 

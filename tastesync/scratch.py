@@ -53,12 +53,22 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     planner their true size. The table is read through ``spark``, by default the rows' own
     session. It lasts until the application, or the enclosing ``temporary_tables`` block, ends.
     """
-    spark = spark or rows.sparkSession
-    folder = _IntermediateFolder(spark)
-    # Without dictionaries the write is faster, and its size says more about the size in memory.
-    rows.write.option("parquet.enable.dictionary", "false").parquet(folder.path)
-    folder.schedule_removal()
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    return _IntermediateFolder(spark or rows.sparkSession).fill(rows)
+
+
+class Generations:
+    """The states of a loop, of which each is computed from the one before and then replaces it."""
+
+    def __init__(self):
+        self._current: _IntermediateFolder | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """As ``materialize``. The table that the last call returned can no longer be read."""
+        earlier, self._current = self._current, _IntermediateFolder(rows.sparkSession)
+        state = self._current.fill(rows)
+        if earlier:
+            earlier.remove()
+        return state
 
 
 @contextmanager
@@ -80,12 +90,15 @@ class _IntermediateFolder(Folder):
     def __init__(self, spark: SparkSession):
         super().__init__(spark, work_folder(spark, "intermediate"))
 
-    def schedule_removal(self) -> None:
+    def fill(self, rows: DataFrame) -> DataFrame:
+        # Without dictionaries the write is faster, and its size says more about the size in memory.
+        rows.write.option("parquet.enable.dictionary", "false").parquet(self.path)
         block = _made_in_block.get()
         if block is None:
             self._file_system.deleteOnExit(self._hadoop_path)
         else:
             block.append(self)
+        return self.spark.read.schema(rows.schema).parquet(self.path)
 
     def remove(self) -> None:
         self._file_system.delete(self._hadoop_path, True)
