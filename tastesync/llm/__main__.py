@@ -17,7 +17,11 @@ JOBS = (
     queries.license_notices,
     queries.toxicity_scores,
     queries.piece_ids,
+    queries.byte_pair_ids,
+    queries.byte_pair_digests,
+    queries.repaired_conversations,
     queries.formatted_conversations,
+    queries.vector_codes,
     queries.archived_pages,
 )
 

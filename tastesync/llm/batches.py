@@ -27,9 +27,9 @@ def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def slices(values: pa.Array, offsets: np.ndarray) -> Iterator[pa.Array]:
-    """Consecutive whole values, cut wherever their ``offsets`` pass a multiple of the size."""
-    cuts = np.flatnonzero(np.diff(offsets[:-1] // SLICE_BYTES)) + 1
+def slices(values: pa.Array, offsets: np.ndarray, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
+    """Consecutive whole values, cut wherever their ``offsets`` pass a multiple of ``size``."""
+    cuts = np.flatnonzero(np.diff(offsets[:-1] // size)) + 1
     for start, stop in pairwise([0, *cuts, len(values)]):
         yield values[start:stop]
 

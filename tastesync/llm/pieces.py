@@ -2,7 +2,6 @@
 
 import hashlib
 from array import array
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -10,25 +9,26 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from tastesync.files import Folder
 from tastesync.functions import ColumnOrName
-from tastesync.llm.batches import map_texts, raw_bytes, slices
+from tastesync.llm.batches import map_texts, raw_bytes
 from tastesync.llm.piece_model import PieceModel
+from tastesync.llm.token_ids import ids_by_word, joined_surfaces, map_id_lists
 from tastesync.workers import once_per_worker
 
 _CACHED_WORDS = 1 << 19
 _LONGEST_CACHED_WORD = 64
-_ID_BYTES = 4
 
 
 class PieceTokenizer:
-    """The model at ``path``, on any file system that Spark can read.
+    """The model at ``path``, on any file system that the driver can read.
 
     It gives the ids that the SentencePiece library gives. Each row is handled on its own and
     nothing is shuffled. The model file is broadcast, and every worker prepares it once.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        serialized = bytes(spark.read.format("binaryFile").load(path).first()["content"])
+        serialized = Folder(spark, path).read_bytes()
         self._name = hashlib.sha256(serialized).hexdigest()
         self._serialized = spark.sparkContext.broadcast(serialized)
 
@@ -56,13 +56,8 @@ class PieceTokenizer:
         With a model that normalizes nothing and falls back to bytes, this undoes ``encode``,
         except that the models' own space mark, U+2581, comes back as a space.
         """
-
-        @F.arrow_udf("binary")
-        def decode_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for lists in batches:
-                yield from map(self._codec().decode, slices(lists, lists.offsets.to_numpy()))
-
-        return F.make_valid_utf8(decode_pieces(ids).cast("string"))
+        decoded = map_id_lists(ids, lambda lists: self._codec().decode(lists))
+        return F.make_valid_utf8(decoded.cast("string"))
 
     def _codec(self) -> "_Codec":
         return once_per_worker(self._name, lambda: _Codec(PieceModel(self._serialized.value)))
@@ -86,29 +81,20 @@ class _Codec:
         is_cut = np.ones(len(data) + 1, bool)
         is_cut[1:-1] = ~self._model.inseparable[data[:-1].astype(np.uint16) << 8 | data[1:]]
         is_cut[text_offsets] = True
-        cuts = np.flatnonzero(is_cut)
-
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-        known = self._spellings.get
-        spelled = [known(word) or self._spell(word) for word in words.dictionary.to_pylist()]
-        packed, word_offsets = raw_bytes(pa.array(spelled, pa.large_binary()).take(words.indices))
-        offsets = word_offsets[cuts.searchsorted(text_offsets)] // _ID_BYTES
-        return self._with_unknowns_merged(packed.view(np.int32), offsets)
+        ids, offsets = ids_by_word(data, np.flatnonzero(is_cut), text_offsets, self._spell_all)
+        return self._with_unknowns_merged(ids, offsets)
 
     def decode(self, lists: pa.Array) -> pa.Array:
-        ids = lists.flatten()
-        in_range = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(self._surfaces)))
-        surfaces = self._surfaces.take(pc.if_else(in_range, ids, None))
-        sizes = pc.list_value_length(lists).fill_null(0).to_numpy()
-        offsets = np.append(0, sizes.cumsum()).astype(np.int32)
-        pieces = pa.ListArray.from_arrays(offsets, surfaces, mask=lists.is_null())
-        texts = pc.binary_join(pieces, b"")
+        texts = joined_surfaces(lists, self._surfaces)
         if not self._model.adds_leading_space:
             return texts
         without_first = pc.binary_replace_slice(texts, 0, 1, "")
         return pc.if_else(pc.starts_with(texts, " "), without_first, texts)
 
+    def _spell_all(self, words: list[bytes]) -> list[bytes]:
+        known = self._spellings.get
+        return [known(word) or self._spell(word) for word in words]
+
     def _spell(self, word: bytes) -> bytes:
         packed = array("i", self._model.spell(word.decode())).tobytes()
         if len(self._spellings) >= _CACHED_WORDS:

@@ -1,7 +1,7 @@
 """The text operators as jobs over a folder of tables.
 
-The folder holds ``documents``, ``pages``, ``benchmark``, ``labels`` and ``conversations``, each as
-``NAME.parquet``.
+The folder holds ``documents``, ``pages``, ``benchmark``, ``labels``, ``conversations`` and
+``embeddings``, each as ``NAME.parquet``.
 """
 
 import logging
@@ -11,6 +11,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastesync.llm.byte_pairs import BytePairTokenizer
 from tastesync.llm.chat import format_conversations
 from tastesync.llm.decontamination import contamination_report
 from tastesync.llm.expressions import or_empty
@@ -18,22 +19,29 @@ from tastesync.llm.licenses import scan_licenses
 from tastesync.llm.pieces import PieceTokenizer
 from tastesync.llm.pii import pseudonymize
 from tastesync.llm.quality import apply_quality_rules
+from tastesync.llm.quantization import compress_vectors
+from tastesync.llm.repair import repair_conversations
 from tastesync.llm.simhash import near_duplicate_groups
 from tastesync.llm.spans import remove_repeated_spans
 from tastesync.llm.toxicity import train_toxicity
 from tastesync.llm.warc import captures_of, read_archives, resolve_revisits, write_archives
+from tastesync.operators.joins import lookup
 from tastesync.scratch import work_folder
 
 logger = logging.getLogger(__name__)
 
 SECRET_SETTING = "spark.tastesync.pii.secret"
 TOKENIZER_SETTING = "spark.tastesync.tokenizer"
+BYTE_TOKENIZER_SETTING = "spark.tastesync.byteTokenizer"
 
 # The notices whose word-for-word occurrences the license report counts.
 BASE_NOTICES = ("under the mit license", "apache license version 2", "cc by nc")
 
 _TRIAL_SECRET = "public secret for trial runs"
-_DEFAULT_MODEL = "piece_bpe_32k.model"
+_DEFAULT_MODELS = {
+    TOKENIZER_SETTING: "piece_bpe_32k.model",
+    BYTE_TOKENIZER_SETTING: "byte_bpe_50k.json",
+}
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -50,10 +58,7 @@ def configured_secret(spark: SparkSession) -> str:
 
 def configured_tokenizer(spark: SparkSession, path: str | None = None) -> PieceTokenizer:
     """The model at ``path``, else the one that the session names, else one in TOKENIZER_DIR."""
-    path = path or spark.conf.get(TOKENIZER_SETTING, None)
-    if not path and "TOKENIZER_DIR" not in os.environ:
-        raise ValueError(f"name a SentencePiece model in {TOKENIZER_SETTING}")
-    return PieceTokenizer(spark, path or f"file://{os.environ['TOKENIZER_DIR']}/{_DEFAULT_MODEL}")
+    return PieceTokenizer(spark, path or _model_path(spark, TOKENIZER_SETTING))
 
 
 def pii_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,5 +159,53 @@ def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = 0.3)
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's code in hex, what it and its label lose, and the codebooks' digest."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    # As structs, null labels are equal to each other.
+    labelled = embeddings.select("vec_id", "embedding", F.struct("label").alias("group"))
+    codes, codebooks = compress_vectors(labelled)
+    by_label = codes.groupBy("group").agg(F.sum("error").alias("label_error"))
+    return lookup(codes, by_label, ["group"]).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(codebooks.sha256()).alias("codebooks_sha256"),
+    )
+
+
+def byte_pair_ids(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+    """Every document's byte-level BPE ids."""
+    tokenizer = BytePairTokenizer(spark, model or _model_path(spark, BYTE_TOKENIZER_SETTING))
+    docs = read_table(spark, data_dir, "documents")
+    return docs.select("doc_id", tokenizer.encode("text").alias("ids"))
+
+
+def byte_pair_digests(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+    """Every document's number of BPE tokens, and digests of its ids and of what they decode to."""
+    tokenizer = BytePairTokenizer(spark, model or _model_path(spark, BYTE_TOKENIZER_SETTING))
+    docs = read_table(spark, data_dir, "documents")
+    return docs.select("doc_id", tokenizer.encode_packed("text").alias("tokens")).select(
+        "doc_id",
+        (F.length("tokens.packed") / 4).cast("long").alias("n_tokens"),
+        F.sha2("tokens.packed", 256).alias("ids_sha256"),
+        F.sha2("tokens.decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation with its roles made to alternate, its faults and its edits."""
+    return repair_conversations(read_table(spark, data_dir, "conversations"))
+
+
+def _model_path(spark: SparkSession, setting: str) -> str:
+    if path := spark.conf.get(setting, None):
+        return path
+    if "TOKENIZER_DIR" not in os.environ:
+        raise ValueError(f"name the tokenizer's file in {setting}")
+    return f"file://{os.environ['TOKENIZER_DIR']}/{_DEFAULT_MODELS[setting]}"
+
+
 def _listed(labels: Column) -> Column:
     return F.array_join(F.sort_array(F.array_distinct(labels)), ",")

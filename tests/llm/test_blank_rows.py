@@ -11,7 +11,7 @@ from tastesync.llm.__main__ import JOBS
 @pytest.fixture(scope="module")
 def blank_dir(corpus_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("blank")
-    for name in ("documents", "pages", "benchmark", "labels", "conversations"):
+    for name in ("documents", "pages", "benchmark", "labels", "conversations", "embeddings"):
         schema = pq.read_schema(f"{corpus_dir}/{name}.parquet")
         pq.write_table(pa.Table.from_pylist([{}, {}], schema), folder / f"{name}.parquet")
     return str(folder)
@@ -19,5 +19,10 @@ def blank_dir(corpus_dir, tmp_path_factory):
 
 @pytest.mark.parametrize("job", JOBS)
 def test_every_row_gets_a_result(spark, blank_dir, job):
-    n_rows = 1 if job is queries.formatted_conversations else 2
-    assert len(job(spark, blank_dir).collect()) == n_rows
+    # The two turns are one conversation, and a null vector cannot be compressed.
+    n_rows = {
+        queries.formatted_conversations: 1,
+        queries.repaired_conversations: 1,
+        queries.vector_codes: 0,
+    }
+    assert len(job(spark, blank_dir).collect()) == n_rows.get(job, 2)
