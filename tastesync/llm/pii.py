@@ -3,18 +3,22 @@
 A value is found by its shape, validated, and sent through a keyed permutation of the valid values
 of that shape. A card number stays a card number with a correct check digit, and a date a real
 date. Equal values get equal pseudonyms in every document without any lookup table or shuffle.
+
+Every border between groups of digits is tried as a start, so a year or an amount before a value
+cannot hide it. Where valid readings overlap, those that cover the most text together are taken.
 """
 
 from collections.abc import Callable
 from datetime import date
 from functools import reduce
+from itertools import starmap
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastesync.llm.documents import spare_name, with_computed
-from tastesync.llm.expressions import bind, count_all, find_all, refill, total
+from tastesync.llm.expressions import bind, find_all, total
 from tastesync.llm.feistel import Feistel
 
 _START = r"(?<![0-9A-Za-z])"
@@ -22,9 +26,40 @@ _END = r"(?:(?![0-9A-Za-z])|(?=T\d\d:))"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _YEAR = r"(?:19|20)\d\d"
 _MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
+_SHORT_MONTH = "(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)"
 _MAILBOX = r"[\p{L}\p{N}._%+-]"
 
-# The ways to write a date: Spark's pattern, and the shape of the text.
+# The countries whose IBANs have each length.
+IBAN_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FO GL NL",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU",
+    31: "MT SC",
+}
+
+# The calling codes whose national numbers usually have each number of digits; elsewhere it is 9.
+PHONE_DIGITS = {
+    8: "45 47 65 216 356 357 370 371 372 852 853 965 968 973 974",
+    10: "1 7 20 30 39 43 44 49 52 54 55 57 58 62 63 81 82 90 91 92 98 234 880",
+    11: "86",
+}
+_USUAL_PHONE_DIGITS = 9
+_CALLING_CODE = r"(?>[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-9]\d\d)"
+_TRUNK_ZERO = r"(?: ?\(0\))?+"
+
+# The ways to write a date: Spark's pattern, and the shape of the text. The first valid one counts.
 DATE_FORMATS = {
     "yyyy-MM-dd": rf"{_YEAR}-\d\d-\d\d",
     "yyyy/MM/dd": rf"{_YEAR}/\d\d/\d\d",
@@ -32,21 +67,30 @@ DATE_FORMATS = {
     "d.M.yyyy": rf"\d\d?\.\d\d?\.{_YEAR}",
     "MM/dd/yyyy": rf"\d\d/\d\d/{_YEAR}",
     "M/d/yyyy": rf"\d\d?/\d\d?/{_YEAR}",
+    "dd/MM/yyyy": rf"\d\d/\d\d/{_YEAR}",
+    "d/M/yyyy": rf"\d\d?/\d\d?/{_YEAR}",
     "MMMM d, yyyy": rf"{_MONTH} \d\d?, {_YEAR}",
     "d MMMM yyyy": rf"\d\d? {_MONTH} {_YEAR}",
+    "MMM d, yyyy": rf"{_SHORT_MONTH} \d\d?, {_YEAR}",
+    "d MMM yyyy": rf"\d\d? {_SHORT_MONTH} {_YEAR}",
 }
 # The years 1900 to 2099 have exactly 17 times 4,297 days.
 _FIRST_DAY = date(1900, 1, 1)
 _DAY_RADICES = [17, 4297]
 
+# More readings than this cannot begin inside any number or date.
+_READINGS_AHEAD = 32
+
 
 def pseudonymize(docs: DataFrame, secret: str, name: str = "pii_kinds") -> DataFrame:
     """Replace the personal data in ``text``, and add ``name``: the kind of each replaced value.
 
     The kinds are those of ``KINDS``. A value that fails its validation, such as a wrong check
-    digit or 30 February, is left alone, as is all other text. A null or empty text stays as it is
-    and has no kinds. Each row is handled on its own and whole, so repeated rows, null ids and
-    other columns pass through, and an empty table stays empty.
+    digit or 30 February, is left alone, as is all other text. Only the years 1900 to 2099 make a
+    date personal, and with slashes the month comes first wherever that gives a valid one.
+
+    A null or empty text stays as it is and has no kinds. Each row is handled on its own and whole,
+    so repeated rows, null ids and other columns pass through, and an empty table stays empty.
 
     Keys derived from ``secret`` appear in the query plan, so guard event logs like the secret.
     """
@@ -54,7 +98,11 @@ def pseudonymize(docs: DataFrame, secret: str, name: str = "pii_kinds") -> DataF
 
 
 def restore(docs: DataFrame, secret: str, name: str = "pii_kinds") -> DataFrame:
-    """Undo ``pseudonymize``. Only the leading zeros of a date's day and month may differ."""
+    """Undo ``pseudonymize``. A date may come back with other leading zeros or a full month name.
+
+    A pseudonym that can be read in two ways, such as 05/03/2011 for a date that was written day
+    first, is read as any other text would be, and may then stand for a different value.
+    """
     return _rewrite(docs, secret, name, inverse=True)
 
 
@@ -121,24 +169,53 @@ def _ip_address(value: Column, feistel: Feistel) -> Column:
 
 def _date(value: Column, feistel: Feistel) -> Column:
     """A day has the same pseudonym however it is written."""
-    layout = F.coalesce(*(F.when(value.rlike(f"^{s}$"), f) for f, s in DATE_FORMATS.items()))
     first, width = F.lit(_FIRST_DAY), _DAY_RADICES[0]
 
-    def moved(number: Column) -> Column:
+    def read_as(layout: str, shape: str) -> Column:
+        day = F.when(value.rlike(f"^{shape}$"), F.try_to_timestamp(value, F.lit(layout)))
+        reading = F.struct(F.lit(layout).alias("layout"), F.date_diff(day, first).alias("number"))
+        return F.when(day.isNotNull(), reading)
+
+    def moved(reading: Column) -> Column:
+        layout, number = reading["layout"], reading["number"]
         places = F.array(number % width, F.floor(number / width))
         new = bind(feistel.permute(places, F.lit(_DAY_RADICES)), lambda p: p[0] + p[1] * width)
         written = F.call_function("date_format", F.date_add(first, new), layout)
         return F.when(number.isNotNull(), written)
 
-    return bind(F.date_diff(F.try_to_timestamp(value, layout), first), moved)
+    return bind(F.coalesce(*starmap(read_as, DATE_FORMATS.items())), moved)
 
 
 def _phone(value: Column, feistel: Feistel) -> Column:
-    """The digits that name the region of the world stay."""
-    parts = r"(\+1|\+\d\D*\d|1(?=(?:\D*\d){10})|)(.*)"
-    region, number = (F.regexp_extract(value, parts, group) for group in (1, 2))
-    valid = count_all(value, r"\d").between(8, 15)
-    return F.when(valid, F.concat(region, feistel.permute_characters(number)))
+    """The calling code stays."""
+    parts = rf"(\+{_CALLING_CODE}{_TRUNK_ZERO}|1(?=(?:\D*\d){{10}})|)(.*)"
+    country, number = (F.regexp_extract(value, parts, group) for group in (1, 2))
+    return F.concat(country, feistel.permute_characters(number))
+
+
+def _iban_shape() -> str:
+    """An IBAN ends at its country's length. That of another country ends with its groups."""
+
+    def of_length(length: int, countries: str) -> str:
+        groups, rest = divmod(length - 4, 4)
+        grouped = rf"(?: [A-Z\d]{{4}}){{{groups}}}" + (rf" [A-Z\d]{{{rest}}}" if rest else "")
+        return rf"(?:{countries.replace(' ', '|')})\d\d(?:[A-Z\d]{{{length - 4}}}|{grouped})"
+
+    unlisted = r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: \d[A-Z\d]{0,2})?)"
+    return rf"(?=[A-Z]{{2}}\d)(?:{'|'.join([*starmap(of_length, IBAN_LENGTHS.items()), unlisted])})"
+
+
+def _phone_shape() -> str:
+    """An international number ends with the group that brings it to its country's usual length."""
+    digit = r"(?:\)?[ .-]?\(?\d)"
+
+    def of_length(length: int, codes: str) -> str:
+        national = f"(?:{digit}{{{length},13}}?|{digit}{{6,{length}}})"
+        return f"(?={codes.replace(' ', '|')}){_CALLING_CODE}{_TRUNK_ZERO}{national}"
+
+    international = starmap(of_length, [*PHONE_DIGITS.items(), (_USUAL_PHONE_DIGITS, "")])
+    american = r"(?:1[.-])?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}(?:[.-]\d{4}| \d{4}(?![./-]\d))"
+    return rf"\+(?:{'|'.join(international)})(?![./-]\d)|{american}"
 
 
 class Kind(NamedTuple):
@@ -152,20 +229,15 @@ KINDS = {
     "email": Kind(
         rf"(?<!{_MAILBOX}){_MAILBOX}++@(?:[\p{{L}}\p{{N}}-]++\.){{1,126}}\p{{L}}{{2,}}", _email
     ),
-    "iban": Kind(
-        r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: \d[A-Z\d]{0,2})?)", _iban
-    ),
+    "iban": Kind(_iban_shape(), _iban),
     "card": Kind(r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", _card),
     "ssn": Kind(r"\d{3}-\d\d-\d{4}", _social_security_number),
     "ip": Kind(rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)", _ip_address),
-    "date": Kind("|".join(DATE_FORMATS.values()), _date),
-    "phone": Kind(
-        r"(?:\+1[ .-]?|1[.-])?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[.-]\d{4}"
-        r"|\+[1-9](?:[ -]?(?:\(\d{1,4}\)|\d)){6,14}(?![./-]\d)",
-        _phone,
-    ),
+    "date": Kind("|".join(dict.fromkeys(DATE_FORMATS.values())), _date),
+    "phone": Kind(_phone_shape(), _phone),
 }
-_CANDIDATE = f"{_START}(?:{'|'.join(kind.shape for kind in KINDS.values())}){_END}"
+# It takes up no text, so that readings can overlap.
+_READING = f"{_START}(?=({'|'.join(kind.shape for kind in KINDS.values())}){_END})"
 
 
 def _rewrite(docs: DataFrame, secret: str, name: str, inverse: bool) -> DataFrame:
@@ -173,25 +245,94 @@ def _rewrite(docs: DataFrame, secret: str, name: str, inverse: bool) -> DataFram
         raise ValueError("pseudonyms need a secret")
     text = F.col("text")
 
-    def judged(value: Column) -> Column:
+    def judged(value: Column, piece: Column) -> Column:
+        """A reading, with the ``piece`` of text from its start to that of the next one."""
+
         def case(earlier: Column, kind: str) -> Column:
             new = KINDS[kind].pseudonym(value, Feistel(secret, kind, inverse))
-            outcome = F.struct(F.lit(kind).alias("kind"), value.alias("old"), new.alias("new"))
+            outcome = _struct(kind=F.lit(kind), old=value, new=new, piece=piece)
             return earlier.when(value.rlike(f"^(?:{KINDS[kind].shape})$"), outcome)
 
         return reduce(case, KINDS, F.when(value.isNull(), None))
 
-    def applied(found: Column) -> Column:
-        values = F.transform(found, lambda one: F.coalesce(one["new"], one["old"]))
-        rewritten = F.when(F.size(found) > 0, refill(text, _CANDIDATE, values)).otherwise(text)
-        replaced = F.filter(found, lambda one: one["new"].isNotNull())
-        return F.struct(rewritten.alias("text"), replaced["kind"].alias("kinds"))
+    def applied(values: Column, pieces: Column) -> Column:
+        readings = F.transform(values, lambda value, at: judged(value, pieces[at + 1]))
+        return bind(
+            bind(bind(readings, _best_cover), _spliced),
+            lambda spliced: _struct(
+                text=F.substr(F.concat_ws("", pieces[0], spliced["piece"]), F.lit(2)),
+                kinds=F.array_compact(spliced["kind"]),
+            ),
+        )
+
+    def rewritten(values: Column) -> Column:
+        # With a space in front, there is a piece before the first reading wherever that starts.
+        pieces = F.split(F.concat(F.lit(" "), text), _READING)
+        changed = bind(pieces, lambda bound: applied(values, bound))
+        return F.when(F.size(values) > 0, changed).otherwise(_struct(text=text, kinds=F.array()))
 
     # Every shape has a digit or an at sign, and looking for those is much cheaper.
-    candidates = find_all(F.when(text.rlike("[0-9@]"), text), _CANDIDATE)
+    values = F.regexp_extract_all(F.when(text.rlike("[0-9@]"), text), F.lit(_READING), 1)
     result = spare_name(docs, "rewritten")
     return (
-        with_computed(docs, result, bind(F.transform(candidates, judged), applied))
+        with_computed(docs, result, bind(values, rewritten))
         .withColumns({"text": F.col(result)["text"], name: F.col(result)["kinds"]})
         .drop(result)
     )
+
+
+def _best_cover(readings: Column) -> Column:
+    """Withdraw each valid reading that would shut out more valid text after it than it covers.
+
+    This is weighted interval scheduling from the end of the text. A tie goes to the earlier
+    reading, unless that is a card number that begins like a year.
+    """
+
+    def weigh(later: Column, reading: Column) -> Column:
+        size, step = F.length(reading["old"]), F.length(reading["piece"])
+        doubtful = (reading["kind"] == "card") & reading["old"].rlike(f"^{_YEAR}")
+        ahead, next_one = later["ahead"], later["ahead"][0]
+        left = next_one["left"] + step
+        beyond = F.get(F.filter(ahead, lambda other: other["left"] <= left - size), 0)
+        rest = F.coalesce(beyond, F.element_at(ahead, -1))["cover"]
+        cover = F.when(reading["new"].isNotNull(), 2 * size - doubtful.cast("int") + rest)
+        own = _struct(left=left, cover=F.greatest(cover, next_one["cover"]))
+        return _struct(
+            ahead=F.slice(F.array_prepend(ahead, own), 1, _READINGS_AHEAD),
+            flags=F.concat(F.when(cover >= next_one["cover"], "y").otherwise("n"), later["flags"]),
+        )
+
+    zero = F.lit(0).cast("long")
+    end = _struct(ahead=F.array(_struct(left=zero, cover=zero)), flags=F.lit(""))
+    flags = F.split(F.aggregate(F.reverse(readings), end, weigh)["flags"], "")
+    return F.zip_with(
+        readings, flags, lambda one, flag: one.withField("new", F.when(flag == "y", one["new"]))
+    )
+
+
+def _spliced(readings: Column) -> Column:
+    """Each reading's ``piece`` after the replacements, and its ``kind`` if it was replaced."""
+
+    def is_taken(overlap: Column, reading: Column) -> Column:
+        return (overlap == 0) & reading["new"].isNotNull()
+
+    def replaced_chars(overlap: Column, reading: Column) -> Column:
+        return F.when(is_taken(overlap, reading), F.length(reading["old"])).otherwise(overlap)
+
+    def advance(so_far: Column, reading: Column) -> Column:
+        overlap = replaced_chars(so_far["overlap"], reading) - F.length(reading["piece"])
+        overlap = F.greatest(overlap, F.lit(0))
+        return _struct(overlap=overlap, all=F.concat_ws(",", so_far["all"], overlap))
+
+    def splice(overlap: Column, reading: Column) -> Column:
+        taken = F.when(is_taken(overlap, reading), reading)
+        rest = F.substr(reading["piece"], replaced_chars(overlap, reading) + 1)
+        return _struct(piece=F.concat_ws("", taken["new"], rest), kind=taken["kind"])
+
+    # Growing a text is a plain copy, and far cheaper than growing an array.
+    overlaps = F.aggregate(readings, _struct(overlap=F.lit(0), all=F.lit("0")), advance)["all"]
+    return F.zip_with(F.split(overlaps, ",").cast("array<int>"), readings, splice)
+
+
+def _struct(**fields: Column) -> Column:
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
