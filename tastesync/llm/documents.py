@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 
 from tastesync.scratch import materialize
 
+# Spark's bitmaps have 32,768 bits each, so a filter of keys never exceeds 64 MB.
+_BITMAP_BITS = 32_768
+_MAX_BITMAPS = 16_384
+_BITS_PER_KEY = 32
+
 
 def document_key(*also: str) -> Column:
     """Tells documents apart even where ids are null or reused. It sorts by id, nulls last."""
@@ -28,13 +33,42 @@ def with_computed(docs: DataFrame, name: str, value: Column) -> DataFrame:
     return docs.withColumn(name, F.explode(F.array(value)))
 
 
+def split_by_keys(docs: DataFrame, key: Column, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` may be in the one-column table ``keys``, and those where it is not.
+
+    No row is shuffled: each key sets one bit of a broadcast filter. That has a greatest size, so
+    with billions of keys more and more rows fall on the first side, which changes no result.
+    """
+    n_bitmaps = min(keys.count() * _BITS_PER_KEY // _BITMAP_BITS + 1, _MAX_BITMAPS)
+    place, bitmap = spare_name(docs, "place"), spare_name(docs, "bitmap")
+
+    def placed(value: Column) -> Column:
+        return F.pmod(F.xxhash64(value), F.lit(n_bitmaps * _BITMAP_BITS))
+
+    number, bit = F.floor(F.col(place) / _BITMAP_BITS), F.col(place) % _BITMAP_BITS
+    bitmaps = (
+        keys.select(placed(keys[0]).alias(place))
+        .groupBy(number.alias("number"))
+        .agg(F.bitmap_construct_agg(bit).alias("bits"))
+        .select(F.struct("*").alias(bitmap))
+    )
+    byte = F.substr(F.col(bitmap)["bits"], F.floor(bit / 8).cast("int") + 1, F.lit(1))
+    is_set = F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), (bit % 8).cast("int")).eqNullSafe(1)
+    tested = docs.withColumn(place, placed(key)).join(
+        F.broadcast(bitmaps), number == F.col(bitmap)["number"], "left"
+    )
+    return tested.where(is_set).drop(place, bitmap), tested.where(~is_set).drop(place, bitmap)
+
+
 def with_findings(docs: DataFrame, key: Column, findings: DataFrame, name: str) -> DataFrame:
     """Add the struct ``name``: the one row of ``findings`` with the document's ``key``, or null.
 
-    Findings grow with the corpus, so they are never broadcast. Each task holds its share of them
-    in a hash table, and the texts stream past it without being sorted.
+    Findings grow with the corpus, so they are joined by shuffle. Documents that certainly have
+    none pass by that join, at the price of being scanned twice.
     """
-    table = materialize(findings).select(F.struct("*").alias(name)).hint("shuffle_hash")
+    findings = materialize(findings)
+    suspected, clear = split_by_keys(docs.drop(name), key, findings.select("key"))
+    table = findings.select(F.struct("*").alias(name)).hint("merge")
     own = spare_name(docs, "document_key")
-    keyed = docs.drop(name).withColumn(own, key)
-    return keyed.join(table, F.col(own) == F.col(name)["key"], "left").drop(own)
+    joined = suspected.withColumn(own, key).join(table, F.col(own) == F.col(name)["key"], "left")
+    return joined.drop(own).union(clear.withColumn(name, F.lit(None)))

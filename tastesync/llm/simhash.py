@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tastesync.functions import ColumnOrName
 from tastesync.llm.batches import map_texts
-from tastesync.llm.documents import document_key, spare_name
+from tastesync.llm.documents import document_key, spare_name, split_by_keys
 from tastesync.llm.gray_index import BLOCK_SIZE, near_links
 from tastesync.operators.components import connected_components
 from tastesync.operators.joins import lookup
@@ -54,15 +54,21 @@ def drop_near_duplicates(
     """Exactly one row of each of the ``near_duplicate_groups``, with all of its columns.
 
     It has the least id, or a null id if the group has no other. Ties go by a hash of the text and
-    then by the other columns, and of repeated rows one stays.
+    then by the other columns, and of repeated rows one stays. Texts that are alone in their group
+    are not shuffled.
     """
     members = _members(docs, shingle_words, max_distance, block_size)
+    groups = members.groupBy("group").agg(F.min("key").alias("first"), F.count("*").alias("size"))
+    grouped = materialize(lookup(members, groups.where("size > 1"), ["group"]))
+    suspected, alone = split_by_keys(docs, document_key(), grouped.select("key"))
+
     key, rank = spare_name(docs, "key"), spare_name(docs, "rank")
-    staying = members.groupBy("group").agg(F.min("key").alias(key)).select(key)
+    leaving = grouped.where(F.col("key") != F.col("first")).select(F.col("key").alias(key))
     other_columns = F.struct("*").dropFields("text").cast("string")
-    keyed = docs.withColumns({key: document_key(), rank: other_columns})
+    keyed = suspected.withColumns({key: document_key(), rank: other_columns})
     once = top_per_key(keyed, [key], [rank], 1, rank)
-    return once.join(staying.hint("merge"), key, "left_semi").drop(key, rank)
+    staying = once.join(leaving.distinct().hint("merge"), key, "left_anti")
+    return staying.drop(key, rank).union(alone)
 
 
 def _members(docs: DataFrame, shingle_words: int, max_distance: int, block_size: int) -> DataFrame:
