@@ -30,21 +30,14 @@ _REPEAT_WINDOW = 8
 class QualityRules:
     """The limits of ``apply_quality_rules``.
 
-    A line is boilerplate on a host if more than ``max_line_share`` of the host's documents have
-    it. That limit is never below ``min_line_limit`` documents nor above ``max_line_limit``.
-
-    A line of ``long_line_letters`` letters or more, about ten words, is not shared by chance. It
-    is boilerplate in more than ``long_line_limit`` documents, however large the host is.
+    A line is boilerplate on a host if more than ``max_line_documents`` of the host's documents
+    have it, whatever the size of the host or the length of the line.
     """
 
     min_words: int = 20
     max_repeat_percent: int = 30
-    max_line_share: float = 0.01
-    min_line_limit: int = 10
-    max_line_limit: int = 10_000
+    max_line_documents: int = 10
     min_left_percent: int = 30
-    long_line_letters: int = 50
-    long_line_limit: int = 10
 
 
 def apply_quality_rules(
@@ -62,19 +55,18 @@ def apply_quality_rules(
     - ``kept``: not ``base_failed``, and enough words and a large enough share of them are left.
 
     Lines are compared by their lower-cased letters, so a line without letters always stays.
-    Copies of one text count as one document: a mirrored page is for deduplication to thin out,
-    not for this rule to wipe out. A null host is a host like any other. A null or empty text has
-    no words and fails, and a long one is measured whole. Every row comes back with its other
-    columns, also if it is repeated or has a null id; an empty table stays empty.
+    Copies of one text count as one document, and a line stays in the first document that has it,
+    by id and then by a hash of the text. So an article that is copied many times, exactly or
+    nearly, is thinned out but not wiped out.
+
+    A null host is a host like any other. A null or empty text has no words and fails, and a long
+    one is measured whole. Every row comes back with its other columns, also if it is repeated or
+    has a null id; an empty table stays empty.
     """
     key = document_key(host)
     measured, boilerplate = spare_name(docs, "measured"), spare_name(docs, "boilerplate")
-    rows = with_findings(
-        with_computed(docs, measured, text_statistics(F.col("text"))),
-        key,
-        _boilerplate_lines(docs, key, host, rules),
-        boilerplate,
-    )
+    marked = with_findings(docs, key, _boilerplate_lines(docs, key, host, rules), boilerplate)
+    rows = with_computed(marked, measured, text_statistics(F.col("text")))
     removed = F.coalesce(F.col(boilerplate)["lines"], F.array())
     return rows.withColumns(
         {
@@ -140,30 +132,25 @@ def _boilerplate_lines(docs: DataFrame, key: Column, host: str, rules: QualityRu
             {
                 "n_words": count_all("line", SPACED_WORD),
                 "line": F.when(F.col("letters") != "", F.xxhash64("letters")),
-                "is_long": F.length("letters") >= rules.long_line_letters,
             }
         )
         .drop("letters")
     )
 
-    documents = F.count_distinct("key.content")
-    by_share = F.greatest(documents * rules.max_line_share, F.lit(rules.min_line_limit))
-    limits = (
-        lines.where(F.col("number") == 0)
-        .groupBy("host")
-        .agg(F.least(by_share, F.lit(rules.max_line_limit)).alias("limit"))
-    )
-    lowest_limit = min(rules.min_line_limit, rules.max_line_limit, rules.long_line_limit)
-    shared = (
+    frequent = (
         lines.where(F.col("line").isNotNull())
-        .groupBy("host", "line", "is_long")
-        .agg(documents.alias("n_documents"))
-        .where(F.col("n_documents") > lowest_limit)
+        .groupBy("host", "line", "key.content")
+        .agg(F.min("key.doc_id").alias("doc_id"))
+        .groupBy("host", "line")
+        .agg(
+            F.count("*").alias("n_documents"),
+            F.min(F.struct(F.isnull("doc_id"), "doc_id", "content"))["content"].alias("first"),
+        )
+        .where(F.col("n_documents") > rules.max_line_documents)
     )
-    limit = F.least("limit", F.when(F.col("is_long"), rules.long_line_limit))
-    frequent = lookup(shared, limits, ["host"]).where(F.col("n_documents") > limit)
     return (
-        lookup(lines, materialize(frequent.select("host", "line")), ["host", "line"], "left_semi")
+        lookup(lines, materialize(frequent), ["host", "line"])
+        .where(F.col("key.content") != F.col("first"))
         .groupBy("key")
         .agg(F.collect_set(F.struct("number", "n_words")).alias("lines"))
     )

@@ -56,10 +56,9 @@ lines AS (
     FROM (SELECT doc_id, source, content, unnest(string_split(body, chr(10))) AS line FROM docs)
 ),
 judged AS (
-    SELECT *, letters <> '' AND count(DISTINCT content) OVER (PARTITION BY source, letters)
-              > least(greatest(0.01 * count(DISTINCT content) OVER (PARTITION BY source), 10),
-                      if(length(letters) >= 50, 10, 10000)) AS removed
-    FROM lines
+    SELECT *, letters <> '' AND count(DISTINCT content) OVER same_line > 10
+              AND content <> arg_min(content, doc_id) OVER same_line AS removed
+    FROM lines WINDOW same_line AS (PARTITION BY source, letters)
 ),
 by_lines AS (
     SELECT doc_id,

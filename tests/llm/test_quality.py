@@ -3,6 +3,7 @@ import re
 from collections import Counter
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from tastesync.llm import sql
@@ -52,40 +53,35 @@ def test_boilerplate_is_removed_per_host_and_depleted_documents_fail(spark):
         (None, "", "mirror"),
     ]
     docs = with_clashes(documents(spark, rows)).withColumn("quality", F.lit(0))
-    result = apply_quality_rules(docs, rules=QualityRules(min_line_limit=3))
+    result = apply_quality_rules(docs, rules=QualityRules(max_line_documents=3))
     assert_native(result)
     result = result.toArrow().sort_by("doc_id")
     assert_clashes_survive(result)
 
     verdicts = result["quality"].to_pylist()
     assert [(v["kept"], v["base_failed"], v["n_removed_words"]) for v in verdicts] == [
-        *[(True, False, 105)] * 4,
+        (True, False, 0),
+        *[(True, False, 105)] * 3,
         (False, False, 3),
         *[(False, False, 100)] * 2,
         *[(True, False, 0)] * 6,
         *[(False, True, 0)] * 2,
     ]
     texts = result["text"].to_pylist()
-    assert texts[0] == f"{prose(0, 60)}\n---"
+    assert texts[:2] == [rows[0][1], f"{prose(1, 60)}\n---"]
     assert texts[7:] == [text for _, text, _ in rows[7:]]
 
 
-def test_the_limit_grows_with_the_host_up_to_a_ceiling(spark):
-    sizes = {"small": 6, "large": 20, "vast": 60}
-    rows = [
-        (n, prose(n, 30) + "\nin four" * (n < 4) + "\nin seven" * (n < 7), host)
-        for host, size in sizes.items()
-        for n in range(size)
-    ]
-    rules = QualityRules(max_line_share=0.25, min_line_limit=3, max_line_limit=6)
-    first = apply_quality_rules(documents(spark, rows), rules=rules).where("doc_id = 0")
-    removed = first.select("source", "quality.n_removed_lines")
-    assert_rows(removed, [("small", 2), ("large", 1), ("vast", 1)])
+@pytest.mark.parametrize("n_copies", [10, 11, 1000])
+def test_an_article_survives_any_number_of_near_copies(spark, n_copies):
+    rows = [(n, f"{prose(1, 40)}\n{prose(2, 40)}\nviews {n}", "news") for n in range(n_copies)]
+    kept = apply_quality_rules(documents(spark, rows)).where("quality.kept")
+    assert_rows(kept.drop("quality"), rows if n_copies == 10 else rows[:1])
 
 
-def test_a_long_template_gets_the_same_verdict_on_a_small_and_on_a_hot_host(spark, tmp_path):
+def test_a_template_gets_the_same_verdict_on_a_small_and_on_a_hot_host(spark, tmp_path):
     template, quotation = prose(5000, 100), prose(5001, 100)
-    endings = [template] * 11 + [quotation] * 10 + ["é" * 50] * 11 + ["é" * 49] * 11
+    endings = [template] * 11 + [quotation] * 10 + ["é" * 50] * 11 + ["é"] * 11
     rows = [
         (first + n, "\n".join([prose(n, 25), *endings[n : n + 1]]), host)
         for first, size, host in [(0, 50, "small"), (1000, 3000, "hot")]
@@ -98,9 +94,8 @@ def test_a_long_template_gets_the_same_verdict_on_a_small_and_on_a_hot_host(spar
     assert_rows(
         result.where("n_removed_lines > 0 OR NOT kept").select("doc_id", "kept", "n_removed_words"),
         [
-            *((first + n, False, 100) for first in (0, 1000) for n in range(11)),
-            *((first + n, True, 1) for first in (0, 1000) for n in range(21, 32)),
-            *((n, True, 1) for n in range(32, 43)),
+            *((first + n, False, 100) for first in (0, 1000) for n in range(1, 11)),
+            *((first + n, True, 1) for first in (0, 1000) for n in range(22, 43) if n != 32),
         ],
     )
     assert_equals_sql(result, sql.QUALITY_VERDICTS, str(tmp_path))
