@@ -4,7 +4,7 @@ Every benchmark item is cut into windows, and a window is the set of its shingle
 places. If a passage holds all but k of them, it holds one of any k + 1. So only each window's
 k + 1 rarest shingles, its prefix, are joined to the corpus (Chaudhuri et al., 2006). A joined pair
 fixes where the window would start; it survives if the document has room for the window there, and
-is then verified word by word.
+is then verified word by word. The corpus is shingled twice: to count, and to join the prefixes.
 """
 
 from dataclasses import dataclass
@@ -144,33 +144,33 @@ def _mark(docs: DataFrame, windows: DataFrame, matching: Matching, name: str) ->
             F.size("shingle").alias("width"),
         )
     )
-    postings = _postings(docs, tokens, matching)
-    candidates = _candidates(postings, _prefixes(tokens, postings, matching))
+    corpus = _corpus_shingles(docs, tokens, matching)
+    candidates = _candidates(corpus, _prefixes(tokens, corpus, matching))
     suspected = spare_name(docs, f"suspected_{name}")
     rows = with_findings(docs, document_key(), candidates, suspected)
     confirmed = _verified(F.col(suspected)["places"], matching)
     return with_computed(rows, name, confirmed).drop(suspected)
 
 
-def _postings(docs: DataFrame, tokens: DataFrame, matching: Matching) -> DataFrame:
-    """Every ``position`` in the corpus at which one of the benchmark's shingles stands."""
+def _corpus_shingles(docs: DataFrame, tokens: DataFrame, matching: Matching) -> DataFrame:
+    """The ``token`` at every ``position`` of the corpus. These rows are streamed, never written."""
     widths = tokens.agg(F.collect_set("width")).first()[0] or [matching.shingle_words]
     # An array hashes like its elements in a row, so no array is built for the corpus's shingles.
     by_width = F.array(*(sliding(F.col("words"), width, F.xxhash64) for width in sorted(widths)))
-    corpus = (
+    return (
         with_computed(docs.select(document_key().alias("key"), "text"), "words", _words("text"))
         .select("key", F.size("words").alias("n_words"), F.explode(by_width).alias("tokens"))
         .select("key", "n_words", F.posexplode("tokens").alias("position", "token"))
     )
-    wanted = broadcast_if_within(
-        tokens.select("token").distinct(), F.lit(_ROW_BYTES), matching.max_broadcast_bytes
-    )
-    return materialize(lookup(corpus, wanted, ["token"], "left_semi"))
 
 
-def _prefixes(tokens: DataFrame, postings: DataFrame, matching: Matching) -> DataFrame:
+def _prefixes(tokens: DataFrame, corpus: DataFrame, matching: Matching) -> DataFrame:
     """Each window's rarest shingles, as far as the corpus has them at all."""
-    frequencies = postings.groupBy("token").agg(F.count("*").alias("frequency"))
+    wanted = broadcast_if_within(
+        tokens.select("token").distinct(), F.lit(_ROW_BYTES), matching.max_broadcast_bytes
+    )
+    occurring = lookup(corpus.select("token"), wanted, ["token"], "left_semi")
+    frequencies = occurring.groupBy("token").agg(F.count("*").alias("frequency"))
     ranked = top_per_key(
         lookup(tokens, frequencies, ["token"], "left"),
         ["window"],
@@ -188,13 +188,13 @@ def _prefixes(tokens: DataFrame, postings: DataFrame, matching: Matching) -> Dat
     )
 
 
-def _candidates(postings: DataFrame, prefixes: DataFrame) -> DataFrame:
+def _candidates(corpus: DataFrame, prefixes: DataFrame) -> DataFrame:
     """``key`` and the ``places`` where a window may stand."""
     start = F.col("position") - F.col("offset")
     stop = start + F.col("size")
     place = F.struct(start.alias("start"), stop.alias("stop"), "window")
     return (
-        lookup(postings, prefixes, ["token"])
+        lookup(corpus, prefixes, ["token"])
         .where((start >= 0) & (stop <= F.col("n_words")))
         .groupBy("key")
         .agg(F.sort_array(F.collect_set(place)).alias("places"))
