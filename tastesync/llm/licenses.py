@@ -7,7 +7,7 @@ verifies only the few characters around each.
 
 from collections.abc import Iterator, Mapping
 from functools import partial
-from itertools import islice, pairwise
+from itertools import combinations, islice, pairwise
 from typing import NamedTuple
 
 import ahocorasick
@@ -50,6 +50,8 @@ NOTICES = {
     "all rights reserved": "all-rights-reserved",
 }
 
+_LONGEST_ABBREVIATION = 4
+
 # Lower-cases ASCII letters, and turns every byte that is not part of a word into a space.
 _FOLD = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
 
@@ -68,25 +70,30 @@ _SCAN = pa.struct({"n_words": pa.int64(), "found": pa.list_(_FOUND)})
 
 
 def scan_licenses(
-    docs: DataFrame, notices: Mapping[str, str] = NOTICES, characters_per_edit: int = 10
+    docs: DataFrame,
+    notices: Mapping[str, str] = NOTICES,
+    characters_per_edit: int = 10,
+    name: str = "licenses",
 ) -> DataFrame:
-    """Add the struct ``licenses``: the text's ``n_words``, and the notices ``found``, in order.
+    """Add the struct ``name``: the text's ``n_words``, and the notices ``found``, in order.
 
     Each has its ``label`` and ``notice``, the number of its first ``word``, its ``start`` and
     ``stop`` characters in the text, the ``edits`` that it took, and a ``score``, which is 1 less
     the edits per character. All positions count from 0.
 
     Texts and notices are compared as whole words, without ASCII case and punctuation. One edit is
-    allowed per ``characters_per_edit``, but none in a number, which would name another version.
-    An inexact match gives way to a closer one that it overlaps. A null or empty text has no words
-    and no notices. Each row is scanned on its own and whole, so repeated rows, null ids and other
-    columns pass through, and an empty table stays empty.
+    allowed per ``characters_per_edit``, but none in a number or in a short word of the label, such
+    as "mit", because that would name another license. An inexact match gives way to a closer one
+    that it overlaps.
+
+    A null or empty text has no words and no notices. Each row is scanned on its own and whole, so
+    repeated rows, null ids and other columns pass through, and an empty table stays empty.
     """
     notices = tuple((_plain(notice), label) for notice, label in notices.items())
     if characters_per_edit < 2 or not notices or not all(notice for notice, _ in notices):
         raise ValueError("give notices with words, and at least two characters per edit")
     scan = partial(_scan_all, notices=notices, characters_per_edit=characters_per_edit)
-    return docs.withColumn("licenses", map_texts("text", scan, from_arrow_type(_SCAN)))
+    return docs.withColumn(name, map_texts("text", scan, from_arrow_type(_SCAN)))
 
 
 class _Match(NamedTuple):
@@ -106,6 +113,7 @@ class _Scanner:
             notice: regex.compile(rf"(?b) (?:{regex.escape(notice)}){{e<={edits}}} ")
             for notice, edits in self._edits.items()
         }
+        self._fixed_words = {notice: _fixed_words(notice, notices[notice]) for notice in notices}
         self._seeds = ahocorasick.Automaton()
         for notice, edits in self._edits.items():
             for start, stop in pairwise(len(notice) * n // (edits + 1) for n in range(edits + 2)):
@@ -121,20 +129,22 @@ class _Scanner:
             for last, uses in self._seeds.iter(plain)
             for notice, seed_stop in uses
         }
-        matches = {self._verify(plain, *candidate) for candidate in candidates} - {None}
+        matches = {match for candidate in candidates for match in self._verify(plain, *candidate)}
         return n_words, list(self._located(text, plain, _closest(matches))) if matches else []
 
-    def _verify(self, plain: str, notice: str, start: int) -> _Match | None:
+    def _verify(self, plain: str, notice: str, start: int) -> Iterator[_Match]:
+        """Every run of words around ``start`` that is the notice within its edits."""
         if start > 0 and plain.startswith(f" {notice} ", start - 1):
-            return _Match(start, start + len(notice), 0, notice)
-        slack = self._edits[notice] + 1
-        found = self._patterns[notice].search(
-            plain, max(start - slack, 0), start + len(notice) + slack
-        )
-        if not found or not set(filter(str.isdigit, notice.split())) <= set(found[0].split()):
-            return None
-        start = found.end() - len(found[0].lstrip(" "))
-        return _Match(start, start + len(found[0].strip(" ")), sum(found.fuzzy_counts), notice)
+            yield _Match(start, start + len(notice), 0, notice)
+            return
+        pattern, slack = self._patterns[notice], self._edits[notice] + 1
+        near = range(max(start - slack, 0), min(start + len(notice) + slack, len(plain)))
+        if not pattern.search(plain, near.start, near.stop):
+            return
+        for before, after in combinations([at for at in near if plain[at] == " "], 2):
+            if self._fixed_words[notice].issubset(plain[before:after].split(" ")):
+                if found := pattern.fullmatch(plain, before, after + 1):
+                    yield _Match(before + 1, after, sum(found.fuzzy_counts), notice)
 
     def _located(self, text: str, plain: str, matches: list[_Match]) -> Iterator[tuple]:
         """Translate places in the folded text to words and characters of the original."""
@@ -151,6 +161,11 @@ def _plain(text: str) -> str:
     return b" ".join(text.encode().translate(_FOLD).split()).decode()
 
 
+def _fixed_words(notice: str, label: str) -> set[str]:
+    names = {word for word in _plain(label).split() if len(word) <= _LONGEST_ABBREVIATION}
+    return {word for word in notice.split() if word.isdigit() or word in names}
+
+
 def _closest(matches: set[_Match]) -> list[_Match]:
     taken = np.zeros(max(match.stop for match in matches), bool)
     kept = []

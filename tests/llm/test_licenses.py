@@ -1,11 +1,39 @@
 import random
 import re
+from itertools import combinations_with_replacement, product
 
 from tastesync.llm.licenses import NOTICES, scan_licenses
 from tastesync.llm.queries import BASE_NOTICES, license_notices
 from tests.llm.support import assert_clashes_survive, documents, prose, with_clashes
 from tests.support.compare import assert_rows
 
+# The words of the notices in which an edit would name another license.
+NAMING = re.compile(r"\b(?:\d|mit|bsd|cc0?|by|sa|nd|nc|all)\b")
+
+
+def edit_distance(first, second):
+    row = list(range(len(second) + 1))
+    for n, a in enumerate(first, 1):
+        above, row = row, [n]
+        for at, b in enumerate(second):
+            row.append(min(above[at] + (a != b), above[at + 1] + 1, row[-1] + 1))
+    return row[-1]
+
+
+def plain_scan(text):
+    """Try every notice on every run of words; closer matches then push out those they overlap."""
+    words, found, kept = list(re.finditer(r"\S+", text)), [], []
+    for (first, last), notice in product(combinations_with_replacement(words, 2), NOTICES):
+        run, allowed = text[first.start() : last.end()], len(notice) // 10
+        named = set(NAMING.findall(notice)) <= set(run.split())
+        if named and abs(len(run) - len(notice)) <= allowed:
+            if (edits := edit_distance(run, notice)) <= allowed:
+                found.append((edits, first.start(), last.end(), notice))
+    for edits, start, stop, notice in sorted(found):
+        if not edits or all(stop <= other[0] or other[1] <= start for other in kept):
+            kept.append((start, stop, edits, NOTICES[notice]))
+    return sorted(kept)
+
 
 def scan(spark, texts):
     result = scan_licenses(with_clashes(documents(spark, enumerate(texts)))).toArrow()
@@ -22,6 +50,7 @@ def test_notices_are_reported_with_their_spans_and_edits(spark):
         "GNU Lesser General Public License": [("lgpl", "GNU Lesser General Public License", 0)],
         f"{prose(1, 50_000)} Mozila Public License": [("mpl", "Mozila Public License", 1)],
         "Apache License, Version 1.1; acc by nc; under the bsd license": [],
+        "Released under the MPL license, under the site license, under the main license": [],
         "": [],
         None: [],
     }
@@ -37,13 +66,32 @@ def test_no_notice_within_its_edits_escapes_the_seeds(spark):
     for notice in notices:
         damaged = notice
         for _ in range(len(notice) // 10):
-            at = draw.choice([n for n, character in enumerate(damaged) if character != " "])
+            open_to_edits = NAMING.sub(lambda name: " " * len(name[0]), damaged)
+            at = draw.choice([n for n, character in enumerate(open_to_edits) if character != " "])
             damaged = damaged[:at] + draw.choice(["", "q", damaged[at] + "q"]) + damaged[at + 1 :]
         texts.append(f"{prose(1, draw.randrange(3))} {damaged} {prose(2, draw.randrange(3))}")
     for notice, text, result in zip(notices, texts, scan(spark, texts)):
         assert [found["notice"] for found in result["found"]] == [notice], text
 
 
+def test_labels_and_spans_equal_an_edit_distance_scan(spark):
+    draw, texts = random.Random(9), []
+    for notice in [*NOTICES] * 20:
+        for _ in range(draw.randrange(len(notice) // 10 + 3)):
+            at = draw.randrange(len(notice))
+            notice = notice[:at] + draw.choice(["", "s", " ", notice[at] + "l"]) + notice[at + 1 :]
+        texts.append(" ".join(f"a {notice} {draw.choice(['', 's', '2'])}".split()))
+    for text, result in zip(texts, scan(spark, texts)):
+        found = [(f["start"], f["stop"], f["edits"], f["label"]) for f in result["found"]]
+        assert found == plain_scan(text), text
+
+
+def test_a_callers_own_licenses_column_can_be_kept(spark):
+    docs = documents(spark, [(1, "cc by nc", "mine")]).withColumnRenamed("source", "licenses")
+    result = scan_licenses(docs, name="scan").first()
+    assert (result["licenses"], result["scan"]["n_words"]) == ("mine", 3)
+
+
 def test_base_counts_equal_brute_force(spark, tmp_path, corpus):
     odd = [(-1, None), (-2, "_CC_by_NC é under the mit license under the mit licenses")]
     rows = [*corpus.items(), *odd, *[(None, "apache license version 2 cc by ncé")] * 2]
