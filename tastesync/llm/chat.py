@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tastesync.llm.batches import SLICE_BYTES, raw_bytes, readable
-from tastesync.scratch import materialize
+from tastesync.llm.conversations import in_sequence, split_by_size
 
-_TURN_ORDER = ("conv_id", "turn", "role", "text")
+_TURN_ORDER = ("turn", "role", "text")
 _ROWS_PER_BATCH = 4096
 
 _FORMATTED = pa.schema(
@@ -30,6 +30,7 @@ _FORMATTED = pa.schema(
         "part": pa.int64(),
         "text": pa.string(),
         "loss_spans": pa.list_(pa.struct({"start": pa.int64(), "stop": pa.int64()})),
+        "whole": pa.bool_(),
     }
 )
 _DIGESTS = pa.schema(
@@ -76,15 +77,15 @@ def unescape(text: str) -> str:
 
 
 def format_conversations(
-    turns: DataFrame, template: Template = Template(), max_whole_bytes: int = 8 << 20
+    turns: DataFrame, template: Template = Template(), part_bytes: int = 8 << 20
 ) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``. Other columns are ignored.
 
     Returns ``conv_id``, ``part``, ``text``, ``loss_spans`` and ``whole``. The spans are the
     ``(start, stop)`` characters of the texts of the template's loss roles.
 
-    A conversation is one ``whole`` row unless it exceeds ``max_whole_bytes``. Then it is spread
-    over many tasks and comes as several rows, cut between turns, that join up in order of ``part``.
+    Part ``n``, from 0, holds the turns that begin within the ``n``-th stretch of ``part_bytes`` of
+    their conversation, before escaping. A conversation that fits into one stretch is ``whole``.
 
     Turns are ordered by ``turn``, nulls last, and ties by role and text. Repeated rows are repeated
     turns. A null role or text is empty, and the rows with a null ``conv_id`` are one conversation.
@@ -97,29 +98,23 @@ def format_conversations(
     )
     markers = template.opening + template.divider + template.closing + template.spacer
     size = F.octet_length(F.concat_ws("", "role", "text")) + len(markers)
-    oversized = materialize(
-        rows.groupBy(F.col("conv_id").alias("oversized_id"))
-        .agg(F.sum(size).alias("size"))
-        .where(F.col("size") > max_whole_bytes)
-    )
-    is_oversized = F.col("conv_id").eqNullSafe(F.col("oversized_id"))
     order = [F.asc_nulls_last(name) for name in _TURN_ORDER]
-
-    def formatted(placed: DataFrame, whole: bool) -> DataFrame:
-        escaped = placed.sortWithinPartitions(*order).select(
-            "conv_id",
-            (F.lit(0).cast("long") if whole else F.monotonically_increasing_id()).alias("part"),
-            _escaped("role", (template.opening, template.closing, template.divider)),
-            _escaped("text", (template.opening, template.closing)),
-            readable("role").isin(*template.loss_roles).alias("in_loss"),
-        )
-        assemble = partial(_assemble_all, template=template, whole=whole)
-        parts = escaped.mapInArrow(assemble, from_arrow_schema(_FORMATTED))
-        return parts.withColumn("whole", F.lit(whole))
-
-    usual = rows.join(oversized, is_oversized, "left_anti").repartition("conv_id")
-    long = rows.join(oversized, is_oversized, "left_semi").repartitionByRange(*order)
-    return formatted(usual, whole=True).union(formatted(long, whole=False))
+    short, long = split_by_size(rows, size, order, part_bytes)
+    placed = short.withColumns({"part": F.lit(0).cast("long"), "whole": F.lit(True)})
+    if long is not None:
+        placed = placed.unionByName(long.drop("offset").withColumn("whole", F.lit(False)))
+
+    in_order = placed.repartition("conv_id", "part").sortWithinPartitions("conv_id", "part", *order)
+    escaped = in_order.select(
+        "conv_id",
+        "part",
+        "whole",
+        _escaped("role", (template.opening, template.closing, template.divider)),
+        _escaped("text", (template.opening, template.closing)),
+        readable("role").isin(*template.loss_roles).alias("in_loss"),
+    )
+    assemble = partial(_assemble_all, template=template)
+    return escaped.mapInArrow(assemble, from_arrow_schema(_FORMATTED))
 
 
 def conversation_digests(formatted: DataFrame, template: Template = Template()) -> DataFrame:
@@ -131,11 +126,7 @@ def conversation_digests(formatted: DataFrame, template: Template = Template())
     through one task in turn.
     """
     digest = partial(_digest_all, template=template)
-    whole = formatted.where("whole")
-    split = formatted.where(~F.col("whole")).repartition("conv_id")
-    split = split.sortWithinPartitions("conv_id", "part")
-    schema = from_arrow_schema(_DIGESTS)
-    return whole.mapInArrow(digest, schema).union(split.mapInArrow(digest, schema))
+    return in_sequence(formatted).mapInArrow(digest, from_arrow_schema(_DIGESTS))
 
 
 def _escaped(name: str, markers: Sequence[str]) -> Column:
@@ -146,13 +137,13 @@ def _escaped(name: str, markers: Sequence[str]) -> Column:
 
 
 def _first_rows(turns: pa.RecordBatch) -> np.ndarray:
-    """The rows at which a conversation begins."""
+    """The rows at which a conversation or a further part of it begins."""
     numbers = pc.dictionary_encode(turns["conv_id"], null_encoding="encode").indices.to_numpy()
-    return np.flatnonzero(np.diff(numbers, prepend=-1))
+    return np.flatnonzero(np.diff([numbers, turns["part"].to_numpy()], prepend=-1).any(axis=0))
 
 
 def _unbroken(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows, in batches that do not end inside a conversation."""
+    """The same rows, in batches that do not end inside a part."""
     held: list[pa.RecordBatch] = []
     for batch in batches:
         batch = pa.concat_batches([*held, batch])
@@ -164,9 +155,9 @@ def _unbroken(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _assemble_all(
-    batches: Iterator[pa.RecordBatch], template: Template, whole: bool
+    batches: Iterator[pa.RecordBatch], template: Template
 ) -> Iterator[pa.RecordBatch]:
-    for turns in _unbroken(batches) if whole else batches:
+    for turns in _unbroken(batches):
         yield _assemble(turns, template)
 
 
@@ -194,8 +185,8 @@ def _assemble(turns: pa.RecordBatch, template: Template) -> pa.RecordBatch:
         in_loss.searchsorted(borders).astype(np.int32),
         pa.StructArray.from_arrays([text_starts, text_stops], ["start", "stop"]),
     )
-    keys = turns.select(["conv_id", "part"]).take(firsts)
-    return pa.record_batch([*keys.columns, texts, spans], schema=_FORMATTED)
+    conv_ids, parts, whole = turns.select(["conv_id", "part", "whole"]).take(firsts).columns
+    return pa.record_batch([conv_ids, parts, texts, spans, whole], schema=_FORMATTED)
 
 
 def _lay_out(lengths: Iterable[pa.Array]) -> tuple[np.ndarray, int]:

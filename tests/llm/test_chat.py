@@ -63,6 +63,19 @@ def test_every_turn_is_read_back_across_batches_and_parts(spark, settings, templ
     assert (formatted.where("conv_id = 0").count() > 1) == (max_bytes == 2000)
 
 
+@pytest.mark.parametrize(("batch_size", "n_tasks"), [("1", "2"), ("10000", "5")])
+def test_parts_follow_the_running_byte_total_at_any_settings(spark, settings, batch_size, n_tasks):
+    # Every made-up turn takes 20 bytes with its markers.
+    rows = [(size, n, "user", f"{n:02}") for size in (2, 11) for n in range(size)]
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": batch_size})
+    settings({"spark.sql.shuffle.partitions": n_tasks})
+    expected = defaultdict(str)
+    for conv_id, turn, _, text in rows:
+        expected[conv_id, 20 * turn // 50] += f"### user: {text}</turn>\n"
+    formatted = format_conversations(table(spark, SCHEMA, rows), part_bytes=50)
+    assert_rows(formatted.select("conv_id", "part", "text"), [(*k, v) for k, v in expected.items()])
+
+
 def test_the_command_line_writes_texts_that_hold_every_turn(spark, corpus_dir, tmp_path):
     main(["formatted_conversations", "--data", corpus_dir, "--result", out := f"{tmp_path}/out"])
     digests = conversation_digests(spark.read.parquet(out))
