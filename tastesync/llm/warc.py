@@ -6,8 +6,10 @@ gathers in one task.
 """
 
 import gzip
+import logging
 import zlib
 from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from functools import partial
 from itertools import groupby
@@ -20,16 +22,21 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tastesync.files import Folder
 from tastesync.llm.batches import SLICE_BYTES, raw_bytes, slices
+from tastesync.llm.documents import with_findings
 from tastesync.llm.expressions import or_empty
 from tastesync.llm.warc_records import parse_records, record_bytes
 from tastesync.operators.joins import lookup
 from tastesync.operators.ranking import first_per_key
 from tastesync.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 _HTTP_HEAD = (
     "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 )
 _COMPRESSION_LEVEL = 3
+_RENAMES_AT_ONCE = 32
+_CAPTURE_TYPES = ("response", "revisit")
 # Where Spark's text reader cuts an archive. A payload may hold this too, so the cuts are undone.
 _CUT_AT = b"WARC/1."
 
@@ -70,7 +77,8 @@ def write_archives(
     written as ``about:blank``, other columns are ignored, and no captures give no records.
 
     Every record, however large, is a gzip member of its own. Files appear only when Spark commits
-    the job, so a lost executor leaves no partial one.
+    the job, so a lost executor leaves no partial one. They then get their final names, and until
+    all of them have, ``read_archives`` refuses the folder.
     """
     digest = F.sha1("payload")
     identity = F.sha1(F.to_json(F.struct("page_id", "url", "date", "payload_digest")))
@@ -80,18 +88,31 @@ def write_archives(
         .withColumns({"url": F.make_valid_utf8("url"), "payload_digest": digest})
         .withColumn("record_id", F.concat(F.lit("urn:uuid:"), uuid))
     )
-    revisits = materialize(_revisits(records.where(F.length("payload") >= min_revisit_bytes)))
+    revisits = _revisits(records.where(F.length("payload") >= min_revisit_bytes))
     (
-        records.join(revisits, "record_id", "left")
+        with_findings(records, F.col("record_id"), revisits, "revisit")
+        .withColumn("original", F.col("revisit.original"))
+        .drop("revisit")
         .mapInArrow(_gzip_members, "value binary")
         .select(F.col("value").cast("string"))
         .write.option("maxRecordsPerFile", records_per_file)
+        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         .text(folder, compression="none", lineSep="\0")
     )
-    written = Folder(captures.sparkSession, folder)
-    for name in written.names():
-        if name.endswith(".txt"):
-            (written / name).rename(written / f"{name.removesuffix('.txt')}.warc.gz")
+    name_archives(captures.sparkSession, folder)
+
+
+def name_archives(spark: SparkSession, folder: str) -> None:
+    """The last step of ``write_archives``. Call it to finish a write that was stopped in it."""
+    written = Folder(spark, folder)
+    if not (written / "_SUCCESS").exists():
+        raise ValueError(f"the write to {folder} was never committed")
+
+    def rename(part: str) -> None:
+        (written / part).rename(written / f"{part.removesuffix('.txt')}.warc.gz")
+
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        list(pool.map(rename, filter(_is_unnamed_part, written.names())))
 
 
 def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> DataFrame:
@@ -101,17 +122,10 @@ def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> Da
     SHA-1, computed anew for responses) and ``payload_bytes``. Revisits have no payload or size
     until they are resolved. Without ``payloads``, only the headers leave the reader.
 
-    A gzipped archive of any size streams through its task in bounded memory. A plain one is held
-    whole, and cannot exceed 2 GB. A damaged file fails the job by name.
+    An archive of any size streams through its task in bounded memory. A damaged file fails the job
+    by name, and a folder that ``write_archives`` has not finished raises ``ValueError``.
     """
-    schema = _RECORDS if payloads else _HEADERS
-    plain = spark.read.load(folder, "binaryFile", pathGlobFilter="*.warc")
-    # Spark never splits a gzipped file, so its pieces reach one task together and in order.
-    gzipped = spark.read.text(folder, lineSep=_CUT_AT.decode(), pathGlobFilter="*.warc.gz")
-    pieces = plain.select("path", "content").union(
-        gzipped.select("_metadata.file_path", F.col("value").cast("binary"))
-    )
-    return pieces.mapInArrow(partial(_parse_files, schema=schema), from_arrow_schema(schema))
+    return _read_records(spark, folder, payloads).where(F.col("record_type").isin(*_CAPTURE_TYPES))
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
@@ -136,19 +150,52 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 
 def deduplicate_archives(
     spark: SparkSession, source: str, target: str, min_revisit_bytes: int = 1000
-) -> None:
-    """Rewrite a folder of archives so that each payload is stored once.
+) -> dict[str, int]:
+    """Write the captures of a folder of archives to a new one that stores each payload once.
 
-    Raises if a revisit's response is missing, as its page would otherwise be lost.
+    Records of other types, such as ``request`` and ``metadata``, point to record ids that the fresh
+    headers replace. They stay behind in ``source``, and their number by type is logged and
+    returned. Raises if a revisit's response is missing, as its page would otherwise be lost.
     """
+    types = _read_records(spark, source, payloads=False).select("record_type")
+    others = types.where(~F.col("record_type").isin(*_CAPTURE_TYPES))
+    left_behind = dict(others.groupBy("record_type").count().collect())
     captures = resolve_revisits(read_archives(spark, source))
     if dangling := captures.where(F.col("payload_bytes").isNull()).count():
         raise ValueError(f"{dangling} revisits in {source} have no response")
     write_archives(captures, target, min_revisit_bytes)
+    if left_behind:
+        logger.warning("records of %s that are not in %s: %s", source, target, left_behind)
+    return left_behind
+
+
+def _is_unnamed_part(name: str) -> bool:
+    return name.startswith("part-") and name.endswith(".txt")
+
+
+def _read_records(spark: SparkSession, folder: str, payloads: bool) -> DataFrame:
+    names = Folder(spark, folder).names()
+    if "_temporary" in names or any(map(_is_unnamed_part, names)):
+        raise ValueError(f"the write to {folder} is unfinished")
+
+    def pieces_of(files: str) -> DataFrame:
+        return spark.read.text(folder, lineSep=_CUT_AT.decode(), pathGlobFilter=files).select(
+            F.col("_metadata.file_path").alias("path"),
+            F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+            F.col("value").cast("binary").alias("content"),
+        )
+
+    # Spark never splits a gzipped file. The pieces of a plain one have to be brought together.
+    pieces = pieces_of("*.warc.gz")
+    if (plain := pieces_of("*.warc")).inputFiles():
+        pieces = pieces.union(plain.repartition("path").sortWithinPartitions("path", "place"))
+    schema = _RECORDS if payloads else _HEADERS
+    parse = partial(_parse_files, schema=schema)
+    return pieces.drop("place").mapInArrow(parse, from_arrow_schema(schema))
 
 
 def _revisits(records: DataFrame) -> DataFrame:
-    """The ``record_id`` of each record that need not be stored, and its ``original``'s header."""
+    """As ``key``, the id of each record that need not be stored, and its ``original``'s header."""
     header = F.struct("page_id", "date", "url", "record_id")
     headers = materialize(records.select("payload_digest", header.alias("header")))
     originals = (
@@ -159,7 +206,7 @@ def _revisits(records: DataFrame) -> DataFrame:
     return (
         lookup(headers, originals, ["payload_digest"])
         .where(F.col("header.record_id") != F.col("original.record_id"))
-        .select("header.record_id", "original")
+        .select(F.col("header.record_id").alias("key"), "original")
         .distinct()
     )
 

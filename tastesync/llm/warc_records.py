@@ -41,7 +41,7 @@ def record_bytes(capture: Mapping[str, Any]) -> bytes:
 
 
 def parse_records(chunks: Iterable[bytes]) -> Iterator[dict[str, Any]]:
-    """The responses and revisits of a plain or gzipped archive, read chunk by chunk."""
+    """The records of a plain or gzipped archive, read chunk by chunk."""
     stream = io.BufferedReader(_Chunks(chunks))
     if stream.peek().startswith(_GZIP_MAGIC):
         stream = gzip.GzipFile(fileobj=stream)
@@ -54,8 +54,7 @@ def parse_records(chunks: Iterable[bytes]) -> Iterator[dict[str, Any]]:
         block = stream.read(size := int(fields["content-length"]))
         if len(block) < size:
             raise ValueError("the last record is cut off")
-        if fields.get("warc-type") in ("response", "revisit"):
-            yield _described(fields, block)
+        yield _described(fields, block)
 
 
 class _Chunks(io.RawIOBase):
@@ -94,11 +93,11 @@ def _described(fields: Mapping[str, str], block: bytes) -> dict[str, Any]:
         "page_id": int(page_id) if page_id else None,
         "url": fields.get("warc-target-uri", _NO_URL).strip("<>"),
         "date": fields.get("warc-date"),
-        "record_type": fields["warc-type"],
+        "record_type": fields.get("warc-type", "untyped"),
         "record_id": fields.get("warc-record-id", "").strip("<>"),
         "http_head": block[:head_size],
     }
-    if record["record_type"] == "revisit":
+    if record["record_type"] != "response":
         return record | {"payload_digest": _as_hex(fields.get("warc-payload-digest", ""))}
     payload = block[head_size:]
     digest = hashlib.sha1(payload).hexdigest()

@@ -6,11 +6,13 @@ from datetime import UTC, datetime
 
 import pytest
 
+from tastesync.files import Folder
 from tastesync.llm import sql
 from tastesync.llm.queries import archived_pages
 from tastesync.llm.warc import (
     captures_of,
     deduplicate_archives,
+    name_archives,
     read_archives,
     resolve_revisits,
     write_archives,
@@ -94,7 +96,8 @@ def test_foreign_archives_are_deduplicated(spark, tmp_path):
     (source / "a.warc").write_bytes(request + foreign_record("response", 1, body))
     revisit = foreign_record("revisit", 3, b"", hashlib.sha1(body).hexdigest())
     (source / "b.warc.gz").write_bytes(gzip.compress(foreign_record("response", 2, body) + revisit))
-    deduplicate_archives(spark, str(source), target := str(tmp_path / "target"))
+    left_behind = deduplicate_archives(spark, str(source), target := str(tmp_path / "target"))
+    assert left_behind == {"request": 1}
     assert_rows(
         read_archives(spark, target).select("page_id", "record_type", "payload"),
         [(1, "revisit", None), (2, "revisit", None), (3, "response", body)],
@@ -117,6 +120,34 @@ def test_payloads_full_of_record_starts_stream_back_unchanged(spark, settings, t
     assert_rows(read_archives(spark, str(tmp_path)).select("page_id", "payload"), enumerate(bodies))
 
 
+def test_a_plain_archive_is_read_in_splits_and_never_held_whole(spark, settings, tmp_path):
+    draw = random.Random(6)
+    bodies = [b"".join(draw.choices([b"WARC/1.", b"WARC/", b"\xff\n"], k=900)) for _ in range(20)]
+    records = (foreign_record("response", n, body) for n, body in enumerate(bodies))
+    (tmp_path / "a.warc").write_bytes(b"".join(records))
+    settings({"spark.sql.sources.binaryFile.maxLength": "1000"})
+    settings({"spark.sql.files.maxPartitionBytes": "7001"})
+    assert_rows(read_archives(spark, str(tmp_path)).select("page_id", "payload"), enumerate(bodies))
+
+
+def test_a_write_that_stops_among_its_renames_is_refused_until_finished(spark, tmp_path):
+    folder, rename, turns = str(tmp_path / "archives"), Folder.rename, iter(range(100))
+
+    def rename_only_one(part, target):
+        if next(turns):
+            raise OSError("stopped")
+        rename(part, target)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(Folder, "rename", rename_only_one)
+        captures = captures_of(table(spark, SCHEMA, PAGES[:8]), NOON)
+        write_archives(captures, folder, records_per_file=2)
+    with pytest.raises(ValueError, match="unfinished"):
+        read_archives(spark, folder)
+    name_archives(spark, folder)
+    assert read_archives(spark, folder).count() == 8
+
+
 def test_a_gzipped_archive_that_is_cut_off_fails_by_name(spark, tmp_path):
     packed = gzip.compress(foreign_record("response", 1, random.Random(5).randbytes(1000)))
     (tmp_path / "short.warc.gz").write_bytes(packed[:-100])
