@@ -59,12 +59,14 @@ class SpanRule:
             raise ValueError("a passage has room for two pieces at least")
 
 
-def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
+def remove_repeated_spans(
+    docs: DataFrame, rule: SpanRule = SpanRule(), name: str = "removed"
+) -> DataFrame:
     """Cut from ``text`` every span, of sentences or of words, that the corpus has had before.
 
     Spans are compared by 128-bit hashes, whatever their white space. The first occurrence is the
     one with the least ``doc_id``, then the least position, so a repeat within one document goes
-    too. Different texts with one id are ordered by their hashes. The added column ``removed``
+    too. Different texts with one id are ordered by their hashes. The added column ``name``
     lists the ``(start, stop)`` characters that were cut from the original text. No row is dropped,
     though a later copy of a text is left empty.
 
@@ -97,7 +99,7 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     return (
         with_findings(docs, document_key(), repeats, work)
         .withColumn(work, cut(F.when(found.isNotNull(), readable("text")), found["spans"]))
-        .withColumns({"text": F.coalesce(found["text"], "text"), "removed": found["removed"]})
+        .withColumns({"text": F.coalesce(found["text"], "text"), name: found["removed"]})
         .drop(work)
     )
 

@@ -87,8 +87,9 @@ def train_toxicity(
     """Fit a model to the texts of ``docs`` that ``labels`` (``doc_id``, ``toxic``) covers.
 
     Rows with a null id or label are ignored, repeated rows count once, and a document that is
-    labelled both ways is toxic. Without any example the model scores every text 0.5. The result
-    does not depend on how the inputs are ordered or partitioned.
+    labelled both ways is toxic. A null or empty text teaches the bias alone. Without any example
+    the model scores every text 0.5. The result does not depend on how the inputs are ordered or
+    partitioned.
     """
     lot = F.xxhash64("doc_id", "text")
     examples = (

@@ -127,3 +127,8 @@ def test_later_copies_in_the_sample_corpus_are_emptied(spark, corpus_dir, corpus
 
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_spans(documents(spark, [])).collect() == []
+
+
+def test_a_callers_own_removed_column_can_be_kept(spark):
+    docs = documents(spark, [(1, "Short.", "mine")]).withColumnRenamed("source", "removed")
+    assert remove_repeated_spans(docs, name="cuts").first() == (1, "Short.", "mine", [])

@@ -1,11 +1,14 @@
+import math
 import zlib
+from collections import defaultdict
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tastesync.llm.queries import toxicity_scores
-from tastesync.llm.toxicity import ToxicityModel, Training, train_toxicity
+from tastesync.llm.toxicity import ToxicityModel, Training, _features, train_toxicity
 from tests.llm.support import documents, prose, table, with_clashes
 
 LABELS = "doc_id long, toxic int"
@@ -51,6 +54,40 @@ def test_a_saved_model_scores_alike_and_empty_texts_have_a_score(spark, model, t
     assert found == scores(spark, model, texts) and found[0] == found[1] == found[2]
 
 
+def test_one_shard_equals_ftrl_as_published(spark, examples):
+    how = Training(l1=0.2, l2=0.5, epochs=2, shards=1)
+    docs = documents(spark, [*examples[:60], (60, None), (61, "")])
+    model = train_toxicity(docs, table(spark, LABELS, [(n, n % 2) for n in range(62)]), how)
+    z, n = defaultdict(float), defaultdict(float)
+
+    def weight(slot):
+        shrunk = math.copysign(max(abs(z[slot]) - how.l1, 0), z[slot])
+        return -shrunk / ((how.beta + math.sqrt(n[slot])) / how.alpha + how.l2)
+
+    in_order = docs.fillna("").orderBy(F.xxhash64("doc_id", "text")).collect()
+    for doc_id, text, _ in in_order * how.epochs:
+        terms = [(slot, float(value), weight(slot)) for slot, value in zip(*_features(text))]
+        predicted = 1 / (1 + math.exp(-sum(value * w for _, value, w in terms)))
+        for slot, value, w in terms:
+            gradient = (predicted - doc_id % 2) * value
+            sigma = (math.sqrt(n[slot] + gradient**2) - math.sqrt(n[slot])) / how.alpha
+            z[slot] += gradient - sigma * w
+            n[slot] += gradient**2
+    learned = defaultdict(float, zip(model.slots, model.weights))
+    assert len(learned) > 10 and learned.keys() <= z.keys()
+    assert [learned[slot] for slot in z] == pytest.approx([weight(slot) for slot in z], abs=1e-4)
+
+
+def test_held_out_labels_change_no_score(spark, corpus_dir, tmp_path):
+    labels = pq.read_table(f"{corpus_dir}/labels.parquet").to_pandas()
+    held_out = [zlib.crc32(b"%d" % n) % 4 == 2 for n in labels.doc_id]
+    labels.loc[held_out, "toxic"] = 1 - labels.toxic[held_out]
+    labels.to_parquet(tmp_path / "labels.parquet")
+    pq.write_table(pq.read_table(f"{corpus_dir}/documents.parquet"), tmp_path / "documents.parquet")
+    flipped, given = (toxicity_scores(spark, f).collect() for f in (str(tmp_path), corpus_dir))
+    assert any(held_out) and sorted(flipped) == sorted(given)
+
+
 def test_without_examples_nothing_is_known(spark):
     blank = train_toxicity(documents(spark, []), table(spark, LABELS, []), QUICK)
     assert scores(spark, blank, ["anything"]) == [0.5]
