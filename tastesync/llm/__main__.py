@@ -38,7 +38,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         command.set_defaults(job=job)
     options = vars(parser.parse_args(argv))
     job, data, result = map(options.pop, ("job", "data", "result"))
-    job(SparkSession.getActiveSession() or build_session(), data, **options).write.parquet(result)
+    spark = SparkSession.getActiveSession() or build_session()
+    if job is queries.pii_pseudonyms:
+        queries.require_secret(spark)
+    job(spark, data, **options).write.parquet(result)
 
 
 if __name__ == "__main__":

@@ -3,7 +3,6 @@
 import hashlib
 import json
 from array import array
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa

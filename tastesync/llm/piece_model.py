@@ -25,12 +25,14 @@ class PieceModel:
 
     One Viterbi pass spells a text. An Aho-Corasick automaton reads it once and, through its
     output links, reports every piece that ends at each position; each relaxes the best score
-    there. A unigram model takes the path with the highest score. A BPE model defines its result
-    by merges instead, and that result is the only path on which every two neighbours would stay
-    apart if merged on their own, so for it all other steps are barred.
+    there. The path with the highest sum of scores wins, and of equal ones the one whose last
+    piece is longest. For a unigram model that is what the SentencePiece library gives.
+
+    For a BPE model the library merges instead. Its result is the only path on which every two
+    neighbours would stay apart if merged on their own, and ``merge_order`` bars all other steps.
     """
 
-    def __init__(self, serialized: bytes):
+    def __init__(self, serialized: bytes, merge_order: bool = False):
         self._processor = sentencepiece.SentencePieceProcessor(model_proto=serialized)
         fields = list(_fields(serialized))
         kinds = [_type_of(value) for number, value in fields if number == _PIECE_FIELD]
@@ -50,7 +52,8 @@ class PieceModel:
         self.unknown_id = self._processor.unk_id()
         self.inseparable = _inseparable_bytes(self._ids)
 
-        self._may_follow = lru_cache(_CACHED_PAIRS)(self._stay_apart) if algorithm == _BPE else None
+        by_merges = merge_order and algorithm == _BPE
+        self._may_follow = lru_cache(_CACHED_PAIRS)(self._stay_apart) if by_merges else None
         self._automaton = ahocorasick.Automaton()
         for piece, score in self._scores.items():
             self._automaton.add_word(piece, (piece, len(piece), score))

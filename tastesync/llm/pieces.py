@@ -23,13 +23,18 @@ _LONGEST_CACHED_WORD = 64
 class PieceTokenizer:
     """The model at ``path``, on any file system that the driver can read.
 
-    It gives the ids that the SentencePiece library gives. Each row is handled on its own and
-    nothing is shuffled. The model file is broadcast, and every worker prepares it once.
+    A text is spelled by the pieces whose scores have the highest sum. With a BPE model, the
+    SentencePiece library often chooses other pieces, by the order of its merges. Set
+    ``merge_order`` to get exactly those, as a language model that was trained on them needs.
+
+    Each row is handled on its own and nothing is shuffled. The model file is broadcast, and every
+    worker prepares it once.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, merge_order: bool = False):
         serialized = Folder(spark, path).read_bytes()
         self._name = hashlib.sha256(serialized).hexdigest()
+        self._merge_order = merge_order
         self._serialized = spark.sparkContext.broadcast(serialized)
 
     def encode(self, text: ColumnOrName) -> Column:
@@ -60,7 +65,10 @@ class PieceTokenizer:
         return F.make_valid_utf8(decoded.cast("string"))
 
     def _codec(self) -> "_Codec":
-        return once_per_worker(self._name, lambda: _Codec(PieceModel(self._serialized.value)))
+        return once_per_worker(
+            (self._name, self._merge_order),
+            lambda: _Codec(PieceModel(self._serialized.value, self._merge_order)),
+        )
 
 
 class _Codec:

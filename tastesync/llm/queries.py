@@ -32,6 +32,7 @@ logger = logging.getLogger(__name__)
 
 SECRET_SETTING = "spark.tastesync.pii.secret"
 TOKENIZER_SETTING = "spark.tastesync.tokenizer"
+MERGE_ORDER_SETTING = "spark.tastesync.tokenizer.mergeOrder"
 BYTE_TOKENIZER_SETTING = "spark.tastesync.byteTokenizer"
 
 # The notices whose word-for-word occurrences the license report counts.
@@ -56,9 +57,16 @@ def configured_secret(spark: SparkSession) -> str:
     return secret or _TRIAL_SECRET
 
 
+def require_secret(spark: SparkSession) -> None:
+    """End the program unless the session has a secret of its own."""
+    if not spark.conf.get(SECRET_SETTING, None):
+        raise SystemExit(f"set {SECRET_SETTING}: without it anybody could undo the pseudonyms")
+
+
 def configured_tokenizer(spark: SparkSession, path: str | None = None) -> PieceTokenizer:
     """The model at ``path``, else the one that the session names, else one in TOKENIZER_DIR."""
-    return PieceTokenizer(spark, path or _model_path(spark, TOKENIZER_SETTING))
+    merge_order = spark.conf.get(MERGE_ORDER_SETTING, "false").lower() == "true"
+    return PieceTokenizer(spark, path or _model_path(spark, TOKENIZER_SETTING), merge_order)
 
 
 def pii_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:

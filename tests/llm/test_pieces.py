@@ -5,7 +5,7 @@ import pytest
 import sentencepiece
 
 from tastesync.llm.pieces import PieceTokenizer
-from tastesync.llm.queries import piece_ids
+from tastesync.llm.queries import MERGE_ORDER_SETTING, piece_ids
 from tests.llm.support import assert_clashes_survive, documents, table, with_clashes
 from tests.support.compare import assert_rows
 
@@ -27,8 +27,31 @@ def encoded(spark, tokenizer, texts):
     return result["ids"].to_pylist(), result["decoded"].to_pylist()
 
 
-def test_ids_equal_the_librarys_and_decode_to_the_text(spark, model_path, texts):
+def test_the_path_has_the_best_score_of_all_segmentations(spark, model_path):
+    library = sentencepiece.SentencePieceProcessor(model_file=model_path)
+
+    def totals(rest):
+        if not rest:
+            yield 0
+        for size in range(1, len(rest) + 1):
+            if number := library.piece_to_id(rest[:size]):
+                yield from (library.get_score(number) + later for later in totals(rest[size:]))
+
+    draw = random.Random(3)
+    texts = ["".join(draw.choices([*"aeinst ", "the", "ing"], k=7)) for _ in range(300)]
     ids, decoded = encoded(spark, PieceTokenizer(spark, model_path), texts)
+    best = [max(totals(library.normalize(text))) for text in texts]
+    assert [sum(map(library.get_score, row)) for row in ids] == best
+    assert decoded == texts and ids != library.encode(texts)
+
+
+def test_the_best_path_of_any_text_decodes_to_it(spark, model_path, texts):
+    _, decoded = encoded(spark, PieceTokenizer(spark, model_path), texts)
+    assert decoded == [text or "" for text in texts]
+
+
+def test_ids_in_merge_order_equal_the_librarys_and_decode_to_the_text(spark, model_path, texts):
+    ids, decoded = encoded(spark, PieceTokenizer(spark, model_path, merge_order=True), texts)
     filled = [text or "" for text in texts]
     assert ids == sentencepiece.SentencePieceProcessor(model_file=model_path).encode(filled)
     assert decoded == filled
@@ -63,7 +86,8 @@ def test_odd_ids_decode_to_defined_results(spark, model_path):
     assert documents(spark, []).select(tokenizer.encode("text")).collect() == []
 
 
-def test_the_sample_corpus_equals_the_library(spark, corpus_dir, corpus, model_path):
+def test_the_sample_corpus_equals_the_library(spark, settings, corpus_dir, corpus, model_path):
+    settings({MERGE_ORDER_SETTING: "true"})
     library = sentencepiece.SentencePieceProcessor(model_file=model_path)
     expected = zip(corpus, library.encode(list(corpus.values())))
     assert_rows(piece_ids(spark, corpus_dir), ((n, ids, len(ids), True) for n, ids in expected))

@@ -3,8 +3,10 @@ import sentencepiece
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from tastesync.llm.queries import MERGE_ORDER_SETTING
 from tastesync.scratch import materialize
 from tests.llm.support import assert_clashes_survive, documents, prose, table, with_clashes
+from tests.support.compare import assert_rows
 
 # A made-up address.
 ADDRESS = "ann.lee@mail.example.org"
@@ -47,14 +49,32 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, folder, model_path):
 
     assert_clashes_survive(left[-1])
     texts = left[-1]["text"].to_pylist()
-    assert texts[:12] == [prose(n, 40) for n in range(12)]
+    assert texts[:12] == [rows[0][1], *(prose(n, 40) for n in range(1, 12))]
     assert ADDRESS not in texts[-1] and texts[-1].endswith(".org")
     assert left[-1]["n_chars"].to_pylist() == [len(text) for text in texts]
     ids = encode(spark, docs, folder).toArrow().sort_by("doc_id")["ids"].to_pylist()
     assert sentencepiece.SentencePieceProcessor(model_file=model_path).decode(ids) == texts
 
 
-def test_a_text_that_does_not_decode_back_is_marked_and_kept(spark, folder, model_path):
+def test_an_article_with_many_near_copies_comes_out_once(spark, folder):
+    rows = [
+        (size + n, f"{prose(size, 60)}\nviews {n}", "news")
+        for size in (11, 1000)
+        for n in range(size)
+    ]
+    documents(spark, rows).write.parquet(f"{folder}/documents.parquet")
+    assert sorted(row.doc_id for row in corpus_pipeline.run(spark, folder).collect()) == [11, 1000]
+
+
+def test_the_later_stages_take_null_and_empty_texts(spark, folder):
+    docs = documents(spark, rows := [(1, None, None), (2, "", None), (None, None, None)])
+    assert_rows(corpus_pipeline.deduplicate(spark, docs, folder), rows[:1])
+    assert_rows(corpus_pipeline.decontaminate(spark, docs, folder), rows)
+    assert_rows(corpus_pipeline.protect_personal_data(spark, docs, folder), rows)
+
+
+def test_a_text_that_does_not_decode_back_is_marked_and_kept(spark, settings, folder, model_path):
+    settings({MERGE_ORDER_SETTING: "true"})
     # Made up for the test: the second text holds the model's own space mark.
     texts = ["plain words", "marked\u2581words", "", None]
     result = sorted(
