@@ -4,7 +4,8 @@
 
 Every stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of tables.
 All but the last return the columns that they were given. Null and empty texts fail the quality
-rules, repeated rows go as duplicates, and an empty table stays empty through all stages.
+rules, repeated rows go as duplicates, and an empty table stays empty through all stages. Every
+stage reads texts of any length whole, and none depends on the order of the rows.
 """
 
 import argparse
@@ -16,7 +17,12 @@ from tastesync.llm.decontamination import drop_contaminated
 from tastesync.llm.documents import spare_name
 from tastesync.llm.pii import pseudonymize
 from tastesync.llm.quality import apply_quality_rules
-from tastesync.llm.queries import configured_secret, configured_tokenizer, read_table
+from tastesync.llm.queries import (
+    configured_secret,
+    configured_tokenizer,
+    read_table,
+    require_secret,
+)
 from tastesync.llm.simhash import drop_near_duplicates
 from tastesync.scratch import materialize
 from tastesync.session import build_session
@@ -30,7 +36,10 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the least id, of each group of near duplicates."""
+    """Keep one row, with the least id, of each group of near duplicates.
+
+    Ties go by a hash of the text, then by the other columns. Null and empty texts are one group.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
@@ -40,7 +49,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def protect_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by pseudonyms. Every row stays."""
+    """Replace personal data by pseudonyms. Every row stays, and a null text stays null."""
     kinds = spare_name(docs, "pii_kinds")
     return _remeasured(pseudonymize(docs, configured_secret(spark), name=kinds).drop(kinds))
 
@@ -85,4 +94,5 @@ if __name__ == "__main__":
     parser.add_argument("data_dir", help="the folder with documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="a new folder for the token ids")
     arguments = parser.parse_args()
-    run(build_session(), arguments.data_dir).write.parquet(arguments.output)
+    require_secret(session := build_session())
+    run(session, arguments.data_dir).write.parquet(arguments.output)
