@@ -13,16 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastesync.llm.documents import document_key, spare_name, with_computed, with_findings
-from tastesync.llm.expressions import (
-    BARE_WORD,
-    ascii_lower,
-    bind,
-    count_all,
-    covered,
-    find_all,
-    sliding,
-    total,
-)
+from tastesync.llm.expressions import bare_words, bind, covered, sliding, total
 from tastesync.operators.joins import broadcast_if_within, lookup
 from tastesync.operators.ranking import top_per_key
 from tastesync.scratch import materialize
@@ -87,7 +78,7 @@ def contamination_report(
     marked = materialize(
         _mark(docs.select("doc_id", "text"), windows, matching, "passages").select(
             document_key().alias("key"),
-            count_all("text", BARE_WORD).alias("n_words"),
+            F.size(bare_words("text")).cast("long").alias("n_words"),
             covered(F.col("passages")).alias("n_hit"),
             F.array_distinct("passages.window").alias("windows"),
         )
@@ -102,10 +93,6 @@ def contamination_report(
     )
 
 
-def _words(text: str) -> Column:
-    return find_all(ascii_lower(text), BARE_WORD)
-
-
 def _windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
     """The distinct ``(item_id, window)``, with a window's words joined by spaces."""
 
@@ -115,7 +102,7 @@ def _windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
         return F.when(F.size(words) < matching.window_words, whole).otherwise(full)
 
     windows = benchmark.select(
-        F.col("item_id").cast("string"), F.explode(bind(_words("text"), cut)).alias("window")
+        F.col("item_id").cast("string"), F.explode(bind(bare_words("text"), cut)).alias("window")
     )
     return materialize(windows.where(F.col("window") != "").distinct())
 
@@ -157,8 +144,9 @@ def _corpus_shingles(docs: DataFrame, tokens: DataFrame, matching: Matching) ->
     widths = tokens.agg(F.collect_set("width")).first()[0] or [matching.shingle_words]
     # An array hashes like its elements in a row, so no array is built for the corpus's shingles.
     by_width = F.array(*(sliding(F.col("words"), width, F.xxhash64) for width in sorted(widths)))
+    keyed = docs.select(document_key().alias("key"), "text")
     return (
-        with_computed(docs.select(document_key().alias("key"), "text"), "words", _words("text"))
+        with_computed(keyed, "words", bare_words("text"))
         .select("key", F.size("words").alias("n_words"), F.explode(by_width).alias("tokens"))
         .select("key", "n_words", F.posexplode("tokens").alias("position", "token"))
     )
@@ -213,5 +201,5 @@ def _verified(places: Column, matching: Matching) -> Column:
         )
         return bind(agreement, misses) <= _allowed_misses(place["window"], matching)
 
-    confirmed = bind(_words("text"), lambda words: F.filter(places, lambda p: holds(words, p)))
+    confirmed = bind(bare_words("text"), lambda words: F.filter(places, lambda p: holds(words, p)))
     return F.when(places.isNotNull(), confirmed).otherwise(F.array())

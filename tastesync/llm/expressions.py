@@ -23,8 +23,12 @@ def or_empty(text: ColumnOrName) -> Column:
     return F.coalesce(as_column(text), F.lit(""))
 
 
-def ascii_lower(text: ColumnOrName) -> Column:
-    return F.translate(text, ascii_uppercase, ascii_lowercase)
+def bare_words(text: ColumnOrName) -> Column:
+    """The matches of ``BARE_WORD``, with A to Z lower-cased. It is quicker than that pattern."""
+    others = "".join(character for character in map(chr, range(128)) if not character.isalnum())
+    replacements = ascii_lowercase + " " * len(others)
+    spaced = F.translate(or_empty(text), ascii_uppercase + others, replacements)
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def find_all(text: ColumnOrName, pattern: str) -> Column:

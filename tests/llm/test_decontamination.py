@@ -54,7 +54,8 @@ def test_the_report_equals_brute_force(spark, matching):
     items += [items[0], (20, items[1][1]), (21, "É"), (22, "x y")]
     items += [(None, "z z z"), (23, "?"), (24, None)]
     rows = [(n, babble(draw.randrange(70))) for n in range(40)]
-    rows += [(50, "É é X-y z z z"), (50, "x"), (51, None), (52, ""), *[(None, items[1][1])] * 2]
+    rows += [(50, "É é X-y z z z"), (50, "x"), (53, "\0x\x7f`y\x85"), (51, None), (52, "")]
+    rows += [(None, items[1][1])] * 2
     docs, benchmark = with_clashes(documents(spark, rows)), with_clashes(table(spark, ITEMS, items))
     expected = [plain_report(*row, items, matching) for row in rows]
     assert sum(n_hit > 0 for _, _, n_hit, _ in expected) > 15
