@@ -18,10 +18,13 @@ class Folder:
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
+    def qualified(self) -> str:
+        """The full path, with its scheme."""
+        return self._file_system.makeQualified(self._hadoop_path).toString()
+
     def arrow_location(self) -> str:
         """The full path, spelled as Arrow's file readers expect it."""
-        qualified = self._file_system.makeQualified(self._hadoop_path).toString()
-        return qualified.removeprefix("file:").replace("s3a://", "s3://", 1)
+        return self.qualified().removeprefix("file:").replace("s3a://", "s3://", 1)
 
     def names(self) -> list[str]:
         """The sorted names of the entries; none if the folder does not exist."""

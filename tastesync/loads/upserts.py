@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tastesync.functions.keys import present
 from tastesync.operators.joins import flag_members, lookup, without
-from tastesync.operators.ordered import number_rows
 from tastesync.operators.ranking import first_per_key
 from tastesync.scratch import materialize
+from tastesync.sources.calls import RetryPolicy
+from tastesync.sources.row_store import ConnectRows, load_rows
 from tastesync.sources.schemas import PAIR, SERVING
 from tastesync.sources.tables import BatchRefused, Table
 from tastesync.sync.sinks import reject
@@ -61,27 +62,24 @@ def merged(old: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     return without(old, batch, key).withColumn("action", F.lit("kept")).unionByName(loaded)
 
 
-def upsert_what_fits(table: Table, rows: DataFrame, label: str) -> DataFrame:
-    """Upsert a batch that the table has refused, halving it until the rows at fault stand alone.
+def load_through_client(
+    rows: DataFrame, connect: ConnectRows, rejects: Table, retries: RetryPolicy = RetryPolicy()
+) -> DataFrame:
+    """Load one row per user and item through the serving store's client, as ``load_rows`` does.
 
-    Returns those rows, with the table's ``reason``. Each of them costs about twice the logarithm
-    of the batch's size in writes. The halves are always the same, so a rerun repeats no write.
+    Returns every row with its ``outcome``. Refused rows go to ``rejects`` with the store's reason.
     """
-    numbered = materialize(number_rows(rows, [], rows.columns, "position"))
-    pending, refusals = [(0, numbered.count())], []
-    while pending:
-        start, stop = pending.pop()
-        part = numbered.where(F.col("position").between(start, stop - 1)).drop("position")
-        try:
-            table.upsert(part, f"{label}-{start}-{stop}")
-        except BatchRefused as refusal:
-            if stop - start > 1:
-                middle = (start + stop) // 2
-                pending += [(middle, stop), (start, middle)]
-            else:
-                refusals.append((start, str(refusal)))
-    reasons = rows.sparkSession.createDataFrame(refusals, "position long, reason string")
-    return numbered.join(reasons, "position").drop("position")
+    outcomes = load_rows(rows.select(*SERVING.names), PAIR, connect, retries=retries)
+    reject(rejects, "serving", outcomes.where(F.col("reason").isNotNull()).drop("outcome"))
+    return outcomes.drop("reason")
+
+
+def rows_written_per_user(outcomes: DataFrame) -> DataFrame:
+    """From ``load_through_client``: how many of each user's rows were offered, and stored."""
+    return outcomes.groupBy("user_id").agg(
+        F.count("*").alias("n_offered"),
+        F.count_if(F.col("outcome").isin("upserted", "inserted")).alias("n_written"),
+    )
 
 
 def salvage(serving: Table, offers: DataFrame, order: Sequence[str], rejects: Table) -> Load:

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 from operator import and_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,17 @@ from pyspark.sql import functions as F
 _KEY_HASH = "_key_hash"
 
 
+class Bucketed(NamedTuple):
+    """The scan of a table of keys that is bucketed by all of its columns."""
+
+    keys: DataFrame
+    n_buckets: int
+
+
+# What membership can be tested against.
+KeySet = DataFrame | Bucketed
+
+
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``table`` that has few rows per key.
 
@@ -40,25 +52,43 @@ def keys_of(table: DataFrame, on: Sequence[str]) -> DataFrame:
     return table.select(*on).distinct()
 
 
-def without(rows: DataFrame, table: DataFrame, on: Sequence[str], hot: bool = False) -> DataFrame:
+def without(rows: DataFrame, table: KeySet, on: Sequence[str], hot: bool = False) -> DataFrame:
     """The rows whose key is not in ``table``. A key with a null matches nothing.
 
     The join reuses an existing partitioning on the key; pass ``hot`` if a key can repeat
-    without bound in ``rows``.
+    without bound in ``rows``. A bucketed table is not shuffled: the rows go to its buckets.
     """
+    if isinstance(table, Bucketed):
+        # An anti join would be moved below the step that brings the rows to the buckets.
+        flagged = flag_members(rows, table, on, "_is_member", hot)
+        return flagged.where(~F.col("_is_member")).select(*rows.columns)
     join = lookup if hot else DataFrame.join
     return join(rows, keys_of(table, on), list(on), "left_anti").select(*rows.columns)
 
 
 def flag_members(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], flag: str, hot: bool = False
+    rows: DataFrame, table: KeySet, on: Sequence[str], flag: str, hot: bool = False
 ) -> DataFrame:
     """Add ``flag``, which says whether the row's key is in ``table``. See ``without``."""
     join = lookup if hot else DataFrame.join
-    members = keys_of(table, on).withColumn(flag, F.lit(True))
-    return join(rows, members, list(on), "left").withColumn(flag, F.col(flag).isNotNull())
+    rows, members = _sides(rows, table, on, hot)
+    flagged = join(rows, members.withColumn(flag, F.lit(True)), list(on), "left")
+    return flagged.withColumn(flag, F.col(flag).isNotNull())
 
 
 def same_key(left: str, right: str, on: Sequence[str]) -> Column:
     """The join condition between two aliased tables under which null equals null."""
     return reduce(and_, (F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}")) for c in on))
+
+
+def _sides(
+    rows: DataFrame, table: KeySet, on: Sequence[str], hot: bool
+) -> tuple[DataFrame, DataFrame]:
+    """The rows, and distinct keys of ``table`` that include all that the rows have."""
+    if not isinstance(table, Bucketed):
+        return rows, keys_of(table, on)
+    if not hot:
+        return rows.repartition(table.n_buckets, *on), keys_of(table.keys, on)
+    # A bucket cannot be split, so only one row of each key is sent to it.
+    asked = keys_of(rows, on).repartition(table.n_buckets, *on)
+    return rows, asked.join(keys_of(table.keys, on), list(on))

@@ -6,9 +6,9 @@ Every decision is made on ids alone. Embeddings join last, so they cross the net
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastesync.functions.keys import non_empty
+from tastesync.functions.keys import non_empty, present
 from tastesync.functions.metadata import metadata_field
-from tastesync.operators.joins import flag_members, lookup
+from tastesync.operators.joins import KeySet, flag_members, lookup
 from tastesync.plans.datasets import VECTOR_ADDRESS, by_address, with_stored_vector
 from tastesync.plans.interactions import item_categories, one_per_pair, with_ids
 from tastesync.sources.schemas import LEDGER, PAIR, SERVING, USER_LISTING, USER_POINT
@@ -24,8 +24,8 @@ def pair_facts(
     log: DataFrame,
     catalog: DataFrame,
     item_vectors: DataFrame,
-    ledger: DataFrame,
-    serving: DataFrame,
+    ledger: KeySet,
+    serving: KeySet,
 ) -> DataFrame:
     """Everything that decides a pair's fate, one row per user and item in the log.
 
@@ -50,7 +50,7 @@ def is_pending() -> Column:
     return F.col("point_id").isNotNull() & F.col("in_catalog") & ~F.col("in_ledger")
 
 
-def listing_choices(facts: DataFrame, ledger: DataFrame) -> DataFrame:
+def listing_choices(facts: DataFrame, ledger: KeySet) -> DataFrame:
     """Apply the rule of one vector per user and listing to the pending pairs.
 
     Returns one row per user and listing with its winning pair, and one row with a null listing
@@ -108,3 +108,12 @@ def ledger_records(batch: DataFrame) -> DataFrame:
 def serving_records(batch: DataFrame) -> DataFrame:
     """The batch's rows for the serving table, which holds items but not queries."""
     return with_ids(batch).select(*SERVING.names)
+
+
+def record_counts() -> dict[str, Column]:
+    """Aggregates over a batch: how many records it has for each sink."""
+    return {
+        "user_vectors": F.count("embedding"),
+        "ledger": F.count("*"),
+        "serving": F.count_if(present(*PAIR)),
+    }

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastesync.functions.keys import present
-from tastesync.operators.joins import lookup, without
+from tastesync.operators.joins import KeySet, lookup, without
 from tastesync.operators.ordered import chunks
 from tastesync.sources.inputs import Inputs
 from tastesync.sources.schemas import PAIR
@@ -58,7 +58,7 @@ def item_categories(catalog: DataFrame) -> DataFrame:
     )
 
 
-def pending_pairs(log: DataFrame, catalog: DataFrame, *done: DataFrame) -> DataFrame:
+def pending_pairs(log: DataFrame, catalog: DataFrame, *done: KeySet) -> DataFrame:
     """One row per pair whose item is catalogued and that none of the ``done`` tables holds.
 
     The logs shrink to one row per pair first. The anti joins then reuse that partitioning, and

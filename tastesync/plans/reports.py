@@ -26,14 +26,19 @@ def run_summary(users: DataFrame) -> DataFrame:
 
     A user was attempted if a vector was fetched for them, and succeeded if one was inserted.
     """
-    totals = users.agg(
-        F.count_if(_attempted()).alias("users_attempted"),
-        F.count_if(_succeeded()).alias("users_succeeded"),
-        F.coalesce(F.sum("n_inserted"), F.lit(0)).alias("rows_inserted"),
-    )
+    totals = users.agg(*(total.alias(name) for name, total in run_totals().items()))
     return totals.withColumn("success_rate", _rate("users_succeeded", "users_attempted"))
 
 
+def run_totals() -> dict[str, Column]:
+    """The counts of ``run_summary``, as aggregates over a ``user_report``."""
+    return {
+        "users_attempted": F.count_if(_attempted()),
+        "users_succeeded": F.count_if(_succeeded()),
+        "rows_inserted": F.coalesce(F.sum("n_inserted"), F.lit(0)),
+    }
+
+
 def run_progress(users: DataFrame) -> DataFrame:
     """The totals of ``run_summary`` as they stand after each user, in order of user id."""
     running = running_totals(

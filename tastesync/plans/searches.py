@@ -7,19 +7,19 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastesync.operators.joins import without
+from tastesync.operators.joins import KeySet, without
 from tastesync.operators.ordered import number_rows
 from tastesync.operators.ranking import first_per_key
 from tastesync.sources.schemas import USER_QUERY
 
 
-def unprocessed_queries(log: DataFrame, ledger: DataFrame) -> DataFrame:
+def unprocessed_queries(log: DataFrame, ledger: KeySet) -> DataFrame:
     """The log's rows that the ledger lacks, with ``id`` moved to the end as ``query_id``."""
     queries = log.withColumn("query_id", F.col("id")).drop("id")
     return without(queries, ledger, USER_QUERY, hot=True)
 
 
-def pending_queries(log: DataFrame, ledger: DataFrame, pin_column: str) -> DataFrame:
+def pending_queries(log: DataFrame, ledger: KeySet, pin_column: str) -> DataFrame:
     """The latest unprocessed query per user, picture and text; null is a value like any other.
 
     The log's other columns pass through. ``item_id`` is null, as a query is about no item.
@@ -31,7 +31,7 @@ def pending_queries(log: DataFrame, ledger: DataFrame, pin_column: str) -> DataF
 
 def page_order() -> list[Column]:
     """The unique order in which pending queries are cut into pages."""
-    return [F.asc_nulls_last("user_id"), F.asc("query_id")]
+    return [F.isnull("user_id"), F.col("user_id"), F.col("query_id")]
 
 
 def paged_queries(pending: DataFrame, page_size: int) -> DataFrame:
@@ -45,7 +45,7 @@ def paged_queries(pending: DataFrame, page_size: int) -> DataFrame:
     )
 
 
-def drain_schedule(log: DataFrame, ledger: DataFrame, pin_column: str) -> DataFrame:
+def drain_schedule(log: DataFrame, ledger: KeySet, pin_column: str) -> DataFrame:
     """The run, from 1, that takes each unprocessed query if the feed is run until it is empty.
 
     Every run takes the newest query left of each question. So a query's run is its rank within

@@ -2,16 +2,17 @@
 
 The executors make the calls, each for one namespace and a bounded number of vectors. A vector is
 a mapping with ``id``, ``embedding`` and ``metadata``. Metadata is open: it may have any keys, and
-it travels as JSON values, with times as ISO-8601 text.
+it travels as JSON values, with times as ISO-8601 text. ``sources.calls`` says how a client's errors
+are understood.
 """
 
 import json
-from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import AbstractContextManager
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from datetime import date
 from itertools import batched, groupby
 from operator import itemgetter
-from typing import Any
+from typing import Any, Protocol
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,13 +24,25 @@ from tastesync.functions.metadata import OPEN_METADATA, metadata_json
 from tastesync.operators.ordered import number_rows
 from tastesync.operators.spread import task_count
 from tastesync.scratch import materialize
-from tastesync.sources.schemas import COUNT, ITEM_VECTORS, TEXT, VECTOR_KEY, struct_of
+from tastesync.sources.calls import GuardedClient, Refused, RetryPolicy
+from tastesync.sources.schemas import COUNT, ITEM_VECTORS, TEXT, USER_POINT, VECTOR_KEY, struct_of
 
 Vector = Mapping[str, Any]
 Lookup = Callable[..., Iterable[Vector]]
 Writer = Callable[[str, list[Vector]], None]
 Connect = Callable[[], AbstractContextManager[Writer]]
 
+
+class VectorClient(Protocol):
+    """A client that can also remove vectors. Both calls must be safe to repeat."""
+
+    def upsert(self, namespace: str, vectors: list[Vector]) -> None: ...
+
+    def delete(self, namespace: str, ids: Sequence[str]) -> None: ...
+
+
+ConnectClient = Callable[[], AbstractContextManager[VectorClient]]
+
 CALL_SIZE = 100
 
 _ANSWERS = struct_of(ITEM_VECTORS, metadata=TEXT, found=BooleanType())
@@ -43,19 +56,23 @@ def fetch_vectors(
     lookup: Lookup,
     arguments: Mapping[str, Any] | None = None,
     call_size: int = CALL_SIZE,
+    retries: RetryPolicy = RetryPolicy(),
 ) -> DataFrame:
     """Ask ``lookup(namespace, ids, **arguments)`` for distinct ``(namespace, id)`` keys.
 
-    It may answer in any order and leave ids out; if it raises, the job fails. Returns each key with
-    its vector and ``found``. The answers are written down, so the store is asked once.
+    It may answer in any order and leave ids out. An outage is waited out, and any other error fails
+    the job. Returns each key with its vector and ``found``. The answers are written down, so the
+    store is asked once.
     """
     arrow_schema = to_arrow_schema(_ANSWERS)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store = GuardedClient(lambda: nullcontext(lookup), retries)
         for namespace, wanted in groupby(_rows(batches), itemgetter("namespace")):
             for call in batched(wanted, call_size):
-                vectors = lookup(namespace, [key["id"] for key in call], **(arguments or {}))
-                found = {vector["id"]: _answer(vector) for vector in vectors}
+                ids = [key["id"] for key in call]
+                vectors = store.call(lambda find: list(find(namespace, ids, **(arguments or {}))))
+                found = {vector["id"]: as_row(vector) | {"found": True} for vector in vectors}
                 answers = [found.get(key["id"], {"found": False}) | key for key in call]
                 yield pa.RecordBatch.from_pylist(answers, arrow_schema)
 
@@ -64,57 +81,59 @@ def fetch_vectors(
     return answers.withColumn("metadata", F.from_json("metadata", OPEN_METADATA))
 
 
-def found_by(lookup: Lookup, **arguments: Any) -> Callable[[DataFrame], DataFrame]:
+def found_by(
+    lookup: Lookup, retries: RetryPolicy = RetryPolicy(), **arguments: Any
+) -> Callable[[DataFrame], DataFrame]:
     """A function from a table of keys to the vectors that ``lookup`` finds for them."""
-    return lambda keys: fetch_vectors(keys, lookup, arguments).where("found").drop("found")
+
+    def found(keys: DataFrame) -> DataFrame:
+        return fetch_vectors(keys, lookup, arguments, retries=retries).where("found").drop("found")
+
+    return found
 
 
 def upload_vectors(
-    vectors: DataFrame, connect: Connect, call_size: int = CALL_SIZE, isolate_refusals: bool = False
+    vectors: DataFrame,
+    connect: Connect,
+    call_size: int = CALL_SIZE,
+    isolate_refusals: bool = False,
+    retries: RetryPolicy = RetryPolicy(),
 ) -> DataFrame:
     """Send each namespace's vectors, in id order, in consecutive calls of ``call_size``.
 
-    Every task enters ``connect()`` once to get a ``write(namespace, vectors)`` function. A call
-    that raises is recorded and stops nothing else. Spark may repeat a task, so writes must be
-    upserts. With ``isolate_refusals``, a refused call is halved until only the vectors at fault
-    are left out. Returns one row per call or last half: ``namespace``, ``call_no``, ``n_vectors``
-    and, if it was refused, its ``error`` and ``refused_ids``.
+    Every task enters ``connect()`` to get a ``write(namespace, vectors)`` function. A refused call
+    is recorded and stops nothing else, an outage is waited out, and any other error fails the job.
+    Calls may be repeated, so writes must be upserts. With ``isolate_refusals``, a refused call is
+    halved until only the vectors at fault are left out. Returns one row per call or last half:
+    ``namespace``, ``call_no``, ``n_vectors`` and, if refused, its ``error`` and ``refused_ids``.
     """
-    arrow_schema = to_arrow_schema(_CALL_LOG)
 
-    def attempt(write: Writer, namespace: str, payload: list[Vector]) -> list[dict]:
-        try:
-            write(namespace, payload)
-        except Exception as refusal:
-            if isolate_refusals and (middle := len(payload) // 2):
-                halves = payload[:middle], payload[middle:]
-                return [outcome for half in halves for outcome in attempt(write, namespace, half)]
-            ids = [vector["id"] for vector in payload]
-            return [dict(n_vectors=len(payload), error=repr(refusal), refused_ids=ids)]
-        return [dict(n_vectors=len(payload))]
-
-    def calls(write: Writer, rows: Iterator[dict]) -> Iterator[dict]:
-        for (namespace, call_no), members in groupby(rows, itemgetter("namespace", "call_no")):
-            payload = [_outgoing(member["vector"]) for member in members]
-            for outcome in attempt(write, namespace, payload):
-                yield dict(namespace=namespace, call_no=call_no, **outcome)
+    def request(write: Writer, namespace: str, members: list[dict]) -> None:
+        write(namespace, list(map(_outgoing, members)))
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with connect() as write:
-            for log in batched(calls(write, _rows(batches)), 1000):
-                yield pa.RecordBatch.from_pylist(log, arrow_schema)
+    return _send(_in_calls(vectors, call_size), connect, request, isolate_refusals, retries)
 
-    # Calls are cut on the keys alone. A large namespace then spreads over the tasks call by call.
-    numbered = number_rows(vectors.select(*VECTOR_KEY), ["namespace"], ["id"], "position")
-    routed = vectors.join(numbered, list(VECTOR_KEY)).select(
-        "namespace",
-        F.floor(F.col("position") / call_size).alias("call_no"),
-        F.struct("id", "embedding", metadata_json(vectors).alias("metadata")).alias("vector"),
-    )
-    in_order = routed.repartition(task_count(routed), "namespace", "call_no").sortWithinPartitions(
-        "namespace", "call_no", "vector.id"
-    )
-    return materialize(in_order.mapInArrow(send, _CALL_LOG))
+
+def send_changes(
+    changes: DataFrame,
+    connect: ConnectClient,
+    call_size: int = CALL_SIZE,
+    retries: RetryPolicy = RetryPolicy(),
+) -> DataFrame:
+    """As ``upload_vectors`` with isolated refusals, where a null embedding deletes its vector."""
+
+    def request(client: VectorClient, namespace: str, members: list[dict]) -> None:
+        if vectors := [_outgoing(one) for one in members if one["embedding"] is not None]:
+            client.upsert(namespace, vectors)
+        if ids := [one["id"] for one in members if one["embedding"] is None]:
+            client.delete(namespace, ids)
+
+    return _send(_in_calls(changes, call_size), connect, request, True, retries)
+
+
+def refused_vectors(calls: DataFrame) -> DataFrame:
+    """The ``user_id``, ``point_id`` and ``reason`` of each vector in a refused call."""
+    return calls.select("namespace", F.explode("refused_ids"), "error").toDF(*USER_POINT, "reason")
 
 
 def upload_report(calls: DataFrame) -> DataFrame:
@@ -128,10 +147,56 @@ def upload_report(calls: DataFrame) -> DataFrame:
     )
 
 
-def _answer(vector: Vector) -> dict:
+def as_row(vector: Vector) -> dict:
+    """A vector from a store, with its metadata as JSON text."""
     metadata = vector.get("metadata")
     as_json = None if metadata is None else json.dumps(dict(metadata), default=_as_text)
-    return dict(embedding=vector["embedding"], metadata=as_json, found=True)
+    return dict(id=vector["id"], embedding=vector["embedding"], metadata=as_json)
+
+
+def _in_calls(vectors: DataFrame, call_size: int) -> DataFrame:
+    """Calls are cut on the keys alone. A large namespace then spreads over tasks call by call."""
+    numbered = number_rows(vectors.select(*VECTOR_KEY), ["namespace"], ["id"], "position")
+    routed = vectors.join(numbered, list(VECTOR_KEY)).select(
+        "namespace",
+        F.floor(F.col("position") / call_size).alias("call_no"),
+        F.struct("id", "embedding", metadata_json(vectors).alias("metadata")).alias("vector"),
+    )
+    spread = routed.repartition(task_count(routed), "namespace", "call_no")
+    return spread.sortWithinPartitions("namespace", "call_no", "vector.id")
+
+
+def _send[Client](
+    calls: DataFrame,
+    connect: Callable[[], AbstractContextManager[Client]],
+    request: Callable[[Client, str, list[dict]], None],
+    isolate_refusals: bool,
+    retries: RetryPolicy,
+) -> DataFrame:
+    arrow_schema = to_arrow_schema(_CALL_LOG)
+
+    def attempt(store: GuardedClient, namespace: str, vectors: list[dict]) -> list[dict]:
+        try:
+            store.call(lambda client: request(client, namespace, vectors))
+        except Refused as refusal:
+            if isolate_refusals and (middle := len(vectors) // 2):
+                halves = vectors[:middle], vectors[middle:]
+                return [outcome for half in halves for outcome in attempt(store, namespace, half)]
+            ids = [vector["id"] for vector in vectors]
+            return [dict(n_vectors=len(vectors), error=str(refusal), refused_ids=ids)]
+        return [dict(n_vectors=len(vectors))]
+
+    def outcomes(store: GuardedClient, rows: Iterator[dict]) -> Iterator[dict]:
+        for (namespace, call_no), members in groupby(rows, itemgetter("namespace", "call_no")):
+            for outcome in attempt(store, namespace, [member["vector"] for member in members]):
+                yield dict(namespace=namespace, call_no=call_no, **outcome)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with GuardedClient(connect, retries) as store:
+            for log in batched(outcomes(store, _rows(batches)), 1000):
+                yield pa.RecordBatch.from_pylist(log, arrow_schema)
+
+    return materialize(calls.mapInArrow(send, _CALL_LOG))
 
 
 def _as_text(value: Any) -> str:

@@ -15,12 +15,13 @@ from tastesync.encoders.base import Encoder
 from tastesync.encoders.embedding import embed_urls, with_outcome, with_text_embedding
 from tastesync.functions.keys import present
 from tastesync.operators.joins import lookup, without
+from tastesync.operators.metrics import Measured
 from tastesync.operators.ranking import first_per_key
 from tastesync.plans import batches, datasets, interactions, reports, searches
 from tastesync.scratch import materialize
 from tastesync.sources import schemas
 from tastesync.sources.images import Fetcher
-from tastesync.sources.schemas import PAIR, USER_LISTING
+from tastesync.sources.schemas import PAIR, USER_LISTING, USER_QUERY
 from tastesync.sources.tables import empty_table
 from tastesync.sync.publisher import Publisher
 from tastesync.sync.sinks import lacking, reject
@@ -55,20 +56,25 @@ def sync_items(
 
     For a store that cannot be scanned, ``item_vectors`` is a function that takes a table of
     ``(namespace, id)`` keys and returns the vectors found. It is asked only for pending pairs.
-    A batch that an earlier run left unfinished counts as this run's.
+    A batch that an earlier run left unfinished counts as this run's. The totals are observed
+    while the counts per user are written, and take no job of their own.
     """
     resumed = publisher.finish_pending()
     sinks = publisher.sinks
-    ledger, serving = sinks.ledger.read(), sinks.serving.read()
+    ledger, serving = sinks.keys("ledger", PAIR), sinks.keys("serving", PAIR)
     if not isinstance(item_vectors, DataFrame):
         pending = interactions.pending_pairs(interactions.with_ids(log), catalog, ledger, serving)
-        item_vectors = item_vectors(interactions.vector_keys(pending))
+        item_vectors = item_vectors(materialize(interactions.vector_keys(pending)))
 
     facts = batches.pair_facts(log, catalog, item_vectors, ledger, serving)
-    choices = materialize(batches.listing_choices(facts, ledger))
+    planned = Measured(
+        batches.listing_choices(facts, sinks.keys("ledger", USER_LISTING)),
+        n_winners=F.count_if("publish"),
+    )
+    choices = materialize(planned.rows)
     winners = choices.where("publish")
     reject(sinks.rejects, "interactions", lacking(log, *PAIR))
-    if winners.isEmpty():
+    if not planned["n_winners"]:
         batch = empty_table(sinks.spark, schemas.BATCH)
     else:
         batch = publisher.publish(batches.item_batch(winners, item_vectors))
@@ -76,7 +82,11 @@ def sync_items(
     taken_over = resumed.select("user_id", *(F.lit(1).alias(n) for n in ("n_pending", "n_fetched")))
     batch = batch.unionByName(resumed)
     users = reports.user_report(choices.unionByName(taken_over, allowMissingColumns=True), batch)
-    summary = RunSummary(**reports.run_summary(users).first().asDict())
+    report = Measured(users, **reports.run_totals())
+    users = materialize(report.rows)
+    attempted, succeeded = report["users_attempted"], report["users_succeeded"]
+    rate = succeeded / attempted if attempted else 0.0
+    summary = RunSummary(attempted, succeeded, report["rows_inserted"], rate)
     logger.info("item sync finished: %s", summary)
     return ItemRun(batch, users, summary)
 
@@ -92,7 +102,7 @@ def sync_query_texts(
     sinks = publisher.sinks
     reject(sinks.rejects, "queries", lacking(log, "user_id"))
     owned = log.where(present("user_id"))
-    pending = searches.pending_queries(owned, sinks.ledger.read(), pin_column)
+    pending = searches.pending_queries(owned, sinks.keys("ledger", USER_QUERY), pin_column)
     points = datasets.text_points(pending, word_threshold)
     return publisher.publish(with_text_embedding(points, encoder))
 
@@ -108,8 +118,9 @@ def sync_item_photos(
     publisher.finish_pending()
     sinks = publisher.sinks
     ids = (*PAIR, "listing_id")
-    wanted = without(rows.where(present(*ids)).distinct(), sinks.serving.read(), PAIR, hot=True)
-    wanted = without(wanted, sinks.ledger.read(), USER_LISTING, hot=True)
+    wanted = rows.where(present(*ids)).distinct()
+    wanted = without(wanted, sinks.keys("serving", PAIR), PAIR, hot=True)
+    wanted = without(wanted, sinks.keys("ledger", USER_LISTING), USER_LISTING, hot=True)
     wanted = materialize(wanted)
     photos = embed_urls(wanted.select("image_location"), fetcher, encoder)
     tried = with_outcome(wanted, photos.drop("embedding"))

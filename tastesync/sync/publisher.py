@@ -6,7 +6,9 @@ marker is set beside it after each write, and an unfinished batch is completed b
 """
 
 import logging
+from collections.abc import Callable
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,13 +16,15 @@ from pyspark.sql import functions as F
 from tastesync.files import Folder
 from tastesync.functions.metadata import fitted_metadata
 from tastesync.functions.time import moment, utc_now
-from tastesync.loads.upserts import upsert_what_fits
 from tastesync.operators.joins import without
-from tastesync.plans.batches import ledger_records, serving_records, vector_records
+from tastesync.operators.metrics import Measured
+from tastesync.plans.batches import ledger_records, record_counts, serving_records, vector_records
 from tastesync.scratch import materialize
 from tastesync.sources import schemas
+from tastesync.sources.calls import RetryPolicy
+from tastesync.sources.row_store import ConnectRows, load_rows
 from tastesync.sources.tables import BatchRefused, Write, empty_table
-from tastesync.sources.vector_store import Connect, upload_vectors
+from tastesync.sources.vector_store import Connect, refused_vectors, upload_vectors
 from tastesync.sync.sinks import Sinks, reject
 
 logger = logging.getLogger(__name__)
@@ -30,6 +34,14 @@ class PublishingStopped(Exception):
     """The run stopped where it was asked to. The next run finishes its batch."""
 
 
+class SinkWritten(NamedTuple):
+    """The news that ``n_rows`` rows of the batch with this ``label`` have reached a sink."""
+
+    label: str
+    sink: str
+    n_rows: int
+
+
 class Publisher:
     """Publishes batches to the vector table, then the ledger, then the serving table.
 
@@ -38,10 +50,13 @@ class Publisher:
     example to look at new vectors before the shop serves them.
 
     With a ``store``, the vectors are first uploaded to it. A vector that it refuses is rejected and
-    left out of the batch, and so stays pending. A row that the serving table refuses is rejected
-    too. Neither holds back any other row.
+    left out of the batch, and so stays pending. If the serving table refuses the batch, the
+    executors offer its rows through ``serving_client``, and those at fault are rejected. Without
+    that client the run stops, and a run that has one can finish the batch. Outages of either
+    store are waited out as ``retries`` says, and never count against a row.
 
-    ``delivered`` lists the labels of the batches that this publisher has completed.
+    ``on_written`` is told of each write as soon as it is done, with a count that was taken from
+    the write itself. ``delivered`` lists the labels of the batches that were completed.
     """
 
     def __init__(
@@ -50,12 +65,18 @@ class Publisher:
         run_time: datetime | None = None,
         stop_after: str | None = None,
         store: Connect | None = None,
+        serving_client: ConnectRows | None = None,
+        retries: RetryPolicy = RetryPolicy(),
+        on_written: Callable[[SinkWritten], None] = logger.info,
     ):
         self.sinks = sinks
         self.delivered: list[str] = []
         self._run_time = run_time
         self._stop_after = stop_after
         self._store = store
+        self._serving_client = serving_client
+        self._retries = retries
+        self._on_written = on_written
 
     def finish_pending(self) -> DataFrame:
         """Complete and return the batch that an earlier run left, if any; else return no rows.
@@ -69,22 +90,38 @@ class Publisher:
 
     def publish(self, batch: DataFrame, label: str | None = None) -> DataFrame:
         """Publish a batch and return what got through. A ``label`` is published only once."""
+        if earlier := self._staged(label):
+            return self._deliver(earlier)
         run_time = moment(self._run_time or utc_now())
         metadata = fitted_metadata(batch, schemas.SINK_METADATA)
         batch = batch.withColumns({"created_at": run_time, "metadata": metadata}).to(schemas.BATCH)
         if self._store:
             batch = self._accepted_by_store(materialize(batch))
-        return self._deliver(self.sinks.batches.add(batch, "batch", label))
+        counts = Measured(batch, **record_counts())
+        return self._deliver(self.sinks.batches.add(counts.rows, "batch", label), counts)
+
+    def staged_batch(self, label: str) -> DataFrame:
+        """The batch that was published under ``label``; no rows if there was none."""
+        staged = self._staged(label)
+        return self._read(staged) if staged else empty_table(self.sinks.spark, schemas.BATCH)
+
+    def _staged(self, label: str | None) -> Write | None:
+        candidates = self.sinks.batches.newest_first() if label else ()
+        return next((write for write in candidates if write.label == label), None)
+
+    def _read(self, staged: Write) -> DataFrame:
+        return self.sinks.spark.read.schema(schemas.BATCH).parquet(staged.path)
 
     def _accepted_by_store(self, batch: DataFrame) -> DataFrame:
-        calls = upload_vectors(vector_records(batch), self._store, isolate_refusals=True)
-        refused = calls.select("namespace", F.explode("refused_ids"), "error")
-        refused = refused.toDF(*schemas.USER_POINT, "reason")
+        calls = upload_vectors(
+            vector_records(batch), self._store, isolate_refusals=True, retries=self._retries
+        )
+        refused = refused_vectors(calls)
         reject(self.sinks.rejects, "vector_store", refused)
         return without(batch, refused, schemas.USER_POINT)
 
-    def _deliver(self, staged: Write) -> DataFrame:
-        batch = self.sinks.spark.read.schema(schemas.BATCH).parquet(staged.path)
+    def _deliver(self, staged: Write, counts: Measured | None = None) -> DataFrame:
+        batch = self._read(staged)
         for name, shape, write in (
             ("user_vectors", vector_records, self.sinks.user_vectors.upsert),
             ("ledger", ledger_records, self.sinks.ledger.append),
@@ -93,23 +130,33 @@ class Publisher:
             done = self._marker(staged, name)
             if done.exists():
                 continue
-            records = shape(batch)
+            records, n_rows = shape(batch), 0
             try:
-                if not records.isEmpty():
-                    write(records, staged.label)
+                if counts[name] if counts else not records.isEmpty():
+                    written = Measured(records, n_rows=F.count("*"))
+                    write(written.rows, staged.label)
+                    n_rows = written["n_rows"]
             except BatchRefused as refusal:
-                if name != "serving":
+                if name != "serving" or not self._serving_client:
                     raise
                 logger.warning("batch %d refused, serving it in parts: %s", staged.number, refusal)
-                refused = upsert_what_fits(self.sinks.serving, records, staged.label)
-                reject(self.sinks.rejects, "serving", refused)
-                batch = without(batch, refused, schemas.PAIR)
+                batch = without(batch, self._serve_in_parts(records), schemas.PAIR)
+                n_rows = shape(batch).count()
             done.touch()
-            logger.info("batch %d written to %s", staged.number, name)
+            self._on_written(SinkWritten(staged.label, name, n_rows))
             if name == self._stop_after:
                 raise PublishingStopped(f"batch {staged.number} stopped after {name}")
         self.delivered.append(staged.label)
         return batch
 
+    def _serve_in_parts(self, records: DataFrame) -> DataFrame:
+        """Returns the rows at fault. Only upserts are used, so a repeated run ends the same."""
+        outcomes = load_rows(
+            records, schemas.PAIR, self._serving_client, replace_singly=True, retries=self._retries
+        )
+        refused = outcomes.where(F.col("reason").isNotNull()).drop("outcome")
+        reject(self.sinks.rejects, "serving", refused)
+        return refused
+
     def _marker(self, staged: Write, sink: str) -> Folder:
         return Folder(self.sinks.spark, f"{staged.path}/_done_{sink}")

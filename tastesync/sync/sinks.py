@@ -1,5 +1,6 @@
 """The tables that a sync writes."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,10 +9,11 @@ from pyspark.sql import functions as F
 from tastesync.functions.keys import present
 from tastesync.functions.metadata import json_record
 from tastesync.operators.counts import count_each
-from tastesync.operators.joins import without
+from tastesync.operators.joins import KeySet, without
 from tastesync.scratch import checkpoint, work_folder
 from tastesync.sources import schemas
 from tastesync.sources.inputs import Inputs
+from tastesync.sources.key_index import KeyIndex
 from tastesync.sources.tables import FolderTable, Table, WriteSeries
 
 SINK_NAMES = ("user_vectors", "ledger", "serving")
@@ -29,7 +31,8 @@ LAYOUTS = {
 class Sinks:
     """The three sinks, the refused rows, and the batches that were staged for publishing.
 
-    Use ``dataclasses.replace`` to keep one of the tables somewhere else, such as a database.
+    Use ``dataclasses.replace`` to keep one of the tables somewhere else, such as a database, or
+    to set ``key_buckets``: the number of buckets in which the tables' keys are indexed.
     """
 
     spark: SparkSession
@@ -38,6 +41,15 @@ class Sinks:
     serving: Table
     rejects: Table
     batches: WriteSeries
+    folder: str
+    key_buckets: int | None = None
+
+    def keys(self, name: str, key: Sequence[str]) -> KeySet:
+        """What to join against to learn which values of ``key`` the named table holds."""
+        table = getattr(self, name)
+        if self.key_buckets and isinstance(table, FolderTable):
+            return KeyIndex(table, f"{self.folder}/{name}", key, self.key_buckets).read()
+        return table.read()
 
     @classmethod
     def at(cls, spark: SparkSession, folder: str, **initial: DataFrame) -> "Sinks":
@@ -46,7 +58,7 @@ class Sinks:
             name: FolderTable(spark, f"{folder}/{name}", schema, key, initial.get(name))
             for name, (schema, key) in LAYOUTS.items()
         }
-        return cls(spark, batches=WriteSeries(spark, f"{folder}/batches"), **tables)
+        return cls(spark, batches=WriteSeries(spark, f"{folder}/batches"), folder=folder, **tables)
 
     @classmethod
     def copied(cls, inputs: Inputs, folder: str | None, *names: str) -> "Sinks":

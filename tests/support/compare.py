@@ -1,15 +1,28 @@
 """Comparing Spark results with DuckDB and with expected rows."""
 
 import math
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from typing import NamedTuple
+from uuid import uuid4
+
 import duckdb
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 
+class Scan(NamedTuple):
+    """What a scan has read, and the names of the plan's nodes ``above`` it, nearest first."""
+
+    path: str
+    n_files: int
+    n_rows: int
+    above: list[str]
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     """Run DuckDB SQL with the folder's tables as views."""
     with duckdb.connect() as connection:
@@ -46,6 +59,38 @@ def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def file_scans(result: DataFrame) -> list[Scan]:
+    """Run the query and describe every scan of files in its final plan."""
+
+    def below(node, above: list[str]) -> Iterator[Scan]:
+        kind = node.getClass().getSimpleName()
+        if kind == "FileSourceScanExec":
+            counts = (node.metrics().apply(name).value() for name in ("numFiles", "numOutputRows"))
+            yield Scan(node.relation().location().rootPaths().head().toString(), *counts, above)
+        elif kind == "AdaptiveSparkPlanExec":
+            yield from below(node.executedPlan(), above)
+        elif kind.endswith("QueryStageExec"):
+            yield from below(node.plan(), above)
+        for n in range(node.children().size()):
+            yield from below(node.children().apply(n), [node.nodeName(), *above])
+
+    result.collect()
+    return list(below(result._jdf.queryExecution().executedPlan(), []))
+
+
+@contextmanager
+def counted_jobs(spark: SparkSession) -> Iterator[list[int]]:
+    """Gives a list that, once the block has ended, holds the ids of the jobs that it started."""
+    context, group, jobs = spark.sparkContext, uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs += context.statusTracker().getJobIdsForGroup(group)
+
+
 def by_job(*cases: tuple[Callable, str]) -> pytest.MarkDecorator:
     """Parametrize a test over ``(job, sql)`` cases."""
     return pytest.mark.parametrize(("job", "sql"), cases, ids=[job.__name__ for job, _ in cases])

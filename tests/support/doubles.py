@@ -1,12 +1,19 @@
 """Stand-ins for models, stores and failing sinks."""
 
 import json
-from contextlib import contextmanager
+import sqlite3
+from contextlib import closing, contextmanager
 from datetime import datetime
 from uuid import uuid4
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 
+from tastesync.sources.calls import Refused
+from tastesync.sources.row_store import sql_client
+from tastesync.sources.schemas import PAIR, SERVING
 from tastesync.sources.tables import BatchRefused
 from tests.support.tables import embedding
 
@@ -34,16 +41,52 @@ class FailingTable:
         return fail
 
 
-class PickyTable:
-    """A table that refuses every upsert that holds a certain item."""
+class ServingFile:
+    """A serving table with a constraint, in an SQLite file. It is a table and has a client too."""
 
-    def __init__(self, table, item_id: str):
-        self.read, self._upsert, self._item_id = table.read, table.upsert, item_id
+    def __init__(self, path, constraint: str, rows=()):
+        self._path = str(path)
+        with closing(self._open()) as database, database:
+            database.execute(f"CREATE TABLE t (user_id, item_id, point_id, CHECK ({constraint}))")
+            database.execute("CREATE INDEX pairs ON t (user_id, item_id)")
+            database.execute("PRAGMA ignore_check_constraints = ON")
+            database.executemany("INSERT INTO t VALUES (:user_id, :item_id, :point_id)", rows)
+
+    def connect(self):
+        return sql_client(self._open, "t", PAIR, marker="?")
+
+    def read(self, spark=None):
+        with closing(self._open()) as database:
+            rows = [dict(zip(SERVING.names, row)) for row in database.execute("SELECT * FROM t")]
+        stored = pa.Table.from_pylist(rows, to_arrow_schema(SERVING))
+        return (spark or SparkSession.active()).createDataFrame(stored)
 
     def upsert(self, rows, label=None):
-        if not rows.where(rows.item_id == self._item_id).isEmpty():
-            raise BatchRefused("unwanted item")
-        self._upsert(rows, label)
+        try:
+            with self.connect() as client:
+                client.upsert([row.asDict() for row in rows.collect()])
+        except sqlite3.IntegrityError as error:
+            raise BatchRefused(str(error)) from error
+
+    def _open(self):
+        database = sqlite3.connect(self._path, timeout=60)
+        database.execute("PRAGMA synchronous = OFF")
+        return database
+
+
+class CallLog:
+    """What the clients in all tasks have noted."""
+
+    def __init__(self, folder):
+        self._path = folder / "calls.log"
+        self._path.touch()
+
+    def note(self, *facts):
+        with open(self._path, "ab", buffering=0) as file:
+            file.write(f"{json.dumps(facts)}\n".encode())
+
+    def read(self):
+        return [tuple(json.loads(line)) for line in self._path.read_text().splitlines()]
 
 
 class JsonStore:
@@ -64,7 +107,7 @@ class JsonStore:
 
             def write(namespace, vectors):
                 if any(v["metadata"] is None or not any(v["embedding"]) for v in vectors):
-                    raise ValueError("invalid vector")
+                    raise Refused("invalid vector")
                 file.writelines(f"{json.dumps({'namespace': namespace, **v})}\n" for v in vectors)
 
             yield write
@@ -92,6 +135,6 @@ def knows_every_point(namespace, ids):
 def store_refusing_u1():
     def write(namespace, vectors):
         if namespace == "u1":
-            raise ConnectionError("quota exceeded")
+            raise Refused("quota exceeded")
 
     yield write
