@@ -4,28 +4,35 @@ They publish to copies of the folder's sinks under ``out_dir``, by default a new
 storage, and return what they read back from those copies.
 """
 
+from collections.abc import Sequence
 from contextlib import suppress
+from dataclasses import astuple, replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastesync.encoders.base import Encoder
 from tastesync.encoders.token_table import TokenTableEncoder
 from tastesync.functions.time import moment
 from tastesync.operators.counts import union_all
-from tastesync.plans.interactions import read_log
+from tastesync.plans.interactions import pending_pairs, read_log, with_ids
+from tastesync.plans.searches import pending_queries
 from tastesync.scratch import work_folder
+from tastesync.sources.calls import RetryPolicy
 from tastesync.sources.images import Fetcher, table_fetcher
 from tastesync.sources.inputs import Inputs
 from tastesync.sources.schemas import PAIR, USER_QUERY
+from tastesync.sources.shards import ShardedVectors
 from tastesync.sources.vector_store import Connect, Lookup, found_by
+from tastesync.sync.delta import DeltaSync
 from tastesync.sync.jobs import ItemRun, sync_item_photos, sync_items, sync_query_texts
-from tastesync.sync.publisher import Publisher, PublishingStopped
+from tastesync.sync.publisher import Publisher, PublishingStopped, SinkWritten
 from tastesync.sync.readback import published_items, published_queries
 from tastesync.sync.sinks import SINK_NAMES, Sinks, rows_per_user
 
 RUN_TIME = datetime(2025, 3, 1)
+EARLIER_RUN_TIMES = (datetime(2025, 2, 15), datetime(2025, 2, 22), datetime(2025, 2, 28))
 
 
 def sync_item_vectors(
@@ -97,22 +104,106 @@ def sync_late_arrivals(
     )
 
 
+def sync_delta_waitlist(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    earlier_runs: Sequence[datetime] = EARLIER_RUN_TIMES,
+    n_shards: int = 2,
+) -> DataFrame:
+    """Sync each run's new rows alone, with a waiting list; the log of all changes of state.
+
+    There is a run at each of the earlier times, and a last one for all rows that are left.
+    """
+    inputs = Inputs(spark, data_dir)
+    sinks = Sinks.copied(inputs, out_dir, *SINK_NAMES)
+    sync = DeltaSync(spark, f"{sinks.folder}/waitlist", n_shards)
+    for run_no, run_time in enumerate([*earlier_runs, RUN_TIME], 1):
+        new_rows = (
+            table.where(_first_run_to_see(F.col(arrival), earlier_runs) == run_no)
+            for table, arrival in (
+                (read_log(inputs), "received_at"),
+                (inputs["item_catalog"], "created_at"),
+                (inputs["item_vectors"], "metadata.created_at"),
+            )
+        )
+        sync.run(run_no, *new_rows, Publisher(sinks, run_time))
+    return sync.state_changes()
+
+
+def sync_sharded_vectors(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, id_buckets: int = 4
+) -> DataFrame:
+    """Shard the item vectors by category and id, and sync from the shards that are needed."""
+    inputs = Inputs(spark, data_dir)
+    sinks = Sinks.copied(inputs, out_dir, *SINK_NAMES)
+    shards = ShardedVectors(spark, f"{sinks.folder}/item_vectors", id_buckets)
+    shards.add(inputs["item_vectors"], delivery=1)
+    publisher = Publisher(sinks, RUN_TIME)
+    sync_items(read_log(inputs), inputs["item_catalog"], shards.fetch, publisher)
+    return published_items(sinks, publisher.delivered).select(
+        *PAIR, "point_id", "listing_id", "embedding", "created_at"
+    )
+
+
+def backlog_after_indexed_sync(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, key_buckets: int = 8
+) -> DataFrame:
+    """Sync items against bucketed indexes of the sinks' keys; all work that is left afterwards.
+
+    Returns the ``feed``, the ``user_id`` and the ``source_id``, which is an item's or a query's.
+    """
+    inputs = Inputs(spark, data_dir)
+    sinks = replace(Sinks.copied(inputs, out_dir, *SINK_NAMES), key_buckets=key_buckets)
+    _sync_items(inputs, Publisher(sinks, RUN_TIME))
+
+    done = (sinks.keys(sink, PAIR) for sink in ("ledger", "serving"))
+    pairs = pending_pairs(with_ids(read_log(inputs)), inputs["item_catalog"], *done)
+    feeds, processed = {"interactions": pairs.select(*PAIR)}, sinks.keys("ledger", USER_QUERY)
+    for log, pin_column in (("search_queries", "image_url"), ("pin_queries", "pin_id")):
+        feeds[log] = pending_queries(inputs[log], processed, pin_column).select(*USER_QUERY)
+    return union_all(
+        rows.select(F.lit(feed), "*").toDF("feed", "user_id", "source_id")
+        for feed, rows in feeds.items()
+    )
+
+
+def sync_sink_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the item sync; the rows that reached each sink in turn, beside the run's totals.
+
+    All of these numbers are observed on the run's own writes.
+    """
+    inputs = Inputs(spark, data_dir)
+    news: list[SinkWritten] = []
+    sinks = Sinks.copied(inputs, out_dir, *SINK_NAMES)
+    summary = _sync_items(inputs, Publisher(sinks, RUN_TIME, on_written=news.append)).summary
+    steps = [
+        (step_no, sink, sum(one.n_rows for one in news if one.sink == sink), *astuple(summary))
+        for step_no, sink in enumerate(SINK_NAMES, 1)
+    ]
+    totals = "users_attempted long, users_succeeded long, rows_inserted long, success_rate double"
+    return spark.createDataFrame(steps, f"step_no int, sink string, n_rows long, {totals}")
+
+
 def sync_hosted_store(
     spark: SparkSession,
     data_dir: str,
     store_lookup: Lookup,
     connect: Connect,
     out_dir: str | None = None,
+    retries: RetryPolicy = RetryPolicy(),
 ) -> DataFrame:
     """Run the item sync against a hosted vector store; each user's counts.
 
     Item vectors come from ``store_lookup`` and user vectors go to ``connect``. A vector that the
     store refuses gets no ledger or serving row, and holds back none of its user's other vectors.
+    An outage on either side is waited out and loses nothing.
     """
     inputs = Inputs(spark, data_dir)
-    publisher = Publisher(Sinks.copied(inputs, out_dir, *SINK_NAMES), RUN_TIME, store=connect)
-    run = sync_items(read_log(inputs), inputs["item_catalog"], found_by(store_lookup), publisher)
-    return run.users
+    sinks = Sinks.copied(inputs, out_dir, *SINK_NAMES)
+    publisher = Publisher(sinks, RUN_TIME, store=connect, retries=retries)
+    vectors = found_by(store_lookup, retries)
+    return sync_items(read_log(inputs), inputs["item_catalog"], vectors, publisher).users
 
 
 def sync_search_text_vectors(
@@ -161,6 +252,12 @@ def sync_image_vectors(
     )
 
 
+def _first_run_to_see(arrival: Column, run_times: Sequence[datetime]) -> Column:
+    """A run sees the rows from before its time, and the first one those without a time."""
+    missed = (F.when(arrival >= moment(time), 1).otherwise(0) for time in run_times)
+    return sum(missed, F.lit(1))
+
+
 def _sync_items(inputs: Inputs, publisher: Publisher) -> ItemRun:
     return sync_items(read_log(inputs), inputs["item_catalog"], inputs["item_vectors"], publisher)
 

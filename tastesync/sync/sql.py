@@ -7,6 +7,8 @@ from tastesync.plans.sql import (
     PENDING_PIN_QUERIES,
     PENDING_SEARCH_QUERIES,
     PUBLISHED_PAIRS,
+    RUN_SUMMARY,
+    UNSERVED_PAIRS,
     USER_REPORT,
     VECTOR_RECORDS,
     derived_id,
@@ -76,6 +78,79 @@ SELECT * EXCLUDE embedding, 1 AS run_no FROM first_run
 UNION ALL SELECT * EXCLUDE embedding, 2 FROM second_run
 """
 
+# A full rescan of the rows from before {time}, as run {n}. It follows run {before}.
+_STATES_IN_RUN = f"""
+states_{{n}} AS MATERIALIZED (
+    SELECT user_id, item_id, listing_id, CASE
+        WHEN NOT in_catalog THEN 'no_catalog'
+        WHEN v.id IS NULL THEN 'no_vector'
+        WHEN coalesce(listing_id, '') = '' THEN 'no_listing'
+        WHEN held OR row_number() OVER (
+            PARTITION BY user_id, listing_id ORDER BY interaction_type, item_id
+        ) > 1 THEN 'repeat'
+        ELSE 'published' END AS state
+    FROM (
+        SELECT user_id, item_id, point_id, interaction_type, category_type,
+               c.id IS NOT NULL AS in_catalog
+        FROM ({INTERACTION_LOG})
+        LEFT JOIN (FROM item_catalog WHERE coalesce(created_at < {{time}}, TRUE)) AS c
+               ON c.id = item_id
+        ANTI JOIN done_{{before}} USING (user_id, item_id)
+        WHERE user_id <> '' AND item_id <> '' AND point_id IS NOT NULL AND received_at < {{time}}
+        QUALIFY row_number() OVER (
+            PARTITION BY user_id, item_id
+            ORDER BY interaction_type, point_id, category_type NULLS LAST
+        ) = 1
+    )
+    LEFT JOIN (
+        SELECT namespace, id, metadata.listing_id AS listing_id
+        FROM item_vectors WHERE coalesce(metadata.created_at < {{time}}, TRUE)
+    ) AS v ON namespace = category_type AND v.id = point_id
+    LEFT JOIN (SELECT DISTINCT user_id, listing_id, TRUE AS held FROM done_{{before}})
+        USING (user_id, listing_id)
+),
+done_{{n}} AS (
+    FROM done_{{before}}
+    UNION ALL SELECT * EXCLUDE state FROM states_{{n}} WHERE state = 'published'
+),
+changes_{{n}} AS (
+    FROM changes_{{before}}
+    UNION ALL SELECT {{n}}, user_id, item_id, earlier.state, later.state
+    FROM states_{{n}} AS later LEFT JOIN states_{{before}} AS earlier USING (user_id, item_id)
+    WHERE earlier.state IS DISTINCT FROM later.state
+)"""
+_RUNS = ", ".join(
+    _STATES_IN_RUN.format(n=n + 1, before=n, time=f"TIMESTAMP '{time}'")
+    for n, time in enumerate(("2025-02-15", "2025-02-22", "2025-02-28", "infinity"))
+)
+
+STATE_CHANGES_BY_RESCAN = f"""
+WITH done_0 AS (
+    SELECT user_id, item_id, listing_id FROM ledger
+    UNION ALL SELECT user_id, item_id, NULL FROM serving
+),
+changes_0 AS (
+    SELECT 0 AS run_no, user_id, item_id, '' AS previous_state, '' AS state FROM ledger LIMIT 0
+),
+states_0 AS (FROM changes_0), {_RUNS}
+FROM changes_4
+"""
+
+BACKLOG_AFTER_ITEM_RUN = f"""
+SELECT 'interactions' AS feed, user_id, item_id AS source_id
+FROM ({UNSERVED_PAIRS}) ANTI JOIN ({PUBLISHED_PAIRS}) USING (user_id, item_id)
+UNION ALL SELECT 'search_queries', user_id, query_id FROM ({PENDING_SEARCH_QUERIES})
+UNION ALL SELECT 'pin_queries', user_id, query_id FROM ({PENDING_PIN_QUERIES})
+"""
+
+ROWS_PER_SINK = f"""
+FROM (
+    SELECT 1 AS step_no, 'user_vectors' AS sink, count(*) AS n_rows FROM ({VECTOR_RECORDS})
+    UNION ALL SELECT 2, 'ledger', count(*) FROM ({PUBLISHED_PAIRS})
+    UNION ALL SELECT 3, 'serving', count(*) FROM ({PUBLISHED_PAIRS})
+), ({RUN_SUMMARY})
+"""
+
 USER_REPORT_AFTER_REFUSALS = f"""
 WITH refused AS (
     SELECT user_id, count(*) AS n_refused

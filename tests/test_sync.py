@@ -1,29 +1,36 @@
 import json
+from collections import Counter
+from contextlib import contextmanager
 from dataclasses import replace
 from datetime import datetime
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tastesync.encoders.base import ModelEncoder
 from tastesync.plans.interactions import read_log
+from tastesync.sources.calls import RetryPolicy, Throttled
 from tastesync.sources.inputs import Inputs
+from tastesync.sources.tables import BatchRefused
 from tastesync.sync import queries, sql
 from tastesync.sync.jobs import RunSummary, sync_items
 from tastesync.sync.publisher import Publisher
 from tastesync.sync.sinks import SINK_NAMES, Sinks
 from tests.support.compare import assert_matches_sql, assert_rows, by_job, rows_of
 from tests.support.doubles import (
+    CallLog,
     FailingTable,
     JsonStore,
     LengthModel,
-    PickyTable,
+    ServingFile,
     SinkDown,
     store_refusing_u1,
 )
 from tests.support.tables import embedding, interaction, ppm, read_rows, vector, write_tables
 
 RUN_TIME = datetime(2025, 3, 1)
+NO_PAUSES = RetryPolicy(first_pause=0, cool_down=0)
 
 
 def run_items(inputs, sinks, **options):
@@ -57,6 +64,9 @@ def after_clean_run(inputs, tmp_path_factory):
     (queries.sync_first_run, sql.FIRST_RUN_VECTORS),
     (queries.sync_resume_after_stop, sql.SINK_ROWS_AFTER_RUN),
     (queries.sync_late_arrivals, sql.PAIRS_BY_PUBLISHING_RUN),
+    (queries.sync_sharded_vectors, sql.PUBLISHED_ITEM_VECTORS),
+    (queries.backlog_after_indexed_sync, sql.BACKLOG_AFTER_ITEM_RUN),
+    (queries.sync_sink_counts, sql.ROWS_PER_SINK),
     (queries.sync_search_text_vectors, sql.PUBLISHED_SEARCH_TEXTS),
     (queries.sync_pin_text_vectors, sql.PUBLISHED_PIN_TEXTS),
     (queries.sync_image_vectors, sql.PUBLISHED_PHOTOS),
@@ -117,15 +127,83 @@ def test_a_user_whom_the_store_refuses_stays_pending(inputs, sinks, after_clean_
     assert contents(sinks) == after_clean_run
 
 
-def test_a_row_that_serving_refuses_is_rejected_and_the_run_completes(inputs, sinks):
-    run = run_items(inputs, replace(sinks, serving=PickyTable(sinks.serving, "b")))
+def test_a_row_that_serving_refuses_is_rejected_and_the_run_completes(
+    inputs, sinks, edge_dir, tmp_path
+):
+    serving = ServingFile(tmp_path / "serving.db", "item_id <> 'b'", read_rows(edge_dir, "serving"))
+    sinks = replace(sinks, serving=serving)
+    with pytest.raises(BatchRefused):
+        run_items(inputs, sinks)
+    run = run_items(inputs, sinks, serving_client=serving.connect)
     assert run.summary == RunSummary(4, 3, 3, 0.75)
     assert_rows(sinks.serving.read().select("item_id"), [("a",), ("d",), ("23",), ("3",)])
     [refused] = sinks.rejects.read().where("source = 'serving'").collect()
-    assert (refused.reason, json.loads(refused.record)["item_id"]) == ("unwanted item", "b")
+    assert "item_id <> 'b'" in refused.reason and json.loads(refused.record)["item_id"] == "b"
     assert Publisher(sinks).finish_pending().isEmpty()
 
 
+def test_a_store_that_fails_twice_and_then_answers_loses_nothing(
+    inputs, sinks, after_clean_run, tmp_path
+):
+    log, failures = CallLog(tmp_path), [Throttled(), ConnectionResetError()]
+
+    @contextmanager
+    def connect():
+        def write(namespace, vectors):
+            if failures:
+                raise failures.pop()
+            for one in vectors:
+                log.note(namespace, one["id"])
+
+        yield write
+
+    run = run_items(inputs, sinks, store=connect, retries=NO_PAUSES)
+    assert run.summary == RunSummary(4, 3, 4, 0.75) and contents(sinks) == after_clean_run
+    assert sorted(log.read()) == [("1", "p23"), ("12", "p3"), ("u1", "pa"), ("u1", "pb")]
+    assert sinks.rejects.read().where("source = 'vector_store'").isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("error", "raised", "calls_per_task"),
+    [(ConnectionError, "StoreUnavailable", 6), (PermissionError, "PermissionError", 1)],
+)
+def test_a_dead_store_fails_the_run_after_few_calls_and_rejects_nothing(
+    inputs, sinks, tmp_path, error, raised, calls_per_task
+):
+    log, before = CallLog(tmp_path), contents(sinks)
+
+    @contextmanager
+    def connect():
+        def write(namespace, vectors):
+            log.note(TaskContext.get().taskAttemptId())
+            raise error
+
+        yield write
+
+    with pytest.raises(Exception, match=raised):
+        run_items(inputs, sinks, store=connect, retries=NO_PAUSES)
+    assert max(Counter(log.read()).values()) == calls_per_task
+    assert contents(sinks) == before
+    assert sinks.rejects.read().where("source = 'vector_store'").isEmpty()
+
+
+def test_each_sink_is_reported_before_the_next_is_written(inputs, sinks, tmp_path):
+    news = []
+
+    def note(written):
+        there = [name for name in SINK_NAMES if (tmp_path / name).exists()]
+        news.append((written.sink, written.n_rows, there))
+
+    run_items(inputs, sinks, on_written=note)
+    assert news == [(name, 4, list(SINK_NAMES[: n + 1])) for n, name in enumerate(SINK_NAMES)]
+
+
+def test_the_counts_of_a_run_take_no_job_of_their_own(inputs, sinks, monkeypatch):
+    for action in ("collect", "count"):
+        monkeypatch.setattr(type(inputs["ledger"]), action, None)
+    assert run_items(inputs, sinks).summary == RunSummary(4, 3, 4, 0.75)
+
+
 def test_a_hosted_sync_matches_sql(spark, awkward_dir, tmp_path):
     store = JsonStore(tmp_path, read_rows(awkward_dir, "item_vectors"))
     report = queries.sync_hosted_store(spark, awkward_dir, store.lookup, store.connect)
