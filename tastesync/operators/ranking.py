@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastesync.functions import ColumnOrName
-from tastesync.operators.ordered import rows_between
+from tastesync.operators.selection import select_rows
 
 
 def top_per_key(
@@ -29,9 +29,9 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrN
 def page(
     rows: DataFrame, order: Sequence[ColumnOrName], size: int | None, number: int = 0
 ) -> DataFrame:
-    """Page ``number``, counted from 0, in a unique ``order``. No size, or 0, means all rows."""
+    """Page ``number``, from 0, in a unique ascending ``order``. No size, or 0, means all rows."""
     if not size:
         return rows
     if size < 0 or number < 0:
         raise ValueError("the page size and the page number cannot be negative")
-    return rows_between(rows, order, number * size, (number + 1) * size)
+    return select_rows(rows, order, number * size, (number + 1) * size)

@@ -12,3 +12,10 @@ def task_count(rows: DataFrame) -> int:
     spark = rows.sparkSession
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
+
+
+def spread_if_few(rows: DataFrame, most_tasks: int | None = None) -> DataFrame:
+    """Shuffle the rows of a scan only if it has too few splits to fill the cluster."""
+    wanted = min(task_count(rows), most_tasks or task_count(rows))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(wanted) if rows.rdd.getNumPartitions() < min(cores, wanted) else rows

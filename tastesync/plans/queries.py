@@ -37,6 +37,18 @@ def pending_interaction_page(
     return page(read_pending(Inputs(spark, data_dir), "ledger"), PAIR, page_size, page_no)
 
 
+def interaction_log_page(
+    spark: SparkSession, data_dir: str, page_size: int = 100, share: float = 0.5
+) -> DataFrame:
+    """The page that lies a ``share`` of the way through the logs, in order of arrival.
+
+    It serves to look at a load from the middle of the logs. Repeated rows count once.
+    """
+    order = ("received_at", "interaction_type", *PAIR, "point_id", "created_at")
+    log = read_log(Inputs(spark, data_dir)).select(*order).distinct()
+    return page(log, order, page_size, int(log.count() * share) // page_size)
+
+
 def pending_user_bundles(spark: SparkSession, data_dir: str, size: int = 100) -> DataFrame:
     """The pending pairs in bundles, for a consumer that handles one user at a time."""
     return interactions.user_bundles(read_pending(Inputs(spark, data_dir), "ledger"), size)
@@ -109,7 +121,7 @@ def image_dataset(
 ) -> DataFrame:
     """Every unserved user-item row whose photo can be downloaded, with that photo.
 
-    Pass ``tastesync.functions.images:is_web_image`` to accept JPEG, PNG, GIF and WebP as well.
+    Pass ``tastesync.sources.photo_formats:is_whole_photo`` to accept JPEG and PNG as well.
     """
     inputs = Inputs(spark, data_dir)
     fetcher = fetcher or table_fetcher(inputs["image_files"])

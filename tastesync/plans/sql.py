@@ -44,6 +44,15 @@ UNSERVED_PAIRS = f"FROM ({PENDING_PAIRS}) ANTI JOIN serving USING (user_id, item
 
 PENDING_PAGE = f"SELECT * FROM ({PENDING_PAIRS}) ORDER BY user_id, item_id LIMIT 100 OFFSET 200"
 
+MIDDLE_LOG_PAGE = f"""
+SELECT received_at, interaction_type, user_id, item_id, point_id, created_at
+FROM (SELECT DISTINCT * FROM ({INTERACTION_LOG}))
+QUALIFY (row_number() OVER (
+    ORDER BY received_at, interaction_type, user_id NULLS FIRST, item_id NULLS FIRST,
+             point_id NULLS FIRST, created_at NULLS FIRST
+) - 1) // 100 = count(*) OVER () // 200
+"""
+
 USER_BUNDLES = f"""
 SELECT user_id, (n // 100)::INTEGER AS bundle_no, count(*)::INTEGER AS n_items,
        list(struct_pack(item_id, point_id, interaction_type, category_type) ORDER BY n) AS entries
