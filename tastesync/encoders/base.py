@@ -1,17 +1,15 @@
 """What the jobs need from a model, and how an in-process model is run on the executors."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from typing import Protocol
 from uuid import uuid4
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tastesync.encoders.packing import Budgets, embed_packed, image_size, text_size
 from tastesync.functions.images import is_web_image
-from tastesync.operators.matrices import to_lists
-from tastesync.sources.schemas import EMBEDDING
 from tastesync.workers import once_per_worker
 
 
@@ -36,42 +34,40 @@ class Model(Protocol):
     def encode_images(self, images: Sequence[bytes]) -> np.ndarray: ...
 
 
+LoadModel = Callable[[], Model]
+
+
 class ModelEncoder:
-    """An ``Encoder`` for any ``Model``, which each Python worker loads once and keeps."""
+    """An ``Encoder`` for any ``Model``, which each Python worker loads once and keeps.
+
+    The model is called with inputs of similar size, as many as ``budgets`` allow.
+    """
 
-    def __init__(self, load_model: Callable[[], Model], batch_size: int = 64):
+    def __init__(self, load_model: LoadModel, budgets: Budgets = Budgets()):
+        self.budgets = budgets
         self._load_model = load_model
-        self._batch_size = batch_size
         self._name = uuid4().hex
 
     def reads_image(self, content: Column) -> Column:
         return is_web_image(content)
 
     def embed_texts(self, texts: DataFrame) -> DataFrame:
-        return infer(texts, "text", lambda: self._model().encode_texts, self._batch_size)
+        sized = texts.withColumn("size", text_size("text"))
+        return self.embed_text_batches(sized).drop("size", "batch_id")
 
     def embed_images(self, images: DataFrame) -> DataFrame:
-        embedded = infer(images, "content", lambda: self._model().encode_images, self._batch_size)
-        return embedded.drop("content")
+        sized = images.withColumn("size", image_size("content"))
+        return self.embed_image_batches(sized).drop("size", "batch_id")
 
-    def _model(self) -> Model:
-        return once_per_worker(self._name, self._load_model)
+    def embed_text_batches(self, sized: DataFrame) -> DataFrame:
+        """As ``embed_texts`` for rows that have a ``size``, with the ``batch_id`` of each."""
+        rows = sized.withColumn("input", F.col("text"))
+        return embed_packed(rows, "input", lambda: self._model().encode_texts, self.budgets.texts)
 
+    def embed_image_batches(self, sized: DataFrame) -> DataFrame:
+        """As ``embed_images`` for rows that have a ``size``, with the ``batch_id`` of each."""
+        budget = self.budgets.images
+        return embed_packed(sized, "content", lambda: self._model().encode_images, budget)
 
-def infer(
-    rows: DataFrame, column: str, load: Callable[[], Callable[[list], np.ndarray]], batch_size: int
-) -> DataFrame:
-    """Add the ``embedding`` of ``column``, computed in batches by the function ``load`` gives."""
-
-    @F.arrow_udf(EMBEDDING)
-    def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            encode = load()
-            for start in range(0, len(batch), batch_size):
-                inputs = batch[start : start + batch_size].to_pylist()
-                yield to_lists(np.asarray(encode(inputs), dtype=np.float32))
-
-    # Marked nondeterministic so that the optimizer never copies the call into a filter.
-    predicted = rows.withColumn("embedding", predict.asNondeterministic()(column))
-    embedding = F.col("embedding")
-    return predicted.withColumn("embedding", F.when(~F.isnan(embedding[0]), embedding))
+    def _model(self) -> Model:
+        return once_per_worker(self._name, self._load_model)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tastesync.encoders.base import Encoder
 from tastesync.operators.joins import lookup
-from tastesync.operators.spread import task_count
+from tastesync.operators.spread import spread_if_few, task_count
 from tastesync.scratch import checkpoint, materialize
 from tastesync.sources.images import Fetcher, fetch_images, fetch_outcome
 
@@ -19,7 +19,7 @@ def embed_distinct_texts(rows: DataFrame, encoder: Encoder) -> DataFrame:
 def embed_stored_images(responses: DataFrame, encoder: Encoder) -> DataFrame:
     """Embed the good images among ``(url, status, content)`` rows and skip the others."""
     good = responses.where(fetch_outcome(encoder.reads_image) == "ok")
-    embedded = encoder.embed_images(good.repartition(task_count(good)))
+    embedded = encoder.embed_images(spread_if_few(good))
     return embedded.where(F.col("embedding").isNotNull())
 
 

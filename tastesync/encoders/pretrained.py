@@ -10,17 +10,18 @@ from io import BytesIO
 import numpy as np
 
 from tastesync.encoders.base import ModelEncoder
+from tastesync.encoders.packing import Budgets
 
 
 def pretrained_encoder(
-    location: str, batch_size: int = 64, trust_remote_code: bool = False
+    location: str, budgets: Budgets = Budgets(), trust_remote_code: bool = False
 ) -> ModelEncoder:
     """An encoder for the model at ``location``: a folder on every executor, or a hub name.
 
     ``trust_remote_code`` lets the model run its own Python code. Set it only for a model whose
     code you have read.
     """
-    return ModelEncoder(partial(PretrainedModel, location, trust_remote_code), batch_size)
+    return ModelEncoder(partial(PretrainedModel, location, trust_remote_code), budgets)
 
 
 class PretrainedModel:

@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastesync.encoders.base import Encoder
+from tastesync.encoders.base import Encoder, LoadModel, ModelEncoder
 from tastesync.encoders.embedding import embed_distinct_texts, embed_stored_images
+from tastesync.encoders.packing import Budgets, image_size, in_full_tasks, text_size
 from tastesync.encoders.pretrained import pretrained_encoder
-from tastesync.encoders.token_table import TokenTableEncoder
-from tastesync.functions.images import ppm_height, ppm_width
+from tastesync.encoders.token_table import TokenTableEncoder, TokenTableModel
+from tastesync.functions.images import is_ppm, ppm_height, ppm_width
 from tastesync.functions.text import word_count
+from tastesync.scratch import keep, materialize
+from tastesync.sources.images import ImageTest, fetch_outcome
 from tastesync.sources.inputs import Inputs
 
 
@@ -42,5 +45,34 @@ def embed_with_pretrained_model(spark: SparkSession, data_dir: str, model: str)
     return texts.unionByName(images)
 
 
+def encoder_batch_packing(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    load_model: LoadModel | None = None,
+    text_budget: int = 1024,
+    image_budget: int = 16384,
+    is_image: ImageTest = is_ppm,
+) -> DataFrame:
+    """Embed all query texts and stored photos in batches of similar size; each input's batch.
+
+    A batch of several inputs, padded to its largest, stays within the budget in words or pixels.
+    The embeddings are written to ``<out_dir>/embeddings``. The default model is the token table.
+    """
+    inputs = Inputs(spark, data_dir)
+    table = None if load_model else TokenTableModel(inputs["encoder_weights"])
+    encoder = ModelEncoder(load_model or (lambda: table), Budgets(text_budget, image_budget))
+
+    texts = _query_texts(inputs).dropna().distinct().withColumn("size", text_size("text"))
+    texts = encoder.embed_text_batches(in_full_tasks(materialize(texts), text_budget))
+    images = inputs["image_files"].where(fetch_outcome(is_image) == "ok")
+    images = images.select("url", "content", image_size("content").alias("size"))
+    images = encoder.embed_image_batches(in_full_tasks(images, image_budget))
+
+    both = texts.select(F.lit("text"), "*").union(images.select(F.lit("image"), "*"))
+    named = both.toDF("kind", "source", "size", "batch_id", "embedding")
+    return keep(named, out_dir, "embeddings").drop("embedding")
+
+
 def _query_texts(inputs: Inputs) -> DataFrame:
     return inputs["search_queries"].select("text").union(inputs["pin_queries"].select("text"))

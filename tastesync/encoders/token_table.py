@@ -8,16 +8,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastesync.encoders.base import infer
+from tastesync.encoders.packing import CONTEXT_WORDS, Budgets, embed_packed, image_size
 from tastesync.functions.images import is_ppm
 from tastesync.functions.text import words
 from tastesync.functions.vectors import dimension_of, vector_sum
 from tastesync.operators.joins import lookup
 from tastesync.sources import schemas
 
-# The model's context length, in words.
-CONTEXT_WORDS = 77
-
 # A pixel's token names its red, green and blue values, each reduced to four levels.
 COLOUR_LEVELS = 4
 COLOUR_TOKENS = [f"rgb {r} {g} {b}" for r, g, b in product(range(COLOUR_LEVELS), repeat=3)]
@@ -50,7 +47,9 @@ class TokenTableEncoder:
 
     def embed_images(self, images: DataFrame) -> DataFrame:
         encode = partial(_mean_colour_weights, palette=self._palette())
-        return infer(images, "content", lambda: encode, batch_size=1024).drop("content")
+        sized = images.withColumn("size", image_size("content"))
+        embedded = embed_packed(sized, "content", lambda: encode, Budgets().images)
+        return embedded.drop("size", "batch_id")
 
     def _palette(self) -> np.ndarray:
         """The weights of the 64 colour tokens, in the order of ``COLOUR_TOKENS``."""
@@ -59,6 +58,28 @@ class TokenTableEncoder:
         return np.array([known.get(token, [0.0] * self._dimension) for token in COLOUR_TOKENS])
 
 
+class TokenTableModel:
+    """The same model as an in-process ``Model``, for a table of at most ``max_tokens`` rows."""
+
+    def __init__(self, weights: DataFrame, max_tokens: int = 100_000):
+        rows = weights.select("token", "weights").limit(max_tokens + 1).collect()
+        if len(rows) > max_tokens:
+            raise ValueError(f"more than {max_tokens} tokens need a TokenTableEncoder")
+        self._numbers = {token: number for number, (token, _) in enumerate(rows, 1)}
+        unknown = [0.0] * dimension_of(weights, "weights")
+        self._weights = np.array([unknown, *(values for _, values in rows)])
+
+    def encode_texts(self, texts: Sequence[str]) -> np.ndarray:
+        read = [[word.lower() for word in text.split()[:CONTEXT_WORDS]] for text in texts]
+        return np.array([self._of(tokens).sum(axis=0) / max(len(tokens), 1) for tokens in read])
+
+    def encode_images(self, images: Sequence[bytes]) -> np.ndarray:
+        return _mean_colour_weights(images, self._of(COLOUR_TOKENS))
+
+    def _of(self, tokens: Sequence[str]) -> np.ndarray:
+        return self._weights[[self._numbers.get(token, 0) for token in tokens]]
+
+
 def _mean_colour_weights(images: Sequence[bytes], palette: np.ndarray) -> np.ndarray:
     place_values = COLOUR_LEVELS ** np.array([2, 1, 0])
     embeddings = np.empty((len(images), palette.shape[1]))

@@ -9,6 +9,7 @@ import pytest
 
 from tastesync.encoders import queries, sql
 from tastesync.encoders.base import ModelEncoder
+from tastesync.encoders.packing import Budgets
 from tastesync.encoders.pretrained import PretrainedModel
 from tests.support.compare import assert_matches_sql, assert_rows, by_job
 from tests.support.doubles import LengthModel
@@ -43,7 +44,7 @@ def test_token_means_by_hand(spark, tmp_path):
 
 
 def test_a_callers_model_sees_whole_texts_however_they_are_batched(spark, awkward_dir):
-    rows = queries.embed_text(spark, awkward_dir, ModelEncoder(LengthModel, batch_size=2)).collect()
+    rows = queries.embed_text(spark, awkward_dir, ModelEncoder(LengthModel, Budgets(8))).collect()
     assert len(rows) == 9
     assert all(row.embedding == embedding(len(row.text)) for row in rows)
 
