@@ -15,8 +15,8 @@ def take_in_photos(downloads: DataFrame, out_dir: str) -> DataFrame:
     one row per download, as read back, with the format ``unreadable`` for a reject.
     """
     judged = downloads.select("url", "content", F.inline(F.array(photo_header("content"))))
-    readable = F.col("format").isNotNull()
-    photos = keep(judged.where(readable), out_dir, "photos")
-    unreadable = judged.where(~readable).select("url", F.lit("unreadable").alias("reason"))
+    photos = keep(judged.where(F.col("format").isNotNull()), out_dir, "photos")
+    others = downloads.select("url").exceptAll(photos.select("url"))
+    unreadable = others.withColumn("reason", F.lit("unreadable"))
     rejects = keep(unreadable, out_dir, "rejects").withColumnRenamed("reason", "format")
     return photos.drop("content").unionByName(rejects, allowMissingColumns=True)

@@ -3,25 +3,36 @@
 They write under ``out_dir``, by default a new folder on shared storage, never to the inputs.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastesync.functions.images import is_ppm, ppm_height, ppm_width
+from tastesync.functions.images import is_ppm
 from tastesync.functions.keys import present
 from tastesync.functions.metadata import metadata_field
 from tastesync.loads.exchange import EXPORTED_VECTOR, export_item_vectors
-from tastesync.loads.upserts import bulk_upsert, merged, salvage, with_actions
+from tastesync.loads.upserts import (
+    bulk_upsert,
+    load_through_client,
+    merged,
+    rows_written_per_user,
+    salvage,
+    with_actions,
+)
 from tastesync.operators.ranking import first_per_key
 from tastesync.plans.batches import vector_records
 from tastesync.plans.datasets import with_point_vector
 from tastesync.plans.interactions import read_log, wanted_vector_keys, with_ids
-from tastesync.scratch import work_folder
+from tastesync.scratch import keep, work_folder
+from tastesync.sources.crawl import crawl, download, store_photos
 from tastesync.sources.images import Fetcher, ImageTest, fetch_images, table_fetcher
 from tastesync.sources.inputs import Inputs
 from tastesync.sources.json_lines import read_json_lines
+from tastesync.sources.pacing import Fetch, Politeness, Rate
+from tastesync.sources.photo_formats import photo_header
+from tastesync.sources.row_store import ConnectRows
 from tastesync.sources.schemas import (
     PAIR,
     SERVING,
@@ -31,6 +42,7 @@ from tastesync.sources.schemas import (
     VECTOR_KEY,
     struct_of,
 )
+from tastesync.sources.store_scan import ConnectListing, scan_store
 from tastesync.sources.tables import FolderTable
 from tastesync.sources.vector_store import (
     Connect,
@@ -41,6 +53,10 @@ from tastesync.sources.vector_store import (
 )
 from tastesync.sync.sinks import Sinks
 
+ReadBack = Callable[[SparkSession], DataFrame]
+
+_MAX_CATEGORIES = 100_000
+
 
 def user_vector_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert the vector of every saved point into its user's namespace; write the merged table."""
@@ -98,16 +114,10 @@ def image_fetch(
 ) -> DataFrame:
     """Download every image that any table refers to; store the good ones and list the failures.
 
-    Pass ``tastesync.functions.images:is_web_image`` to accept JPEG, PNG, GIF and WebP as well.
-    Only PPM images are measured here; ``take_in_photos`` measures the others.
+    Pass ``tastesync.sources.photo_formats:is_whole_photo`` to accept JPEG and PNG as well.
     """
     inputs = Inputs(spark, data_dir)
-    urls = (
-        inputs["image_rows"]
-        .select("image_location")
-        .union(inputs["item_catalog"].select("image_location"))
-        .union(inputs["search_queries"].select("image_url"))
-    )
+    urls = referenced_urls(inputs)
     images = fetch_images(urls, fetcher or table_fetcher(inputs["image_files"]), is_image)
 
     folder, ok = out_dir or work_folder(spark, "images"), F.col("outcome") == "ok"
@@ -117,10 +127,62 @@ def image_fetch(
     return images.select(
         "url",
         "outcome",
-        ppm_width("content").alias("width"),
-        ppm_height("content").alias("height"),
+        F.inline(F.array(photo_header("content"))),
         F.length("content").cast("long").alias("n_bytes"),
-    )
+    ).drop("format")
+
+
+def image_crawl_paced(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    fetch: Fetch = download,
+    per_second: float = 10.0,
+    burst: int = 10,
+) -> DataFrame:
+    """Crawl every referenced photo within each host's rate, with retries; the log of requests."""
+    politeness = Politeness(Rate(per_second, burst))
+    attempts = crawl(referenced_urls(Inputs(spark, data_dir)), fetch, politeness=politeness)
+    return store_photos(attempts, out_dir).requests
+
+
+def serving_client_load(
+    spark: SparkSession,
+    data_dir: str,
+    connect: ConnectRows,
+    read_back: ReadBack,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Load every clicked or saved pair through the serving store's client; what became of each.
+
+    A pair takes the point of its first row to arrive. A refused bulk call is followed by single
+    inserts. ``read_back(spark)`` gives the store's rows afterwards. The rejects and each user's
+    counts are written under ``out_dir``.
+    """
+    folder = out_dir or work_folder(spark, "load")
+    log = with_ids(read_log(Inputs(spark, data_dir)))
+    batch = first_per_key(log, PAIR, ["received_at", F.asc_nulls_last("point_id")])
+    outcomes = load_through_client(batch, connect, Sinks.at(spark, folder).rejects)
+    keep(rows_written_per_user(outcomes), folder, "rows_written")
+    stored = read_back(spark).groupBy(*PAIR).agg(F.min("point_id").alias("stored_point_id"))
+    return outcomes.join(stored, list(PAIR), "left")
+
+
+def hosted_index_backup(
+    spark: SparkSession, data_dir: str, connect: ConnectListing, out_dir: str | None = None
+) -> DataFrame:
+    """Copy the catalog's categories out of a hosted item index into a table; the vectors copied.
+
+    The store is not asked about any other namespace.
+    """
+    categories = Inputs(spark, data_dir)["item_catalog"].select("category_type").dropna().distinct()
+    names = [name for (name,) in categories.limit(_MAX_CATEGORIES + 1).collect()]
+    if len(names) > _MAX_CATEGORIES:
+        raise ValueError(f"the catalog has more than {_MAX_CATEGORIES} categories")
+    vectors = scan_store(spark, connect, F.col("namespace").isin(names))
+    backup = keep(vectors, out_dir, "item_vectors")
+    listing_id = metadata_field(backup, "listing_id").alias("listing_id")
+    return backup.select(*VECTOR_KEY, "embedding", listing_id)
 
 
 def vector_fetch_custom(
@@ -140,3 +202,15 @@ def vector_fetch_custom(
 def vector_upload_custom(spark: SparkSession, data_dir: str, connect: Connect) -> DataFrame:
     """Upload every collection through a store's client; per user, what was stored and refused."""
     return upload_report(upload_vectors(Inputs(spark, data_dir)["user_vectors"], connect))
+
+
+def referenced_urls(inputs: Inputs) -> DataFrame:
+    """Every distinct non-empty ``url`` of a photo that any input table refers to."""
+    return (
+        inputs["image_rows"]
+        .select(F.col("image_location").alias("url"))
+        .union(inputs["item_catalog"].select("image_location"))
+        .union(inputs["search_queries"].select("image_url"))
+        .where(present("url"))
+        .distinct()
+    )

@@ -1,7 +1,7 @@
 """What the bulk loads return, stated in DuckDB SQL. The tests compare the jobs with it."""
 
 from tastesync.encoders.sql import GOOD_IMAGES
-from tastesync.plans.sql import POINT_EMBEDDINGS, WANTED_VECTOR_KEYS
+from tastesync.plans.sql import INTERACTION_LOG, POINT_EMBEDDINGS, WANTED_VECTOR_KEYS
 
 UPSERTED_USER_VECTORS = f"""
 WITH batch AS (
@@ -80,3 +80,29 @@ SELECT namespace AS user_id, count(*) AS n_calls, sum(if(refused, 0, size))::BIG
        sum(if(refused, size, 0))::BIGINT AS n_refused, NOT bool_or(refused) AS succeeded
 FROM calls GROUP BY namespace
 """
+
+# For a store that refuses null and empty points.
+CLIENT_LOAD_OUTCOMES = f"""
+WITH batch AS (
+    SELECT user_id, item_id, point_id FROM ({INTERACTION_LOG}) WHERE user_id <> '' AND item_id <> ''
+    QUALIFY row_number() OVER (
+        PARTITION BY user_id, item_id ORDER BY received_at, point_id NULLS LAST
+    ) = 1
+),
+calls AS (
+    SELECT *, (row_number() OVER (PARTITION BY user_id ORDER BY item_id) - 1) // 100 AS call_no,
+           coalesce(point_id, '') = '' AS is_bad
+    FROM batch
+),
+old AS (SELECT user_id, item_id, min(point_id) AS old_point, TRUE AS held FROM serving GROUP BY ALL)
+SELECT user_id, item_id, point_id,
+       CASE WHEN NOT bool_or(is_bad) OVER (PARTITION BY user_id, call_no) THEN 'upserted'
+            WHEN is_bad THEN 'invalid' WHEN held THEN 'exists' ELSE 'inserted' END AS outcome,
+       if(outcome IN ('upserted', 'inserted'), point_id, old_point) AS stored_point_id
+FROM calls LEFT JOIN old USING (user_id, item_id)
+"""
+
+VECTORS_OF_CATALOG_CATEGORIES = """
+SELECT namespace, v.id, embedding, metadata.listing_id AS listing_id
+FROM item_vectors AS v SEMI JOIN item_catalog ON category_type = namespace
+"""

@@ -6,13 +6,13 @@ The payload is a stored embedding, a text or an image.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastesync.functions.images import is_ppm
 from tastesync.functions.keys import derived_id
 from tastesync.functions.metadata import stamped_metadata
 from tastesync.functions.text import word_count
 from tastesync.operators.joins import lookup, without
 from tastesync.operators.ranking import first_per_key
 from tastesync.sources.images import Fetcher, ImageTest, fetch_images
+from tastesync.sources.photo_formats import is_whole_photo
 from tastesync.sources.schemas import PAIR
 
 # Where a categorized interaction expects its vector: the category is the namespace.
@@ -64,7 +64,7 @@ def text_points(rows: DataFrame, word_threshold: int) -> DataFrame:
 
 
 def image_points(
-    rows: DataFrame, serving: DataFrame, fetcher: Fetcher, is_image: ImageTest = is_ppm
+    rows: DataFrame, serving: DataFrame, fetcher: Fetcher, is_image: ImageTest = is_whole_photo
 ) -> DataFrame:
     """The unserved rows whose photo could be fetched, as points, with the photo as ``content``.
 

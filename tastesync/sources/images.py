@@ -14,11 +14,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastesync.functions.images import is_ppm
 from tastesync.functions.keys import present
 from tastesync.operators.spread import task_count
 from tastesync.scratch import materialize
 from tastesync.sources import schemas
+from tastesync.sources.photo_formats import is_whole_photo
 
 Fetcher = Callable[[DataFrame], DataFrame]
 ImageTest = Callable[[Column], Column]
@@ -30,7 +30,9 @@ HTTP_OK = 200
 TOO_LARGE = -413
 
 
-def fetch_images(urls: DataFrame, fetcher: Fetcher, is_image: ImageTest = is_ppm) -> DataFrame:
+def fetch_images(
+    urls: DataFrame, fetcher: Fetcher, is_image: ImageTest = is_whole_photo
+) -> DataFrame:
     """Fetch each distinct non-empty value of the one-column table ``urls`` once.
 
     Returns ``url``, ``outcome`` and ``content``, which is null unless the outcome is ``ok``. The
@@ -42,7 +44,7 @@ def fetch_images(urls: DataFrame, fetcher: Fetcher, is_image: ImageTest = is_ppm
     return materialize(answers.select("url", "outcome", content.alias("content")))
 
 
-def fetch_outcome(is_image: ImageTest = is_ppm) -> Column:
+def fetch_outcome(is_image: ImageTest = is_whole_photo) -> Column:
     """``ok``, ``unreachable``, ``too_large``, ``http_error`` or ``bad_image``, for an answer."""
     return (
         F.when(F.col("status").isNull(), "unreachable")

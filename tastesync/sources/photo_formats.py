@@ -37,6 +37,11 @@ def photo_header(content: ColumnOrName) -> Column:
     return F.when(is_ppm(content), ppm).otherwise(compressed)
 
 
+def is_whole_photo(content: ColumnOrName) -> Column:
+    """True for a JPEG, PNG or PPM file that is neither cut off nor damaged. Never null."""
+    return photo_header(content).isNotNull()
+
+
 def _headers(contents: pa.Array) -> pa.Array:
     return pa.array([_header(content.as_py() or b"") for content in contents], _HEADER)
 
