@@ -94,17 +94,30 @@ def repair_mix_ups(sinks: Sinks, log: DataFrame, item_vectors: DataFrame) -> Dat
     repaired = vectors.select(*USER_POINT, "embedding", "metadata").toDF(*stored.columns)
     sinks.user_vectors.replace(without(stored, repaired, VECTOR_KEY).unionByName(repaired))
 
+    written = sinks.user_vectors.read().toDF(*USER_POINT, "embedding", "metadata")
+    stored_vectors = written.join(vectors.select(*USER_POINT, "old_item_id"), list(USER_POINT))
+    stored_vectors = stored_vectors.select("*", "metadata.item_id", "metadata.listing_id")
+    stored_ledger = _read_back(ledger, sinks.ledger.read().withColumnRenamed("id", "point_id"))
+
     def report(sink: str, rows: DataFrame, *more: str) -> DataFrame:
         shared = (F.lit(sink).alias("sink"), *USER_POINT, "old_item_id", "item_id")
         return rows.select(*shared, *more)
 
     return (
-        report("user_vectors", vectors, "metadata.listing_id", "embedding")
-        .unionByName(report("ledger", ledger.where("changed"), "listing_id"), True)
-        .unionByName(report("serving", serving.where("changed")), True)
+        report("user_vectors", stored_vectors, "listing_id", "embedding")
+        .unionByName(report("ledger", stored_ledger, "listing_id"), True)
+        .unionByName(report("serving", _read_back(serving, sinks.serving.read())), True)
     )
 
 
+def _read_back(planned: DataFrame, written: DataFrame) -> DataFrame:
+    """The changed rows of a table without a key, as far as the ``written`` table holds them."""
+    row = F.struct(*written.columns).alias("row")
+    changed = planned.where("changed").select(row, "old_item_id")
+    found = lookup(changed, written.select(row).distinct(), ["row"])
+    return found.select("row.*", "old_item_id")
+
+
 def _with_right_item(rows: DataFrame, logged: DataFrame) -> DataFrame:
     """Correct ``item_id``, and add ``old_item_id`` and the flags ``complete`` and ``changed``."""
     least = logged.groupBy(*USER_POINT).agg(F.min("item_id").alias("least_item"))

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tastesync.encoders.base import Encoder
 from tastesync.encoders.token_table import TokenTableEncoder
-from tastesync.functions.time import utc_now
-from tastesync.maintenance import collections, faulty_runs, item_index, ledger
+from tastesync.functions.time import moment, utc_now
+from tastesync.maintenance import collections, faulty_runs, item_index, ledger, rebuild
 from tastesync.plans.interactions import read_log
 from tastesync.scratch import work_folder
 from tastesync.sources import schemas
@@ -18,6 +18,7 @@ from tastesync.sources.images import Fetcher, table_fetcher
 from tastesync.sources.inputs import Inputs
 from tastesync.sources.schemas import PAIR, VECTOR_KEY
 from tastesync.sources.tables import FolderTable
+from tastesync.sources.vector_store import ConnectClient
 from tastesync.sync.sinks import SINK_NAMES, Sinks
 
 
@@ -28,6 +29,23 @@ def serving_repair(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return sinks.serving.replace(sinks.serving.read()).join(added, list(PAIR), "left_semi")
 
 
+def collection_rebuild_changes(
+    spark: SparkSession, data_dir: str, connect: ConnectClient, out_dir: str | None = None
+) -> DataFrame:
+    """Rebuild the item collections from the full logs, and send a store only what differs.
+
+    Returns the change set, which is written to ``<out_dir>/changes`` before any of it is applied.
+    """
+    inputs = Inputs(spark, data_dir)
+    sinks, vectors = Sinks.copied(inputs, out_dir, "user_vectors", "ledger"), inputs["item_vectors"]
+    pairs = rebuild.rebuilt_pairs(read_log(inputs), inputs["item_catalog"], vectors)
+    changes = rebuild.record_changes(sinks, pairs, vectors)
+    rebuild.apply_rebuild(sinks, pairs, changes, connect, moment(utc_now()))
+    return changes.select(
+        *VECTOR_KEY, "action", "metadata.item_id", "metadata.listing_id", "embedding"
+    )
+
+
 def ledger_compaction(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rewrite the ledger with one row per published vector; the new ledger."""
     sinks = Sinks.copied(Inputs(spark, data_dir), out_dir, "ledger")

@@ -1,7 +1,7 @@
 """What the maintenance jobs return, stated in DuckDB SQL. The tests compare the jobs with it."""
 
 from tastesync.encoders.sql import IMAGE_EMBEDDINGS, TEXT_EMBEDDINGS, WORDS_OF_TEXT
-from tastesync.plans.sql import POINT_EMBEDDINGS
+from tastesync.plans.sql import PAIRS_NOT_DONE, POINT_EMBEDDINGS
 
 RESTORED_SERVING_ROWS = """
 SELECT user_id, item_id, id AS point_id
@@ -227,3 +227,31 @@ UNION ALL
 SELECT listing_id, namespace, 'title', embedding
 FROM missing ANTI JOIN photos USING (url) JOIN ({TEXT_EMBEDDINGS}) USING (text)
 """
+
+REBUILT_PAIRS = f"""
+SELECT user_id, item_id, point_id, embedding, metadata
+FROM (WITH done AS (FROM ledger LIMIT 0) {PAIRS_NOT_DONE})
+JOIN item_vectors ON namespace = category_type AND id = point_id
+WHERE user_id <> '' AND item_id <> '' AND metadata.listing_id <> ''
+QUALIFY row_number() OVER (
+    PARTITION BY user_id, metadata.listing_id ORDER BY interaction_type, item_id
+) = 1
+"""
+
+REBUILD_CHANGES = f"""
+WITH targets AS (
+    SELECT user_id AS namespace, point_id AS id, embedding, struct_insert(
+        metadata, user_id := user_id, item_id := item_id, query_id := NULL::TEXT, text := NULL::TEXT
+    ) AS metadata
+    FROM ({REBUILT_PAIRS})
+    QUALIFY row_number() OVER (PARTITION BY user_id, point_id ORDER BY item_id) = 1
+)
+SELECT namespace, id,
+       CASE WHEN s.id IS NULL THEN 'insert'
+            WHEN t.id IS NULL THEN if(s.metadata.query_id IS NULL, 'delete', NULL)
+            WHEN t.embedding <> s.embedding OR t.metadata IS DISTINCT FROM s.metadata THEN 'replace'
+       END AS action,
+       t.metadata.item_id, t.metadata.listing_id, t.embedding
+FROM targets AS t FULL JOIN user_vectors AS s USING (namespace, id)
+WHERE action IS NOT NULL
+"""
