@@ -4,16 +4,19 @@ import json
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable
 from datetime import datetime
+from pkgutil import resolve_name
 from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
 
 from tastesync.cli import options
+from tastesync.functions.time import moment, utc_now
 from tastesync.loads.exchange import export_item_vectors, load_ledger_lines
 from tastesync.loads.upserts import load_serving
-from tastesync.maintenance import collections, faulty_runs, ledger
+from tastesync.maintenance import collections, faulty_runs, ledger, rebuild
 from tastesync.plans.interactions import read_log
 from tastesync.sources.inputs import Inputs
+from tastesync.sources.shards import ShardedVectors
 from tastesync.sync.publisher import Publisher
 from tastesync.sync.sinks import SINK_NAMES, Sinks
 
@@ -55,6 +58,16 @@ def add_commands(commands: Any) -> None:
     load = _add_task(tasks, load_ledger)
     load.add_argument("--lines", metavar="DIR", required=True)
     load.add_argument("--label", help="a name for the delivery; it is loaded only once")
+    shard = _add_task(tasks, shard_vectors)
+    shard.add_argument("--to", metavar="DIR", required=True)
+    shard.add_argument("--id-buckets", type=int, default=256, help="per category, for a new DIR")
+    _add_task(tasks, rebuild_collections).add_argument(
+        "--vector-client",
+        metavar="MODULE:FUNCTION",
+        type=resolve_name,
+        required=True,
+        help="`with FUNCTION()` gives an object that can upsert and delete vectors",
+    )
 
 
 def import_sinks(run: Run) -> dict:
@@ -87,6 +100,21 @@ def export_vectors(run: Run) -> None:
     export_item_vectors(run.sinks.user_vectors.read(), run.arguments.to)
 
 
+def shard_vectors(run: Run) -> dict:
+    """Add the input table item_vectors, all or only the new ones, to a sharded index."""
+    shards = ShardedVectors(run.sinks.spark, run.arguments.to, run.arguments.id_buckets)
+    return {"vectors_added": shards.add(run.inputs["item_vectors"]).count()}
+
+
+def rebuild_collections(run: Run) -> dict:
+    """Rebuild the item collections from the full logs, and send the store only what differs."""
+    vectors = run.inputs.read("item_vectors", keep_extra=True)
+    pairs = rebuild.rebuilt_pairs(read_log(run.inputs), run.inputs["item_catalog"], vectors)
+    changes = rebuild.record_changes(run.sinks, pairs, vectors)
+    rebuild.apply_rebuild(run.sinks, pairs, changes, run.arguments.vector_client, moment(utc_now()))
+    return dict(sorted(changes.groupBy("action").count().collect()))
+
+
 def repair_serving(run: Run) -> dict:
     """Serve the pairs that have a ledger row and a vector but no serving row."""
     return {"rows_added": ledger.repair_serving(run.sinks).count()}

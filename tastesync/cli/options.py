@@ -1,5 +1,6 @@
 """The groups of options that several commands share, and the objects that they describe."""
 
+import math
 import os
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable
@@ -11,12 +12,15 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from tastesync.encoders.base import Encoder, ModelEncoder
+from tastesync.encoders.packing import Budgets
 from tastesync.encoders.pretrained import pretrained_encoder
 from tastesync.encoders.token_table import TokenTableEncoder
 from tastesync.sources import schemas
+from tastesync.sources.crawl import paced_fetcher
 from tastesync.sources.images import Fetcher, http_get, table_fetcher, web_fetcher
 from tastesync.sources.inputs import Inputs, Source
 from tastesync.sources.jdbc import HEX_BORDERS, JdbcTable
+from tastesync.sources.pacing import Politeness, Rate
 from tastesync.sync.sinks import LAYOUTS, Sinks
 
 Command = Callable[[SparkSession, Namespace], None]
@@ -64,6 +68,12 @@ def inputs_from(spark: SparkSession, arguments: Namespace) -> Inputs:
 def add_sink_options(parser: ArgumentParser) -> None:
     group = parser.add_argument_group("sinks")
     group.add_argument("--sinks", metavar="DIR", required=True, help="the folder of the sinks")
+    group.add_argument(
+        "--key-buckets",
+        type=int,
+        metavar="N",
+        help="index the keys of the ledger and the serving table in N buckets, to save shuffles",
+    )
     group.add_argument(
         "--serving-jdbc",
         nargs=2,
@@ -88,7 +98,7 @@ def add_sink_options(parser: ArgumentParser) -> None:
 
 
 def sinks_from(spark: SparkSession, arguments: Namespace) -> Sinks:
-    sinks = Sinks.at(spark, arguments.sinks)
+    sinks = replace(Sinks.at(spark, arguments.sinks), key_buckets=arguments.key_buckets)
     if not arguments.serving_jdbc:
         return sinks
     options = dict(arguments.serving_option)
@@ -113,13 +123,18 @@ def add_model_options(parser: ArgumentParser) -> None:
     group.add_argument(
         "--trust-remote-code", action="store_true", help="let the pretrained model run its code"
     )
+    for kind, unit in (("text", "words"), ("image", "pixels or compressed bytes")):
+        default = getattr(Budgets, f"{kind}s")
+        about = f"the most {unit} in one padded batch of a model"
+        group.add_argument(f"--{kind}-budget", type=int, default=default, help=about)
 
 
 def encoder_from(inputs: Inputs, arguments: Namespace) -> Encoder:
+    budgets = Budgets(arguments.text_budget, arguments.image_budget)
     if arguments.model:
-        return pretrained_encoder(arguments.model, trust_remote_code=arguments.trust_remote_code)
+        return pretrained_encoder(arguments.model, budgets, arguments.trust_remote_code)
     if arguments.model_factory:
-        return ModelEncoder(arguments.model_factory)
+        return ModelEncoder(arguments.model_factory, budgets)
     return TokenTableEncoder(inputs["encoder_weights"])
 
 
@@ -133,14 +148,24 @@ def add_fetcher_option(parser: ArgumentParser) -> None:
     parser.add_argument(
         "--max-image-bytes", type=int, help="reject larger downloads as too_large; default: none"
     )
+    parser.add_argument(
+        "--host-rate",
+        type=float,
+        default=Rate().per_second,
+        help="the most requests a second to one host, with retries; 0 for no limit and no retries",
+    )
 
 
 def fetcher_from(inputs: Inputs, arguments: Namespace) -> Fetcher:
     if arguments.fetcher == "table":
         return table_fetcher(inputs["image_files"])
     if arguments.fetcher == "web":
-        return web_fetcher(partial(http_get, max_bytes=arguments.max_image_bytes))
-    return web_fetcher(resolve_name(arguments.fetcher))
+        get = partial(http_get, max_bytes=arguments.max_image_bytes)
+    else:
+        get = resolve_name(arguments.fetcher)
+    if not arguments.host_rate:
+        return web_fetcher(get)
+    return paced_fetcher(get, Politeness(Rate(arguments.host_rate, math.ceil(arguments.host_rate))))
 
 
 def _setting(text: str) -> tuple[str, str]:

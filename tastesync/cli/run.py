@@ -9,20 +9,28 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from tastesync.cli import options
+from tastesync.encoders.base import LoadModel
+from tastesync.loads.queries import ReadBack
 from tastesync.registry import folder_jobs
 from tastesync.sources.images import ImageTest
-from tastesync.sources.vector_store import Connect, Lookup
+from tastesync.sources.pacing import Fetch
+from tastesync.sources.row_store import ConnectRows
+from tastesync.sources.store_scan import ConnectListing
+from tastesync.sources.vector_store import Connect, ConnectClient, Lookup
+
+_CLIENTS = (Lookup, Connect, ConnectClient, ConnectListing, ConnectRows, Fetch)
 
 # A job's parameters of these types become options of its command. A function is given as
 # MODULE:FUNCTION.
 _PARSERS = {
+    bool: lambda text: text.lower() == "true",
     int: int,
     int | None: int,
     float: float,
     datetime: datetime.fromisoformat,
     str: str,
     str | None: str,
-    **dict.fromkeys((Lookup, Connect, ImageTest), resolve_name),
+    **dict.fromkeys((*_CLIENTS, ImageTest, LoadModel | None, ReadBack), resolve_name),
 }
 
 

@@ -7,26 +7,38 @@ from datetime import datetime
 from pkgutil import resolve_name
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tastesync.cli import options
 from tastesync.plans.interactions import CLICK, SAVE, interaction_log
 from tastesync.sources import schemas
+from tastesync.sources.calls import RetryPolicy
+from tastesync.sources.inputs import Inputs
+from tastesync.sources.shards import ShardedVectors
 from tastesync.sources.vector_store import found_by
 from tastesync.sync import jobs
+from tastesync.sync.delta import DeltaSync
 from tastesync.sync.publisher import Publisher
 from tastesync.sync.sinks import SINK_NAMES
 
 
 def add_commands(commands: Any) -> None:
     items = _add_sync(commands, "sync-items", sync_items)
-    items.add_argument(
+    source = items.add_mutually_exclusive_group()
+    source.add_argument(
+        "--vector-shards", metavar="DIR", help="read item vectors from `maintain shard-vectors`"
+    )
+    source.add_argument(
         "--vector-lookup",
         metavar="MODULE:FUNCTION",
         type=resolve_name,
         help="get item vectors from FUNCTION(namespace, ids) instead of scanning item_vectors",
     )
 
+    delta = _add_sync(commands, "sync-delta", sync_delta)
+    delta.add_argument("--run-no", type=int, required=True, help="from 1; repeat a failed one")
+    delta.add_argument("--shards", type=int, default=256, help="for the first run's new tables")
+
     queries = _add_sync(commands, "sync-queries", sync_queries)
     queries.add_argument("--log", required=True, choices=("search_queries", "pin_queries"))
     queries.add_argument("--pin-column", required=True, help="the log's column for the picture")
@@ -43,16 +55,30 @@ def add_commands(commands: Any) -> None:
 def sync_items(spark: SparkSession, arguments: Namespace) -> None:
     """Publish the vector of every newly clicked or saved item."""
     inputs = options.inputs_from(spark, arguments)
-    log = interaction_log(*(inputs.read(name, *schemas.PAIR, "point_id") for name in (CLICK, SAVE)))
-    catalog = inputs.read("item_catalog", "id", "category_type")
+    log, catalog = _log_and_catalog(inputs)
     if arguments.vector_lookup:
-        vectors = found_by(arguments.vector_lookup)
+        vectors = found_by(arguments.vector_lookup, _retries_from(arguments))
+    elif arguments.vector_shards:
+        shards = ShardedVectors(spark, arguments.vector_shards)
+        if not shards.last_delivery():
+            raise SystemExit(f"{arguments.vector_shards} holds no sharded vectors")
+        vectors = shards.fetch
     else:
         vectors = inputs.source("item_vectors").read(spark, schemas.LISTED_VECTORS, keep_extra=True)
     run = jobs.sync_items(log, catalog, vectors, _publisher_from(spark, arguments))
     print(json.dumps(asdict(run.summary)))
 
 
+def sync_delta(spark: SparkSession, arguments: Namespace) -> None:
+    """Publish from inputs that hold only what is new, and keep other pairs on a waiting list."""
+    inputs = options.inputs_from(spark, arguments)
+    sync = DeltaSync(spark, f"{arguments.sinks.rstrip('/')}/waitlist", arguments.shards)
+    publisher = _publisher_from(spark, arguments)
+    new_rows = *_log_and_catalog(inputs), inputs["item_vectors"]
+    changes = sync.run(arguments.run_no, *new_rows, publisher)
+    print(json.dumps(dict(sorted(changes.groupBy("state").count().collect()))))
+
+
 def sync_queries(spark: SparkSession, arguments: Namespace) -> None:
     """Embed and publish the text of unprocessed queries."""
     inputs = options.inputs_from(spark, arguments)
@@ -95,9 +121,36 @@ def _add_sync(commands: Any, name: str, command: options.Command) -> ArgumentPar
         type=resolve_name,
         help="first upload the vectors through the writer that `with FUNCTION()` gives",
     )
+    parser.add_argument(
+        "--serving-client",
+        metavar="MODULE:FUNCTION",
+        type=resolve_name,
+        help="if the serving table refuses a batch, offer its rows to `with FUNCTION()`",
+    )
+    parser.add_argument(
+        "--attempts", type=int, default=RetryPolicy.attempts, help="tries of a call in an outage"
+    )
+    parser.add_argument(
+        "--cool-down", type=float, default=RetryPolicy.cool_down, help="seconds before a last try"
+    )
     return parser
 
 
+def _log_and_catalog(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
+    log = interaction_log(*(inputs.read(name, *schemas.PAIR, "point_id") for name in (CLICK, SAVE)))
+    return log, inputs.read("item_catalog", "id", "category_type")
+
+
+def _retries_from(arguments: Namespace) -> RetryPolicy:
+    return RetryPolicy(attempts=arguments.attempts, cool_down=arguments.cool_down)
+
+
 def _publisher_from(spark: SparkSession, arguments: Namespace) -> Publisher:
-    sinks = options.sinks_from(spark, arguments)
-    return Publisher(sinks, arguments.run_time, arguments.stop_after, arguments.vector_store)
+    return Publisher(
+        options.sinks_from(spark, arguments),
+        arguments.run_time,
+        arguments.stop_after,
+        arguments.vector_store,
+        arguments.serving_client,
+        _retries_from(arguments),
+    )
