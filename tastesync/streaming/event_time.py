@@ -5,7 +5,6 @@ looks only at the row, so the result is the same whenever and in whatever order
 """
 
 from abc import abstractmethod
-from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -62,7 +61,7 @@ class EventJob(StreamJob):
         # Staged under the label, so that a rerun does not take its own events for repeats.
         staged = WriteSeries(self.spark, f"{self.folder}/new_events").add(unseen, "batch", label)
         events = self.spark.read.schema(EVENTS).parquet(staged.path)
-        by_day = events.withColumn("day", _day(F.col("created_at"))).hint("rebalance", "day")
+        by_day = events.withColumn("day", day_of(F.col("created_at"))).hint("rebalance", "day")
         by_day.write.partitionBy("day").parquet(f"{self.folder}/history", mode="append")
         self.revise(events, label)
 
@@ -71,23 +70,22 @@ class EventJob(StreamJob):
 
     def history_around(self, events: DataFrame, margin: int = 0) -> DataFrame:
         """The history of the days within ``margin`` days of the events. Rows may repeat."""
-        days = events.agg(F.collect_set(_day(F.col("created_at")))).first()[0]
-        wanted = {day + shift for day in days for shift in range(-margin, margin + 1)}
-        return self._history(wanted.__contains__)
+        return self.history_on(events.select(days_around(F.col("created_at"), margin, margin)))
 
-    def history_since(self, rows: DataFrame, time: Column) -> DataFrame:
-        """The history from the day of the earliest ``time`` on. Rows may repeat."""
-        first = rows.agg(F.min(_day(time))).first()[0]
-        return self._history(lambda day: first is not None and day >= first)
-
-    def _history(self, wanted: Callable[[int], bool]) -> DataFrame:
+    def history_on(self, days: DataFrame) -> DataFrame:
+        """The history of every ``day`` that a table names. Rows may repeat."""
+        wanted = {f"day={day}" for day in days.agg(F.collect_set("day")).first()[0]}
         folder = Folder(self.spark, f"{self.folder}/history")
-        days = (name.removeprefix("day=") for name in folder.names() if name.startswith("day="))
-        paths = [f"{folder.path}/day={day}" for day in days if wanted(int(day))]
+        paths = [f"{folder.path}/{name}" for name in folder.names() if name in wanted]
         if not paths:
             return empty_table(self.spark, EVENTS)
         return self.spark.read.schema(EVENTS).parquet(*paths)
 
 
-def _day(time: Column) -> Column:
+def day_of(time: Column) -> Column:
     return F.unix_date(time.cast("date"))
+
+
+def days_around(time: Column, before: int, after: int) -> Column:
+    """One row for each ``day`` from some days before that of ``time`` to some days after it."""
+    return F.explode(F.sequence(day_of(time) - before, day_of(time) + after)).alias("day")

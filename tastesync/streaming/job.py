@@ -23,6 +23,11 @@ _SETTINGS = {
 }
 
 
+def batch_number(label: str) -> int:
+    """The number, from 1, of the micro-batch whose writes carry this label."""
+    return int(label.rpartition("-")[2]) + 1
+
+
 class StreamJob(ABC):
     """A streaming query whose checkpoint and tables lie under ``folder``.
 

@@ -9,10 +9,12 @@ from tastesync.functions.vectors import dimension_of, divided, vector_sum
 from tastesync.operators.joins import lookup
 from tastesync.plans.datasets import point_embeddings
 from tastesync.plans.interactions import CLICK, SAVE, interaction_log, with_point
+from tastesync.sources.inputs import Inputs
 from tastesync.sources.schemas import COUNT, PAIR, TEXT, TIME, USER_POINT, struct_of
+from tastesync.sources.shards import ShardedTable
 from tastesync.sources.tables import FolderTable
 from tastesync.streaming.distinct import first_sightings, without_repeats
-from tastesync.streaming.job import StreamJob, Streams
+from tastesync.streaming.job import StreamJob, Streams, batch_number
 
 
 class DistinctInteractions(StreamJob):
@@ -107,28 +109,33 @@ class VectorWaits(StreamJob):
 
     A click may wait without limit, and a popular point has very many. So the waiting clicks lie
     in a table, not in the state of a stream-to-stream join, which would keep them in one task.
+    Clicks and arrivals are sharded by point, and a micro-batch reads the shards of its own points.
     """
 
     streamed = (CLICK, "item_vectors")
 
+    def __init__(self, inputs: Inputs, folder: str, n_shards: int = 256):
+        super().__init__(inputs, folder)
+        schema = struct_of(user_id=TEXT, point_id=TEXT, seen_at=TIME)
+        self._clicks, self._arrivals = (
+            ShardedTable(self.spark, f"{folder}/{name}", schema, {"point_id": n_shards})
+            for name in ("clicks", "arrivals")
+        )
+
     def changes(self, streams: Streams) -> DataFrame:
         """The earliest time per user and point; a vector's arrival is a row without a user."""
         clicks = streams[CLICK].where(present(*USER_POINT)).select(*USER_POINT, "received_at")
         vectors = streams["item_vectors"].select(F.lit(None), "id", "metadata.created_at")
-        # In a struct null is the least value, and a null time means "there from the start".
-        earliest = F.min(F.struct("received_at"))["received_at"]
-        return clicks.union(vectors).groupBy(*USER_POINT).agg(earliest.alias("seen_at"))
+        return _earliest(clicks.union(vectors).withColumnRenamed("received_at", "seen_at"))
 
     def apply(self, changes: DataFrame, label: str) -> None:
-        schema = struct_of(user_id=TEXT, point_id=TEXT, seen_at=TIME)
-        first_seen = self.working_table("first_seen", schema, USER_POINT)
-        first_seen.upsert(changes, label)
-
-        known, is_click = first_seen.read(), F.col("user_id").isNotNull()
-        new_vectors = changes.where(~is_click).select("point_id")
-        released = lookup(known.where(is_click), new_vectors, ["point_id"], "left_semi")
-        clicks = released.unionByName(changes.where(is_click)).distinct()
-        vectors = known.where(~is_click).select("point_id", F.col("seen_at").alias("indexed_at"))
+        is_click = F.col("user_id").isNotNull()
+        new_clicks = self._clicks.add(changes.where(is_click), batch_number(label))
+        new_vectors = self._arrivals.add(changes.where(~is_click), batch_number(label))
+
+        clicks = _earliest(self._clicks.at(new_vectors).unionByName(new_clicks))
+        arrivals = _earliest(self._arrivals.at(changes))
+        vectors = arrivals.select("point_id", F.col("seen_at").alias("indexed_at"))
         ready_at = F.greatest("seen_at", "indexed_at")
         matched = lookup(clicks, vectors, ["point_id"]).select(
             *USER_POINT,
@@ -146,3 +153,9 @@ class VectorWaits(StreamJob):
             user_id=TEXT, point_id=TEXT, clicked_at=TIME, ready_at=TIME, waited=BooleanType()
         )
         return self.table("matches", schema, USER_POINT)
+
+
+def _earliest(sightings: DataFrame) -> DataFrame:
+    """In a struct null is the least value, and a null time means "there from the start"."""
+    earliest = F.min(F.struct("seen_at"))["seen_at"]
+    return sightings.groupBy(*USER_POINT).agg(earliest.alias("seen_at"))

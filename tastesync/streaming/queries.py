@@ -39,10 +39,14 @@ def stream_photo_search_vectors(
 
 
 def stream_vector_wait(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    deliveries: int = 2,
+    n_shards: int = 8,
 ) -> DataFrame:
     """Hold each click until its item vector is indexed; when each pair became ready."""
-    return replay(VectorWaits(*_places(spark, data_dir, out_dir)), deliveries)
+    return replay(VectorWaits(*_places(spark, data_dir, out_dir), n_shards), deliveries)
 
 
 def stream_distinct_interactions(

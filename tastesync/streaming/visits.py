@@ -2,47 +2,52 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from tastesync.functions.time import EPOCH, moment, seconds_between
-from tastesync.operators.joins import keys_of, lookup
+from tastesync.operators.joins import flag_members, keys_of, lookup, without
 from tastesync.operators.ordered import previous_values
-from tastesync.operators.ranking import first_per_key
 from tastesync.plans.interactions import CLICK, SAVE
 from tastesync.scratch import materialize
 from tastesync.sources.schemas import COUNT, PAIR, TEXT, TIME, struct_of
 from tastesync.sources.tables import FolderTable
-from tastesync.streaming.event_time import EventJob, event_counts
+from tastesync.streaming.event_time import EVENTS, EventJob, day_of, days_around, event_counts
 
 SESSION_GAP = timedelta(minutes=30)
 CLICK_TO_SAVE = timedelta(hours=24)
 
 
-def sessions_of(events: DataFrame, gap: timedelta) -> DataFrame:
-    """Cut each user's events into sessions wherever more than ``gap`` passes.
+def session_starts(events: DataFrame, gap: timedelta) -> DataFrame:
+    """For each user and time ``slot`` with events: when its session ``started_at``.
 
     No session can end inside a time slot as long as the gap. So the events are first reduced to
     slots, and only those are put in order: at most one per slot, however busy the user is.
     """
-    slot = F.floor(seconds_between(moment(EPOCH), "created_at") / int(gap.total_seconds()))
-    slotted = events.withColumn("slot", slot)
-    spans = slotted.groupBy("user_id", "slot").agg(
+    spans = events.groupBy("user_id", _slot(gap)).agg(
         F.min("created_at").alias("first"), F.max("created_at").alias("last")
     )
     in_order = Window.partitionBy("user_id").orderBy("slot")
     continues = F.col("first") - F.lag("last").over(in_order) <= F.lit(gap)
-    starts = spans.withColumn("opens_at", F.when(continues, None).otherwise(F.col("first"))).select(
+    return spans.withColumn("opens_at", F.when(continues, None).otherwise(F.col("first"))).select(
         "user_id", "slot", F.max("opens_at").over(in_order).alias("started_at")
     )
+
+
+def sessions_of(events: DataFrame, gap: timedelta, *more: Column) -> DataFrame:
+    """Cut each user's events into sessions wherever more than ``gap`` passes.
+
+    ``more`` are further aggregates over each session's events.
+    """
     return (
-        lookup(slotted, starts, ["user_id", "slot"])
+        lookup(events.select("*", _slot(gap)), session_starts(events, gap), ["user_id", "slot"])
         .groupBy("user_id", "started_at")
         .agg(
             F.max("created_at").alias("ended_at"),
             *event_counts(),
             F.count_distinct("item_id").alias("n_items"),
+            *more,
         )
     )
 
@@ -51,39 +56,50 @@ class UserSessions(EventJob):
     """Keeps every user's browsing sessions, open ones included.
 
     A late event can move a session's start or merge it into an earlier one. Its old row is then
-    marked ``superseded``.
+    marked ``superseded``. A micro-batch recomputes its sessions from the days that they span, and
+    does not read the table of sessions.
     """
 
     _KEY = ("user_id", "started_at")
 
     def revise(self, events: DataFrame, label: str) -> None:
-        first_new = events.groupBy("user_id").agg(F.min("created_at").alias("since"))
-        reopened = (
-            self.result()
-            .join(first_new, "user_id")
-            .where(F.col("since") - F.col("ended_at") <= F.lit(SESSION_GAP))
-            .drop("since")
-        )
-        starts = first_new.union(reopened.select(*self._KEY))
-        redo = materialize(starts.groupBy("user_id").agg(F.min("since").alias("since")))
-        history = lookup(self.history_since(redo, F.col("since")), redo, ["user_id"])
-        affected = history.where(F.col("created_at") >= F.col("since")).distinct()
-        sessions = sessions_of(affected, SESSION_GAP)
-
+        days, reach = events.select("user_id", days_around(F.col("created_at"), 1, 1)), 1
+        while True:
+            days = materialize(days.distinct())
+            known = self._with_history(events, days)
+            sessions = sessions_of(known, SESSION_GAP, F.bool_or("is_new").alias("is_new"))
+            sessions = materialize(sessions.where("is_new").drop("is_new"))
+            # A session that comes close to a day that has not been read may go on there.
+            ends = (F.col("started_at") - SESSION_GAP, F.col("ended_at") + SESSION_GAP)
+            edges = sessions.select("user_id", F.explode(F.array(*ends)).alias("edge"))
+            unread = without(edges.withColumn("day", day_of(F.col("edge"))), days, days.columns)
+            if unread.isEmpty():
+                break
+            reach *= 4
+            days = days.union(unread.select("user_id", days_around(F.col("edge"), reach, reach)))
+
+        before, after = (session_starts(e, SESSION_GAP) for e in (known.where("NOT is_new"), known))
+        gone = without(keys_of(before, self._KEY), after, self._KEY)
         both = sessions.withColumn("superseded", F.lit(False)).unionByName(
-            reopened.withColumn("superseded", F.lit(True))
+            gone.withColumn("superseded", F.lit(True)), allowMissingColumns=True
         )
-        self._sessions().upsert(first_per_key(both, self._KEY, ["superseded"]), label)
+        self._sessions().upsert(both, label)
 
     def result(self) -> DataFrame:
         return self._sessions().read().where(~F.col("superseded")).drop("superseded")
 
+    def _with_history(self, events: DataFrame, days: DataFrame) -> DataFrame:
+        """The distinct events of the named users and days, marked where they are new."""
+        history = self.history_on(days).withColumn("day", day_of(F.col("created_at")))
+        own = lookup(history, days, days.columns, "left_semi").select(*EVENTS.names).distinct()
+        return materialize(flag_members(own, events, EVENTS.names, "is_new"))
+
     def _sessions(self) -> FolderTable:
         counts = dict.fromkeys(("n_clicks", "n_saves", "n_items"), COUNT)
         schema = struct_of(
             user_id=TEXT, started_at=TIME, ended_at=TIME, **counts, superseded=BooleanType()
         )
-        return self.working_table("sessions", schema, self._KEY)
+        return self.table("sessions", schema, self._KEY)
 
 
 class ClickThenSave(EventJob):
@@ -94,18 +110,17 @@ class ClickThenSave(EventJob):
     def revise(self, events: DataFrame, label: str) -> None:
         time, kind = F.col("created_at"), F.col("interaction_type")
         lookback = F.lit(CLICK_TO_SAVE)
-        history = self.history_since(events, time - lookback)
-        touched = (
-            events.groupBy(*PAIR)
-            .agg(F.min(time).alias("since"))
-            .join(keys_of(history.where(kind == SAVE), PAIR), list(PAIR))
-        )
-        timeline = lookup(history, touched, PAIR).where(time >= F.col("since") - lookback)
+        history = self.history_around(events, margin=1).withColumn("day", day_of(time))
+        # An event matters to the saves of its day and the next, and those look one day back.
+        touched = events.select(*PAIR, days_around(time, 0, 1))
+        save_days = keys_of(history.where(kind == SAVE), touched.columns)
+        redo = materialize(save_days.join(touched.distinct(), touched.columns))
+        timeline = lookup(history, keys_of(redo, PAIR), PAIR)
         click = F.when(kind == CLICK, time)
         # A click sorts before a save, so one at the very moment of the save counts.
         traced = previous_values(timeline.distinct(), PAIR, [time, kind], click=click)
         clicked_at = F.when(time - F.col("click") <= lookback, F.col("click")).alias("clicked_at")
-        saves = traced.where((kind == SAVE) & (time >= F.col("since")))
+        saves = lookup(traced.where(kind == SAVE), redo, redo.columns)
         self._saves().upsert(saves.select(*PAIR, time.alias("saved_at"), clicked_at), label)
 
     def result(self) -> DataFrame:
@@ -114,3 +129,8 @@ class ClickThenSave(EventJob):
     def _saves(self) -> FolderTable:
         schema = struct_of(user_id=TEXT, item_id=TEXT, saved_at=TIME, clicked_at=TIME)
         return self.table("saves", schema, self._KEY)
+
+
+def _slot(gap: timedelta) -> Column:
+    seconds = seconds_between(moment(EPOCH), "created_at")
+    return F.floor(seconds / int(gap.total_seconds())).alias("slot")

@@ -1,3 +1,4 @@
+from contextlib import contextmanager
 from dataclasses import replace
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -19,11 +20,12 @@ from tastesync.streaming.latest import UserTastes, VectorWaits
 from tastesync.streaming.sync import ItemSync, PhotoSearchSync
 from tastesync.streaming.visits import ClickThenSave, UserSessions
 from tastesync.sync.sinks import Sinks
-from tests.support.compare import assert_matches_sql, assert_rows, by_job
+from tests.support.compare import assert_matches_sql, assert_rows, by_job, rows_of
 from tests.support.doubles import FailingTable, LengthModel, SinkDown
 from tests.support.tables import embedding, interaction, ppm, read_rows, vector, write_tables
 
 NOON = datetime(2025, 2, 3, 12)
+DAY = 24 * 60
 
 
 def at(minutes: int) -> datetime:
@@ -221,3 +223,50 @@ def test_photo_searches_reject_failures_and_reach_the_ledger_last(spark, deliver
     deliver(job := PhotoSearchSync(inputs, state, sinks, *clients))
     assert_rows(job.result(), [("u", "good", "good", embedding(14))])
     assert_rows(sinks.rejects.read().select("reason"), [("http_error",), ("unreachable",)])
+
+
+@contextmanager
+def unreadable(files):
+    """Damage files on purpose for the length of a block, so that reading any of them fails."""
+    contents = {path: path.read_bytes() for path in files}
+    for path in contents:
+        path.write_bytes(b"unreadable")
+    yield len(contents)
+    for path, content in contents.items():
+        path.write_bytes(content)
+
+
+@pytest.mark.parametrize(
+    ("job_class", "revised"),
+    [
+        (UserSessions, ("u", at(3 * DAY - 10), at(3 * DAY), 1, 1, 1)),
+        (ClickThenSave, ("u", "a", at(3 * DAY), at(3 * DAY - 10))),
+    ],
+)
+def test_one_old_event_reads_three_days_of_a_hundred(spark, deliver, state, job_class, revised):
+    job = job_class(Inputs(spark, None), state)
+    deliver(job, saved=[interaction("u", "a", created=at(day * DAY)) for day in range(100)])
+    near = {f"day={(at(day * DAY) - datetime(1970, 1, 1)).days}" for day in (2, 3, 4)}
+    others = (path for path in Path(state).rglob("*.parquet") if path.parent.name not in near)
+    with unreadable(others) as n_files:
+        deliver(job, click_out=[interaction("u", "a", created=at(3 * DAY - 10))])
+    results = rows_of(job.result())
+    assert n_files > 97 and len(results) == 100 and revised in results
+
+
+def test_a_session_of_many_days_is_followed_to_both_of_its_ends(spark, deliver, state):
+    job, minutes = UserSessions(Inputs(spark, None), state), range(-7 * DAY, 3 * DAY + 1, 30)
+    deliver(job, click_out=[interaction("u", "a", created=at(n)) for n in minutes if n])
+    deliver(job, saved=[interaction("u", "b", created=at(0))])
+    assert_rows(job.result(), [("u", at(minutes[0]), at(minutes[-1]), len(minutes) - 1, 1, 2)])
+
+
+def test_a_new_vector_reads_only_the_shard_of_its_own_clicks(spark, deliver, state):
+    job = VectorWaits(Inputs(spark, None), state, n_shards=16)
+    deliver(job, click_out=[interaction("u", "a", f"p{n}", at(0)) for n in range(200)])
+    own = f"shard={spark.sql('SELECT pmod(xxhash64(:id), 16)', {'id': 'p7'}).first()[0]}"
+    others = (path for path in Path(state).rglob("*.parquet") if path.parent.name != own)
+    with unreadable(others) as n_files:
+        deliver(job, item_vectors=[vector("top", "p7", embedding(1), created_at=at(5))])
+    assert n_files > 15
+    assert_rows(job.result(), [("u", "p7", at(0), at(5), True)])
