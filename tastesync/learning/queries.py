@@ -9,7 +9,7 @@ from tastesync.functions.keys import present
 from tastesync.functions.time import moment
 from tastesync.learning import styles
 from tastesync.learning.propensity import save_probabilities
-from tastesync.learning.ranking import rank_unseen_items
+from tastesync.learning.ranking import RECALL, rank_unseen_items
 from tastesync.learning.reduction import Projection
 from tastesync.operators.joins import keys_of
 from tastesync.plans.interactions import read_log, with_ids
@@ -56,8 +56,12 @@ def save_propensity(spark: SparkSession, data_dir: str, cutoff: datetime = LOG_C
 
 
 def collaborative_item_ranking(
-    spark: SparkSession, data_dir: str, cutoff: datetime = LOG_CUTOFF, count: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: datetime = LOG_CUTOFF,
+    count: int = 10,
+    recall: float = RECALL,
 ) -> DataFrame:
     """Learn who clicked and saved what before ``cutoff``, and rank unseen items for each user."""
     early = with_ids(read_log(Inputs(spark, data_dir))).where(F.col("created_at") < moment(cutoff))
-    return rank_unseen_items(keys_of(early, PAIR), count)
+    return rank_unseen_items(keys_of(early, PAIR), count, recall=recall)

@@ -11,7 +11,7 @@ from tastesync.retrieval.matches import global_items, global_queries
 from tastesync.retrieval.search import approximate_matches
 from tastesync.scratch import materialize
 
-RECALL = 0.9
+RECALL = 0.95
 
 # The weight of an item's popularity in its score. It decides only where the factors say nothing.
 POPULARITY_WEIGHT = 1e-8
@@ -19,11 +19,13 @@ POPULARITY_WEIGHT = 1e-8
 _RANKING = ("user_id", "item_rank", "item_id", "score")
 
 
-def rank_unseen_items(pairs: DataFrame, count: int, seed: int = 0) -> DataFrame:
+def rank_unseen_items(
+    pairs: DataFrame, count: int, seed: int = 0, recall: float = RECALL
+) -> DataFrame:
     """For each user of the distinct ``(user_id, item_id)`` pairs, ``count`` items they lack.
 
     Scores come from implicit-feedback ALS, and the best are found by similarity search rather
-    than by scoring every user against every item.
+    than by scoring every user against every item. It aims at ``recall``, and is exact at 1.
     """
     pairs = materialize(pairs)
     if pairs.isEmpty():
@@ -39,7 +41,7 @@ def rank_unseen_items(pairs: DataFrame, count: int, seed: int = 0) -> DataFrame:
         global_queries(padded_users, "user_id", "factors"),
         global_items(padded_items, F.col("item_id"), "factors", "item_id"),
         count,
-        RECALL,
+        recall,
         excluded=pairs.select("user_id", "item_id").toDF("query", "tag"),
     )
     return found.select("query", "match_rank", "item", "cosine").toDF(*_RANKING)

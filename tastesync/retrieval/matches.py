@@ -25,10 +25,10 @@ def similar_items(item_vectors: DataFrame, count: int, recall: float) -> DataFra
     )
 
 
-def relisted_pairs(item_vectors: DataFrame, min_cosine: float) -> DataFrame:
+def relisted_pairs(item_vectors: DataFrame, min_cosine: float, exact: bool = False) -> DataFrame:
     """The pairs of nearly equal vectors in one namespace that belong to different listings."""
     listed = item_vectors.where(present("metadata.listing_id"))
-    pairs = similar_pairs(_by_namespace(listed, F.col("metadata.listing_id")), min_cosine)
+    pairs = similar_pairs(_by_namespace(listed, F.col("metadata.listing_id")), min_cosine, exact)
     return pairs.toDF("namespace", "id_a", "id_b", "cosine")
 
 

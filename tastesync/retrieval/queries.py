@@ -1,7 +1,7 @@
 """Similarity searches over a folder of input tables.
 
 ``recall`` is the share of the true matches to aim for. It is calibrated on a sample, so the
-defaults lie a few points above what each job promises.
+defaults lie a few points above what each job promises. A recall of 1 makes a search exact.
 """
 
 from datetime import timedelta
@@ -24,16 +24,16 @@ def similar_items_approx(
 
 
 def relisted_item_pairs_approx(
-    spark: SparkSession, data_dir: str, min_cosine: float = 0.97
+    spark: SparkSession, data_dir: str, min_cosine: float = 0.97, exact: bool = False
 ) -> DataFrame:
     """Garments listed again under a new listing id, which one-vector-per-listing misses."""
-    return matches.relisted_pairs(Inputs(spark, data_dir)["item_vectors"], min_cosine)
+    return matches.relisted_pairs(Inputs(spark, data_dir)["item_vectors"], min_cosine, exact)
 
 
 def user_item_matches_approx(
-    spark: SparkSession, data_dir: str, count: int = 10, recall: float = 0.88
+    spark: SparkSession, data_dir: str, count: int = 10, recall: float = 0.95
 ) -> DataFrame:
-    """The items closest to every user's collection; at least 80% are the true ones."""
+    """The items closest to every user's collection; at least 90% are the true ones."""
     inputs = Inputs(spark, data_dir)
     return matches.items_for_users(inputs["user_vectors"], inputs["item_vectors"], count, recall)
 
@@ -50,11 +50,11 @@ def search_item_matches_approx(
     spark: SparkSession,
     data_dir: str,
     count: int = 10,
-    recall: float = 0.88,
+    recall: float = 0.95,
     word_threshold: int = 3,
     encoder: Encoder | None = None,
 ) -> DataFrame:
-    """The items closest to every search text; at least 80% are the true ones."""
+    """The items closest to every search text; at least 90% are the true ones."""
     inputs = Inputs(spark, data_dir)
     searches = inputs["search_queries"].where(word_count("text") > word_threshold)
     texts = embed_distinct_texts(searches, encoder or TokenTableEncoder(inputs["encoder_weights"]))

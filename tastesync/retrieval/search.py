@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastesync.functions.keys import fingerprint, lot
-from tastesync.operators.counts import union_all
-from tastesync.operators.joins import lookup, without
+from tastesync.operators.counts import count_each, union_all
+from tastesync.operators.joins import keys_of, lookup, without
 from tastesync.operators.ranking import first_per_key, top_per_key
 from tastesync.retrieval import tiles
 from tastesync.retrieval.cells import CellTree
@@ -19,6 +19,9 @@ logger = logging.getLogger(__name__)
 # With this many queries, a recall is measured to about one point, whatever the size of the index.
 CALIBRATION_QUERIES = 400
 
+# An exact search goes by cells only if its queries visit no more than this share of them.
+_MOST_VISITS = 0.25
+
 _FIRST_CALIBRATION_WIDTH = 64
 _WIDENING = 4
 _QUERY = ["scope", "query"]
@@ -32,13 +35,25 @@ def exact_matches(
     Returns ``scope``, ``query``, ``item``, ``cosine`` and ``match_rank``. ``excluded`` lists
     further ``(query, tag)`` pairs to skip. A query's nearest cells give a first answer. After that
     it visits only the cells that, by their centroid and radius, could hold an item as good.
+
+    A query's vector travels once to every cell that it visits. Where a sample of the queries shows
+    that the vectors cluster too loosely to rule most cells out, they meet the items in full blocks
+    instead, which gives the same result for a fraction of the shuffle.
     """
     queries, tree = checkpoint(queries), CellTree.build(checkpoint(items))
-    first = _best_in_cells(tree.nearest_cells(queries, 2), tree.items, count, excluded)
-    last = first.where(F.col("match_rank") == count).select(*_QUERY, "cosine")
-    bounded = queries.join(materialize(last), _QUERY, "left")
-    bounded = bounded.withColumn("angle", F.acos(F.coalesce("cosine", F.lit(-1)))).drop("cosine")
-    return _best_in_cells(tree.descend(bounded, tiles.overlapping), tree.items, count, excluded)
+    sample = materialize(queries.where(lot(*_QUERY) * queries.count() <= CALIBRATION_QUERIES))
+    visits = count_each(
+        ["scope"],
+        made=_cells_in_reach(tree, sample, count, excluded),
+        n_queries=sample,
+        n_cells=keys_of(tree.items, ["scope", "cell"]),
+    )
+    made, possible = visits.agg(F.sum("made"), F.sum(F.col("n_queries") * F.col("n_cells"))).first()
+    if not made or made > _MOST_VISITS * possible:
+        undivided = (rows.withColumn("cell", F.lit(0)) for rows in (queries, tree.items))
+        return _best_in_cells(*undivided, count, excluded)
+    reached = _cells_in_reach(tree, queries, count, excluded)
+    return _best_in_cells(reached, tree.items, count, excluded)
 
 
 def approximate_matches(
@@ -53,8 +68,10 @@ def approximate_matches(
 
     A query searches its nearest cells. How many is measured on the data, against brute force for
     about ``calibration_queries`` of the queries. A query left with too few matches searches more
-    and more cells, until it has enough or there are no more.
+    and more cells, until it has enough or there are no more. A recall of 1 is ``exact_matches``.
     """
+    if recall >= 1:
+        return exact_matches(queries, items, count, excluded)
     queries, tree = checkpoint(queries), CellTree.build(checkpoint(items))
     sample = materialize(queries.where(lot(*_QUERY) * queries.count() <= calibration_queries))
     width = _width_for(recall, tree, sample, count, excluded)
@@ -72,15 +89,16 @@ def approximate_matches(
         queries, width = checkpoint(queries.join(short, _QUERY, "left_semi")), width * _WIDENING
 
 
-def similar_pairs(items: DataFrame, min_cosine: float) -> DataFrame:
+def similar_pairs(items: DataFrame, min_cosine: float, exact: bool = False) -> DataFrame:
     """All ``(scope, lesser, greater, cosine)`` pairs of items with different tags this similar.
 
     Items equal in vector and tag are searched as one, so the work grows with the pairs returned
-    and not with the square of the copies.
+    and not with the square of the copies. Unless ``exact``, a pair that two borders part can be
+    missed; an exact search visits every cell that could hold a partner.
     """
     members = checkpoint(items.withColumn("kind", fingerprint("vector", "tag")))
     kinds = first_per_key(members, ["scope", "kind"], ["item"]).withColumn("item", F.col("kind"))
-    pairs = _pairs_across_borders(checkpoint(kinds), min_cosine)
+    pairs = _pairs_across_borders(checkpoint(kinds), min_cosine, exact)
     for end in ("left", "right"):
         named = members.select("scope", "kind", "item").toDF("scope", end, f"{end}_item")
         pairs = lookup(named, pairs, ["scope", end])
@@ -90,7 +108,7 @@ def similar_pairs(items: DataFrame, min_cosine: float) -> DataFrame:
     )
 
 
-def _pairs_across_borders(items: DataFrame, min_cosine: float) -> DataFrame:
+def _pairs_across_borders(items: DataFrame, min_cosine: float, exact: bool) -> DataFrame:
     """Each similar pair once, as ``(scope, left, right, cosine)``.
 
     Two such unit vectors lie within some distance of each other. If a border runs between them,
@@ -100,12 +118,28 @@ def _pairs_across_borders(items: DataFrame, min_cosine: float) -> DataFrame:
     tree = CellTree.build(items)
     reach = math.sqrt(2 - 2 * min_cosine) / 2
     queries = items.select("scope", "item", "vector", F.array("tag"))
-    visits = tree.descend(queries.toDF(*_QUERY, "vector", "skip"), tiles.border_within(reach))
+    queries = queries.toDF(*_QUERY, "vector", "skip")
+    if exact:
+        angle = F.acos(F.lit(min_cosine))
+        visits = tree.descend(queries.withColumn("angle", angle), tiles.overlapping)
+    else:
+        visits = tree.descend(queries, tiles.border_within(reach))
     found = tiles.score_cells(visits, tree.items, tiles.at_least(min_cosine))
     ends = F.least("query", "item").alias("left"), F.greatest("query", "item").alias("right")
     return materialize(found.groupBy("scope", *ends).agg(F.max("cosine").alias("cosine")))
 
 
+def _cells_in_reach(
+    tree: CellTree, queries: DataFrame, count: int, excluded: DataFrame | None
+) -> DataFrame:
+    """One row per query and cell that could hold an item as good as its nearest cells' last."""
+    first = _best_in_cells(tree.nearest_cells(queries, 2), tree.items, count, excluded)
+    last = first.where(F.col("match_rank") == count).select(*_QUERY, "cosine")
+    bounded = queries.join(materialize(last), _QUERY, "left")
+    bounded = bounded.withColumn("angle", F.acos(F.coalesce("cosine", F.lit(-1)))).drop("cosine")
+    return tree.descend(bounded, tiles.overlapping)
+
+
 def _best_in_cells(
     queries: DataFrame, items: DataFrame, count: int, excluded: DataFrame | None
 ) -> DataFrame:

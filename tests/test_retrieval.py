@@ -119,6 +119,7 @@ def test_a_tree_of_several_levels_keeps_recall_and_exactness(spark, shop_dir, mo
     assert similar_items_recall(spark, shop_dir) >= 0.9
     monkeypatch.setattr(cells, "CELL_ROWS", 1)
     monkeypatch.setattr(cells, "FANOUT", 3)
+    monkeypatch.setattr(search, "_MOST_VISITS", 1)
     exact = queries.new_listing_matches(spark, shop_dir)
     assert_matches_sql(exact, sql.NEW_LISTING_MATCHES, shop_dir)
 
@@ -146,6 +147,28 @@ def test_scored_pairs_grow_far_slower_than_queries_times_items(spark, monkeypatc
     assert scored[1] < 12 * scored[0] and scored[1] < 0.2 * size**2
 
 
+def test_pairs_in_a_tree_of_several_levels(spark, shop_dir, monkeypatch):
+    monkeypatch.setattr(cells, "CELL_ROWS", 4)
+    monkeypatch.setattr(cells, "FANOUT", 8)
+    exact = queries.relisted_item_pairs_approx(spark, shop_dir, exact=True)
+    assert_matches_sql(exact, sql.RELISTED_PAIRS, shop_dir)
+    assert queries.relisted_item_pairs_approx(spark, shop_dir).count() >= 0.9 * exact.count() > 0
+
+
+def test_the_given_vectors_are_searched_exactly_without_a_copy_per_cell(
+    spark, shop_dir, monkeypatch
+):
+    best_in_cells, last_queries = search._best_in_cells, []
+
+    def noting(asking, *more):
+        last_queries[:] = [asking]
+        return best_in_cells(asking, *more)
+
+    monkeypatch.setattr(search, "_best_in_cells", noting)
+    assert similar_items_recall(spark, shop_dir, recall=1.0) == 1
+    assert last_queries[0].count() == len(BruteForce(shop_dir).items)
+
+
 def test_user_matches_recall(spark, any_dir):
     found = by_query(queries.user_item_matches_approx(spark, any_dir))
     truth, collections = BruteForce(any_dir), defaultdict(dict)
@@ -156,7 +179,7 @@ def test_user_matches_recall(spark, any_dir):
             allowed = [item["id"] not in held for item in truth.items]
             truth.check(found.pop(user, []), taste, allowed)
     assert not found
-    assert truth.recall() >= 0.8
+    assert truth.recall() >= 0.9
 
 
 def test_users_who_hold_many_copies_of_a_vector_get_the_next_ones(spark, tmp_path):
@@ -181,4 +204,4 @@ def test_search_matches_recall(spark, any_dir):
         if text in texts and n_words > 3 and any(values):
             truth.check(found.pop(text), values, [True] * len(truth.items))
     assert not found
-    assert truth.recall() >= 0.8
+    assert truth.recall() >= 0.9
