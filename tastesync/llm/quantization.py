@@ -6,7 +6,7 @@ bounds to shared storage. No vector is shuffled, and only the sums per entry rea
 
 import hashlib
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -101,7 +101,7 @@ def compress_vectors(
     seeds = least_keys.limit(quantization.entries).select("vector").toArrow()["vector"]
     history = [to_points(seeds.combine_chunks()).transpose(1, 0, 2)]
 
-    def assigned(state: DataFrame, emit, columns: str) -> DataFrame:
+    def assigned(state: DataFrame, emit: Callable[..., dict], columns: str) -> DataFrame:
         codebooks = CodebookHistory(history)
 
         def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,7 +141,10 @@ def _points(vectors: pa.Array, quantization: Quantization, width: int) -> np.nda
 
 
 def _records(
-    batches: Iterator[pa.RecordBatch], to_points, record: np.dtype, n_parts: int
+    batches: Iterator[pa.RecordBatch],
+    to_points: Callable[[pa.Array], np.ndarray],
+    record: np.dtype,
+    n_parts: int,
 ) -> Iterator[tuple[pa.Array, np.ndarray]]:
     """The caller's columns and the part records of new vectors, or of the last round's state."""
     for batch in batches:

@@ -5,6 +5,7 @@ from datetime import date, datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from tastesync.llm.__main__ import main
 from tastesync.llm.feistel import Feistel
 from tastesync.llm.pii import pseudonymize, restore
 from tests.llm.support import assert_clashes_survive, assert_native, documents, prose, with_clashes
@@ -122,3 +123,8 @@ def test_an_empty_table_is_fine_but_an_empty_secret_is_not(spark):
     assert pseudonymize(documents(spark, []), "made-up secret").collect() == []
     with pytest.raises(ValueError):
         pseudonymize(documents(spark, []), "")
+
+
+def test_the_command_line_refuses_to_run_without_a_secret(spark, corpus_dir, tmp_path):
+    with pytest.raises(SystemExit, match="secret"):
+        main(["pii_pseudonyms", "--data", corpus_dir, "--result", f"{tmp_path}/out"])
