@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,6 +80,16 @@ class Inputs:
         reader = self.spark.readStream.options(**source.options)
         return reader.load(source.location, source.format, schemas.INPUTS[name])
 
+    def version(self, *names: str) -> str | None:
+        """A text that changes when a file of these tables does; None unless all have files."""
+        files = [self.read(name, schemas.INPUTS[name].names[0]).inputFiles() for name in names]
+        if not all(files):
+            return None
+        paths = [unquote(path) for own in files for path in own]
+        listed = self.spark.read.load(paths, "binaryFile")
+        stamp = F.xxhash64("path", "length", "modificationTime")
+        return str(listed.agg(F.bit_xor(stamp)).first()[0])
+
     def source(self, name: str) -> Source:
         if name in self._sources:
             return self._sources[name]

@@ -6,6 +6,7 @@ from pyspark.sql.types import BooleanType
 
 from tastesync.encoders.base import Encoder
 from tastesync.encoders.embedding import with_image_embedding
+from tastesync.files import Folder
 from tastesync.functions.keys import present
 from tastesync.operators.joins import flag_members, keys_of, lookup, without
 from tastesync.operators.ranking import first_per_key
@@ -25,6 +26,7 @@ from tastesync.sources.schemas import (
     USER_QUERY,
     struct_of,
 )
+from tastesync.sources.tables import empty_table
 from tastesync.streaming.job import StreamJob, Streams
 from tastesync.sync.publisher import Publisher
 from tastesync.sync.readback import published_queries
@@ -40,7 +42,8 @@ class ItemSync(StreamJob):
     """Publishes each user and listing once, for the first interaction received that has a vector.
 
     A stream never sees a row again, so the job keeps three tables, to which it only ever appends.
-    An interaction that ``missed`` its catalog row or vector is tried again until it is ``found``.
+    An interaction that ``missed`` its catalog row or vector is tried again until it is ``found``,
+    but only by micro-batches that see the files of one of those two tables changed.
     ``decided`` holds each pair's first usable interaction, also if another pair had won its
     listing; without those the outcome would depend on where the stream is cut.
     """
@@ -62,13 +65,18 @@ class ItemSync(StreamJob):
         sinks = self._publisher.sinks
         reject(sinks.rejects, "interactions", lacking(changes, *PAIR))
 
+        is_rerun = label in self._found.labels()
+        version = self.inputs.version("item_catalog", "item_vectors")
+        backlog_tried = Folder(self.spark, f"{self.folder}/tried_against/{version or label}")
+        backlog = empty_table(self.spark, _OFFERED) if backlog_tried.exists() else self.waiting()
+
         vectors = self.inputs.read("item_vectors", keep_extra=True)
         ledger, earlier = sinks.ledger.read(), self._decided.read()
         done = ledger.select(*PAIR).union(sinks.serving.read().select(*PAIR))
         offered = (
             with_point(with_ids(changes))
             .select(*_OFFERED.names)
-            .union(self.waiting())
+            .union(backlog)
             .groupBy(*_INTERACTION)
             .agg(F.min("received_at").alias("received_at"))
         )
@@ -76,11 +84,13 @@ class ItemSync(StreamJob):
         tried = materialize(self._try_categories(undecided, vectors))
         missed = without(keys_of(tried, _OFFERED.names), tried.where("has_vector"), _INTERACTION)
         # Each step is written under the label, so a rerun carries on from what it first saw.
-        self._missed.append(without(missed, self._missed.read(), _OFFERED.names), label)
+        self._missed.append(without(missed, backlog, _OFFERED.names), label)
         found = self._found.append(tried.where("has_vector"), label)
         decided = self._decided.append(_decide(found, ledger, earlier), label)
         batch = item_batch(decided.where("published"), vectors)
         self._publisher.publish(_yielding_shared_points(batch, earlier.where("published")), label)
+        if not is_rerun:
+            backlog_tried.touch()
 
     def result(self) -> DataFrame:
         published = self._decided.read().where("published")
@@ -90,7 +100,7 @@ class ItemSync(StreamJob):
 
     def waiting(self) -> DataFrame:
         """The interactions whose catalog row or vector has not arrived yet."""
-        unfound = without(self._missed.read(), self._found.read(), _INTERACTION)
+        unfound = without(self._missed.read().distinct(), self._found.read(), _INTERACTION)
         return without(unfound, self._decided.read(), PAIR)
 
     def _try_categories(self, rows: DataFrame, vectors: DataFrame) -> DataFrame:

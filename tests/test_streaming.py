@@ -270,3 +270,15 @@ def test_a_new_vector_reads_only_the_shard_of_its_own_clicks(spark, deliver, sta
         deliver(job, item_vectors=[vector("top", "p7", embedding(1), created_at=at(5))])
     assert n_files > 15
     assert_rows(job.result(), [("u", "p7", at(0), at(5), True)])
+
+
+def test_the_backlog_is_not_read_while_the_catalog_and_the_vectors_stay_the_same(
+    spark, deliver, state, edge_dir, tmp_path
+):
+    job = ItemSync(Inputs(spark, edge_dir), state, Sinks.at(spark, f"{tmp_path}/sinks"))
+    deliver(job, click_out=[interaction("u", "uncatalogued", "px")])
+    with unreadable(Path(state, "missed").rglob("*.parquet")) as n_files:
+        deliver(job, click_out=[interaction("u", "a", "pa")])
+    assert n_files
+    assert_rows(job.result().select("item_id"), [("a",)])
+    assert_rows(job.waiting().select("item_id"), [("uncatalogued",)])
