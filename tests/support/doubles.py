@@ -4,6 +4,7 @@ import json
 import sqlite3
 from contextlib import closing, contextmanager
 from datetime import datetime
+from types import SimpleNamespace
 from uuid import uuid4
 
 import numpy as np
@@ -138,3 +139,8 @@ def store_refusing_u1():
             raise Refused("quota exceeded")
 
     yield write
+
+
+@contextmanager
+def store_accepting_all():
+    yield SimpleNamespace(upsert=lambda *_: None, delete=lambda *_: None)

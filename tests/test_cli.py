@@ -114,6 +114,16 @@ def test_every_maintenance_task_runs_on_live_sinks(run, places, sinks, tmp_path)
     assert sinks.user_vectors.read().isEmpty()
 
 
+def test_a_sync_from_shards_leaves_nothing_for_a_rebuild_to_change(run, places, tmp_path):
+    shards = f"{tmp_path}/shards"
+    with pytest.raises(SystemExit, match="no sharded vectors"):
+        run(f"sync-items {places} --vector-shards {shards}")
+    assert run(f"maintain shard-vectors {places} --to {shards}") == {"vectors_added": 9}
+    assert run(f"sync-items {places} --vector-shards {shards}")["rows_inserted"] == 6
+    client = "tests.support.doubles:store_accepting_all"
+    assert run(f"maintain rebuild-collections {places} --vector-client {client}") == {}
+
+
 def test_a_stream_reads_its_landing_folders(spark, run, places, edge_dir, sinks, tmp_path):
     command = f"stream sync-items {places} --state {tmp_path}/state"
     for log in ("click_out", "saved"):

@@ -9,6 +9,7 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from tastesync.sources import images
+from tastesync.sources.calls import RetryPolicy
 from tastesync.sources.vector_store import fetch_vectors
 from tests.support.compare import assert_rows
 from tests.support.tables import embedding, ppm
@@ -83,4 +84,4 @@ def test_a_lookup_error_fails_the_job(keys):
         raise ConnectionError("store is down")
 
     with pytest.raises(PythonException, match="store is down"):
-        fetch_vectors(keys, lookup)
+        fetch_vectors(keys, lookup, retries=RetryPolicy(first_pause=0, cool_down=0))

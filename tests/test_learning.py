@@ -127,6 +127,17 @@ def test_item_ranking_is_complete_and_beats_popularity(spark, shop_dir):
     assert len({item for _, item in ranked}) >= 2 * len({item for _, item in baseline})
 
 
+def test_item_ranking_finds_nine_in_ten_of_the_best_scoring_items(spark, shop_dir):
+    found, best = (
+        {(row.user_id, row.item_id) for row in ranking.collect()}
+        for ranking in (
+            queries.collaborative_item_ranking(spark, shop_dir),
+            queries.collaborative_item_ranking(spark, shop_dir, recall=1.0),
+        )
+    )
+    assert len(found & best) >= 0.9 * len(best)
+
+
 def test_a_user_gets_every_item_left_if_there_are_too_few(spark):
     pairs = [("all", "a"), ("all", "b"), ("all", "c"), ("one", "a")]
     ranking = rank_unseen_items(spark.createDataFrame(pairs, "user_id string, item_id string"), 10)

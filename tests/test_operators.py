@@ -1,3 +1,4 @@
+import re
 from collections import defaultdict
 from itertools import batched, groupby
 
@@ -89,7 +90,14 @@ def test_pages_are_disjoint_and_complete(spark):
     assert pages == [[0, 1, 2, 3], [4, 5, 6, 7], [8, 9], []]
     assert page(rows, ["id"], None, 5).count() == page(rows, ["id"], 0, 5).count() == 10
     deep = page(rows, ["id"], 1000, 2**31)
-    assert deep.isEmpty() and "TakeOrdered" not in executed_plan(page(rows, ["id"], 4, 1))
+    assert deep.isEmpty()
+
+    # However deep or long a page is, only a fixed number of rows may gather in one task.
+    many = spark.range(50_000)
+    assert "TakeOrdered" not in executed_plan(page(many, ["id"], 5000, 1))
+    for number in (1, 12_000):
+        limits = re.findall(r"limit=(\d+)", executed_plan(page(many, ["id"], 4, number)))
+        assert max(map(int, limits)) <= 2048
     with pytest.raises(ValueError, match="negative"):
         page(rows, ["id"], 4, -1)
 
