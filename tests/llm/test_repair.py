@@ -107,11 +107,11 @@ def test_a_conversation_is_mended_by_the_cheapest_edits(spark):
     assert result["turns"] == [
         ("system", "Be brief."),
         ("user", "Hello?"),
-        ("assistant", "Good day."),
-        ("user", "Bye."),
         ("assistant", ""),
+        ("user", "Good day."),
+        ("assistant", "Bye."),
     ]
-    assert [result[name] for name in ("audit", "cost", "gaps", "illegal")] == ["KKDRKI", 7, 2, 3]
+    assert [result[name] for name in ("audit", "cost", "gaps", "illegal")] == ["KKDIKR", 7, 2, 3]
 
 
 def test_every_conversation_of_up_to_four_turns_equals_brute_force(spark):
