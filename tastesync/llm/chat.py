@@ -21,6 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tastesync.llm.batches import SLICE_BYTES, raw_bytes, readable
 from tastesync.llm.conversations import in_sequence, split_by_size
 
+_PART = ["conv_id", "part"]
 _TURN_ORDER = ("turn", "role", "text")
 _ROWS_PER_BATCH = 4096
 
@@ -30,7 +31,6 @@ _FORMATTED = pa.schema(
         "part": pa.int64(),
         "text": pa.string(),
         "loss_spans": pa.list_(pa.struct({"start": pa.int64(), "stop": pa.int64()})),
-        "whole": pa.bool_(),
     }
 )
 _DIGESTS = pa.schema(
@@ -99,22 +99,23 @@ def format_conversations(
     markers = template.opening + template.divider + template.closing + template.spacer
     size = F.octet_length(F.concat_ws("", "role", "text")) + len(markers)
     order = [F.asc_nulls_last(name) for name in _TURN_ORDER]
+
+    def formatted(parts: DataFrame, whole: bool) -> DataFrame:
+        placed = parts.repartition(*_PART).sortWithinPartitions(*_PART, *order)
+        escaped = placed.select(
+            *_PART,
+            _escaped("role", (template.opening, template.closing, template.divider)),
+            _escaped("text", (template.opening, template.closing)),
+            readable("role").isin(*template.loss_roles).alias("in_loss"),
+        )
+        assemble = partial(_assemble_all, template=template)
+        texts = escaped.mapInArrow(assemble, from_arrow_schema(_FORMATTED))
+        # As a constant, it lets a filter skip the other kind of conversation without formatting it.
+        return texts.withColumn("whole", F.lit(whole))
+
     short, long = split_by_size(rows, size, order, part_bytes)
-    placed = short.withColumns({"part": F.lit(0).cast("long"), "whole": F.lit(True)})
-    if long is not None:
-        placed = placed.unionByName(long.drop("offset").withColumn("whole", F.lit(False)))
-
-    in_order = placed.repartition("conv_id", "part").sortWithinPartitions("conv_id", "part", *order)
-    escaped = in_order.select(
-        "conv_id",
-        "part",
-        "whole",
-        _escaped("role", (template.opening, template.closing, template.divider)),
-        _escaped("text", (template.opening, template.closing)),
-        readable("role").isin(*template.loss_roles).alias("in_loss"),
-    )
-    assemble = partial(_assemble_all, template=template)
-    return escaped.mapInArrow(assemble, from_arrow_schema(_FORMATTED))
+    result = formatted(short.withColumn("part", F.lit(0).cast("long")), whole=True)
+    return result if long is None else result.union(formatted(long, whole=False))
 
 
 def conversation_digests(formatted: DataFrame, template: Template = Template()) -> DataFrame:
@@ -185,8 +186,8 @@ def _assemble(turns: pa.RecordBatch, template: Template) -> pa.RecordBatch:
         in_loss.searchsorted(borders).astype(np.int32),
         pa.StructArray.from_arrays([text_starts, text_stops], ["start", "stop"]),
     )
-    conv_ids, parts, whole = turns.select(["conv_id", "part", "whole"]).take(firsts).columns
-    return pa.record_batch([conv_ids, parts, texts, spans, whole], schema=_FORMATTED)
+    keys = turns.select(_PART).take(firsts)
+    return pa.record_batch([*keys.columns, texts, spans], schema=_FORMATTED)
 
 
 def _lay_out(lengths: Iterable[pa.Array]) -> tuple[np.ndarray, int]:
