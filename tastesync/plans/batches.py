@@ -33,8 +33,14 @@ def pair_facts(
     ``in_ledger``, ``in_serving``, ``in_catalog`` and ``has_vector``. Filters on the flags are
     pushed below the later joins, so a caller pays only for the pairs that it keeps.
     """
-    pairs = one_per_pair(with_ids(log))
-    pairs = flag_members(pairs, ledger, PAIR, "in_ledger")
+    pairs = flag_members(one_per_pair(with_ids(log)), ledger, PAIR, "in_ledger")
+    return with_facts(pairs, catalog, item_vectors, serving)
+
+
+def with_facts(
+    pairs: DataFrame, catalog: DataFrame, item_vectors: DataFrame, serving: KeySet
+) -> DataFrame:
+    """As ``pair_facts``, for pairs that have their interaction and ``in_ledger`` already."""
     pairs = flag_members(pairs, serving, PAIR, "in_serving")
     for flag, table, key in (
         ("in_catalog", item_categories(catalog), ["item_id"]),

@@ -1,11 +1,14 @@
 """From the click and save logs to the user-item pairs that still need a vector."""
 
-from pyspark.sql import DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastesync.functions.keys import present
 from tastesync.operators.joins import KeySet, lookup, without
 from tastesync.operators.ordered import chunks
+from tastesync.scratch import materialize
 from tastesync.sources.inputs import Inputs
 from tastesync.sources.schemas import PAIR
 
@@ -16,6 +19,13 @@ SAVE = "saved"
 PENDING_COLUMNS = (*PAIR, "point_id", "interaction_type", "category_type")
 
 
+class SiftedLog(NamedTuple):
+    """What a run needs of the logs: its unprocessed ``pairs``, and the rows that lack an id."""
+
+    pairs: DataFrame
+    unnamed: DataFrame
+
+
 def interaction_log(click_out: DataFrame, saved: DataFrame) -> DataFrame:
     """Both logs, batch or streaming, as one, with each row's ``interaction_type``."""
     return click_out.withColumn("interaction_type", F.lit(CLICK)).unionByName(
@@ -47,8 +57,35 @@ def one_per_pair(log: DataFrame) -> DataFrame:
 
     A click beats a save, and then the least point id wins. Both are null if no row has a point.
     """
-    candidate = F.when(F.col("point_id").isNotNull(), F.struct("interaction_type", "point_id"))
-    return log.groupBy(*PAIR).agg(F.min(candidate).alias("choice")).select(*PAIR, "choice.*")
+    return log.groupBy(*PAIR).agg(_choice()).select(*PAIR, "choice.*")
+
+
+def sift_log(log: DataFrame, ledger: KeySet) -> SiftedLog:
+    """Scan the logs once, and write down only what the ledger does not account for.
+
+    The pairs are those of ``one_per_pair`` that have a point. Repeats fall to a hash aggregate,
+    so the raw rows are never sorted.
+    """
+    named = present(*PAIR)
+    # A row without ids travels whole, under a key of its own that no ledger row can match.
+    own_key = F.monotonically_increasing_id().cast("string")
+    keyed = log.where(~named | F.col("point_id").isNotNull()).select(
+        F.when(named, F.col("user_id")).alias("user_id"),
+        F.when(named, F.col("item_id")).otherwise(own_key).alias("item_id"),
+        "point_id",
+        "interaction_type",
+        F.when(~named, F.struct("*")).alias("row"),
+    )
+    clicked = F.bool_or(F.col("interaction_type") == CLICK)
+    per_point = keyed.groupBy(*PAIR, "point_id", "row").agg(
+        F.when(clicked, CLICK).otherwise(SAVE).alias("interaction_type")
+    )
+    reduced = per_point.groupBy(*PAIR).agg(_choice(), F.first("row").alias("row"))
+    left = materialize(without(reduced, ledger, PAIR))
+    return SiftedLog(
+        pairs=left.where(F.col("user_id").isNotNull()).select(*PAIR, "choice.*"),
+        unnamed=left.where(F.col("user_id").isNull()).select("row.*"),
+    )
 
 
 def item_categories(catalog: DataFrame) -> DataFrame:
@@ -99,3 +136,8 @@ def wanted_vector_keys(log: DataFrame, catalog: DataFrame) -> DataFrame:
 def vector_keys(pairs: DataFrame) -> DataFrame:
     """The distinct ``(namespace, id)`` keys that categorized pairs ask for."""
     return pairs.select("category_type", "point_id").toDF("namespace", "id").dropna().distinct()
+
+
+def _choice() -> Column:
+    candidate = F.when(F.col("point_id").isNotNull(), F.struct("interaction_type", "point_id"))
+    return F.min(candidate).alias("choice")

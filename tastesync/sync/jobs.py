@@ -54,6 +54,8 @@ def sync_items(
 ) -> ItemRun:
     """Copy the vector of every newly clicked or saved item into its user's collection.
 
+    The logs are scanned once, for the pending pairs and the rejects together.
+
     For a store that cannot be scanned, ``item_vectors`` is a function that takes a table of
     ``(namespace, id)`` keys and returns the vectors found. It is asked only for pending pairs.
     A batch that an earlier run left unfinished counts as this run's. The totals are observed
@@ -61,19 +63,21 @@ def sync_items(
     """
     resumed = publisher.finish_pending()
     sinks = publisher.sinks
-    ledger, serving = sinks.keys("ledger", PAIR), sinks.keys("serving", PAIR)
+    sifted = interactions.sift_log(log, sinks.keys("ledger", PAIR))
+    serving = sinks.keys("serving", PAIR)
     if not isinstance(item_vectors, DataFrame):
-        pending = interactions.pending_pairs(interactions.with_ids(log), catalog, ledger, serving)
+        pending = interactions.pending_pairs(sifted.pairs, catalog, serving)
         item_vectors = item_vectors(materialize(interactions.vector_keys(pending)))
 
-    facts = batches.pair_facts(log, catalog, item_vectors, ledger, serving)
+    pairs = sifted.pairs.withColumn("in_ledger", F.lit(False))
+    facts = batches.with_facts(pairs, catalog, item_vectors, serving)
     planned = Measured(
         batches.listing_choices(facts, sinks.keys("ledger", USER_LISTING)),
         n_winners=F.count_if("publish"),
     )
     choices = materialize(planned.rows)
     winners = choices.where("publish")
-    reject(sinks.rejects, "interactions", lacking(log, *PAIR))
+    reject(sinks.rejects, "interactions", lacking(sifted.unnamed, *PAIR))
     if not planned["n_winners"]:
         batch = empty_table(sinks.spark, schemas.BATCH)
     else:
