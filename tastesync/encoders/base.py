@@ -23,7 +23,7 @@ class Encoder(Protocol):
         """Turn a table of distinct non-null ``text`` values into ``(text, embedding)``."""
 
     def embed_images(self, images: DataFrame) -> DataFrame:
-        """Replace the ``content`` column by ``embedding``, null if the image cannot be decoded."""
+        """Replace ``content`` by ``embedding``, null where there is no image that can be read."""
 
 
 class Model(Protocol):

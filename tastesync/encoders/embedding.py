@@ -7,7 +7,7 @@ from tastesync.encoders.base import Encoder
 from tastesync.operators.joins import lookup
 from tastesync.operators.spread import spread_if_few, task_count
 from tastesync.scratch import checkpoint, materialize
-from tastesync.sources.images import Fetcher, fetch_images, fetch_outcome
+from tastesync.sources.images import Fetcher, arriving_images, fetch_outcome
 
 
 def embed_distinct_texts(rows: DataFrame, encoder: Encoder) -> DataFrame:
@@ -34,13 +34,14 @@ def embed_urls(urls: DataFrame, fetcher: Fetcher, encoder: Encoder) -> DataFrame
 
     Adds the download's ``outcome`` and the ``embedding``, which is null unless the outcome is
     ``ok``. The result is written down, so the model runs once however often it is used.
+
+    An image is embedded by the task that downloads it, and its bytes are never stored. In return,
+    a task that fails downloads its own images again.
     """
-    images = fetch_images(urls, fetcher, encoder.reads_image)
-    ok = F.col("outcome") == "ok"
-    embedded = encoder.embed_images(images.where(ok)).withColumn(
-        "outcome", F.when(F.col("embedding").isNull(), "bad_image").otherwise("ok")
-    )
-    per_url = embedded.unionByName(images.where(~ok).drop("content"), allowMissingColumns=True)
+    embedded = encoder.embed_images(arriving_images(urls, fetcher, encoder.reads_image))
+    outcome = F.col("outcome")
+    unreadable = (outcome == "ok") & F.col("embedding").isNull()
+    per_url = embedded.withColumn("outcome", F.when(unreadable, "bad_image").otherwise(outcome))
     return materialize(per_url.withColumnRenamed("url", urls.columns[0]))
 
 

@@ -2,13 +2,13 @@
 
 A model pads every input of a batch to the largest one, so a batch costs its number of inputs times
 its greatest size. With a fixed number of inputs per batch, one long text makes the whole batch
-long, and a few large photos exhaust the memory. Each task therefore sorts its inputs by size and
-cuts batches by their cost.
+long, and a few large photos exhaust the memory. Each task therefore sorts its inputs by size, a
+window at a time, and cuts batches by their cost.
 """
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +33,9 @@ MAX_PADDING = 0.1
 # With this much work for each task, that adds less than a fifth to the number of batches.
 _BUDGETS_PER_TASK = 512
 
+# How much of its input a task holds and sorts at once.
+WINDOW_BYTES = 64 << 20
+
 Encode = Callable[[list], np.ndarray]
 
 
@@ -77,40 +80,58 @@ def in_full_tasks(rows: DataFrame, budget: int) -> DataFrame:
 
 
 def embed_packed(
-    rows: DataFrame, column: str, load: Callable[[], Encode], budget: int
+    rows: DataFrame,
+    column: str,
+    load: Callable[[], Encode],
+    budget: int,
+    window_bytes: int = WINDOW_BYTES,
 ) -> DataFrame:
     """Replace ``column`` by its ``embedding``, which is null where the model answers with NaN.
 
     The rows need a ``size``. They gain a ``batch_id`` that names one call of the function that
-    ``load`` gives. No row leaves its task.
+    ``load`` gives. A null input is not shown to the model, and has neither batch nor embedding.
+
+    No row leaves its task or touches a disk: about ``window_bytes`` of them are sorted at a time,
+    so the rows may come straight from a download of any length.
     """
     schema = struct_of(rows.drop(column).schema, batch_id=COUNT, embedding=EMBEDDING)
 
+    def answered(inputs: pa.RecordBatch, ids: pa.Array, embeddings: pa.Array) -> pa.RecordBatch:
+        own = inputs.drop_columns(column).columns
+        return pa.record_batch([*own, ids, embeddings], schema.names)
+
     def embed(arriving: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batch_id = TaskContext.get().partitionId() << 32
-        for inputs, starts in _whole_batches(arriving, budget):
-            encode, bounds = load(), [*starts, len(inputs)]
-            embeddings = [encode(inputs[column][a:b].to_pylist()) for a, b in pairwise(bounds)]
-            ids = np.repeat(batch_id + np.arange(len(starts)), np.diff(bounds))
-            added = [pa.array(ids), to_lists(np.concatenate(embeddings, dtype=np.float32))]
-            yield pa.record_batch([*inputs.drop_columns(column).columns, *added], schema.names)
-            batch_id += len(starts)
-
-    embedded = rows.sortWithinPartitions("size").mapInArrow(embed, schema)
+        batch_ids = count(TaskContext.get().partitionId() << 32)
+        for window in _windows(arriving, window_bytes):
+            if n_absent := window[column].null_count:
+                nothing = to_lists(np.full((n_absent, 1), np.nan, np.float32))
+                absent = window.filter(window[column].is_null())
+                yield answered(absent, pa.nulls(n_absent, pa.int64()), nothing)
+            for inputs in _packed(window.filter(window[column].is_valid()), budget):
+                embeddings = np.asarray(load()(inputs[column].to_pylist()), np.float32)
+                ids = pa.repeat(next(batch_ids), len(inputs))
+                yield answered(inputs, ids, to_lists(embeddings))
+
     embedding = F.col("embedding")
+    embedded = rows.mapInArrow(embed, schema)
     return embedded.withColumn("embedding", F.when(~F.isnan(F.get(embedding, 0)), embedding))
 
 
-def _whole_batches(
-    arriving: Iterator[pa.RecordBatch], budget: int
-) -> Iterator[tuple[pa.RecordBatch, list[int]]]:
-    """The rows and their ``batch_starts``, regardless of how Spark has portioned them."""
-    unfinished: list[pa.RecordBatch] = []
+def _windows(arriving: Iterator[pa.RecordBatch], n_bytes: int) -> Iterator[pa.RecordBatch]:
+    held, size = [], 0
     for rows in arriving:
-        rows = pa.concat_batches([*unfinished, rows])
-        *starts, last = batch_starts(rows["size"].to_pylist(), budget)
-        unfinished = [rows[last:]]
-        if starts:
-            yield rows[:last], starts
-    for rows in unfinished:
-        yield rows, [0]
+        held.append(rows)
+        size += rows.nbytes
+        if size >= n_bytes:
+            window, held, size = pa.concat_batches(held), [], 0
+            yield window
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _packed(rows: pa.RecordBatch, budget: int) -> Iterator[pa.RecordBatch]:
+    """The rows of each call of the model, from the smallest inputs to the largest."""
+    sizes = rows["size"].to_numpy()
+    order = sizes.argsort(kind="stable")
+    batches = np.split(order, batch_starts(sizes[order].tolist(), budget))
+    return (rows.take(places) for places in batches if len(places))

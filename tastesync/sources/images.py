@@ -38,10 +38,15 @@ def fetch_images(
     Returns ``url``, ``outcome`` and ``content``, which is null unless the outcome is ``ok``. The
     answers are written down, so using the result again downloads nothing.
     """
+    return materialize(arriving_images(urls, fetcher, is_image))
+
+
+def arriving_images(urls: DataFrame, fetcher: Fetcher, is_image: ImageTest) -> DataFrame:
+    """As ``fetch_images``, but nothing is written: every use of the result downloads again."""
     wanted = urls.toDF("url").where(present("url")).distinct()
     answers = fetcher(wanted).withColumn("outcome", fetch_outcome(is_image))
     content = F.when(F.col("outcome") == "ok", F.col("content"))
-    return materialize(answers.select("url", "outcome", content.alias("content")))
+    return answers.select("url", "outcome", content.alias("content"))
 
 
 def fetch_outcome(is_image: ImageTest = is_whole_photo) -> Column:

@@ -6,17 +6,19 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tastesync.encoders import queries, sql
 from tastesync.encoders.base import ModelEncoder
-from tastesync.encoders.embedding import embed_stored_images
-from tastesync.encoders.packing import Budgets, batch_starts
+from tastesync.encoders.embedding import embed_stored_images, embed_urls
+from tastesync.encoders.packing import Budgets, batch_starts, embed_packed
 from tastesync.encoders.token_table import TokenTableModel
+from tastesync.sources.images import web_fetcher
 from tastesync.sources.inputs import Inputs
 from tests.support.compare import assert_matches_sql, assert_rows, executed_plan
 from tests.support.doubles import CallLog, LengthModel
-from tests.support.tables import write_tables
+from tests.support.tables import embedding, ppm, write_tables
 
 
 def cost(batches):
@@ -98,3 +100,51 @@ def test_image_bytes_are_shuffled_only_if_the_scan_has_too_few_splits(
 def test_a_table_too_large_for_one_process_is_refused(spark, awkward_dir):
     with pytest.raises(ValueError, match="more than 3 tokens"):
         TokenTableModel(Inputs(spark, awkward_dir)["encoder_weights"], max_tokens=3)
+
+
+@pytest.mark.parametrize("window_bytes", [1, 2000, 1 << 20])
+def test_no_window_loses_a_row_or_shows_the_model_a_null(spark, settings, window_bytes):
+    def lengths(texts):
+        assert len(texts) * max(map(len, texts)) <= 60
+        return np.array([[len(text)] for text in texts])
+
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    texts = [None if n < 20 or n % 5 == 0 else "x" * (1 + n % 23) for n in range(300)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "n long, text string")
+    sized = rows.withColumn("size", F.length("text"))
+    embedded = embed_packed(sized, "text", lambda: lengths, 60, window_bytes)
+    expected = [(n, text and [float(len(text))], text is None) for n, text in enumerate(texts)]
+    assert_rows(embedded.select("n", "embedding", F.isnull("batch_id")), expected)
+
+
+def test_a_photo_is_downloaded_once_and_embedded_without_being_stored(spark, tmp_path, monkeypatch):
+    log, write, stored = CallLog(tmp_path), DataFrameWriter.parquet, set()
+    answers = {
+        "good": (200, ppm(1, 1, b"abc")),
+        "undecodable": (200, ppm(1, 1, b"ab\0")),
+        "page": (200, b"<html>"),
+        "denied": (403, None),
+    }
+
+    def get(url):
+        log.note(url)
+        return answers[url]
+
+    def noting(writer, path):
+        stored.update(kind for _, kind in writer._df.dtypes)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    urls = spark.createDataFrame([(url,) for url in [*answers, "gone"] * 2], "photo string")
+    assert_rows(
+        embed_urls(urls, web_fetcher(get), ModelEncoder(LengthModel)),
+        [
+            ("good", "ok", embedding(14)),
+            ("undecodable", "bad_image", None),
+            ("page", "bad_image", None),
+            ("denied", "http_error", None),
+            ("gone", "unreachable", None),
+        ],
+    )
+    assert sorted(log.read()) == sorted((url,) for url in [*answers, "gone"])
+    assert stored and "binary" not in stored
