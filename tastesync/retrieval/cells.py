@@ -90,6 +90,22 @@ class CellTree:
     def nearest_cells(self, queries: DataFrame, width: int) -> DataFrame:
         return self.descend(queries, tiles.best(width), width)
 
+    def candidates(
+        self, queries: DataFrame, visits: DataFrame, count: int, excluded: DataFrame | None
+    ) -> DataFrame:
+        """Scored pairs that include each query's ``count`` best among the leaves that it visits.
+
+        Sibling leaves are searched together, so a query travels once to each of their parents.
+        """
+        moved_up = {"leaf": F.col("cell"), "cell": F.expr(f"cell div {_MAX_CHILDREN}")}
+        routes = (
+            visits.withColumns(moved_up)
+            .groupBy(*_QUERY, "cell")
+            .agg(F.collect_list("leaf").alias("leaves"))
+        )
+        travelling = queries.join(materialize(routes), _QUERY)
+        return tiles.best_in_leaves(travelling, self.items.withColumns(moved_up), count, excluded)
+
 
 def _at_root(rows: DataFrame) -> DataFrame:
     return rows.withColumn("cell", F.lit(0).cast("long"))

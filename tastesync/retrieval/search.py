@@ -36,9 +36,9 @@ def exact_matches(
     further ``(query, tag)`` pairs to skip. A query's nearest cells give a first answer. After that
     it visits only the cells that, by their centroid and radius, could hold an item as good.
 
-    A query's vector travels once to every cell that it visits. Where a sample of the queries shows
-    that the vectors cluster too loosely to rule most cells out, they meet the items in full blocks
-    instead, which gives the same result for a fraction of the shuffle.
+    Every visit of a cell is a row to be shuffled. Where a sample of the queries shows that the
+    vectors cluster too loosely to rule most cells out, they meet the items in full blocks instead,
+    which gives the same result for a fraction of the shuffle.
     """
     queries, tree = checkpoint(queries), CellTree.build(checkpoint(items))
     sample = materialize(queries.where(lot(*_QUERY) * queries.count() <= CALIBRATION_QUERIES))
@@ -53,7 +53,7 @@ def exact_matches(
         undivided = (rows.withColumn("cell", F.lit(0)) for rows in (queries, tree.items))
         return _best_in_cells(*undivided, count, excluded)
     reached = _cells_in_reach(tree, queries, count, excluded)
-    return _best_in_cells(reached, tree.items, count, excluded)
+    return _ranked(tree.candidates(queries, reached, count, excluded), count)
 
 
 def approximate_matches(
@@ -80,7 +80,7 @@ def approximate_matches(
     answers = []
     while True:
         visits = tree.nearest_cells(queries, width)
-        found = materialize(_best_in_cells(visits, tree.items, count, excluded))
+        found = materialize(_ranked(tree.candidates(queries, visits, count, excluded), count))
         cut_short = visits.where(F.col("needed_width") == width).select(*_QUERY).distinct()
         short = materialize(without(cut_short, found.where(F.col("match_rank") == count), _QUERY))
         if short.isEmpty():
@@ -143,7 +143,10 @@ def _cells_in_reach(
 def _best_in_cells(
     queries: DataFrame, items: DataFrame, count: int, excluded: DataFrame | None
 ) -> DataFrame:
-    candidates = tiles.score_cells(queries, items, tiles.best(count), excluded)
+    return _ranked(tiles.score_cells(queries, items, tiles.best(count), excluded), count)
+
+
+def _ranked(candidates: DataFrame, count: int) -> DataFrame:
     return top_per_key(candidates, _QUERY[::-1], [F.desc("cosine"), "item"], count, "match_rank")
 
 

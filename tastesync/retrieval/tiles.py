@@ -5,6 +5,7 @@ one block of each. However full a cell is, a task holds one tile and emits only
 """
 
 from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +22,9 @@ from tastesync.scratch import materialize
 
 BLOCK_ROWS = 2048
 
+# Sibling leaves are scored one after the other, so a tile of them can be this many blocks long.
+_BLOCKS_PER_FAMILY = 16
+
 _CELL = ["scope", "cell"]
 _TILE = [*_CELL, "query_block", "item_block"]
 
@@ -37,6 +41,8 @@ class Tile(NamedTuple):
     scores: np.ndarray
 
 
+_PAIR = np.dtype([("row", np.int32), ("column", np.int32), ("cosine", np.float64)])
+
 # Gives the row and column numbers of the pairs to keep.
 Selector = Callable[[Tile], tuple[np.ndarray, np.ndarray]]
 
@@ -87,10 +93,32 @@ def score_cells(
     ``excluded`` holds ``(query, tag)`` rows, for queries that skip too many tags for one array.
     The columns ``skip`` and ``tag`` may be absent, and an ``angle`` is passed on to ``select``.
     """
+    return _by_tile(queries, items, excluded, partial(_score_tile, select=select), BLOCK_ROWS)
+
+
+def best_in_leaves(
+    queries: DataFrame, items: DataFrame, count: int, excluded: DataFrame | None = None
+) -> DataFrame:
+    """As ``score_cells`` with ``best``, for cells of which a query searches only some leaves.
+
+    An item has its ``leaf``, and a query lists its ``leaves`` in the cell. However many those are,
+    its vector travels to a tile once, and ``count`` matches come back.
+    """
+    score = partial(_score_family, count=count, block_rows=BLOCK_ROWS)
+    return _by_tile(queries, items, excluded, score, _BLOCKS_PER_FAMILY * BLOCK_ROWS)
+
+
+def _by_tile(
+    queries: DataFrame,
+    items: DataFrame,
+    excluded: DataFrame | None,
+    score: Callable[[pa.Table, pa.Table], pa.Table],
+    tile_rows: int,
+) -> DataFrame:
     grid = materialize(
         count_each(_CELL, n_queries=queries, n_items=items)
         .where((F.col("n_queries") > 0) & (F.col("n_items") > 0))
-        .select(*_CELL, _blocks("n_queries"), _blocks("n_items"))
+        .select(*_CELL, *(F.ceil(F.col(n) / tile_rows) for n in ("n_queries", "n_items")))
         .toDF(*_CELL, "query_blocks", "item_blocks")
     )
     items = lookup(items, grid, _CELL).withColumn("item_block", _own_block("item"))
@@ -101,9 +129,9 @@ def score_cells(
     items = items.withColumn("query_block", _every_block("query"))
 
     pairs = StructType([queries.schema["scope"], queries.schema["query"], items.schema["item"]])
-    query_tiles, item_tiles = _tiled(queries, "query", "skip"), _tiled(items, "item", "tag")
-    return query_tiles.cogroup(item_tiles).applyInArrow(
-        lambda left, right: _score_tile(left, right, select), pairs.add("cosine", DoubleType())
+    query_tiles = _tiled(queries, "query", "skip", "leaves")
+    return query_tiles.cogroup(_tiled(items, "item", "tag", "leaf")).applyInArrow(
+        lambda left, right: score(left, right), pairs.add("cosine", DoubleType())
     )
 
 
@@ -112,10 +140,6 @@ def _tiled(rows: DataFrame, *own: str) -> GroupedData:
     return rows.select(*needed).toDF(*needed).groupBy(*_TILE)
 
 
-def _blocks(rows: str) -> Column:
-    return F.ceil(F.col(rows) / BLOCK_ROWS)
-
-
 def _own_block(side: str) -> Column:
     return F.pmod(F.xxhash64(side), F.col(f"{side}_blocks"))
 
@@ -137,24 +161,64 @@ def _skipping_too(queries: DataFrame, items: DataFrame, excluded: DataFrame) ->
 
 
 def _score_tile(queries: pa.Table, items: pa.Table, select: Selector) -> pa.Table:
-    rows = columns = np.empty(0, dtype=int)
-    cosines = np.empty(0)
-    if len(queries) and len(items):
-        items = _in_key_order(items)
-        left, right = to_unit_matrix(queries["vector"]), to_unit_matrix(items["vector"])
-        scores = left @ right.T
-        if "skip" in queries.column_names and "tag" in items.column_names:
-            scores[_skipped(queries["skip"].combine_chunks(), items["tag"])] = -np.inf
-        rows, columns = select(Tile(queries, items, right, scores))
-        allowed = np.isfinite(scores[rows, columns])
-        rows, columns = rows[allowed], columns[allowed]
-        cosines = _pairwise_dots(left, right, rows, columns)
+    items = _in_key_order(items)
+    return _named(queries, items, _kept_pairs(queries, items, select))
+
+
+def _score_family(queries: pa.Table, items: pa.Table, count: int, block_rows: int) -> pa.Table:
+    queries, items = queries.combine_chunks(), _in_key_order(items)
+    homes = items["leaf"].to_numpy()
+    item_blocks = [
+        (leaf, columns, items.take(columns))
+        for leaf in np.unique(homes)
+        for columns in _in_blocks(np.flatnonzero(homes == leaf), block_rows)
+    ]
+    kept = [np.empty(0, _PAIR)]
+    for first in range(0, len(queries), block_rows):
+        leaves = queries["leaves"].slice(first, block_rows).combine_chunks()
+        visitors = first + np.repeat(np.arange(len(leaves)), leaves.value_lengths().to_numpy())
+        visited, found = leaves.flatten().to_numpy(), [np.empty(0, _PAIR)]
+        for leaf, columns, members in item_blocks:
+            rows = visitors[visited == leaf]
+            pairs = _kept_pairs(queries.take(rows), members, best(count))
+            pairs["row"], pairs["column"] = rows[pairs["row"]], columns[pairs["column"]]
+            found.append(pairs)
+        kept.append(_best_per_row(np.concatenate(found), count))
+    return _named(queries, items, np.concatenate(kept))
+
+
+def _in_blocks(places: np.ndarray, size: int) -> list[np.ndarray]:
+    return np.split(places, range(size, len(places), size))
+
+
+def _best_per_row(pairs: np.ndarray, count: int) -> np.ndarray:
+    pairs = pairs[np.lexsort((pairs["column"], -pairs["cosine"], pairs["row"]))]
+    return pairs[np.arange(len(pairs)) - pairs["row"].searchsorted(pairs["row"]) < count]
+
+
+def _kept_pairs(queries: pa.Table, items: pa.Table, select: Selector) -> np.ndarray:
+    """One matrix product. The items are in key order."""
+    if not (len(queries) and len(items)):
+        return np.empty(0, _PAIR)
+    left, right = to_unit_matrix(queries["vector"]), to_unit_matrix(items["vector"])
+    scores = left @ right.T
+    if "skip" in queries.column_names and "tag" in items.column_names:
+        scores[_skipped(queries["skip"].combine_chunks(), items["tag"])] = -np.inf
+    rows, columns = select(Tile(queries, items, right, scores))
+    allowed = np.isfinite(scores[rows, columns])
+    pairs = np.empty(allowed.sum(), _PAIR)
+    pairs["row"], pairs["column"] = rows[allowed], columns[allowed]
+    pairs["cosine"] = _pairwise_dots(left, right, pairs["row"], pairs["column"])
+    return pairs
+
+
+def _named(queries: pa.Table, items: pa.Table, pairs: np.ndarray) -> pa.Table:
     return pa.table(
         {
-            "scope": queries["scope"].take(rows),
-            "query": queries["query"].take(rows),
-            "item": items["item"].take(columns),
-            "cosine": cosines,
+            "scope": queries["scope"].take(pairs["row"]),
+            "query": queries["query"].take(pairs["row"]),
+            "item": items["item"].take(pairs["column"]),
+            "cosine": pairs["cosine"],
         }
     )
 

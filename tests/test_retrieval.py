@@ -128,14 +128,22 @@ def test_a_tree_of_several_levels_keeps_recall_and_exactness(spark, shop_dir, mo
     "find", [search.exact_matches, partial(search.approximate_matches, recall=0.9)]
 )
 def test_scored_pairs_grow_far_slower_than_queries_times_items(spark, monkeypatch, find):
-    score_cells, scored = tiles.score_cells, []
+    score_cells, best_in_leaves, scored = tiles.score_cells, tiles.best_in_leaves, []
 
-    def counting(left, right, *more):
-        asking, held = (dict(rows.groupBy("cell").count().collect()) for rows in (left, right))
+    def count_pairs(left, right, key):
+        asking, held = (dict(rows.groupBy(key).count().collect()) for rows in (left, right))
         scored[-1] += sum(count * held.get(cell, 0) for cell, count in asking.items())
+
+    def counting(left, right, *more):
+        count_pairs(left, right, "cell")
         return score_cells(left, right, *more)
 
+    def counting_by_leaf(left, right, *more):
+        count_pairs(left.selectExpr("explode(leaves) AS leaf"), right, "leaf")
+        return best_in_leaves(left, right, *more)
+
     monkeypatch.setattr(tiles, "score_cells", counting)
+    monkeypatch.setattr(tiles, "best_in_leaves", counting_by_leaf)
     rng = np.random.default_rng(0)
     for size in (2_000, 10_000):
         points = rng.normal(size=(size // 200, 16)).repeat(200, axis=0)
@@ -147,6 +155,25 @@ def test_scored_pairs_grow_far_slower_than_queries_times_items(spark, monkeypatc
     assert scored[1] < 12 * scored[0] and scored[1] < 0.2 * size**2
 
 
+@pytest.mark.parametrize("block_rows", [2048, 16])
+def test_sibling_leaves_answer_together_as_they_would_apart(spark, monkeypatch, block_rows):
+    monkeypatch.setattr(cells, "CELL_ROWS", 30)
+    points = np.random.default_rng(0).normal(size=(600, 8))
+    points[::3] = points[0]
+    rows = dict(scope="", item=range(600), vector=points.tolist(), tag=np.arange(600) % 50)
+    items = spark.createDataFrame(pd.DataFrame(rows))
+    asking = items.selectExpr("scope", "item AS query", "vector", "array(tag) AS skip")
+    excluded = items.selectExpr("item AS query", "item % 7 AS tag")
+    tree = cells.CellTree.build(items)
+    visits = tree.nearest_cells(asking, 6)
+    apart = rows_of(search._best_in_cells(visits, tree.items, 5, excluded))
+
+    monkeypatch.setattr(tiles, "BLOCK_ROWS", block_rows)
+    candidates = tree.candidates(asking, visits, 5, excluded)
+    assert_rows(search._ranked(candidates, 5), apart)
+    assert (candidates.count() == 5 * 600) == (block_rows > 600)
+
+
 def test_pairs_in_a_tree_of_several_levels(spark, shop_dir, monkeypatch):
     monkeypatch.setattr(cells, "CELL_ROWS", 4)
     monkeypatch.setattr(cells, "FANOUT", 8)
