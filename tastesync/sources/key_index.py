@@ -1,8 +1,9 @@
-"""The keys of a growing table as a bucketed, sorted Spark table, so that joins never shuffle them.
+"""The keys of a growing table, laid out so that joins need not shuffle or even read them all.
 
 Every sync asks which of its pairs the ledger and the serving table hold. Those tables only grow,
 and shuffling them again for each run would soon cost more than the run's own rows. An index
-shuffles each key once, when it takes in the write that brought it.
+shuffles each key once, when it takes in the write that brought it. A bucketed ``KeyIndex`` suits
+runs that ask about most keys, and a ``UserIndex`` micro-batches that concern a few users.
 """
 
 from collections.abc import Iterator, Sequence
@@ -14,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from tastesync.files import Folder
 from tastesync.operators.joins import Bucketed, keys_of
+from tastesync.sources.shards import ShardedTable
 from tastesync.sources.tables import FolderTable, Write, WriteSeries
 
 
@@ -35,7 +37,7 @@ class KeyIndex:
 
     def read(self) -> Bucketed:
         """Take in the writes that are new since the last call, and return all keys."""
-        base, changes = self._since_full_write()
+        base, changes = _since_full_write(self._writes)
         folder = self._root / f"{base:010d}"
         newest = max((write.number for write in changes), default=base)
         taken_in = max(map(int, (folder / "_taken_in").names()), default=None)
@@ -49,14 +51,6 @@ class KeyIndex:
             (folder / "_taken_in" / str(newest)).touch()
             return Bucketed(self._spark.table(name), self._n_buckets)
 
-    def _since_full_write(self) -> tuple[int, list[Write]]:
-        changes = []
-        for write in self._writes.newest_first():
-            if write.kind == "full":
-                return write.number, changes
-            changes.append(write)
-        return 0, changes
-
     def _add(self, rows: DataFrame, name: str) -> None:
         """With one task per bucket, every addition is one sorted file per bucket."""
         keys = keys_of(rows, self._key).dropna()
@@ -77,3 +71,41 @@ class KeyIndex:
             yield name
         finally:
             self._spark.sql(f"DROP TABLE {name}")
+
+
+class UserIndex:
+    """Some ``columns`` of the ``table`` that lies at ``path``, in shards by ``user_id``.
+
+    It lies under ``<path>/_users`` and follows the table's writes as a ``KeyIndex`` does. Of a
+    table that is upserted, index only the key: a replaced row stays in the index.
+    """
+
+    def __init__(self, table: FolderTable, path: str, columns: Sequence[str], n_shards: int):
+        self._table = table
+        self._writes = WriteSeries(table.spark, path)
+        self._schema = StructType([table.schema[column] for column in columns])
+        self._buckets = {"user_id": n_shards}
+        self._root = f"{path}/_users/{'-'.join(columns)}"
+
+    def near(self, users: DataFrame) -> DataFrame:
+        """Take in the new writes, and return the shards in which these users' rows lie."""
+        base, changes = _since_full_write(self._writes)
+        folder = f"{self._root}/{base:010d}"
+        shards = ShardedTable(self._table.spark, folder, self._schema, self._buckets)
+        # Deliveries count from 1, and a table can have rows before its first write.
+        newest = max((write.number for write in changes), default=base) + 1
+        if not (taken_in := shards.last_delivery()):
+            shards.add(self._table.read(), newest)
+        elif taken_in < newest:
+            labels = {write.label for write in changes if write.number >= taken_in}
+            shards.add(self._table.written(labels), newest)
+        return shards.near(users).drop("delivery")
+
+
+def _since_full_write(writes: WriteSeries) -> tuple[int, list[Write]]:
+    changes = []
+    for write in writes.newest_first():
+        if write.kind == "full":
+            return write.number, changes
+        changes.append(write)
+    return 0, changes

@@ -19,12 +19,16 @@ from tastesync.sync.sinks import SINK_NAMES, Sinks
 
 
 def stream_sync_item_vectors(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    deliveries: int = 2,
+    n_shards: int = 8,
 ) -> DataFrame:
     """Run the item sync on the click and save streams; one row per published pair."""
     inputs, folder = _places(spark, data_dir, out_dir)
     sinks = Sinks.copied(inputs, f"{folder}/sinks", *SINK_NAMES)
-    return replay(ItemSync(inputs, folder, sinks), deliveries)
+    return replay(ItemSync(inputs, folder, sinks, n_shards), deliveries)
 
 
 def stream_photo_search_vectors(

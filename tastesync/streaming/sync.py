@@ -8,6 +8,7 @@ from tastesync.encoders.base import Encoder
 from tastesync.encoders.embedding import with_image_embedding
 from tastesync.files import Folder
 from tastesync.functions.keys import present
+from tastesync.operators.counts import union_all
 from tastesync.operators.joins import flag_members, keys_of, lookup, without
 from tastesync.operators.ranking import first_per_key
 from tastesync.plans.batches import item_batch, vector_listings
@@ -17,6 +18,7 @@ from tastesync.plans.searches import unprocessed_queries
 from tastesync.scratch import materialize
 from tastesync.sources.images import Fetcher
 from tastesync.sources.inputs import Inputs
+from tastesync.sources.key_index import UserIndex
 from tastesync.sources.schemas import (
     PAIR,
     TEXT,
@@ -36,6 +38,7 @@ _INTERACTION = (*PAIR, "point_id", "interaction_type")
 _OFFERED = struct_of(**dict.fromkeys(_INTERACTION, TEXT), received_at=TIME)
 _FOUND = struct_of(_OFFERED, category_type=TEXT, listing_id=TEXT)
 _DECIDED = struct_of(_FOUND, published=BooleanType())
+_REMEMBERED = (*PAIR, "point_id", "listing_id", "published")
 
 
 class ItemSync(StreamJob):
@@ -46,15 +49,20 @@ class ItemSync(StreamJob):
     but only by micro-batches that see the files of one of those two tables changed.
     ``decided`` holds each pair's first usable interaction, also if another pair had won its
     listing; without those the outcome would depend on where the stream is cut.
+
+    Those decisions, the ledger and the serving table are indexed in ``n_shards`` shards by user,
+    and a micro-batch reads only the shards of its own users.
     """
 
     streamed = (CLICK, SAVE)
 
-    def __init__(self, inputs: Inputs, folder: str, sinks: Sinks):
+    def __init__(self, inputs: Inputs, folder: str, sinks: Sinks, n_shards: int = 256):
         super().__init__(inputs, folder)
         self._missed = self.table("missed", _OFFERED)
         self._found = self.table("found", _FOUND)
         self._decided = self.table("decided", _DECIDED)
+        self._decisions = UserIndex(self._decided, f"{folder}/decided", _REMEMBERED, n_shards)
+        self._n_shards = n_shards
         self._publisher = Publisher(sinks)
 
     def changes(self, streams: Streams) -> DataFrame:
@@ -71,16 +79,18 @@ class ItemSync(StreamJob):
         backlog = empty_table(self.spark, _OFFERED) if backlog_tried.exists() else self.waiting()
 
         vectors = self.inputs.read("item_vectors", keep_extra=True)
-        ledger, earlier = sinks.ledger.read(), self._decided.read()
-        done = ledger.select(*PAIR).union(sinks.serving.read().select(*PAIR))
-        offered = (
+        offered = materialize(
             with_point(with_ids(changes))
             .select(*_OFFERED.names)
             .union(backlog)
             .groupBy(*_INTERACTION)
             .agg(F.min("received_at").alias("received_at"))
         )
-        undecided = without(offered, done.union(earlier.select(*PAIR)), PAIR, hot=True)
+        ledger = sinks.near("ledger", (*PAIR, "listing_id"), offered, self._n_shards)
+        served = sinks.near("serving", PAIR, offered, self._n_shards)
+        earlier = self._decisions.near(offered)
+        done = union_all(rows.select(*PAIR) for rows in (ledger, served, earlier))
+        undecided = without(offered, done, PAIR, hot=True)
         tried = materialize(self._try_categories(undecided, vectors))
         missed = without(keys_of(tried, _OFFERED.names), tried.where("has_vector"), _INTERACTION)
         # Each step is written under the label, so a rerun carries on from what it first saw.

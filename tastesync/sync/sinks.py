@@ -13,7 +13,7 @@ from tastesync.operators.joins import KeySet, without
 from tastesync.scratch import checkpoint, work_folder
 from tastesync.sources import schemas
 from tastesync.sources.inputs import Inputs
-from tastesync.sources.key_index import KeyIndex
+from tastesync.sources.key_index import KeyIndex, UserIndex
 from tastesync.sources.tables import FolderTable, Table, WriteSeries
 
 SINK_NAMES = ("user_vectors", "ledger", "serving")
@@ -51,6 +51,13 @@ class Sinks:
             return KeyIndex(table, f"{self.folder}/{name}", key, self.key_buckets).read()
         return table.read()
 
+    def near(self, name: str, columns: Sequence[str], users: DataFrame, n_shards: int) -> DataFrame:
+        """These columns of the named table: all rows of the ``users``, and perhaps others."""
+        table = getattr(self, name)
+        if isinstance(table, FolderTable):
+            return UserIndex(table, f"{self.folder}/{name}", columns, n_shards).near(users)
+        return table.read().select(*columns)
+
     @classmethod
     def at(cls, spark: SparkSession, folder: str, **initial: DataFrame) -> "Sinks":
         """The sinks under ``folder``. Each starts empty, or as the table given under its name."""

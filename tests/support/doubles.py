@@ -144,3 +144,14 @@ def store_refusing_u1():
 @contextmanager
 def store_accepting_all():
     yield SimpleNamespace(upsert=lambda *_: None, delete=lambda *_: None)
+
+
+@contextmanager
+def unreadable(files):
+    """Damage files on purpose for the length of a block, so that reading any of them fails."""
+    contents = {path: path.read_bytes() for path in files}
+    for path in contents:
+        path.write_bytes(b"unreadable")
+    yield len(contents)
+    for path, content in contents.items():
+        path.write_bytes(content)

@@ -66,3 +66,28 @@ def test_the_index_follows_the_table_by_reading_only_its_new_writes(spark, tmp_p
     sinks.serving.upsert(rows("d"))
     assert indexed_items() == ["c", "d"]
     assert spark.catalog.listTables(pattern="key_index*") == []
+
+
+def test_the_index_by_user_follows_appends_upserts_and_purges(spark, tmp_path):
+    def rows(*items):
+        pairs = [(user, item, "p") for user in ("u", "v", None) for item in items]
+        return spark.createDataFrame(pairs, SERVING)
+
+    def indexed_items():
+        found = sinks.near("serving", PAIR, rows("any").where("user_id = 'u'"), 64).collect()
+        assert {row.user_id for row in found} == {"u"}
+        return sorted(row.item_id for row in found)
+
+    sinks = Sinks.at(spark, str(tmp_path), serving=rows("a"))
+    assert indexed_items() == ["a"]
+    sinks.serving.upsert(rows("b"))
+    sinks.serving.append(rows("c"))
+    assert indexed_items() == ["a", "b", "c"]
+
+    files = sorted(tmp_path.rglob("*.parquet"))
+    assert indexed_items() == ["a", "b", "c"] and sorted(tmp_path.rglob("*.parquet")) == files
+
+    sinks.serving.replace(rows("c"))
+    assert indexed_items() == ["c"]
+    sinks.serving.upsert(rows("d"))
+    assert indexed_items() == ["c", "d"]

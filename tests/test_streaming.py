@@ -1,4 +1,3 @@
-from contextlib import contextmanager
 from dataclasses import replace
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -21,7 +20,7 @@ from tastesync.streaming.sync import ItemSync, PhotoSearchSync
 from tastesync.streaming.visits import ClickThenSave, UserSessions
 from tastesync.sync.sinks import Sinks
 from tests.support.compare import assert_matches_sql, assert_rows, by_job, rows_of
-from tests.support.doubles import FailingTable, LengthModel, SinkDown
+from tests.support.doubles import FailingTable, LengthModel, SinkDown, unreadable
 from tests.support.tables import embedding, interaction, ppm, read_rows, vector, write_tables
 
 NOON = datetime(2025, 2, 3, 12)
@@ -225,17 +224,6 @@ def test_photo_searches_reject_failures_and_reach_the_ledger_last(spark, deliver
     assert_rows(sinks.rejects.read().select("reason"), [("http_error",), ("unreachable",)])
 
 
-@contextmanager
-def unreadable(files):
-    """Damage files on purpose for the length of a block, so that reading any of them fails."""
-    contents = {path: path.read_bytes() for path in files}
-    for path in contents:
-        path.write_bytes(b"unreadable")
-    yield len(contents)
-    for path, content in contents.items():
-        path.write_bytes(content)
-
-
 @pytest.mark.parametrize(
     ("job_class", "revised"),
     [
@@ -282,3 +270,26 @@ def test_the_backlog_is_not_read_while_the_catalog_and_the_vectors_stay_the_same
     assert n_files
     assert_rows(job.result().select("item_id"), [("a",)])
     assert_rows(job.waiting().select("item_id"), [("uncatalogued",)])
+
+
+def test_a_micro_batch_of_the_item_sync_reads_only_the_past_of_its_users(
+    spark, deliver, state, edge_dir, tmp_path
+):
+    users = [f"u{n}" for n in range(100)]
+    sinks = Sinks.at(spark, f"{tmp_path}/sinks")
+    job = ItemSync(Inputs(spark, edge_dir), state, sinks, n_shards=16)
+    deliver(job, click_out=[interaction(user, "a", "pa") for user in users])
+    deliver(job, click_out=[interaction("u0", "a", "pa")])
+
+    shard = spark.sql("SELECT pmod(xxhash64('u7'), 16)").first()[0]
+    past = [
+        path
+        for table in (tmp_path / "sinks/ledger", tmp_path / "sinks/serving", Path(state, "decided"))
+        for path in (*table.glob("0000000001-*/*.parquet"), *table.glob("_users/**/*.parquet"))
+    ]
+    # Item a is a repeat, and item g has the same listing.
+    clicks = [interaction("u7", item, f"p{item}") for item in "abg"]
+    with unreadable(path for path in past if path.parent.name != f"shard={shard}") as n_files:
+        deliver(job, click_out=clicks)
+    assert n_files > 0.9 * len(past)
+    assert_rows(sinks.serving.read(), [("u7", "b", "pb"), *((user, "a", "pa") for user in users)])
