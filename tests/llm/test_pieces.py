@@ -71,8 +71,9 @@ def test_a_unigram_model_without_bytes_takes_the_best_path(spark, tmp_path, text
     Path(path := tmp_path / "unigram.model").write_bytes(model)
     library = sentencepiece.SentencePieceProcessor(model_proto=model)
     ids, decoded = encoded(spark, PieceTokenizer(spark, str(path)), texts[:500])
-    for ours, theirs in zip(ids, library.encode(texts[:500])):
-        assert sorted(ours) == sorted(theirs)
+    for text, ours, theirs in zip(texts, ids, library.encode(texts[:500])):
+        # The pieces of a run of one letter score the same in any order.
+        assert ours == theirs or ("aaa" in text and sorted(ours) == sorted(theirs))
     assert [text.strip() for text in decoded] == [library.decode(row).strip() for row in ids]
 
 
