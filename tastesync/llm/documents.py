@@ -20,6 +20,13 @@ def document_key(*also: str) -> Column:
     return key.cast("struct<unnamed: boolean, doc_id: long, content: long>")
 
 
+def shortest_key(docs: DataFrame) -> Column:
+    """As ``document_key``, but without the text's hash if no id is reused. This reads the ids."""
+    reused = docs.groupBy(F.col("doc_id").cast("long")).count().where(F.col("count") > 1)
+    key = document_key()
+    return key.withField("content", F.lit(0).cast("long")) if reused.isEmpty() else key
+
+
 def spare_name(docs: DataFrame, name: str) -> str:
     """A name for a working column that none of the caller's columns has."""
     taken = {column.lower() for column in docs.columns}

@@ -1,5 +1,6 @@
 """Removing repeated passages from a corpus, by sliding spans of sentences and of words."""
 
+import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastesync.llm.batches import readable
-from tastesync.llm.documents import document_key, spare_name, with_findings
+from tastesync.llm.documents import shortest_key, spare_name, with_findings
 
 # A sentence ends at a line break, or at closing punctuation. The quotes, markup and white space
 # after that are its own.
@@ -24,7 +25,9 @@ _WORD = re.compile(r"\S+")
 # By code point. U+3000 is the last white space, so the entry after it stands for all the others.
 _IS_SPACE = np.array([chr(point).isspace() for point in range(0x3002)])
 
-_SPAN_SCHEMA = "doc_id long, content long, start int, stop int, high long, low long, known boolean"
+# These rows are nearly all that is shuffled. A span's ``place`` is ``stop * stop + start``, which
+# has few significant bytes, and what differs from row to row stands together, to compress well.
+_SPAN_SCHEMA = "high long, low long, place long, doc_id long, content long"
 _RANGES = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))
 _CUT = pa.struct([("text", pa.string()), ("removed", _RANGES)])
 
@@ -73,21 +76,19 @@ def remove_repeated_spans(
     A null id comes last. Rows equal in id and text are one document and do not empty each other.
     Null and empty texts, and other columns, pass through; an empty table stays empty.
     """
-    keyed = docs.select(document_key().alias("key"), readable("text").alias("text"))
+    key = shortest_key(docs)
+    keyed = docs.select(key.alias("key"), readable("text").alias("text"))
     spans = keyed.select("key.doc_id", "key.content", "text").mapInArrow(
         partial(_hash_spans, rule=rule), _SPAN_SCHEMA
     )
 
-    # Spans already known to repeat within their batch need not meet their kind, and are scattered.
-    # So even a span that most documents have sends only one row per batch to any one task.
-    scatter = F.when(F.col("known"), F.hash("doc_id", "content", "start"))
-    place = (F.asc_nulls_last("doc_id"), "content", "start")
-    occurrence = F.rank().over(Window.partitionBy("high", "low", scatter).orderBy(*place))
+    in_order = (F.asc_nulls_last("doc_id"), "content", "place")
+    occurrence = F.rank().over(Window.partitionBy("high", "low").orderBy(*in_order))
     repeats = (
         spans.withColumn("occurrence", occurrence)
-        .where(F.col("known") | (F.col("occurrence") > 1))
+        .where(F.isnull("low") | (F.col("occurrence") > 1))
         .groupBy("doc_id", "content")
-        .agg(F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("spans"))
+        .agg(F.collect_set("place").alias("spans"))
         .select(
             F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "content").alias("key"), "spans"
         )
@@ -97,7 +98,7 @@ def remove_repeated_spans(
     found = F.col(work)
     cut = F.arrow_udf(_cut_all, "text string, removed array<struct<start: int, stop: int>>")
     return (
-        with_findings(docs, document_key(), repeats, work)
+        with_findings(docs, key, repeats, work)
         .withColumn(work, cut(F.when(found.isNotNull(), readable("text")), found["spans"]))
         .withColumns({"text": F.coalesce(found["text"], "text"), name: found["removed"]})
         .drop(work)
@@ -186,9 +187,11 @@ def _sentence_spans(text: str, rule: SpanRule) -> tuple[np.ndarray, bytes]:
 
 
 def _hash_spans(batches: Iterator[pa.RecordBatch], rule: SpanRule) -> Iterator[pa.RecordBatch]:
-    """One row per span. It is ``known`` to repeat if its own batch has an earlier one like it.
+    """One row per span. It has no ``low`` hash if its own batch has an earlier one like it.
 
-    Known spans that overlap are sent as one, so a later copy of a text costs a single row.
+    Such known repeats need not meet their kind, and are scattered. So even a span that most
+    documents have sends only one row per batch to any one task. Those that overlap are sent as
+    one, so a later copy of a text costs a single row.
     """
     for batch in batches:
         keys = batch.select(["doc_id", "content"])
@@ -202,13 +205,14 @@ def _hash_spans(batches: Iterator[pa.RecordBatch], rule: SpanRule) -> Iterator[p
         hashes = b"".join(hashes)
         known = np.ones(len(owners), bool)
         known[np.unique(np.frombuffer(hashes, "V16"), return_index=True)[1]] = False
-        start, stop = np.concatenate(ranges).T
+        start, stop = np.concatenate(ranges, dtype=np.int64).T
         high, low = np.frombuffer(hashes, np.int64).reshape(-1, 2).T
         sent = ~known
         sent[known], stop[known] = _stretches(document[known], start[known], stop[known])
+        high, low = np.where(known, high ^ np.arange(len(high)), high), pa.array(low, mask=known)
         yield pa.record_batch(
-            [*owners.columns, start, stop, high, low, known],
-            names=[*owners.column_names, "start", "stop", "high", "low", "known"],
+            [high, low, stop * stop + start, *owners.columns],
+            names=["high", "low", "place", *owners.column_names],
         ).filter(pa.array(sent))
 
 
@@ -230,13 +234,18 @@ def _cut_all(texts: pa.Array, spans: pa.Array) -> pa.Array:
     return pa.array(cuts, _CUT, size=len(texts))
 
 
-def _cut(text: str, spans: list[dict[str, int]]) -> tuple[str, list[tuple[int, int]]]:
+def _range_at(place: int) -> tuple[int, int]:
+    stop = math.isqrt(place)
+    return place - stop * stop, stop
+
+
+def _cut(text: str, places: list[int]) -> tuple[str, list[tuple[int, int]]]:
     merged: list[list[int]] = []
-    for span in spans:
-        if merged and span["start"] <= merged[-1][1]:
-            merged[-1][1] = max(merged[-1][1], span["stop"])
+    for start, stop in sorted(map(_range_at, places)):
+        if merged and start <= merged[-1][1]:
+            merged[-1][1] = max(merged[-1][1], stop)
         else:
-            merged.append([span["start"], span["stop"]])
+            merged.append([start, stop])
 
     pieces, removed, position = [], [], 0
     for start, stop in merged:

@@ -1,7 +1,7 @@
 from pyspark.sql import functions as F
 
 from tastesync.llm import documents
-from tastesync.llm.documents import split_by_keys
+from tastesync.llm.documents import shortest_key, split_by_keys
 
 
 def test_every_key_is_flagged_and_most_other_rows_pass_by(spark):
@@ -15,3 +15,13 @@ def test_a_filter_at_its_greatest_size_still_loses_no_key(spark, monkeypatch):
     monkeypatch.setattr(documents, "_MAX_BITMAPS", 1)
     _, others = split_by_keys(spark.range(90_000), F.col("id"), spark.range(80_000))
     assert others.agg(F.min("id")).first()[0] >= 80_000
+
+
+def test_a_key_holds_the_texts_hash_only_where_ids_are_reused(spark):
+    def keys(*ids):
+        rows = [(doc_id, f"text {n}") for n, doc_id in enumerate(ids)]
+        docs = spark.createDataFrame(rows, "doc_id long, text string")
+        return {key for (key,) in docs.select(shortest_key(docs)).collect()}
+
+    assert keys(1, 2, None) == {(False, 1, 0), (False, 2, 0), (True, None, 0)}
+    assert len(keys(1, 1, 2)) == len(keys(1, None, None)) == 3

@@ -65,6 +65,13 @@ def test_odd_rows_have_defined_results(spark):
     assert_clashes_survive(result)
 
 
+def test_of_two_texts_with_one_id_only_one_loses_their_passage(spark):
+    passage = sentences(1, 5)
+    rows = [(1, f"First start. {passage}"), (1, f"A second start. {passage}")]
+    kept, cut = sorted(remove_repeated_spans(documents(spark, rows)).collect(), key=lambda r: r[-1])
+    assert passage in kept["text"] and cut["text"] in ("First start.", "A second start.")
+
+
 def test_a_passage_without_punctuation_is_found_wherever_it_stands(spark):
     passages = [prose(n, 51) for n in range(30)]
     rows = [
