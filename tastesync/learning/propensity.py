@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tastesync.functions.keys import non_empty
 from tastesync.functions.time import moment
+from tastesync.learning.fitting import fit_portable
 from tastesync.operators.joins import flag_members, lookup
 from tastesync.plans.interactions import with_ids
 from tastesync.scratch import checkpoint, materialize
@@ -39,7 +40,7 @@ def save_probabilities(
         {"features": array_to_vector("features"), "label": F.col("saved").cast("double")}
     )
     regression = LogisticRegression(regParam=0.001, maxIter=20, tol=1e-4)
-    model = regression.fit(described.where("is_example"))
+    model = fit_portable(regression, described.where("is_example"))
     scored = model.transform(described.where(~F.col("is_example")))
     # A pair can have been saved before its first click, which leaves nothing to predict.
     score = F.when(F.col("saved"), 1.0).otherwise(vector_to_array("probability")[1])

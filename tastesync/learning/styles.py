@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastesync.functions.vectors import dimension_of, distance, divided, is_nonzero, vector_sum
+from tastesync.learning.fitting import fit_portable
 from tastesync.operators.joins import lookup
 from tastesync.scratch import checkpoint
 from tastesync.sources.schemas import VECTOR_KEY
@@ -60,7 +61,7 @@ def predict_namespaces(training: DataFrame, vectors: DataFrame) -> DataFrame:
 
     # Some labels are wrong; the penalty keeps the model from fitting them.
     regression = LogisticRegression(family="multinomial", regParam=0.01, maxIter=25, tol=1e-4)
-    model = regression.fit(indexer.transform(training).select("label", features))
+    model = fit_portable(regression, indexer.transform(training).select("label", features))
     scored = model.transform(vectors.select(*VECTOR_KEY, features))
     named = IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels)
     confidence = F.array_max(vector_to_array("probability")).alias("confidence")

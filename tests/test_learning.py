@@ -4,10 +4,12 @@ from datetime import datetime
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tastesync.learning import factors, queries
 from tastesync.learning.queries import LOG_CUTOFF
 from tastesync.learning.ranking import rank_unseen_items
+from tastesync.operators.metrics import Measured
 from tests.support.compare import assert_rows, rows_of
 from tests.support.tables import embedding, read_rows, vector, write_tables
 
@@ -155,3 +157,11 @@ def test_a_user_gets_every_item_left_if_there_are_too_few(spark):
 )
 def test_nothing_to_learn_from_gives_no_rows(spark, empty_dir, job):
     assert job(spark, empty_dir).isEmpty()
+
+
+@pytest.mark.parametrize(
+    "job", [queries.save_propensity, queries.category_classifier, queries.item_style_clusters]
+)
+def test_models_score_in_a_session_that_has_observed_a_metric(spark, data_root, job):
+    Measured(spark.range(3), n_rows=F.count("*")).rows.collect()
+    assert job(spark, str(data_root / "sf0.001")).collect()
