@@ -15,6 +15,7 @@ import numpy as np
 START, AFTER_SYSTEM, AFTER_USER, AFTER_ASSISTANT = STATES = range(4)
 # In place of an exit state: the stretch ends its conversation, which has to be complete by then.
 CLOSED = -1
+EXITS = (*STATES, CLOSED)
 
 # A turn is one byte: the state that its role leads to, or 0 for any other role, and these flags.
 ROLE_BITS, MUST_GO, TRUNCATED = 3, 4, 8
@@ -101,19 +102,47 @@ class EditGraph:
         self._ranks, self._edits = ranks[least_arcs], edits[least_arcs]
 
 
-def border_states(costs: np.ndarray, ranks: np.ndarray) -> np.ndarray:
-    """The entry state of each of a conversation's stretches on its least cheapest path.
+class Summary(NamedTuple):
+    """All that others need to know of a stretch, by exit state, ``CLOSED`` last, and entry state.
 
-    Both tables go by stretch, exit state and entry state. No audit of a stretch is the beginning
-    of another, so among exits of equal total cost the stretch's own ranks decide.
+    ``costs`` are infinite where there is no path, and ``ranks`` sort as the least cheapest audits
+    do. The summaries of consecutive stretches are stacked along a further, first axis.
     """
-    totals = np.where(costs < IMPOSSIBLE, costs, np.inf)
-    for stretch in reversed(range(len(totals) - 1)):
-        totals[stretch] += totals[stretch + 1].min(axis=0)[:, None]
-    entries = np.full(len(totals), START)
-    for stretch, entry in enumerate(entries[:-1]):
-        entries[stretch + 1] = np.lexsort((ranks[stretch, :, entry], totals[stretch, :, entry]))[0]
-    return entries
+
+    costs: np.ndarray
+    ranks: np.ndarray
+
+
+def summarize(turns: np.ndarray) -> Summary:
+    offsets = np.arange(len(EXITS) + 1) * len(turns)
+    graph = EditGraph(np.tile(turns, len(EXITS)), offsets, np.array(EXITS))
+    return Summary(np.where(graph.costs() < IMPOSSIBLE, graph.costs(), np.inf), graph.ranks())
+
+
+def border_states(stretches: Summary, entry: int, exit: int) -> np.ndarray:
+    """The states before, between and after consecutive stretches on their least cheapest path.
+
+    No audit of a stretch is the beginning of another, so among exits of equal total cost the
+    stretch's own ranks decide.
+    """
+    totals, ranks = stretches.costs[:-1, :CLOSED].copy(), stretches.ranks[:-1, :CLOSED]
+    to_end = stretches.costs[-1, exit]
+    for own in totals[::-1]:
+        own += to_end[:, None]
+        to_end = own.min(axis=0)
+    states = [entry]
+    for own_totals, own_ranks in zip(totals, ranks):
+        states.append(np.lexsort((own_ranks[:, states[-1]], own_totals[:, states[-1]]))[0])
+    return np.array([*states, exit], np.int32)
+
+
+def joined(stretches: Summary) -> Summary:
+    """The summary of consecutive stretches as one. Its audits sort as their rows of ranks do."""
+    paths = np.array([border_states(stretches, entry, exit) for exit in EXITS for entry in STATES])
+    steps = np.arange(len(stretches.costs)), paths[:, 1:], paths[:, :-1]
+    ranks = np.unique(stretches.ranks[steps], axis=0, return_inverse=True)[1]
+    shape = len(EXITS), len(STATES)
+    return Summary(stretches.costs[steps].sum(axis=1).reshape(shape), ranks.reshape(shape))
 
 
 def _arcs(

@@ -21,10 +21,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tastesync.llm import edit_paths
 from tastesync.llm.batches import raw_bytes, readable, slices
 from tastesync.llm.conversations import in_sequence, split_by_size
-from tastesync.llm.edit_paths import CLOSED, START, STATES, EditGraph
+from tastesync.llm.edit_paths import CLOSED, START, EditGraph
 from tastesync.llm.expressions import sliding, total
+from tastesync.llm.part_borders import part_borders, summary_of
 from tastesync.operators.joins import lookup
-from tastesync.operators.matrices import to_lists, to_matrix
 from tastesync.scratch import materialize
 
 FAULTS = ("blank", "duplicate", "truncated")
@@ -154,28 +154,11 @@ def _parts_of(rows: DataFrame) -> DataFrame:
 
 def _with_borders(parts: DataFrame) -> DataFrame:
     """Add each part's ``entry`` and ``exit`` state, and the turn ``before`` it."""
-    transitions = F.arrow_udf(_transitions, "costs array<long>, ranks array<long>")
-    summaries = materialize(
-        parts.select(
-            "conv_id",
-            "part",
-            transitions(_as_bytes("turns")).alias("transitions"),
-            _outline(F.element_at("turns", -1)).alias("last"),
-        )
-    )
-    in_order = Window.partitionBy("conv_id").orderBy("part")
-    entered = summaries.groupBy("conv_id").applyInArrow(
-        _entries, "conv_id long, part long, last struct<turn long, role string>, entry int"
-    )
-    key = F.struct("conv_id", "part").alias("key")
-    borders = entered.select(
-        key,
-        F.lit(False).alias("whole"),
-        "entry",
-        F.lead("entry", default=CLOSED).over(in_order).alias("exit"),
-        F.lag("last").over(in_order).alias("before"),
-    )
-    return parts.select("*", key).join(borders, "key").drop("key")
+    last = _outline(F.element_at("turns", -1)).alias("last")
+    summary = summary_of(_as_bytes("turns")).alias("summary")
+    borders = part_borders(parts.select("conv_id", "part", summary, last))
+    keyed = parts.withColumns({"key": F.struct("conv_id", "part"), "whole": F.lit(False)})
+    return keyed.join(borders, "key").drop("key")
 
 
 def _as_bytes(turns: str) -> Column:
@@ -246,29 +229,6 @@ def _plan(parts: pa.RecordBatch) -> pa.Array:
     return pa.record_batch(columns).to_struct_array()
 
 
-def _transitions(turns: pa.Array) -> pa.Array:
-    """Each part's costs and ranks by exit and entry state. The last exit is ``CLOSED``."""
-    exits, costs, ranks = np.array([*STATES, CLOSED]), [], []
-    for part in turns:
-        graph = EditGraph(*raw_bytes(pa.repeat(part, len(exits))), exits)
-        costs.append(graph.costs().ravel())
-        ranks.append(graph.ranks().ravel())
-    tables = [to_lists(np.array(table, np.int64)) for table in (costs, ranks)]
-    return pa.StructArray.from_arrays(tables, ["costs", "ranks"])
-
-
-def _entries(summaries: pa.Table) -> pa.Table:
-    summaries = summaries.sort_by("part")
-    costs, ranks = (
-        to_matrix(table).reshape(len(summaries), -1, len(STATES))
-        for table in summaries["transitions"].flatten()
-    )
-    # The last part has to close the conversation, so that is what each of its exits costs.
-    costs[-1] = costs[-1, -1]
-    entries = edit_paths.border_states(costs[:, :-1], ranks[:, :-1]).astype(np.int32)
-    return summaries.drop_columns("transitions").append_column("entry", pa.array(entries))
-
-
 def _reports(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     parts = (
         part

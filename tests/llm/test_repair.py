@@ -7,9 +7,11 @@ from collections import defaultdict
 from functools import cache
 from itertools import pairwise, product
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tastesync.llm import edit_paths, part_borders
 from tastesync.llm.__main__ import main
 from tastesync.llm.repair import repair_conversations, repair_report
 from tests.llm.support import table, with_clashes
@@ -149,6 +151,34 @@ def test_a_huge_conversation_is_repaired_in_bounded_parts(spark):
     assert repair_report(in_parts).collect() == whole.collect()
 
 
+def test_no_task_gets_more_than_a_block_of_a_conversations_parts(spark, monkeypatch):
+    def bounded(block, stacked=part_borders._stacked):
+        if len(block) > 3:
+            raise MemoryError
+        return stacked(block)
+
+    monkeypatch.setattr(part_borders, "BLOCK_PARTS", 3)
+    monkeypatch.setattr(part_borders, "_stacked", bounded)
+    rows = odd_turns()
+    report = repair_report(repair_conversations(table(spark, SCHEMA, rows), part_bytes=500))
+    assert_rows(report, expected_report(rows))
+
+
+def test_joined_summaries_order_their_paths_as_the_whole_stretch_does():
+    draw = np.random.default_rng(6)
+    flags = [0, 0, 0, edit_paths.MUST_GO, edit_paths.TRUNCATED]
+    for _ in range(200):
+        turns = (draw.integers(0, 4, 9) + draw.choice(flags, 9)).astype(np.uint8)
+        stretches = np.split(turns, np.unique(draw.integers(1, 9, 3)))
+        tables = zip(*map(edit_paths.summarize, stretches))
+        joined = edit_paths.joined(edit_paths.Summary(*map(np.array, tables)))
+        whole = edit_paths.summarize(turns)
+        assert (joined.costs == whole.costs).all()
+        for entry, possible in enumerate(np.isfinite(whole.costs[:-1]).T):
+            orders = (np.argsort(one.ranks[:-1][possible, entry]) for one in (joined, whole))
+            assert np.array_equal(*orders)
+
+
 def test_the_command_line_writes_conversations_that_fit_the_grammar(spark, corpus_dir, tmp_path):
     main(["repaired_conversations", "--data", corpus_dir, "--result", out := f"{tmp_path}/out"])
     repaired = spark.read.parquet(out).collect()
