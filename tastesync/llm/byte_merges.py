@@ -16,16 +16,31 @@ class MergeRules:
         # A token is numbered by when it arises: the bytes first, and then one for each merge.
         tokens = {bytes([byte]): byte for byte in range(256)}
         self._merged: dict[tuple[int, int], int] = {}
-        self._right_part = [0] * 256
+        self._right_part, self._lengths = [0] * 256, [1] * 256
+        self._ids = list(map(vocabulary.get, tokens))
         for left, right in merges:
-            if left not in tokens or right not in tokens or left + right in tokens:
+            if (joint := left + right) in tokens or left not in tokens or right not in tokens:
                 raise ValueError("every merge must make a new token out of two earlier ones")
-            self._merged[tokens[left], tokens[right]] = tokens[left + right] = len(tokens)
-            self._right_part.append(tokens[right])
-        if not tokens.keys() <= vocabulary.keys():
+            tokens[joint] = self._add(tokens[left], tokens[right], vocabulary.get(joint))
+        if None in self._ids:
             raise ValueError("the vocabulary must hold every byte and the result of every merge")
-        self._ids = [vocabulary[token] for token in tokens]
-        self._lengths = [len(token) for token in tokens]
+
+    @classmethod
+    def from_ranks(cls, ranks: Mapping[bytes, int]) -> "MergeRules":
+        """The rules of a vocabulary that lists no merges, and whose ids are their priorities.
+
+        The merges before a token cut its bytes into two tokens, and those are what it merges.
+        """
+        rules = cls(ranks, [])
+        for token in sorted((token for token in ranks if len(token) > 1), key=ranks.get):
+            last_tokens = [0]
+            for byte in token:
+                last_tokens.append(rules._last_token(last_tokens, byte))
+            cut = len(token) - rules._lengths[last_tokens[-1]]
+            if rules._lengths[last_tokens[cut]] != cut:
+                raise ValueError(f"the token {token!r} is not made of two earlier ones")
+            rules._add(last_tokens[cut], last_tokens[-1], ranks[token])
+        return rules
 
     def encode_all(self, words: Iterable[bytes]) -> Iterator[tuple[bytes, list[int]]]:
         """Each distinct non-empty word with its ids."""
@@ -42,6 +57,13 @@ class MergeRules:
             depth += len(node.label)
             waiting += [(depth, child) for child in node.children.values()]
 
+    def _add(self, left: int, right: int, public_id: int) -> int:
+        token = self._merged[left, right] = len(self._ids)
+        self._right_part.append(right)
+        self._lengths.append(self._lengths[left] + self._lengths[right])
+        self._ids.append(public_id)
+        return token
+
     def _last_token(self, last_tokens: list[int], token: int) -> int:
         """The last token of the path once the byte ``token`` is added to it.
 

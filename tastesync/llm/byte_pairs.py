@@ -1,8 +1,8 @@
 """Encoding columns of texts with a byte-level BPE tokenizer, and decoding them again."""
 
 import hashlib
-import json
 from array import array
+from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tastesync.files import Folder
 from tastesync.functions import ColumnOrName
 from tastesync.llm.batches import map_texts, raw_bytes
-from tastesync.llm.byte_merges import MergeRules
+from tastesync.llm.byte_vocabulary import read_vocabulary
 from tastesync.llm.byte_words import WordCutter
 from tastesync.llm.token_ids import ids_by_word, joined_surfaces, map_id_lists
 from tastesync.workers import once_per_worker
@@ -20,24 +20,27 @@ from tastesync.workers import once_per_worker
 _CACHED_WORDS = 1 << 19
 _LONGEST_CACHED_WORD = 64
 
-# A tokenizer file writes a visible byte as itself, and the others in order from U+0100 on.
-_VISIBLE = [byte for byte in range(256) if chr(byte).isprintable() and byte != ord(" ")]
-_HIDDEN = dict(enumerate((byte for byte in range(256) if byte not in _VISIBLE), 0x100))
-
 
 class BytePairTokenizer:
-    """The ``tokenizers`` JSON file at ``path``, on any file system that the driver can read.
+    """The ``tokenizers`` or ``tiktoken`` file at ``path``, on any file system that Spark can read.
 
     It gives the ids that the library gives without special tokens added, truncation or padding.
-    Where a text spells out a special token, that is the token. Each row is handled on its own and
-    whole, and nothing is shuffled, so repeated rows and other columns are not affected and an empty
-    table stays empty. A file with features that this class lacks raises ``ValueError``.
+    Where a text spells out a special token, that is the token. A rank file has none but the ids of
+    ``special_tokens``, and does not say how words are cut: it must be one for GPT-2's pattern.
+
+    Each row is handled on its own and whole, and nothing is shuffled, so repeated rows and other
+    columns are not affected and an empty table stays empty. A file with features that this class
+    lacks raises ``ValueError``.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(
+        self, spark: SparkSession, path: str, special_tokens: Mapping[str, int] | None = None
+    ):
         serialized = Folder(spark, path).read_bytes()
-        _check_supported(json.loads(serialized))
-        self._name = hashlib.sha256(serialized).hexdigest()
+        self._special = dict(special_tokens or {})
+        # A bad file should fail here, and not in every task.
+        BytePairCodec(serialized, self._special)
+        self._name = hashlib.sha256(serialized + repr(self._special).encode()).hexdigest()
         self._serialized = spark.sparkContext.broadcast(serialized)
 
     def encode(self, text: ColumnOrName) -> Column:
@@ -69,19 +72,20 @@ class BytePairTokenizer:
         return map_texts(text, both_ways, "packed binary, decoded binary")
 
     def _codec(self) -> "BytePairCodec":
-        return once_per_worker(self._name, lambda: BytePairCodec(self._serialized.value))
+        serialized, special = self._serialized, self._special
+        return once_per_worker(self._name, lambda: BytePairCodec(serialized.value, special))
 
 
 class BytePairCodec:
     """A tokenizer file applied to Arrow columns. It remembers the ids of words that it has met."""
 
-    def __init__(self, serialized: bytes):
-        described = json.loads(serialized)
-        model = described["model"]
-        vocabulary = {_token_bytes(token): number for token, number in model["vocab"].items()}
-        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
-        added = {token["content"].encode(): token["id"] for token in described["added_tokens"]}
-        self._rules = MergeRules(vocabulary, [tuple(map(_token_bytes, pair)) for pair in pairs])
+    def __init__(self, serialized: bytes, special_tokens: Mapping[str, int] | None = None):
+        vocabulary, self._rules, added = read_vocabulary(serialized)
+        special = {token.encode(): number for token, number in (special_tokens or {}).items()}
+        free = set(special.values()) - {*vocabulary.values(), *added.values()}
+        if len(free) < len(special) or min(free, default=0) < 0 or b"" in special:
+            raise ValueError("each special token needs a text, and an id that no other token has")
+        added |= special
         self._cutter = WordCutter(added)
         self._added = {token: array("i", [number]).tobytes() for token, number in added.items()}
         self._known: dict[bytes, bytes] = {}
@@ -107,27 +111,3 @@ class BytePairCodec:
             self._known.popitem()
         self._known |= {word: ids for word, ids in new.items() if len(word) <= _LONGEST_CACHED_WORD}
         return [ids or new[word] for word, ids in zip(words, spelled)]
-
-
-def _token_bytes(token: str) -> bytes:
-    return token.translate(_HIDDEN).encode("latin-1")
-
-
-def _check_supported(described: dict) -> None:
-    model, splitting = described["model"], described["pre_tokenizer"] or {}
-    model_features = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
-    plain = (
-        model.get("type") == "BPE"
-        and not any(map(model.get, model_features))
-        and not described["normalizer"]
-        and splitting.get("type") == "ByteLevel"
-        and splitting.get("use_regex", True)
-        and not splitting["add_prefix_space"]
-        and not any(
-            token[feature]
-            for token in described["added_tokens"]
-            for feature in ("single_word", "lstrip", "rstrip")
-        )
-    )
-    if not plain:
-        raise ValueError("only byte-level BPE without normalizer, prefix space or dropout is read")

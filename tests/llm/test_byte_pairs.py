@@ -1,3 +1,4 @@
+import base64
 import hashlib
 import os
 import random
@@ -7,6 +8,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
+import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -26,6 +28,9 @@ SCRAPS = [
     *("<|endoftext|>", "<|endof", "text|>", "՘", "\U00011de0"),
 ]
 
+# How GPT-2 cuts a text into words.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 
 @pytest.fixture(scope="module")
 def path():
@@ -127,3 +132,33 @@ def test_tokenizers_of_another_kind_are_refused(spark):
         BytePairTokenizer(spark, f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
     with pytest.raises(ValueError, match="earlier ones"):
         MergeRules({}, [(b"ab", b"c"), (b"a", b"b")])
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k", "byte_bpe_multi_50k"])
+def test_rank_files_give_the_ids_of_tiktoken(spark, corpus, name):
+    file, special = Path(os.environ["TOKENIZER_DIR"], f"{name}.tiktoken"), {"<|endoftext|>": 50300}
+    lines = map(bytes.split, file.read_bytes().splitlines())
+    ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+    library = tiktoken.Encoding(name, pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special)
+
+    # Every token takes part, glued to others in a random order.
+    draw = random.Random(3)
+    glued = b"".join(draw.sample(list(ranks), len(ranks))).decode(errors="ignore")
+    texts = [*corpus.values(), glued, "".join(draw.choices(SCRAPS, k=20_000)), ""]
+    tokenizer = BytePairTokenizer(spark, str(file), special)
+    docs = documents(spark, [(n, text, None) for n, text in enumerate(texts)])
+    encoded = docs.withColumn("ids", tokenizer.encode("text"))
+    result = encoded.withColumn("text", tokenizer.decode("ids")).toArrow().sort_by("doc_id")
+    assert result["ids"].to_pylist() == library.encode_batch(texts, allowed_special="all")
+    assert result["text"].to_pylist() == texts
+
+
+def test_ranks_that_no_merges_explain_and_clashing_special_tokens_are_refused(path, model_path):
+    with pytest.raises(ValueError, match="not made of two"):
+        MergeRules.from_ranks({bytes([byte]): byte for byte in range(256)} | {b"abc": 256})
+    with pytest.raises(ValueError, match="every byte"):
+        MergeRules.from_ranks({b"a": 0})
+    with pytest.raises(ValueError, match="neither"):
+        BytePairCodec(Path(model_path).read_bytes())
+    with pytest.raises(ValueError, match="no other token"):
+        BytePairCodec(Path(path).read_bytes(), {"<|pad|>": 7})
