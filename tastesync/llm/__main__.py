@@ -22,6 +22,7 @@ JOBS = (
     queries.repaired_conversations,
     queries.formatted_conversations,
     queries.vector_codes,
+    queries.compressed_vectors,
     queries.archived_pages,
 )
 
@@ -35,6 +36,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         command.add_argument("--result", metavar="DIR", required=True, help="a new folder")
         if job is queries.archived_pages:
             command.add_argument("--out-dir", required=True, help="a new folder for the archives")
+        if job is queries.compressed_vectors:
+            command.add_argument("--codebooks", metavar="DIR", required=True, help="made if absent")
+        if job in (queries.byte_pair_ids, queries.byte_pair_digests):
+            command.add_argument("--model", metavar="FILE", help="a tokenizers or tiktoken file")
         command.set_defaults(job=job)
     options = vars(parser.parse_args(argv))
     job, data, result = map(options.pop, ("job", "data", "result"))

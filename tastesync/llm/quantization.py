@@ -7,12 +7,12 @@ bounds to shared storage. No vector is shuffled, and only the sums per entry rea
 import hashlib
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,6 +22,8 @@ from tastesync.llm.codebooks import CodebookHistory, part_record
 from tastesync.operators.matrices import to_lists
 from tastesync.scratch import Generations
 
+_STORED_ENTRY = "part int, entry int, components array<long>, scale long"
+
 
 @dataclass(frozen=True)
 class Quantization:
@@ -49,6 +51,27 @@ class Codebooks:
     entries: np.ndarray
     scale: int
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Codebooks":
+        """The codebooks that ``save`` wrote. They have at most 256 rows per part."""
+        rows = sorted(spark.read.schema(_STORED_ENTRY).parquet(path).collect())
+        entries = np.array([row.components for row in rows], np.int64)
+        return cls(entries.reshape(rows[-1].part + 1, rows[-1].entry + 1, -1), rows[-1].scale)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write a new Parquet table of ``part``, ``entry``, ``components`` and ``scale``."""
+        self._require_entries()
+        places = np.ndindex(self.entries.shape[:2])
+        rows = [(*place, self.entries[place].tolist(), self.scale) for place in places]
+        spark.createDataFrame(rows, _STORED_ENTRY).coalesce(1).write.parquet(path)
+
+    def encode(self, rows: DataFrame, vector: str = "embedding") -> DataFrame:
+        """Compress further rows, so that their codes mean the same as the earlier ones.
+
+        Odd rows fare as in ``compress_vectors``, and no entry moves.
+        """
+        return compress_vectors(rows, None, vector, Quantization(rounds=0), start=self)[0]
+
     def decode(self, code: ColumnOrName) -> Column:
         """The vector that a code stands for; null for a null code, or one of another length."""
         n_parts = len(self.entries)
@@ -67,12 +90,17 @@ class Codebooks:
         """A digest of all components in order, written as decimals with commas between them."""
         return hashlib.sha256(",".join(map(str, self.entries.flat)).encode()).hexdigest()
 
+    def _require_entries(self) -> None:
+        if not self.entries.size:
+            raise ValueError("these codebooks were trained on no vectors")
+
 
 def compress_vectors(
     rows: DataFrame,
-    key: str = "vec_id",
+    key: str | None = "vec_id",
     vector: str = "embedding",
     quantization: Quantization = Quantization(),
+    start: Codebooks | None = None,
 ) -> tuple[DataFrame, Codebooks]:
     """Replace the column ``vector`` by ``code`` and ``error``; the rows, and their codebooks.
 
@@ -81,6 +109,9 @@ def compress_vectors(
     the vectors with the least keys; null keys come last, and equal keys go by their vectors. Each
     round moves an entry to the floored mean of its points, and leaves an unused one in place.
 
+    Training goes on from the codebooks ``start``, if given. They then fix the parts, entries and
+    scale, no ``key`` is needed, and a vector that is longer than theirs raises ``ValueError``.
+
     Rows whose vector is null or has a null or non-finite component are dropped. Vectors are
     padded with zeros to one length that the parts divide, so an empty one is all zeros. Repeated
     rows count each time, and other columns pass through. With fewer vectors than entries the
@@ -93,13 +124,19 @@ def compress_vectors(
         F.struct(*(rows[f"`{name}`"] for name in others)).alias("row"),
         F.col(vector).alias("vector"),
     )
-    width, component = _shape(kept, quantization)
+    if start:
+        start._require_entries()
+        quantization = replace(quantization, parts=len(start.entries), scale=start.scale)
+    n_rows, width, component = _shape(kept, quantization, start.entries.shape[2] if start else None)
     record = part_record(width, component)
     to_points = partial(_points, quantization=quantization, width=width)
 
-    least_keys = kept.orderBy(F.col("row")[key].asc_nulls_last(), "vector")
-    seeds = least_keys.limit(quantization.entries).select("vector").toArrow()["vector"]
-    history = [to_points(seeds.combine_chunks()).transpose(1, 0, 2)]
+    if start:
+        history = [start.entries]
+    else:
+        least_keys = kept.orderBy(F.col("row")[key].asc_nulls_last(), "vector")
+        seeds = least_keys.limit(quantization.entries).select("vector").toArrow()["vector"]
+        history = [to_points(seeds.combine_chunks()).transpose(1, 0, 2)]
 
     def assigned(state: DataFrame, emit: Callable[..., dict], columns: str) -> DataFrame:
         codebooks = CodebookHistory(history)
@@ -113,22 +150,27 @@ def compress_vectors(
         return state.drop("totals").mapInArrow(assign, schema)
 
     state, generations = kept, Generations()
-    for _ in range(quantization.rounds if len(seeds) else 0):
+    for _ in range(quantization.rounds if n_rows else 0):
         state = generations.advance(assigned(state, _state, "records binary, totals array<long>"))
         history.append(_means(state, history[-1]))
     codes = generations.advance(assigned(state, _codes, "code binary, error long"))
     return codes.select("row.*", "code", "error"), Codebooks(history[-1], quantization.scale)
 
 
-def _shape(kept: DataFrame, quantization: Quantization) -> tuple[int, np.dtype]:
-    """The width of a part, and the narrowest integer type that holds every component."""
+def _shape(
+    kept: DataFrame, quantization: Quantization, width: int | None
+) -> tuple[int, int, np.dtype]:
+    """The number of rows, a part's width unless given, and the narrowest type for components."""
     magnitude = F.greatest(F.array_max("vector"), -F.array_min("vector")).cast("double")
-    length, largest = kept.agg(F.max(F.size("vector")), F.max(magnitude)).first()
-    width = max(math.ceil((length or 0) / quantization.parts), 1)
+    measures = F.count("*"), F.zeroifnull(F.max(F.size("vector"))), F.max(magnitude)
+    n_rows, length, largest = kept.agg(*measures).first()
+    width = width or max(math.ceil(length / quantization.parts), 1)
+    if length > width * quantization.parts:
+        raise ValueError(f"a vector of {length} components is longer than the codebooks' vectors")
     reach = (largest or 0) * quantization.scale + 1
     if 2 * reach >= math.sqrt(2**63 / (width * quantization.parts)):
         raise ValueError(f"a component of {largest} needs a smaller scale")
-    return width, np.min_scalar_type(-math.ceil(reach))
+    return n_rows, width, np.min_scalar_type(-math.ceil(reach))
 
 
 def _points(vectors: pa.Array, quantization: Quantization, width: int) -> np.ndarray:

@@ -11,6 +11,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastesync.files import Folder
 from tastesync.llm.byte_pairs import BytePairTokenizer
 from tastesync.llm.chat import format_conversations
 from tastesync.llm.decontamination import contamination_report
@@ -19,7 +20,7 @@ from tastesync.llm.licenses import scan_licenses
 from tastesync.llm.pieces import PieceTokenizer
 from tastesync.llm.pii import pseudonymize
 from tastesync.llm.quality import apply_quality_rules
-from tastesync.llm.quantization import compress_vectors
+from tastesync.llm.quantization import Codebooks, compress_vectors
 from tastesync.llm.repair import repair_conversations
 from tastesync.llm.simhash import near_duplicate_groups
 from tastesync.llm.spans import remove_repeated_spans
@@ -183,6 +184,21 @@ def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def compressed_vectors(
+    spark: SparkSession, data_dir: str, codebooks: str | None = None
+) -> DataFrame:
+    """The embeddings as codes. The first run with vectors saves its codebooks for later runs."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    folder = codebooks or work_folder(spark, "codebooks")
+    if Folder(spark, folder).exists():
+        return Codebooks.load(spark, folder).encode(embeddings)
+    codes, trained = compress_vectors(embeddings)
+    if trained.entries.size:
+        trained.save(spark, folder)
+        logger.info("wrote %s", folder)
+    return codes
+
+
 def byte_pair_ids(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
     """Every document's byte-level BPE ids."""
     tokenizer = BytePairTokenizer(spark, model or _model_path(spark, BYTE_TOKENIZER_SETTING))

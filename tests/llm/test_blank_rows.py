@@ -24,5 +24,6 @@ def test_every_row_gets_a_result(spark, blank_dir, job):
         queries.formatted_conversations: 1,
         queries.repaired_conversations: 1,
         queries.vector_codes: 0,
+        queries.compressed_vectors: 0,
     }
     assert len(job(spark, blank_dir).collect()) == n_rows.get(job, 2)

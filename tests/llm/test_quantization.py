@@ -9,10 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tastesync.llm import queries
+from tastesync.llm.__main__ import main
 from tastesync.llm.codebooks import CodebookHistory, part_record
-from tastesync.llm.quantization import Quantization, compress_vectors
+from tastesync.llm.quantization import Codebooks, Quantization, compress_vectors
 from tests.llm.support import assert_clashes_survive, table, with_clashes
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, rows_of
 
 SCHEMA = "vec_id long, embedding array<float>, label int"
 
@@ -107,6 +108,40 @@ def test_no_vectors_give_no_rows_and_huge_ones_are_refused(spark):
         compress_vectors(table(spark, SCHEMA, [(1, [1e30], 0)]))
 
 
+def test_training_goes_on_from_saved_codebooks_as_if_unbroken(spark, tmp_path):
+    rows, how = odd_vectors(), dict(parts=3, entries=5, scale=10_000)
+    vectors = table(spark, SCHEMA, rows)
+    _, halfway = compress_vectors(vectors, quantization=Quantization(rounds=1, **how))
+    halfway.save(spark, f"{tmp_path}/books")
+    start = Codebooks.load(spark, f"{tmp_path}/books")
+    codes, codebooks = compress_vectors(vectors, quantization=Quantization(rounds=1), start=start)
+    expected, books = brute_force(rows, Quantization(rounds=2, **how))
+    assert_rows(codes, expected)
+    assert (codebooks.entries.tolist(), codebooks.scale) == (books, 10_000)
+
+
+def test_later_vectors_get_their_nearest_entries_and_move_none(spark):
+    books = Codebooks(np.array([[[0], [1000]], [[-4], [4]]]), scale=1)
+    rows = [(1, [900.5, 0.0], 7), (1, [], None), (None, [3.0, 1e6], 7), (4, None, 7)]
+    expected = [(1, 7, b"\1\0", 10_016), (1, None, b"\0\0", 16), (None, 7, b"\0\1", 9 + 999_996**2)]
+    assert_rows(books.encode(table(spark, SCHEMA, rows)), expected)
+    assert books.encode(table(spark, SCHEMA, [])).collect() == []
+    with pytest.raises(ValueError, match="longer than"):
+        books.encode(table(spark, SCHEMA, [(1, [0.0] * 3, 0)]))
+    with pytest.raises(ValueError, match="no vectors"):
+        Codebooks(books.entries[:, :0], 1).encode(table(spark, SCHEMA, rows))
+
+
+def test_the_command_trains_once_and_then_gives_the_same_codes(spark, tmp_path):
+    vectors = table(spark, SCHEMA, odd_vectors())
+    for day, rows in (("first", vectors), ("second", vectors.where("label = 1"))):
+        rows.write.parquet(f"{tmp_path}/{day}/embeddings.parquet")
+        places = ["--data", f"{tmp_path}/{day}", "--result", f"{tmp_path}/{day}/codes"]
+        main(["compressed_vectors", *places, "--codebooks", f"{tmp_path}/books"])
+    first, second = (spark.read.parquet(f"{tmp_path}/{day}/codes") for day in ("first", "second"))
+    assert_rows(second, rows_of(first.where("label = 1")))
+
+
 def test_an_entry_that_moves_out_and_back_causes_no_rescan():
     records = np.zeros((2, 1), part_record(1, np.int16))
     records["point"] = [[[1]], [[99]]]
