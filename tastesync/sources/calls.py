@@ -1,8 +1,6 @@
-"""Calls from a task to a remote store: what an error means, when to try again, when to give up.
+"""Calls from a task to a remote store: when to try again, and when to give up.
 
-An error is of one of three kinds. A *refusal* is the store's answer about the rows of a call, and
-trying again would change nothing. An *outage* says nothing about the rows and may pass. Anything
-else, such as wrong credentials or a bug in the client, is *fatal* and fails the job at once.
+``client_errors`` tells a refusal of rows, an outage and a fatal error apart.
 """
 
 import logging
@@ -13,15 +11,16 @@ from contextlib import AbstractContextManager, ExitStack, suppress
 from dataclasses import dataclass
 from itertools import count
 
-logger = logging.getLogger(__name__)
-
-REFUSAL, OUTAGE, FATAL = "refusal", "outage", "fatal"
+from tastesync.sources.client_errors import (
+    OUTAGE,
+    REFUSAL,
+    classify,
+    is_conflict,
+    pause_asked,
+    status_of,
+)
 
-# HTTP statuses, and the names of the exception classes of PEP 249 and of common HTTP clients.
-_REFUSAL_STATUSES = {400, 409, 413, 422}
-_OUTAGE_STATUSES = {408, 425, 429, *range(500, 600)}
-_REFUSAL_NAMES = {"IntegrityError", "DataError"}
-_OUTAGE_NAMES = {"ConnectionError", "TimeoutError", "Timeout", "URLError", "OperationalError"}
+logger = logging.getLogger(__name__)
 
 
 class Refused(Exception):
@@ -50,23 +49,6 @@ class StoreUnavailable(RuntimeError):
     """The store is down. Nothing is known about the rows that were not yet sent."""
 
 
-def status_of(error: Exception) -> int | None:
-    return getattr(error, "status", None) or getattr(error, "status_code", None)
-
-
-def classify(error: Exception) -> str:
-    """The kind of an error, by its HTTP status if it has one and otherwise by its class's name.
-
-    Names count, and not the classes themselves, because every client library has its own.
-    """
-    if isinstance(status := status_of(error), int):
-        signs, refusals, outages = {status}, _REFUSAL_STATUSES, _OUTAGE_STATUSES
-    else:
-        signs = {kind.__name__ for kind in type(error).__mro__}
-        refusals, outages = _REFUSAL_NAMES, _OUTAGE_NAMES
-    return REFUSAL if signs & refusals else OUTAGE if signs & outages else FATAL
-
-
 @dataclass(frozen=True)
 class RetryPolicy:
     """How a task rides out an outage. Times are in seconds.
@@ -74,7 +56,7 @@ class RetryPolicy:
     A call is tried ``attempts`` times, with random pauses whose limit doubles from ``first_pause``.
     Then the task's circuit opens: the store is left alone for ``cool_down``, and gets one last
     call. If that fails too, or if the circuit has opened ``max_openings`` times before, the task
-    gives up.
+    gives up. A store that asks for a longer pause gets it, up to ``max_pause``.
     """
 
     attempts: int = 5
@@ -83,6 +65,7 @@ class RetryPolicy:
     max_openings: int = 3
     classify: Callable[[Exception], str] = classify
     sleep: Callable[[float], None] = time.sleep
+    max_pause: float = 300.0
 
 
 class GuardedClient[Client](AbstractContextManager):
@@ -101,8 +84,9 @@ class GuardedClient[Client](AbstractContextManager):
     def call[Answer](self, request: Callable[[Client], Answer]) -> Answer:
         """The answer to ``request(client)``, which must be safe to repeat.
 
-        A refusal is raised as ``Refused`` with the store's message and status. A store that stays
-        down raises ``StoreUnavailable``, and a fatal error is raised as it is.
+        A refusal is raised as ``Refused`` with the store's message and status, or as ``Conflict``
+        if a key is taken. A store that stays down raises ``StoreUnavailable``, and a fatal error
+        is raised as it is.
         """
         for failures in count(1):
             try:
@@ -112,6 +96,8 @@ class GuardedClient[Client](AbstractContextManager):
             except Exception as error:
                 kind = self._policy.classify(error)
                 if kind == REFUSAL and self._client is not None:
+                    if is_conflict(error):
+                        raise Conflict(str(error)) from error
                     refusal = Refused(str(error))
                     refusal.status = status_of(error) or Refused.status
                     raise refusal from error
@@ -136,4 +122,4 @@ class GuardedClient[Client](AbstractContextManager):
             logger.warning("%d calls failed in a row; pausing for %.0f s", failures, pause)
         else:
             raise StoreUnavailable(f"gave up after {failures} calls: {outage!r}") from outage
-        policy.sleep(max(pause, getattr(outage, "retry_after", None) or 0))
+        policy.sleep(max(pause, min(pause_asked(outage), policy.max_pause)))

@@ -70,8 +70,8 @@ def crawl(
     """One row per attempt at a table of distinct ``url`` values. Write it before using it twice.
 
     ``fetch`` gets the URL's whole row, so other columns can hold such things as an ETag. If it
-    raises, the attempt has no status. The columns are ``url``, ``attempt_no``, ``host``,
-    ``status``, ``sent_ms``, ``is_last`` and ``content``.
+    raises, the attempt has the error's HTTP status, if any. The columns are ``url``,
+    ``attempt_no``, ``host``, ``status``, ``sent_ms``, ``is_last`` and ``content``.
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -18,6 +18,7 @@ from tastesync.functions.keys import present
 from tastesync.operators.spread import task_count
 from tastesync.scratch import materialize
 from tastesync.sources import schemas
+from tastesync.sources.client_errors import pause_asked, status_of
 from tastesync.sources.photo_formats import is_whole_photo
 
 Fetcher = Callable[[DataFrame], DataFrame]
@@ -76,7 +77,10 @@ def folder_fetcher(spark: SparkSession, folder: str) -> Fetcher:
 def http_get(
     url: str, timeout: float = 20.0, max_bytes: int | None = None, user_agent: str = "tastesync"
 ) -> Response:
-    """Download one URL. A body over ``max_bytes``, if that is given, is ``TOO_LARGE``."""
+    """Download one URL. A body over ``max_bytes``, if that is given, is ``TOO_LARGE``.
+
+    An answer with ``Retry-After`` is raised as ``HTTPError``, so that the caller can heed it.
+    """
     if urlsplit(url).scheme not in ("http", "https"):
         raise ValueError(f"not a web address: {url}")
     try:
@@ -86,6 +90,8 @@ def http_get(
             body = answer.read(max_bytes + 1)
             return (answer.status, body) if len(body) <= max_bytes else (TOO_LARGE, None)
     except HTTPError as error:
+        if pause_asked(error):
+            raise
         return error.code, None
 
 
@@ -94,14 +100,14 @@ def web_fetcher(
 ) -> Fetcher:
     """Call ``get`` for every URL, ``connections`` at a time in each of ``tasks`` tasks.
 
-    A URL for which ``get`` raises is unreachable; it never fails the job.
+    An error of ``get`` never fails the job. Unless it has an HTTP status, its URL is unreachable.
     """
 
     def answer(url: str) -> Response:
         try:
             return get(url)
-        except Exception:
-            return None, None
+        except Exception as error:
+            return status_of(error), None
 
     def download(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held_at_once = 4 * connections

@@ -12,6 +12,8 @@ from dataclasses import dataclass, field
 from itertools import count
 from typing import Any, NamedTuple, Protocol
 
+from tastesync.sources.client_errors import pause_asked, status_of
+
 # A request is a row of the caller's table, with ``url``, ``host`` and ``attempt_no``.
 Request = Mapping[str, Any]
 Fetch = Callable[[Request], tuple[int | None, bytes | None]]
@@ -34,6 +36,9 @@ class Politeness:
     on the server or gets no answer is made up to ``attempts`` times, and after the n-th attempt
     waits at least n times ``retry_seconds``. A task has up to ``connections`` requests under way,
     of which a slow host can tie up no more than ``host_connections``.
+
+    A host that answers with ``Retry-After`` gets no request from that task for as long as it asks,
+    up to ``max_rest_seconds``. The task's other hosts go on meanwhile.
     """
 
     rate: Rate = Rate()
@@ -42,6 +47,7 @@ class Politeness:
     retry_seconds: float = 1.0
     connections: int = 64
     host_connections: int = 4
+    max_rest_seconds: float = 60.0
 
     def __post_init__(self):
         if any(r.per_second <= 0 or r.burst < 1 for r in (self.rate, *self.host_rates.values())):
@@ -111,6 +117,10 @@ class TokenBucket:
         full_since = now - self._capacity * self._refill_time
         self._empty_at = max(self._empty_at, full_since) + self._refill_time
 
+    def rest_until(self, end: float) -> None:
+        """No token comes before ``end``, and none is saved up for a burst after it."""
+        self._empty_at = max(self._empty_at, end)
+
 
 @dataclass
 class _Host:
@@ -183,10 +193,15 @@ class PacedSender:
 
     def _finish(self, answer: Future) -> dict:
         request = self._under_way.pop(answer)
-        status, content = (None, None) if answer.exception() else answer.result()
+        error = answer.exception()
+        status, content = answer.result() if error is None else (status_of(error), None)
         host, attempt_no = self._hosts[request["host"]], request["attempt_no"]
         host.n_under_way -= 1
         may_pass = status in (None, _TOO_MANY_REQUESTS) or 500 <= status < 600
+        if may_pass and error is not None and (asked := pause_asked(error)):
+            rest = 1000 * min(asked, self._politeness.max_rest_seconds)
+            host.bucket.rest_until(self._clock.now() + rest)
+            host.due_at = math.inf
         is_last = not may_pass or attempt_no == self._politeness.attempts
         if is_last:
             self._room += request["weight"]

@@ -30,7 +30,7 @@ _RESULTS_AT_ONCE = 10_000
 
 
 class RowClient(Protocol):
-    """Each call takes effect wholly or not at all. See ``calls.classify`` for its errors."""
+    """Each call takes effect wholly or not at all. See ``client_errors`` for its errors."""
 
     def upsert(self, rows: Sequence[Record]) -> None:
         """Store the rows in place of all old rows with their keys."""
@@ -67,7 +67,7 @@ def load_rows(
         try:
             store.call(lambda to: to.upsert([row]) if replace_singly else to.insert(row))
         except Refused as refusal:
-            outcome = "exists" if refusal.status == Conflict.status else "invalid"
+            outcome = "exists" if isinstance(refusal, Conflict) else "invalid"
             return row | {"outcome": outcome, "reason": str(refusal)}
         return row | {"outcome": "inserted"}
 

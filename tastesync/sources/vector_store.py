@@ -2,7 +2,7 @@
 
 The executors make the calls, each for one namespace and a bounded number of vectors. A vector is
 a mapping with ``id``, ``embedding`` and ``metadata``. Metadata is open: it may have any keys, and
-it travels as JSON values, with times as ISO-8601 text. ``sources.calls`` says how a client's errors
+it travels as JSON values, with times as ISO-8601 text. ``client_errors`` says how a client's errors
 are understood.
 """
 

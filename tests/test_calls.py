@@ -4,7 +4,6 @@ from urllib.error import HTTPError, URLError
 
 import pytest
 
-from tastesync.sources import calls
 from tastesync.sources.calls import (
     Conflict,
     GuardedClient,
@@ -13,10 +12,11 @@ from tastesync.sources.calls import (
     StoreUnavailable,
     Throttled,
 )
+from tastesync.sources.client_errors import FATAL, OUTAGE, REFUSAL, classify
 
 
-def http_error(status):
-    return HTTPError("https://store.example", status, "", None, None)
+def http_error(status, headers=None):
+    return HTTPError("https://store.example", status, "", headers, None)
 
 
 class Script:
@@ -46,13 +46,13 @@ class Script:
 @pytest.mark.parametrize(
     ("kind", "errors"),
     [
-        (calls.REFUSAL, [Refused(), Conflict(), http_error(400), sqlite3.IntegrityError()]),
-        (calls.OUTAGE, [Throttled(), http_error(503), BrokenPipeError(), URLError("no route")]),
-        (calls.FATAL, [http_error(401), http_error(404), ValueError(), FileNotFoundError()]),
+        (REFUSAL, [Refused(), Conflict(), http_error(400), sqlite3.IntegrityError()]),
+        (OUTAGE, [Throttled(), http_error(503), BrokenPipeError(), URLError("no route")]),
+        (FATAL, [http_error(401), http_error(404), ValueError(), FileNotFoundError()]),
     ],
 )
 def test_errors_are_told_apart(kind, errors):
-    assert [calls.classify(error) for error in errors] == [kind] * len(errors)
+    assert [classify(error) for error in errors] == [kind] * len(errors)
 
 
 def test_an_outage_is_waited_out_with_growing_pauses_and_a_new_connection():
@@ -100,4 +100,17 @@ def test_a_refused_connection_does_not_count_against_the_rows():
 
 def test_a_caller_can_declare_other_refusals():
     with pytest.raises(Refused, match="too long"):
-        Script(ValueError("too long"), classify=lambda _: calls.REFUSAL).call()
+        Script(ValueError("too long"), classify=lambda _: REFUSAL).call()
+
+
+def test_a_store_gets_the_pause_that_its_header_asks_for_up_to_a_limit():
+    throttled = (http_error(429, {"Retry-After": seconds}) for seconds in ("12", "86400"))
+    store = Script(*throttled, None, max_pause=90)
+    assert store.call() == "stored" and store.pauses == [12, 90]
+
+
+def test_a_deadlock_is_tried_again_and_a_taken_key_is_a_conflict():
+    deadlock, taken = Exception("deadlock detected"), Exception("key exists")
+    deadlock.sqlstate, taken.sqlstate = "40P01", "23505"
+    with pytest.raises(Conflict, match="key exists"):
+        Script(deadlock, taken).call()

@@ -3,10 +3,12 @@
 import threading
 from collections import defaultdict
 from itertools import pairwise
+from urllib.error import HTTPError
 
 import pytest
 from pyspark.sql import functions as F
 
+from tastesync.sources import images
 from tastesync.sources.crawl import crawl, deal_to_tasks, host_of, paced_fetcher, store_photos
 from tastesync.sources.images import fetch_images
 from tastesync.sources.pacing import PacedSender, Politeness, Rate, SimulatedClock, WallClock
@@ -78,6 +80,26 @@ def test_a_host_that_does_not_answer_holds_up_no_other():
     assert [attempt["status"] for attempt in attempts] == [200] * 20
 
 
+@pytest.mark.parametrize(("asked", "granted_ms"), [("20", 20_000), ("86400", 60_000)])
+def test_a_host_that_asks_for_a_rest_gets_it_while_the_others_go_on(monkeypatch, asked, granted_ms):
+    def refuse(request, timeout):
+        raise HTTPError(request.full_url, 429, "", {"Retry-After": asked}, None)
+
+    def fetch(request):
+        if (request["url"], request["attempt_no"]) == ("busy/4", 1):
+            return images.http_get("https://busy.example/4")
+        return 200, b""
+
+    monkeypatch.setattr(images, "urlopen", refuse)
+    requests = iter(requests_to("busy", 30) + requests_to("calm", 100))
+    log = list(PacedSender(fetch, SimulatedClock(), Politeness(), 1000).send_all(requests))
+    [throttled_at] = (one["sent_ms"] for one in log if one["status"] == 429)
+    busy, calm = ([one["sent_ms"] for one in log if one["host"] == h] for h in ("busy", "calm"))
+    after = [time - throttled_at - granted_ms for time in busy if time > throttled_at]
+    assert after == list(range(100, 2700, 100))
+    assert calm == list(range(100, 10_100, 100))
+
+
 def test_any_number_of_requests_streams_through_a_small_window():
     requests, log = iter(requests_to("host", 500)), []
     sender = PacedSender(lambda _: (503, None), SimulatedClock(), Politeness(), window_bytes=40)
