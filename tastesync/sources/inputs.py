@@ -12,6 +12,8 @@ from tastesync.sources import schemas
 
 # Formats whose readers take a schema and match it to the stored columns by name.
 _SCHEMA_ON_READ = ("parquet", "orc", "json")
+# Formats in which a table is no more than the rows of its files.
+_PLAIN_FILES = (*_SCHEMA_ON_READ, "csv")
 
 
 class MissingColumnError(ValueError):
@@ -50,6 +52,18 @@ class Source:
             return reader.schema(schema).load(self.location, self.format)
         return stored.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in schema))
 
+    def files(self, rows: DataFrame) -> DataFrame | None:
+        """The files behind the result of ``read``; None unless the source consists of files.
+
+        Beside its ``path``, each has a ``stamp`` that changes with the file and with the schema.
+        """
+        paths = list(map(unquote, rows.inputFiles())) if self.format in _PLAIN_FILES else []
+        if not paths:
+            return None
+        listed = rows.sparkSession.read.load(paths, "binaryFile")
+        stamp = F.xxhash64("path", "length", "modificationTime", F.lit(rows.schema.json()))
+        return listed.select(F.col("_metadata.file_path").alias("path"), stamp.alias("stamp"))
+
 
 class Inputs:
     """The input tables by name: ``<folder>/<name>.parquet``, unless ``sources`` says otherwise."""
@@ -80,16 +94,6 @@ class Inputs:
         reader = self.spark.readStream.options(**source.options)
         return reader.load(source.location, source.format, schemas.INPUTS[name])
 
-    def version(self, *names: str) -> str | None:
-        """A text that changes when a file of these tables does; None unless all have files."""
-        files = [self.read(name, schemas.INPUTS[name].names[0]).inputFiles() for name in names]
-        if not all(files):
-            return None
-        paths = [unquote(path) for own in files for path in own]
-        listed = self.spark.read.load(paths, "binaryFile")
-        stamp = F.xxhash64("path", "length", "modificationTime")
-        return str(listed.agg(F.bit_xor(stamp)).first()[0])
-
     def source(self, name: str) -> Source:
         if name in self._sources:
             return self._sources[name]

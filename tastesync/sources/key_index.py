@@ -3,7 +3,7 @@
 Every sync asks which of its pairs the ledger and the serving table hold. Those tables only grow,
 and shuffling them again for each run would soon cost more than the run's own rows. An index
 shuffles each key once, when it takes in the write that brought it. A bucketed ``KeyIndex`` suits
-runs that ask about most keys, and a ``UserIndex`` micro-batches that concern a few users.
+runs that ask about most keys, and a ``ShardIndex`` small runs that concern a few.
 """
 
 from collections.abc import Iterator, Sequence
@@ -73,22 +73,29 @@ class KeyIndex:
             self._spark.sql(f"DROP TABLE {name}")
 
 
-class UserIndex:
-    """Some ``columns`` of the ``table`` that lies at ``path``, in shards by ``user_id``.
+class ShardIndex:
+    """Some ``columns`` of the ``table`` that lies at ``path``, in shards ``by`` one of them.
 
-    It lies under ``<path>/_users`` and follows the table's writes as a ``KeyIndex`` does. Of a
-    table that is upserted, index only the key: a replaced row stays in the index.
+    It lies under ``<path>/_by_<column>`` and follows the table's writes as a ``KeyIndex`` does. Of
+    a table that is upserted, index only the key: a replaced row stays in the index.
     """
 
-    def __init__(self, table: FolderTable, path: str, columns: Sequence[str], n_shards: int):
+    def __init__(
+        self,
+        table: FolderTable,
+        path: str,
+        columns: Sequence[str],
+        n_shards: int,
+        by: str = "user_id",
+    ):
         self._table = table
         self._writes = WriteSeries(table.spark, path)
         self._schema = StructType([table.schema[column] for column in columns])
-        self._buckets = {"user_id": n_shards}
-        self._root = f"{path}/_users/{'-'.join(columns)}"
+        self._buckets = {by: n_shards}
+        self._root = f"{path}/_by_{by}/{'-'.join(columns)}"
 
-    def near(self, users: DataFrame) -> DataFrame:
-        """Take in the new writes, and return the shards in which these users' rows lie."""
+    def near(self, keys: DataFrame) -> DataFrame:
+        """Take in the new writes, and return the shards in which the rows of these keys lie."""
         base, changes = _since_full_write(self._writes)
         folder = f"{self._root}/{base:010d}"
         shards = ShardedTable(self._table.spark, folder, self._schema, self._buckets)
@@ -99,7 +106,7 @@ class UserIndex:
         elif taken_in < newest:
             labels = {write.label for write in changes if write.number >= taken_in}
             shards.add(self._table.written(labels), newest)
-        return shards.near(users).drop("delivery")
+        return shards.near(keys).drop("delivery")
 
 
 def _since_full_write(writes: WriteSeries) -> tuple[int, list[Write]]:

@@ -79,6 +79,11 @@ class ShardedTable:
         own = [span for span in self._spans() if span.first <= delivery <= span.last]
         return self._scan(own).where(F.col("delivery") == delivery).drop("shard")
 
+    def since(self, delivery: int) -> DataFrame:
+        """The rows of the deliveries after this one."""
+        later = [span for span in self._spans() if span.last > delivery]
+        return self._scan(later).where(F.col("delivery") > delivery).drop("shard")
+
     def read(self) -> DataFrame:
         """All rows, each with its ``delivery``."""
         return self._scan(self._spans()).drop("shard")

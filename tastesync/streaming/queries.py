@@ -32,14 +32,18 @@ def stream_sync_item_vectors(
 
 
 def stream_photo_search_vectors(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    deliveries: int = 2,
+    n_shards: int = 8,
 ) -> DataFrame:
     """Embed photo searches as they arrive, and add the vectors to their users' collections."""
     inputs, folder = _places(spark, data_dir, out_dir)
     sinks = Sinks.copied(inputs, f"{folder}/sinks", "user_vectors", "ledger")
     fetcher = table_fetcher(inputs["image_files"])
     encoder = TokenTableEncoder(inputs["encoder_weights"])
-    return replay(PhotoSearchSync(inputs, folder, sinks, fetcher, encoder), deliveries)
+    return replay(PhotoSearchSync(inputs, folder, sinks, fetcher, encoder, n_shards), deliveries)
 
 
 def stream_vector_wait(

@@ -1,5 +1,7 @@
 """The syncs as streams, which publish through the same resumable writes as the batch jobs."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
@@ -17,9 +19,11 @@ from tastesync.plans.interactions import CLICK, SAVE, interaction_log, with_ids,
 from tastesync.plans.searches import unprocessed_queries
 from tastesync.scratch import materialize
 from tastesync.sources.images import Fetcher
+from tastesync.sources.input_index import InputIndex
 from tastesync.sources.inputs import Inputs
-from tastesync.sources.key_index import UserIndex
+from tastesync.sources.key_index import ShardIndex
 from tastesync.sources.schemas import (
+    ITEM_VECTORS,
     PAIR,
     TEXT,
     TIME,
@@ -28,11 +32,12 @@ from tastesync.sources.schemas import (
     USER_QUERY,
     struct_of,
 )
-from tastesync.sources.tables import empty_table
+from tastesync.sources.shards import ShardedTable
+from tastesync.sources.tables import FolderTable, empty_table
 from tastesync.streaming.job import StreamJob, Streams
 from tastesync.sync.publisher import Publisher
 from tastesync.sync.readback import published_queries
-from tastesync.sync.sinks import Sinks, lacking, reject
+from tastesync.sync.sinks import KEYS_BY_USER, Sinks, lacking
 
 _INTERACTION = (*PAIR, "point_id", "interaction_type")
 _OFFERED = struct_of(**dict.fromkeys(_INTERACTION, TEXT), received_at=TIME)
@@ -40,18 +45,29 @@ _FOUND = struct_of(_OFFERED, category_type=TEXT, listing_id=TEXT)
 _DECIDED = struct_of(_FOUND, published=BooleanType())
 _REMEMBERED = (*PAIR, "point_id", "listing_id", "published")
 
+# The tables that an interaction has to be found in: which of its columns names their id, and which
+# of their columns are needed.
+_LOOKED_UP = {
+    "item_catalog": ("item_id", ("id", "category_type")),
+    "item_vectors": ("point_id", ITEM_VECTORS.names),
+}
+
+_Copies = dict[str, ShardedTable | None]
+
 
 class ItemSync(StreamJob):
     """Publishes each user and listing once, for the first interaction received that has a vector.
 
     A stream never sees a row again, so the job keeps three tables, to which it only ever appends.
     An interaction that ``missed`` its catalog row or vector is tried again until it is ``found``,
-    but only by micro-batches that see the files of one of those two tables changed.
+    each time that a new catalog row of its item or a new vector of its point arrives.
     ``decided`` holds each pair's first usable interaction, also if another pair had won its
     listing; without those the outcome would depend on where the stream is cut.
 
     Those decisions, the ledger and the serving table are indexed in ``n_shards`` shards by user,
-    and a micro-batch reads only the shards of its own users.
+    the catalog by item and the vectors by point. A micro-batch reads only the shards that it names.
+    A catalog or vector table that does not consist of files cannot tell what is new; then every
+    micro-batch reads all of it and tries all that wait.
     """
 
     streamed = (CLICK, SAVE)
@@ -61,8 +77,8 @@ class ItemSync(StreamJob):
         self._missed = self.table("missed", _OFFERED)
         self._found = self.table("found", _FOUND)
         self._decided = self.table("decided", _DECIDED)
-        self._decisions = UserIndex(self._decided, f"{folder}/decided", _REMEMBERED, n_shards)
         self._n_shards = n_shards
+        self._decisions = self._index(self._decided, "decided", _REMEMBERED, "user_id")
         self._publisher = Publisher(sinks)
 
     def changes(self, streams: Streams) -> DataFrame:
@@ -71,14 +87,11 @@ class ItemSync(StreamJob):
     def apply(self, changes: DataFrame, label: str) -> None:
         self._publisher.finish_pending()
         sinks = self._publisher.sinks
-        reject(sinks.rejects, "interactions", lacking(changes, *PAIR))
+        sinks.reject_few("interactions", lacking(changes, *PAIR), self._n_shards)
 
         is_rerun = label in self._found.labels()
-        version = self.inputs.version("item_catalog", "item_vectors")
-        backlog_tried = Folder(self.spark, f"{self.folder}/tried_against/{version or label}")
-        backlog = empty_table(self.spark, _OFFERED) if backlog_tried.exists() else self.waiting()
-
-        vectors = self.inputs.read("item_vectors", keep_extra=True)
+        copies = {name: self._copy_of(name) for name in _LOOKED_UP}
+        backlog = self._woken(copies)
         offered = materialize(
             with_point(with_ids(changes))
             .select(*_OFFERED.names)
@@ -86,21 +99,27 @@ class ItemSync(StreamJob):
             .groupBy(*_INTERACTION)
             .agg(F.min("received_at").alias("received_at"))
         )
-        ledger = sinks.near("ledger", (*PAIR, "listing_id"), offered, self._n_shards)
-        served = sinks.near("serving", PAIR, offered, self._n_shards)
-        earlier = self._decisions.near(offered)
+        catalog = self._rows_for(offered, "item_catalog", copies)
+        vectors = self._rows_for(offered, "item_vectors", copies)
+        # What an earlier attempt woke and found is no longer on offer, but may be undecided.
+        users = offered.select("user_id").union(self._found.written({label}).select("user_id"))
+        ledger = sinks.near("ledger", KEYS_BY_USER["ledger"], users, self._n_shards)
+        served = sinks.near("serving", KEYS_BY_USER["serving"], users, self._n_shards)
+        earlier = self._decisions.near(users)
         done = union_all(rows.select(*PAIR) for rows in (ledger, served, earlier))
         undecided = without(offered, done, PAIR, hot=True)
-        tried = materialize(self._try_categories(undecided, vectors))
+        tried = materialize(_try_categories(undecided, catalog, vectors))
         missed = without(keys_of(tried, _OFFERED.names), tried.where("has_vector"), _INTERACTION)
         # Each step is written under the label, so a rerun carries on from what it first saw.
         self._missed.append(without(missed, backlog, _OFFERED.names), label)
         found = self._found.append(tried.where("has_vector"), label)
         decided = self._decided.append(_decide(found, ledger, earlier), label)
-        batch = item_batch(decided.where("published"), vectors)
+        winners = decided.where("published")
+        batch = item_batch(winners, self._rows_for(winners, "item_vectors", copies))
         self._publisher.publish(_yielding_shared_points(batch, earlier.where("published")), label)
-        if not is_rerun:
-            backlog_tried.touch()
+        for name, copy in copies.items():
+            if copy and not is_rerun:
+                (self._tried_against(name) / str(copy.last_delivery())).touch()
 
     def result(self) -> DataFrame:
         published = self._decided.read().where("published")
@@ -113,13 +132,48 @@ class ItemSync(StreamJob):
         unfound = without(self._missed.read().distinct(), self._found.read(), _INTERACTION)
         return without(unfound, self._decided.read(), PAIR)
 
-    def _try_categories(self, rows: DataFrame, vectors: DataFrame) -> DataFrame:
-        """One row per interaction and category of its item, with ``has_vector`` and the listing."""
-        catalog = self.inputs.read("item_catalog", "id", "category_type")
-        categories = catalog.toDF("item_id", "category_type").distinct()
-        listings = vector_listings(vectors).withColumn("has_vector", F.lit(True))
-        categorized = lookup(rows, categories, ["item_id"], "left")
-        return lookup(categorized, listings, VECTOR_ADDRESS, "left")
+    def _copy_of(self, name: str) -> ShardedTable | None:
+        folder, (_, columns) = f"{self.folder}/inputs/{name}", _LOOKED_UP[name]
+        return InputIndex(self.inputs, name, folder, columns, self._n_shards, "id").current()
+
+    def _rows_for(self, interactions: DataFrame, name: str, copies: _Copies) -> DataFrame:
+        """The rows of the catalog or the vectors that these interactions name, and some others."""
+        key, columns = _LOOKED_UP[name]
+        if copy := copies[name]:
+            return copy.near(interactions.select(F.col(key).alias("id"))).drop("delivery")
+        return self.inputs.read(name, *columns, keep_extra=True).select(*columns)
+
+    def _woken(self, copies: _Copies) -> DataFrame:
+        """The waiting interactions whose item or point has a row that they were not tried with."""
+        if not all(copies.values()):
+            return self.waiting()
+        woken = []
+        for name, (key, _) in _LOOKED_UP.items():
+            tried = max(map(int, self._tried_against(name).names()), default=0)
+            if tried < copies[name].last_delivery() and self._missed.labels():
+                arrived = copies[name].since(tried).select(F.col("id").alias(key)).distinct()
+                missed = self._index(self._missed, "missed", _OFFERED.names, key).near(arrived)
+                woken.append(lookup(missed, arrived, [key], "left_semi").select(*_OFFERED.names))
+        if not woken:
+            return empty_table(self.spark, _OFFERED)
+        concerned = materialize(union_all(woken).distinct())
+        found = self._index(self._found, "found", _INTERACTION, "user_id").near(concerned)
+        return materialize(without(concerned, found, _INTERACTION))
+
+    def _index(self, table: FolderTable, name: str, columns: Sequence[str], by: str) -> ShardIndex:
+        return ShardIndex(table, f"{self.folder}/{name}", columns, self._n_shards, by)
+
+    def _tried_against(self, name: str) -> Folder:
+        """Holds a marker for each delivery of that table which has woken its interactions."""
+        return Folder(self.spark, f"{self.folder}/tried_against/{name}")
+
+
+def _try_categories(rows: DataFrame, catalog: DataFrame, vectors: DataFrame) -> DataFrame:
+    """One row per interaction and category of its item, with ``has_vector`` and the listing."""
+    categories = catalog.toDF("item_id", "category_type").distinct()
+    listings = vector_listings(vectors).withColumn("has_vector", F.lit(True))
+    categorized = lookup(rows, categories, ["item_id"], "left")
+    return lookup(categorized, listings, VECTOR_ADDRESS, "left")
 
 
 def _decide(found: DataFrame, ledger: DataFrame, earlier: DataFrame) -> DataFrame:
@@ -143,18 +197,28 @@ def _yielding_shared_points(batch: DataFrame, published: DataFrame) -> DataFrame
 
 
 class PhotoSearchSync(StreamJob):
-    """Embeds the photo of every search that the ledger lacks, and publishes the vector."""
+    """Embeds the photo of every search that the ledger lacks, and publishes the vector.
+
+    The ledger is indexed in ``n_shards`` shards by user, of which a micro-batch reads its own.
+    """
 
     streamed = ("search_queries",)
 
     def __init__(
-        self, inputs: Inputs, folder: str, sinks: Sinks, fetcher: Fetcher, encoder: Encoder
+        self,
+        inputs: Inputs,
+        folder: str,
+        sinks: Sinks,
+        fetcher: Fetcher,
+        encoder: Encoder,
+        n_shards: int = 256,
     ):
         super().__init__(inputs, folder)
         self._published = self.table("published", struct_of(user_id=TEXT, query_id=TEXT))
         self._publisher = Publisher(sinks)
         self._fetcher = fetcher
         self._encoder = encoder
+        self._n_shards = n_shards
 
     def changes(self, streams: Streams) -> DataFrame:
         return streams["search_queries"].where(present("user_id", "image_url"))
@@ -162,14 +226,15 @@ class PhotoSearchSync(StreamJob):
     def apply(self, changes: DataFrame, label: str) -> None:
         self._publisher.finish_pending()
         sinks = self._publisher.sinks
-        searches = unprocessed_queries(changes.distinct(), sinks.ledger.read())
+        processed = sinks.near("ledger", USER_QUERY, changes, self._n_shards)
+        searches = unprocessed_queries(changes.distinct(), processed)
         # A query vector's metadata has a text only if the vector was made from that text.
         points = as_points(searches.drop("text"), "photo")
         tried = with_image_embedding(points, "image_url", self._fetcher, self._encoder)
 
         ok = F.col("outcome") == "ok"
         failed = tried.where(~ok).select("metadata.*", F.col("outcome").alias("reason"))
-        reject(sinks.rejects, "photo_searches", failed)
+        sinks.reject_few("photo_searches", failed, self._n_shards)
         self._published.append(self._publisher.publish(tried.where(ok), label), label)
 
     def result(self) -> DataFrame:

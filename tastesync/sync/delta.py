@@ -3,15 +3,17 @@
 A pair that cannot be published yet goes on a waiting list, with the reason as its state. It is
 looked at again only when a new interaction, catalog row or vector concerns it. Everything that is
 remembered between runs is sharded by the key that wakes it, so a run reads the shards that its
-new rows name and no old log row at all. The sinks end as full rescans would leave them.
+new rows name and no old log row at all. Of the ledger and the serving table it reads the shards of
+its own users. The sinks end as full rescans would leave them.
 """
 
 import hashlib
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastesync.operators.joins import flag_members, lookup, without
+from tastesync.operators.joins import KeySet, flag_members, lookup, without
 from tastesync.operators.metrics import Measured
 from tastesync.operators.ranking import first_per_key
 from tastesync.plans import batches, interactions
@@ -20,7 +22,7 @@ from tastesync.scratch import materialize, temporary_tables
 from tastesync.sources.schemas import PAIR, TEXT, USER_LISTING, struct_of
 from tastesync.sources.shards import ShardedTable, ShardedVectors
 from tastesync.sync.publisher import Publisher
-from tastesync.sync.sinks import Sinks, lacking, reject
+from tastesync.sync.sinks import KEYS_BY_USER, Sinks, lacking
 
 # The states in which a pair has left the list. The second means that another job got there first.
 SETTLED = ("published", "published_elsewhere")
@@ -46,6 +48,7 @@ class DeltaSync:
             return ShardedTable(spark, f"{folder}/{name}", schema, buckets)
 
         self._name = hashlib.sha256(folder.encode()).hexdigest()[:16]
+        self._n_shards = n_shards
         self._vectors = ShardedVectors(spark, f"{folder}/vectors", n_shards)
         self._categories = table("categories", "item_id", "category_type", item_id=n_shards)
         self._pairs = table("pairs", *PAIR, *_CHOICE, "previous_state", "state", item_id=n_shards)
@@ -81,7 +84,7 @@ class DeltaSync:
         if run_no > self.last_run():
             with temporary_tables():
                 publisher.finish_pending()
-                reject(publisher.sinks.rejects, "interactions", lacking(new_log, *PAIR))
+                publisher.sinks.reject_few("interactions", lacking(new_log, *PAIR), self._n_shards)
                 categories = self._categories.add(interactions.item_categories(new_catalog), run_no)
                 vectors = self._vectors.add(new_vectors, run_no)
                 touched = self._touched(new_log, categories, vectors, publisher.sinks)
@@ -95,6 +98,12 @@ class DeltaSync:
     def _label(self, run_no: int) -> str:
         return f"delta-{self._name}-{run_no}"
 
+    def _recorded(self, sinks: Sinks, name: str, key: Sequence[str], users: DataFrame) -> KeySet:
+        """A sink's keys: its buckets, if it was given any, and else the shards of these users."""
+        if sinks.key_buckets:
+            return sinks.keys(name, key)
+        return sinks.near(name, KEYS_BY_USER[name], users, self._n_shards)
+
     def _touched(
         self, log: DataFrame, categories: DataFrame, vectors: DataFrame, sinks: Sinks
     ) -> DataFrame:
@@ -107,14 +116,15 @@ class DeltaSync:
         history = flag_members(self._pairs.near(items), categories, ["item_id"], "listed", hot=True)
         history = flag_members(history, named, PAIR, "named").where("listed OR named")
         waiting = _still_waiting(history).withColumn("before", F.struct(*_CHOICE, "state"))
-        pairs = (
+        pairs = materialize(
             waiting.unionByName(interactions.with_point(named), allowMissingColumns=True)
             .groupBy(*PAIR)
             .agg(F.min(F.struct(*_CHOICE)).alias("choice"), F.max("before").alias("before"))
             .select(*PAIR, "choice.*", "before")
         )
-        for sink in ("ledger", "serving"):
-            pairs = flag_members(pairs, sinks.keys(sink, PAIR), PAIR, f"in_{sink}")
+        recorded = {sink: self._recorded(sinks, sink, PAIR, pairs) for sink in KEYS_BY_USER}
+        for sink, keys in recorded.items():
+            pairs = flag_members(pairs, keys, PAIR, f"in_{sink}")
 
         known = self._categories.near(items).withColumnRenamed("item_id", "id")
         least = interactions.item_categories(known).withColumn("in_catalog", F.lit(True))
@@ -125,7 +135,8 @@ class DeltaSync:
         vectors = materialize(self._vectors.fetch(interactions.vector_keys(touched)))
         listings = batches.vector_listings(vectors).withColumn("has_vector", F.lit(True))
         facts = lookup(touched, listings, VECTOR_ADDRESS, "left").fillna({"has_vector": False})
-        choices = batches.listing_choices(facts, publisher.sinks.keys("ledger", USER_LISTING))
+        held = self._recorded(publisher.sinks, "ledger", USER_LISTING, touched)
+        choices = batches.listing_choices(facts, held)
         chosen = Measured(choices.where("publish"), n_winners=F.count("*"))
         winners = materialize(chosen.rows)
 

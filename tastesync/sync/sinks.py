@@ -13,7 +13,7 @@ from tastesync.operators.joins import KeySet, without
 from tastesync.scratch import checkpoint, work_folder
 from tastesync.sources import schemas
 from tastesync.sources.inputs import Inputs
-from tastesync.sources.key_index import KeyIndex, UserIndex
+from tastesync.sources.key_index import KeyIndex, ShardIndex
 from tastesync.sources.tables import FolderTable, Table, WriteSeries
 
 SINK_NAMES = ("user_vectors", "ledger", "serving")
@@ -26,6 +26,9 @@ LAYOUTS = {
     "rejects": (schemas.REJECTS, ()),
 }
 
+# The columns that tell an item sync what a user has been given already.
+KEYS_BY_USER = {"ledger": (*schemas.PAIR, "listing_id"), "serving": schemas.PAIR}
+
 
 @dataclass(frozen=True)
 class Sinks:
@@ -51,13 +54,22 @@ class Sinks:
             return KeyIndex(table, f"{self.folder}/{name}", key, self.key_buckets).read()
         return table.read()
 
-    def near(self, name: str, columns: Sequence[str], users: DataFrame, n_shards: int) -> DataFrame:
-        """These columns of the named table: all rows of the ``users``, and perhaps others."""
+    def near(
+        self, name: str, columns: Sequence[str], keys: DataFrame, n_shards: int, by: str = "user_id"
+    ) -> DataFrame:
+        """These columns of the named table: all rows whose ``by`` is in ``keys``, and others."""
         table = getattr(self, name)
         if isinstance(table, FolderTable):
-            return UserIndex(table, f"{self.folder}/{name}", columns, n_shards).near(users)
+            return ShardIndex(table, f"{self.folder}/{name}", columns, n_shards, by).near(keys)
         return table.read().select(*columns)
 
+    def reject_few(self, source: str, rows: DataFrame, n_shards: int) -> None:
+        """As ``reject``, for small runs: only the shards that could hold these rows are read."""
+        refused = _as_rejects(source, rows)
+        if not refused.isEmpty():
+            on_record = self.near("rejects", schemas.REJECTS.names, refused, n_shards, "record")
+            _add_rejects(self.rejects, refused, on_record)
+
     @classmethod
     def at(cls, spark: SparkSession, folder: str, **initial: DataFrame) -> "Sinks":
         """The sinks under ``folder``. Each starts empty, or as the table given under its name."""
@@ -82,14 +94,7 @@ def reject(rejects: Table, source: str, rows: DataFrame) -> None:
 
     Syncs rescan their logs and meet the same bad rows again, so what is on record is skipped.
     """
-    refused = rows.select(
-        F.lit(source).alias("source"),
-        "reason",
-        json_record(rows.drop("reason").schema).alias("record"),
-    )
-    new = checkpoint(without(refused, rejects.read(), schemas.REJECTS.names, hot=True))
-    if not new.isEmpty():
-        rejects.append(new)
+    _add_rejects(rejects, _as_rejects(source, rows), rejects.read())
 
 
 def lacking(rows: DataFrame, *ids: str) -> DataFrame:
@@ -106,3 +111,14 @@ def rows_per_user(user_vectors: DataFrame, ledger: DataFrame, serving: DataFrame
         n_ledger=ledger,
         n_serving=serving,
     ).where(F.col("user_id").isNotNull())
+
+
+def _as_rejects(source: str, rows: DataFrame) -> DataFrame:
+    record = json_record(rows.drop("reason").schema)
+    return rows.select(F.lit(source).alias("source"), "reason", record.alias("record"))
+
+
+def _add_rejects(rejects: Table, refused: DataFrame, on_record: DataFrame) -> None:
+    new = checkpoint(without(refused, on_record, schemas.REJECTS.names, hot=True))
+    if not new.isEmpty():
+        rejects.append(new)

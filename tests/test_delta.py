@@ -13,9 +13,9 @@ from tastesync.sync import queries, sql
 from tastesync.sync.delta import DeltaSync
 from tastesync.sync.jobs import sync_items
 from tastesync.sync.publisher import Publisher, PublishingStopped
-from tastesync.sync.sinks import SINK_NAMES, Sinks
+from tastesync.sync.sinks import SINK_NAMES, Sinks, lacking, reject
 from tests.support.compare import assert_matches_sql, assert_rows, rows_of
-from tests.support.doubles import SinkDown, store_refusing_u1
+from tests.support.doubles import SinkDown, store_refusing_u1, unreadable
 from tests.support.tables import embedding, interaction, vector, write_tables
 
 RUN_TIME = datetime(2025, 3, 1)
@@ -103,6 +103,29 @@ def test_each_arrival_wakes_its_own_pairs_and_the_backlog_is_not_read(
     assert sync.waiting().count() == len(backlog) + 1
 
 
+def test_a_run_reads_only_its_own_shards_of_the_sinks(spark, sinks, arrivals, tmp_path):
+    sync, publisher = DeltaSync(spark, f"{tmp_path}/state", 16), Publisher(sinks, RUN_TIME)
+    given = spark.range(200).selectExpr("'u' || id AS user_id", "'a' AS item_id", "'L' listing_id")
+    sinks.ledger.append(given)
+    sinks.serving.append(given.withColumn("item_id", F.lit("b")))
+    nameless = [interaction("", f"item{n}") for n in range(200)]
+    known = dict(item_catalog=listed(*"abcd"), item_vectors=indexed(a="A", b="B", c="L", d="D"))
+    first = arrivals(click_out=nameless, **known)
+    reject(sinks.rejects, "interactions", lacking(first[0], "user_id"))
+    sync.run(1, *first, publisher)
+
+    record = sinks.rejects.read().where(F.col("record").contains('"item7"')).first().record
+    named = spark.sql("SELECT pmod(xxhash64(col), 16) FROM explode(array('u7', ?))", [record])
+    own = {f"shard={shard}" for (shard,) in named.collect()}
+    stored = list((tmp_path / "sinks").rglob("*.parquet"))
+    clicks = [nameless[7], *(interaction("u7", item, item) for item in "abcd")]
+    with unreadable(path for path in stored if path.parent.name not in own) as n_files:
+        changes = sync.run(2, *arrivals(click_out=clicks), publisher)
+    assert n_files > 0.8 * len(stored)
+    assert_rows(changes.select("item_id", "state"), [("c", "repeat"), ("d", "published")])
+    assert sinks.rejects.read().count() == len(nameless)
+
+
 def test_a_run_that_fails_anywhere_or_is_repeated_doubles_nothing(spark, sinks, arrivals, tmp_path):
     sync, add = DeltaSync(spark, f"{tmp_path}/state", 1), ShardedTable.add
     new = arrivals(

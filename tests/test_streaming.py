@@ -12,8 +12,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from tastesync.encoders.base import ModelEncoder
 from tastesync.sources import schemas
 from tastesync.sources.images import table_fetcher
-from tastesync.sources.inputs import Inputs
-from tastesync.streaming import queries, sql
+from tastesync.sources.inputs import Inputs, Source
+from tastesync.streaming import queries, sql, sync
 from tastesync.streaming.activity import CategoryActivity, TrendingItems
 from tastesync.streaming.latest import UserTastes, VectorWaits
 from tastesync.streaming.sync import ItemSync, PhotoSearchSync
@@ -285,7 +285,7 @@ def test_a_micro_batch_of_the_item_sync_reads_only_the_past_of_its_users(
     past = [
         path
         for table in (tmp_path / "sinks/ledger", tmp_path / "sinks/serving", Path(state, "decided"))
-        for path in (*table.glob("0000000001-*/*.parquet"), *table.glob("_users/**/*.parquet"))
+        for path in (*table.glob("0000000001-*/*.parquet"), *table.glob("_by_*/**/*.parquet"))
     ]
     # Item a is a repeat, and item g has the same listing.
     clicks = [interaction("u7", item, f"p{item}") for item in "abg"]
@@ -293,3 +293,67 @@ def test_a_micro_batch_of_the_item_sync_reads_only_the_past_of_its_users(
         deliver(job, click_out=clicks)
     assert n_files > 0.9 * len(past)
     assert_rows(sinks.serving.read(), [("u7", "b", "pb"), *((user, "a", "pa") for user in users)])
+
+
+def shards_of(spark, n_shards, *keys):
+    numbers = spark.sql("SELECT pmod(xxhash64(col), ?) FROM explode(?)", [n_shards, list(keys)])
+    return {f"shard={number}" for (number,) in numbers.collect()}
+
+
+def test_new_catalog_rows_and_vectors_wake_only_their_own_interactions(
+    spark, deliver, state, tmp_path
+):
+    def arrive(name, items, points):
+        write_tables(
+            tmp_path / "shop" / name,
+            item_catalog=[dict(id=f"i{n}", category_type="top") for n in items],
+            item_vectors=[vector("top", f"p{n}", embedding(n), listing_id=f"L{n}") for n in points],
+        )
+
+    sinks = Sinks.at(spark, f"{tmp_path}/sinks")
+    job = ItemSync(Inputs(spark, f"{tmp_path}/shop/*"), state, sinks, n_shards=16)
+    arrive("first", range(50), range(50, 100))
+    deliver(job, click_out=[interaction("u", f"i{n}", f"p{n}") for n in range(100)])
+    arrive("second", [50], [0])
+    deliver(job, click_out=[interaction("v", "i0", "p0")])
+
+    own = shards_of(spark, 16, "i1", "p1", "i51", "p51")
+    kept = [
+        *Path(state).glob("missed/0000000001-*/*.parquet"),
+        *Path(state).glob("missed/_by_*/**/*.parquet"),
+        *Path(state).glob("inputs/**/shard=*/*.parquet"),
+    ]
+    arrive("third", [51], [1])
+    with unreadable(path for path in kept if path.parent.name not in own) as n_files:
+        deliver(job, click_out=[interaction("v", "i1", "p1")])
+    assert n_files > 0.7 * len(kept)
+    published = {"u": (0, 1, 50, 51), "v": (0, 1)}
+    expected = [(user, f"i{n}", f"p{n}") for user in published for n in published[user]]
+    assert_rows(sinks.serving.read(), expected)
+    assert job.waiting().count() == 96
+
+
+def test_a_rerun_decides_what_its_first_attempt_woke_with_that_users_past(
+    spark, deliver, state, tmp_path
+):
+    def fail(*_):
+        raise SinkDown
+
+    def list_items(*items):
+        listed = spark.sql("SELECT explode(?) AS id, 'top' AS category_type", [list(items)])
+        listed.createOrReplaceTempView("listed_items")
+
+    vectors = [vector("top", f"p{item}", embedding(1), listing_id="L") for item in "ab"]
+    folder = write_tables(tmp_path / "shop", item_vectors=vectors)
+    inputs = Inputs(spark, folder, {"item_catalog": Source("listed_items", "table")})
+    job = ItemSync(inputs, state, sinks := Sinks.at(spark, f"{tmp_path}/sinks"))
+    list_items("a")
+    deliver(job, click_out=[interaction("u", item, f"p{item}") for item in "ab"])
+
+    list_items("a", "b")
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(sync, "_decide", fail)
+        deliver(job, click_out=[interaction("v", "b", "pb")])
+    deliver(job)
+    assert_rows(sinks.serving.read(), [("u", "a", "pa"), ("v", "b", "pb")])
+    assert job.waiting().isEmpty()
