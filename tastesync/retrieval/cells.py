@@ -22,6 +22,9 @@ from tastesync.scratch import checkpoint, materialize
 CELL_ROWS = 128
 FANOUT = 128
 
+# A region is a branch of up to about this many leaves, among which one task can choose.
+REGION_LEAVES = 65_536
+
 # A cell's number is its parent's times this, plus its place among its siblings.
 _MAX_CHILDREN = 256
 _TRAINING_BLOCK_ROWS = 8192
@@ -41,10 +44,12 @@ class CellTree:
 
     A level lists its cells as the items of their parents: ``cell`` is the parent, ``item`` the
     cell itself, ``vector`` its centroid and ``angle`` the largest one between that and a member.
+    The first ``region_depth`` levels lead to the regions; with none, a scope is a single region.
     """
 
     items: DataFrame
     levels: list[DataFrame]
+    region_depth: int = 0
 
     @classmethod
     def build(cls, items: DataFrame) -> "CellTree":
@@ -56,13 +61,13 @@ class CellTree:
         for below in reversed(range(depth)):
             cell_rows = CELL_ROWS * n_leaves ** (below / depth)
             centroids = materialize(_centroids(placed, cell_rows, largest))
-            members = placed.withColumnRenamed("item", "query")
-            homes = materialize(tiles.score_cells(members, centroids, tiles.best(1)))
-            spans = homes.groupBy("scope", "item").agg(F.acos(F.min("cosine")).alias("angle"))
+            homed = checkpoint(tiles.with_home(placed, centroids))
+            members = homed.groupBy("scope", F.col("home").alias("item"))
+            spans = members.agg(F.acos(F.min("cosine")).alias("angle"))
             levels.append(materialize(centroids.join(spans, ["scope", "item"])))
-            cells = homes.drop("cosine").toDF("scope", "item", "cell")
-            placed = checkpoint(items.join(cells, ["scope", "item"]))
-        return cls(placed, levels)
+            placed = homed.drop("cell", "cosine").withColumnRenamed("home", "cell")
+        too_wide = (n_leaves ** (below / depth) > REGION_LEAVES for below in range(2, depth + 1))
+        return cls(placed, levels, sum(too_wide))
 
     def descend(
         self, queries: DataFrame, select: tiles.Selector, width: int | None = None
@@ -87,8 +92,32 @@ class CellTree:
             visits = queries.join(materialize(steps), _QUERY)
         return visits
 
+    def routes(self, queries: DataFrame, width: int) -> DataFrame:
+        """One row per query and region, with the ``leaves`` to search there, closest first.
+
+        Those are ``width`` leaves in the closest region, and ``width`` over n squared in the n-th
+        closest. A task chooses them, so a wider search makes longer lists and not more rows.
+        """
+        upper, n_regions = CellTree(self.items, self.levels[: self.region_depth]), math.isqrt(width)
+        visits = upper.descend(queries, tiles.best(n_regions), n_regions)
+        leaves = self.levels[-1]
+        for _ in self.levels[self.region_depth : -1]:
+            leaves = leaves.withColumn("cell", F.expr(f"cell div {_MAX_CHILDREN}"))
+        visits = visits.withColumn("leaf_cost", F.col("needed_width") * F.col("needed_width"))
+        visits = visits.withColumn("quota", F.expr(f"{width} div leaf_cost")).drop("needed_width")
+        return checkpoint(tiles.with_leaves(visits, leaves).drop("cell", "quota"))
+
     def nearest_cells(self, queries: DataFrame, width: int) -> DataFrame:
-        return self.descend(queries, tiles.best(width), width)
+        """The ``routes`` as one row per query and leaf ``cell``, with its ``needed_width``."""
+        steps = self.routes(queries, width).select("*", F.posexplode("leaves").alias("n", "cell"))
+        needed = (F.col("n") + 1) * F.col("leaf_cost").cast("long")
+        return steps.withColumn("needed_width", needed).drop("n", "leaves", "leaf_cost")
+
+    def with_leaves_left(self, routes: DataFrame) -> DataFrame:
+        """The keys of the queries whose ``routes`` miss some leaf of their scope."""
+        sizes = materialize(self.levels[-1].groupBy("scope").count())
+        visited = routes.groupBy(*_QUERY).agg(F.sum(F.size("leaves")).alias("n_visited"))
+        return lookup(visited, sizes, ["scope"]).where("n_visited < count").select(*_QUERY)
 
     def candidates(
         self, queries: DataFrame, visits: DataFrame, count: int, excluded: DataFrame | None
@@ -97,14 +126,24 @@ class CellTree:
 
         Sibling leaves are searched together, so a query travels once to each of their parents.
         """
-        moved_up = {"leaf": F.col("cell"), "cell": F.expr(f"cell div {_MAX_CHILDREN}")}
-        routes = (
-            visits.withColumns(moved_up)
-            .groupBy(*_QUERY, "cell")
-            .agg(F.collect_list("leaf").alias("leaves"))
-        )
+        routes = _moved_up(visits).groupBy(*_QUERY, "cell")
+        routes = routes.agg(F.collect_list("leaf").alias("leaves"))
         travelling = queries.join(materialize(routes), _QUERY)
-        return tiles.best_in_leaves(travelling, self.items.withColumns(moved_up), count, excluded)
+        return tiles.best_in_leaves(travelling, _moved_up(self.items), count, excluded)
+
+    def candidates_along(
+        self, routes: DataFrame, count: int, excluded: DataFrame | None
+    ) -> DataFrame:
+        """As ``candidates``, for queries that list their ``leaves``."""
+        parent = f"leaf div {_MAX_CHILDREN}"
+        parents = F.array_distinct(F.expr(f"transform(leaves, leaf -> {parent})"))
+        siblings = F.expr(f"filter(leaves, leaf -> {parent} = cell)")
+        travelling = routes.withColumn("cell", F.explode(parents)).withColumn("leaves", siblings)
+        return tiles.best_in_leaves(travelling, _moved_up(self.items), count, excluded)
+
+
+def _moved_up(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({"leaf": F.col("cell"), "cell": F.expr(f"cell div {_MAX_CHILDREN}")})
 
 
 def _at_root(rows: DataFrame) -> DataFrame:
@@ -121,7 +160,7 @@ def _centroids(placed: DataFrame, cell_rows: float, largest: int) -> DataFrame:
         F.least(F.ceil(F.count("*") / cell_rows), F.lit(_MAX_CHILDREN)).alias("n_children"),
         F.ceil(F.count("*") / _TRAINING_BLOCK_ROWS).alias("n_blocks"),
     )
-    points = lookup(placed, sizes, _CELL).select(
+    points = lookup(placed, materialize(sizes), _CELL).select(
         *_CELL,
         F.pmod(F.hash("item"), "n_blocks").alias("block"),
         "n_children",

@@ -2,6 +2,7 @@
 
 import logging
 import math
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -77,14 +78,18 @@ def approximate_matches(
     width = _width_for(recall, tree, sample, count, excluded)
     logger.info("searching %d cells per query for a recall of %.2f", width, recall)
 
-    answers = []
+    # Most candidates lose, so they travel as numbers, which ascend with the keys to break ties.
+    in_order = tree.items.withColumnRenamed("item", "key").orderBy("key")
+    numbered = checkpoint(in_order.withColumn("item", F.monotonically_increasing_id()))
+    tree, answers = replace(tree, items=numbered), []
     while True:
-        visits = tree.nearest_cells(queries, width)
-        found = materialize(_ranked(tree.candidates(queries, visits, count, excluded), count))
-        cut_short = visits.where(F.col("needed_width") == width).select(*_QUERY).distinct()
+        routes = tree.routes(queries, width)
+        found = materialize(_ranked(tree.candidates_along(routes, count, excluded), count))
+        cut_short = tree.with_leaves_left(routes)
         short = materialize(without(cut_short, found.where(F.col("match_rank") == count), _QUERY))
         if short.isEmpty():
-            return union_all([*answers, found])
+            named = lookup(union_all([*answers, found]), numbered.select("item", "key"), ["item"])
+            return named.select(*_QUERY, F.col("key").alias("item"), "cosine", "match_rank")
         answers.append(without(found, short, _QUERY))
         queries, width = checkpoint(queries.join(short, _QUERY, "left_semi")), width * _WIDENING
 

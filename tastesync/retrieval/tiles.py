@@ -4,8 +4,9 @@ A cell's queries and its items are each hashed into blocks of about ``BLOCK_ROWS
 one block of each. However full a cell is, a task holds one tile and emits only its best pairs.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -13,12 +14,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructType
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StructType
 
 from tastesync.operators.counts import count_each
 from tastesync.operators.joins import lookup
 from tastesync.operators.matrices import to_unit_matrix
 from tastesync.scratch import materialize
+from tastesync.sources.schemas import struct_of
 
 BLOCK_ROWS = 2048
 
@@ -31,6 +33,9 @@ _TILE = [*_CELL, "query_block", "item_block"]
 # Angles near zero are known only to about the square root of the rounding error.
 _ANGLE_TOLERANCE = 1e-6
 
+# A score from a matrix product, with the slope that breaks ties, is this close to the cosine.
+_SCORE_TOLERANCE = 1e-9
+
 
 class Tile(NamedTuple):
     """The rows of a tile, the items' unit vectors, and the cosine of every query and item."""
@@ -51,13 +56,8 @@ def best(count: int) -> Selector:
     """Keep each query's ``count`` best items; of equal ones, those with the least keys."""
 
     def select(tile: Tile) -> tuple[np.ndarray, np.ndarray]:
-        scores = tile.scores
-        n_queries, n_items = scores.shape
-        kept = min(count, n_items)
-        # Items are in key order. This slope outweighs rounding noise and nothing else.
-        scores -= np.arange(n_items) * 1e-14
-        columns = np.argpartition(scores, -kept, axis=1)[:, -kept:]
-        return np.repeat(np.arange(n_queries), kept), columns.ravel()
+        columns = _best_columns(tile.scores, count)
+        return np.repeat(np.arange(len(columns)), columns.shape[1]), columns.ravel()
 
     return select
 
@@ -108,6 +108,42 @@ def best_in_leaves(
     return _by_tile(queries, items, excluded, score, _BLOCKS_PER_FAMILY * BLOCK_ROWS)
 
 
+def with_home(items: DataFrame, centroids: DataFrame) -> DataFrame:
+    """Add each item's ``home``, the closest of its cell's centroids, and its ``cosine`` to that."""
+    schema = struct_of(items.schema, home=LongType(), cosine=DoubleType())
+    return beside_centroids(items, centroids, "item", _add_homes, schema, 4 * BLOCK_ROWS)
+
+
+def with_leaves(queries: DataFrame, centroids: DataFrame) -> DataFrame:
+    """Add each query's ``leaves``: its ``quota`` closest centroids of its cell, closest first."""
+    schema = struct_of(queries.schema, leaves=ArrayType(LongType()))
+    add = partial(_add_leaves, most_scores=BLOCK_ROWS**2)
+    block_rows = _BLOCKS_PER_FAMILY * BLOCK_ROWS
+    return beside_centroids(queries, centroids, "query", add, schema, block_rows)
+
+
+def beside_centroids(
+    rows: DataFrame,
+    centroids: DataFrame,
+    key: str,
+    extend: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: StructType,
+    block_rows: int,
+) -> DataFrame:
+    """Let ``extend`` add columns to each block of a cell's rows, given all of its centroids.
+
+    A row is answered in one place and comes back whole, so nothing has to be ranked or joined.
+    """
+    n_blocks = F.ceil(F.count("*") / block_rows).alias(f"{key}_blocks")
+    grid = materialize(rows.groupBy(*_CELL).agg(n_blocks))
+    left = lookup(rows, grid, _CELL).select(*rows.columns, _own_block(key).alias("block"))
+    right = lookup(centroids, grid, _CELL).withColumn("block", _every_block(key))
+    left, right = (side.toDF(*side.columns).groupBy(*_CELL, "block") for side in (left, right))
+    return left.cogroup(right).applyInArrow(
+        lambda block, known: extend(block.drop_columns("block"), _in_key_order(known)), schema
+    )
+
+
 def _by_tile(
     queries: DataFrame,
     items: DataFrame,
@@ -165,26 +201,85 @@ def _score_tile(queries: pa.Table, items: pa.Table, select: Selector) -> pa.Tabl
     return _named(queries, items, _kept_pairs(queries, items, select))
 
 
+def _add_homes(items: pa.Table, centroids: pa.Table) -> pa.Table:
+    pairs = _kept_pairs(items, centroids, best(1))
+    placed = items.take(pairs["row"]).append_column("home", centroids["item"].take(pairs["column"]))
+    return placed.append_column("cosine", pa.array(pairs["cosine"]))
+
+
+def _add_leaves(queries: pa.Table, centroids: pa.Table, most_scores: int) -> pa.Table:
+    lists = pa.list_(pa.field("element", pa.int64()))
+    if not (len(queries) and len(centroids)):
+        return queries.append_column("leaves", pa.array([[]] * len(queries), lists))
+    names, directions = centroids["item"].to_numpy(), to_unit_matrix(centroids["vector"])
+    chosen = []
+    for some in queries.to_batches(max(most_scores // len(centroids), 1)):
+        scores, quotas = to_unit_matrix(some["vector"]) @ directions.T, some["quota"].to_numpy()
+        columns = _best_columns(scores, quotas.max())
+        order = np.argsort(-np.take_along_axis(scores, columns, 1))
+        columns = np.take_along_axis(columns, order, 1)
+        wanted = np.arange(columns.shape[1]) < quotas[:, None]
+        wanted &= np.isfinite(np.take_along_axis(scores, columns, 1))
+        offsets = np.append(0, wanted.sum(axis=1).cumsum()).astype(np.int32)
+        chosen.append(pa.ListArray.from_arrays(offsets, names[columns[wanted]], lists))
+    return queries.append_column("leaves", pa.concat_arrays(chosen))
+
+
+def _best_columns(scores: np.ndarray, count: int) -> np.ndarray:
+    kept = min(count, scores.shape[1])
+    # Items are in key order. This slope outweighs rounding noise and nothing else.
+    scores -= np.arange(scores.shape[1]) * 1e-14
+    return np.argpartition(scores, -kept, axis=1)[:, -kept:]
+
+
 def _score_family(queries: pa.Table, items: pa.Table, count: int, block_rows: int) -> pa.Table:
+    """Each query remembers its ``count`` best scores, and passes over leaves that offer less."""
     queries, items = queries.combine_chunks(), _in_key_order(items)
-    homes = items["leaf"].to_numpy()
-    item_blocks = [
-        (leaf, columns, items.take(columns))
-        for leaf in np.unique(homes)
-        for columns in _in_blocks(np.flatnonzero(homes == leaf), block_rows)
-    ]
-    kept = [np.empty(0, _PAIR)]
-    for first in range(0, len(queries), block_rows):
-        leaves = queries["leaves"].slice(first, block_rows).combine_chunks()
-        visitors = first + np.repeat(np.arange(len(leaves)), leaves.value_lengths().to_numpy())
-        visited, found = leaves.flatten().to_numpy(), [np.empty(0, _PAIR)]
-        for leaf, columns, members in item_blocks:
-            rows = visitors[visited == leaf]
-            pairs = _kept_pairs(queries.take(rows), members, best(count))
-            pairs["row"], pairs["column"] = rows[pairs["row"]], columns[pairs["column"]]
-            found.append(pairs)
-        kept.append(_best_per_row(np.concatenate(found), count))
-    return _named(queries, items, np.concatenate(kept))
+    if not (len(queries) and len(items)):
+        return _named(queries, items, np.empty(0, _PAIR))
+    left, right = to_unit_matrix(queries["vector"]), to_unit_matrix(items["vector"])
+    leading = np.full((len(queries), count), -2.0)
+
+    def contending(pairs: np.ndarray) -> np.ndarray:
+        return pairs[pairs["cosine"] >= leading[pairs["row"], 0] - _SCORE_TOLERANCE]
+
+    def settled(found: list[np.ndarray]) -> np.ndarray:
+        pairs = contending(np.concatenate(found))
+        pairs["cosine"] = _pairwise_dots(left, right, pairs["row"], pairs["column"])
+        return _best_per_row(pairs, count)
+
+    found, n_found = [np.empty(0, _PAIR)], 0
+    for rows, columns in _meetings(queries, items, block_rows):
+        scores = left[rows] @ right[columns].T
+        if "skip" in queries.column_names and "tag" in items.column_names:
+            scores[_skipped(queries["skip"].take(rows), items["tag"].take(columns))] = -np.inf
+        hopeful = scores.max(axis=1) >= leading[rows, 0] - _SCORE_TOLERANCE
+        rows, scores = rows[hopeful], scores[hopeful]
+        places = _best_columns(scores, count)
+        offered = np.take_along_axis(scores, places, 1)
+        leading[rows] = np.sort(np.hstack([leading[rows], offered]))[:, -count:]
+        pairs = np.empty(places.shape, _PAIR)
+        pairs["row"], pairs["column"], pairs["cosine"] = rows[:, None], columns[places], offered
+        found.append(contending(pairs.ravel()))
+        n_found += len(found[-1])
+        if n_found > block_rows**2:
+            found, n_found = [settled(found)], 0
+    return _named(queries, items, settled(found))
+
+
+def _meetings(
+    queries: pa.Table, items: pa.Table, block_rows: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The row numbers of each leaf's visitors and of its members, a block of both at a time."""
+    leaves, homes = queries["leaves"].combine_chunks(), items["leaf"].to_numpy()
+    visited = leaves.flatten().to_numpy()
+    order = visited.argsort(kind="stable")
+    visited, visitors = visited[order], pc.list_parent_indices(leaves).to_numpy()[order]
+    for leaf in np.unique(homes):
+        first, last = visited.searchsorted([leaf, leaf + 1])
+        if first < last:
+            sides = visitors[first:last], np.flatnonzero(homes == leaf)
+            yield from product(*(_in_blocks(side, block_rows) for side in sides))
 
 
 def _in_blocks(places: np.ndarray, size: int) -> list[np.ndarray]:
@@ -203,7 +298,7 @@ def _kept_pairs(queries: pa.Table, items: pa.Table, select: Selector) -> np.ndar
     left, right = to_unit_matrix(queries["vector"]), to_unit_matrix(items["vector"])
     scores = left @ right.T
     if "skip" in queries.column_names and "tag" in items.column_names:
-        scores[_skipped(queries["skip"].combine_chunks(), items["tag"])] = -np.inf
+        scores[_skipped(queries["skip"], items["tag"])] = -np.inf
     rows, columns = select(Tile(queries, items, right, scores))
     allowed = np.isfinite(scores[rows, columns])
     pairs = np.empty(allowed.sum(), _PAIR)
@@ -223,12 +318,17 @@ def _named(queries: pa.Table, items: pa.Table, pairs: np.ndarray) -> pa.Table:
     )
 
 
-def _skipped(skip: pa.ListArray, tags: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+def _skipped(skip: pa.ChunkedArray, tags: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The row and column numbers at which a query skips an item."""
-    skipping = pa.table({"row": pc.list_parent_indices(skip), "tag": skip.flatten()})
-    tagged = pa.table({"column": np.arange(len(tags)), "tag": tags})
-    pairs = skipping.join(tagged, "tag", join_type="inner", use_threads=False)
-    return pairs["row"].to_numpy(), pairs["column"].to_numpy()
+    skip, tags = skip.combine_chunks(), tags.combine_chunks()
+    # A tag is known by the first column that has it.
+    named = pc.index_in(skip.flatten(), tags, skip_nulls=True)
+    naming = pc.list_parent_indices(skip).filter(named.is_valid()).to_numpy()
+    skipping, places = np.unique(naming, return_inverse=True)
+    barred = np.zeros((len(skipping), len(tags)), bool)
+    barred[places, named.drop_null().to_numpy()] = True
+    rows, columns = np.nonzero(barred[:, pc.index_in(tags, tags).to_numpy()])
+    return skipping[rows], columns
 
 
 def _in_key_order(items: pa.Table) -> pa.Table:

@@ -142,6 +142,12 @@ def test_scored_pairs_grow_far_slower_than_queries_times_items(spark, monkeypatc
         count_pairs(left.selectExpr("explode(leaves) AS leaf"), right, "leaf")
         return best_in_leaves(left, right, *more)
 
+    def counting_centroids(left, right, *more):
+        count_pairs(left, right, "cell")
+        return beside_centroids(left, right, *more)
+
+    beside_centroids = tiles.beside_centroids
+    monkeypatch.setattr(tiles, "beside_centroids", counting_centroids)
     monkeypatch.setattr(tiles, "score_cells", counting)
     monkeypatch.setattr(tiles, "best_in_leaves", counting_by_leaf)
     rng = np.random.default_rng(0)
