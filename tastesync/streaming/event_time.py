@@ -5,6 +5,7 @@ looks only at the row, so the result is the same whenever and in whatever order
 """
 
 from abc import abstractmethod
+from collections.abc import Collection
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +23,7 @@ from tastesync.streaming.job import StreamJob, Streams
 MAX_DELAY = timedelta(hours=24)
 
 EVENTS = struct_of(interaction_type=TEXT, user_id=TEXT, item_id=TEXT, created_at=TIME)
+_HISTORY = struct_of(EVENTS, label=TEXT)
 
 
 def is_timely() -> Column:
@@ -56,12 +58,13 @@ class EventJob(StreamJob):
 
     def apply(self, changes: DataFrame, label: str) -> None:
         self.set_aside().append(changes.where(~is_timely()), label)
-        offered = with_ids(changes).where(is_timely()).select(*EVENTS.names).distinct()
-        unseen = without(offered, self.history_around(offered), EVENTS.names)
+        offered = with_ids(changes).where(is_timely()).select(*EVENTS.names)
+        unseen = without(offered.distinct(), self.history_around(offered), EVENTS.names)
         # Staged under the label, so that a rerun does not take its own events for repeats.
         staged = WriteSeries(self.spark, f"{self.folder}/new_events").add(unseen, "batch", label)
         events = self.spark.read.schema(EVENTS).parquet(staged.path)
         by_day = events.withColumn("day", day_of(F.col("created_at"))).hint("rebalance", "day")
+        by_day = by_day.withColumn("label", F.lit(label))
         by_day.write.partitionBy("day").parquet(f"{self.folder}/history", mode="append")
         self.revise(events, label)
 
@@ -70,16 +73,28 @@ class EventJob(StreamJob):
 
     def history_around(self, events: DataFrame, margin: int = 0) -> DataFrame:
         """The history of the days within ``margin`` days of the events. Rows may repeat."""
-        return self.history_on(events.select(days_around(F.col("created_at"), margin, margin)))
+        return self._history_on(days_near(events, F.col("created_at"), margin)).drop("label")
 
-    def history_on(self, days: DataFrame) -> DataFrame:
-        """The history of every ``day`` that a table names. Rows may repeat."""
-        wanted = {f"day={day}" for day in days.agg(F.collect_set("day")).first()[0]}
+    def history_before(self, label: str, days: Collection[int]) -> DataFrame:
+        """The history of the days, without what the micro-batch ``label`` adds. Rows may repeat."""
+        return self._history_on(days).where(~F.col("label").eqNullSafe(label)).drop("label")
+
+    def _history_on(self, days: Collection[int]) -> DataFrame:
+        wanted = {f"day={day}" for day in days}
         folder = Folder(self.spark, f"{self.folder}/history")
         paths = [f"{folder.path}/{name}" for name in folder.names() if name in wanted]
         if not paths:
-            return empty_table(self.spark, EVENTS)
-        return self.spark.read.schema(EVENTS).parquet(*paths)
+            return empty_table(self.spark, _HISTORY)
+        return self.spark.read.schema(_HISTORY).parquet(*paths)
+
+
+def days_near(rows: DataFrame, time: Column, margin: int) -> set[int]:
+    """The days within ``margin`` days of the ``time`` of any row."""
+    return widened(rows.agg(F.collect_set(day_of(time))).first()[0], margin)
+
+
+def widened(days: Collection[int], margin: int) -> set[int]:
+    return {day + step for day in days for step in range(-margin, margin + 1)}
 
 
 def day_of(time: Column) -> Column:

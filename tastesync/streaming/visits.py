@@ -7,17 +7,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from tastesync.functions.time import EPOCH, moment, seconds_between
-from tastesync.operators.joins import flag_members, keys_of, lookup, without
+from tastesync.operators.counts import union_all
+from tastesync.operators.crowding import CrowdedKeys
+from tastesync.operators.joins import keys_of, lookup, without
 from tastesync.operators.ordered import previous_values
 from tastesync.plans.interactions import CLICK, SAVE
 from tastesync.scratch import materialize
 from tastesync.sources.schemas import COUNT, PAIR, TEXT, TIME, struct_of
 from tastesync.sources.tables import FolderTable
-from tastesync.streaming.event_time import EVENTS, EventJob, day_of, days_around, event_counts
+from tastesync.streaming.event_time import (
+    EVENTS,
+    EventJob,
+    day_of,
+    days_around,
+    days_near,
+    event_counts,
+    widened,
+)
 
 SESSION_GAP = timedelta(minutes=30)
 CLICK_TO_SAVE = timedelta(hours=24)
 
+# One task puts up to this many events of a user in order.
+MOST_EVENTS_IN_ORDER = 100_000
+
 
 def session_starts(events: DataFrame, gap: timedelta) -> DataFrame:
     """For each user and time ``slot`` with events: when its session ``started_at``.
@@ -38,17 +51,24 @@ def session_starts(events: DataFrame, gap: timedelta) -> DataFrame:
 def sessions_of(events: DataFrame, gap: timedelta, *more: Column) -> DataFrame:
     """Cut each user's events into sessions wherever more than ``gap`` passes.
 
-    ``more`` are further aggregates over each session's events.
+    ``more`` are further aggregates over each session's events. The events of an ordinary user are
+    shuffled once; those of a very busy one stay spread over the cluster, and go by time slots.
     """
-    return (
-        lookup(events.select("*", _slot(gap)), session_starts(events, gap), ["user_id", "slot"])
-        .groupBy("user_id", "started_at")
-        .agg(
+    ordinary, busy = CrowdedKeys(["user_id"], MOST_EVENTS_IN_ORDER, events).split(events)
+    time, in_order = F.col("created_at"), Window.partitionBy("user_id").orderBy("created_at")
+    continues = time - F.lag(time).over(in_order) <= F.lit(gap)
+    ordinary = ordinary.withColumn("opens_at", F.when(continues, None).otherwise(time))
+    return union_all(
+        placed.groupBy("user_id", "started_at").agg(
             F.max("created_at").alias("ended_at"),
             *event_counts(),
             F.count_distinct("item_id").alias("n_items"),
             *more,
         )
+        for placed in (
+            ordinary.withColumn("started_at", F.max("opens_at").over(in_order)),
+            lookup(busy.select("*", _slot(gap)), session_starts(busy, gap), ["user_id", "slot"]),
+        )
     )
 
 
@@ -63,24 +83,27 @@ class UserSessions(EventJob):
     _KEY = ("user_id", "started_at")
 
     def revise(self, events: DataFrame, label: str) -> None:
-        days, reach = events.select("user_id", days_around(F.col("created_at"), 1, 1)), 1
+        days, reach = days_near(events, F.col("created_at"), 1), 1
+        is_new = F.col("is_new")
+        kinds = F.bool_or(is_new).alias("has_new"), F.bool_or(~is_new).alias("has_old")
         while True:
-            days = materialize(days.distinct())
-            known = self._with_history(events, days)
-            sessions = sessions_of(known, SESSION_GAP, F.bool_or("is_new").alias("is_new"))
-            sessions = materialize(sessions.where("is_new").drop("is_new"))
+            old = self._earlier_events(events, label, days)
+            known = events.withColumn("is_new", F.lit(True))
+            known = known.unionByName(old.withColumn("is_new", F.lit(False)))
+            sessions = materialize(sessions_of(known, SESSION_GAP, *kinds))
+            revised = sessions.where("has_new")
             # A session that comes close to a day that has not been read may go on there.
             ends = (F.col("started_at") - SESSION_GAP, F.col("ended_at") + SESSION_GAP)
-            edges = sessions.select("user_id", F.explode(F.array(*ends)).alias("edge"))
-            unread = without(edges.withColumn("day", day_of(F.col("edge"))), days, days.columns)
-            if unread.isEmpty():
+            edges = revised.select(F.explode(F.array(*ends)).alias("edge"))
+            unread = days_near(edges, F.col("edge"), 0) - days
+            if not unread:
                 break
             reach *= 4
-            days = days.union(unread.select("user_id", days_around(F.col("edge"), reach, reach)))
+            days |= widened(unread, reach)
 
-        before, after = (session_starts(e, SESSION_GAP) for e in (known.where("NOT is_new"), known))
-        gone = without(keys_of(before, self._KEY), after, self._KEY)
-        both = sessions.withColumn("superseded", F.lit(False)).unionByName(
+        before = keys_of(session_starts(old, SESSION_GAP), self._KEY)
+        gone = without(before, sessions.where("has_old"), self._KEY)
+        both = revised.withColumn("superseded", F.lit(False)).unionByName(
             gone.withColumn("superseded", F.lit(True)), allowMissingColumns=True
         )
         self._sessions().upsert(both, label)
@@ -88,11 +111,11 @@ class UserSessions(EventJob):
     def result(self) -> DataFrame:
         return self._sessions().read().where(~F.col("superseded")).drop("superseded")
 
-    def _with_history(self, events: DataFrame, days: DataFrame) -> DataFrame:
-        """The distinct events of the named users and days, marked where they are new."""
-        history = self.history_on(days).withColumn("day", day_of(F.col("created_at")))
-        own = lookup(history, days, days.columns, "left_semi").select(*EVENTS.names).distinct()
-        return materialize(flag_members(own, events, EVENTS.names, "is_new"))
+    def _earlier_events(self, events: DataFrame, label: str, days: set[int]) -> DataFrame:
+        """The distinct events of these users on the ``days``, from earlier micro-batches."""
+        users = keys_of(events, ["user_id"])
+        own = lookup(self.history_before(label, days), users, ["user_id"], "left_semi")
+        return materialize(own.select(*EVENTS.names).distinct())
 
     def _sessions(self) -> FolderTable:
         counts = dict.fromkeys(("n_clicks", "n_saves", "n_items"), COUNT)

@@ -7,7 +7,12 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from tastesync.plans.interactions import read_log
 from tastesync.retrieval import cells, search
+from tastesync.sources.inputs import Inputs
+from tastesync.streaming import queries as streaming
+from tastesync.streaming import visits
+from tests.support.compare import assert_rows, rows_of
 from tests.support.tables import DIMENSION, interaction, vector, write_tables
 from tests.support.traffic import shuffled
 
@@ -63,3 +68,18 @@ def test_a_search_over_several_regions_keeps_its_recall(spark, monkeypatch):
     fifth_best, found = np.sort(points @ points.T)[:, -5], found.collect()
     assert len({(row.query, row.item) for row in found}) == len(found) == 3000
     assert np.mean([row.cosine >= fifth_best[row.query] - 1e-9 for row in found]) >= 0.9
+
+
+def test_sessions_shuffle_each_event_a_few_times(spark, shop, measured):
+    with measured as traffic:
+        assert len(streaming.stream_user_sessions(spark, shop, deliveries=1).collect()) == 200
+    assert traffic.rows / N_PAIRS < 5
+
+
+def test_busy_users_get_the_same_sessions_by_time_slots(spark, awkward_dir, monkeypatch):
+    events = read_log(Inputs(spark, awkward_dir)).dropna(subset=["user_id", "created_at"])
+    expected = rows_of(visits.sessions_of(events, visits.SESSION_GAP))
+    sizes = sorted(size for _, size in events.groupBy("user_id").count().collect())
+    monkeypatch.setattr(visits, "MOST_EVENTS_IN_ORDER", sizes[0])
+    assert sizes[0] < sizes[-1]
+    assert_rows(visits.sessions_of(events, visits.SESSION_GAP), expected)
