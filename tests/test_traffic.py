@@ -8,8 +8,9 @@ import pandas as pd
 import pytest
 
 from tastesync.plans.interactions import read_log
-from tastesync.retrieval import cells, search
+from tastesync.retrieval import cells, matches, search
 from tastesync.sources.inputs import Inputs
+from tastesync.sources.schemas import USER_VECTORS
 from tastesync.streaming import queries as streaming
 from tastesync.streaming import visits
 from tests.support.compare import assert_rows, rows_of
@@ -83,3 +84,13 @@ def test_busy_users_get_the_same_sessions_by_time_slots(spark, awkward_dir, monk
     monkeypatch.setattr(visits, "MOST_EVENTS_IN_ORDER", sizes[0])
     assert sizes[0] < sizes[-1]
     assert_rows(visits.sessions_of(events, visits.SESSION_GAP), expected)
+
+
+def test_user_matches_shuffle_few_rows_per_user(spark, shop, measured, monkeypatch):
+    monkeypatch.setattr(cells, "CELL_ROWS", 2)
+    items = Inputs(spark, shop)["item_vectors"]
+    users = items.withColumn("namespace", items.id).to(USER_VECTORS)
+    with measured as traffic:
+        found = matches.items_for_users(users, items, 3, 0.95)
+        assert found.where("user_id != point_id").count() == 3 * N_ITEMS
+    assert traffic.rows / N_ITEMS < 400
