@@ -1,14 +1,17 @@
 """Matrix factorization for implicit feedback, by alternating least squares (Hu et al., 2008).
 
-A user's or item's normal equations are sums over its pairs. They are summed in parts, anywhere on
-the cluster, and solved once. So the model is the same however the pairs are divided, and no task
-has to hold all pairs of a shared account or a promoted item.
+Users and items are hashed into blocks of bounded size. A task solves a block, and is sent the
+factors of each partner once, however many of its pairs need them. The normal equations of a shared
+account or a promoted item are summed in parts, in several blocks, and solved afterwards. So the
+model is the same however the pairs are divided.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,40 +24,98 @@ FACTORS = 16
 CONFIDENCE = 5.0
 REGULARIZATION = 0.5
 PAIRS_PER_PART = 10_000
+PAIRS_PER_BLOCK = 2_000_000
 
+_PAIRS_AT_ONCE = 8192
+_SOLVED = "number long, n_pairs long, factors array<double>, equations array<double>"
 _OTHER = {"item_id": "user_id", "user_id": "item_id"}
 
 
 def factorize(pairs: DataFrame, iterations: int = 6, seed: int = 0) -> tuple[DataFrame, DataFrame]:
     """The ``factors`` and ``n_pairs`` of every user and of every item, from distinct pairs."""
-    for side, other in _OTHER.items():
-        sizes = pairs.groupBy(side).agg(F.ceil(F.count("*") / PAIRS_PER_PART).alias("n_parts"))
-        part = F.pmod(F.xxhash64(other), "n_parts")
-        pairs = lookup(pairs, sizes, [side]).withColumn(f"{side}_part", part).drop("n_parts")
+    names = {side: materialize(_numbered(pairs, side)) for side in _OTHER}
+    for side, numbered in names.items():
+        pairs = lookup(pairs, numbered.toDF(side, f"{side}_no", f"{side}_parts"), [side]).drop(side)
     pairs = materialize(pairs)
+    cores = pairs.sparkSession.sparkContext.defaultParallelism
+    n_blocks = max(math.ceil(pairs.count() / PAIRS_PER_BLOCK), cores)
+    links = {side: materialize(_links(pairs, side, n_blocks)) for side in _OTHER}
+    has_parts = {side: not names[side].where("number < 0").isEmpty() for side in _OTHER}
 
     drawn = F.array(*(lot(F.lit(seed), F.lit(n), "user_id") - 0.5 for n in range(FACTORS)))
-    learned = {"user_id": pairs.select("user_id").distinct().withColumn("factors", drawn)}
+    learned = {"user_id": names["user_id"].withColumn("factors", drawn)}
     for _ in range(iterations):
         for side, other in _OTHER.items():
-            learned[side] = materialize(_solved(pairs, side, learned[other]))
-    return learned["user_id"], learned["item_id"]
+            learned[side] = _solved(links[side], learned[other], has_parts[side])
+    users, items = (
+        names[side].join(learned[side], "number").select(side, "n_pairs", "factors")
+        for side in ("user_id", "item_id")
+    )
+    return materialize(users), materialize(items)
+
+
+def _numbered(pairs: DataFrame, side: str) -> DataFrame:
+    """A ``number`` to travel in place of each id. It is negative if the id has several parts."""
+    n_parts = F.ceil(F.count("*") / PAIRS_PER_PART).alias("n_parts")
+    sizes = pairs.dropna(subset=list(_OTHER)).groupBy(side).agg(n_parts)
+    number = (F.monotonically_increasing_id() + 1) * F.when(F.col("n_parts") > 1, -1).otherwise(1)
+    return sizes.select(side, number.alias("number"), "n_parts")
+
+
+def _links(pairs: DataFrame, side: str, n_blocks: int) -> DataFrame:
+    """For each ``partner`` and ``block`` of the side: the ``owners`` that it is paired with."""
+    own, partner = F.col(f"{side}_no"), F.col(f"{_OTHER[side]}_no")
+    part = F.pmod(F.xxhash64(partner), f"{side}_parts")
+    block = F.pmod(F.xxhash64(own, part), F.lit(n_blocks))
+    per_block = pairs.groupBy(partner.alias("partner"), block.alias("block"))
+    return per_block.agg(F.collect_list(own).alias("owners"))
 
 
-def _solved(pairs: DataFrame, side: str, fixed: DataFrame) -> DataFrame:
+def _solved(links: DataFrame, fixed: DataFrame, has_parts: bool) -> DataFrame:
     """The best factors of one side while those of the other stay ``fixed``."""
-    summed = F.arrow_udf(_equations, "array<double>")
     gram = _gram_matrix(fixed)
-    solve = F.arrow_udf(lambda parts, n_pairs: _solutions(parts, n_pairs, gram), "array<double>")
-    return (
-        lookup(pairs, fixed.select(_OTHER[side], "factors"), [_OTHER[side]])
-        .groupBy(side, f"{side}_part")
-        .agg(F.collect_list("factors").alias("partners"), F.count("*").alias("n_pairs"))
-        .select(side, "n_pairs", summed("partners").alias("equations"))
-        .groupBy(side)
+    sent = lookup(links, fixed.select(F.col("number").alias("partner"), "factors"), ["partner"])
+    blocks = sent.groupBy("block").applyInArrow(lambda block: _solve_block(block, gram), _SOLVED)
+    blocks = materialize(blocks)
+    whole = blocks.where("number > 0").drop("equations")
+    if not has_parts:
+        return whole
+
+    def solve(parts: pa.Array, n_pairs: pa.Array) -> pa.Array:
+        sums = np.add.reduceat(to_matrix(parts.flatten()), _starts(parts))
+        return to_lists(_solutions(sums, n_pairs.to_numpy(), gram))
+
+    factors = F.arrow_udf(solve, "array<double>")("parts", "n_pairs")
+    merged = (
+        blocks.where("number < 0")
+        .groupBy("number")
         .agg(F.collect_list("equations").alias("parts"), F.sum("n_pairs").alias("n_pairs"))
-        .select(side, "n_pairs", solve("parts", "n_pairs").alias("factors"))
+        .select("number", "n_pairs", factors.alias("factors"))
     )
+    return whole.unionByName(materialize(merged))
+
+
+def _solve_block(block: pa.Table, gram: np.ndarray) -> pa.Table:
+    """The ``factors`` of the block's owners, or the ``equations`` of those with several parts."""
+    block = block.sort_by("partner")
+    factors, lists = to_matrix(block["factors"]), block["owners"].combine_chunks()
+    owners = lists.flatten().to_numpy()
+    order = owners.argsort(kind="stable")
+    partners = pc.list_parent_indices(lists).to_numpy()[order]
+    numbers, starts, sizes = np.unique(owners[order], return_index=True, return_counts=True)
+
+    # Owners with equally many pairs are stacked, and take one batch of matrix products.
+    kinds, answers = sizes * np.sign(numbers), []
+    for kind in np.unique(kinds):
+        alike, step = np.flatnonzero(kinds == kind), max(_PAIRS_AT_ONCE // abs(kind), 1)
+        for some in np.split(alike, range(step, len(alike), step)):
+            sums = _equations(factors[partners[starts[some, None] + np.arange(abs(kind))]])
+            known = to_lists(_solutions(sums, sizes[some], gram) if kind > 0 else sums)
+            unknown = pa.nulls(len(some), known.type)
+            solved, summed = (known, unknown) if kind > 0 else (unknown, known)
+            answer = dict(number=numbers[some], n_pairs=sizes[some], factors=solved)
+            answers.append(pa.table(answer | {"equations": summed}))
+    return pa.concat_tables(answers).combine_chunks()
 
 
 def _gram_matrix(fixed: DataFrame) -> np.ndarray:
@@ -70,18 +131,17 @@ def _gram_matrix(fixed: DataFrame) -> np.ndarray:
     return np.array([totals.get(n, 0.0) for n in range(FACTORS**2)]).reshape(FACTORS, FACTORS)
 
 
-def _equations(partners: pa.Array) -> pa.Array:
-    """Per list of factors: the sum of their outer products, and their sum as a last row."""
-    rows = np.split(to_matrix(partners.flatten()), _starts(partners)[1:])
-    return to_lists(np.array([np.append(part.T @ part, part.sum(axis=0)) for part in rows]))
+def _equations(partners: np.ndarray) -> np.ndarray:
+    """Per matrix of factors: the sum of their outer products, followed by their sum."""
+    products = partners.transpose(0, 2, 1) @ partners
+    return np.hstack([products.reshape(len(partners), -1), partners.sum(axis=1)])
 
 
-def _solutions(parts: pa.Array, n_pairs: pa.Array, gram: np.ndarray) -> pa.Array:
-    sums = np.add.reduceat(to_matrix(parts.flatten()), _starts(parts))
+def _solutions(sums: np.ndarray, n_pairs: np.ndarray, gram: np.ndarray) -> np.ndarray:
     sums = sums.reshape(-1, FACTORS + 1, FACTORS)
-    ridge = REGULARIZATION * n_pairs.to_numpy()[:, None, None] * np.eye(FACTORS)
+    ridge = REGULARIZATION * n_pairs[:, None, None] * np.eye(FACTORS)
     left, right = gram + CONFIDENCE * sums[:, :-1] + ridge, (1 + CONFIDENCE) * sums[:, -1]
-    return to_lists(np.linalg.solve(left, right[..., None])[..., 0])
+    return np.linalg.solve(left, right[..., None])[..., 0]
 
 
 def _starts(lists: pa.Array) -> np.ndarray:

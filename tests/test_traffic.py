@@ -7,10 +7,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from tastesync.learning.factors import factorize
 from tastesync.plans.interactions import read_log
 from tastesync.retrieval import cells, matches, search
 from tastesync.sources.inputs import Inputs
-from tastesync.sources.schemas import USER_VECTORS
+from tastesync.sources.schemas import PAIR, USER_VECTORS
 from tastesync.streaming import queries as streaming
 from tastesync.streaming import visits
 from tests.support.compare import assert_rows, rows_of
@@ -94,3 +95,10 @@ def test_user_matches_shuffle_few_rows_per_user(spark, shop, measured, monkeypat
         found = matches.items_for_users(users, items, 3, 0.95)
         assert found.where("user_id != point_id").count() == 3 * N_ITEMS
     assert traffic.rows / N_ITEMS < 400
+
+
+def test_factorizing_ships_no_equations_for_ordinary_keys(spark, shop, measured):
+    pairs = Inputs(spark, shop)["click_out"].select(*PAIR)
+    with measured as traffic:
+        assert [side.count() for side in factorize(pairs, iterations=2)] == [200, N_ITEMS]
+    assert traffic.bytes / N_PAIRS < 300
