@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastesync.functions.keys import fingerprint
+from tastesync.operators.crowding import CrowdedKeys
 from tastesync.operators.joins import lookup, without
 from tastesync.operators.ranking import top_per_key
 from tastesync.scratch import materialize
@@ -16,10 +17,15 @@ _COPIES = ["original", "scope"]
 
 
 def thinned_for_one_skip(items: DataFrame, count: int) -> DataFrame:
-    """For queries that skip at most one tag: ``2 * count`` copies, at most half under one tag."""
+    """For queries that skip at most one tag: ``2 * count`` copies, at most half under one tag.
+
+    Only the vectors that occur more than ``count`` times are shuffled for this.
+    """
     marked = items.withColumn("original", fingerprint("vector"))
-    per_tag = top_per_key(marked, [*_COPIES, "tag"], ["item"], count, "copy_no")
-    return top_per_key(per_tag, _COPIES, ["item"], 2 * count, "copy_no").select(*items.columns)
+    rare, frequent = CrowdedKeys(_COPIES, count, marked).split(marked)
+    per_tag = top_per_key(frequent, [*_COPIES, "tag"], ["item"], count, "copy_no")
+    kept = top_per_key(per_tag, _COPIES, ["item"], 2 * count, "copy_no").drop("copy_no")
+    return rare.unionByName(kept).select(*items.columns)
 
 
 def thinned_for_exclusions(items: DataFrame, count: int, excluded: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from tastesync.learning.factors import factorize
 from tastesync.plans.interactions import read_log
 from tastesync.retrieval import cells, matches, search
 from tastesync.sources.inputs import Inputs
-from tastesync.sources.schemas import PAIR, USER_VECTORS
+from tastesync.sources.schemas import PAIR, USER_VECTORS, VECTOR_KEY
 from tastesync.streaming import queries as streaming
 from tastesync.streaming import visits
 from tests.support.compare import assert_rows, rows_of
@@ -102,3 +102,11 @@ def test_factorizing_ships_no_equations_for_ordinary_keys(spark, shop, measured)
     with measured as traffic:
         assert [side.count() for side in factorize(pairs, iterations=2)] == [200, N_ITEMS]
     assert traffic.bytes / N_PAIRS < 300
+
+
+def test_thinning_shuffles_no_vector_that_has_few_copies(spark, shop, measured):
+    items = Inputs(spark, shop)["item_vectors"].select(*VECTOR_KEY, "embedding", "id")
+    with measured as traffic:
+        kept = matches.thinned_for_one_skip(items.toDF("scope", "item", "vector", "tag"), 10)
+        assert len(kept.collect()) == N_ITEMS
+    assert traffic.bytes / N_ITEMS < 50
