@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from tastesync.functions.keys import non_empty, present
 from tastesync.functions.metadata import metadata_field
-from tastesync.operators.joins import KeySet, flag_members, lookup
+from tastesync.operators.crowding import CrowdedKeys
+from tastesync.operators.joins import Bucketed, KeySet, flag_members, lookup
 from tastesync.plans.datasets import VECTOR_ADDRESS, by_address, with_stored_vector
 from tastesync.plans.interactions import item_categories, one_per_pair, with_ids
+from tastesync.scratch import materialize
 from tastesync.sources.schemas import LEDGER, PAIR, SERVING, USER_LISTING, USER_POINT
 
 
@@ -34,14 +36,11 @@ def pair_facts(
     pushed below the later joins, so a caller pays only for the pairs that it keeps.
     """
     pairs = flag_members(one_per_pair(with_ids(log)), ledger, PAIR, "in_ledger")
-    return with_facts(pairs, catalog, item_vectors, serving)
+    return with_facts(flag_members(pairs, serving, PAIR, "in_serving"), catalog, item_vectors)
 
 
-def with_facts(
-    pairs: DataFrame, catalog: DataFrame, item_vectors: DataFrame, serving: KeySet
-) -> DataFrame:
-    """As ``pair_facts``, for pairs that have their interaction and ``in_ledger`` already."""
-    pairs = flag_members(pairs, serving, PAIR, "in_serving")
+def with_facts(pairs: DataFrame, catalog: DataFrame, item_vectors: DataFrame) -> DataFrame:
+    """As ``pair_facts``, for pairs that have their interaction and the sinks' flags already."""
     for flag, table, key in (
         ("in_catalog", item_categories(catalog), ["item_id"]),
         ("has_vector", vector_listings(item_vectors), VECTOR_ADDRESS),
@@ -63,7 +62,7 @@ def listing_choices(facts: DataFrame, ledger: KeySet) -> DataFrame:
     for the user's other pending pairs. ``publish`` marks the winners whose listing is new to the
     user. ``n_pending`` and ``n_fetched`` count the pairs behind each row, for the run reports.
     """
-    fetched = F.col("has_vector") & ~F.col("in_serving")
+    fetched = _is_fetched()
     counts = ("n_pending", "n_fetched")
     choices = (
         facts.where(is_pending())
@@ -80,19 +79,46 @@ def listing_choices(facts: DataFrame, ledger: KeySet) -> DataFrame:
     )
 
 
-def item_batch(winners: DataFrame, item_vectors: DataFrame) -> DataFrame:
-    """The batch that publishes the winning pairs.
+def choose_listings(facts: DataFrame, ledger: KeySet) -> DataFrame:
+    """As ``listing_choices``, but only the pairs that compete for a listing are shuffled.
+
+    The pending pairs are written down for that. A user can have several rows with a null listing.
+    """
+    if isinstance(ledger, Bucketed):
+        return listing_choices(facts, ledger)
+    pending = materialize(facts.where(is_pending()))
+    listed = (rows.dropna(subset="listing_id") for rows in (pending, ledger))
+    contested = CrowdedKeys(USER_LISTING, 1, *listed)
+    alone, rivals = contested.split(pending)
+    choices = listing_choices(rivals, contested.among(ledger))
+    listing_id = F.when(_is_fetched(), F.col("listing_id"))
+    unopposed = {
+        "listing_id": listing_id,
+        "n_pending": F.lit(1),
+        "n_fetched": _is_fetched().cast("long"),
+        "publish": listing_id.isNotNull(),
+    }
+    return choices.unionByName(alone.withColumns(unopposed).select(*choices.columns))
+
+
+def item_batch(
+    winners: DataFrame, item_vectors: DataFrame, published: DataFrame | None = None
+) -> DataFrame:
+    """The batch that publishes the winning pairs, which are read more than once.
 
     Two items of one user can share a point id across categories. Both are published, but only
-    the least item id carries the embedding, since the user's namespace has room for one.
+    the least item id carries the embedding, since the user's namespace has room for one. If the
+    pairs that were ``published`` earlier are given, they take part in that choice.
     """
-    same_point = Window.partitionBy(*USER_POINT).orderBy("item_id")
-    marked = winners.select(
-        *PAIR,
-        *VECTOR_ADDRESS,
-        "listing_id",
-        (F.row_number().over(same_point) == 1).alias("stores_point"),
-    )
+    pairs = winners.select(*PAIR, *VECTOR_ADDRESS, "listing_id")
+    published = pairs.limit(0) if published is None else published
+    shared = CrowdedKeys(USER_POINT, 1, pairs, published)
+    alone, sharing = shared.split(pairs)
+    holders = shared.among(published).groupBy(*USER_POINT).agg(F.min("item_id").alias("holder"))
+    is_least = F.row_number().over(Window.partitionBy(*USER_POINT).orderBy("item_id")) == 1
+    stores = is_least & (F.col("item_id") <= F.coalesce("holder", "item_id"))
+    sharing = sharing.join(holders, list(USER_POINT), "left").withColumn("stores_point", stores)
+    marked = alone.withColumn("stores_point", F.lit(True)).unionByName(sharing.drop("holder"))
     embedding = F.when(F.col("stores_point"), F.col("embedding"))
     return with_stored_vector(marked, item_vectors).select(
         *PAIR, "point_id", "listing_id", embedding.alias("embedding"), "metadata"
@@ -123,3 +149,7 @@ def record_counts() -> dict[str, Column]:
         "ledger": F.count("*"),
         "serving": F.count_if(present(*PAIR)),
     }
+
+
+def _is_fetched() -> Column:
+    return F.col("has_vector") & ~F.col("in_serving")

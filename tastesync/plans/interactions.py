@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastesync.functions.keys import present
-from tastesync.operators.joins import KeySet, lookup, without
+from tastesync.operators.joins import KeySet, flag_members, lookup, without
 from tastesync.operators.ordered import chunks
 from tastesync.scratch import materialize
 from tastesync.sources.inputs import Inputs
@@ -60,11 +60,12 @@ def one_per_pair(log: DataFrame) -> DataFrame:
     return log.groupBy(*PAIR).agg(_choice()).select(*PAIR, "choice.*")
 
 
-def sift_log(log: DataFrame, ledger: KeySet) -> SiftedLog:
+def sift_log(log: DataFrame, ledger: KeySet, serving: KeySet | None = None) -> SiftedLog:
     """Scan the logs once, and write down only what the ledger does not account for.
 
     The pairs are those of ``one_per_pair`` that have a point. Repeats fall to a hash aggregate,
-    so the raw rows are never sorted.
+    so the raw rows are never sorted. Given ``serving``, the pairs gain the flag ``in_serving``
+    while they are partitioned for the ledger, which spares them a shuffle.
     """
     named = present(*PAIR)
     # A row without ids travels whole, under a key of its own that no ledger row can match.
@@ -81,9 +82,12 @@ def sift_log(log: DataFrame, ledger: KeySet) -> SiftedLog:
         F.when(clicked, CLICK).otherwise(SAVE).alias("interaction_type")
     )
     reduced = per_point.groupBy(*PAIR).agg(_choice(), F.first("row").alias("row"))
-    left = materialize(without(reduced, ledger, PAIR))
+    left, flags = without(reduced, ledger, PAIR), []
+    if serving is not None:
+        left, flags = flag_members(left, serving, PAIR, "in_serving"), ["in_serving"]
+    left = materialize(left)
     return SiftedLog(
-        pairs=left.where(F.col("user_id").isNotNull()).select(*PAIR, "choice.*"),
+        pairs=left.where(F.col("user_id").isNotNull()).select(*PAIR, "choice.*", *flags),
         unnamed=left.where(F.col("user_id").isNull()).select("row.*"),
     )
 
@@ -133,6 +137,12 @@ def wanted_vector_keys(log: DataFrame, catalog: DataFrame) -> DataFrame:
     return vector_keys(lookup(points, categories, ["item_id"]))
 
 
+def pending_vector_keys(pairs: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The ``vector_keys`` of pairs that have no category yet. Their users are not shuffled."""
+    points = pairs.select("item_id", "point_id").distinct()
+    return vector_keys(lookup(points, item_categories(catalog), ["item_id"]))
+
+
 def vector_keys(pairs: DataFrame) -> DataFrame:
     """The distinct ``(namespace, id)`` keys that categorized pairs ask for."""
     return pairs.select("category_type", "point_id").toDF("namespace", "id").dropna().distinct()

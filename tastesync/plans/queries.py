@@ -8,7 +8,7 @@ from tastesync.operators.joins import keys_of
 from tastesync.operators.ranking import page
 from tastesync.plans import batches, datasets, interactions, reports, searches
 from tastesync.plans.interactions import read_log, with_ids
-from tastesync.scratch import keep
+from tastesync.scratch import keep, materialize
 from tastesync.sources.images import Fetcher, ImageTest, table_fetcher
 from tastesync.sources.inputs import Inputs
 from tastesync.sources.schemas import PAIR, VECTOR_KEY
@@ -132,7 +132,7 @@ def image_dataset(
 def user_vector_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the item sync: the vector records that it would write."""
     inputs = Inputs(spark, data_dir)
-    winners = _read_choices(inputs).where("publish")
+    winners = materialize(_read_choices(inputs).where("publish"))
     return batches.vector_records(batches.item_batch(winners, inputs["item_vectors"]))
 
 

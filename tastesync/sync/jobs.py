@@ -63,16 +63,15 @@ def sync_items(
     """
     resumed = publisher.finish_pending()
     sinks = publisher.sinks
-    sifted = interactions.sift_log(log, sinks.keys("ledger", PAIR))
-    serving = sinks.keys("serving", PAIR)
+    sifted = interactions.sift_log(log, sinks.keys("ledger", PAIR), sinks.keys("serving", PAIR))
     if not isinstance(item_vectors, DataFrame):
-        pending = interactions.pending_pairs(sifted.pairs, catalog, serving)
-        item_vectors = item_vectors(materialize(interactions.vector_keys(pending)))
+        keys = interactions.pending_vector_keys(sifted.pairs.where("NOT in_serving"), catalog)
+        item_vectors = item_vectors(materialize(keys))
 
     pairs = sifted.pairs.withColumn("in_ledger", F.lit(False))
-    facts = batches.with_facts(pairs, catalog, item_vectors, serving)
+    facts = batches.with_facts(pairs, catalog, item_vectors)
     planned = Measured(
-        batches.listing_choices(facts, sinks.keys("ledger", USER_LISTING)),
+        batches.choose_listings(facts, sinks.keys("ledger", USER_LISTING)),
         n_winners=F.count_if("publish"),
     )
     choices = materialize(planned.rows)

@@ -14,6 +14,7 @@ from tastesync.sources.inputs import Inputs
 from tastesync.sources.schemas import PAIR, USER_VECTORS, VECTOR_KEY
 from tastesync.streaming import queries as streaming
 from tastesync.streaming import visits
+from tastesync.sync import queries as sync
 from tests.support.compare import assert_rows, rows_of
 from tests.support.tables import DIMENSION, interaction, vector, write_tables
 from tests.support.traffic import shuffled
@@ -110,3 +111,10 @@ def test_thinning_shuffles_no_vector_that_has_few_copies(spark, shop, measured):
         kept = matches.thinned_for_one_skip(items.toDF("scope", "item", "vector", "tag"), 10)
         assert len(kept.collect()) == N_ITEMS
     assert traffic.bytes / N_ITEMS < 50
+
+
+def test_a_sync_ranks_only_the_pairs_that_have_rivals(spark, shop, measured):
+    with measured as traffic:
+        published = sync.sync_item_vectors(spark, shop)
+    assert published.count() == N_PAIRS
+    assert traffic.bytes / N_PAIRS < 350
