@@ -5,11 +5,16 @@ Only the folders that those batches wrote are read, so the cost does not grow wi
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
+from tastesync.operators.crowding import CrowdedKeys
 from tastesync.sources.schemas import SERVING, USER_POINT
 from tastesync.sync.sinks import Sinks
 
+# The rows of a point with more users than this are spread over the tasks.
+MOST_USERS_TOGETHER = 10_000
+
 
 def published_queries(sinks: Sinks, labels: Collection[str]) -> DataFrame:
     """The ledger row and the vector of everything that was published under the labels."""
@@ -19,5 +24,33 @@ def published_queries(sinks: Sinks, labels: Collection[str]) -> DataFrame:
 
 
 def published_items(sinks: Sinks, labels: Collection[str]) -> DataFrame:
-    """As ``published_queries``, for pairs, which must also be served."""
-    return published_queries(sinks, labels).join(sinks.serving.written(labels), SERVING.names)
+    """As ``published_queries``, for pairs, which must also be served.
+
+    The three sinks meet in one shuffle, by point. The users' copies of an embedding then stay
+    next to each other, as they were written, and compress to little more than one.
+    """
+    recorded = sinks.ledger.written(labels).withColumnRenamed("id", "point_id")
+    vectors = sinks.user_vectors.written(labels).toDF(*USER_POINT, "embedding", "metadata")
+    served = sinks.serving.written(labels).withColumnRenamed("item_id", "served")
+    rows = recorded.unionByName(vectors, True).unionByName(served, True).dropna(subset=USER_POINT)
+    rows = CrowdedKeys(["point_id"], MOST_USERS_TOGETHER, recorded).flag(rows, "is_popular")
+    place = F.hash("point_id", F.when(F.col("is_popular"), F.col("user_id")))
+
+    own = Window.partitionBy("place", "point_id", "user_id")
+    # Wrapped, because a list leaves nulls out and has to stay in step with the embeddings.
+    metadata = F.when(F.col("embedding").isNotNull(), F.struct("metadata"))
+    gathered = (
+        rows.withColumn("place", place)
+        .repartition("place")
+        .select(
+            *recorded.columns,
+            F.collect_list("served").over(own).alias("served"),
+            F.collect_list("embedding").over(own).alias("embeddings"),
+            F.collect_list(metadata).over(own).alias("described"),
+        )
+        .where(F.array_contains("served", F.col("item_id")))
+        .select("*", F.posexplode("embeddings").alias("n", "embedding"))
+    )
+    others = (name for name in recorded.columns if name not in SERVING.names)
+    stored = F.get("described", "n")["metadata"].alias("metadata")
+    return gathered.select(*SERVING.names, *others, "embedding", stored)

@@ -15,6 +15,7 @@ from tastesync.sources.schemas import PAIR, USER_VECTORS, VECTOR_KEY
 from tastesync.streaming import queries as streaming
 from tastesync.streaming import visits
 from tastesync.sync import queries as sync
+from tastesync.sync import readback
 from tests.support.compare import assert_rows, rows_of
 from tests.support.tables import DIMENSION, interaction, vector, write_tables
 from tests.support.traffic import shuffled
@@ -113,6 +114,18 @@ def test_thinning_shuffles_no_vector_that_has_few_copies(spark, shop, measured):
     assert traffic.bytes / N_ITEMS < 50
 
 
+@pytest.mark.parametrize("most_users", [10_000, 1])
+def test_reading_back_shuffles_each_sink_once(spark, shop, measured, monkeypatch, most_users):
+    monkeypatch.setattr(readback, "MOST_USERS_TOGETHER", most_users)
+    published = sync.sync_first_run(spark, shop)
+    sources = dict(Inputs(spark, shop)["item_vectors"].select("id", "embedding").collect())
+    with measured as traffic:
+        rows = published.collect()
+    assert len({row[:2] for row in rows}) == len(rows) == N_PAIRS
+    assert all(row.embedding == sources[row.point_id] for row in rows)
+    assert traffic.rows <= 3 * N_PAIRS
+
+
 def test_a_sync_ranks_only_the_pairs_that_have_rivals(spark, shop, measured):
     with measured as traffic:
         published = sync.sync_item_vectors(spark, shop)
