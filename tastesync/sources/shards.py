@@ -1,7 +1,7 @@
 """Parquet tables that are partitioned by a hash of their key, so that a lookup opens few files.
 
-The partitions that a batch of keys needs are worked out while the query runs, by Spark's dynamic
-partition pruning. No key passes through the driver.
+The scan is given the numbers of the partitions that a batch of keys needs, because Spark may drop
+its dynamic pruning from a larger plan. Only those numbers pass through the driver, and no key.
 """
 
 import re
@@ -90,10 +90,10 @@ class ShardedTable:
 
     def near(self, keys: DataFrame) -> DataFrame:
         """As ``read``, but only the shards in which one of the ``keys`` could lie."""
-        # There is at most one row per shard. Spark prunes only by a side that has a filter.
-        wanted = keys.select(self._shard()).distinct().where(F.col("shard") >= 0)
-        stored = self._scan(self._spans())
-        return stored.join(F.broadcast(wanted), "shard", "left_semi").drop("shard")
+        spans = self._spans()
+        wanted = keys.select(self._shard()).distinct().collect() if spans else []
+        is_wanted = f"shard IN ({', '.join(str(row.shard) for row in wanted)})"
+        return self._scan(spans).where(is_wanted if wanted else "false").drop("shard")
 
     def at(self, keys: DataFrame) -> DataFrame:
         """As ``read``, but only the rows with one of the ``keys``."""

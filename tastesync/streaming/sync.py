@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
@@ -11,6 +11,7 @@ from tastesync.encoders.embedding import with_image_embedding
 from tastesync.files import Folder
 from tastesync.functions.keys import present
 from tastesync.operators.counts import union_all
+from tastesync.operators.crowding import CrowdedKeys
 from tastesync.operators.joins import flag_members, keys_of, lookup, without
 from tastesync.operators.ranking import first_per_key
 from tastesync.plans.batches import item_batch, vector_listings
@@ -28,7 +29,6 @@ from tastesync.sources.schemas import (
     TEXT,
     TIME,
     USER_LISTING,
-    USER_POINT,
     USER_QUERY,
     struct_of,
 )
@@ -109,14 +109,15 @@ class ItemSync(StreamJob):
         done = union_all(rows.select(*PAIR) for rows in (ledger, served, earlier))
         undecided = without(offered, done, PAIR, hot=True)
         tried = materialize(_try_categories(undecided, catalog, vectors))
-        missed = without(keys_of(tried, _OFFERED.names), tried.where("has_vector"), _INTERACTION)
+        failed = keys_of(tried.where("has_vector IS NULL"), _OFFERED.names)
+        missed = without(failed, tried.where("has_vector AND n_categories > 1"), _INTERACTION)
         # Each step is written under the label, so a rerun carries on from what it first saw.
         self._missed.append(without(missed, backlog, _OFFERED.names), label)
         found = self._found.append(tried.where("has_vector"), label)
         decided = self._decided.append(_decide(found, ledger, earlier), label)
         winners = decided.where("published")
-        batch = item_batch(winners, self._rows_for(winners, "item_vectors", copies))
-        self._publisher.publish(_yielding_shared_points(batch, earlier.where("published")), label)
+        sources = self._rows_for(winners, "item_vectors", copies)
+        self._publisher.publish(item_batch(winners, sources, earlier.where("published")), label)
         for name, copy in copies.items():
             if copy and not is_rerun:
                 (self._tried_against(name) / str(copy.last_delivery())).touch()
@@ -171,16 +172,31 @@ class ItemSync(StreamJob):
 def _try_categories(rows: DataFrame, catalog: DataFrame, vectors: DataFrame) -> DataFrame:
     """One row per interaction and category of its item, with ``has_vector`` and the listing."""
     categories = catalog.toDF("item_id", "category_type").distinct()
+    n_categories = F.count("*").over(Window.partitionBy("item_id"))
+    categories = categories.withColumn("n_categories", n_categories)
     listings = vector_listings(vectors).withColumn("has_vector", F.lit(True))
     categorized = lookup(rows, categories, ["item_id"], "left")
     return lookup(categorized, listings, VECTOR_ADDRESS, "left")
 
 
 def _decide(found: DataFrame, ledger: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Each pair's first usable interaction, ``published`` if it is also its listing's first."""
+    """Each pair's first usable interaction, ``published`` if it is also its listing's first.
+
+    Most interactions share neither their pair nor their listing, and win without being shuffled.
+    """
+    listed, *past = (rows.where(present("listing_id")) for rows in (found, ledger, earlier))
+    listings = CrowdedKeys(USER_LISTING, 1, listed, *past)
+    flagged = CrowdedKeys(PAIR, 1, listed).flag(listings.flag(listed, "listing"), "pair")
+    has_rival = F.col("listing") | F.col("pair")
+    alone, rivals = (flagged.where(test).select(*found.columns) for test in (~has_rival, has_rival))
+    contested = _decide_between(rivals, *map(listings.among, past))
+    return contested.unionByName(alone.withColumn("published", F.lit(True)))
+
+
+def _decide_between(found: DataFrame, ledger: DataFrame, earlier: DataFrame) -> DataFrame:
     # A listing that this stream published makes an interaction lose, not drop out.
     recorded_by_others = without(ledger.select(*USER_LISTING), earlier, USER_LISTING, hot=True)
-    usable = without(found.where(present("listing_id")), recorded_by_others, USER_LISTING, hot=True)
+    usable = without(found, recorded_by_others, USER_LISTING, hot=True)
     arrival = ["received_at", "interaction_type"]
     firsts = materialize(first_per_key(usable, PAIR, [*arrival, "point_id", "category_type"]))
     open_listings = without(firsts, earlier, USER_LISTING, hot=True)
@@ -188,14 +204,6 @@ def _decide(found: DataFrame, ledger: DataFrame, earlier: DataFrame) -> DataFram
     return flag_members(firsts, winners, PAIR, "published")
 
 
-def _yielding_shared_points(batch: DataFrame, published: DataFrame) -> DataFrame:
-    """Of a user's pairs that share a point, the least item id stores it, across batches too."""
-    holders = published.groupBy(*USER_POINT).agg(F.min("item_id").alias("holder"))
-    stores = F.col("item_id") <= F.coalesce("holder", "item_id")
-    compared = lookup(batch, holders, USER_POINT, "left")
-    return compared.withColumn("embedding", F.when(stores, F.col("embedding")))
-
-
 class PhotoSearchSync(StreamJob):
     """Embeds the photo of every search that the ledger lacks, and publishes the vector.
 

@@ -106,6 +106,13 @@ def test_factorizing_ships_no_equations_for_ordinary_keys(spark, shop, measured)
     assert traffic.bytes / N_PAIRS < 300
 
 
+def test_the_item_stream_ranks_only_rival_interactions(spark, shop, measured):
+    with measured as traffic:
+        published = streaming.stream_sync_item_vectors(spark, shop, deliveries=1)
+        assert len(published.collect()) == N_PAIRS
+    assert traffic.bytes / N_PAIRS < 600
+
+
 def test_thinning_shuffles_no_vector_that_has_few_copies(spark, shop, measured):
     items = Inputs(spark, shop)["item_vectors"].select(*VECTOR_KEY, "embedding", "id")
     with measured as traffic:
