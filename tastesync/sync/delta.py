@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastesync.operators.joins import KeySet, flag_members, lookup, without
+from tastesync.operators.joins import KeySet, flag_members, lookup
 from tastesync.operators.metrics import Measured
 from tastesync.operators.ranking import first_per_key
 from tastesync.plans import batches, interactions
@@ -108,21 +108,22 @@ class DeltaSync:
         self, log: DataFrame, categories: DataFrame, vectors: DataFrame, sinks: Sinks
     ) -> DataFrame:
         """The pairs that the new rows concern, with all their facts but those of the vector."""
-        offered = interactions.one_per_pair(interactions.with_point(interactions.with_ids(log)))
+        offered = interactions.with_point(interactions.with_ids(log)).select(*PAIR, *_CHOICE)
         woken = self._awaited.at(by_address(vectors)).select(*PAIR)
         named = materialize(offered.unionByName(woken, allowMissingColumns=True))
         items = named.select("item_id").union(categories.select("item_id"))
 
-        history = flag_members(self._pairs.near(items), categories, ["item_id"], "listed", hot=True)
+        history = _of_waiting(self._pairs.near(items))
+        history = flag_members(history, categories, ["item_id"], "listed", hot=True)
         history = flag_members(history, named, PAIR, "named").where("listed OR named")
         waiting = _still_waiting(history).withColumn("before", F.struct(*_CHOICE, "state"))
-        pairs = materialize(
-            waiting.unionByName(interactions.with_point(named), allowMissingColumns=True)
-            .groupBy(*PAIR)
+        concerned = materialize(waiting).unionByName(interactions.with_point(named), True)
+        pairs = (
+            concerned.groupBy(*PAIR)
             .agg(F.min(F.struct(*_CHOICE)).alias("choice"), F.max("before").alias("before"))
             .select(*PAIR, "choice.*", "before")
         )
-        recorded = {sink: self._recorded(sinks, sink, PAIR, pairs) for sink in KEYS_BY_USER}
+        recorded = {sink: self._recorded(sinks, sink, PAIR, concerned) for sink in KEYS_BY_USER}
         for sink, keys in recorded.items():
             pairs = flag_members(pairs, keys, PAIR, f"in_{sink}")
 
@@ -136,7 +137,7 @@ class DeltaSync:
         listings = batches.vector_listings(vectors).withColumn("has_vector", F.lit(True))
         facts = lookup(touched, listings, VECTOR_ADDRESS, "left").fillna({"has_vector": False})
         held = self._recorded(publisher.sinks, "ledger", USER_LISTING, touched)
-        choices = batches.listing_choices(facts, held)
+        choices = batches.choose_listings(facts, held)
         chosen = Measured(choices.where("publish"), n_winners=F.count("*"))
         winners = materialize(chosen.rows)
 
@@ -146,8 +147,9 @@ class DeltaSync:
         batch = publisher.staged_batch(label)
         facts = flag_members(flag_members(facts, winners, PAIR, "won"), batch, PAIR, "in_batch")
         states = facts.withColumns({"state": _state(), "previous_state": F.col("before.state")})
+        states = materialize(states)
 
-        self._awaited.add(without(touched.dropna(subset="category_type"), batch, PAIR), run_no)
+        self._awaited.add(states.dropna(subset="category_type").where("NOT in_batch"), run_no)
         changed = ~F.struct(*_CHOICE, "state").eqNullSafe(F.col("before"))
         self._pairs.add(states.where(changed), run_no)
 
@@ -157,6 +159,11 @@ def _changes_of_state(history: DataFrame) -> DataFrame:
     return changed.select(F.col("delivery").alias("run_no"), *PAIR, "previous_state", "state")
 
 
+def _of_waiting(history: DataFrame) -> DataFrame:
+    """The rows that begin, change or end a wait. Most pairs are settled at once, and have none."""
+    return history.where(F.col("previous_state").isNotNull() | ~F.col("state").isin(*SETTLED))
+
+
 def _still_waiting(history: DataFrame) -> DataFrame:
     latest = first_per_key(history, PAIR, [F.desc("delivery")])
     return latest.where(~F.col("state").isin(*SETTLED)).select(*PAIR, *_CHOICE, "state")

@@ -113,6 +113,13 @@ def test_the_item_stream_ranks_only_rival_interactions(spark, shop, measured):
     assert traffic.bytes / N_PAIRS < 600
 
 
+def test_a_delta_run_does_not_shuffle_pairs_that_never_waited(spark, shop, measured):
+    with measured as traffic:
+        changes = sync.sync_delta_waitlist(spark, shop, earlier_runs=[datetime(2025, 2, 16)])
+        assert changes.where("state = 'published'").count() == N_PAIRS
+    assert traffic.bytes / N_PAIRS < 800
+
+
 def test_thinning_shuffles_no_vector_that_has_few_copies(spark, shop, measured):
     items = Inputs(spark, shop)["item_vectors"].select(*VECTOR_KEY, "embedding", "id")
     with measured as traffic:
