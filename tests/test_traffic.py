@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 
 from tastesync.learning.factors import factorize
+from tastesync.maintenance import rebuild
 from tastesync.plans.interactions import read_log
 from tastesync.retrieval import cells, matches, search
 from tastesync.sources.inputs import Inputs
@@ -16,6 +17,7 @@ from tastesync.streaming import queries as streaming
 from tastesync.streaming import visits
 from tastesync.sync import queries as sync
 from tastesync.sync import readback
+from tastesync.sync.sinks import Sinks
 from tests.support.compare import assert_rows, rows_of
 from tests.support.tables import DIMENSION, interaction, vector, write_tables
 from tests.support.traffic import shuffled
@@ -128,6 +130,17 @@ def test_thinning_shuffles_no_vector_that_has_few_copies(spark, shop, measured):
     assert traffic.bytes / N_ITEMS < 50
 
 
+def test_a_rebuild_ranks_only_the_pairs_that_share_a_point(spark, shop, measured):
+    inputs = Inputs(spark, shop)
+    vectors = inputs["item_vectors"]
+    stored = Sinks.copied(inputs, None, "user_vectors").user_vectors.read()
+    with measured as traffic:
+        pairs = rebuild.rebuilt_pairs(read_log(inputs), inputs["item_catalog"], vectors)
+        changes = rebuild.collection_changes(pairs, vectors, stored)
+        assert changes.where("action = 'insert'").count() == N_PAIRS
+    assert traffic.bytes / N_PAIRS < 250
+
+
 @pytest.mark.parametrize("most_users", [10_000, 1])
 def test_reading_back_shuffles_each_sink_once(spark, shop, measured, monkeypatch, most_users):
     monkeypatch.setattr(readback, "MOST_USERS_TOGETHER", most_users)
