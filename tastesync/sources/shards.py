@@ -142,4 +142,6 @@ class ShardedVectors(ShardedTable):
 
     def fetch(self, keys: DataFrame) -> DataFrame:
         """The vectors at ``(namespace, id)`` keys. A later delivery replaces an earlier one."""
-        return first_per_key(self.at(keys), VECTOR_KEY, [F.desc("delivery")]).drop("delivery")
+        # No key is hot here, so the join can leave its partitioning to the ranking.
+        wanted = self.near(keys).join(keys_of(keys, VECTOR_KEY), list(VECTOR_KEY), "left_semi")
+        return first_per_key(wanted, VECTOR_KEY, [F.desc("delivery")]).drop("delivery")

@@ -13,6 +13,7 @@ from tastesync.plans.interactions import read_log
 from tastesync.retrieval import cells, matches, search
 from tastesync.sources.inputs import Inputs
 from tastesync.sources.schemas import PAIR, USER_VECTORS, VECTOR_KEY
+from tastesync.sources.shards import ShardedVectors
 from tastesync.streaming import queries as streaming
 from tastesync.streaming import visits
 from tastesync.sync import queries as sync
@@ -141,6 +142,14 @@ def test_a_rebuild_ranks_only_the_pairs_that_share_a_point(spark, shop, measured
     assert traffic.bytes / N_PAIRS < 250
 
 
+def test_a_fetch_from_shards_shuffles_each_vector_once(spark, shop, measured, tmp_path):
+    vectors, shards = Inputs(spark, shop)["item_vectors"], ShardedVectors(spark, f"{tmp_path}/v", 2)
+    shards.add(vectors)
+    with measured as traffic:
+        assert_rows(shards.fetch(vectors.select(*VECTOR_KEY)), rows_of(vectors))
+    assert traffic.bytes / N_ITEMS < 450
+
+
 @pytest.mark.parametrize("most_users", [10_000, 1])
 def test_reading_back_shuffles_each_sink_once(spark, shop, measured, monkeypatch, most_users):
     monkeypatch.setattr(readback, "MOST_USERS_TOGETHER", most_users)
