@@ -122,16 +122,18 @@ class FolderTable:
 
     def read(self) -> DataFrame:
         writes = self._live_writes()
-        parts = {write.number: self._scan(write.path) for write in writes}
+        parts = self._parts(writes)
         upserts = {write.number: parts[write.number] for write in writes if write.kind == "upsert"}
-        if not (writes and writes[0].kind == "full"):
-            parts[0] = self._before_first_write()
         last_upsert = max(upserts, default=0)
         current = [parts.pop(number) for number in sorted(parts) if number >= last_upsert]
         if parts:
             current.append(_not_replaced(parts, upserts, self.key))
         return union_all(current)
 
+    def keys(self) -> DataFrame:
+        """The current keys, with repeats. An upsert removes no key, so nothing is merged."""
+        return union_all(self._parts(self._live_writes()).values()).select(*self.key)
+
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Returns the rows as they were first written under this label."""
         return self._scan(self._change(rows, "append", label).path)
@@ -174,6 +176,12 @@ class FolderTable:
                 break
         return live[::-1]
 
+    def _parts(self, writes: list[Write]) -> dict[int, DataFrame]:
+        parts = {write.number: self._scan(write.path) for write in writes}
+        if not (writes and writes[0].kind == "full"):
+            parts[0] = self._before_first_write()
+        return parts
+
     def _before_first_write(self) -> DataFrame:
         if self._initial is not None:
             return self._initial.to(self.schema)

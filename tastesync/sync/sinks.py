@@ -52,6 +52,8 @@ class Sinks:
         table = getattr(self, name)
         if self.key_buckets and isinstance(table, FolderTable):
             return KeyIndex(table, f"{self.folder}/{name}", key, self.key_buckets).read()
+        if isinstance(table, FolderTable) and table.key == tuple(key):
+            return table.keys()
         return table.read()
 
     def near(

@@ -162,6 +162,16 @@ def test_reading_back_shuffles_each_sink_once(spark, shop, measured, monkeypatch
     assert traffic.rows <= 3 * N_PAIRS
 
 
+def test_the_keys_of_an_upserted_sink_are_read_without_a_merge(spark, shop, measured, tmp_path):
+    clicks = Inputs(spark, shop)["click_out"].select(*PAIR, "point_id")
+    sinks = Sinks.at(spark, f"{tmp_path}/sinks", serving=clicks.where("item_id < 'i3'"))
+    sinks.serving.upsert(clicks.where("item_id > 'i2'"))
+    with measured as traffic:
+        keys = sinks.keys("serving", PAIR).select(*PAIR).collect()
+    assert set(keys) == set(clicks.select(*PAIR).collect())
+    assert traffic.rows == 0
+
+
 def test_a_sync_ranks_only_the_pairs_that_have_rivals(spark, shop, measured):
     with measured as traffic:
         published = sync.sync_item_vectors(spark, shop)
