@@ -162,6 +162,12 @@ def test_reading_back_shuffles_each_sink_once(spark, shop, measured, monkeypatch
     assert traffic.rows <= 3 * N_PAIRS
 
 
+def test_repeated_syncs_test_both_sinks_in_one_shuffle(spark, shop, measured):
+    with measured as traffic:
+        assert sync.sync_late_arrivals(spark, shop).where("run_no = 2").count() == N_PAIRS
+    assert traffic.bytes / N_PAIRS < 520
+
+
 def test_the_keys_of_an_upserted_sink_are_read_without_a_merge(spark, shop, measured, tmp_path):
     clicks = Inputs(spark, shop)["click_out"].select(*PAIR, "point_id")
     sinks = Sinks.at(spark, f"{tmp_path}/sinks", serving=clicks.where("item_id < 'i3'"))
