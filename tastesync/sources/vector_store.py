@@ -15,12 +15,13 @@ from operator import itemgetter
 from typing import Any, Protocol
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BooleanType
 
 from tastesync.functions.metadata import OPEN_METADATA, metadata_json
+from tastesync.operators.crowding import CrowdedKeys
 from tastesync.operators.ordered import number_rows
 from tastesync.operators.spread import task_count
 from tastesync.scratch import materialize
@@ -45,6 +46,9 @@ ConnectClient = Callable[[], AbstractContextManager[VectorClient]]
 
 CALL_SIZE = 100
 
+# A namespace that needs more calls than this is spread over several tasks.
+_MOST_CALLS = 100
+
 _ANSWERS = struct_of(ITEM_VECTORS, metadata=TEXT, found=BooleanType())
 _CALL_LOG = struct_of(
     namespace=TEXT, call_no=COUNT, n_vectors=COUNT, error=TEXT, refused_ids=ArrayType(TEXT)
@@ -155,15 +159,25 @@ def as_row(vector: Vector) -> dict:
 
 
 def _in_calls(vectors: DataFrame, call_size: int) -> DataFrame:
-    """Calls are cut on the keys alone. A large namespace then spreads over tasks call by call."""
-    numbered = number_rows(vectors.select(*VECTOR_KEY), ["namespace"], ["id"], "position")
-    routed = vectors.join(numbered, list(VECTOR_KEY)).select(
-        "namespace",
-        F.floor(F.col("position") / call_size).alias("call_no"),
-        F.struct("id", "embedding", metadata_json(vectors).alias("metadata")).alias("vector"),
-    )
-    spread = routed.repartition(task_count(routed), "namespace", "call_no")
-    return spread.sortWithinPartitions("namespace", "call_no", "vector.id")
+    """The vectors with their ``call_no``, the members of each call together and in id order.
+
+    An ordinary namespace is shuffled once, and cut by the task that sends it. The calls of a large
+    one are cut on the keys alone, and it then spreads over tasks call by call.
+    """
+    vectors, n_tasks = vectors.dropna(subset=VECTOR_KEY), task_count(vectors)
+    ordinary, large = CrowdedKeys(["namespace"], _MOST_CALLS * call_size, vectors).split(vectors)
+    call_no = F.floor(F.col("position") / call_size).alias("call_no")
+    vector = F.struct("id", "embedding", metadata_json(vectors).alias("metadata")).alias("vector")
+
+    position = F.row_number().over(Window.partitionBy("namespace").orderBy("id")) - 1
+    placed = ordinary.repartition(n_tasks, "namespace").withColumn("position", position)
+    calls = placed.sortWithinPartitions(*VECTOR_KEY).select("namespace", call_no, vector)
+    if large.isEmpty():
+        return calls
+    numbered = number_rows(large.select(*VECTOR_KEY), ["namespace"], ["id"], "position")
+    routed = large.join(numbered, list(VECTOR_KEY)).select("namespace", call_no, vector)
+    spread = routed.repartition(n_tasks, "namespace", "call_no")
+    return calls.union(spread.sortWithinPartitions("namespace", "call_no", "vector.id"))
 
 
 def _send[Client](

@@ -1,5 +1,6 @@
 """How much the jobs move and hold for each row of their input."""
 
+from contextlib import nullcontext
 from datetime import datetime, timedelta
 from hashlib import md5
 
@@ -11,6 +12,7 @@ from tastesync.learning.factors import factorize
 from tastesync.maintenance import rebuild
 from tastesync.plans.interactions import read_log
 from tastesync.retrieval import cells, matches, search
+from tastesync.sources import vector_store
 from tastesync.sources.inputs import Inputs
 from tastesync.sources.schemas import PAIR, USER_VECTORS, VECTOR_KEY
 from tastesync.sources.shards import ShardedVectors
@@ -178,6 +180,26 @@ def test_the_keys_of_an_upserted_sink_are_read_without_a_merge(spark, shop, meas
     assert traffic.rows == 0
 
 
+def accepting_store():
+    return nullcontext(lambda namespace, vectors: None)
+
+
+def test_an_upload_shuffles_the_vectors_of_ordinary_users_once(spark, shop, measured):
+    vectors = Inputs(spark, shop)["item_vectors"]
+    with measured as traffic:
+        calls = vector_store.upload_vectors(vectors, accepting_store, call_size=150)
+    assert_rows(calls.select("call_no", "n_vectors"), [(0, 150), (1, 150), (2, 100)])
+    assert traffic.bytes / N_ITEMS < 450
+
+
+def test_large_and_small_namespaces_are_cut_alike(spark, shop):
+    large = Inputs(spark, shop)["item_vectors"]
+    small = large.where(large.id.isin([name(n) for n in range(3)])).replace("top", "few")
+    calls = vector_store.upload_vectors(large.union(small), accepting_store, call_size=2)
+    expected = [("few", 0, 2), ("few", 1, 1), *(("top", n, 2) for n in range(N_ITEMS // 2))]
+    assert_rows(calls.select("namespace", "call_no", "n_vectors"), expected)
+
+
 def test_a_sync_ranks_only_the_pairs_that_have_rivals(spark, shop, measured):
     with measured as traffic:
         published = sync.sync_item_vectors(spark, shop)
