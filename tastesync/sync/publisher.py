@@ -116,7 +116,7 @@ class Publisher:
         calls = upload_vectors(
             vector_records(batch), self._store, isolate_refusals=True, retries=self._retries
         )
-        refused = refused_vectors(calls)
+        refused = materialize(refused_vectors(calls))
         reject(self.sinks.rejects, "vector_store", refused)
         return without(batch, refused, schemas.USER_POINT)
 

@@ -22,7 +22,7 @@ from tastesync.sync import queries as sync
 from tastesync.sync import readback
 from tastesync.sync.sinks import Sinks
 from tests.support.compare import assert_rows, rows_of
-from tests.support.tables import DIMENSION, interaction, vector, write_tables
+from tests.support.tables import DIMENSION, embedding, interaction, vector, write_tables
 from tests.support.traffic import shuffled
 
 N_ITEMS = 400
@@ -200,6 +200,16 @@ def test_large_and_small_namespaces_are_cut_alike(spark, shop):
     assert_rows(calls.select("namespace", "call_no", "n_vectors"), expected)
 
 
+def test_a_sync_with_hosted_stores_shuffles_each_pair_a_few_times(spark, shop, measured):
+    def find(namespace, ids):
+        return [vector(namespace, point, embedding(1), listing_id=point) for point in ids]
+
+    with measured as traffic:
+        users = sync.sync_hosted_store(spark, shop, find, accepting_store)
+    assert_rows(users.select("n_inserted"), [(20,)] * 200)
+    assert traffic.bytes / N_PAIRS < 550
+
+
 def test_a_sync_ranks_only_the_pairs_that_have_rivals(spark, shop, measured):
     with measured as traffic:
         published = sync.sync_item_vectors(spark, shop)
