@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tastesync.functions.keys import non_empty, present
 from tastesync.functions.metadata import stamped_metadata
 from tastesync.functions.time import moment
-from tastesync.operators.counts import count_each
+from tastesync.operators.counts import count_each, union_all
 from tastesync.operators.joins import flag_members, keys_of, lookup, without
 from tastesync.plans.datasets import one_per_point
 from tastesync.plans.interactions import with_ids
@@ -62,12 +62,12 @@ def repair_mix_ups(sinks: Sinks, log: DataFrame, item_vectors: DataFrame) -> Dat
     It is copied again, and its ledger rows take the new listing. A row that lacks its user, point
     or item id is left alone, and no row is added or removed.
     """
-    logged = materialize(keys_of(log.where(present(*_TRIPLE)), _TRIPLE))
     stored = sinks.user_vectors.read()
-    vectors = _with_right_item(
-        stored.toDF(*USER_POINT, "embedding", "metadata").select("*", "metadata.item_id"), logged
-    )
-    sources = materialize(_true_sources(vectors.where("complete"), item_vectors))
+    held = stored.toDF(*USER_POINT, "embedding", "metadata").select("*", "metadata.item_id")
+    recorded, served = sinks.ledger.read().withColumnRenamed("id", "point_id"), sinks.serving.read()
+    corrections = materialize(_item_corrections(log, held, recorded, served))
+    vectors = _with_right_item(held, corrections)
+    sources = materialize(_true_sources(held.where(present(*_TRIPLE)), item_vectors))
     source, recopied = F.col("source"), F.col("source").isNotNull()
 
     vectors = lookup(vectors, sources, USER_POINT, "left").where(F.col("changed") | recopied)
@@ -79,14 +79,14 @@ def repair_mix_ups(sinks: Sinks, log: DataFrame, item_vectors: DataFrame) -> Dat
     embedding = F.coalesce(source["embedding"], "embedding")
     vectors = materialize(vectors.withColumns({"embedding": embedding, "metadata": metadata}))
 
-    ledger = _with_right_item(sinks.ledger.read().withColumnRenamed("id", "point_id"), logged)
+    ledger = _with_right_item(recorded, corrections)
     old_listing = F.col("listing_id")
     listing = F.when(recopied & F.col("complete"), source["listing_id"]).otherwise(old_listing)
     changed = F.col("changed") | ~listing.eqNullSafe(old_listing)
     ledger = lookup(ledger, sources, USER_POINT, "left")
     ledger = ledger.withColumns({"listing_id": listing, "changed": changed})
     ledger = materialize(ledger.drop("source"))
-    serving = materialize(_with_right_item(sinks.serving.read(), logged))
+    serving = materialize(_with_right_item(served, corrections))
 
     # The vectors go last: they are how a rerun would find the ledger's wrong listings.
     sinks.serving.replace(serving)
@@ -118,14 +118,21 @@ def _read_back(planned: DataFrame, written: DataFrame) -> DataFrame:
     return found.select("row.*", "old_item_id")
 
 
-def _with_right_item(rows: DataFrame, logged: DataFrame) -> DataFrame:
+def _item_corrections(log: DataFrame, *tables: DataFrame) -> DataFrame:
+    """The tables' wrong triples of user, item and point, each with the ``least_item`` logged."""
+    logged = log.where(present(*_TRIPLE))
+    held = union_all(table.select(*_TRIPLE) for table in tables).where(present(*_TRIPLE))
+    unlogged = materialize(without(held.distinct(), logged, _TRIPLE))
+    concerned = lookup(logged, keys_of(unlogged, USER_POINT), USER_POINT, "left_semi")
+    least = concerned.groupBy(*USER_POINT).agg(F.min("item_id").alias("least_item"))
+    return lookup(unlogged, least, USER_POINT)
+
+
+def _with_right_item(rows: DataFrame, corrections: DataFrame) -> DataFrame:
     """Correct ``item_id``, and add ``old_item_id`` and the flags ``complete`` and ``changed``."""
-    least = logged.groupBy(*USER_POINT).agg(F.min("item_id").alias("least_item"))
-    checked = flag_members(rows, logged, _TRIPLE, "is_logged", hot=True)
-    complete = present(*_TRIPLE)
-    wrong = complete & ~F.col("is_logged") & F.col("least_item").isNotNull()
-    flags = {"old_item_id": F.col("item_id"), "complete": complete, "changed": wrong}
-    return lookup(checked, least, USER_POINT, "left").withColumns(
+    wrong = F.col("least_item").isNotNull()
+    flags = {"old_item_id": F.col("item_id"), "complete": present(*_TRIPLE), "changed": wrong}
+    return lookup(rows, corrections, _TRIPLE, "left").withColumns(
         {"item_id": F.when(wrong, F.col("least_item")).otherwise(F.col("item_id")), **flags}
     )
 

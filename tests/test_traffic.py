@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 
 from tastesync.learning.factors import factorize
+from tastesync.maintenance import queries as maintenance
 from tastesync.maintenance import rebuild
 from tastesync.plans.interactions import read_log
 from tastesync.retrieval import cells, matches, search
@@ -215,3 +216,17 @@ def test_a_sync_ranks_only_the_pairs_that_have_rivals(spark, shop, measured):
         published = sync.sync_item_vectors(spark, shop)
     assert published.count() == N_PAIRS
     assert traffic.bytes / N_PAIRS < 350
+
+
+def test_a_repair_does_not_shuffle_the_logs_again_for_each_sink(spark, measured, tmp_path):
+    folder = write_tables(
+        tmp_path / "tables",
+        click_out=[interaction(f"u{n}", "right", "p") for n in range(N_PAIRS)],
+        user_vectors=[vector("u0", "p", embedding(1), item_id="wrong")],
+        ledger=[dict(user_id="u1", id="p", item_id="wrong")],
+        serving=[dict(user_id="u2", point_id="p", item_id="wrong")],
+    )
+    with measured as traffic:
+        changed = maintenance.mixed_up_vector_repair(spark, folder)
+    assert_rows(changed.select("user_id", "item_id"), [(f"u{n}", "right") for n in range(3)])
+    assert traffic.rows / N_PAIRS < 3
