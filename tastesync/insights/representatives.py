@@ -1,14 +1,18 @@
 """A few well-spread vectors per user, chosen by farthest-first traversal."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastesync.functions.vectors import distance
 from tastesync.operators.counts import union_all
+from tastesync.operators.crowding import CrowdedKeys
 from tastesync.operators.joins import lookup
 from tastesync.operators.ranking import first_per_key
 from tastesync.scratch import checkpoint, materialize
 
+# One task makes all picks of a collection of up to this many vectors.
+MOST_VECTORS_TOGETHER = 50_000
+
 
 def representative_vectors(user_vectors: DataFrame, picks: int) -> DataFrame:
     """Up to ``picks`` vectors per user: the least id, then each time the farthest from all picks.
@@ -16,13 +20,38 @@ def representative_vectors(user_vectors: DataFrame, picks: int) -> DataFrame:
     Ties go to the least id. ``distance`` is how far a pick lay from the earlier ones, and
     ``n_members`` counts the vectors nearest to it, ties going to the earlier pick.
 
-    Collections stay spread over the cluster, and all of them take one pass per pick together.
+    An ordinary collection is shuffled once. Very large ones stay spread over the cluster, and all
+    of those take one pass per pick together.
     """
     vectors = user_vectors.select("namespace", "id", "embedding")
     vectors = vectors.toDF("user_id", "point_id", "embedding")
     state = vectors.withColumns(
         {"distance": F.lit(None).cast("double"), "nearest": F.lit(1), "picked": F.lit(False)}
     )
+    ordinary, large = CrowdedKeys(["user_id"], MOST_VECTORS_TOGETHER, state).split(state)
+    chosen = _picked_in_place(ordinary, picks)
+    return chosen if large.isEmpty() else chosen.unionByName(_picked_in_passes(large, picks))
+
+
+def _picked_in_place(state: DataFrame, picks: int) -> DataFrame:
+    collection = Window.partitionBy("user_id")
+    farthest = collection.orderBy("picked", F.desc("distance"), "point_id")
+    farthest = farthest.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    state = state.withColumn("own", F.lit(None).cast("struct<pick_no: int, distance: double>"))
+    for pick_no in range(1, picks + 1):
+        candidate = F.when(~F.col("picked"), F.struct("point_id", "embedding"))
+        state = state.withColumn("pick", F.first(candidate).over(farthest))
+        own = F.struct(F.lit(pick_no).alias("pick_no"), "distance")
+        own = F.when(F.col("point_id") == F.col("pick.point_id"), own).otherwise(F.col("own"))
+        state = _after_pick(state.withColumn("own", own), pick_no)
+
+    sizes = (F.count_if(F.col("nearest") == n).over(collection) for n in range(1, picks + 1))
+    chosen = state.withColumn("sizes", F.array(*sizes)).where(F.col("own").isNotNull())
+    n_members = F.element_at("sizes", F.col("own.pick_no")).alias("n_members")
+    return chosen.select("user_id", "own.pick_no", "point_id", "own.distance", n_members)
+
+
+def _picked_in_passes(state: DataFrame, picks: int) -> DataFrame:
     chosen = []
     for pick_no in range(1, picks + 1):
         unpicked = state.where(~F.col("picked"))
@@ -31,20 +60,23 @@ def representative_vectors(user_vectors: DataFrame, picks: int) -> DataFrame:
         chosen.append(numbered.select("user_id", "pick_no", "point_id", "distance"))
 
         centre = pick.select("user_id", F.struct("point_id", "embedding").alias("pick"))
-        measured = lookup(state, centre, ["user_id"], "left").withColumn(
-            "to_pick", distance("embedding", "pick.embedding")
-        )
-        closer = F.col("to_pick") < F.col("distance")
-        updated = measured.withColumns(
-            {
-                "distance": F.least("distance", "to_pick"),
-                "nearest": F.when(closer, pick_no).otherwise(F.col("nearest")),
-                "picked": F.col("picked") | (F.col("point_id") == F.col("pick.point_id")),
-            }
-        )
-        state = checkpoint(updated.drop("pick", "to_pick"))
+        state = checkpoint(_after_pick(lookup(state, centre, ["user_id"], "left"), pick_no))
 
     members = state.groupBy("user_id", F.col("nearest").alias("pick_no")).agg(
         F.count("*").alias("n_members")
     )
     return union_all(chosen).join(members, ["user_id", "pick_no"], "left").fillna({"n_members": 0})
+
+
+def _after_pick(state: DataFrame, pick_no: int) -> DataFrame:
+    """Take account of each row's ``pick``, which is null once its user has none left."""
+    measured = state.withColumn("to_pick", distance("embedding", "pick.embedding"))
+    closer = F.col("to_pick") < F.col("distance")
+    updated = measured.withColumns(
+        {
+            "distance": F.least("distance", "to_pick"),
+            "nearest": F.when(closer, pick_no).otherwise(F.col("nearest")),
+            "picked": F.col("picked") | (F.col("point_id") == F.col("pick.point_id")),
+        }
+    )
+    return updated.drop("pick", "to_pick")

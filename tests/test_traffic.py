@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from tastesync.insights import representatives
 from tastesync.learning.factors import factorize
 from tastesync.maintenance import queries as maintenance
 from tastesync.maintenance import rebuild
@@ -230,3 +231,17 @@ def test_a_repair_does_not_shuffle_the_logs_again_for_each_sink(spark, measured,
         changed = maintenance.mixed_up_vector_repair(spark, folder)
     assert_rows(changed.select("user_id", "item_id"), [(f"u{n}", "right") for n in range(3)])
     assert traffic.rows / N_PAIRS < 3
+
+
+def test_representatives_take_one_shuffle_of_the_vectors(spark, shop, measured):
+    with measured as traffic:
+        picks = representatives.representative_vectors(Inputs(spark, shop)["item_vectors"], 5)
+        assert sum(pick.n_members for pick in picks.collect()) == N_ITEMS
+    assert traffic.rows / N_ITEMS < 1.5
+
+
+def test_large_collections_get_the_same_representatives(spark, awkward_dir, monkeypatch):
+    vectors = Inputs(spark, awkward_dir)["user_vectors"]
+    expected = rows_of(representatives.representative_vectors(vectors, 3))
+    monkeypatch.setattr(representatives, "MOST_VECTORS_TOGETHER", 1)
+    assert_rows(representatives.representative_vectors(vectors, 3), expected)
