@@ -19,6 +19,10 @@ from tastesync.sources import schemas
 COLOUR_LEVELS = 4
 COLOUR_TOKENS = [f"rgb {r} {g} {b}" for r, g, b in product(range(COLOUR_LEVELS), repeat=3)]
 
+# This model pads nothing, so it gains nothing from sorting many images at once. A wide window of
+# small images would only pile up embeddings that are larger than the images themselves.
+_WINDOW_BYTES = 1 << 20
+
 
 class TokenTableEncoder:
     """An ``Encoder`` over ``(token, weights)`` rows. Unknown tokens count as zeros.
@@ -48,7 +52,7 @@ class TokenTableEncoder:
     def embed_images(self, images: DataFrame) -> DataFrame:
         encode = partial(_mean_colour_weights, palette=self._palette())
         sized = images.withColumn("size", image_size("content"))
-        embedded = embed_packed(sized, "content", lambda: encode, Budgets().images)
+        embedded = embed_packed(sized, "content", lambda: encode, Budgets().images, _WINDOW_BYTES)
         return embedded.drop("size", "batch_id")
 
     def _palette(self) -> np.ndarray:

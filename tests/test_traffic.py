@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from tastesync.encoders import token_table
 from tastesync.insights import representatives
 from tastesync.learning.factors import factorize
 from tastesync.maintenance import queries as maintenance
@@ -24,7 +25,7 @@ from tastesync.sync import queries as sync
 from tastesync.sync import readback
 from tastesync.sync.sinks import Sinks
 from tests.support.compare import assert_rows, rows_of
-from tests.support.tables import DIMENSION, embedding, interaction, vector, write_tables
+from tests.support.tables import DIMENSION, embedding, interaction, ppm, vector, write_tables
 from tests.support.traffic import shuffled
 
 N_ITEMS = 400
@@ -245,3 +246,17 @@ def test_large_collections_get_the_same_representatives(spark, awkward_dir, monk
     expected = rows_of(representatives.representative_vectors(vectors, 3))
     monkeypatch.setattr(representatives, "MOST_VECTORS_TOGETHER", 1)
     assert_rows(representatives.representative_vectors(vectors, 3), expected)
+
+
+def test_small_images_do_not_pile_up_in_a_worker(spark, edge_dir, monkeypatch):
+    def batch_sizes(images, palette):
+        return np.full((len(images), 1), len(images))
+
+    monkeypatch.setattr(token_table, "_mean_colour_weights", batch_sizes)
+    content = f"X'{ppm(4, 4, bytes(48)).hex()}' AS content"
+    images = spark.range(100_000, numPartitions=1).selectExpr("id", content)
+    encoder = token_table.TokenTableEncoder(Inputs(spark, edge_dir)["encoder_weights"])
+    sizes = encoder.embed_images(images).selectExpr("count(embedding)", "max(embedding[0])")
+    n_images, most_at_once = sizes.first()
+    assert n_images == 100_000
+    assert most_at_once <= 20_000
