@@ -260,3 +260,9 @@ def test_small_images_do_not_pile_up_in_a_worker(spark, edge_dir, monkeypatch):
     n_images, most_at_once = sizes.first()
     assert n_images == 100_000
     assert most_at_once <= 20_000
+
+
+def test_an_indexed_sync_shuffles_each_pair_a_few_times(spark, shop, measured):
+    with measured as traffic:
+        assert sync.backlog_after_indexed_sync(spark, shop).collect() == []
+    assert traffic.bytes / N_PAIRS < 700
