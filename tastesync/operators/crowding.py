@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastesync.operators.counts import union_all
+from tastesync.operators.metrics import Measured
 from tastesync.scratch import materialize
 
 # No more hashes than this are broadcast.
@@ -31,8 +32,9 @@ class CrowdedKeys:
         self._hash = F.xxhash64(*key)
         hashes = union_all(table.select(self._hash.alias(_HASH)) for table in tables)
         crowded = hashes.groupBy(_HASH).count().where(F.col("count") > limit)
-        self._crowded = materialize(crowded.select(_HASH))
-        self._n_keys = self._crowded.count()
+        counted = Measured(crowded.select(_HASH), n_keys=F.count("*"))
+        self._crowded = materialize(counted.rows)
+        self._n_keys = counted["n_keys"]
 
     def flag(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the column ``name``, which says whether the row's key is crowded."""
