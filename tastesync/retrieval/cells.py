@@ -13,10 +13,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastesync.functions.vectors import dimension_of
 from tastesync.operators.joins import lookup
 from tastesync.operators.matrices import to_lists, to_unit_matrix
 from tastesync.operators.ranking import top_per_key
 from tastesync.retrieval import tiles
+from tastesync.retrieval.packs import packs_of
 from tastesync.scratch import checkpoint, materialize
 
 CELL_ROWS = 128
@@ -92,6 +94,17 @@ class CellTree:
             visits = queries.join(materialize(steps), _QUERY)
         return visits
 
+    def packed(self) -> "CellTree":
+        """This tree with a ``pack`` for every leaf and item. Sibling leaves always share one."""
+        items, (*upper, leaves) = _moved_up(self.items), self.levels
+        if upper:
+            packs = packs_of(upper[-1], items, self._pack_rows())
+            items, leaves = (lookup(rows, packs, _CELL) for rows in (items, leaves))
+        else:
+            items, leaves = (rows.withColumn("pack", F.col("cell")) for rows in (items, leaves))
+        items = items.drop("cell").withColumnRenamed("leaf", "cell")
+        return CellTree(items, [*upper, leaves], self.region_depth)
+
     def routes(self, queries: DataFrame, width: int) -> DataFrame:
         """One row per query and region, with the ``leaves`` to search there, closest first.
 
@@ -134,12 +147,19 @@ class CellTree:
     def candidates_along(
         self, routes: DataFrame, count: int, excluded: DataFrame | None
     ) -> DataFrame:
-        """As ``candidates``, for queries that list their ``leaves``."""
-        parent = f"leaf div {_MAX_CHILDREN}"
-        parents = F.array_distinct(F.expr(f"transform(leaves, leaf -> {parent})"))
-        siblings = F.expr(f"filter(leaves, leaf -> {parent} = cell)")
-        travelling = routes.withColumn("cell", F.explode(parents)).withColumn("leaves", siblings)
-        return tiles.best_in_leaves(travelling, _moved_up(self.items), count, excluded)
+        """As ``candidates``, for the ``routes`` through a ``packed`` tree.
+
+        A query travels once to each pack, in however many of its cells it has leaves.
+        """
+        start = F.get("starts", "n")
+        end = F.coalesce(F.get("starts", F.col("n") + 1), F.size("leaves"))
+        stops = routes.select("*", F.posexplode("packs").alias("n", "cell"))
+        travelling = stops.withColumn("leaves", F.slice("leaves", start + 1, end - start))
+        items = self.items.withColumns({"leaf": F.col("cell"), "cell": F.col("pack")})
+        return tiles.best_in_leaves(travelling, items, count, excluded, self._pack_rows())
+
+    def _pack_rows(self) -> int:
+        return tiles.pack_rows(dimension_of(self.levels[-1], "vector"))
 
 
 def _moved_up(rows: DataFrame) -> DataFrame:

@@ -81,7 +81,7 @@ def approximate_matches(
     # Most candidates lose, so they travel as numbers, which ascend with the keys to break ties.
     in_order = tree.items.withColumnRenamed("item", "key").orderBy("key")
     numbered = checkpoint(in_order.withColumn("item", F.monotonically_increasing_id()))
-    tree, answers = replace(tree, items=numbered), []
+    tree, answers = replace(tree, items=numbered).packed(), []
     while True:
         routes = tree.routes(queries, width)
         found = materialize(_ranked(tree.candidates_along(routes, count, excluded), count))
@@ -159,6 +159,8 @@ def _width_for(
     recall: float, tree: CellTree, sample: DataFrame, count: int, excluded: DataFrame | None
 ) -> int:
     """The fewest nearest cells that hold the share ``recall`` of the sample's true matches."""
+    if excluded is not None:
+        excluded = excluded.join(F.broadcast(sample.select("query")), "query", "left_semi")
     located = tree.items.withColumn("item", F.struct("cell", "item"))
     undivided = (rows.withColumn("cell", F.lit(0)) for rows in (sample, located))
     truth = materialize(_best_in_cells(*undivided, count, excluded).select(*_QUERY, "item.cell"))

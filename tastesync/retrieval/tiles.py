@@ -4,7 +4,7 @@ A cell's queries and its items are each hashed into blocks of about ``BLOCK_ROWS
 one block of each. However full a cell is, a task holds one tile and emits only its best pairs.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import product
 from typing import NamedTuple
@@ -27,6 +27,10 @@ BLOCK_ROWS = 2048
 # Sibling leaves are scored one after the other, so a tile of them can be this many blocks long.
 _BLOCKS_PER_FAMILY = 16
 
+# A tile of several families is up to this many blocks long, if its vectors are short enough.
+_BLOCKS_PER_PACK = 64
+_VALUES_PER_PACK = 2**23
+
 _CELL = ["scope", "cell"]
 _TILE = [*_CELL, "query_block", "item_block"]
 
@@ -47,6 +51,7 @@ class Tile(NamedTuple):
 
 
 _PAIR = np.dtype([("row", np.int32), ("column", np.int32), ("cosine", np.float64)])
+_NUMBERS = pa.list_(pa.field("element", pa.int64()))
 
 # Gives the row and column numbers of the pairs to keep.
 Selector = Callable[[Tile], tuple[np.ndarray, np.ndarray]]
@@ -97,7 +102,11 @@ def score_cells(
 
 
 def best_in_leaves(
-    queries: DataFrame, items: DataFrame, count: int, excluded: DataFrame | None = None
+    queries: DataFrame,
+    items: DataFrame,
+    count: int,
+    excluded: DataFrame | None = None,
+    tile_rows: int | None = None,
 ) -> DataFrame:
     """As ``score_cells`` with ``best``, for cells of which a query searches only some leaves.
 
@@ -105,7 +114,13 @@ def best_in_leaves(
     its vector travels to a tile once, and ``count`` matches come back.
     """
     score = partial(_score_family, count=count, block_rows=BLOCK_ROWS)
-    return _by_tile(queries, items, excluded, score, _BLOCKS_PER_FAMILY * BLOCK_ROWS)
+    return _by_tile(queries, items, excluded, score, tile_rows or _BLOCKS_PER_FAMILY * BLOCK_ROWS)
+
+
+def pack_rows(dimension: int) -> int:
+    """The most ``tile_rows`` that suit ``best_in_leaves`` for vectors of this length."""
+    fitting = min(_VALUES_PER_PACK // dimension, _BLOCKS_PER_PACK * BLOCK_ROWS)
+    return max(fitting, _BLOCKS_PER_FAMILY * BLOCK_ROWS)
 
 
 def with_home(items: DataFrame, centroids: DataFrame) -> DataFrame:
@@ -115,9 +130,14 @@ def with_home(items: DataFrame, centroids: DataFrame) -> DataFrame:
 
 
 def with_leaves(queries: DataFrame, centroids: DataFrame) -> DataFrame:
-    """Add each query's ``leaves``: its ``quota`` closest centroids of its cell, closest first."""
-    schema = struct_of(queries.schema, leaves=ArrayType(LongType()))
-    add = partial(_add_leaves, most_scores=BLOCK_ROWS**2)
+    """Add each query's ``leaves``: its ``quota`` closest centroids of its cell, closest first.
+
+    If the centroids have a ``pack``, the leaves are sorted by that first. ``packs`` then names the
+    query's packs, and ``starts`` tells where the leaves of each begin.
+    """
+    by_pack = ("packs", "starts") if "pack" in centroids.columns else ()
+    schema = struct_of(queries.schema, **dict.fromkeys(("leaves", *by_pack), ArrayType(LongType())))
+    add = partial(_add_leaves, most_scores=BLOCK_ROWS**2, added=("leaves", *by_pack))
     block_rows = _BLOCKS_PER_FAMILY * BLOCK_ROWS
     return beside_centroids(queries, centroids, "query", add, schema, block_rows)
 
@@ -160,14 +180,14 @@ def _by_tile(
     items = lookup(items, grid, _CELL).withColumn("item_block", _own_block("item"))
     queries = lookup(queries, grid, _CELL).withColumn("query_block", _own_block("query"))
     queries = queries.withColumn("item_block", _every_block("item"))
+    pairs = StructType([queries.schema["scope"], queries.schema["query"], items.schema["item"]])
     if excluded is not None:
-        queries = _skipping_too(queries, items, excluded)
+        queries = queries.unionByName(_exclusions(items, excluded), allowMissingColumns=True)
     items = items.withColumn("query_block", _every_block("query"))
 
-    pairs = StructType([queries.schema["scope"], queries.schema["query"], items.schema["item"]])
-    query_tiles = _tiled(queries, "query", "skip", "leaves")
+    query_tiles = _tiled(queries, "query", "skip", "leaves", "excluded")
     return query_tiles.cogroup(_tiled(items, "item", "tag", "leaf")).applyInArrow(
-        lambda left, right: score(left, right), pairs.add("cosine", DoubleType())
+        lambda left, right: score(_skipping_too(left), right), pairs.add("cosine", DoubleType())
     )
 
 
@@ -184,16 +204,30 @@ def _every_block(side: str) -> Column:
     return F.explode(F.sequence(F.lit(0), F.col(f"{side}_blocks") - 1))
 
 
-def _skipping_too(queries: DataFrame, items: DataFrame, excluded: DataFrame) -> DataFrame:
-    """Extend ``skip`` by the excluded tags that occur in the item block, which bounds the array."""
-    block = [*_CELL, "item_block"]
-    in_block = (
-        lookup(excluded, items.select("tag", *block), ["tag"])
-        .groupBy("query", *block)
-        .agg(F.collect_list("tag").alias("excluded"))
-    )
-    joined = queries.join(in_block, ["query", *block], "left")
-    return joined.withColumn("skip", F.coalesce(F.concat("skip", "excluded"), "skip"))
+def _exclusions(items: DataFrame, excluded: DataFrame) -> DataFrame:
+    """A row for each ``excluded`` tag, in the tiles where its query could meet an item with it.
+
+    These rows travel beside the queries. Joining them would shuffle every query's vector again.
+    """
+    homes = items.select("tag", *_CELL, "item_block", "query_blocks")
+    placed = lookup(excluded, homes, ["tag"]).withColumn("query_block", _own_block("query"))
+    return placed.select(*_TILE, "query", F.col("tag").alias("excluded"))
+
+
+def _skipping_too(rows: pa.Table) -> pa.Table:
+    """The queries among a tile's rows, with the tags of their ``_exclusions`` added to ``skip``."""
+    if "excluded" not in rows.column_names:
+        return rows
+    queries = rows.filter(rows["excluded"].is_null())
+    further = rows.select(["query", "excluded"]).drop_null()
+    owners = pc.index_in(further["query"], queries["query"].combine_chunks())
+    skip = queries["skip"].combine_chunks()
+    tags = pa.chunked_array([skip.flatten(), *further["excluded"].filter(owners.is_valid()).chunks])
+    owners = np.append(pc.list_parent_indices(skip).to_numpy(), owners.drop_null().to_numpy())
+    order = owners.argsort()
+    offsets = owners[order].searchsorted(np.arange(len(queries) + 1)).astype(np.int32)
+    skip = pa.ListArray.from_arrays(offsets, tags.take(order).combine_chunks())
+    return queries.drop_columns(["skip", "excluded"]).append_column("skip", skip)
 
 
 def _score_tile(queries: pa.Table, items: pa.Table, select: Selector) -> pa.Table:
@@ -207,22 +241,44 @@ def _add_homes(items: pa.Table, centroids: pa.Table) -> pa.Table:
     return placed.append_column("cosine", pa.array(pairs["cosine"]))
 
 
-def _add_leaves(queries: pa.Table, centroids: pa.Table, most_scores: int) -> pa.Table:
-    lists = pa.list_(pa.field("element", pa.int64()))
-    if not (len(queries) and len(centroids)):
-        return queries.append_column("leaves", pa.array([[]] * len(queries), lists))
-    names, directions = centroids["item"].to_numpy(), to_unit_matrix(centroids["vector"])
-    chosen = []
-    for some in queries.to_batches(max(most_scores // len(centroids), 1)):
-        scores, quotas = to_unit_matrix(some["vector"]) @ directions.T, some["quota"].to_numpy()
-        columns = _best_columns(scores, quotas.max())
-        order = np.argsort(-np.take_along_axis(scores, columns, 1))
-        columns = np.take_along_axis(columns, order, 1)
-        wanted = np.arange(columns.shape[1]) < quotas[:, None]
-        wanted &= np.isfinite(np.take_along_axis(scores, columns, 1))
-        offsets = np.append(0, wanted.sum(axis=1).cumsum()).astype(np.int32)
-        chosen.append(pa.ListArray.from_arrays(offsets, names[columns[wanted]], lists))
-    return queries.append_column("leaves", pa.concat_arrays(chosen))
+def _add_leaves(
+    queries: pa.Table, centroids: pa.Table, most_scores: int, added: Sequence[str]
+) -> pa.Table:
+    if len(queries) and len(centroids):
+        names, directions = centroids["item"].to_numpy(), to_unit_matrix(centroids["vector"])
+        packs = centroids["pack"].to_numpy() if "packs" in added else np.zeros_like(names)
+        batches = queries.to_batches(max(most_scores // len(centroids), 1))
+        routes = pa.concat_tables(_routes(some, names, directions, packs) for some in batches)
+    else:
+        routes = dict.fromkeys(added, pa.array([[]] * len(queries), _NUMBERS))
+    for name in added:
+        queries = queries.append_column(name, routes[name])
+    return queries
+
+
+def _routes(
+    queries: pa.RecordBatch, names: np.ndarray, directions: np.ndarray, packs: np.ndarray
+) -> pa.Table:
+    scores, quotas = to_unit_matrix(queries["vector"]) @ directions.T, queries["quota"].to_numpy()
+    columns = _best_columns(scores, quotas.max())
+    columns = np.take_along_axis(columns, np.argsort(-np.take_along_axis(scores, columns, 1)), 1)
+    ranks = packs[columns].argsort(kind="stable")
+    columns = np.take_along_axis(columns, ranks, 1)
+    wanted = (ranks < quotas[:, None]) & np.isfinite(np.take_along_axis(scores, columns, 1))
+    rows, chosen = wanted.nonzero()[0], columns[wanted]
+    firsts = np.flatnonzero(np.diff(rows, prepend=-1) | np.diff(packs[chosen], prepend=-1))
+
+    def per_query(owners: np.ndarray, values: np.ndarray) -> pa.ListArray:
+        offsets = owners.searchsorted(np.arange(len(queries) + 1)).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, values, _NUMBERS)
+
+    return pa.table(
+        {
+            "leaves": per_query(rows, names[chosen]),
+            "packs": per_query(rows[firsts], packs[chosen[firsts]]),
+            "starts": per_query(rows[firsts], firsts - rows.searchsorted(rows[firsts])),
+        }
+    )
 
 
 def _best_columns(scores: np.ndarray, count: int) -> np.ndarray:
@@ -251,10 +307,10 @@ def _score_family(queries: pa.Table, items: pa.Table, count: int, block_rows: in
     found, n_found = [np.empty(0, _PAIR)], 0
     for rows, columns in _meetings(queries, items, block_rows):
         scores = left[rows] @ right[columns].T
-        if "skip" in queries.column_names and "tag" in items.column_names:
-            scores[_skipped(queries["skip"].take(rows), items["tag"].take(columns))] = -np.inf
         hopeful = scores.max(axis=1) >= leading[rows, 0] - _SCORE_TOLERANCE
         rows, scores = rows[hopeful], scores[hopeful]
+        if len(rows) and "skip" in queries.column_names and "tag" in items.column_names:
+            scores[_skipped(queries["skip"].take(rows), items["tag"].take(columns))] = -np.inf
         places = _best_columns(scores, count)
         offered = np.take_along_axis(scores, places, 1)
         leading[rows] = np.sort(np.hstack([leading[rows], offered]))[:, -count:]
@@ -271,15 +327,21 @@ def _meetings(
     queries: pa.Table, items: pa.Table, block_rows: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The row numbers of each leaf's visitors and of its members, a block of both at a time."""
-    leaves, homes = queries["leaves"].combine_chunks(), items["leaf"].to_numpy()
-    visited = leaves.flatten().to_numpy()
-    order = visited.argsort(kind="stable")
-    visited, visitors = visited[order], pc.list_parent_indices(leaves).to_numpy()[order]
-    for leaf in np.unique(homes):
-        first, last = visited.searchsorted([leaf, leaf + 1])
-        if first < last:
-            sides = visitors[first:last], np.flatnonzero(homes == leaf)
-            yield from product(*(_in_blocks(side, block_rows) for side in sides))
+    homes = items["leaf"].to_numpy()
+    by_home = homes.argsort(kind="stable")
+    held, starts = np.unique(homes[by_home], return_index=True)
+    members, at_once = np.split(by_home, starts[1:]), _BLOCKS_PER_FAMILY * block_rows
+    for start in range(0, len(queries), at_once):
+        leaves = queries["leaves"].slice(start, at_once).combine_chunks()
+        visited = leaves.flatten().to_numpy()
+        order = visited.argsort(kind="stable")
+        visitors = np.arange(start, start + len(leaves)).repeat(leaves.value_lengths().to_numpy())
+        visited, visitors = visited[order], visitors[order]
+        for leaf, columns in zip(held, members):
+            first, last = visited.searchsorted([leaf, leaf + 1])
+            if first < last:
+                sides = visitors[first:last], columns
+                yield from product(*(_in_blocks(side, block_rows) for side in sides))
 
 
 def _in_blocks(places: np.ndarray, size: int) -> list[np.ndarray]:

@@ -107,6 +107,30 @@ def test_user_matches_shuffle_few_rows_per_user(spark, shop, measured, monkeypat
     assert traffic.rows / N_ITEMS < 400
 
 
+def test_a_query_travels_to_a_few_packs_however_many_cells_it_searches(spark, monkeypatch):
+    monkeypatch.setattr(cells, "CELL_ROWS", 2)
+    points = np.random.default_rng(0).normal(size=(1500, 32))
+    rows = dict(scope="", item=range(1500), vector=points.tolist(), tag=range(1500))
+    items = spark.createDataFrame(pd.DataFrame(rows))
+    asking = items.selectExpr("scope", "item AS query", "vector", "array(tag) AS skip")
+    excluded = items.selectExpr("item AS query", "explode(sequence(item % 50, 1499, 50)) AS tag")
+    best_in_leaves, n_visits = cells.tiles.best_in_leaves, []
+
+    def counting(travelling, *more):
+        n_visits.append(travelling.count())
+        return best_in_leaves(travelling, *more)
+
+    monkeypatch.setattr(cells.tiles, "best_in_leaves", counting)
+    monkeypatch.setattr(search, "_width_for", lambda *_: 100)
+    found = search.approximate_matches(asking, items, 3, 0.9, excluded)
+    assert sum(n_visits) <= 6 * 1500
+
+    tree = cells.CellTree.build(items)
+    apart = search._best_in_cells(tree.nearest_cells(asking, 100), tree.items, 3, excluded)
+    assert_rows(found, rows_of(apart))
+    assert found.where("item % 50 = query % 50").isEmpty()
+
+
 def test_factorizing_ships_no_equations_for_ordinary_keys(spark, shop, measured):
     pairs = Inputs(spark, shop)["click_out"].select(*PAIR)
     with measured as traffic:
