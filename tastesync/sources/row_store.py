@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tastesync.operators.ordered import chunks
+from tastesync.operators.ordered import number_rows
 from tastesync.operators.spread import task_count
 from tastesync.scratch import materialize
 from tastesync.sources.calls import Conflict, GuardedClient, Refused, RetryPolicy
@@ -27,6 +27,7 @@ Record = Mapping[str, Any]
 CALL_SIZE = 100
 
 _RESULTS_AT_ONCE = 10_000
+_POSITION = "_position"
 
 
 class RowClient(Protocol):
@@ -60,6 +61,8 @@ def load_rows(
     An insert that took effect just before its task or connection was lost is offered again, and
     then reported as ``exists``. No row is lost or doubled by that.
     """
+    if call_size < 1:
+        raise ValueError("a call holds at least one row")
     schema = struct_of(rows.schema, outcome=TEXT, reason=TEXT)
     arrow_schema = to_arrow_schema(schema)
 
@@ -80,15 +83,37 @@ def load_rows(
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with GuardedClient(connect, retries) as store:
-            calls = (call.as_py() for batch in batches for call in batch["entries"])
+            calls = _cut_into_calls(batches, call_size)
             results = (result for call in calls for result in offer(store, call))
             for some in batched(results, _RESULTS_AT_ONCE):
                 yield pa.RecordBatch.from_pylist(some, arrow_schema)
 
     *group, last = key
-    calls = chunks(rows, group, [last], F.struct(*rows.columns), call_size)
-    spread = calls.repartition(task_count(calls), *group, "chunk_no").select("entries")
-    return materialize(spread.mapInArrow(send, schema))
+    numbered = number_rows(rows, group, [last], _POSITION)
+    spread = numbered.repartition(task_count(rows), *group, F.floor(F.col(_POSITION) / call_size))
+    return materialize(spread.sortWithinPartitions(*group, _POSITION).mapInArrow(send, schema))
+
+
+def _cut_into_calls(batches: Iterator[pa.RecordBatch], call_size: int) -> Iterator[list[dict]]:
+    """A task has whole calls, in key order, so the store's index is walked in one direction."""
+    call = []
+    for batch in batches:
+        rows = batch.drop_columns([_POSITION])
+        names, records = rows.column_names, zip(*map(_values, rows.columns))
+        for position, values in zip(batch[_POSITION].to_numpy().tolist(), records):
+            if position % call_size == 0 and call:
+                yield call
+                call = []
+            call.append(dict(zip(names, values)))
+    if call:
+        yield call
+
+
+def _values(column: pa.Array) -> list:
+    """As ``to_pylist``. Texts go by way of NumPy, which makes no Arrow scalar for each."""
+    if pa.types.is_string(column.type):
+        return column.to_numpy(zero_copy_only=False).tolist()
+    return column.to_pylist()
 
 
 @contextmanager

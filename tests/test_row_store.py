@@ -1,6 +1,8 @@
 import json
 from collections import Counter
 from contextlib import contextmanager
+from itertools import batched, groupby
+from operator import itemgetter
 from types import SimpleNamespace
 
 import pytest
@@ -62,6 +64,24 @@ def test_a_tenth_of_the_rows_refused_takes_no_more_jobs_than_none(spark, tmp_pat
     assert_rows(refused, [(None, "no point", 10_000)])
 
 
+def test_a_task_sends_whole_calls_in_key_order(spark, settings, tmp_path):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    log, rows = CallLog(tmp_path), offers(spark, 3000, 0)
+
+    @contextmanager
+    def connect():
+        calls = []
+        yield SimpleNamespace(upsert=calls.append)
+        log.note([[[row[name] for name in PAIR] for row in call] for call in calls])
+
+    load_rows(rows, PAIR, connect, call_size=30)
+    by_task = [calls for (calls,) in log.read()]
+    assert all(calls == sorted(calls) for calls in by_task)
+    by_user = groupby(sorted(map(list, rows.select(*PAIR).collect())), itemgetter(0))
+    expected = [list(call) for _, keys in by_user for call in batched(keys, 30)]
+    assert sorted(sum(by_task, [])) == expected
+
+
 def test_a_database_gets_what_the_sql_says(spark, any_dir, tmp_path):
     old = read_rows(any_dir, "serving")
     store = ServingFile(tmp_path / "serving.db", "coalesce(point_id, '') <> ''", old)
