@@ -8,6 +8,14 @@ from pyspark.sql import functions as F
 
 from tastesync.functions import ColumnOrName, as_column
 
+# Java looks listed characters up in a table, where it would test ranges one after the other.
+_UUID = r"\Ax{8}-x{4}-x{4}-x{4}-x{12}\z".replace("x", "[0123456789abcdef]")
+_UUID_GROUPS = ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))
+_UUID_BYTES = 16
+
+# Appended to an id that could otherwise be taken for a packed UUID, or for one with this ending.
+_ESCAPE = b"\x00"
+
 
 def present(*columns: ColumnOrName) -> Column:
     """True if every column is neither null nor empty. Never null, so it can be negated."""
@@ -30,6 +38,31 @@ def derived_id(kind: str, *columns: ColumnOrName) -> Column:
     return F.left(F.sha2(F.concat_ws("|", F.lit(kind), *parts), 256), F.lit(32))
 
 
+def packed_id(column: ColumnOrName) -> Column:
+    """Any text id as bytes for a shuffle; equal only if the ids are, but not in their order.
+
+    Shuffle compression gains nothing on random hex digits, so a lower-case UUID is sent as its 16
+    bytes. Other ids are sent as they are. ``unpacked_id`` restores both.
+    """
+    text = as_column(column)
+    whole = text.cast("binary")
+    is_ambiguous = (F.length(whole) == _UUID_BYTES) | _looks_escaped(whole)
+    return (
+        F.when(text.rlike(_UUID), F.unhex(F.replace(text, F.lit("-"))))
+        .when(is_ambiguous, F.concat(whole, F.lit(_ESCAPE)))
+        .otherwise(whole)
+    )
+
+
+def unpacked_id(column: ColumnOrName) -> Column:
+    packed = as_column(column)
+    digits = F.hex(packed)
+    uuid = F.lower(F.concat_ws("-", *(F.substring(digits, *group) for group in _UUID_GROUPS)))
+    unescaped = F.substring(packed, F.lit(1), F.length(packed) - 1)
+    text = F.when(_looks_escaped(packed), unescaped).otherwise(packed).cast("string")
+    return F.when(F.length(packed) == _UUID_BYTES, uuid).otherwise(text)
+
+
 def fingerprint(*columns: ColumnOrName) -> Column:
     """A 128-bit hash that stands in for wide values, such as vectors, when they are grouped."""
     return F.struct(*(F.xxhash64(F.lit(half), *columns).alias(half) for half in ("high", "low")))
@@ -38,3 +71,7 @@ def fingerprint(*columns: ColumnOrName) -> Column:
 def lot(*columns: ColumnOrName) -> Column:
     """A number from 0 to 1 drawn from the values, for samples that ignore the partitioning."""
     return F.abs(F.xxhash64(F.lit("lot"), *columns) / 2.0**63)
+
+
+def _looks_escaped(packed: Column) -> Column:
+    return (F.length(packed) > _UUID_BYTES) & (F.substring(packed, -1, 1) == F.lit(_ESCAPE))

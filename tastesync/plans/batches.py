@@ -6,7 +6,7 @@ Every decision is made on ids alone. Embeddings join last, so they cross the net
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastesync.functions.keys import non_empty, present
+from tastesync.functions.keys import non_empty, packed_id, present, unpacked_id
 from tastesync.functions.metadata import metadata_field
 from tastesync.operators.crowding import CrowdedKeys
 from tastesync.operators.joins import Bucketed, KeySet, flag_members, lookup
@@ -41,13 +41,15 @@ def pair_facts(
 
 def with_facts(pairs: DataFrame, catalog: DataFrame, item_vectors: DataFrame) -> DataFrame:
     """As ``pair_facts``, for pairs that have their interaction and the sinks' flags already."""
+    pairs = pairs.withColumns({name: packed_id(name) for name in USER_POINT})
+    listings = vector_listings(item_vectors).withColumn("point_id", packed_id("point_id"))
     for flag, table, key in (
         ("in_catalog", item_categories(catalog), ["item_id"]),
-        ("has_vector", vector_listings(item_vectors), VECTOR_ADDRESS),
+        ("has_vector", listings, VECTOR_ADDRESS),
     ):
         pairs = lookup(pairs, table.withColumn(flag, F.lit(True)), key, "left")
         pairs = pairs.withColumn(flag, F.col(flag).isNotNull())
-    return pairs
+    return pairs.withColumns({name: unpacked_id(name) for name in USER_POINT})
 
 
 def is_pending() -> Column:

@@ -5,8 +5,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastesync.functions.keys import present
-from tastesync.operators.joins import KeySet, flag_members, lookup, without
+from tastesync.functions.keys import packed_id, present, unpacked_id
+from tastesync.operators.joins import Bucketed, KeySet, flag_members, lookup, without
 from tastesync.operators.ordered import chunks
 from tastesync.scratch import materialize
 from tastesync.sources.inputs import Inputs
@@ -65,27 +65,36 @@ def sift_log(log: DataFrame, ledger: KeySet, serving: KeySet | None = None) -> S
 
     The pairs are those of ``one_per_pair`` that have a point. Repeats fall to a hash aggregate,
     so the raw rows are never sorted. Given ``serving``, the pairs gain the flag ``in_serving``
-    while they are partitioned for the ledger, which spares them a shuffle.
+    while they are partitioned for the ledger, which spares them a shuffle. Ids travel packed,
+    except to buckets, which go by their text.
     """
     named = present(*PAIR)
     # A row without ids travels whole, under a key of its own that no ledger row can match.
     own_key = F.monotonically_increasing_id().cast("string")
     keyed = log.where(~named | F.col("point_id").isNotNull()).select(
-        F.when(named, F.col("user_id")).alias("user_id"),
+        F.when(named, packed_id("user_id")).alias("user_id"),
         F.when(named, F.col("item_id")).otherwise(own_key).alias("item_id"),
-        "point_id",
+        packed_id("point_id").alias("point_id"),
         "interaction_type",
         F.when(~named, F.struct("*")).alias("row"),
     )
-    clicked = F.bool_or(F.col("interaction_type") == CLICK)
-    per_point = keyed.groupBy(*PAIR, "point_id", "row").agg(
-        F.when(clicked, CLICK).otherwise(SAVE).alias("interaction_type")
-    )
-    reduced = per_point.groupBy(*PAIR).agg(_choice(), F.first("row").alias("row"))
+    clicked = F.bool_or(F.col("interaction_type") == CLICK).alias("clicked")
+    per_point = keyed.groupBy(*PAIR, "point_id", "row").agg(clicked)
+    user = unpacked_id("user_id")
+    if isinstance(ledger, Bucketed) or isinstance(serving, Bucketed):
+        per_point, user = per_point.withColumn("user_id", user), F.col("user_id")
+    else:
+        ledger, serving = _packed_pairs(ledger), _packed_pairs(serving)
+    offered = {
+        "point_id": unpacked_id("point_id"),
+        "interaction_type": F.when(F.col("clicked"), CLICK).otherwise(SAVE),
+    }
+    by_pair = per_point.repartition(*PAIR).withColumns(offered).groupBy(*PAIR)
+    reduced = by_pair.agg(_choice(), F.first("row").alias("row"))
     left, flags = without(reduced, ledger, PAIR), []
     if serving is not None:
         left, flags = flag_members(left, serving, PAIR, "in_serving"), ["in_serving"]
-    left = materialize(left)
+    left = materialize(left.withColumn("user_id", user))
     return SiftedLog(
         pairs=left.where(F.col("user_id").isNotNull()).select(*PAIR, "choice.*", *flags),
         unnamed=left.where(F.col("user_id").isNull()).select("row.*"),
@@ -148,6 +157,14 @@ def vector_keys(pairs: DataFrame) -> DataFrame:
     return pairs.select("category_type", "point_id").toDF("namespace", "id").dropna().distinct()
 
 
+def _packed_pairs(table: DataFrame | None) -> DataFrame | None:
+    if table is None:
+        return None
+    # If the key could be null, a join would pack every id a second time to test for that.
+    user = F.coalesce(packed_id("user_id"), F.lit(b""))
+    return with_ids(table).select(user.alias("user_id"), "item_id")
+
+
 def _choice() -> Column:
     candidate = F.when(F.col("point_id").isNotNull(), F.struct("interaction_type", "point_id"))
     return F.min(candidate).alias("choice")

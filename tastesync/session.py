@@ -1,7 +1,7 @@
 """The Spark session that the command line and the tests use."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -45,3 +45,12 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def dense_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """In this block Parquet is written with Zstandard, unless the session names a codec itself.
+
+    Spark's default finds only repeats, and so leaves random ids at their full length.
+    """
+    codec = "spark.sql.parquet.compression.codec"
+    return overridden(spark, {codec: spark.conf.get(codec, "zstd")})

@@ -19,6 +19,7 @@ from tastesync.operators.metrics import Measured
 from tastesync.operators.ranking import first_per_key
 from tastesync.plans import batches, datasets, interactions, reports, searches
 from tastesync.scratch import materialize
+from tastesync.session import dense_files
 from tastesync.sources import schemas
 from tastesync.sources.images import Fetcher
 from tastesync.sources.schemas import PAIR, USER_LISTING, USER_QUERY
@@ -61,6 +62,16 @@ def sync_items(
     A batch that an earlier run left unfinished counts as this run's. The totals are observed
     while the counts per user are written, and take no job of their own.
     """
+    with dense_files(publisher.sinks.spark):
+        return _run_item_sync(log, catalog, item_vectors, publisher)
+
+
+def _run_item_sync(
+    log: DataFrame,
+    catalog: DataFrame,
+    item_vectors: DataFrame | Callable[[DataFrame], DataFrame],
+    publisher: Publisher,
+) -> ItemRun:
     resumed = publisher.finish_pending()
     sinks = publisher.sinks
     sifted = interactions.sift_log(log, sinks.keys("ledger", PAIR), sinks.keys("serving", PAIR))

@@ -3,17 +3,19 @@
 from contextlib import nullcontext
 from datetime import datetime, timedelta
 from hashlib import md5
+from uuid import UUID
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from tastesync.encoders import token_table
+from tastesync.functions.keys import packed_id, unpacked_id
 from tastesync.insights import representatives
 from tastesync.learning.factors import factorize
 from tastesync.maintenance import queries as maintenance
 from tastesync.maintenance import rebuild
-from tastesync.plans.interactions import read_log
+from tastesync.plans.interactions import read_log, sift_log
 from tastesync.retrieval import cells, matches, search
 from tastesync.sources import vector_store
 from tastesync.sources.inputs import Inputs
@@ -197,6 +199,29 @@ def test_repeated_syncs_test_both_sinks_in_one_shuffle(spark, shop, measured):
     assert traffic.bytes / N_PAIRS < 520
 
 
+def test_a_rescan_moves_ids_in_less_than_their_text(spark, measured, tmp_path):
+    rows = [(str(UUID(name("user", n))), f"i{n}", str(UUID(name(n)))) for n in range(N_PAIRS)]
+    folder = write_tables(tmp_path / "tables", click_out=[interaction(*row) for row in rows])
+    log = read_log(Inputs(spark, folder))
+    done = log.where("item_id != 'i0'")
+    with measured as traffic:
+        pairs, _ = sift_log(log, done, done)
+    found = pairs.select(*PAIR, "point_id", "interaction_type", "in_serving")
+    assert_rows(found, [(*rows[0], "click_out", False)])
+    assert traffic.bytes / N_PAIRS < 6 * 36
+
+
+def test_packing_keeps_every_kind_of_id_and_confuses_none(spark):
+    uuid = str(UUID(name(0)))
+    near_misses = [uuid.upper(), f"{uuid}\n", f" {uuid}", uuid[:-1], name(0), uuid[:-1] + "g"]
+    ids = [None, "", "\x01", "17", "é", "a" * 16, str(UUID(bytes=b"a" * 16)), uuid, *near_misses]
+    ids += ["a" * length + "\x00" * zeros for length in (0, 14, 15, 16, 17) for zeros in (1, 2)]
+    rows = spark.createDataFrame([(one,) for one in ids], "id string")
+    packed = rows.withColumn("packed", packed_id("id"))
+    assert_rows(packed.select("id", unpacked_id("packed")), [(one, one) for one in ids])
+    assert packed.select("packed").distinct().count() == len(ids)
+
+
 def test_the_keys_of_an_upserted_sink_are_read_without_a_merge(spark, shop, measured, tmp_path):
     clicks = Inputs(spark, shop)["click_out"].select(*PAIR, "point_id")
     sinks = Sinks.at(spark, f"{tmp_path}/sinks", serving=clicks.where("item_id < 'i3'"))
