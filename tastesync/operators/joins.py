@@ -76,6 +76,13 @@ def flag_members(
     return flagged.withColumn(flag, F.col(flag).isNotNull())
 
 
+def partitioned_like(rows: DataFrame, table: KeySet, on: Sequence[str]) -> DataFrame:
+    """Shuffle the rows by key, into the table's buckets if it has any."""
+    if isinstance(table, Bucketed):
+        return rows.repartition(table.n_buckets, *on)
+    return rows.repartition(*on)
+
+
 def same_key(left: str, right: str, on: Sequence[str]) -> Column:
     """The join condition between two aliased tables under which null equals null."""
     return reduce(and_, (F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}")) for c in on))

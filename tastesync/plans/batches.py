@@ -85,9 +85,10 @@ def choose_listings(facts: DataFrame, ledger: KeySet) -> DataFrame:
     """As ``listing_choices``, but only the pairs that compete for a listing are shuffled.
 
     The pending pairs are written down for that. A user can have several rows with a null listing.
+    Hashes of the ledger's keys are shuffled too, which costs less than sending pairs to buckets.
     """
     if isinstance(ledger, Bucketed):
-        return listing_choices(facts, ledger)
+        ledger = ledger.keys
     pending = materialize(facts.where(is_pending()))
     listed = (rows.dropna(subset="listing_id") for rows in (pending, ledger))
     contested = CrowdedKeys(USER_LISTING, 1, *listed)

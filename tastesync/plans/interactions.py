@@ -6,7 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastesync.functions.keys import packed_id, present, unpacked_id
-from tastesync.operators.joins import Bucketed, KeySet, flag_members, lookup, without
+from tastesync.operators.joins import (
+    Bucketed,
+    KeySet,
+    flag_members,
+    lookup,
+    partitioned_like,
+    without,
+)
 from tastesync.operators.ordered import chunks
 from tastesync.scratch import materialize
 from tastesync.sources.inputs import Inputs
@@ -89,8 +96,10 @@ def sift_log(log: DataFrame, ledger: KeySet, serving: KeySet | None = None) -> S
         "point_id": unpacked_id("point_id"),
         "interaction_type": F.when(F.col("clicked"), CLICK).otherwise(SAVE),
     }
-    by_pair = per_point.repartition(*PAIR).withColumns(offered).groupBy(*PAIR)
+    by_pair = partitioned_like(per_point, ledger, PAIR).withColumns(offered).groupBy(*PAIR)
     reduced = by_pair.agg(_choice(), F.first("row").alias("row"))
+    # The pairs lie in the buckets by now, and need not be sent there again.
+    ledger, serving = (one.keys if isinstance(one, Bucketed) else one for one in (ledger, serving))
     left, flags = without(reduced, ledger, PAIR), []
     if serving is not None:
         left, flags = flag_members(left, serving, PAIR, "in_serving"), ["in_serving"]

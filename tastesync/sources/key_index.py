@@ -53,8 +53,8 @@ class KeyIndex:
 
     def _add(self, rows: DataFrame, name: str) -> None:
         """With one task per bucket, every addition is one sorted file per bucket."""
-        keys = keys_of(rows, self._key).dropna()
-        keys.repartition(self._n_buckets, *self._key).write.insertInto(name)
+        keys = rows.select(*self._key).dropna().repartition(self._n_buckets, *self._key)
+        keys_of(keys, self._key).write.insertInto(name)
 
     @contextmanager
     def _in_catalog(self, folder: Folder) -> Iterator[str]:

@@ -1,6 +1,7 @@
 """How much the jobs move and hold for each row of their input."""
 
 from contextlib import nullcontext
+from dataclasses import replace
 from datetime import datetime, timedelta
 from hashlib import md5
 from uuid import UUID
@@ -315,3 +316,13 @@ def test_an_indexed_sync_shuffles_each_pair_a_few_times(spark, shop, measured):
     with measured as traffic:
         assert sync.backlog_after_indexed_sync(spark, shop).collect() == []
     assert traffic.bytes / N_PAIRS < 700
+
+
+def test_an_indexed_sync_sends_each_key_straight_to_its_bucket(spark, shop, measured, tmp_path):
+    log = read_log(Inputs(spark, shop))
+    sinks = Sinks.at(spark, f"{tmp_path}/sinks", serving=log.select(*PAIR, "point_id"))
+    with measured as traffic:
+        served = replace(sinks, key_buckets=2).keys("serving", PAIR)
+        pairs, _ = sift_log(log, served, served)
+    assert pairs.isEmpty()
+    assert traffic.rows <= 3 * N_PAIRS
